@@ -12,9 +12,14 @@ _LIBRARY = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def sql_files(*more_roots: Path) -> dict[str, Path]:
+    """The library's definitions by name, plus those of the packages in ``more_roots``."""
+    return {path.stem: path for root in (_LIBRARY, *more_roots) for path in root.glob("*/sql/*.sql")}
+
+
 def sql_definition(name: str, *more_roots: Path) -> str:
     """The statement called ``name``, with everything it uses put in front as common table expressions."""
-    files = {path.stem: path for root in (_LIBRARY, *more_roots) for path in root.glob("*/sql/*.sql")}
+    files = sql_files(*more_roots)
     statements: dict[str, str] = {}
 
     def add(wanted: str) -> None:

@@ -49,6 +49,10 @@ class ModLayout:
     travel: Block
     expenses: Block
 
+    @property
+    def sheets(self) -> set[str]:
+        return {part.sheet for part in (self.header, self.subtasks, self.labor.work, self.travel, self.expenses)}
+
     @property
     def cost_blocks(self) -> dict[str, Block]:
         """The lists whose lines state their own cost, by item type."""
@@ -63,6 +67,10 @@ class RateLayout:
     staff: Block
     levels: Block
 
+    @property
+    def sheets(self) -> set[str]:
+        return {part.sheet for part in (self.header, self.staff, self.levels)}
+
 
 MOD_LAYOUT = ModLayout(
     header=Header("Task Order Setup", {"title": (1, 3), "project": (2, 3), "period": (3, 3)}),

@@ -60,9 +60,9 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table, in the same session unless one is given."""
+    spark = spark or rows.sparkSession
     folder = str(ScratchFolder(spark, "table"))
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
