@@ -17,13 +17,13 @@ def labor_rate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every rate used in a mod against the person's stored rate on the mod's start date."""
     cells = read_cells(spark, folder)
     stored = read_tables(spark, folder, "staff_rates", "companies")
-    return with_doubles(rates.labor_rate_audit(LaborSheets(cells).roster, mod_headers(cells), *stored))
+    return with_doubles(rates.labor_rate_audit(LaborSheets.from_cells(cells).roster, mod_headers(cells), *stored))
 
 
 def reprice_labor(spark: SparkSession, folder: str) -> DataFrame:
     """What each mod's labor would cost per company at the latest stored rates."""
     stored = read_tables(spark, folder, "staff_rates", "companies")
-    return rates.reprice_labor(LaborSheets(read_cells(spark, folder)).staff_costs, *stored)
+    return rates.reprice_labor(LaborSheets.from_cells(read_cells(spark, folder)).staff_costs, *stored)
 
 
 def level_rate_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def level_rate_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def labor_total_check(spark: SparkSession, folder: str) -> DataFrame:
     """Work rows whose stated total disagrees with their hours."""
-    return staffing.labor_total_check(LaborSheets(read_cells(spark, folder)))
+    return staffing.labor_total_check(LaborSheets.from_cells(read_cells(spark, folder)))
 
 
 def staff_monthly_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def staff_monthly_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_staff_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The waiting mods that draw on the same people and so should be scheduled together."""
-    return staffing.shared_staff_groups(LaborSheets(read_cells(spark, folder)).staff_costs)
+    return staffing.shared_staff_groups(LaborSheets.from_cells(read_cells(spark, folder)).staff_costs)
 
 
 def duplicate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def resent_mod_changes(spark: SparkSession, folder: str) -> DataFrame:
 def similar_mods(spark: SparkSession, folder: str) -> DataFrame:
     """Mods of different tasks that list nearly the same work, a sign of scope budgeted twice."""
     cells = read_cells(spark, folder)
-    return resends.similar_mods(LaborSheets(cells).work_items, mod_headers(cells))
+    return resends.similar_mods(LaborSheets.from_cells(cells).work_items, mod_headers(cells))
 
 
 def company_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from sheetledger.functions.amounts import compare_rates, exact_sum
+from sheetledger.functions.amounts import compare_rates, stable_sum
 from sheetledger.operators.joins import as_of_join, first_per_key, last_per_key, lookup
 
 PERSON = ["company", "staff"]
@@ -42,17 +42,17 @@ def reprice_labor(staff_costs: DataFrame, rates: DataFrame, companies: DataFrame
     per_person = (
         staff_costs.where("company IS NOT NULL AND cost IS NOT NULL")
         .groupBy("workbook_id", *PERSON)
-        .agg(exact_sum("hours").alias("hours"), exact_sum("cost").alias("cost"))
+        .agg(stable_sum("hours").alias("hours"), stable_sum("cost").alias("cost"))
     )
     latest = last_per_key(agreed_rates(rates, companies), PERSON, ["agreed_date", "staff_id"])
     return (
         lookup(per_person, latest, PERSON, "left")
         .groupBy("workbook_id", "company")
         .agg(
-            exact_sum("hours").alias("hours"),
-            exact_sum("cost").alias("workbook_cost"),
-            exact_sum("coalesce(hours * agreed_rate, cost)").alias("repriced_cost"),
-            exact_sum("IF(agreed_rate IS NULL, hours, 0)").alias("unmatched_hours"),
+            stable_sum("hours").alias("hours"),
+            stable_sum("cost").alias("workbook_cost"),
+            stable_sum("coalesce(hours * agreed_rate, cost)").alias("repriced_cost"),
+            stable_sum("IF(agreed_rate IS NULL, hours, 0)").alias("unmatched_hours"),
         )
     )
 

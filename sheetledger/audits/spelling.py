@@ -1,10 +1,12 @@
 """Names that the exact matching of the loads and reports keeps apart, but that probably mean the same."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.extract.labor import LaborSheets
-from sheetledger.extract.mods import cost_lines
+from sheetledger.extract.mods import expense_lines, travel_lines
 from sheetledger.extract.rates import stated_rate_headers
 from sheetledger.functions.text import comparable
 from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
@@ -18,13 +20,13 @@ def company_mentions(
     cells: DataFrame, mod_layout: ModLayout = MOD_LAYOUT, rate_layout: RateLayout = RATE_LAYOUT
 ) -> DataFrame:
     """One ``company`` text per staff column, travel line, expense line and rate-sheet header that names one."""
-    return (
-        LaborSheets(cells, mod_layout)
-        .roster.select("company")
-        .union(cost_lines(cells, mod_layout.cost_blocks).select("company"))
-        .union(stated_rate_headers(cells, rate_layout).select("company"))
-        .dropna()
-    )
+    places = [
+        LaborSheets.from_cells(cells, mod_layout).roster,
+        travel_lines(cells, mod_layout),
+        expense_lines(cells, mod_layout),
+        stated_rate_headers(cells, rate_layout),
+    ]
+    return reduce(DataFrame.union, (place.select("company") for place in places)).dropna()
 
 
 def company_name_suggestions(mentions: DataFrame, companies: DataFrame, max_edits: int = 2) -> DataFrame:

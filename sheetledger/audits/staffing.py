@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetledger.audits.rates import PERSON
 from sheetledger.extract.labor import ROW_KEY, LaborSheets
-from sheetledger.functions.amounts import exact_sum
+from sheetledger.functions.amounts import stable_sum
 from sheetledger.operators.components import connected_components
 from sheetledger.operators.joins import lookup
 from sheetledger.operators.periods import spread_over_months
@@ -23,7 +23,7 @@ def labor_total_check(labor: LaborSheets, tolerance: float = 0.001) -> DataFrame
     """
     stated = labor.numbered_rows.where("stated_total IS NOT NULL")
     stated = lookup(stated, labor.markers.where("stop_col IS NOT NULL"), "workbook_id", "semi")
-    sums = labor.staffed_hours.groupBy(*ROW_KEY).agg(exact_sum("hours").alias("summed_hours"))
+    sums = labor.hours_with().groupBy(*ROW_KEY).agg(stable_sum("hours").alias("summed_hours"))
     return (
         stated.join(sums, ROW_KEY, "left")
         .fillna(0, "summed_hours")
@@ -37,7 +37,7 @@ def staff_monthly_hours(staff_costs: DataFrame, mods: DataFrame) -> DataFrame:
     per_mod = (
         staff_costs.dropna(subset=[*PERSON, "hours"])
         .groupBy("workbook_id", *PERSON)
-        .agg(exact_sum("hours").alias("hours"))
+        .agg(stable_sum("hours").alias("hours"))
     )
     periods = lookup(per_mod, mods.select("workbook_id", "start_date", "end_date"), "workbook_id")
     months = spread_over_months(periods, PERSON, "hours")

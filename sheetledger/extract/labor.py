@@ -1,22 +1,39 @@
 """The labor sheet of a mod: a matrix of hours, with work items down and staff across."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetledger.functions.amounts import exact_sum
+from sheetledger.functions.amounts import stable_sum
 from sheetledger.functions.cells import is_number, item_label, number, subtask_number
-from sheetledger.layout import MOD_LAYOUT, ModLayout
+from sheetledger.layout import MOD_LAYOUT, HoursMatrix, ModLayout
 from sheetledger.operators.joins import lookup
-from sheetledger.operators.sheets import block_rows, filled_cells, pivot_cells
-from sheetledger.sources.scratch import materialize, materialize_all
+from sheetledger.operators.sheets import filled_cells, read_region
 
 ROW_KEY = ["workbook_id", "row_no"]
 COLUMN_KEY = ["workbook_id", "col_no"]
 AMOUNT_MAPS = ["staff_hours", "staff_cost", "company_cost"]
 
 
+def end_markers(cells: DataFrame, matrix: HoursMatrix) -> DataFrame:
+    """Per workbook with a marker: ``stop_col`` ends the staff and ``stop_row`` the work; null if it is missing."""
+    ends_staff = (F.col("value") == matrix.column_marker) & F.expr(f"row_no = {matrix.staff.rows['staff']}")
+    ends_work = (F.col("value") == matrix.row_marker) & F.expr(
+        f"col_no = {matrix.work.columns['work_name']} AND row_no >= {matrix.work.first_row}"
+    )
+    return (
+        cells.where((F.col("sheet") == matrix.work.sheet) & (ends_staff | ends_work))
+        .groupBy("workbook_id")
+        .agg(
+            F.min(F.when(ends_staff, F.col("col_no"))).alias("stop_col"),
+            F.min(F.when(ends_work, F.col("row_no"))).alias("stop_row"),
+        )
+    )
+
+
+@dataclass(frozen=True)
 class LaborSheets:
     """The labor sheets of all workbooks in ``cells``, as a family of tables that build on each other.
 
@@ -24,59 +41,34 @@ class LaborSheets:
     spreads over the cluster like many small ones.
     """
 
-    def __init__(self, cells: DataFrame, layout: ModLayout = MOD_LAYOUT):
-        self._matrix = layout.labor
-        self._cells = filled_cells(cells, layout.labor.work.sheet)
-
-    def materialized(self) -> "LaborSheets":
-        """Compute the markers and the two axes of the matrix now. Worth it when several results will be read."""
-        self.markers = materialize(self.markers)
-        self.staff_columns, self.numbered_rows = materialize_all(self.staff_columns, self.numbered_rows)
-        return self
+    cells: DataFrame
+    matrix: HoursMatrix
+    markers: DataFrame
+    work_texts: DataFrame
+    staff_texts: DataFrame
 
-    @cached_property
-    def markers(self) -> DataFrame:
-        """Per workbook with a marker: ``stop_col`` ends the staff and ``stop_row`` the work; null if missing."""
-        matrix = self._matrix
-        ends_staff = (F.col("value") == matrix.column_marker) & F.expr(f"row_no = {matrix.staff_row}")
-        ends_work = (F.col("value") == matrix.row_marker) & F.expr(
-            f"col_no = {matrix.work.columns['work_name']} AND row_no >= {matrix.work.first_row}"
-        )
-        return (
-            self._cells.where(ends_staff | ends_work)
-            .groupBy("workbook_id")
-            .agg(
-                F.min(F.when(ends_staff, F.col("col_no"))).alias("stop_col"),
-                F.min(F.when(ends_work, F.col("row_no"))).alias("stop_row"),
-            )
-        )
+    @classmethod
+    def from_cells(cls, cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> "LaborSheets":
+        matrix = layout.labor
+        axes = read_region(cells, matrix.work), read_region(cells, matrix.staff)
+        return cls(cells, matrix, end_markers(cells, matrix), *axes)
 
     @cached_property
     def staff_columns(self) -> DataFrame:
         """The roster, with ``bad_rate`` true where the rate cell is neither blank nor a number."""
-        matrix = self._matrix
-        rows = {"company": matrix.company_row, "staff": matrix.staff_row, "rate": matrix.rate_row}
-        heads = self._cells.where(f"col_no >= {matrix.first_staff_column} AND row_no IN {tuple(rows.values())}")
-        texts = pivot_cells(heads, COLUMN_KEY, {field: f"row_no = {row}" for field, row in rows.items()})
+        bad_rate = is_number("rate").eqNullSafe(False)
         return (
-            lookup(texts, self.markers, "workbook_id")
+            lookup(self.staff_texts, self.markers, "workbook_id")
             .where("col_no < stop_col")
-            .select(
-                *COLUMN_KEY,
-                "company",
-                "staff",
-                number("rate").alias("rate"),
-                is_number("rate").eqNullSafe(False).alias("bad_rate"),
-            )
+            .select(*COLUMN_KEY, "company", "staff", number("rate").alias("rate"), bad_rate.alias("bad_rate"))
         )
 
     @cached_property
     def numbered_rows(self) -> DataFrame:
         """The rows above the footer that have an item number, with the ``stated_total`` of their hours."""
-        texts = block_rows(self._cells, self._matrix.work).where("number IS NOT NULL")
         return (
-            lookup(texts, self.markers, "workbook_id")
-            .where(f"row_no < stop_row - {self._matrix.footer_rows}")
+            lookup(self.work_texts.where("number IS NOT NULL"), self.markers, "workbook_id")
+            .where(f"row_no < stop_row - {self.matrix.footer_rows}")
             .select(
                 *ROW_KEY,
                 subtask_number("number").alias("sub_no"),
@@ -97,30 +89,45 @@ class LaborSheets:
         """The live work items. A stated total of zero switches a row off; a blank total does not."""
         return self.numbered_rows.where("stated_total IS DISTINCT FROM 0").drop("stated_total")
 
-    @cached_property
-    def staffed_hours(self) -> DataFrame:
+    def hours_with(self, *roster_columns: str) -> DataFrame:
         """Every non-blank cell under a roster column, on any row. ``hours`` is null where it is no number."""
-        cells = self._cells.where(
-            f"col_no >= {self._matrix.first_staff_column} AND row_no >= {self._matrix.work.first_row}"
-        ).select(*ROW_KEY, "col_no", number("value").alias("hours"))
+        hours = (
+            filled_cells(self.cells, self.matrix.work.sheet)
+            .where(f"col_no >= {self.matrix.staff.first_column} AND row_no >= {self.matrix.work.first_row}")
+            .select(*ROW_KEY, "col_no", number("value").alias("hours"))
+        )
+        staffed = lookup(hours, self.roster.select(*COLUMN_KEY, *roster_columns), COLUMN_KEY)
         # One shuffle by sheet row serves the removal of repeated cells and every join and sum by row after it.
-        return lookup(cells, self.roster, COLUMN_KEY).repartition(*ROW_KEY).distinct()
+        return staffed.repartition(*ROW_KEY).distinct()
 
     @property
     def staff_costs(self) -> DataFrame:
         """One row per work item and staff column with hours, priced at the workbook's own rate."""
-        return self.staffed_hours.join(self.work_items, ROW_KEY).selectExpr(
-            *ROW_KEY, "col_no", "sub_no", "work_no", "company", "staff", "hours", "rate", "hours * rate AS cost"
+        return (
+            self.hours_with("company", "staff", "rate")
+            .join(self.work_items, ROW_KEY)
+            .selectExpr(*ROW_KEY, "col_no", "work_no", "company", "staff", "hours", "rate", "hours * rate AS cost")
         )
 
+    @property
+    def company_totals(self) -> DataFrame:
+        """Per work item and company text, null included: ``cost``, leftmost ``col_no`` and whether hours are bad."""
+        totals = (
+            self.hours_with("company", "rate")
+            .groupBy(*ROW_KEY, "company")
+            .agg(
+                stable_sum("hours * rate").alias("cost"),
+                F.expr("min(col_no) AS col_no"),
+                F.expr("bool_or(hours IS NULL) AS bad_hours"),
+            )
+        )
+        return totals.join(self.work_items.select(*ROW_KEY, "sub_no", "work_no"), ROW_KEY)
+
     @property
     def company_costs(self) -> DataFrame:
         """The cost of each work item per company. Zero hours give a cost of 0; blank hours or rates give no row."""
-        return (
-            self.staff_costs.where("company IS NOT NULL AND cost IS NOT NULL")
-            .groupBy(*ROW_KEY, "company", "work_no")
-            .agg(exact_sum("cost").alias("cost"))
-        )
+        priced = self.company_totals.where("company IS NOT NULL AND cost IS NOT NULL")
+        return priced.select(*ROW_KEY, "company", "work_no", "cost")
 
     @property
     def summary(self) -> DataFrame:
@@ -129,21 +136,22 @@ class LaborSheets:
         In ``staff_hours`` and ``staff_cost`` a repeated name keeps its rightmost amount. ``company_cost`` adds up
         all columns, also those with a repeated or blank staff name. A map holds one sheet row at most.
         """
-        amounts = self.staffed_hours.selectExpr(
-            *ROW_KEY,
-            "col_no",
-            "stack(3, 'staff_hours', staff, hours, 'staff_cost', staff, hours * rate,"
-            " 'company_cost', company, hours * rate) AS (map_name, name, amount)",
-        ).where("name IS NOT NULL AND amount IS NOT NULL")
-        entries = amounts.groupBy(*ROW_KEY, "map_name", "name").agg(
-            F.coalesce(
-                exact_sum("IF(map_name = 'company_cost', amount, NULL)"), F.expr("max_by(amount, col_no)")
-            ).alias("amount")
+        named = self.hours_with("company", "staff", "rate").selectExpr(
+            *ROW_KEY, "col_no", "hours", "hours * rate AS cost", "stack(2, true, staff, false, company) AS (is_staff, name)"
+        )
+        entries = (
+            named.where("name IS NOT NULL")
+            .groupBy(*ROW_KEY, "is_staff", "name")
+            .agg(
+                F.expr("max_by(hours, IF(is_staff AND hours IS NOT NULL, col_no, NULL)) AS staff_hours"),
+                F.expr("max_by(cost, IF(is_staff AND cost IS NOT NULL, col_no, NULL)) AS staff_cost"),
+                stable_sum("IF(is_staff, NULL, cost)").alias("company_cost"),
+            )
         )
         maps = entries.groupBy(*ROW_KEY).agg(
             *(
-                F.expr(f"map_from_entries(collect_list(IF(map_name = '{name}', (name, amount), NULL))) AS {name}")
-                for name in AMOUNT_MAPS
+                F.expr(f"map_from_entries(collect_list(IF({amount} IS NULL, NULL, (name, {amount})))) AS {amount}")
+                for amount in AMOUNT_MAPS
             )
         )
         items = self.work_items

@@ -1,14 +1,12 @@
 """Headers, subtasks, travel and expenses of task-order modifications ("mods")."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from sheetledger.functions.cells import item_label, number, subtask_number, whole_number
 from sheetledger.functions.dates import date_token, short_date
 from sheetledger.functions.text import digit_run, labelled_value, mod_file_name, project_number
-from sheetledger.layout import MOD_LAYOUT, Block, ModLayout
-from sheetledger.operators.sheets import block_cells, block_rows, header_texts, pivot_cells
+from sheetledger.layout import MOD_LAYOUT, ModLayout
+from sheetledger.operators.sheets import read_region
 
 HEADER_FIELDS = ["proj_no", "task_no", "event_no", "name", "start_date", "end_date"]
 LINE_KEY = ["workbook_id", "item_type", "row_no"]
@@ -19,25 +17,41 @@ SUBTASK_PLACEHOLDER = "."
 
 
 def mod_headers(cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> DataFrame:
-    """One row per mod: its project, task and mod numbers, name, period and canonical file name.
+    """One row per mod: its project, task and mod numbers, name, period and canonical file name."""
+    return parse_headers(read_region(cells, layout.header))
+
+
+def subtask_lines(cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> DataFrame:
+    """The subtasks that each mod declares."""
+    return parse_subtasks(read_region(cells, layout.subtasks))
+
+
+def travel_lines(cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> DataFrame:
+    """The complete travel lines. The cost is read as stated, not recomputed from its parts."""
+    return parse_cost_lines(read_region(cells, layout.travel)).withColumnRenamed("item_no", "travel_no")
+
+
+def expense_lines(cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> DataFrame:
+    """The complete expense lines. The cost is read as stated, not recomputed from its parts."""
+    return parse_cost_lines(read_region(cells, layout.expenses)).withColumnRenamed("item_no", "expense_no")
+
 
-    The title reads like ``Task Order 7 Mod 2: Soil sampling``. If any part is missing or a date is no calendar day,
-    ``status`` is ``bad_header`` and all parts are null; otherwise it is ``ok``.
+def parse_headers(texts: DataFrame) -> DataFrame:
+    """Read a title like ``Task Order 7 Mod 2: Soil sampling``, a project ending in three digits, and a period.
+
+    If any part is missing or a date is no calendar day, ``status`` is ``bad_header`` and all parts are null;
+    otherwise it is ``ok``.
     """
-    parts = (
-        header_texts(cells, layout.header)
-        .withColumns(
-            {
-                "proj_no": project_number("project"),
-                "task_no": digit_run("title", 0),
-                "event_no": digit_run("title", 1),
-                "name": labelled_value("title"),
-                "start_date": date_token("period", 0),
-                "end_date": date_token("period", 1),
-            }
-        )
-        .withColumns({"start_date": short_date("start_date"), "end_date": short_date("end_date")})
-    )
+    parts = texts.withColumns(
+        {
+            "proj_no": project_number("project"),
+            "task_no": digit_run("title", 0),
+            "event_no": digit_run("title", 1),
+            "name": labelled_value("title"),
+            "start_date": date_token("period", 0),
+            "end_date": date_token("period", 1),
+        }
+    ).withColumns({"start_date": short_date("start_date"), "end_date": short_date("end_date")})
     complete = " AND ".join(f"{field} IS NOT NULL" for field in HEADER_FIELDS)
     return parts.selectExpr(
         "workbook_id",
@@ -46,42 +60,24 @@ def mod_headers(cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> DataFrame:
     ).withColumn("stored_file_name", mod_file_name("proj_no", "task_no", "event_no"))
 
 
-def subtask_lines(cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> DataFrame:
-    """The subtasks that each mod declares. ``sub_no`` is null unless the cell is a whole number."""
-    return (
-        block_rows(cells, layout.subtasks)
-        .where(f"number IS NOT NULL AND name != '{SUBTASK_PLACEHOLDER}'")
-        .select("workbook_id", "row_no", whole_number("number").alias("sub_no"), "name")
+def parse_subtasks(texts: DataFrame) -> DataFrame:
+    """Keep the rows with a number and a real name. ``sub_no`` is null unless the number is a whole one."""
+    return texts.where(f"number IS NOT NULL AND name != '{SUBTASK_PLACEHOLDER}'").select(
+        "workbook_id", "row_no", whole_number("number").alias("sub_no"), "name"
     )
 
 
-def assemble_cost_lines(fields: DataFrame) -> DataFrame:
-    """Put cells tagged by ``block_cells`` together into lines, and keep the lines that have all their fields.
+def parse_cost_lines(texts: DataFrame) -> DataFrame:
+    """Keep the travel or expense rows that have all their fields, and read their item number and cost.
 
     Completeness is judged on the texts, so a cost that is no number leaves a line with a null ``cost``, whereas a
-    blank cost leaves no line. Works on a stream as well.
+    blank cost leaves no line.
     """
-    texts = pivot_cells(fields, LINE_KEY, {field: f"field = '{field}'" for field in LINE_FIELDS})
     return texts.dropna(subset=LINE_FIELDS).select(
-        *LINE_KEY,
+        *(column for column in texts.columns if column not in LINE_FIELDS),
         item_label("number").alias("item_no"),
         subtask_number("number").alias("sub_no"),
         "company",
         "name",
         number("cost").alias("cost"),
     )
-
-
-def cost_lines(cells: DataFrame, blocks: Mapping[str, Block]) -> DataFrame:
-    """The complete lines of the given lists, with the list's name as ``item_type``."""
-    return assemble_cost_lines(block_cells(cells, blocks, "item_type"))
-
-
-def travel_lines(cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> DataFrame:
-    """The complete travel lines. The cost is read as stated, not recomputed from its parts."""
-    return cost_lines(cells, {"travel": layout.travel}).drop("item_type").withColumnRenamed("item_no", "travel_no")
-
-
-def expense_lines(cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> DataFrame:
-    """The complete expense lines. The cost is read as stated, not recomputed from its parts."""
-    return cost_lines(cells, {"expense": layout.expenses}).drop("item_type").withColumnRenamed("item_no", "expense_no")

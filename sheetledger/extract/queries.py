@@ -29,27 +29,27 @@ def expense_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def labor_roster(spark: SparkSession, folder: str) -> DataFrame:
     """The company, person and rate at the head of each staff column."""
-    return LaborSheets(read_cells(spark, folder)).roster
+    return LaborSheets.from_cells(read_cells(spark, folder)).roster
 
 
 def work_items(spark: SparkSession, folder: str) -> DataFrame:
     """The live work items and their deliverable names."""
-    return LaborSheets(read_cells(spark, folder)).work_items
+    return LaborSheets.from_cells(read_cells(spark, folder)).work_items
 
 
 def staff_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Each hours matrix unfolded into one priced row per work item and person."""
-    return LaborSheets(read_cells(spark, folder)).staff_costs.drop("sub_no")
+    return LaborSheets.from_cells(read_cells(spark, folder)).staff_costs
 
 
 def company_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The price of each work item per company, before any company or subtask is checked."""
-    return LaborSheets(read_cells(spark, folder)).company_costs
+    return LaborSheets.from_cells(read_cells(spark, folder)).company_costs
 
 
 def labor_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each work item's hours per person, cost per person and cost per company, one map entry per row."""
-    return summary_entries(LaborSheets(read_cells(spark, folder)).summary)
+    return summary_entries(LaborSheets.from_cells(read_cells(spark, folder)).summary)
 
 
 def rate_headers(spark: SparkSession, folder: str) -> DataFrame:

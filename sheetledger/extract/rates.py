@@ -8,13 +8,13 @@ from sheetledger.functions.cells import number
 from sheetledger.functions.dates import date_token, short_date
 from sheetledger.functions.text import labelled_value, rate_file_name
 from sheetledger.layout import RATE_LAYOUT, Block, RateLayout
-from sheetledger.operators.sheets import block_rows, header_texts
+from sheetledger.operators.sheets import read_region
 
 
 def stated_rate_headers(cells: DataFrame, layout: RateLayout = RATE_LAYOUT) -> DataFrame:
     """One row per rate sheet with the ``company`` and ``effect_date`` it states; both null if either is unreadable."""
     return (
-        header_texts(cells, layout.header)
+        read_region(cells, layout.header)
         .withColumns({"company": labelled_value("sender"), "effect_date": date_token("effective", 0)})
         .withColumn("effect_date", short_date("effect_date"))
         .selectExpr(
@@ -52,4 +52,4 @@ def level_rates(cells: DataFrame, layout: RateLayout = RATE_LAYOUT) -> DataFrame
 
 
 def _rate_lines(cells: DataFrame, block: Block) -> DataFrame:
-    return block_rows(cells, block).dropna(subset=list(block.columns)).withColumn("rate", number("rate"))
+    return read_region(cells, block).dropna(subset=list(block.columns)).withColumn("rate", number("rate"))

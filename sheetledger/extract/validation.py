@@ -6,49 +6,40 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetledger.extract.labor import ROW_KEY, LaborSheets
-from sheetledger.extract.mods import cost_lines, mod_headers, subtask_lines
-from sheetledger.functions.amounts import exact_sum
+from sheetledger.extract.labor import LaborSheets, end_markers
+from sheetledger.extract.mods import parse_cost_lines, parse_headers, parse_subtasks
 from sheetledger.layout import MOD_LAYOUT, ModLayout
+from sheetledger.operators.sheets import read_regions
 from sheetledger.session import concurrently
 from sheetledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class ExtractedMods:
-    """All parts of a batch of mods, each computed once."""
+    """All parts of a batch of mods. They rest on scratch tables, so reading them never goes back to the cells."""
 
     headers: DataFrame
     subtasks: DataFrame
     cost_lines: DataFrame
     labor: LaborSheets
-    # Per work item and company text, null included: cost, leftmost col_no, and whether any hours are no number.
     labor_costs: DataFrame
 
     @classmethod
     def from_cells(cls, cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> "ExtractedMods":
-        spark = cells.sparkSession
-        labor = LaborSheets(cells, layout)
-
-        def price_labor() -> DataFrame:
-            return materialize(
-                labor.materialized()
-                .staff_costs.groupBy(*ROW_KEY, "sub_no", "company")
-                .agg(
-                    exact_sum("cost").alias("cost"),
-                    F.expr("min(col_no) AS col_no"),
-                    F.expr("bool_or(hours IS NULL) AS bad_hours"),
-                )
-            )
-
-        labor_costs, headers, subtasks, lines = concurrently(
-            spark,
-            price_labor,
-            lambda: materialize(mod_headers(cells, layout)),
-            lambda: materialize(subtask_lines(cells, layout)),
-            lambda: materialize(cost_lines(cells, layout.cost_blocks)),
+        matrix = layout.labor
+        regions = [layout.header, layout.subtasks, matrix.work, matrix.staff, *layout.cost_blocks.values()]
+        (header, subtasks, work, staff, *lists), markers = concurrently(
+            cells.sparkSession, lambda: read_regions(cells, *regions), lambda: materialize(end_markers(cells, matrix))
+        )
+        lines = (texts.withColumn("item_type", F.lit(kind)) for kind, texts in zip(layout.cost_blocks, lists))
+        labor = LaborSheets(cells, matrix, markers, work, staff)
+        return cls(
+            headers=parse_headers(header),
+            subtasks=parse_subtasks(subtasks),
+            cost_lines=parse_cost_lines(reduce(DataFrame.unionByName, lines)),
+            labor=labor,
+            labor_costs=materialize(labor.company_totals.drop("work_no")),
         )
-        return cls(headers, subtasks, lines, labor, labor_costs)
 
     def checked(self) -> DataFrame:
         """The headers, with ``status`` widened to the first fault of the whole workbook, or ``ok``.

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from sheetledger.schemas import MONEY
 
 
-def exact_sum(amount: str) -> Column:
-    """Aggregate: the sum of a double SQL expression, added up in decimals.
+def stable_sum(amount: str) -> Column:
+    """Aggregate: the sum of a double SQL expression to twelve decimals, whatever the order of the rows.
 
-    A sum of doubles changes in its last digits with the order of the rows, so a retried task could round a stored
-    cost differently. This sum is the same under any partitioning.
+    A plain sum of doubles changes in its last digits with that order, so a retried task could round a stored cost
+    differently. Doubles add whole numbers without error, so units and trillionths are added up apart. That is several
+    times faster than casting every amount to a decimal.
     """
-    return F.expr(f"CAST(sum(CAST({amount} AS decimal(38,12))) AS double)")
+    units = f"rint({amount})"
+    return F.expr(f"sum({units}) + sum(rint((({amount}) - {units}) * 1e12D)) / 1e12D")
 
 
 def compare_rates(rate: str, yardstick: str, without_yardstick: str) -> Column:

@@ -24,15 +24,24 @@ class Block:
     columns: Mapping[str, int]
 
 
+@dataclass(frozen=True)
+class Band:
+    """A list that runs across a sheet from ``first_column``, as field name to row."""
+
+    sheet: str
+    first_column: int
+    rows: Mapping[str, int]
+
+
+Region = Header | Block | Band
+
+
 @dataclass(frozen=True)
 class HoursMatrix:
     """Work items down and staff across. A marker cell ends each direction."""
 
     work: Block
-    company_row: int
-    staff_row: int
-    rate_row: int
-    first_staff_column: int
+    staff: Band
     column_marker: str
     row_marker: str
     # Rows just above the row marker hold the sheet's own totals, never work.
@@ -77,10 +86,7 @@ MOD_LAYOUT = ModLayout(
     subtasks=Block("Task Order Setup", 7, {"number": 2, "name": 3}),
     labor=HoursMatrix(
         work=Block("Labor Hours and Deliverables", 7, {"number": 2, "work_name": 3, "deliv_name": 4, "total": 5}),
-        company_row=7,
-        staff_row=8,
-        rate_row=9,
-        first_staff_column=6,
+        staff=Band("Labor Hours and Deliverables", 6, {"company": 7, "staff": 8, "rate": 9}),
         column_marker="-",
         row_marker=".",
         footer_rows=3,

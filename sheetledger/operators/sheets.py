@@ -1,17 +1,20 @@
-"""Turn a long table of cells into typed-by-position rows.
+"""Turn a long table of cells into records of named texts.
 
-All of these filter first, so the predicates reach the Parquet scan, and then pivot with one aggregation. Cells that
-were delivered twice collapse in that aggregation. A group is one sheet row or less, never a whole workbook.
+The cells are filtered first, so the predicates reach the Parquet scan, and then pivoted by one aggregation. Cells that
+were delivered twice collapse in that aggregation. A record is a few cells, never a whole workbook.
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.functions.cells import is_filled
-from sheetledger.layout import Block, Header
+from sheetledger.layout import Band, Block, Header, Region
+from sheetledger.sources.scratch import materialize
 
 
 def filled_cells(cells: DataFrame, sheet: str) -> DataFrame:
@@ -25,31 +28,81 @@ def pivot_cells(cells: DataFrame, keys: Iterable[str], fields: Mapping[str, str]
     return cells.groupBy(*keys).agg(*values)
 
 
-def header_texts(cells: DataFrame, header: Header) -> DataFrame:
-    """One row per workbook with any non-blank cell on the header's sheet. Blank header cells are null."""
-    fields = {field: f"row_no = {row} AND col_no = {column}" for field, (row, column) in header.cells.items()}
-    return pivot_cells(filled_cells(cells, header.sheet), ["workbook_id"], fields)
-
-
-def block_rows(cells: DataFrame, block: Block) -> DataFrame:
-    """One row per workbook and sheet row with a non-blank cell in the block. Blank fields are null."""
-    fields = {field: f"col_no = {column}" for field, column in block.columns.items()}
-    return pivot_cells(cells.where(_lies_in(block) & is_filled()), ["workbook_id", "row_no"], fields)
+def read_region(cells: DataFrame, region: Region) -> DataFrame:
+    """The records of a region in every workbook, with one text column per field, null where the cell is blank.
+
+    A block has a record per ``row_no`` and a band per ``col_no``, wherever a field is filled. A header has one in
+    every workbook that has anything on its sheet.
+    """
+    shape = _Shape.of(region)
+    return pivot_cells(cells.where(shape.holds & is_filled()), ["workbook_id", *shape.axis], shape.fields)
+
+
+def read_regions(cells: DataFrame, *regions: Region) -> list[DataFrame]:
+    """``read_region`` for several regions with one scan and one shuffle. The records are materialized."""
+    shapes = [_Shape.of(region) for region in regions]
+    # Regions may overlap, so a cell is offered to each of them.
+    offers = [
+        F.when(shape.holds, F.expr(f"({number} AS region, {shape.position} AS position, {shape.slot} AS slot)"))
+        for number, shape in enumerate(shapes)
+    ]
+    placed = (
+        cells.where(reduce(or_, (shape.holds for shape in shapes)) & is_filled())
+        .select("workbook_id", "value", F.inline(F.array(*offers)))
+        .where("region IS NOT NULL")
+    )
+    slots = {f"slot_{slot}": f"slot = {slot}" for slot in range(max(len(shape.fields) for shape in shapes))}
+    records = pivot_cells(placed, ["region", "workbook_id", "position"], slots)
+    records = materialize(records.sortWithinPartitions("region"))
+    return [
+        records.where(f"region = {number}").selectExpr(
+            "workbook_id",
+            *(f"position AS {axis}" for axis in shape.axis),
+            *(f"slot_{slot} AS {field}" for slot, field in enumerate(shape.fields)),
+        )
+        for number, shape in enumerate(shapes)
+    ]
 
 
 def block_cells(cells: DataFrame, blocks: Mapping[str, Block], tag: str) -> DataFrame:
-    """The non-blank cells of several blocks in one scan, with the block's name in ``tag`` and their ``field``."""
-    inside = {name: _lies_in(block) for name, block in blocks.items()}
+    """The non-blank cells of blocks that do not overlap, with the block's name in ``tag`` and their ``field``."""
+    shapes = {name: _Shape.of(block) for name, block in blocks.items()}
     names, fields = [], []
-    for name, block in blocks.items():
-        choices = " ".join(f"WHEN {column} THEN '{field}'" for field, column in block.columns.items())
-        names.append(F.when(inside[name], name))
-        fields.append(F.when(inside[name], F.expr(f"CASE col_no {choices} END")))
-    return cells.where(reduce(lambda a, b: a | b, inside.values()) & is_filled()).select(
+    for name, shape in shapes.items():
+        choices = " ".join(f"WHEN {condition} THEN '{field}'" for field, condition in shape.fields.items())
+        names.append(F.when(shape.holds, name))
+        fields.append(F.when(shape.holds, F.expr(f"CASE {choices} END")))
+    return cells.where(reduce(or_, (shape.holds for shape in shapes.values())) & is_filled()).select(
         "workbook_id", F.coalesce(*names).alias(tag), "row_no", F.coalesce(*fields).alias("field"), "value"
     )
 
 
-def _lies_in(block: Block) -> Column:
-    columns = ", ".join(str(column) for column in block.columns.values())
-    return (F.col("sheet") == block.sheet) & F.expr(f"row_no >= {block.first_row} AND col_no IN ({columns})")
+@dataclass(frozen=True)
+class _Shape:
+    """A region as conditions on a cell: whether the region ``holds`` it, and which of its ``fields`` it is."""
+
+    holds: Column
+    axis: tuple[str, ...]
+    fields: Mapping[str, str]
+
+    @classmethod
+    def of(cls, region: Region) -> "_Shape":
+        on_sheet = F.col("sheet") == region.sheet
+        match region:
+            case Header(cells=places):
+                fields = {field: f"row_no = {row} AND col_no = {column}" for field, (row, column) in places.items()}
+                return cls(on_sheet, (), fields)
+            case Block(first_row=first, columns=places):
+                axis, across = "row_no", "col_no"
+            case Band(first_column=first, rows=places):
+                axis, across = "col_no", "row_no"
+        inside = F.expr(f"{axis} >= {first} AND {across} IN ({', '.join(map(str, places.values()))})")
+        return cls(on_sheet & inside, (axis,), {field: f"{across} = {place}" for field, place in places.items()})
+
+    @property
+    def position(self) -> str:
+        return self.axis[0] if self.axis else "0"
+
+    @property
+    def slot(self) -> str:
+        return f"CASE {' '.join(f'WHEN {test} THEN {slot}' for slot, test in enumerate(self.fields.values()))} END"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from sheetledger.extract.mods import mod_headers
 from sheetledger.extract.rates import rate_headers
 from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
-from sheetledger.plans.intake import archive_rows
+from sheetledger.plans.intake import archive_rows, locate_in_archive
 from sheetledger.schemas import MOD_FILE, RATE_SHEET_FILE
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.scratch import materialize
@@ -31,8 +31,8 @@ def archive_uploads(
         table.where("status = 'ok'").selectExpr("workbook_id", f"{file_type_id} AS file_type_id", "stored_file_name")
         for file_type_id, table in headers.items()
     )
-    new = mods.union(rate_sheets).join(store.read("archived_workbooks"), ["workbook_id", "file_type_id"], "anti")
-    load.stage(archived_workbooks=archive_rows(materialize(new), uploads.files, load))
+    register = materialize(locate_in_archive(mods.union(rate_sheets), uploads.files, load))
+    load.stage(archived_workbooks=archive_rows(register, uploads.files))
     load.commit()
 
 

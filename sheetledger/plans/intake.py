@@ -1,10 +1,10 @@
 """What the mod load and the rate load have in common: ids, the file register, the archive and the quarantine.
 
 Both loads first reach a verdict per workbook: a table of ``workbook_id``, ``status``, ``stored_file_name`` and
-``n_ids``. Only workbooks with status ``loaded`` add rows to the store.
+``first_id``. Only workbooks with status ``loaded`` add rows to the store.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.functions.text import file_stem
@@ -19,33 +19,55 @@ LOADED = "loaded"
 LOADED_BEFORE = "loaded_before"
 
 
-def reserve_ids(verdicts: DataFrame, load: Load) -> DataFrame:
-    """Add ``first_id``: each loaded workbook gets ``n_ids`` consecutive unused ids, in upload order.
+def reserve_ids(workbooks: DataFrame, load: Load) -> DataFrame:
+    """Add ``first_id``: each workbook with status ``ok`` gets ``n_ids`` consecutive unused ids, in upload order.
 
     A row's id is then worked out from its place in the workbook. So only the table of workbooks is ever sorted, and
     a retried task or a restarted load gives every row the same id again.
     """
-    first_id = f"IF(status = '{LOADED}', {load.first_free_id}L + running_n_ids - n_ids, NULL) AS first_id"
-    return scan_in_order(verdicts, ["status"], ["workbook_id"], sums=["n_ids"]).selectExpr(*verdicts.columns, first_id)
+    first_id = f"IF(status = 'ok', {load.first_free_id}L + running_n_ids - n_ids, NULL) AS first_id"
+    numbered = scan_in_order(workbooks, ["status"], ["workbook_id"], sums=["n_ids"])
+    return numbered.selectExpr(*workbooks.columns, first_id)
 
 
-def archive_rows(entries: DataFrame, files: DataFrame, load: Load) -> DataFrame:
-    """Archive rows with the source bytes for ``entries`` (``workbook_id``, ``file_type_id``, ``stored_file_name``)."""
-    return files.join(entries, "workbook_id").withColumns(
-        {"file_name": file_stem("stored_file_name"), "source_path": F.col("path"), "location": _archive_location(load)}
+def locate_in_archive(entries: DataFrame, files: DataFrame, load: Load) -> DataFrame:
+    """Complete ``entries`` (``workbook_id``, ``file_type_id``, ``stored_file_name``) to rows of the archive's register.
+
+    ``location`` reads ``<folder>#<workbook_id>``: the Parquet folder and the row in it that hold the file's bytes.
+    ``is_new`` is false if the archive has this upload already, and ``location`` then points to that copy.
+    """
+    key = ["workbook_id", "file_type_id", "sha256"]
+    folder = load.store.load_folder("archived_workbooks", load.number).absolute()
+    return (
+        entries.join(files.selectExpr("workbook_id", "path AS source_path", "sha256"), "workbook_id")
+        .join(load.store.read("archived_workbooks").select(*key, "location"), key, "left")
+        .withColumns(
+            {
+                "file_name": file_stem("stored_file_name"),
+                "is_new": F.isnull("location"),
+                "location": F.coalesce("location", F.concat(F.lit(f"{folder}#"), "workbook_id")),
+            }
+        )
     )
 
 
+def archive_rows(register: DataFrame, files: DataFrame) -> DataFrame:
+    """The new rows of ``locate_in_archive`` with their bytes."""
+    return files.select("workbook_id", "content").join(register.where("is_new"), "workbook_id")
+
+
 def file_tables(verdicts: DataFrame, file_type_id: int, files: DataFrame | None, load: Load) -> dict[str, DataFrame]:
     """The ``stored_files`` rows of the loaded workbooks and, if their bytes are at hand, their archive rows."""
     entries = verdicts.where(f"status = '{LOADED}'").selectExpr(
         "workbook_id", "first_id AS file_id", f"{file_type_id} AS file_type_id", "stored_file_name"
     )
-    path = F.lit(None) if files is None else _archive_location(load)
-    tables = {"stored_files": entries.withColumns({"file_name": file_stem("stored_file_name"), "path": path})}
-    if files is not None:
-        tables["archived_workbooks"] = archive_rows(entries, files, load)
-    return tables
+    if files is None:
+        return {"stored_files": entries.withColumns({"file_name": file_stem("stored_file_name"), "path": F.lit(None)})}
+    register = locate_in_archive(entries, files, load)
+    return {
+        "stored_files": register.withColumnRenamed("location", "path"),
+        "archived_workbooks": archive_rows(register, files),
+    }
 
 
 def quarantine_rows(
@@ -75,9 +97,3 @@ def quarantine_rows(
     if files is None:
         return rows
     return lookup(rows.drop("source_path"), files.selectExpr("workbook_id", "path AS source_path"), "workbook_id")
-
-
-def _archive_location(load: Load) -> Column:
-    """``<archive folder>#<workbook_id>``: the Parquet folder and the row in it that hold a file's bytes."""
-    folder = load.store.load_folder("archived_workbooks", load.number).absolute()
-    return F.concat(F.lit(f"{folder}#"), "workbook_id")

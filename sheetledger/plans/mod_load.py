@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheetledger.extract.companies import resolve_companies
 from sheetledger.extract.mods import LINE_KEY
 from sheetledger.extract.validation import ExtractedMods
-from sheetledger.functions.amounts import exact_sum
+from sheetledger.functions.amounts import stable_sum
 from sheetledger.layout import MOD_LAYOUT, ModLayout
 from sheetledger.operators.joins import first_per_key, lookup
 from sheetledger.plans.intake import LOADED, LOADED_BEFORE, file_tables, quarantine_rows, reserve_ids
@@ -45,11 +45,9 @@ def load_mods(
     load = store.begin_load()
     mods, _ = concurrently(store.spark, lambda: ExtractedMods.from_cells(cells, layout), lambda: load.first_free_id)
 
-    verdicts = judge_mods(mods.checked(), store.read("budget_events"), store.read("loaded_mods"))
-    sized = verdicts.selectExpr("*", f"{N_ITEM_PLACES}L + last_col AS ids_per_row").selectExpr(
-        "*", "(last_row + 1L) * ids_per_row AS n_ids"
-    )
-    verdicts = materialize(reserve_ids(sized, load))
+    sized = mods.checked().selectExpr("*", f"{N_ITEM_PLACES}L + last_col AS ids_per_row")
+    numbered = reserve_ids(sized.selectExpr("*", "(last_row + 1L) * ids_per_row AS n_ids"), load)
+    verdicts = materialize(judge_mods(numbered, store.read("budget_events"), store.read("loaded_mods")))
     accepted = materialize(_with_task_ids(verdicts.where(f"status = '{LOADED}'"), store.read("project_tasks")))
     subtasks = materialize(_merge_subtasks(mods.subtasks, accepted, store.read("project_subtasks")))
 
@@ -163,7 +161,7 @@ def _refused_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where("reason IS NOT NULL")
         .groupBy(*LINE_KEY, "reason", F.expr("IF(sub_id IS NULL, NULL, company) AS company"))
-        .agg(F.expr("max(name) AS name"), exact_sum("cost").alias("cost"))
+        .agg(F.expr("max(name) AS name"), stable_sum("cost").alias("cost"))
     )
 
 
@@ -171,8 +169,8 @@ def _tally(accepted: DataFrame, lines: DataFrame) -> DataFrame:
     totals = lines.groupBy("workbook_id").agg(
         F.expr("count_if(is_item AND item_id IS NOT NULL) AS n_items"),
         F.expr("count_if(deliv_name IS NOT NULL AND item_id IS NOT NULL) AS n_deliverables"),
-        exact_sum("IF(reason IS NULL, cost, 0)").alias("stored_cost"),
-        exact_sum("IF(reason IS NULL, 0, cost)").alias("rejected_cost"),
+        stable_sum("IF(reason IS NULL, cost, 0)").alias("stored_cost"),
+        stable_sum("IF(reason IS NULL, 0, cost)").alias("rejected_cost"),
     )
     names = accepted.selectExpr("workbook_id", "stored_file_name AS file_name")
     return names.join(totals, "workbook_id", "left").fillna(0)

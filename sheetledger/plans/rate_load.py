@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.extract.rates import rate_headers, staff_rate_lines
-from sheetledger.functions.amounts import exact_sum
+from sheetledger.functions.amounts import stable_sum
 from sheetledger.functions.text import file_stem
 from sheetledger.layout import RATE_LAYOUT, RateLayout
 from sheetledger.operators.joins import lookup
@@ -41,8 +41,8 @@ def load_rate_sheets(
         lambda: materialize(staff_rate_lines(cells, layout)),
         lambda: load.first_free_id,
     )
-    verdicts = _judge_sheets(headers, lines, store.read("staff_rates"), store.read("loaded_rate_sheets"))
-    verdicts = materialize(reserve_ids(verdicts, load)).withColumn("file_name", file_stem("stored_file_name"))
+    sheets = reserve_ids(_with_tallies(headers, lines).withColumn("file_name", file_stem("stored_file_name")), load)
+    verdicts = materialize(_judge_sheets(sheets, store.read("staff_rates"), store.read("loaded_rate_sheets")))
 
     accepted = verdicts.where(f"status = '{LOADED}'")
     stamped = lookup(lines, accepted.select("workbook_id", "company", *SHEET_KEY, "first_id"), "workbook_id")
@@ -66,26 +66,27 @@ def load_rate_sheets(
     return outcomes.selectExpr("workbook_id", "status", *SHEET_KEY, "file_name", *figures)
 
 
-def _judge_sheets(headers: DataFrame, lines: DataFrame, history: DataFrame, loaded_before: DataFrame) -> DataFrame:
-    """Turn the status ``ok`` into ``loaded`` or ``duplicate_rate_sheet``, and count each sheet's lines.
-
-    A company and date are taken by stored rates, or else by the first sheet that has a rate. A sheet without any
-    rate takes nothing, so it does not block its corrected version.
-    """
+def _with_tallies(headers: DataFrame, lines: DataFrame) -> DataFrame:
     tallies = lines.groupBy("workbook_id").agg(
         F.expr("count(rate) AS n_stored"),
-        exact_sum("rate").alias("rate_sum"),
+        stable_sum("rate").alias("rate_sum"),
         F.expr("count_if(rate IS NULL) AS n_rejected"),
-        F.expr("max(row_no) AS last_row"),
+        F.expr("max(row_no) + 1L AS n_ids"),
     )
-    sheets = headers.join(tallies, "workbook_id", "left").fillna(0, [*FIGURES, "last_row"])
+    return headers.join(tallies, "workbook_id", "left").fillna(dict.fromkeys(FIGURES, 0) | {"n_ids": 1})
 
-    with_rates = headers.join(lines.where("rate IS NOT NULL").select("workbook_id").distinct(), "workbook_id", "semi")
-    claims = with_rates.select(*SHEET_KEY, "workbook_id").union(
-        history.selectExpr("company_id", "effective_date", "NULL")
-    )
-    holders = claims.groupBy(*SHEET_KEY).agg(
-        F.expr("min(workbook_id) AS first_with_rates"), F.expr("count(workbook_id) < count(*) AS is_stored")
+
+def _judge_sheets(sheets: DataFrame, history: DataFrame, loaded_before: DataFrame) -> DataFrame:
+    """Turn the status ``ok`` into ``loaded`` or ``duplicate_rate_sheet``.
+
+    A company and date are taken by stored rates, or else by the first sheet that has a rate. A sheet without any
+    rate takes nothing, so it does not block its corrected version.
+    """
+    claims = sheets.where("n_stored > 0").select(*SHEET_KEY, "workbook_id")
+    holders = (
+        claims.union(history.selectExpr("company_id", "effective_date", "NULL"))
+        .groupBy(*SHEET_KEY)
+        .agg(F.expr("min(workbook_id) AS first_with_rates"), F.expr("count(workbook_id) < count(*) AS is_stored"))
     )
     earlier = loaded_before.selectExpr("workbook_id", *SHEET_KEY, "true AS is_rerun")
     status = f"""CASE WHEN status != 'ok' THEN status
@@ -96,5 +97,5 @@ def _judge_sheets(headers: DataFrame, lines: DataFrame, history: DataFrame, load
         lookup(sheets, holders, SHEET_KEY, "left")
         .join(earlier, ["workbook_id", *SHEET_KEY], "left")
         .withColumn("status", F.expr(status))
-        .selectExpr(*headers.columns, *FIGURES, "last_row + 1L AS n_ids")
+        .select(*sheets.columns)
     )

@@ -47,7 +47,7 @@ STORE_TABLES = {
 TRAIL_TABLES = {
     "archived_workbooks": (
         "workbook_id bigint, file_type_id int, stored_file_name string, file_name string, source_path string, "
-        "location string, content binary"
+        "location string, sha256 string, content binary"
     ),
     "quarantine": (
         "workbook_id bigint, file_type_id int, source_path string, item_type string, row_no int, company string, "

@@ -14,12 +14,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parquet packs cells so tightly that, judged by file size alone, far too large a table would be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Most workbooks are a few kilobytes. At Spark's default of 4 MB a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Half-assembled lines wait indefinitely for their other cells, so stream state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A load generates more classes than Spark's default of 100, so a stream would compile them anew for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every Column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -51,14 +51,15 @@ def read_workbook_folder(spark: SparkSession, folder: Location) -> DataFrame:
 
 
 def number_files(files: DataFrame) -> DataFrame:
-    """Give each file its ``workbook_id`` and pack the bytes into a scratch table.
+    """Give each file its ``workbook_id`` and ``sha256``, and pack the bytes into a scratch table.
 
     Each small file is then opened once, and the bytes that get archived are sure to be those that were decoded. If
     several files claim one upload number, the first by path keeps it and the others count as unnumbered.
     """
     upload_number = r"try_cast(regexp_extract(path, r'/([0-9]{1,18})__[^/]*\z') AS bigint)"
-    unnumbered = "shiftleft(1L, 62) + shiftrightunsigned(xxhash64(path, content), 2)"
-    packed = materialize(files.selectExpr(f"coalesce({upload_number}, {unnumbered}) AS workbook_id", "path", "content"))
+    unnumbered = "shiftleft(1L, 62) + shiftrightunsigned(xxhash64(path, sha256), 2)"
+    hashed = files.selectExpr("path", "sha2(content, 256) AS sha256", "content")
+    packed = materialize(hashed.selectExpr(f"coalesce({upload_number}, {unnumbered}) AS workbook_id", "*"))
     contested = (
         packed.groupBy("workbook_id")
         .agg(F.expr("min(path) AS first_path"), F.expr("count(*) AS n_files"))
@@ -67,7 +68,7 @@ def number_files(files: DataFrame) -> DataFrame:
     if contested.isEmpty():
         return packed
     return packed.join(materialize(contested), "workbook_id", "left").selectExpr(
-        f"IF(path != first_path, {unnumbered}, workbook_id) AS workbook_id", "path", "content"
+        f"IF(path != first_path, {unnumbered}, workbook_id) AS workbook_id", *hashed.columns
     )
 
 
@@ -121,7 +122,7 @@ def write_cells(scan: DataFrame, table: Location) -> DataFrame:
 
 @dataclass(frozen=True)
 class Uploads:
-    """A set of workbook files (``workbook_id``, ``path``, ``content``) together with their decoded cells."""
+    """A set of workbook files (``workbook_id``, ``path``, ``sha256``, ``content``) together with their decoded cells."""
 
     files: DataFrame
     scan: DataFrame

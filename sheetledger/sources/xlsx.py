@@ -87,6 +87,8 @@ def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:
     if not saved or kind == "e":
         return None
     if kind == "s":
+        if int(saved) < 0:
+            raise IndexError("there is no such shared string")
         return shared[int(saved)]
     if kind == "b":
         return "TRUE" if saved in ("1", "true") else "FALSE"

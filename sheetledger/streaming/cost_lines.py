@@ -5,9 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetledger.extract.mods import LINE_KEY, assemble_cost_lines
+from sheetledger.extract.mods import LINE_FIELDS, LINE_KEY, parse_cost_lines
 from sheetledger.layout import MOD_LAYOUT, ModLayout
-from sheetledger.operators.sheets import block_cells
+from sheetledger.operators.sheets import block_cells, pivot_cells
 from sheetledger.streaming.batch_table import BatchTable
 from sheetledger.streaming.job import StreamJob
 
@@ -29,7 +29,8 @@ class CostLines(StreamJob):
 
     def start(self, cells: DataFrame, every: str | None = None, layout: ModLayout = MOD_LAYOUT) -> StreamingQuery:
         fields = block_cells(cells, layout.cost_blocks, "item_type").dropDuplicates([*LINE_KEY, "field"])
-        return self._start(assemble_cost_lines(fields), every)
+        texts = pivot_cells(fields, LINE_KEY, {field: f"field = '{field}'" for field in LINE_FIELDS})
+        return self._start(parse_cost_lines(texts), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(batch_id, batch)

@@ -38,7 +38,7 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     for actual_row, expected_row in zip(actual, expected):
         same = all(_same(a, b) for a, b in zip(actual_row, expected_row, strict=True))
         assert same, f"got {actual_row}, expected {expected_row} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected), f"first extra row: {max(actual, expected, key=len)[min(map(len, (actual, expected)))]}"
+    assert actual[len(expected) :] == expected[len(actual) :]
 
 
 def _is_amount(value: object) -> bool:
