@@ -12,9 +12,9 @@ from sheetledger.reports.budgets import sum_costs
 from sheetledger.schemas import ITEM_KEY
 from sheetledger.sources.scratch import materialize
 
-# The item type, and each word of the name together with the type. Upper-casing first also folds letters such as µ.
+# The item type, and each word of the name together with the type. Capitals also unite letters such as µ and μ.
 TERMS = r"""array_prepend(
-    transform(regexp_extract_all(lower(upper(name)), r'[\p{L}\p{M}\p{N}]+', 0), word -> item_type || ' ' || word),
+    transform(regexp_extract_all(upper(name), r'[\p{L}\p{M}\p{N}]+', 0), word -> item_type || ' ' || word),
     item_type)"""
 
 

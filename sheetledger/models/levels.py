@@ -20,7 +20,7 @@ from sheetledger.sources.scratch import materialize
 LADDER = {
     "entry": ("trainee", "intern", "apprentice", "graduate"),
     "junior": ("junior", "assistant"),
-    "career": ("career", "intermediate", "journeyman"),
+    "career": ("career", "intermediate", "mid"),
     "senior": ("senior", "lead"),
     "principal": ("principal", "chief", "head"),
     "fellow": ("fellow", "distinguished"),

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +23,20 @@ def company_segments(costs: DataFrame, n_segments: int = 3, n_starts: int = 3) -
     totals = costs_by_category(costs.where("company_id IS NOT NULL AND cost > 0"), "company_id")
     shares = (f"double({category}_cost) / double(total_cost) AS {category}_share" for category in COST_CATEGORIES)
     companies = materialize(totals.selectExpr("company_id", *shares))
-    if n_segments == 1 or companies.isEmpty():
+    centres = sorted(_centres(companies.select(*SHARES), n_segments, n_starts), reverse=True)
+    if len(centres) < 2:
         return companies.selectExpr("*", "0 AS segment")
-
-    points = companies.withColumn("features", array_to_vector(F.array(*SHARES)))
-    starts = (KMeans(k=n_segments, seed=seed, initSteps=3, maxIter=200, tol=1e-4) for seed in range(n_starts))
-    best = min(concurrently(costs.sparkSession, *(partial(start.fit, points) for start in starts)), key=_spread)
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    numbers = [sorted(centres, reverse=True).index(centre) for centre in centres]
-    return best.transform(points).select(*companies.columns, F.get(F.lit(numbers), "prediction").alias("segment"))
+    distances = (" + ".join(f"pow({share} - {at}D, 2)" for share, at in zip(SHARES, centre)) for centre in centres)
+    options = ", ".join(f"({distance} AS distance, {number} AS segment)" for number, distance in enumerate(distances))
+    return companies.selectExpr("*", f"least({options}).segment AS segment")
 
 
-def _spread(model: KMeansModel) -> float:
-    return model.summary.trainingCost
+def _centres(shares: DataFrame, n_segments: int, n_starts: int) -> list[tuple[float, ...]]:
+    mixes = shares.distinct().take(n_segments + 1)
+    if len(mixes) <= n_segments or n_segments == 1:
+        return [tuple(mix) for mix in mixes[:n_segments]]
+    points = shares.select(array_to_vector(F.array(*SHARES)).alias("features"))
+    starts = (KMeans(k=n_segments, seed=seed, initSteps=3, maxIter=200, tol=1e-4) for seed in range(n_starts))
+    models = concurrently(shares.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]

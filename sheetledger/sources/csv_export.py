@@ -13,7 +13,6 @@ from sheetledger.sources.filesystem import Location, SharedPath
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
