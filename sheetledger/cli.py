@@ -12,7 +12,7 @@ from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files
 from sheetledger.reports.exports import COMPANY_LIST, RATE_SHEET
 from sheetledger.schemas import TABLES
 from sheetledger.session import start_session
-from sheetledger.sources.csv_export import read_export
+from sheetledger.sources.csv_export import read_csv
 from sheetledger.sources.store import Store
 from sheetledger.sources.workbooks import Uploads, scan_workbooks
 from sheetledger.streaming.inbox import ModInbox, RateInbox
@@ -36,7 +36,7 @@ ARGUMENT_HELP = {
 def init(spark: SparkSession, store: str, companies: str, classes: str) -> None:
     """Start an empty store from the two master lists."""
     masters = {"companies": companies, "company_classes": classes}
-    Store.create(spark, store, **{table: read_export(spark, path, TABLES[table]) for table, path in masters.items()})
+    Store.create(spark, store, **{table: read_csv(spark, path, TABLES[table]) for table, path in masters.items()})
 
 
 def load(spark: SparkSession, inbox: str, store: str, reports: str) -> None:

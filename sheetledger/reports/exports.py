@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.reports.current_rates import RATE_REPORT_TABLES, company_list, current_rate_sheet
-from sheetledger.sources.csv_export import export_csv, read_export
+from sheetledger.sources.csv_export import export_csv, read_csv
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.store import Store
 
@@ -30,7 +30,7 @@ class CsvReport:
 
     def read(self, spark: SparkSession, report_folder: Location) -> DataFrame:
         """The export in ``report_folder`` as its readers see it."""
-        return read_export(spark, f"{report_folder}/{self.name}", self.schema)
+        return read_csv(spark, f"{report_folder}/{self.name}", self.schema, self.header)
 
     def publish(self, store: Store, report_folder: Location) -> DataFrame:
         """Export the report and return what was written."""

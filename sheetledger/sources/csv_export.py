@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from sheetledger.schemas import column_types
 from sheetledger.sources.filesystem import Location, SharedPath
 
 # Standard CSV. Spark's defaults would escape quotes with a backslash and trim outer spaces.
@@ -34,7 +34,10 @@ def export_csv(report: DataFrame, path: Location, header: Sequence[str]) -> str:
     return str(target)
 
 
-def read_export(spark: SparkSession, path: Location, schema: StructType | str) -> DataFrame:
-    """Read an export back. Columns are taken by position and named as in ``schema``."""
+def read_csv(spark: SparkSession, path: Location, schema: str, header: Sequence[str] | None = None) -> DataFrame:
+    """Read CSV as the columns of ``schema``. Its header must be ``header``, or by default the columns' names."""
+    columns = column_types(schema)
+    as_written = ", ".join(f"`{title}` {kind}" for title, kind in zip(header or columns, columns.values(), strict=True))
     # An empty field is null in any case. Naming another null text keeps a quoted empty text from becoming null too.
-    return spark.read.options(**CSV_DIALECT, multiLine="true", nullValue="\0").schema(schema).csv(str(path))
+    reader = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false", nullValue="\0")
+    return reader.schema(as_written).csv(str(path)).toDF(*columns)

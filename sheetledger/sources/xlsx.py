@@ -7,7 +7,6 @@ import io
 import posixpath
 import re
 from collections.abc import Iterator
-from functools import lru_cache, reduce
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
@@ -74,9 +73,11 @@ def _sheet_cells(sheet: str, rows: Iterator[Element], shared: list[str]) -> Iter
                 yield sheet, row_no, col_no, text
 
 
-@lru_cache(maxsize=16384)
 def _column_number(letters: str) -> int:
-    return reduce(lambda number, letter: 26 * number + int(letter, 36) - 9, letters, 0)
+    number = 0
+    for letter in letters:
+        number = 26 * number + int(letter, 36) - 9
+    return number
 
 
 def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from sheetledger.reports.exports import COMPANY_LIST, RATE_SHEET
-from sheetledger.sources.csv_export import export_csv, read_export
+from sheetledger.sources.csv_export import export_csv, read_csv
 from tests.builders import table
 from tests.comparison import assert_rows
 from tests.stores import new_store
@@ -26,7 +26,7 @@ def test_any_text_survives_for_spark_and_for_other_readers(spark, tmp_path):
     texts = [None, "", *("".join(dice.choices(pieces, k=dice.randint(1, 5))) for _ in range(500)), "x" * 40_000]
     rows = [*zip(texts, reversed(texts)), (None, None), ("", ""), ("One", "The Other")]
     path = export_csv(table(spark, SCHEMA, rows), tmp_path / "report", ["One", "The Other"])
-    assert_rows(read_export(spark, path, SCHEMA), rows)
+    assert_rows(read_csv(spark, path, SCHEMA, ["One", "The Other"]), rows)
     header, *written = records(path)
     assert header == ["One", "The Other"]
     assert sorted(written) == sorted([one or "", other or ""] for one, other in rows)

@@ -1,3 +1,8 @@
+import subprocess
+import sys
+
+from pyspark import cloudpickle
+
 from sheetledger.functions.cells import BLANK_TEXTS
 from sheetledger.sources import xlsx
 from sheetledger.sources.workbooks import Uploads, decode_workbooks, scan_workbooks
@@ -32,6 +37,15 @@ def test_every_kind_of_cell():
     ]
 
 
+def test_the_decoder_runs_on_executors_that_lack_this_package(tmp_path):
+    task = cloudpickle.dumps((xlsx, xlsx_bytes({"Rates": {"B4": "x"}})))
+    executor = (
+        "import pickle, sys; sys.modules['sheetledger'] = None; decoder, content = pickle.load(sys.stdin.buffer); "
+        "assert list(decoder.read_cells(content)) == [('Rates', 4, 2, 'x')]"
+    )
+    subprocess.run([sys.executable, "-c", executor], input=task, cwd=tmp_path, check=True)
+
+
 def test_a_folder_of_workbooks_gives_back_the_cells_that_were_written(spark, tmp_path):
     workbooks = awkward_workbooks(seed=2)
     names = ["{}__estimate (2).xlsx", "{}__copie révisée.XLSM", "2024/03/{}__[final] 100%.xlsx"]
