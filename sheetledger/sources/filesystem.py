@@ -1,17 +1,25 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
 import json
-from collections.abc import Iterator
 from functools import cached_property
 from os import PathLike
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Location = str | PathLike
 
 
+def input_files(table: DataFrame) -> DataFrame:
+    """``DataFrame.inputFiles`` as a table of ``uri``, instead of a list that Python fetches name by name."""
+    spark, jvm = table.sparkSession, table.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
+    spread = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(uris)).rdd()
+    dataset = spark._jsparkSession.createDataset(spread, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("uri")
+
+
 class SharedPath:
     """A file or folder, handled through the Hadoop file system client of a Spark session."""
 
@@ -56,16 +64,6 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._client.listStatus(self._path))
 
-    def empty_files(self) -> Iterator[str]:
-        """The full paths of the files without bytes at any depth below this folder."""
-        listing = self._client.listStatusIterator(self._path)
-        while listing.hasNext():
-            status = listing.next()
-            if status.isDirectory():
-                yield from SharedPath(self.spark, status.getPath().toString()).empty_files()
-            elif status.getLen() == 0:
-                yield status.getPath().toString()
-
     def make_folder(self) -> None:
         self._client.mkdirs(self._path)
 

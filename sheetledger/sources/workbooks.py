@@ -9,22 +9,21 @@ name and rename the file when it is complete.
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
 from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetledger.functions.cells import is_filled
 from sheetledger.schemas import TABLES
+from sheetledger.session import concurrently
 from sheetledger.sources import xlsx
-from sheetledger.sources.filesystem import Location, SharedPath
+from sheetledger.sources.filesystem import Location, input_files
 from sheetledger.sources.scratch import ScratchFolder, materialize
 
-WORKBOOK_NAMES = "*.[xX][lL][sS][xXmM]"
-FOLDER_OPTIONS = {"pathGlobFilter": WORKBOOK_NAMES, "recursiveFileLookup": "true"}
+FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xXmM]", "recursiveFileLookup": "true"}
 SCAN_SCHEMA = f"{TABLES['sheet_cells']}, status string"
 UNREADABLE = "unreadable_file"
 
@@ -32,46 +31,51 @@ UNREADABLE = "unreadable_file"
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def empty_workbook_files(spark: SparkSession, folder: Location) -> DataFrame:
-    """``path`` and ``content`` of the workbook files without bytes, which Spark's file sources skip silently."""
-    root = SharedPath(spark, folder).absolute()
-    paths = [
-        path
-        for path in root.empty_files()
-        if fnmatchcase(path, WORKBOOK_NAMES)
-        and not any(name.startswith(("_", ".")) for name in path.removeprefix(str(root)).split("/"))
-    ]
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())})).withColumn("content", F.lit(b""))
+def file_contents(binary_files: DataFrame) -> DataFrame:
+    """``path`` and ``content`` from a batch or stream read with Spark's ``binaryFile`` source."""
+    return binary_files.select(_readable_path("_metadata.file_path"), "content")
 
 
 def read_workbook_folder(spark: SparkSession, folder: Location) -> DataFrame:
-    """``path`` and ``content`` of every ``.xlsx`` and ``.xlsm`` file at any depth below ``folder``."""
+    """Every ``.xlsx`` and ``.xlsm`` file at any depth below ``folder``, as ``pack_files`` returns them."""
     files = spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(str(folder))
-    return files.select("path", "content").union(empty_workbook_files(spark, folder).coalesce(1))
+    return pack_files(file_contents(files), input_files(files))
 
 
-def number_files(files: DataFrame) -> DataFrame:
-    """Give each file its ``workbook_id`` and ``sha256``, and pack the bytes into a scratch table.
+def pack_files(contents: DataFrame, listing: DataFrame) -> DataFrame:
+    """Pack the listed files (``uri``) into a scratch table of ``workbook_id``, ``path``, ``sha256`` and ``content``.
 
-    Each small file is then opened once, and the bytes that get archived are sure to be those that were decoded. If
-    several files claim one upload number, the first by path keeps it and the others count as unnumbered.
+    Each small file is then read once, and the bytes that get archived are sure to be those that were decoded. Spark's
+    file sources skip empty files silently, so a listed file that ``contents`` lacks is added as empty. If several
+    files claim one upload number, the first by path keeps it and the others count as unnumbered.
     """
     upload_number = r"try_cast(regexp_extract(path, r'/([0-9]{1,18})__[^/]*\z') AS bigint)"
     unnumbered = "shiftleft(1L, 62) + shiftrightunsigned(xxhash64(path, sha256), 2)"
-    hashed = files.selectExpr("path", "sha2(content, 256) AS sha256", "content")
-    packed = materialize(hashed.selectExpr(f"coalesce({upload_number}, {unnumbered}) AS workbook_id", "*"))
+    paths = listing.select(_readable_path("uri"))
+    empty = paths.join(contents.select("path"), "path", "anti").withColumn("content", F.lit(b""))
+    hashed = empty.union(contents).selectExpr("path", "sha2(content, 256) AS sha256", "content")
     contested = (
-        packed.groupBy("workbook_id")
+        paths.groupBy(F.expr(f"{upload_number} AS workbook_id"))
         .agg(F.expr("min(path) AS first_path"), F.expr("count(*) AS n_files"))
-        .where("n_files > 1")
+        .where("workbook_id IS NOT NULL AND n_files > 1")
     )
-    if contested.isEmpty():
+    packed, all_distinct = concurrently(
+        listing.sparkSession,
+        lambda: materialize(hashed.selectExpr(f"coalesce({upload_number}, {unnumbered}) AS workbook_id", "*")),
+        contested.isEmpty,
+    )
+    if all_distinct:
         return packed
     return packed.join(materialize(contested), "workbook_id", "left").selectExpr(
         f"IF(path != first_path, {unnumbered}, workbook_id) AS workbook_id", *hashed.columns
     )
 
 
+def _readable_path(uri: str) -> Column:
+    """One spelling of a file's URI, without percent escapes."""
+    return F.expr(f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^/]*):///', '$1:/') AS path")
+
+
 def decode_workbooks(files: DataFrame, batch_cells: int = 100_000) -> DataFrame:
     """One row per non-blank cell of every file, with status ``ok``; ``files`` has ``workbook_id`` and ``content``.
 
@@ -129,13 +133,13 @@ class Uploads:
 
     @classmethod
     def decode(cls, files: DataFrame, cell_table: Location | None = None) -> "Uploads":
-        """Decode numbered files once, into ``cell_table`` or else into scratch space."""
+        """Decode packed files once, into ``cell_table`` or else into scratch space."""
         table = cell_table or ScratchFolder(files.sparkSession, "scan") / "cells"
         return cls(files, write_cells(decode_workbooks(files), table))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: Location, cell_table: Location | None = None) -> "Uploads":
-        return cls.decode(number_files(read_workbook_folder(spark, folder)), cell_table)
+        return cls.decode(read_workbook_folder(spark, folder), cell_table)
 
     @property
     def cells(self) -> DataFrame:

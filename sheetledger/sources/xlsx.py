@@ -12,6 +12,8 @@ from zipfile import ZipFile
 
 Cell = tuple[str, int, int, str]
 
+STREAMED_FROM_BYTES = 4 * 1024 * 1024
+
 # How the file format writes characters that XML cannot hold, such as a carriage return.
 _ESCAPE = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 
@@ -49,19 +51,26 @@ def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _elements(archive: ZipFile, member: str, name: str) -> Iterator[Element]:
-    """Stream the elements called ``name``, dropping the content of each once it was used."""
-    qualified = "}" + name
+    """The elements called ``name``. A large member is streamed, which is slower but needs little memory."""
+    if archive.getinfo(member).file_size < STREAMED_FROM_BYTES:
+        root = fromstring(archive.read(member))
+        yield from root.iter(_namespace(root) + name)
+        return
     with archive.open(member) as stream:
         for _, element in iterparse(stream):
-            if element.tag.endswith(qualified) or element.tag == name:
+            if element.tag == _namespace(element) + name:
                 yield element
                 element.clear()
 
 
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _sheet_cells(sheet: str, rows: Iterator[Element], shared: list[str]) -> Iterator[Cell]:
     row_no = 0
     for row in rows:
-        namespace = row.tag.removesuffix("row")
+        namespace = _namespace(row)
         # A row or cell without an address follows the one before it.
         row_no, col_no = int(row.get("r") or row_no + 1), 0
         for cell in row.findall(namespace + "c"):
@@ -98,9 +107,8 @@ def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:
 
 def _rich_text(item: Element) -> str:
     """Plain text and formatted runs joined. Phonetic guides are not part of the text."""
-    namespace = item.tag[: item.tag.find("}") + 1]
-    runs = [item, *item.findall(namespace + "r")]
-    return "".join(_unescape(run.findtext(namespace + "t", "")) for run in runs)
+    namespace = _namespace(item)
+    return "".join([_unescape(run.findtext(namespace + "t", "")) for run in (item, *item.findall(namespace + "r"))])
 
 
 def _unescape(text: str) -> str:

@@ -15,7 +15,7 @@ from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.schemas import TABLES
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.store import Store
-from sheetledger.sources.workbooks import FOLDER_OPTIONS, Uploads, empty_workbook_files, number_files
+from sheetledger.sources.workbooks import FOLDER_OPTIONS, Uploads, file_contents, pack_files
 from sheetledger.streaming.batch_table import BatchTable
 from sheetledger.streaming.job import StreamJob, file_stream
 
@@ -39,15 +39,20 @@ class InboxStream(StreamJob):
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         reader = file_stream(self.spark, BINARY_FILE_SCHEMA, files_per_batch).options(**FOLDER_OPTIONS)
-        return self._start(reader.format("binaryFile").load(str(self.inbox)).select("path", "content"), every)
+        return self._start(file_contents(reader.format("binaryFile").load(str(self.inbox))), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # An empty file starts a batch but has no row in it, so those not yet reported are looked up in the folder.
-        unreported = empty_workbook_files(self.spark, self.inbox).join(self.outcomes.read(batch_id), "path", "anti")
-        files = number_files(unreported.union(batch))
+        files = pack_files(self._detach(batch), self._listing(batch_id))
         outcomes = self.load(Uploads.decode(files))
         self.outcomes.write(batch_id, outcomes.join(files.select("workbook_id", "path"), "workbook_id"))
 
+    def _listing(self, batch_id: int) -> DataFrame:
+        """The files of a batch as the stream's progress lists them. An empty file has no row in the batch itself."""
+        log = self.progress / "sources" / "0"
+        entry = next(path for path in (log / f"{batch_id}", log / f"{batch_id}.compact") if path.exists())
+        listed = self.spark.read.schema("path string, batchId bigint").json(str(entry))
+        return listed.where(f"batchId = {batch_id}").selectExpr("path AS uri")
+
 
 class ModInbox(InboxStream):
     """Loads arriving mods into the budget store."""

@@ -32,6 +32,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.path = SharedPath(spark, location)
+        self.progress = self.path / "progress"
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +46,7 @@ class StreamJob(ABC):
         return (
             stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(process_and_tidy)
-            .option("checkpointLocation", str(self.path / "progress"))
+            .option("checkpointLocation", str(self.progress))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )

@@ -18,6 +18,7 @@ from sheetledger.streaming.latest_rates import LatestRates
 from sheetledger.streaming.project_totals import ProjectTotals
 from tests.builders import EXPENSES, TRAVEL, arrow_table, cell_rows, rate_sheet, sample_mod, table, write_files
 from tests.comparison import assert_rows
+from tests.settings import changed_settings
 from tests.stores import Crash, new_store
 
 
@@ -135,6 +136,24 @@ def test_rate_files_keep_the_export_current_across_a_replay(spark, tmp_path):
     assert store.read("staff_rates").count() == 3
 
 
+def test_every_file_belongs_to_one_batch_also_after_the_progress_was_compacted(spark, tmp_path):
+    class Receipts(ModInbox):
+        outcome_schema = "workbook_id bigint"
+
+        def load(self, uploads):
+            return uploads.without_sheets(["No such sheet"], "readable")
+
+    inbox = write_files(tmp_path / "in box", {"1__a+b 100%.xlsx": b"", "2__é+ %20.xlsx": sample_mod(), "3__c.xlsx": b""})
+    job = Receipts(spark, tmp_path, inbox, new_store(spark, tmp_path / "store"))
+    with changed_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        job.start(files_per_batch=1).awaitTermination()
+    assert sorted((Path(row.path).name, row.status) for row in job.outcomes.read().collect()) == [
+        ("1__a+b 100%.xlsx", "unreadable_file"),
+        ("2__é+ %20.xlsx", "readable"),
+        ("3__c.xlsx", "unreadable_file"),
+    ]
+
+
 def test_a_batch_table_ignores_replays_and_bounds_what_a_reader_merges(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").sum("n").toDF("key", "n")

@@ -1,6 +1,7 @@
 import subprocess
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from sheetledger.functions.cells import BLANK_TEXTS
@@ -11,7 +12,9 @@ from tests.builders import cell_rows, sample_mod, table, write_files, xlsx_bytes
 from tests.comparison import assert_rows
 
 
-def test_every_kind_of_cell():
+@pytest.mark.parametrize("streamed_from", [0, xlsx.STREAMED_FROM_BYTES])
+def test_every_kind_of_cell(monkeypatch, streamed_from):
+    monkeypatch.setattr(xlsx, "STREAMED_FROM_BYTES", streamed_from)
     rows = """
         <row r="2">
           <c r="A2" t="s"><v>1</v></c>
