@@ -60,7 +60,8 @@ def reprice_labor(staff_costs: DataFrame, rates: DataFrame, companies: DataFrame
 def level_rate_check(staff_lines: DataFrame, level_lines: DataFrame) -> DataFrame:
     """Each person's rate against the first rate that the same sheet lists for their level."""
     key = ["workbook_id", "level"]
-    listed = first_per_key(level_lines.where("rate IS NOT NULL"), key, ["row_no"]).selectExpr(*key, "rate AS level_rate")
+    listed = first_per_key(level_lines.where("rate IS NOT NULL"), key, ["row_no"])
+    listed = listed.selectExpr(*key, "rate AS level_rate")
     status = compare_rates("rate", "level_rate", "no_level_rate").alias("status")
     return lookup(staff_lines.where("rate IS NOT NULL"), listed, key, "left").select(
         "workbook_id", "row_no", "name", "level", "rate", "level_rate", status

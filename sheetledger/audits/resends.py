@@ -25,7 +25,9 @@ def duplicate_workbooks(cells: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_cells"), set_digest("cell").alias("digest"))
     )
     content = ["n_cells", "digest"]
-    copies = digests.groupBy(*content).agg(F.expr("min(workbook_id) AS first_workbook_id"), F.expr("count(*) AS n_copies"))
+    copies = digests.groupBy(*content).agg(
+        F.expr("min(workbook_id) AS first_workbook_id"), F.expr("count(*) AS n_copies")
+    )
     return lookup(digests, copies, content).select("workbook_id", "first_workbook_id", "n_copies", "n_cells")
 
 

@@ -42,7 +42,9 @@ def company_name_suggestions(mentions: DataFrame, companies: DataFrame, max_edit
         ),
         first_per_key(listed, ["target"], ["company_id"]),
     )
-    matches = near_matches(unknown.selectExpr("probe AS text").distinct(), listed.selectExpr("target AS text"), max_edits)
+    matches = near_matches(
+        unknown.selectExpr("probe AS text").distinct(), listed.selectExpr("target AS text"), max_edits
+    )
     nearest = first_per_key(lookup(matches, listed, "target"), ["probe"], ["distance", "company_id"])
     return lookup(unknown, nearest, "probe", "left").selectExpr(
         "company", "n_uses", "company_id AS suggested_company_id", "name AS suggested_name", "distance"

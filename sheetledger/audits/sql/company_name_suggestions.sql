@@ -11,7 +11,8 @@ listed AS (
 ),
 -- levenshtein counts bytes, so each non-ASCII letter of a pair first borrows a capital, which neither text has left.
 pairs AS (
-    SELECT *, regexp_replace(probe || target, '[[:ascii:]]', '', 'g') AS letters, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals
+    SELECT *, regexp_replace(probe || target, '[[:ascii:]]', '', 'g') AS letters,
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals
     FROM unrecognised JOIN listed ON length(target) BETWEEN length(probe) - 2 AND length(probe) + 2
 ),
 nearest AS (

@@ -19,7 +19,8 @@ SELECT 'budget_events.file_id', count(*), count(*) FILTER (file_id IS NULL),
 FROM budget_events
 UNION ALL
 SELECT 'budget_events.task_no', count(*), count(*) FILTER (task_no IS NULL OR proj_no IS NULL),
-       (SELECT count(*) FROM budget_events ANTI JOIN project_tasks t ON t.task_no = budget_events.task_no AND project_no = proj_no
+       (SELECT count(*) FROM budget_events
+        ANTI JOIN project_tasks t ON t.task_no = budget_events.task_no AND project_no = proj_no
         WHERE NOT (task_no IS NULL OR proj_no IS NULL))
 FROM budget_events
 UNION ALL

@@ -23,7 +23,10 @@ OFFSETS = ["row_offset", "col_offset"]
 def sheet_column_profile(cells: DataFrame) -> DataFrame:
     """Per sheet name and column: exact counts of cells and numbers, and estimates of distinct workbooks and texts."""
     measured = cells.where(is_filled()).select(
-        *CELL_KEY, is_number("value").alias("is_number"), F.expr("length(value) AS size"), F.expr("xxhash64(value) AS text")
+        *CELL_KEY,
+        is_number("value").alias("is_number"),
+        F.expr("length(value) AS size"),
+        F.expr("xxhash64(value) AS text"),
     )
     return (
         measured.distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetledger.catalog import catalog
 from sheetledger.plans.archive import archive_uploads
 from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files
-from sheetledger.reports.exports import COMPANY_LIST, RATE_SHEET
+from sheetledger.reports.exports import REPORTS
 from sheetledger.schemas import TABLES
 from sheetledger.session import start_session
 from sheetledger.sources.csv_export import read_csv
@@ -62,14 +62,16 @@ def watch_mods(spark: SparkSession, inbox: str, store: str, state: str, every: s
     ModInbox(spark, state, inbox, store).start(every).awaitTermination()
 
 
-def watch_rates(spark: SparkSession, inbox: str, store: str, state: str, reports: str, every: str | None = None) -> None:
+def watch_rates(
+    spark: SparkSession, inbox: str, store: str, state: str, reports: str, every: str | None = None
+) -> None:
     """Load the rate sheets that have landed in a folder since the last time, and export the rate report."""
     RateInbox(spark, state, inbox, store, reports).start(every).awaitTermination()
 
 
 def export(spark: SparkSession, store: str, reports: str) -> None:
     """Export the current rates and the company list as CSV."""
-    for report in (RATE_SHEET, COMPANY_LIST):
+    for report in REPORTS:
         print(report.export(Store(spark, store), reports))
 
 

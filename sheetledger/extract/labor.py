@@ -137,7 +137,11 @@ class LaborSheets:
         all columns, also those with a repeated or blank staff name. A map holds one sheet row at most.
         """
         named = self.hours_with("company", "staff", "rate").selectExpr(
-            *ROW_KEY, "col_no", "hours", "hours * rate AS cost", "stack(2, true, staff, false, company) AS (is_staff, name)"
+            *ROW_KEY,
+            "col_no",
+            "hours",
+            "hours * rate AS cost",
+            "stack(2, true, staff, false, company) AS (is_staff, name)",
         )
         entries = (
             named.where("name IS NOT NULL")

@@ -30,7 +30,9 @@ def estimate_item_costs(
     sums = sum_costs(costs, "event_id", *ITEM_KEY).where("cost > 0")
     sums = lookup(sums, events.select("event_id", "start_date").dropna(), "event_id")
     sums = lookup(sums, items.select(*ITEM_KEY, "name").dropna(), ITEM_KEY)
-    examples = materialize(sums.selectExpr("event_id", *ITEM_KEY, "cost", "name", f"start_date < DATE'{cutoff}' AS known"))
+    examples = materialize(
+        sums.selectExpr("event_id", *ITEM_KEY, "cost", "name", f"start_date < DATE'{cutoff}' AS known")
+    )
     later = examples.where("NOT known")
 
     # Items with one wording have the same features, so a weighted mean stands for all of them.
@@ -54,6 +56,9 @@ def estimate_item_costs(
         regression.fit(featurize(wordings))
         .transform(featurize(later))
         .selectExpr(
-            "event_id", *ITEM_KEY, "cost", f"exp(least(greatest(prediction, {cheapest}D), {dearest}D)) AS estimated_cost"
+            "event_id",
+            *ITEM_KEY,
+            "cost",
+            f"exp(least(greatest(prediction, {cheapest}D), {dearest}D)) AS estimated_cost",
         )
     )

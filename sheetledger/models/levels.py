@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sheetledger.functions.text import comparable
 from sheetledger.models.rates import log_rate_cells, usable_rates
-from sheetledger.operators.effects import fit_effects
-from sheetledger.sources.scratch import materialize
+from sheetledger.operators.effects import effect_table, fit_effects
+from sheetledger.operators.joins import lookup
 
 # The rungs from the bottom up, each with the seniority words that put a title on it.
 LADDER = {
@@ -56,21 +56,23 @@ def read_titles(rows: DataFrame, ladder: Mapping[str, Sequence[str]] = LADDER) -
 def harmonize_levels(rates: DataFrame, ladder: Mapping[str, Sequence[str]] = LADDER) -> DataFrame:
     """One row per company and level title with its ``role``, ``rung`` (from 1) and ``rung_name``.
 
-    ``basis`` says whether the ``wording`` or the ``rates`` decided. ``typical_rate`` is the title's geometric mean
-    rate at the prices of an average year, which is the figure to compare across companies on one role and rung.
+    ``basis`` says whether the ``wording`` or the ``rates`` decided; if neither can, it and the rung are null.
+    ``typical_rate`` is the title's geometric mean rate at the prices of an average year, which is the figure to
+    compare across companies on one role and rung.
     """
-    cells = read_titles(log_rate_cells(usable_rates(rates), ["company_id", "level", "rate_year"]), ladder)
-    titles = materialize(
-        fit_effects(cells, LEVEL_FACTORS, tolerance=0.02)
-        .groupBy("company_id", "level", "role", "worded_rung")
-        .agg(
-            F.expr("sum(weight) AS n_rates"),
-            F.expr("max(grade_effect) AS premium"),
-            F.expr("exp(sum(weight * (value - rate_year_effect)) / sum(weight)) AS typical_rate"),
-        )
+    title_key = ["company_id", "level"]
+    cells = read_titles(log_rate_cells(usable_rates(rates), [*title_key, "rate_year"]), ladder)
+    fit = fit_effects(cells, LEVEL_FACTORS, tolerance=0.02)
+    paid = fit.groupBy(*title_key).agg(
+        F.expr("sum(weight) AS n_rates"),
+        F.expr("exp(sum(weight * (value - rate_year_effect)) / sum(weight)) AS typical_rate"),
     )
-    base, step = _ladder_line(titles, len(ladder))
-    paid_rung = f"least(greatest(round((premium - {base}D) / {step}D), 1), {len(ladder)})"
+    titles = read_titles(rates.select(*title_key).dropna().distinct(), ladder).join(paid, title_key, "left")
+    titles = lookup(titles, effect_table(fit, "grade"), "grade", "left")
+
+    base, step = _ladder_line(fit, len(ladder))
+    nearest = f"least(greatest(round((grade_effect - {base}D) / {step}D), 1), {len(ladder)})"
+    paid_rung = f"IF(grade_effect IS NULL, NULL, {nearest})"
     placed = titles.selectExpr("*", f"coalesce(worded_rung, int({paid_rung})) AS rung")
     return placed.withColumn("rung_name", F.element_at(F.lit(list(ladder)), F.col("rung"))).selectExpr(
         "company_id",
@@ -78,8 +80,8 @@ def harmonize_levels(rates: DataFrame, ladder: Mapping[str, Sequence[str]] = LAD
         "nullif(role, '') AS role",
         "rung",
         "rung_name",
-        "IF(worded_rung IS NULL, 'rates', 'wording') AS basis",
-        "n_rates",
+        "CASE WHEN worded_rung IS NOT NULL THEN 'wording' WHEN rung IS NOT NULL THEN 'rates' END AS basis",
+        "coalesce(n_rates, 0) AS n_rates",
         "typical_rate",
     )
 
@@ -93,10 +95,10 @@ def _has_word(pattern: str) -> Column:
     return F.col("grade").rlike(f"(?:^| )(?:{pattern})(?: |$)")
 
 
-def _ladder_line(titles: DataFrame, n_rungs: int) -> tuple[float, float]:
+def _ladder_line(fit: DataFrame, n_rungs: int) -> tuple[float, float]:
     """Intercept and slope of premium against rung."""
-    base, step, mean = titles.selectExpr(
-        "regr_intercept(premium, worded_rung)", "regr_slope(premium, worded_rung)", "avg(premium)"
+    base, step, mean = fit.selectExpr(
+        "regr_intercept(grade_effect, worded_rung)", "regr_slope(grade_effect, worded_rung)", "avg(grade_effect)"
     ).first()
     if step is not None and step > 0:
         return base, step

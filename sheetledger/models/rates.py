@@ -80,16 +80,16 @@ class RateForecast:
         return cls(fit, *typical, float(intercept), float(slope), first_year, last_year)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_rate`` from ``company_id``, ``level`` and ``effective_date``; unseen ones count as typical."""
+        """Add ``predicted_rate`` from company, level and date. An unseen company or level counts as typical."""
         known = rows
         for factor in ("level", "company_id"):
             known = lookup(known, effect_table(self.fit, factor).drop("weight"), factor, "left")
         year = f"least(greatest(year(effective_date), {self.first_year}), {self.last_year})"
-        return known.selectExpr(
-            *rows.columns,
-            f"""exp(coalesce(level_effect, {self.typical_level}D) + coalesce(company_id_effect, {self.typical_company}D)
-                    + {self.intercept}D + {self.slope}D * {year}) AS predicted_rate""",
-        )
+        log_rate = f"""coalesce(level_effect, {self.typical_level}D)
+                       + coalesce(company_id_effect, {self.typical_company}D)
+                       + {self.intercept}D + {self.slope}D * {year}"""
+        # The bounds are those of a stored rate.
+        return known.selectExpr(*rows.columns, f"least(greatest(exp({log_rate}), 1e-6D), 1e12D) AS predicted_rate")
 
 
 def predict_rates(rates: DataFrame, cutoff: date) -> DataFrame:

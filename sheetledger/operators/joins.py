@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     optimizer, matches the same rows and gives the join a partitioning that no other step shares.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    route = F.expr(f"hash({keys[0]}) % 1")
+    route = F.expr(f"hash({keys[0]}) & 0")
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 

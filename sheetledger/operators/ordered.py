@@ -40,7 +40,8 @@ def scan_in_order(
         *(f"lag(_last_{column}) OVER ({slices}) AS _carried_{column}" for column in lags),
     ).where("_n_slices > 1")
     if len(sliced.inputFiles()) == 1:
-        carries = carries.limit(0)
+        # One file is one slice. Saying that nothing is carried spares a small input the stages above.
+        carries = carries.where("false")
 
     # Only a slice's first and last key can reach into another slice: two rows per shuffle partition at most.
     joined = sliced.selectExpr("*", f"struct({key}, _slice) AS _part").join(F.broadcast(carries), "_part", "left")
@@ -60,7 +61,7 @@ def scan_in_order(
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per key: ``median`` of the non-null values (of an even count, the mean of the middle two), ``n_values``."""
+    """Per key, ``n_values`` non-null values and their ``median``: of an even count, the mean of the middle two."""
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(*) AS n"))
     middle = scan_in_order(counts, keys, [value], sums=["n"]).where(
         "2 * (running_n - n) <= total_n AND total_n <= 2 * running_n"

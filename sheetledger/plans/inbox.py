@@ -1,13 +1,16 @@
 """Load folders of workbook files. A file's sheets decide what it is; its name never does."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
 from sheetledger.plans.mod_load import load_mods
 from sheetledger.plans.rate_load import load_rate_sheets
-from sheetledger.reports.exports import COMPANY_LIST, RATE_SHEET
+from sheetledger.plans.reconcile import table_growth
+from sheetledger.reports.exports import REPORTS
+from sheetledger.schemas import STORE_TABLES
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.store import Store
@@ -21,7 +24,7 @@ def load_mod_uploads(uploads: Uploads, store: Store | Location, layout: ModLayou
 
 
 def load_rate_uploads(uploads: Uploads, store: Store | Location, layout: RateLayout = RATE_LAYOUT) -> DataFrame:
-    """Load and archive the rate sheets among ``uploads``. Other files are ``unreadable_file`` or ``not_a_rate_sheet``."""
+    """Load and archive the rate sheets among ``uploads``. Others are ``unreadable_file`` or ``not_a_rate_sheet``."""
     strays = uploads.without_sheets([layout.header.sheet], "not_a_rate_sheet")
     return load_rate_sheets(uploads.cells, store, layout, uploads.files, strays)
 
@@ -47,6 +50,8 @@ class InboxResult:
     mod_outcomes: DataFrame
     rate_sheet_path: str
     company_list_path: str
+    # Per table and report, ``output_name``: its rows before and after. Counted only if it is read.
+    growth: DataFrame
 
 
 def load_inbox(
@@ -63,11 +68,19 @@ def load_inbox(
     quarantined as ``unrecognised_file``.
     """
     store = Store.open(spark, store)
+    before = {table: store.read(table) for table in STORE_TABLES}
     uploads = Uploads.from_folder(spark, inbox)
     strays = uploads.without_sheets([mod_layout.header.sheet, rate_layout.header.sheet], "unrecognised_file")
     rate_outcomes = load_rate_sheets(uploads.cells, store, rate_layout, uploads.files)
-    mod_outcomes = load_mods(uploads.cells, store, mod_layout, uploads.files, strays)
-    paths = concurrently(
-        spark, lambda: RATE_SHEET.export(store, report_folder), lambda: COMPANY_LIST.export(store, report_folder)
+    # Mods change neither report, so the exports need not wait for them.
+    mod_outcomes, *paths = concurrently(
+        spark,
+        partial(load_mods, uploads.cells, store, mod_layout, uploads.files, strays),
+        *(partial(report.export, store, report_folder) for report in REPORTS),
     )
-    return InboxResult(rate_outcomes, mod_outcomes, *paths)
+
+    versions = {table: (rows, store.read(table)) for table, rows in before.items()}
+    for report in REPORTS:
+        versions[report.name] = report.build(*map(before.get, report.tables)), report.read(spark, report_folder)
+    growth = table_growth(versions).selectExpr("table_name AS output_name", "n_before", "n_after")
+    return InboxResult(rate_outcomes, mod_outcomes, *paths, growth)

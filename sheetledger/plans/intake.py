@@ -19,13 +19,13 @@ LOADED = "loaded"
 LOADED_BEFORE = "loaded_before"
 
 
-def reserve_ids(workbooks: DataFrame, load: Load) -> DataFrame:
+def reserve_ids(workbooks: DataFrame, first_free_id: int) -> DataFrame:
     """Add ``first_id``: each workbook with status ``ok`` gets ``n_ids`` consecutive unused ids, in upload order.
 
     A row's id is then worked out from its place in the workbook. So only the table of workbooks is ever sorted, and
     a retried task or a restarted load gives every row the same id again.
     """
-    first_id = f"IF(status = 'ok', {load.first_free_id}L + running_n_ids - n_ids, NULL) AS first_id"
+    first_id = f"IF(status = 'ok', {first_free_id}L + running_n_ids - n_ids, NULL) AS first_id"
     numbered = scan_in_order(workbooks, ["status"], ["workbook_id"], sums=["n_ids"])
     return numbered.selectExpr(*workbooks.columns, first_id)
 
@@ -56,9 +56,9 @@ def archive_rows(register: DataFrame, files: DataFrame) -> DataFrame:
     return files.select("workbook_id", "content").join(register.where("is_new"), "workbook_id")
 
 
-def file_tables(verdicts: DataFrame, file_type_id: int, files: DataFrame | None, load: Load) -> dict[str, DataFrame]:
+def file_tables(accepted: DataFrame, file_type_id: int, files: DataFrame | None, load: Load) -> dict[str, DataFrame]:
     """The ``stored_files`` rows of the loaded workbooks and, if their bytes are at hand, their archive rows."""
-    entries = verdicts.where(f"status = '{LOADED}'").selectExpr(
+    entries = accepted.selectExpr(
         "workbook_id", "first_id AS file_id", f"{file_type_id} AS file_type_id", "stored_file_name"
     )
     if files is None:
@@ -97,3 +97,9 @@ def quarantine_rows(
     if files is None:
         return rows
     return lookup(rows.drop("source_path"), files.selectExpr("workbook_id", "path AS source_path"), "workbook_id")
+
+
+def reported(verdicts: DataFrame, strays: DataFrame | None) -> DataFrame:
+    """The verdicts as the caller gets them, with a row for each stray file."""
+    rows = verdicts.replace(LOADED_BEFORE, LOADED, "status")
+    return rows if strays is None else rows.unionByName(strays, allowMissingColumns=True)

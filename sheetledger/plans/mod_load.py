@@ -13,14 +13,15 @@ from sheetledger.extract.validation import ExtractedMods
 from sheetledger.functions.amounts import stable_sum
 from sheetledger.layout import MOD_LAYOUT, ModLayout
 from sheetledger.operators.joins import first_per_key, lookup
-from sheetledger.plans.intake import LOADED, LOADED_BEFORE, file_tables, quarantine_rows, reserve_ids
-from sheetledger.schemas import MOD_FILE, MOD_KEY, MONEY, TASK_KEY
+from sheetledger.plans.intake import LOADED, LOADED_BEFORE, file_tables, quarantine_rows, reported, reserve_ids
+from sheetledger.schemas import MOD_FILE, MOD_KEY, MONEY, TABLES, TASK_KEY, empty_table
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.scratch import materialize
 from sheetledger.sources.store import Store
 
 SUBTASK_KEY = ["task_id", "sub_no"]
+FIGURES = ["n_items", "n_deliverables", "stored_cost", "rejected_cost"]
 
 # A mod's ids form a grid with one line per sheet row. In each line the work, travel and expense item of that row
 # take the first three places, and a labor cost takes the place of its company's leftmost staff column after them.
@@ -43,43 +44,23 @@ def load_mods(
     """
     store = Store.open(cells.sparkSession, store)
     load = store.begin_load()
-    mods, _ = concurrently(store.spark, lambda: ExtractedMods.from_cells(cells, layout), lambda: load.first_free_id)
+    mods, first_free_id = concurrently(store.spark, lambda: ExtractedMods.from_cells(cells, layout), load.first_free_id)
 
     sized = mods.checked().selectExpr("*", f"{N_ITEM_PLACES}L + last_col AS ids_per_row")
-    numbered = reserve_ids(sized.selectExpr("*", "(last_row + 1L) * ids_per_row AS n_ids"), load)
+    numbered = reserve_ids(sized.selectExpr("*", "(last_row + 1L) * ids_per_row AS n_ids"), first_free_id)
     verdicts = materialize(judge_mods(numbered, store.read("budget_events"), store.read("loaded_mods")))
-    accepted = materialize(_with_task_ids(verdicts.where(f"status = '{LOADED}'"), store.read("project_tasks")))
-    subtasks = materialize(_merge_subtasks(mods.subtasks, accepted, store.read("project_subtasks")))
 
-    load.stage(mod_lines=_place_lines(mods, accepted, subtasks, store.read("companies")))
-    lines = load.read_staged("mod_lines")
-    items = lines.where("is_item AND item_id IS NOT NULL").selectExpr("*", "true AS active")
-    load.stage(
-        **file_tables(verdicts, MOD_FILE, files, load),
-        budget_events=accepted.selectExpr("*", "first_id AS event_id", "first_id AS file_id", "'mod' AS event_type"),
-        project_tasks=accepted.where("task_id = first_id").selectExpr("*", "proj_no AS project_no", "true AS active"),
-        project_subtasks=subtasks.where("is_new").selectExpr("*", "true AS active"),
-        project_items=items,
-        deliverables=items.where("deliv_name IS NOT NULL").selectExpr(
-            "item_id AS deliv_id", "deliv_name AS name", "active", "item_id", "false AS complete", "item_type"
-        ),
-        budget_costs=lines.where("cost_id IS NOT NULL"),
-        quarantine=quarantine_rows(verdicts, _refused_lines(lines), MOD_FILE, store, files, strays),
-        loaded_mods=_tally(accepted, lines),
-    )
+    accepted = verdicts.where(f"status = '{LOADED}'")
+    tables, lines = {}, empty_table(store.spark, TABLES["mod_lines"])
+    if not accepted.isEmpty():
+        accepted = materialize(_with_task_ids(accepted, store.read("project_tasks")))
+        subtasks = materialize(_merge_subtasks(mods.subtasks, accepted, store.read("project_subtasks")))
+        load.stage(mod_lines=_place_lines(mods, accepted, subtasks, store.read("companies")))
+        lines = load.read_staged("mod_lines")
+        tables = file_tables(accepted, MOD_FILE, files, load) | _budget_tables(accepted, subtasks, lines)
+    load.stage(**tables, quarantine=quarantine_rows(verdicts, _refused_lines(lines), MOD_FILE, store, files, strays))
     load.commit()
-
-    outcomes = verdicts.selectExpr(
-        "workbook_id", f"IF(status = '{LOADED_BEFORE}', '{LOADED}', status) AS status", "stored_file_name AS file_name"
-    )
-    if strays is not None:
-        outcomes = outcomes.unionByName(strays, allowMissingColumns=True)
-    figures = ["n_items", "n_deliverables", "stored_cost", "rejected_cost"]
-    return (
-        outcomes.join(store.read("loaded_mods"), ["workbook_id", "file_name"], "left")
-        .select(*outcomes.columns, *figures)
-        .fillna(0, figures)
-    )
+    return _outcomes(verdicts, strays, store.read("loaded_mods"))
 
 
 def judge_mods(checked: DataFrame, events: DataFrame, loaded_before: DataFrame | None = None) -> DataFrame:
@@ -128,7 +109,13 @@ def _place_lines(mods: ExtractedMods, accepted: DataFrame, subtasks: DataFrame,
     A travel or expense line is an item and a cost in one row. A work item has one row, and one more per company.
     """
     work = mods.labor.work_items.selectExpr(
-        "workbook_id", "'work' AS item_type", "row_no", "sub_no", "work_no AS item_no", "work_name AS name", "deliv_name"
+        "workbook_id",
+        "'work' AS item_type",
+        "row_no",
+        "sub_no",
+        "work_no AS item_no",
+        "work_name AS name",
+        "deliv_name",
     )
     labor = mods.labor_costs.where("company IS NOT NULL AND cost IS NOT NULL").selectExpr("*", "'work' AS item_type")
     lines = (
@@ -156,6 +143,23 @@ def _place_lines(mods: ExtractedMods, accepted: DataFrame, subtasks: DataFrame,
     )
 
 
+def _budget_tables(accepted: DataFrame, subtasks: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """The rows to add, by table. Staging picks each table's columns from them by name."""
+    items = lines.where("is_item AND item_id IS NOT NULL").selectExpr("*", "true AS active")
+    new_tasks = accepted.where("task_id = first_id")
+    return {
+        "budget_events": accepted.selectExpr("*", "first_id AS event_id", "first_id AS file_id", "'mod' AS event_type"),
+        "project_tasks": new_tasks.selectExpr("*", "proj_no AS project_no", "true AS active"),
+        "project_subtasks": subtasks.where("is_new").selectExpr("*", "true AS active"),
+        "project_items": items,
+        "deliverables": items.where("deliv_name IS NOT NULL").selectExpr(
+            "item_id AS deliv_id", "deliv_name AS name", "active", "item_id", "false AS complete", "item_type"
+        ),
+        "budget_costs": lines.where("cost_id IS NOT NULL"),
+        "loaded_mods": _tally(accepted, lines),
+    }
+
+
 def _refused_lines(lines: DataFrame) -> DataFrame:
     """A line without a subtask is refused as a whole, with all its costs added up; other refusals are per company."""
     return (
@@ -174,3 +178,8 @@ def _tally(accepted: DataFrame, lines: DataFrame) -> DataFrame:
     )
     names = accepted.selectExpr("workbook_id", "stored_file_name AS file_name")
     return names.join(totals, "workbook_id", "left").fillna(0)
+
+
+def _outcomes(verdicts: DataFrame, strays: DataFrame | None, tallies: DataFrame) -> DataFrame:
+    outcomes = reported(verdicts, strays).selectExpr("workbook_id", "status", "stored_file_name AS file_name")
+    return outcomes.join(tallies, ["workbook_id", "file_name"], "left").select(*outcomes.columns, *FIGURES).fillna(0)

@@ -8,7 +8,7 @@ from sheetledger.functions.amounts import stable_sum
 from sheetledger.functions.text import file_stem
 from sheetledger.layout import RATE_LAYOUT, RateLayout
 from sheetledger.operators.joins import lookup
-from sheetledger.plans.intake import LOADED, LOADED_BEFORE, file_tables, quarantine_rows, reserve_ids
+from sheetledger.plans.intake import LOADED, LOADED_BEFORE, file_tables, quarantine_rows, reported, reserve_ids
 from sheetledger.schemas import RATE_SHEET_FILE
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
@@ -35,13 +35,14 @@ def load_rate_sheets(
     """
     store = Store.open(cells.sparkSession, store)
     load = store.begin_load()
-    headers, lines, _ = concurrently(
+    headers, lines, first_free_id = concurrently(
         store.spark,
         lambda: materialize(rate_headers(cells, store.read("companies"), layout)),
         lambda: materialize(staff_rate_lines(cells, layout)),
-        lambda: load.first_free_id,
+        load.first_free_id,
     )
-    sheets = reserve_ids(_with_tallies(headers, lines).withColumn("file_name", file_stem("stored_file_name")), load)
+    named = headers.withColumn("file_name", file_stem("stored_file_name"))
+    sheets = reserve_ids(_with_tallies(named, lines), first_free_id)
     verdicts = materialize(_judge_sheets(sheets, store.read("staff_rates"), store.read("loaded_rate_sheets")))
 
     accepted = verdicts.where(f"status = '{LOADED}'")
@@ -50,7 +51,7 @@ def load_rate_sheets(
         "workbook_id", "row_no", "company", "name", "'bad_amount' AS reason"
     )
     load.stage(
-        **file_tables(verdicts, RATE_SHEET_FILE, files, load),
+        **file_tables(accepted, RATE_SHEET_FILE, files, load),
         staff_rates=stamped.where("rate IS NOT NULL").selectExpr(
             "*", "first_id + row_no AS staff_id", "effect_date AS effective_date", "first_id AS file_id"
         ),
@@ -59,11 +60,8 @@ def load_rate_sheets(
     )
     load.commit()
 
-    outcomes = verdicts.replace(LOADED_BEFORE, LOADED, "status")
-    if strays is not None:
-        outcomes = outcomes.unionByName(strays, allowMissingColumns=True)
     figures = (f"IF(status = '{LOADED}', {figure}, 0) AS {figure}" for figure in FIGURES)
-    return outcomes.selectExpr("workbook_id", "status", *SHEET_KEY, "file_name", *figures)
+    return reported(verdicts, strays).selectExpr("workbook_id", "status", *SHEET_KEY, "file_name", *figures)
 
 
 def _with_tallies(headers: DataFrame, lines: DataFrame) -> DataFrame:

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 
 def table_growth(versions: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Per table, given as its rows before and after: ``n_before``, ``n_after`` and, if it has costs, ``cost_after``."""
-    tallies = []
+    """Per table, given as its rows before and after: ``n_before``, ``n_after`` and, for costs, ``cost_after``."""
+    marks = []
     for name, (before, after) in versions.items():
-        cost = "cost" if "cost" in after.columns else "NULL"
-        tallies += [before.selectExpr(f"'{name}'", "1", "0", "NULL"), after.selectExpr(f"'{name}'", "0", "1", cost)]
-    zeros = ", ".join(
-        f"('{name}', 0, 0, {'0' if 'cost' in after.columns else 'NULL'})" for name, (_, after) in versions.items()
-    )
-    return (
-        reduce(DataFrame.union, tallies, tallies[0].sparkSession.sql(f"VALUES {zeros}").coalesce(1))
-        .toDF("table_name", "before", "after", "cost")
-        .groupBy("table_name")
-        .agg(F.expr("sum(before) AS n_before"), F.expr("sum(after) AS n_after"), F.expr("double(sum(cost)) AS cost_after"))
-    )
+        cost, no_cost = ("cost", "0") if "cost" in after.columns else ("NULL", "NULL")
+        # The first mark counts for nothing. It gives an empty table its row.
+        marks += [
+            after.sparkSession.range(0, 1, numPartitions=1).selectExpr(f"'{name}'", "0", "0", no_cost),
+            before.selectExpr(f"'{name}'", "1", "0", "NULL"),
+            after.selectExpr(f"'{name}'", "0", "1", cost),
+        ]
+    totals = ["sum(old) AS n_before", "sum(new) AS n_after", "double(sum(cost)) AS cost_after"]
+    stacked = reduce(DataFrame.union, marks).toDF("table_name", "old", "new", "cost")
+    return stacked.groupBy("table_name").agg(*map(F.expr, totals))

@@ -16,7 +16,8 @@ COST_CATEGORIES = {"labor": "work", "travel": "travel", "expense": "expense"}
 
 def sum_costs(costs: DataFrame, *keys: str) -> DataFrame:
     """``n_costs`` and ``cost`` per key, over the non-null costs."""
-    return costs.where("cost IS NOT NULL").groupBy(*keys).agg(F.expr("count(*) AS n_costs"), F.expr("sum(cost) AS cost"))
+    counted = costs.where("cost IS NOT NULL")
+    return counted.groupBy(*keys).agg(F.expr("count(*) AS n_costs"), F.expr("sum(cost) AS cost"))
 
 
 def costs_by_category(costs: DataFrame, *keys: str) -> DataFrame:

@@ -56,3 +56,5 @@ COMPANY_LIST = CsvReport(
     header=("Company", "Class"),
     schema="company string, company_class string",
 )
+
+REPORTS = (RATE_SHEET, COMPANY_LIST)

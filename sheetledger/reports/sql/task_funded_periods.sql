@@ -7,9 +7,11 @@ WITH funded AS (
 spans AS (
     SELECT proj_no, task_no, min(funded_day) AS span_start, max(funded_day) AS span_end,
            sum(n_starting)::BIGINT AS n_mods
-    FROM (SELECT *, funded_day - (row_number() OVER (PARTITION BY proj_no, task_no ORDER BY funded_day))::INTEGER AS span
+    FROM (SELECT *,
+                 funded_day - row_number() OVER (PARTITION BY proj_no, task_no ORDER BY funded_day)::INTEGER AS span
           FROM funded)
     GROUP BY proj_no, task_no, span
 )
-SELECT *, (span_start - lag(span_end) OVER (PARTITION BY proj_no, task_no ORDER BY span_start) - 1)::INTEGER AS lapse_days
+SELECT *,
+       (span_start - lag(span_end) OVER (PARTITION BY proj_no, task_no ORDER BY span_start) - 1)::INTEGER AS lapse_days
 FROM spans

@@ -5,15 +5,24 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These can be given only when Spark starts.
+STARTUP_SETTINGS = {
     "spark.app.name": "sheetledger",
     "spark.ui.enabled": "false",
+    # A load generates more classes than Spark's default of 100, so a stream would compile them anew for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every Column operation makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Parquet packs cells so tightly that, judged by file size alone, far too large a table would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
     # Most workbooks are a few kilobytes. At Spark's default of 4 MB a task would read only 32 of them.
@@ -22,18 +31,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A load generates more classes than Spark's default of 100, so a stream would compile them anew for each batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the Python call site of every Column operation makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Return a session with ``settings``. Where these and the cluster's own are silent, ``SQL_DEFAULTS`` apply."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.config(map=chosen).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in chosen and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

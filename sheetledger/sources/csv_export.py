@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetledger.schemas import column_types
 from sheetledger.sources.filesystem import Location, SharedPath
 
-# Standard CSV. Spark's defaults would escape quotes with a backslash and trim outer spaces.
+# Standard CSV. Spark's defaults would escape quotes with a backslash, swallow NUL and trim outer spaces.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -38,6 +39,6 @@ def read_csv(spark: SparkSession, path: Location, schema: str, header: Sequence[
     """Read CSV as the columns of ``schema``. Its header must be ``header``, or by default the columns' names."""
     columns = column_types(schema)
     as_written = ", ".join(f"`{title}` {kind}" for title, kind in zip(header or columns, columns.values(), strict=True))
-    # An empty field is null in any case. Naming another null text keeps a quoted empty text from becoming null too.
-    reader = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false", nullValue="\0")
+    # An empty field is null in any case. A null text that never occurs keeps a quoted empty text from being null too.
+    reader = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false", nullValue=uuid.uuid4().hex)
     return reader.schema(as_written).csv(str(path)).toDF(*columns)

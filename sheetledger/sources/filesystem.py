@@ -64,6 +64,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._client.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._client.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._client.mkdirs(self._path)
 

@@ -25,11 +25,15 @@ def latest_dates_via(database: Database, rates: DataFrame, table: str) -> DataFr
     """Append the rate history to a database table, and give each name's latest date from what is read back."""
     if n_refused := database.append(rates, table).count():
         logger.warning("%s refused %d rows", table, n_refused)
-    stored = database.read(table, f"staff_id bigint, name string, rate {MONEY}, effective_date date", split_by="staff_id")
+    stored = database.read(
+        table, f"staff_id bigint, name string, rate {MONEY}, effective_date date", split_by="staff_id"
+    )
     return (
         stored.where("name IS NOT NULL")
         .groupBy("name")
-        .agg(F.expr("max(effective_date) AS latest_date"), F.expr("count(*) AS n_rows"), F.expr("sum(rate) AS rate_sum"))
+        .agg(
+            F.expr("max(effective_date) AS latest_date"), F.expr("count(*) AS n_rows"), F.expr("sum(rate) AS rate_sum")
+        )
     )
 
 

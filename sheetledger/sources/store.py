@@ -150,7 +150,6 @@ class Load:
         self._id_floor = id_floor
         self._staging = store.path / "_staging" / uuid.uuid4().hex
 
-    @cached_property
     def first_free_id(self) -> int:
         """The lowest id above all generated ids and links in the store.
 
@@ -163,7 +162,8 @@ class Load:
             .selectExpr(f"greatest(0, {', '.join(columns)}) AS id")
             for table, columns in GENERATED_IDS.items()
         ]
-        return reduce(DataFrame.union, recent_ids).selectExpr("max(id) + 1").first()[0] or self._id_floor
+        self._id_floor = reduce(DataFrame.union, recent_ids).selectExpr("max(id) + 1").first()[0] or self._id_floor
+        return self._id_floor
 
     def stage(self, **tables: DataFrame) -> None:
         """Write the rows that this load adds to each of ``tables``, not yet visible to readers."""
@@ -175,7 +175,7 @@ class Load:
 
     def commit(self) -> None:
         """Publish everything staged."""
-        record = {"staging": self._staging.name, "first_free_id": vars(self).get("first_free_id", self._id_floor)}
+        record = {"staging": self._staging.name, "first_free_id": self._id_floor}
         try:
             (self.store.path / "_loads" / str(self.number)).create_json(record)
         except FileExistsError as error:

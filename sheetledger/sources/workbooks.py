@@ -1,7 +1,7 @@
 """Scan a folder of Excel workbooks into a table of cells.
 
 A file named ``<number>__<anything>.xlsx`` has that upload number as its ``workbook_id``; where two workbooks compete,
-the lower number wins. Any other file gets an id from its path and bytes, above all upload numbers. As everywhere in
+the lower number wins. Any other file gets an id from its path and bytes, at or above 2^62. As everywhere in
 Spark, files and folders whose names start with ``_`` or ``.`` are hidden, which lets a sender upload under such a
 name and rename the file when it is complete.
 """
@@ -49,7 +49,7 @@ def pack_files(contents: DataFrame, listing: DataFrame) -> DataFrame:
     file sources skip empty files silently, so a listed file that ``contents`` lacks is added as empty. If several
     files claim one upload number, the first by path keeps it and the others count as unnumbered.
     """
-    upload_number = r"try_cast(regexp_extract(path, r'/([0-9]{1,18})__[^/]*\z') AS bigint)"
+    upload_number = r"try_cast(regexp_extract(path, r'/(-?[0-9]+)__[^/]*\z') AS bigint)"
     unnumbered = "shiftleft(1L, 62) + shiftrightunsigned(xxhash64(path, sha256), 2)"
     paths = listing.select(_readable_path("uri"))
     empty = paths.join(contents.select("path"), "path", "anti").withColumn("content", F.lit(b""))
@@ -126,7 +126,7 @@ def write_cells(scan: DataFrame, table: Location) -> DataFrame:
 
 @dataclass(frozen=True)
 class Uploads:
-    """A set of workbook files (``workbook_id``, ``path``, ``sha256``, ``content``) together with their decoded cells."""
+    """Workbook files, as ``pack_files`` returns them, together with their decoded cells."""
 
     files: DataFrame
     scan: DataFrame

@@ -13,8 +13,9 @@ class BatchTable:
     """One folder per micro-batch, named by its id, so that a replayed batch adds nothing.
 
     Without ``merge`` the table is the union of its batches. With it the batches are upserts: ``merge`` reduces any
-    union of them to the table's present rows. A batch then costs its own size rather than the table's, and every
-    ``snapshot_every`` batches the merged table is written whole, so a reader never merges more than that many.
+    union of old and new rows to the table's present ones. While the table is below ``small_bytes``, every batch
+    writes it anew as a snapshot. Beyond that a batch writes only its own rows, which readers merge with the last
+    snapshot, and a new snapshot follows every ``snapshot_every`` batches.
     """
 
     def __init__(
@@ -22,11 +23,13 @@ class BatchTable:
         path: SharedPath,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        small_bytes: int = 16 * 1024 * 1024,
         snapshot_every: int = 16,
     ):
         self._path = path
         self._schema = schema
         self._merge = merge
+        self._small_bytes = small_bytes
         self._snapshot_every = snapshot_every
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
@@ -34,7 +37,7 @@ class BatchTable:
         name = f"batch={batch_id}"
         if self._merge:
             earlier = self._current_folders(before=batch_id)
-            if len(earlier) >= self._snapshot_every:
+            if len(earlier) >= self._snapshot_every or sum(folder.size() for folder in earlier) < self._small_bytes:
                 name, rows = f"snapshot={batch_id}", conform(rows, self._schema).union(self._union(earlier))
             rows = self._merge(rows)
         # Even a replayed batch is computed in full, because only that advances the state of the stream behind it.
@@ -49,13 +52,14 @@ class BatchTable:
         rows = self._union(folders)
         return conform(self._merge(rows), self._schema) if self._merge and len(folders) > 1 else rows
 
-    def _current_folders(self, before: int | None) -> list[str]:
+    def _current_folders(self, before: int | None) -> list[SharedPath]:
         """The last snapshot, if any, and the batches after it."""
         written = sorted((int(name.partition("=")[2]), name) for name in self._path.names() if "=" in name)
         names = [name for batch_id, name in written if before is None or batch_id < before]
         start = max((index for index, name in enumerate(names) if name.startswith("snapshot")), default=0)
-        return [str(self._path / name) for name in names[start:]]
+        return [self._path / name for name in names[start:]]
 
-    def _union(self, folders: list[str]) -> DataFrame:
-        spark = self._path.spark
-        return spark.read.schema(self._schema).parquet(*folders) if folders else empty_table(spark, self._schema)
+    def _union(self, folders: list[SharedPath]) -> DataFrame:
+        if not folders:
+            return empty_table(self._path.spark, self._schema)
+        return self._path.spark.read.schema(self._schema).parquet(*map(str, folders))

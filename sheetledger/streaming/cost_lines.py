@@ -11,7 +11,9 @@ from sheetledger.operators.sheets import block_cells, pivot_cells
 from sheetledger.streaming.batch_table import BatchTable
 from sheetledger.streaming.job import StreamJob
 
-LINE_SCHEMA = "workbook_id bigint, item_type string, row_no int, item_no string, company string, name string, cost double"
+LINE_SCHEMA = (
+    "workbook_id bigint, item_type string, row_no int, item_no string, company string, name string, cost double"
+)
 
 
 class CostLines(StreamJob):

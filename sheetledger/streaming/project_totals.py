@@ -55,5 +55,7 @@ class ProjectTotals(StreamJob):
 
 def _add_up(amounts: DataFrame) -> DataFrame:
     return amounts.groupBy("proj_no", "item_type").agg(
-        F.expr("sum(n_costs) AS n_costs"), F.expr("sum(cost) AS cost"), F.expr("max(last_start_date) AS last_start_date")
+        F.expr("sum(n_costs) AS n_costs"),
+        F.expr("sum(cost) AS cost"),
+        F.expr("max(last_start_date) AS last_start_date"),
     )

@@ -89,7 +89,14 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for deliv_id in range(60)
         ],
         "budget_costs": [
-            (cost_id, pick(KINDS), dice.randrange(33), maybe(range(10)), maybe([0, 5, -5, 10, 0.000001]), maybe(range(28)))
+            (
+                cost_id,
+                pick(KINDS),
+                dice.randrange(33),
+                maybe(range(10)),
+                maybe([0, 5, -5, 10, 0.000001]),
+                maybe(range(28)),
+            )
             for cost_id in range(200)
         ],
     }
@@ -133,8 +140,9 @@ def _mod(dice: _Dice) -> Workbook:
 
 def _rate_sheet(dice: _Dice) -> Workbook:
     days = ["01/01/20", "02/01/24", "02/01/24 until 01/01/25", "01/01/69", "12/31/68"]
+    colon = dice.sometimes(0.05, [" "], [":", ": "])
     header = {
-        "B4": f"Company{dice.sometimes(0.05, [' '], [':', ': '])}{dice.choice(MENTIONED)}{dice.choice(['', ' : rates'])}",
+        "B4": f"Company{colon}{dice.choice(MENTIONED)}{dice.choice(['', ' : rates'])}",
         "B5": dice.sometimes(0.1, ["13/01/20", "01/01/2020", None], days),
     }
     rows = {

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.schemas import MONEY, STORE_TABLES, TABLES, WORKBOOK_TABLES, column_types
 
-SETUP, LABOR, TRAVEL, EXPENSES, RATES = "Task Order Setup", "Labor Hours and Deliverables", "Travel", "Expenses", "Rates"
+SETUP, LABOR = "Task Order Setup", "Labor Hours and Deliverables"
+TRAVEL, EXPENSES, RATES = "Travel", "Expenses", "Rates"
 
 # Sheet name to cell address to value.
 Workbook = dict[str, dict[str, object]]
@@ -92,7 +93,8 @@ def sample_mod(title: str = "Task Order 7 Mod 2: Soil Study: Phase B", **edits:
         },
     )
     expenses = grid(
-        "ABDG", {19: [1.1, "Birch", "Driller's tape", 120], 20: [2.1, "Alder", "Printing", 0], 21: [None, None, "Total", 120]}
+        "ABDG",
+        {19: [1.1, "Birch", "Driller's tape", 120], 20: [2.1, "Alder", "Printing", 0], 21: [None, None, "Total", 120]},
     )
     sheets = {"setup": (SETUP, setup), "labor": (LABOR, roster | work), "travel": (TRAVEL, travel)}
     sheets["expenses"] = (EXPENSES, expenses)
@@ -148,6 +150,7 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
 def xlsx_package(sheets: Mapping[str, str], shared: Iterable[str] = ()) -> bytes:
     """A workbook file from the XML of each sheet's rows and of each shared string. Members are not in tab order."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    package = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
@@ -155,14 +158,16 @@ def xlsx_package(sheets: Mapping[str, str], shared: Iterable[str] = ()) -> bytes
             f'<Relationship Id="rId{number}" Type="{kinds}/{kind}" Target="{target}"/>'
             for number, (kind, target) in enumerate(targets)
         )
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        return f"<Relationships {package}>{listed}</Relationships>"
 
     parts = [f"worksheets/sheet{len(sheets) - number}.xml" for number in range(len(sheets))]
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="rId{number}"/>' for number, name in enumerate(sheets))
     members = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets>{tabs}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": links(*(("worksheet", part) for part in parts), ("sharedStrings", "/xl/texts.xml")),
+        "xl/_rels/workbook.xml.rels": links(
+            *(("worksheet", part) for part in parts), ("sharedStrings", "/xl/texts.xml")
+        ),
         "xl/texts.xml": f"<sst {main}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>",
     }
     for part, rows in zip(parts, sheets.values()):

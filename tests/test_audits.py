@@ -52,7 +52,9 @@ def test_staff_name_groups(spark, folder):
 
 
 def test_name_groups_follow_chains_but_never_cross_companies(spark):
-    names = [(1, "Ann"), (1, "Anne"), (1, "Anne"), (1, " ANNET"), (1, "Annett"), (2, "Ann"), (2, "Annet"), (None, "Ann")]
+    names = [
+        (1, "Ann"), (1, "Anne"), (1, "Anne"), (1, " ANNET"), (1, "Annett"), (2, "Ann"), (2, "Annet"), (None, "Ann")
+    ]
     rates = table(spark, "staff_rates", [(0, name, None, 1, company, date(2020, 1, 1), 1) for company, name in names])
     groups = staff_name_groups(rates).select("company_id", "canonical_name", "group_size").distinct()
     assert_rows(groups, [(1, "Anne", 4), (2, "Ann", 1), (2, "Annet", 1)])

@@ -22,7 +22,7 @@ def records(folder: str) -> list[list[str]]:
 
 def test_any_text_survives_for_spark_and_for_other_readers(spark, tmp_path):
     dice = Random(0)
-    pieces = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "😀", "'", "a", "NULL"]
+    pieces = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "😀", "'", "a", "NULL", "\ufeff", "\u2028", "\0"]
     texts = [None, "", *("".join(dice.choices(pieces, k=dice.randint(1, 5))) for _ in range(500)), "x" * 40_000]
     rows = [*zip(texts, reversed(texts)), (None, None), ("", ""), ("One", "The Other")]
     path = export_csv(table(spark, SCHEMA, rows), tmp_path / "report", ["One", "The Other"])

@@ -51,7 +51,9 @@ def test_staff_headcounts(spark, sample_folder):
 def test_rate_benchmarks_leave_no_mean_error_in_any_company_level_or_year(spark, sample_folder):
     keys = {"company_id": "company_factor", "level": "level_factor", "rate_year": "year_factor"}
     fit = models.rate_benchmarks(spark, sample_folder).toPandas()
-    rates = connect(sample_folder).sql(f"SELECT *, year(effective_date) AS rate_year, ln(rate) AS log_rate {USABLE_RATES}")
+    rates = connect(sample_folder).sql(
+        f"SELECT *, year(effective_date) AS rate_year, ln(rate) AS log_rate {USABLE_RATES}"
+    )
     rows = rates.df().merge(fit, on=list(keys), how="outer", validate="many_to_one")
     assert len(rows) == fit.n_rates.sum()
     rows["error"] = rows.log_rate - np.log(rows.benchmark_rate)
@@ -64,14 +66,17 @@ def test_rate_benchmarks_leave_no_mean_error_in_any_company_level_or_year(spark,
 
 def test_predicted_rates_beat_the_median_on_later_years(spark, sample_folder):
     later = models.predict_rates(spark, sample_folder).toPandas()
-    [(median,)] = connect(sample_folder).sql(f"SELECT median(rate) {USABLE_RATES} AND effective_date < '{CUTOFF}'").fetchall()
+    earlier = f"{USABLE_RATES} AND effective_date < '{CUTOFF}'"
+    [(median,)] = connect(sample_folder).sql(f"SELECT median(rate) {earlier}").fetchall()
     assert median_log_error(later.predicted_rate, later.rate) <= 0.35 * median_log_error(float(median), later.rate)
 
 
 def test_rate_predictions_follow_the_trend_and_cope_with_the_unseen(spark):
     known = [(n, "p", "Lead", round(100 * 1.1**n, 6), 1, date(2020 + n, 1, 1), 1) for n in range(3)]
     mistyped_century = (3, "p", "Lead", 121, 1, date(1969, 1, 1), 1)
-    asked = [(10, "p", "Lead", 9, 1, CUTOFF, 1), (11, "p", "New", 9, 2, CUTOFF, 1), (12, "p", "Lead", 9, 1, date.max, 1)]
+    asked = [
+        (10, "p", "Lead", 9, 1, CUTOFF, 1), (11, "p", "New", 9, 2, CUTOFF, 1), (12, "p", "Lead", 9, 1, date.max, 1)
+    ]
     rates = table(spark, "staff_rates", [*known, mistyped_century, *asked])
     predicted = dict(predict_rates(rates, CUTOFF).drop("rate").collect())
     assert predicted == pytest.approx({10: 133.1, 11: 133.1, 12: 121 * 1.1**10})
@@ -118,7 +123,11 @@ def test_company_segments_are_tight_and_settled(spark, sample_folder):
     ("travel_costs", "segments"), [([0], [0]), ([0, 0, 5], [0, 0, 1]), ([*[0] * 50, 0.001, 900], [*[0] * 50, 1, 2])]
 )
 def test_every_distinct_mix_gets_a_segment_while_there_are_enough(spark, travel_costs, segments):
-    costs = [(0, kind, 0, n, cost, 0) for n, trip in enumerate(travel_costs) for kind, cost in [("work", 9), ("travel", trip)]]
+    costs = [
+        (0, kind, 0, n, cost, 0)
+        for n, trip in enumerate(travel_costs)
+        for kind, cost in [("work", 9), ("travel", trip)]
+    ]
     found = company_segments(table(spark, "budget_costs", costs)).select("company_id", "segment")
     assert_rows(found, enumerate(segments))
 

@@ -33,7 +33,8 @@ def test_header_and_lists_of_a_mod(spark):
         ],
     )
     assert_rows(
-        expense_lines(mod), [(1, 19, "1.1", 1, "Birch", "Driller's tape", 120), (1, 20, "2.1", 2, "Alder", "Printing", 0)]
+        expense_lines(mod),
+        [(1, 19, "1.1", 1, "Birch", "Driller's tape", 120), (1, 20, "2.1", 2, "Alder", "Printing", 0)],
     )
 
 

@@ -21,7 +21,9 @@ def assert_maps(spark):
 
 
 def test_blank_texts(assert_maps):
-    assert_maps(cells.is_filled(), {"": False, "N/A": False, "nan": False, None: None, " ": True, "na": True, "0": True})
+    assert_maps(
+        cells.is_filled(), {"": False, "N/A": False, "nan": False, None: None, " ": True, "na": True, "0": True}
+    )
 
 
 def test_numbers(assert_maps):

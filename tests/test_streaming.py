@@ -57,7 +57,10 @@ def test_latest_rates(spark, tmp_path, deliver):
     def rate(staff_id: int, name: str | None, year: int | None) -> tuple:
         return staff_id, name, "Lead", 80.5, 1, year and date(year, 1, 1), None
 
-    run(LatestRates(spark, tmp_path), deliver("staff_rates", [rate(1, "a", 2020), rate(2, "b", 2021), rate(3, None, 2021)]))
+    run(
+        LatestRates(spark, tmp_path),
+        deliver("staff_rates", [rate(1, "a", 2020), rate(2, "b", 2021), rate(3, None, 2021)]),
+    )
     run_and_crash(LatestRates(spark, tmp_path), deliver("staff_rates", [rate(4, "a", 2068), rate(5, "b", 2021)]))
     job = run(LatestRates(spark, tmp_path), deliver("staff_rates", [rate(6, "a", 1969), rate(7, "c", None)]))
     assert_rows(job.table.read(), [rate(2, "b", 2021), rate(4, "a", 2068), rate(5, "b", 2021)])
@@ -70,7 +73,9 @@ def test_project_totals_hide_costs_until_their_event_is_there(spark, tmp_path, d
             deliver("budget_events", [(event_id, "015", "7", day, None, "1", None, "mod") for event_id, day in events]),
         )
 
-    job = run(ProjectTotals(spark, tmp_path), *arrivals([(1, 1), (2, 20), (2, 20), (9, 7), (None, 7), (1, None)], [(1, None)]))
+    job = run(
+        ProjectTotals(spark, tmp_path), *arrivals([(1, 1), (2, 20), (2, 20), (9, 7), (None, 7), (1, None)], [(1, None)])
+    )
     assert_rows(job.totals.read(), [("015", "work", 1, 1, None)])
     run_and_crash(ProjectTotals(spark, tmp_path), *arrivals([(2, 300)], [(2, date(2020, 1, 1)), (3, date(2024, 1, 1))]))
     job = run(ProjectTotals(spark, tmp_path), *arrivals([(1, -0.5)], []))
@@ -84,22 +89,28 @@ def test_a_cost_line_is_written_once_when_its_last_cell_arrives(spark, tmp_path,
     job = run(CostLines(spark, tmp_path), arrivals({"A23": "1.10", "U23": 850.25, "D24": "N/A"}, {"G19": "TBD"}))
     assert job.table.read().collect() == []
     run_and_crash(CostLines(spark, tmp_path), arrivals({"B23": "Alder", "D23": "Visit"}, {"A19": "x", "B19": "Birch"}))
-    job = run(CostLines(spark, tmp_path), arrivals({"U23": 850.25, "A24": 1, "B24": "Alder", "U24": 1}, {"D19": "Tape"}))
+    job = run(
+        CostLines(spark, tmp_path), arrivals({"U23": 850.25, "A24": 1, "B24": "Alder", "U24": 1}, {"D19": "Tape"})
+    )
     assert_rows(
-        job.table.read(), [(1, "travel", 23, "1.1", "Alder", "Visit", 850.25), (1, "expense", 19, None, "Birch", "Tape", None)]
+        job.table.read(),
+        [(1, "travel", 23, "1.1", "Alder", "Visit", 850.25), (1, "expense", 19, None, "Birch", "Tape", None)],
     )
 
 
 def test_daily_uploads(spark, tmp_path, deliver):
     def arrivals(*files: tuple):
-        rows = [(number, "a.xlsx", datetime(2024, 3, day, 23, 59, tzinfo=UTC), content) for number, day, content in files]
+        rows = [
+            (number, "a.xlsx", datetime(2024, 3, day, 23, 59, tzinfo=UTC), content) for number, day, content in files
+        ]
         return deliver("workbook_files", rows)
 
     run(DailyUploads(spark, tmp_path), arrivals((2, 9, b"abc"), (3, 8, b"abc"), (4, 8, None)))
     run_and_crash(DailyUploads(spark, tmp_path), arrivals((5, 8, b""), (6, 1, b"abc"), (7, 9, b"d")))
     job = run(DailyUploads(spark, tmp_path), arrivals((1, 1, b"d")))
     assert_rows(
-        job.days.read(), [(date(2024, 3, 1), 2, 4, 0, 1), (date(2024, 3, 8), 3, 3, 2, 1), (date(2024, 3, 9), 2, 4, 0, 1)]
+        job.days.read(),
+        [(date(2024, 3, 1), 2, 4, 0, 1), (date(2024, 3, 8), 3, 3, 2, 1), (date(2024, 3, 9), 2, 4, 0, 1)],
     )
 
 
@@ -107,7 +118,9 @@ def test_mod_files_load_once_across_a_replay(spark, tmp_path):
     store = new_store(spark, tmp_path / "store")
     inbox = write_files(tmp_path / "inbox", {"1__a.xlsx": sample_mod(), "2__b.xlsx": b""})
     run_and_crash(ModInbox(spark, tmp_path, inbox, store))
-    write_files(Path(inbox), {"3__a.xlsx": sample_mod(), "4__b.xlsx": b"", "5__c.xlsx": rate_sheet("Alder", "01/01/20")})
+    write_files(
+        Path(inbox), {"3__a.xlsx": sample_mod(), "4__b.xlsx": b"", "5__c.xlsx": rate_sheet("Alder", "01/01/20")}
+    )
     outcomes = run(ModInbox(spark, tmp_path, inbox, store)).outcomes.read()
     assert_rows(
         outcomes.select("workbook_id", "status", "stored_cost"),
@@ -143,7 +156,9 @@ def test_every_file_belongs_to_one_batch_also_after_the_progress_was_compacted(s
         def load(self, uploads):
             return uploads.without_sheets(["No such sheet"], "readable")
 
-    inbox = write_files(tmp_path / "in box", {"1__a+b 100%.xlsx": b"", "2__é+ %20.xlsx": sample_mod(), "3__c.xlsx": b""})
+    inbox = write_files(
+        tmp_path / "in box", {"1__a+b 100%.xlsx": b"", "2__é+ %20.xlsx": sample_mod(), "3__c.xlsx": b""}
+    )
     job = Receipts(spark, tmp_path, inbox, new_store(spark, tmp_path / "store"))
     with changed_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
         job.start(files_per_batch=1).awaitTermination()
@@ -158,7 +173,7 @@ def test_a_batch_table_ignores_replays_and_bounds_what_a_reader_merges(spark, tm
     def add_up(rows):
         return rows.groupBy("key").sum("n").toDF("key", "n")
 
-    totals = BatchTable(SharedPath(spark, tmp_path), "key int, n bigint", add_up, snapshot_every=2)
+    totals = BatchTable(SharedPath(spark, tmp_path), "key int, n bigint", add_up, small_bytes=0, snapshot_every=2)
     for batch_id in [0, 1, 1, 2, 2, 3, 4, 5]:
         totals.write(batch_id, table(spark, "key int, n bigint", [(1, 10**batch_id)]))
     assert_rows(totals.read(), [(1, 111_111)])

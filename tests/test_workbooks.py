@@ -85,7 +85,9 @@ def test_a_workbook_larger_than_a_batch_is_still_all_or_nothing(spark):
 
 
 def test_every_file_gets_its_own_id(spark, tmp_path):
-    inbox = write_files(tmp_path, dict.fromkeys(["5__a.xlsx", "5__b.xlsx", "plain.xlsx", "sub/plain.xlsx"], sample_mod()))
+    inbox = write_files(
+        tmp_path, dict.fromkeys(["5__a.xlsx", "5__b.xlsx", "plain.xlsx", "sub/plain.xlsx"], sample_mod())
+    )
     ids = [row.workbook_id for row in Uploads.from_folder(spark, inbox).files.orderBy("path").collect()]
     assert ids[0] == 5
     assert len(set(ids)) == 4 and min(ids[1:]) > 10**18
