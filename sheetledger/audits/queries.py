@@ -7,9 +7,12 @@ from sheetledger.extract.labor import LaborSheets
 from sheetledger.extract.mods import mod_headers
 from sheetledger.extract.rates import level_rates, staff_rate_lines
 from sheetledger.extract.validation import ExtractedMods
+from sheetledger.layout import MOD_LAYOUT
+from sheetledger.plans import trial
 from sheetledger.plans.intake import LOADED
-from sheetledger.plans.mod_load import judge_mods
+from sheetledger.plans.mod_load import judge_mods, load_mods
 from sheetledger.schemas import with_doubles
+from sheetledger.sources.scratch import materialize
 from sheetledger.sources.store import Store, read_cells, read_tables
 
 
@@ -72,6 +75,12 @@ def company_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.company_name_suggestions(mentions, *read_tables(spark, folder, "companies"))
 
 
+def recoverable_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """The money that each unknown company name would keep out of the budget, and whom the name may mean."""
+    store = trial.store_with_mods(spark, folder)
+    return spelling.recoverable_costs(store.read("quarantine"), store.read("companies"))
+
+
 def staff_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The drifting spellings of one person's name within each company's rate history."""
     return spelling.staff_name_groups(*read_tables(spark, folder, "staff_rates"))
@@ -87,6 +96,15 @@ def infer_sheet_layouts(spark: SparkSession, folder: str) -> DataFrame:
     return templates.infer_sheet_layouts(read_cells(spark, folder))
 
 
+def ingest_realigned_mods(spark: SparkSession, folder: str) -> DataFrame:
+    """A trial load of all waiting mods with shifted sheets moved back; ``realigned`` marks the workbooks moved."""
+    cells = read_cells(spark, folder)
+    offsets = materialize(templates.sheet_offsets(cells, templates.learn_landmarks(cells, MOD_LAYOUT.sheets)))
+    outcomes = load_mods(templates.realign(cells, offsets), Store(spark, folder).fork())
+    moved = offsets.selectExpr("workbook_id", "true AS realigned").distinct()
+    return outcomes.join(moved, "workbook_id", "left").fillna(False, "realigned")
+
+
 def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """For every link in the store, the rows that point nowhere."""
     return integrity.store_integrity(Store(spark, folder).read)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetledger.extract.labor import LaborSheets
 from sheetledger.extract.mods import expense_lines, travel_lines
 from sheetledger.extract.rates import stated_rate_headers
+from sheetledger.functions.amounts import stable_sum
 from sheetledger.functions.text import comparable
 from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
 from sheetledger.operators.components import connected_components
@@ -29,26 +30,44 @@ def company_mentions(
     return reduce(DataFrame.union, (place.select("company") for place in places)).dropna()
 
 
-def company_name_suggestions(mentions: DataFrame, companies: DataFrame, max_edits: int = 2) -> DataFrame:
-    """The nearest master company for each mentioned text that names none exactly; nulls if none is near enough.
+def suggest_companies(names: DataFrame, companies: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Add the master company nearest to each ``company`` text; nulls if none is within ``max_edits``.
 
     Case and spacing do not count as edits. Of equally near companies, the lowest id is suggested.
     """
-    uses = mentions.groupBy("company").agg(F.expr("count(*) AS n_uses"))
     listed = companies.where("name IS NOT NULL").select(comparable("name").alias("target"), "company_id", "name")
-    unknown, listed = materialize_all(
-        uses.join(companies.selectExpr("name AS company").distinct(), "company", "anti").withColumn(
-            "probe", comparable("company")
-        ),
-        first_per_key(listed, ["target"], ["company_id"]),
-    )
-    matches = near_matches(
-        unknown.selectExpr("probe AS text").distinct(), listed.selectExpr("target AS text"), max_edits
+    asked, listed = materialize_all(
+        names.withColumn("probe", comparable("company")), first_per_key(listed, ["target"], ["company_id"])
     )
+    matches = near_matches(asked.selectExpr("probe AS text").distinct(), listed.selectExpr("target AS text"), max_edits)
     nearest = first_per_key(lookup(matches, listed, "target"), ["probe"], ["distance", "company_id"])
-    return lookup(unknown, nearest, "probe", "left").selectExpr(
-        "company", "n_uses", "company_id AS suggested_company_id", "name AS suggested_name", "distance"
+    return lookup(asked, nearest, "probe", "left").selectExpr(
+        *names.columns, "company_id AS suggested_company_id", "name AS suggested_name", "distance"
+    )
+
+
+def company_name_suggestions(mentions: DataFrame, companies: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each mentioned text that names no master company exactly, how often it is used, and whom it may mean."""
+    uses = mentions.groupBy("company").agg(F.expr("count(*) AS n_uses"))
+    unknown = uses.join(companies.selectExpr("name AS company").distinct(), "company", "anti")
+    return suggest_companies(unknown, companies, max_edits)
+
+
+def recoverable_costs(quarantine: DataFrame, companies: DataFrame, max_edits: int = 2) -> DataFrame:
+    """The money that each unknown company name keeps out of the budget, and whom the name may mean.
+
+    This ranks the misspellings by what they cost, and so tells which senders to ask for a correction first.
+    """
+    held_back = (
+        quarantine.where("reason = 'unknown_company' AND item_type IS NOT NULL")
+        .groupBy("company")
+        .agg(
+            F.expr("count(*) AS n_costs"),
+            F.expr("count(DISTINCT workbook_id) AS n_mods"),
+            stable_sum("cost").alias("cost"),
+        )
     )
+    return suggest_companies(held_back, companies, max_edits)
 
 
 def staff_name_groups(rates: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def learn_landmarks(cells: DataFrame, sheets: Collection[str]) -> DataFrame:
     """
     filled = cells.where(F.col("sheet").isin(*sheets) & is_filled())
     n_workbooks = filled.groupBy("sheet").agg(F.expr("count(DISTINCT workbook_id) AS n_workbooks"))
-    return (
+    return materialize(
         filled.where(~is_number("value"))
         .groupBy("sheet", "value", "row_no", "col_no")
         .agg(F.expr("count(DISTINCT workbook_id) AS n_holders"))
@@ -105,7 +105,7 @@ def infer_sheet_layouts(
     workbooks known to be good, when the batch is very small or mostly shifted.
     """
     if landmarks is None:
-        landmarks = materialize(learn_landmarks(cells, mod_layout.sheets | rate_layout.sheets))
+        landmarks = learn_landmarks(cells, mod_layout.sheets | rate_layout.sheets)
     offsets = materialize(sheet_offsets(cells, landmarks))
     suspects = materialize(lookup(cells, offsets.select("workbook_id").distinct(), "workbook_id", "semi"))
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.catalog import catalog
 from sheetledger.plans.archive import archive_uploads
+from sheetledger.plans.database_transfer import export_to_database, import_from_database
 from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files
 from sheetledger.reports.exports import REPORTS
 from sheetledger.schemas import TABLES
 from sheetledger.session import start_session
 from sheetledger.sources.csv_export import read_csv
+from sheetledger.sources.database import Database
 from sheetledger.sources.store import Store
 from sheetledger.sources.workbooks import Uploads, scan_workbooks
 from sheetledger.streaming.inbox import ModInbox, RateInbox
@@ -20,7 +22,8 @@ from sheetledger.streaming.inbox import ModInbox, RateInbox
 ARGUMENT_HELP = {
     "inbox": "folder of .xlsx and .xlsm files",
     "store": "folder of the budget store",
-    "new_store": "empty folder for the rewritten store",
+    "new_store": "empty folder for the new store",
+    "url": "JDBC URL of the database",
     "reports": "folder for the CSV exports",
     "cells": "new folder for the table of cells",
     "companies": "CSV file with the columns company_id, name, abrv, class_id",
@@ -90,6 +93,17 @@ def compact(spark: SparkSession, store: str, new_store: str) -> None:
     Store(spark, store).compact_into(new_store)
 
 
+def import_database(spark: SparkSession, url: str, new_store: str) -> None:
+    """Start a store from the tables of a relational budget database."""
+    import_from_database(Database(spark, url), new_store)
+
+
+def export_database(spark: SparkSession, store: str, url: str) -> None:
+    """Append the store to the tables of a relational budget database."""
+    for table, refused in export_to_database(Store(spark, store), Database(spark, url)).items():
+        print(f"{table}: {refused.count()} rows refused")
+
+
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
     """Run one extraction, trial load, report, audit or model."""
     result = catalog()[name](spark, tables)
@@ -105,7 +119,22 @@ def queries() -> None:
         print(f"{name:26}{inspect.getdoc(function)}")
 
 
-COMMANDS = (init, load, load_mods, load_rates, watch_mods, watch_rates, export, scan, archive, compact, query, queries)
+COMMANDS = (
+    init,
+    load,
+    load_mods,
+    load_rates,
+    watch_mods,
+    watch_rates,
+    export,
+    scan,
+    archive,
+    compact,
+    import_database,
+    export_database,
+    query,
+    queries,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

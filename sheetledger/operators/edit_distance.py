@@ -11,11 +11,11 @@ from math import comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetledger.operators.joins import lookup
+from sheetledger.operators.joins import lookup, tiled_join
 
-# Texts up to this length get the very selective signatures whose number grows with the length.
+# The very selective signatures grow in number with the length, so they serve texts up to these two limits.
 SHORT_TEXT = 128
-VARIANTS_PER_TEXT = 2000
+VARIANTS_PER_TEXT = 10_000
 
 
 def near_matches(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
@@ -91,7 +91,7 @@ def _pairs_sharing_a_piece(
         .selectExpr("*", f"{slack} AS shift")
         .selectExpr(*scope, "text AS probe", signature)
     )
-    return lookup(sought, known, ["signature", *scope]).select(*scope, "probe", "target")
+    return tiled_join(sought, known, ["signature", *scope]).select(*scope, "probe", "target")
 
 
 def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:

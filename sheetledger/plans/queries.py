@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.extract.mods import LINE_KEY
 from sheetledger.operators.joins import first_per_key, lookup
+from sheetledger.plans import trial
 from sheetledger.plans.mod_load import load_mods
 from sheetledger.plans.rate_load import load_rate_sheets
 from sheetledger.reports.exports import RATE_SHEET
@@ -34,7 +35,7 @@ def refresh_rate_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 def mod_events(spark: SparkSession, folder: str) -> DataFrame:
     """The budget event and the file row that each accepted mod adds."""
-    store = _after_mod_load(spark, folder)
+    store = trial.store_with_mods(spark, folder)
     return (
         store.read_added("budget_events")
         .join(store.read_added("stored_files"), "file_id")
@@ -45,12 +46,12 @@ def mod_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Every task after the load, and whether the load added it. Of a task entered twice, the first counts."""
-    return _tasks(_after_mod_load(spark, folder), Store(spark, folder)).drop("task_id")
+    return _tasks(trial.store_with_mods(spark, folder), Store(spark, folder)).drop("task_id")
 
 
 def merge_subtasks(spark: SparkSession, folder: str) -> DataFrame:
     """Every subtask after the load, under its task, and whether the load added it."""
-    store, before = _after_mod_load(spark, folder), Store(spark, folder)
+    store, before = trial.store_with_mods(spark, folder), Store(spark, folder)
     subtasks = first_per_key(_old_and_new("project_subtasks", store, before), ["task_id", "sub_no"], ["sub_id"])
     tasks = _tasks(store, before).select("task_id", "project_no", "task_no")
     return lookup(subtasks, tasks, "task_id").select("project_no", "task_no", "sub_no", "name", "active", "is_new")
@@ -58,7 +59,7 @@ def merge_subtasks(spark: SparkSession, folder: str) -> DataFrame:
 
 def mod_items(spark: SparkSession, folder: str) -> DataFrame:
     """The work, travel and expense items that the load stores, each with its place in the task hierarchy."""
-    store = _after_mod_load(spark, folder)
+    store = trial.store_with_mods(spark, folder)
     items = store.read_added("project_items").join(_item_sources(store), ITEM_KEY)
     items = lookup(items, store.read("project_subtasks").select("sub_id", "sub_no", "task_id"), "sub_id")
     items = lookup(items, store.read("project_tasks").select("task_id", "project_no", "task_no"), "task_id")
@@ -67,30 +68,24 @@ def mod_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def mod_deliverables(spark: SparkSession, folder: str) -> DataFrame:
     """The deliverables that the load creates: named ones for work, and one for every trip and expense."""
-    store = _after_mod_load(spark, folder)
+    store = trial.store_with_mods(spark, folder)
     deliverables = store.read_added("deliverables").join(_item_sources(store), ITEM_KEY)
     return deliverables.select(*LINE_KEY, "name", "active", "complete")
 
 
 def labor_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The labor costs that the load stores: one per work item and company."""
-    return _added_costs(_after_mod_load(spark, folder)).where("item_type = 'work'").drop("item_type")
+    return _added_costs(trial.store_with_mods(spark, folder)).where("item_type = 'work'").drop("item_type")
 
 
 def trip_and_purchase_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The travel and expense costs that the load stores: one per line."""
-    return _added_costs(_after_mod_load(spark, folder)).where("item_type != 'work'")
+    return _added_costs(trial.store_with_mods(spark, folder)).where("item_type != 'work'")
 
 
 def mod_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every workbook, line and cost that the load refuses, with the reason and the money involved."""
-    return _after_mod_load(spark, folder).read_added("quarantine").select(*LINE_KEY, "company", "reason", "cost")
-
-
-def _after_mod_load(spark: SparkSession, folder: str) -> Store:
-    store = Store(spark, folder).fork()
-    load_mods(read_cells(spark, folder), store)
-    return store
+    return trial.store_with_mods(spark, folder).read_added("quarantine").select(*LINE_KEY, "company", "reason", "cost")
 
 
 def _old_and_new(table: str, store: Store, before: Store) -> DataFrame:

@@ -15,7 +15,7 @@ from sheetledger.definitions import sql_definition
 from sheetledger.extract.labor import LaborSheets
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import edit_distance, groups_of
-from tests.builders import LABOR, RATES, TRAVEL, cell_rows, rate_sheet, sample_mod, table, write_tables
+from tests.builders import COMPANIES, LABOR, RATES, TRAVEL, cell_rows, rate_sheet, sample_mod, table, write_tables
 from tests.comparison import assert_rows, connect
 
 
@@ -100,3 +100,11 @@ def test_shifted_sheets_are_found_and_load_after_realigning(spark):
     )
     costs = LaborSheets.from_cells(realign(cells, found)).company_costs
     assert_rows(costs.groupBy("workbook_id").sum("cost"), [(n, 2082) for n in range(7)])
+
+
+def test_a_realigned_mod_loads_like_one_that_never_moved(spark, tmp_path):
+    workbooks = {n: sample_mod(f"TO 7 Mod {n}: Study") for n in range(3)}
+    rows = [(n, sheet, row_no + (n == 2), col_no, value) for n, sheet, row_no, col_no, value in cell_rows(workbooks)]
+    folder = write_tables(tmp_path, sheet_cells=[*rows, *rows[::4], (2, LABOR, 1, 1, None)], companies=COMPANIES)
+    expected = [(n, "loaded", f"MOD{n}_015-7", 8, 6, 2952.25, 440, n == 2) for n in workbooks]
+    assert_rows(queries.ingest_realigned_mods(spark, folder), expected)
