@@ -1,6 +1,6 @@
 """The labor sheet of a mod: a matrix of hours, with work items down and staff across."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -53,6 +53,10 @@ class LaborSheets:
         axes = read_region(cells, matrix.work), read_region(cells, matrix.staff)
         return cls(cells, matrix, end_markers(cells, matrix), *axes)
 
+    def only(self, workbooks: DataFrame) -> "LaborSheets":
+        """The sheets of the given workbooks. All tables hang on the markers, so it is enough to narrow those."""
+        return replace(self, markers=self.markers.join(workbooks, "workbook_id", "semi"))
+
     @cached_property
     def staff_columns(self) -> DataFrame:
         """The roster, with ``bad_rate`` true where the rate cell is neither blank nor a number."""
@@ -89,14 +93,24 @@ class LaborSheets:
         """The live work items. A stated total of zero switches a row off; a blank total does not."""
         return self.numbered_rows.where("stated_total IS DISTINCT FROM 0").drop("stated_total")
 
-    def hours_with(self, *roster_columns: str) -> DataFrame:
-        """Every non-blank cell under a roster column, on any row. ``hours`` is null where it is no number."""
-        hours = (
+    @property
+    def hour_cells(self) -> DataFrame:
+        """Every non-blank cell that could lie in the matrix. ``hours`` is null where it is no number."""
+        return (
             filled_cells(self.cells, self.matrix.work.sheet)
             .where(f"col_no >= {self.matrix.staff.first_column} AND row_no >= {self.matrix.work.first_row}")
             .select(*ROW_KEY, "col_no", number("value").alias("hours"))
         )
-        staffed = lookup(hours, self.roster.select(*COLUMN_KEY, *roster_columns), COLUMN_KEY)
+
+    @property
+    def bad_hours(self) -> DataFrame:
+        """The positions where a work item and a staff column meet in a text that is no number."""
+        texts = lookup(self.hour_cells.where("hours IS NULL"), self.work_items, ROW_KEY, "semi")
+        return lookup(texts, self.roster, COLUMN_KEY, "semi").drop("hours")
+
+    def hours_with(self, *roster_columns: str) -> DataFrame:
+        """The ``hour_cells`` under a roster column, on any row, each once and with the given facts of its column."""
+        staffed = lookup(self.hour_cells, self.roster.select(*COLUMN_KEY, *roster_columns), COLUMN_KEY)
         # One shuffle by sheet row serves the removal of repeated cells and every join and sum by row after it.
         return staffed.repartition(*ROW_KEY).distinct()
 
@@ -110,24 +124,19 @@ class LaborSheets:
         )
 
     @property
-    def company_totals(self) -> DataFrame:
-        """Per work item and company text, null included: ``cost``, leftmost ``col_no`` and whether hours are bad."""
-        totals = (
+    def company_costs(self) -> DataFrame:
+        """The cost of each work item per company, with the leftmost ``col_no`` in which the company has hours.
+
+        Zero hours give a cost of 0; blank hours or rates give no row.
+        """
+        return (
             self.hours_with("company", "rate")
             .groupBy(*ROW_KEY, "company")
-            .agg(
-                stable_sum("hours * rate").alias("cost"),
-                F.expr("min(col_no) AS col_no"),
-                F.expr("bool_or(hours IS NULL) AS bad_hours"),
-            )
+            .agg(stable_sum("hours * rate").alias("cost"), F.expr("min(col_no) AS col_no"))
+            .where("company IS NOT NULL AND cost IS NOT NULL")
+            .join(self.work_items, ROW_KEY)
+            .select(*ROW_KEY, "company", "col_no", "sub_no", "work_no", "cost")
         )
-        return totals.join(self.work_items.select(*ROW_KEY, "sub_no", "work_no"), ROW_KEY)
-
-    @property
-    def company_costs(self) -> DataFrame:
-        """The cost of each work item per company. Zero hours give a cost of 0; blank hours or rates give no row."""
-        priced = self.company_totals.where("company IS NOT NULL AND cost IS NOT NULL")
-        return priced.select(*ROW_KEY, "company", "work_no", "cost")
 
     @property
     def summary(self) -> DataFrame:

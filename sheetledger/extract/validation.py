@@ -16,13 +16,12 @@ from sheetledger.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class ExtractedMods:
-    """All parts of a batch of mods. They rest on scratch tables, so reading them never goes back to the cells."""
+    """All parts of a batch of mods. Everything but the hours is pivoted once and rests on a scratch table."""
 
     headers: DataFrame
     subtasks: DataFrame
     cost_lines: DataFrame
     labor: LaborSheets
-    labor_costs: DataFrame
 
     @classmethod
     def from_cells(cls, cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> "ExtractedMods":
@@ -32,13 +31,11 @@ class ExtractedMods:
             cells.sparkSession, lambda: read_regions(cells, *regions), lambda: materialize(end_markers(cells, matrix))
         )
         lines = (texts.withColumn("item_type", F.lit(kind)) for kind, texts in zip(layout.cost_blocks, lists))
-        labor = LaborSheets(cells, matrix, markers, work, staff)
         return cls(
             headers=parse_headers(header),
             subtasks=parse_subtasks(subtasks),
             cost_lines=parse_cost_lines(reduce(DataFrame.unionByName, lines)),
-            labor=labor,
-            labor_costs=materialize(labor.company_totals.drop("work_no")),
+            labor=LaborSheets(cells, matrix, markers, work, staff),
         )
 
     def checked(self) -> DataFrame:
@@ -46,11 +43,11 @@ class ExtractedMods:
 
         The faults are ``bad_header``, ``missing_marker`` (the labor sheet lacks an end marker) and ``bad_number``
         (an item number, labor rate or hours cell is neither blank nor a number). ``last_row`` and ``last_col`` tell
-        how far the workbook's lines and priced staff columns reach.
+        how far the workbook's lines and staff columns reach.
         """
         findings = [
-            self.labor_costs.selectExpr("workbook_id", "row_no", "col_no", "bad_hours AS bad_number"),
-            self.labor.staff_columns.where("bad_rate").selectExpr("workbook_id", "0", "0", "true"),
+            self.labor.bad_hours.selectExpr("workbook_id", "row_no", "col_no", "true AS bad_number"),
+            self.labor.staff_columns.selectExpr("workbook_id", "0", "col_no", "bad_rate"),
             self.labor.work_items.selectExpr("workbook_id", "row_no", "0", "sub_no IS NULL"),
             self.cost_lines.selectExpr("workbook_id", "row_no", "0", "sub_no IS NULL"),
             self.subtasks.selectExpr("workbook_id", "row_no", "0", "false"),

@@ -47,12 +47,11 @@ def item_label(column: str) -> Column:
     value = f"try_cast({column} AS double)"
     printed = f"CAST({value} AS string)"
     # The JVM prints very small and very large values with an exponent, and sometimes with a needless last digit.
-    # For those, take the first of 15 to 18 significant digits that reads back as the same double.
-    magnitude = f"floor(log10(abs({value})))"
-    attempts = [f"printf('%.' || ({digits - 1} - {magnitude}) || 'f', {value})" for digits in range(15, 19)]
-    faithful = ", ".join(f"IF(CAST({text} AS double) = {value}, {text}, NULL)" for text in attempts)
+    # For those, add one decimal after another until the text reads back as the same double.
+    decimals = f"greatest(1, digits - floor(log10(abs({value}))))"
+    attempts = f"transform(sequence(-1, 17), digits -> printf('%.' || {decimals} || 'f', {value}))"
     label = F.expr(
-        f"""CASE WHEN length({printed}) <= 16 AND NOT contains({printed}, 'E') THEN {printed}
-                 ELSE regexp_replace(coalesce({faithful}), '(?<=[0-9])0+$', '') END"""
+        f"""IF(length({printed}) <= 16 AND NOT contains({printed}, 'E'), {printed},
+               get(filter({attempts}, attempt -> double(attempt) = {value}), 0))"""
     )
     return F.when(is_number(column), label)

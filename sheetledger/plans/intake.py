@@ -19,6 +19,16 @@ LOADED = "loaded"
 LOADED_BEFORE = "loaded_before"
 
 
+def earlier_loads(store: Store, log_table: str, files: DataFrame | None) -> DataFrame:
+    """The log of loaded uploads, without those whose file has since been edited: these are no longer the same."""
+    log = store.read(log_table)
+    if files is None:
+        return log
+    archived = store.read("archived_workbooks").select("workbook_id", "sha256")
+    known = files.select("workbook_id", "sha256").join(archived, "workbook_id", "semi")
+    return log.join(known.join(archived, ["workbook_id", "sha256"], "anti"), "workbook_id", "anti")
+
+
 def reserve_ids(workbooks: DataFrame, first_free_id: int) -> DataFrame:
     """Add ``first_id``: each workbook with status ``ok`` gets ``n_ids`` consecutive unused ids, in upload order.
 

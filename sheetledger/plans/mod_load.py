@@ -13,7 +13,8 @@ from sheetledger.extract.validation import ExtractedMods
 from sheetledger.functions.amounts import stable_sum
 from sheetledger.layout import MOD_LAYOUT, ModLayout
 from sheetledger.operators.joins import first_per_key, lookup
-from sheetledger.plans.intake import LOADED, LOADED_BEFORE, file_tables, quarantine_rows, reported, reserve_ids
+from sheetledger.plans import intake
+from sheetledger.plans.intake import LOADED, LOADED_BEFORE
 from sheetledger.schemas import MOD_FILE, MOD_KEY, MONEY, TABLES, TASK_KEY, empty_table
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
@@ -21,7 +22,6 @@ from sheetledger.sources.scratch import materialize
 from sheetledger.sources.store import Store
 
 SUBTASK_KEY = ["task_id", "sub_no"]
-FIGURES = ["n_items", "n_deliverables", "stored_cost", "rejected_cost"]
 
 # A mod's ids form a grid with one line per sheet row. In each line the work, travel and expense item of that row
 # take the first three places, and a labor cost takes the place of its company's leftmost staff column after them.
@@ -47,8 +47,9 @@ def load_mods(
     mods, first_free_id = concurrently(store.spark, lambda: ExtractedMods.from_cells(cells, layout), load.first_free_id)
 
     sized = mods.checked().selectExpr("*", f"{N_ITEM_PLACES}L + last_col AS ids_per_row")
-    numbered = reserve_ids(sized.selectExpr("*", "(last_row + 1L) * ids_per_row AS n_ids"), first_free_id)
-    verdicts = materialize(judge_mods(numbered, store.read("budget_events"), store.read("loaded_mods")))
+    numbered = intake.reserve_ids(sized.selectExpr("*", "(last_row + 1L) * ids_per_row AS n_ids"), first_free_id)
+    loaded_before = intake.earlier_loads(store, "loaded_mods", files)
+    verdicts = materialize(judge_mods(numbered, store.read("budget_events"), loaded_before))
 
     accepted = verdicts.where(f"status = '{LOADED}'")
     tables, lines = {}, empty_table(store.spark, TABLES["mod_lines"])
@@ -57,8 +58,9 @@ def load_mods(
         subtasks = materialize(_merge_subtasks(mods.subtasks, accepted, store.read("project_subtasks")))
         load.stage(mod_lines=_place_lines(mods, accepted, subtasks, store.read("companies")))
         lines = load.read_staged("mod_lines")
-        tables = file_tables(accepted, MOD_FILE, files, load) | _budget_tables(accepted, subtasks, lines)
-    load.stage(**tables, quarantine=quarantine_rows(verdicts, _refused_lines(lines), MOD_FILE, store, files, strays))
+        tables = intake.file_tables(accepted, MOD_FILE, files, load) | _budget_tables(accepted, subtasks, lines)
+    tables["quarantine"] = intake.quarantine_rows(verdicts, _refused_lines(lines), MOD_FILE, store, files, strays)
+    load.stage(**tables)
     load.commit()
     return _outcomes(verdicts, strays, store.read("loaded_mods"))
 
@@ -117,7 +119,7 @@ def _place_lines(mods: ExtractedMods, accepted: DataFrame, subtasks: DataFrame,
         "work_name AS name",
         "deliv_name",
     )
-    labor = mods.labor_costs.where("company IS NOT NULL AND cost IS NOT NULL").selectExpr("*", "'work' AS item_type")
+    labor = mods.labor.only(accepted).company_costs.drop("work_no").selectExpr("*", "'work' AS item_type")
     lines = (
         mods.cost_lines.selectExpr("*", "name AS deliv_name")
         .unionByName(work, allowMissingColumns=True)
@@ -181,5 +183,5 @@ def _tally(accepted: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _outcomes(verdicts: DataFrame, strays: DataFrame | None, tallies: DataFrame) -> DataFrame:
-    outcomes = reported(verdicts, strays).selectExpr("workbook_id", "status", "stored_file_name AS file_name")
-    return outcomes.join(tallies, ["workbook_id", "file_name"], "left").select(*outcomes.columns, *FIGURES).fillna(0)
+    outcomes = intake.reported(verdicts, strays).selectExpr("workbook_id", "status", "stored_file_name AS file_name")
+    return outcomes.join(tallies.withColumn("status", F.lit(LOADED)), outcomes.columns, "left").fillna(0)

@@ -8,7 +8,8 @@ from sheetledger.functions.amounts import stable_sum
 from sheetledger.functions.text import file_stem
 from sheetledger.layout import RATE_LAYOUT, RateLayout
 from sheetledger.operators.joins import lookup
-from sheetledger.plans.intake import LOADED, LOADED_BEFORE, file_tables, quarantine_rows, reported, reserve_ids
+from sheetledger.plans import intake
+from sheetledger.plans.intake import LOADED, LOADED_BEFORE
 from sheetledger.schemas import RATE_SHEET_FILE
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
@@ -42,8 +43,9 @@ def load_rate_sheets(
         load.first_free_id,
     )
     named = headers.withColumn("file_name", file_stem("stored_file_name"))
-    sheets = reserve_ids(_with_tallies(named, lines), first_free_id)
-    verdicts = materialize(_judge_sheets(sheets, store.read("staff_rates"), store.read("loaded_rate_sheets")))
+    sheets = intake.reserve_ids(_with_tallies(named, lines), first_free_id)
+    loaded_before = intake.earlier_loads(store, "loaded_rate_sheets", files)
+    verdicts = materialize(_judge_sheets(sheets, store.read("staff_rates"), loaded_before))
 
     accepted = verdicts.where(f"status = '{LOADED}'")
     stamped = lookup(lines, accepted.select("workbook_id", "company", *SHEET_KEY, "first_id"), "workbook_id")
@@ -51,17 +53,17 @@ def load_rate_sheets(
         "workbook_id", "row_no", "company", "name", "'bad_amount' AS reason"
     )
     load.stage(
-        **file_tables(accepted, RATE_SHEET_FILE, files, load),
+        **intake.file_tables(accepted, RATE_SHEET_FILE, files, load),
         staff_rates=stamped.where("rate IS NOT NULL").selectExpr(
             "*", "first_id + row_no AS staff_id", "effect_date AS effective_date", "first_id AS file_id"
         ),
-        quarantine=quarantine_rows(verdicts, refused, RATE_SHEET_FILE, store, files, strays),
+        quarantine=intake.quarantine_rows(verdicts, refused, RATE_SHEET_FILE, store, files, strays),
         loaded_rate_sheets=accepted,
     )
     load.commit()
 
     figures = (f"IF(status = '{LOADED}', {figure}, 0) AS {figure}" for figure in FIGURES)
-    return reported(verdicts, strays).selectExpr("workbook_id", "status", *SHEET_KEY, "file_name", *figures)
+    return intake.reported(verdicts, strays).selectExpr("workbook_id", "status", *SHEET_KEY, "file_name", *figures)
 
 
 def _with_tallies(headers: DataFrame, lines: DataFrame) -> DataFrame:

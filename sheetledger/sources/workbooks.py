@@ -120,7 +120,7 @@ def write_cells(scan: DataFrame, table: Location) -> DataFrame:
     Each file is ordered by sheet, column and row. Every extractor filters on these, so it skips the pages of all
     other cells. Partitioning by sheet would do less and make a folder for every tab name that a sender invents.
     """
-    scan.sortWithinPartitions("sheet", "col_no", "row_no").write.parquet(str(table))
+    scan.sortWithinPartitions("sheet", "col_no", "row_no", "workbook_id").write.parquet(str(table))
     return scan.sparkSession.read.schema(SCAN_SCHEMA).parquet(str(table))
 
 
@@ -132,14 +132,13 @@ class Uploads:
     scan: DataFrame
 
     @classmethod
-    def decode(cls, files: DataFrame, cell_table: Location | None = None) -> "Uploads":
-        """Decode packed files once, into ``cell_table`` or else into scratch space."""
-        table = cell_table or ScratchFolder(files.sparkSession, "scan") / "cells"
-        return cls(files, write_cells(decode_workbooks(files), table))
+    def decode(cls, files: DataFrame) -> "Uploads":
+        """Decode packed files once, into scratch space."""
+        return cls(files, write_cells(decode_workbooks(files), ScratchFolder(files.sparkSession, "scan") / "cells"))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: Location, cell_table: Location | None = None) -> "Uploads":
-        return cls.decode(read_workbook_folder(spark, folder), cell_table)
+    def from_folder(cls, spark: SparkSession, folder: Location) -> "Uploads":
+        return cls.decode(read_workbook_folder(spark, folder))
 
     @property
     def cells(self) -> DataFrame:
@@ -147,7 +146,7 @@ class Uploads:
 
     def without_sheets(self, sheets: Sequence[str], status: str) -> DataFrame:
         """``workbook_id`` and ``status`` of the files with no cell on any of ``sheets``, unreadable ones included."""
-        evidence = self.scan.where(F.col("sheet").isNull() | F.col("sheet").isin(*sheets))
+        evidence = self.scan.where(_unreadable_or_on(sheets))
         return (
             evidence.selectExpr("workbook_id", "sheet IS NOT NULL AS wanted")
             .union(self.files.selectExpr("workbook_id", "NULL"))
@@ -158,6 +157,16 @@ class Uploads:
         )
 
 
-def scan_workbooks(spark: SparkSession, folder: Location, cell_table: Location) -> DataFrame:
-    """Decode a folder of workbooks into a table of cells, so that later jobs need not open the files again."""
-    return Uploads.from_folder(spark, folder, cell_table).scan
+def scan_workbooks(
+    spark: SparkSession, folder: Location, cell_table: Location, sheets: Sequence[str] | None = None
+) -> DataFrame:
+    """Decode a folder of workbooks into a table of cells, so that later jobs need not open the files again.
+
+    With ``sheets``, only the cells of those sheets are kept.
+    """
+    scan = decode_workbooks(read_workbook_folder(spark, folder))
+    return write_cells(scan if sheets is None else scan.where(_unreadable_or_on(sheets)), cell_table)
+
+
+def _unreadable_or_on(sheets: Sequence[str]) -> Column:
+    return F.col("sheet").isNull() | F.col("sheet").isin(*sheets)

@@ -63,6 +63,13 @@ def test_the_archive_keeps_each_identifiable_file_once(spark, inbox, tmp_path):
     assert_rows(store.read("stored_files").select("path"), locations.collect())
 
 
+def test_a_file_edited_after_its_load_is_not_taken_for_the_loaded_one(spark, tmp_path):
+    store = new_store(spark, tmp_path / "store")
+    for rate, status in [(100, "loaded"), (110, "duplicate_rate_sheet")]:
+        inbox = write_files(tmp_path / "inbox", {"1__a.xlsx": rate_sheet("Alder", "10/01/19", ("p1", "Senior", rate))})
+        assert statuses(load_rate_files(spark, inbox, store)) == [status]
+
+
 def test_one_command_loads_a_mixed_inbox_and_a_rerun_changes_nothing(spark, inbox, tmp_path, capsys):
     (tmp_path / "companies.csv").write_text("company_id,name,abrv,class_id\n1,Alder,ALD,1\n2,Birch,BIR,1\n")
     (tmp_path / "classes.csv").write_bytes(b"class_id,abrv\r\n1,Prime\r\n")

@@ -74,6 +74,7 @@ def test_each_unreadable_file_gives_one_row(spark, tmp_path):
     scan = scan_workbooks(spark, write_files(tmp_path / "inbox", files | ignored), tmp_path / "cells")
     unreadable = [(n, None, None, None, None, "unreadable_file") for n in range(1, 7)]
     assert_rows(scan, [*unreadable, (7, "Good", 1, 1, "7", "ok")])
+    assert_rows(scan_workbooks(spark, tmp_path / "inbox", tmp_path / "fewer", sheets=["Rates"]), unreadable)
 
 
 def test_a_workbook_larger_than_a_batch_is_still_all_or_nothing(spark):
