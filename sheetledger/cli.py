@@ -15,7 +15,7 @@ from sheetledger.schemas import TABLES
 from sheetledger.session import start_session
 from sheetledger.sources.csv_export import read_csv
 from sheetledger.sources.database import Database
-from sheetledger.sources.store import Store
+from sheetledger.sources.store import ConcurrentLoadError, Store
 from sheetledger.sources.workbooks import Uploads, scan_workbooks
 from sheetledger.streaming.inbox import ModInbox, RateInbox
 
@@ -142,7 +142,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = arguments.pop("command")
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = SparkSession.getActiveSession() or start_session()
-    command(**arguments)
+    try:
+        command(**arguments)
+    except (FileNotFoundError, FileExistsError, ConcurrentLoadError) as error:
+        raise SystemExit(f"sheetledger: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.reports.current_rates import RATE_REPORT_TABLES, company_list, current_rate_sheet
 from sheetledger.sources.csv_export import export_csv, read_csv
-from sheetledger.sources.filesystem import Location
+from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.store import Store
 
 
@@ -26,11 +26,11 @@ class CsvReport:
 
     def export(self, store: Store, report_folder: Location) -> str:
         """Replace the export in ``report_folder`` with the store's present state, and return its path."""
-        return export_csv(self.rows(store), f"{report_folder}/{self.name}", self.header)
+        return export_csv(self.rows(store), SharedPath(store.spark, report_folder) / self.name, self.header)
 
     def read(self, spark: SparkSession, report_folder: Location) -> DataFrame:
         """The export in ``report_folder`` as its readers see it."""
-        return read_csv(spark, f"{report_folder}/{self.name}", self.schema, self.header)
+        return read_csv(spark, SharedPath(spark, report_folder) / self.name, self.schema, self.header)
 
     def publish(self, store: Store, report_folder: Location) -> DataFrame:
         """Export the report and return what was written."""

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
 import json
+import logging
 from functools import cached_property
 from os import PathLike
 from typing import Any
@@ -8,6 +9,8 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 Location = str | PathLike
 
 
@@ -68,6 +71,12 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._client.getContentSummary(self._path).getLength()
 
+    def warn_if_names_get_lost(self) -> None:
+        """Under a locale without UTF-8, Java leaves local files with accents in their names out of any listing."""
+        encoding = self.spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        if self._client.getUri().getScheme() == "file" and encoding != "UTF-8":
+            logger.warning("Files in %s with non-ASCII names are skipped. Start Spark with LC_ALL=C.UTF-8.", self)
+
     def make_folder(self) -> None:
         self._client.mkdirs(self._path)
 

@@ -20,7 +20,7 @@ from sheetledger.functions.cells import is_filled
 from sheetledger.schemas import TABLES
 from sheetledger.session import concurrently
 from sheetledger.sources import xlsx
-from sheetledger.sources.filesystem import Location, input_files
+from sheetledger.sources.filesystem import Location, SharedPath, input_files
 from sheetledger.sources.scratch import ScratchFolder, materialize
 
 FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xXmM]", "recursiveFileLookup": "true"}
@@ -38,6 +38,7 @@ def file_contents(binary_files: DataFrame) -> DataFrame:
 
 def read_workbook_folder(spark: SparkSession, folder: Location) -> DataFrame:
     """Every ``.xlsx`` and ``.xlsm`` file at any depth below ``folder``, as ``pack_files`` returns them."""
+    SharedPath(spark, folder).warn_if_names_get_lost()
     files = spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(str(folder))
     return pack_files(file_contents(files), input_files(files))
 

@@ -13,7 +13,7 @@ from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
 from sheetledger.plans.inbox import load_mod_uploads, load_rate_uploads
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.schemas import TABLES
-from sheetledger.sources.filesystem import Location
+from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.store import Store
 from sheetledger.sources.workbooks import FOLDER_OPTIONS, Uploads, file_contents, pack_files
 from sheetledger.streaming.batch_table import BatchTable
@@ -29,7 +29,7 @@ class InboxStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: Location, inbox: Location, store: Store | Location):
         super().__init__(spark, location)
-        self.inbox = inbox
+        self.inbox = SharedPath(spark, inbox)
         self.store = Store.open(spark, store)
         self.outcomes = BatchTable(self.path / "outcomes", f"{self.outcome_schema}, status string, path string")
 
@@ -38,6 +38,7 @@ class InboxStream(StreamJob):
         """Load one batch and return an outcome per file."""
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        self.inbox.warn_if_names_get_lost()
         reader = file_stream(self.spark, BINARY_FILE_SCHEMA, files_per_batch).options(**FOLDER_OPTIONS)
         return self._start(file_contents(reader.format("binaryFile").load(str(self.inbox))), every)
 
