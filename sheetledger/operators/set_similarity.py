@@ -11,10 +11,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetledger.operators.joins import last_per_key, lookup, tiled_join
+from sheetledger.operators.joins import lookup, tiled_join
 from sheetledger.operators.ordered import scan_in_order
 from sheetledger.sources.scratch import materialize
 
+SET_COLUMNS = ("set_id", "size", "owner")
 MEMBERS_PER_CLASS = 16
 
 
@@ -33,7 +34,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     candidates = materialize(_candidates(materialize(_signatures(ranked, share)), share))
 
     of_first = tiled_join(candidates, members.selectExpr("set_id AS set_a", "member"), ["set_a"])
-    in_both = of_first.transform(lookup, members.selectExpr("set_id AS set_b", "member"), ["set_b", "member"], "semi")
+    in_both = lookup(of_first, members.selectExpr("set_id AS set_b", "member"), ["set_b", "member"], "semi")
     return (
         in_both.groupBy("set_a", "set_b", "both_sizes")
         .agg(F.expr("count(*) AS n_shared"))
@@ -46,47 +47,65 @@ def _signatures(ranked: DataFrame, share: Fraction) -> DataFrame:
     """Hashes of two early members at a time, such that similar sets have one in common.
 
     To keep their number linear in the size of the set, members are hashed into ``k`` classes and only classmates
-    combine: of ``k + 1`` shared members, two are classmates. ``k`` is a power of two that follows the smaller set of
-    a pair, so each set uses the coarsest classes and the longest run of early members that any partner could need.
+    combine: of the first ``k + 1`` members that two sets share, two are classmates. ``k`` is a power of two that
+    follows the smaller set of a pair, so each set uses the coarsest classes that any partner could need. ``reach`` is
+    the greatest overlap that can begin with the signature's members.
     """
 
     def n_classes(size: str) -> str:
         return f"shiftleft(1L, int(log2(greatest(1, {size} DIV {MEMBERS_PER_CLASS}))))"
 
-    least_overlap = f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-    early = ranked.selectExpr("*", f"{least_overlap} AS needed").where(
-        f"total_members >= needed AND total_members - running_members >= needed - {n_classes('size')} - 1"
-    )
+    early = ranked.selectExpr(
+        *SET_COLUMNS,
+        "running_members AS position",
+        "xxhash64(member) AS code",
+        f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator} AS least_overlap",
+        f"total_members - greatest(0, running_members - {n_classes('size')} - 1) AS reach",
+    ).where("reach >= least_overlap")
     # A class holds about a dozen early members whatever the size of the set.
-    classes = early.groupBy("set_id", "size", "owner", F.expr(f"pmod(xxhash64(member), {n_classes('needed')})")).agg(
-        F.expr("sort_array(collect_list(xxhash64(member))) AS classmates")
+    classes = early.groupBy(*SET_COLUMNS, F.expr(f"pmod(code, {n_classes('least_overlap')}) AS class")).agg(
+        F.expr("sort_array(collect_list((position, code, reach))) AS classmates")
     )
     return (
-        classes.selectExpr("set_id", "size", "owner", "classmates", "posexplode(classmates) AS (n_before, one)")
-        .selectExpr("set_id", "size", "owner", "one", "explode(slice(classmates, 1, n_before)) AS other")
-        .selectExpr("set_id", "size", "owner", "xxhash64(one, other) AS signature")
+        classes.selectExpr(*SET_COLUMNS, "classmates", "posexplode(classmates) AS (n_before, second)")
+        .selectExpr(*SET_COLUMNS, "second", "explode(slice(classmates, 1, n_before)) AS first")
+        .selectExpr(*SET_COLUMNS, "xxhash64(first.code, second.code) AS signature", "second.reach")
     )
 
 
 def _candidates(signatures: DataFrame, share: Fraction) -> DataFrame:
-    """Sets of different owners and compatible sizes that share a signature.
+    """Sets of different owners that share a signature from which both can still reach the overlap they need.
 
-    Every such pair includes a set that does not belong to the signature's main owner. Starting from those keeps
-    one owner's many near-copies from being set against each other.
+    Two kinds of crowd are kept from being set against themselves. Edited copies of one template differ too much to
+    match each other, so none of them qualifies as the smaller set of a pair. And the sets of a signature's main owner
+    meet only those of other owners.
     """
-    holdings = signatures.groupBy("signature", "owner").agg(F.expr("count(*) AS n_sets"))
-    main_owners = last_per_key(holdings, ["signature"], ["n_sets", "owner"])
-    others = materialize(
-        lookup(signatures, main_owners, ["signature", "owner"], "anti").selectExpr(
-            "signature", "set_id AS other_id", "size AS other_size", "owner AS other_owner"
-        )
+
+    def enough(overlap: str, both_sizes: str) -> str:
+        return f"{overlap} * {share.numerator + share.denominator} >= ({both_sizes}) * {share.numerator}"
+
+    main_owners = (
+        signatures.groupBy("signature", "owner")
+        .count()
+        .groupBy("signature")
+        .agg(F.expr("max_by(owner, (count, owner)) AS main_owner"), F.expr("count(*) AS n_owners"))
+        .where("n_owners > 1")
+    )
+    shared = materialize(lookup(signatures, main_owners, "signature").selectExpr("*", "owner = main_owner AS is_main"))
+    smaller = shared.where(enough("reach", "2 * size")).selectExpr(
+        "signature", *(f"{column} AS smaller_{column}" for column in (*SET_COLUMNS, "reach", "is_main"))
+    )
+    larger = shared.selectExpr(
+        "signature", *SET_COLUMNS, "reach", "explode(IF(is_main, array(false), array(false, true))) AS smaller_is_main"
     )
     return (
-        tiled_join(others, signatures, ["signature"])
-        .where("owner != other_owner")
-        .where(f"least(size, other_size) * {share.denominator} >= greatest(size, other_size) * {share.numerator}")
+        tiled_join(smaller, larger, ["signature", "smaller_is_main"])
+        .where("owner != smaller_owner AND (smaller_size < size OR smaller_size = size AND smaller_set_id < set_id)")
+        .where(enough("least(reach, smaller_reach)", "size + smaller_size"))
         .selectExpr(
-            "least(set_id, other_id) AS set_a", "greatest(set_id, other_id) AS set_b", "size + other_size AS both_sizes"
+            "least(set_id, smaller_set_id) AS set_a",
+            "greatest(set_id, smaller_set_id) AS set_b",
+            "size + smaller_size AS both_sizes",
         )
         .distinct()
     )

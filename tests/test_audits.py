@@ -82,6 +82,15 @@ def test_many_copies_within_one_task_are_never_paired_with_each_other(spark):
     assert_rows(pairs.groupBy("workbook_a", "n_shared").count(), [(0, 20, 4), (0, 19, n_copies - 4)])
 
 
+def test_edited_copies_of_a_template_are_compared_with_the_template_only(spark):
+    n_copies = 30_000
+    mods = spark.range(n_copies + 1).withColumnRenamed("id", "workbook_id")
+    names = "array('a', 'b', 'c', 'd', IF(workbook_id = 0, NULL, 'extra ' || workbook_id))"
+    headers = mods.selectExpr("*", "'ok' AS status", "'015' AS proj_no", "string(workbook_id) AS task_no")
+    pairs = similar_mods(mods.selectExpr("workbook_id", f"explode({names}) AS work_name"), headers)
+    assert_rows(pairs.groupBy("workbook_a", "similarity").count(), [(0, 0.8, n_copies)])
+
+
 def test_shifted_sheets_are_found_and_load_after_realigning(spark):
     captions = {"A1": "Billing rates", "A9": "Person", "B9": "Title"}
     workbooks = {n: sample_mod(f"TO 7 Mod {n}: Study") for n in range(7)}
