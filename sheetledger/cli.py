@@ -38,8 +38,12 @@ ARGUMENT_HELP = {
 
 def init(spark: SparkSession, store: str, companies: str, classes: str) -> None:
     """Start an empty store from the two master lists."""
-    masters = {"companies": companies, "company_classes": classes}
-    Store.create(spark, store, **{table: read_csv(spark, path, TABLES[table]) for table, path in masters.items()})
+    Store.create(spark, store, **_master_lists(spark, companies, classes))
+
+
+def masters(spark: SparkSession, store: str, companies: str, classes: str) -> None:
+    """Replace a store's master lists with corrected ones."""
+    Store(spark, store).replace_master_lists(**_master_lists(spark, companies, classes))
 
 
 def load(spark: SparkSession, inbox: str, store: str, reports: str) -> None:
@@ -121,6 +125,7 @@ def queries() -> None:
 
 COMMANDS = (
     init,
+    masters,
     load,
     load_mods,
     load_rates,
@@ -165,6 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _master_lists(spark: SparkSession, companies: str, classes: str) -> dict[str, DataFrame]:
+    paths = {"companies": companies, "company_classes": classes}
+    return {table: read_csv(spark, path, TABLES[table]) for table, path in paths.items()}
+
+
 def _print_outcomes(title: str, outcomes: DataFrame) -> None:
     counts = sorted(outcomes.groupBy("status").count().collect())
     print(f"{title}: " + (", ".join(f"{count} {status}" for status, count in counts) or "none"))

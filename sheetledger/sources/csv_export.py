@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,16 +21,11 @@ CSV_DIALECT = {
 def export_csv(report: DataFrame, path: Location, header: Sequence[str]) -> str:
     """Write ``report`` under ``header`` to the folder ``path`` in place of the previous export, and return the path.
 
-    The new export is complete before it takes the place of the old, so a failed job leaves the old one readable.
-    The old one is kept in ``_superseded`` beside it. A small report is one file; a large one is written in parallel.
+    A failed job leaves the previous export readable. A small report is one file; a large one is written in parallel.
     """
     target = SharedPath(report.sparkSession, path)
-    version = f"{target.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft = target.parent / "_drafts" / version
-    report.toDF(*header).hint("rebalance").write.options(**CSV_DIALECT).csv(str(draft))
-    if target.exists():
-        target.move_to(target.parent / "_superseded" / version)
-    draft.move_to(target)
+    with target.replacement() as draft:
+        report.toDF(*header).hint("rebalance").write.options(**CSV_DIALECT).csv(str(draft))
     return str(target)
 
 
@@ -40,5 +34,5 @@ def read_csv(spark: SparkSession, path: Location, schema: str, header: Sequence[
     columns = column_types(schema)
     as_written = ", ".join(f"`{title}` {kind}" for title, kind in zip(header or columns, columns.values(), strict=True))
     # An empty field is null in any case. A null text that never occurs keeps a quoted empty text from being null too.
-    reader = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false", nullValue=uuid.uuid4().hex)
-    return reader.schema(as_written).csv(str(path)).toDF(*columns)
+    reader = spark.read.options(**CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
+    return reader.csv(str(path), as_written, enforceSchema=False, mode="FAILFAST").toDF(*columns)

@@ -2,6 +2,10 @@
 
 import json
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cached_property
 from os import PathLike
 from typing import Any
@@ -88,6 +92,19 @@ class SharedPath:
         if not self._client.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    @contextmanager
+    def replacement(self) -> Iterator["SharedPath"]:
+        """A new path to write to, which takes this path's place if the block succeeds.
+
+        Overwriting in place would leave nothing behind after a failure. What was here is kept in ``_superseded``.
+        """
+        version = f"{self.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = self.parent / "_drafts" / version
+        yield draft
+        if self.exists():
+            self.move_to(self.parent / "_superseded" / version)
+        draft.move_to(self)
+
     def read_json(self) -> Any:
         """The value in this file, or None if it is empty because its writer was stopped."""
         stream = self._client.open(self._path)

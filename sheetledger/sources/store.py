@@ -82,6 +82,14 @@ class Store:
         tables = {table: self.read(table).hint("rebalance") for table in STORE_TABLES | TRAIL_TABLES}
         return Store.create(self.spark, location, **tables)
 
+    def replace_master_lists(self, companies: DataFrame, company_classes: DataFrame) -> None:
+        """Put corrected master lists in the place of the present ones. No other table changes."""
+        if self._origin:
+            raise ValueError("a fork reads the master lists of its origin")
+        for table, rows in {"company_classes": company_classes, "companies": companies}.items():
+            with (self.path / f"{table}.parquet").replacement() as draft:
+                _write_tables(self.spark, {table: rows}, {table: draft})
+
     def read(self, table: str) -> DataFrame:
         """The rows that ``table`` has now. Later loads do not change the returned DataFrame."""
         return self._read(table, self._folders(table))

@@ -1,12 +1,11 @@
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 
 from sheetledger.plans.rate_load import load_rate_sheets
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.reports.rate_history import listed_rates
-from tests.builders import COMPANIES, arrow_table, cells, rate_sheet
+from tests.builders import COMPANIES, cells, rate_sheet, table
 from tests.comparison import assert_rows
 from tests.stores import Crash, CrashingStore, contents, new_store
 
@@ -78,7 +77,8 @@ def test_a_refused_sheet_loads_once_the_master_list_is_put_right(spark, tmp_path
     store = new_store(spark, tmp_path)
     sheet = cells(spark, {1: rate_sheet("Ghost", "01/01/20", ("p4", "Staff", 50), ("p4", "Staff", 55))})
     assert load_rate_sheets(sheet, store).first().status == "unknown_company"
-    pq.write_table(arrow_table("companies", [*COMPANIES, (7, "Ghost", None, 1)]), tmp_path / "companies.parquet")
+    corrected = table(spark, "companies", [*COMPANIES, (7, "Ghost", None, 1)])
+    store.replace_master_lists(corrected, store.read("company_classes"))
     assert load_rate_sheets(sheet, store).first().status == "loaded"
     # Ids follow the sheet's rows, so of a repeated name the lower line counts.
     assert_rows(listed_rates(store.read("staff_rates")), [(7, "p4", date(2020, 1, 1), "Staff", 55)])
