@@ -74,7 +74,7 @@ def harmonize_levels(rates: DataFrame, ladder: Mapping[str, Sequence[str]] = LAD
     nearest = f"least(greatest(round((grade_effect - {base}D) / {step}D), 1), {len(ladder)})"
     paid_rung = f"IF(grade_effect IS NULL, NULL, {nearest})"
     placed = titles.selectExpr("*", f"coalesce(worded_rung, int({paid_rung})) AS rung")
-    return placed.withColumn("rung_name", F.element_at(F.lit(list(ladder)), F.col("rung"))).selectExpr(
+    return placed.withColumn("rung_name", F.get(F.lit(list(ladder)), F.expr("rung - 1"))).selectExpr(
         "company_id",
         "level",
         "nullif(role, '') AS role",

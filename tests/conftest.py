@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sheetledger.session import start_session
+from tests.awkward_tables import awkward_tables
+from tests.builders import write_tables
 from tests.settings import LARGE_INPUT_PLANS, changed_settings
 
 
@@ -27,6 +29,16 @@ def sample_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(params=["sample_folder", "awkward_folder"])
+def folder(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def large_input_plans(spark: SparkSession) -> Iterator[None]:
     """Plan small inputs as large ones are planned: nothing is broadcast and shuffles keep several partitions."""

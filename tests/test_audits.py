@@ -10,22 +10,15 @@ import pytest
 from sheetledger.audits import queries
 from sheetledger.audits.resends import similar_mods
 from sheetledger.audits.spelling import staff_name_groups
+from sheetledger.audits.staffing import shared_staff_groups
 from sheetledger.audits.templates import infer_sheet_layouts, realign
 from sheetledger.definitions import sql_definition
 from sheetledger.extract.labor import LaborSheets
-from tests.awkward_tables import awkward_tables
 from tests.brute_force import edit_distance, groups_of
 from tests.builders import COMPANIES, LABOR, RATES, TRAVEL, cell_rows, rate_sheet, sample_mod, table, write_tables
 from tests.comparison import assert_rows, connect
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def folder(request, sample_folder, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return sample_folder
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=3))
-
-
 def test_shared_staff_groups(spark, folder):
     assignments = connect(folder).sql(
         f"""SELECT DISTINCT workbook_id, company, staff FROM ({sql_definition("staff_costs")})
@@ -39,6 +32,14 @@ def test_shared_staff_groups(spark, folder):
     assert_rows(queries.shared_staff_groups(spark, folder), expected)
 
 
+def test_only_real_people_with_hours_link_workbooks(spark):
+    chain = [(9, "A", "p", 1.0), (4, "A", "p", 1.0), (4, "A", "q", 1.0), (4, "A", "q", 1.0), (7, "A", "q", 1.0)]
+    namesake = [(2, "B", "p", 1.0), (2, "A", "p", 0.0), (2, "A", "q", -1.0), (2, "A", "q", None)]
+    nobody = [(n, company, staff, 1.0) for n in (1, 2, 4) for company, staff in [("A", "To Be Named"), (None, "p")]]
+    costs = table(spark, "workbook_id bigint, company string, staff string, hours double", chain + namesake + nobody)
+    assert_rows(shared_staff_groups(costs), [(4, 4, 3, 2), (7, 4, 3, 2), (9, 4, 3, 2), (2, 2, 1, 1)])
+
+
 def test_staff_name_groups(spark, folder):
     listed = connect(folder).sql("SELECT company_id, name FROM staff_rates WHERE company_id + length(name) IS NOT NULL")
     uses = Counter(listed.fetchall())

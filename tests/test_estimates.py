@@ -38,20 +38,20 @@ def test_rate_percentiles(spark):
             assert abs(rates.index(row[name]) + 1 - share * len(rates)) <= 0.01 * len(rates) + 1
 
 
-def test_staff_headcounts(spark, sample_folder):
-    exact = connect(sample_folder).sql(
+def test_staff_headcounts(spark, folder):
+    exact = connect(folder).sql(
         """SELECT class_id, year(effective_date) AS rate_year, count(*), count(DISTINCT s.name)
            FROM staff_rates s JOIN companies USING (company_id) JOIN company_classes USING (class_id)
            WHERE s.name IS NOT NULL AND effective_date IS NOT NULL GROUP BY CUBE (class_id, rate_year)"""
     )
-    estimated = {row[:3]: row.n_people for row in reports.staff_headcounts(spark, sample_folder).collect()}
+    estimated = {row[:3]: row.n_people for row in reports.staff_headcounts(spark, folder).collect()}
     assert estimated == pytest.approx({row[:3]: row[3] for row in exact.fetchall()}, rel=0.05, abs=2)
 
 
-def test_rate_benchmarks_leave_no_mean_error_in_any_company_level_or_year(spark, sample_folder):
+def test_rate_benchmarks_leave_no_mean_error_in_any_company_level_or_year(spark, folder):
     keys = {"company_id": "company_factor", "level": "level_factor", "rate_year": "year_factor"}
-    fit = models.rate_benchmarks(spark, sample_folder).toPandas()
-    rates = connect(sample_folder).sql(
+    fit = models.rate_benchmarks(spark, folder).toPandas()
+    rates = connect(folder).sql(
         f"SELECT *, year(effective_date) AS rate_year, ln(rate) AS log_rate {USABLE_RATES}"
     )
     rows = rates.df().merge(fit, on=list(keys), how="outer", validate="many_to_one")
@@ -162,3 +162,17 @@ def test_levels_of_every_wording_land_on_their_true_rung(spark):
             truth[company_id, level] = role.lower(), rung, "wording" if company_id % 4 < 2 else "rates"
     placed = harmonize_levels(table(spark, "staff_rates", rows)).collect()
     assert {(row.company_id, row.level): (row.role, row.rung, row.basis) for row in placed} == truth
+
+
+def test_titles_without_a_usable_rate_are_placed_as_far_as_possible(spark):
+    rows = [(1, "Junior Chemist", 80), (1, "Lead Chemist", 130), (2, "Chemist 4", 131), (2, "Chemist 4", 131)]
+    odd = [(3, "Chief Chemist", 0), (3, "Chemist 4", None), (3, "Wizard", -5), (3, None, 90), (None, "Chemist 4", 9)]
+    rates = table(spark, "staff_rates", [(0, None, level, rate, firm, CUTOFF, 1) for firm, level, rate in rows + odd])
+    assert_rows(
+        harmonize_levels(rates).where("company_id = 3").drop("company_id"),
+        [
+            ("Chief Chemist", "chemist", 5, "principal", "wording", 0, None),
+            ("Chemist 4", "chemist", 4, "senior", "rates", 0, None),
+            ("Wizard", "wizard", None, None, None, 0, None),
+        ],
+    )
