@@ -4,7 +4,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 from os import PathLike
@@ -105,13 +105,13 @@ class SharedPath:
             self.move_to(self.parent / "_superseded" / version)
         draft.move_to(self)
 
+    def read_text(self) -> str:
+        with closing(self._client.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def read_json(self) -> Any:
         """The value in this file, or None if it is empty because its writer was stopped."""
-        stream = self._client.open(self._path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()) or b"null")
-        finally:
-            stream.close()
+        return json.loads(self.read_text() or "null")
 
     def create_json(self, value: Any) -> None:
         """Write a new file, or raise ``FileExistsError`` if someone else has."""
@@ -121,7 +121,5 @@ class SharedPath:
             if self.exists():
                 raise FileExistsError(str(self)) from error
             raise
-        try:
+        with closing(stream):
             stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()

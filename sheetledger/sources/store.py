@@ -47,7 +47,9 @@ class Store:
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.path = SharedPath(spark, location)
-        if not self.path.exists():
+        names = {name.removesuffix(".parquet") for name in self.path.names() if not name.startswith(("_", "."))}
+        holds_other_things = names and names.isdisjoint(TABLES) and not self._origin
+        if holds_other_things or not self.path.exists():
             raise FileNotFoundError(f"there is no store at {location}")
 
     @classmethod

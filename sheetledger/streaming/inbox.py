@@ -4,7 +4,9 @@ The loads recognise an upload that they have loaded before, so a batch that is r
 adds no row twice and reports the same outcomes.
 """
 
+import json
 from abc import abstractmethod
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +16,13 @@ from sheetledger.plans.inbox import load_mod_uploads, load_rate_uploads
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.schemas import TABLES
 from sheetledger.sources.filesystem import Location, SharedPath
-from sheetledger.sources.store import Store
+from sheetledger.sources.store import ConcurrentLoadError, Store
 from sheetledger.sources.workbooks import FOLDER_OPTIONS, Uploads, file_contents, pack_files
 from sheetledger.streaming.batch_table import BatchTable
 from sheetledger.streaming.job import StreamJob, file_stream
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+MAX_ATTEMPTS = 10
 
 
 class InboxStream(StreamJob):
@@ -44,15 +47,32 @@ class InboxStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         files = pack_files(self._detach(batch), self._listing(batch_id))
-        outcomes = self.load(Uploads.decode(files))
+        outcomes = self._load_in_turn(Uploads.decode(files))
         self.outcomes.write(batch_id, outcomes.join(files.select("workbook_id", "path"), "workbook_id"))
 
+    def _load_in_turn(self, uploads: Uploads) -> DataFrame:
+        """Several inboxes may feed one store. One that is overtaken has published nothing, and starts over."""
+        for _ in range(MAX_ATTEMPTS - 1):
+            with suppress(ConcurrentLoadError):
+                return self.load(uploads)
+        return self.load(uploads)
+
     def _listing(self, batch_id: int) -> DataFrame:
-        """The files of a batch as the stream's progress lists them. An empty file has no row in the batch itself."""
+        """The files of a batch as the stream's progress lists them. An empty file has no row in the batch itself.
+
+        The file source numbers its listings by itself, and after a stop one batch may cover several of them.
+        """
+        first, last = self._last_listing(batch_id - 1) + 1, self._last_listing(batch_id)
         log = self.progress / "sources" / "0"
-        entry = next(path for path in (log / f"{batch_id}", log / f"{batch_id}.compact") if path.exists())
-        listed = self.spark.read.schema("path string, batchId bigint").json(str(entry))
-        return listed.where(f"batchId = {batch_id}").selectExpr("path AS uri")
+        names = (f"{number}{suffix}" for number in range(first, last + 1) for suffix in ("", ".compact"))
+        entries = [str(log / name) for name in names if (log / name).exists()]
+        listed = self.spark.read.schema("path string, batchId bigint").json(entries)
+        return listed.where(f"batchId >= {first}").selectExpr("path AS uri").distinct()
+
+    def _last_listing(self, batch_id: int) -> int:
+        if batch_id < 0:
+            return -1
+        return json.loads((self.progress / "offsets" / str(batch_id)).read_text().splitlines()[-1])["logOffset"]
 
 
 class ModInbox(InboxStream):

@@ -11,7 +11,8 @@ from sheetledger.sources.scratch import materialize, scratch_scope
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a file whose time stamp is a week older than the newest, as that of a copy may be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -1,5 +1,7 @@
 """Every delivery is worked off by a new job object, so every batch after the first is also a restart."""
 
+import os
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.sources.filesystem import SharedPath
+from sheetledger.sources.store import ConcurrentLoadError
 from sheetledger.streaming.batch_table import BatchTable
 from sheetledger.streaming.cost_lines import CostLines
 from sheetledger.streaming.daily_uploads import DailyUploads
@@ -149,13 +152,51 @@ def test_rate_files_keep_the_export_current_across_a_replay(spark, tmp_path):
     assert store.read("staff_rates").count() == 3
 
 
-def test_every_file_belongs_to_one_batch_also_after_the_progress_was_compacted(spark, tmp_path):
-    class Receipts(ModInbox):
-        outcome_schema = "workbook_id bigint"
+class Receipts(ModInbox):
+    """An inbox that only says which files it could read."""
+
+    outcome_schema = "workbook_id bigint"
+
+    def load(self, uploads):
+        return uploads.without_sheets(["No such sheet"], "readable")
+
+
+def test_a_file_counts_however_old_its_time_stamp_is(spark, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"1__a.xlsx": sample_mod()})
+    job = run(Receipts(spark, tmp_path, inbox, new_store(spark, tmp_path / "store")))
+    write_files(Path(inbox), {"2__old.xlsx": sample_mod()})
+    os.utime(Path(inbox, "2__old.xlsx"), (0, 0))
+    assert_rows(run(job).outcomes.read().drop("path"), [(1, "readable"), (2, "readable")])
+
+
+def test_a_stop_between_noting_files_and_planning_their_batch_loses_nothing(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", new_store(spark, tmp_path / "store")
+    run(Receipts(spark, tmp_path / "complete", write_files(inbox, {"1__a.xlsx": b""}), store))
+    shutil.copytree(tmp_path / "complete/progress/sources", tmp_path / "stopped/progress/sources")
+    for arrival in ({"2__b.xlsx": sample_mod()}, {"3__c.xlsx": b""}):
+        job = run(Receipts(spark, tmp_path / "stopped", write_files(inbox, arrival), store))
+    assert_rows(job.outcomes.read().drop("path"), [(1, "unreadable_file"), (2, "readable"), (3, "unreadable_file")])
+
+
+def test_an_inbox_tries_again_when_another_job_got_to_the_store_first(spark, tmp_path):
+    class Overtaken(Receipts):
+        attempts = 0
 
         def load(self, uploads):
-            return uploads.without_sheets(["No such sheet"], "readable")
+            self.attempts += 1
+            if self.attempts == 1:
+                raise ConcurrentLoadError
+            return super().load(uploads)
 
+    inbox = write_files(tmp_path / "inbox", {"1__a.xlsx": sample_mod()})
+    job = Overtaken(spark, tmp_path, inbox, new_store(spark, tmp_path / "store"))
+    query = job.start(every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert_rows(job.outcomes.read().drop("path"), [(1, "readable")])
+
+
+def test_every_file_belongs_to_one_batch_also_after_the_progress_was_compacted(spark, tmp_path):
     inbox = write_files(
         tmp_path / "in box", {"1__a+b 100%.xlsx": b"", "2__é+ %20.xlsx": sample_mod(), "3__c.xlsx": b""}
     )
