@@ -22,6 +22,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows with one key compress so well that a hot partition looks far less skewed in bytes than it is in rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.codegen.useIdInClassName": "false",
     # Parquet packs cells so tightly that, judged by file size alone, far too large a table would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
