@@ -5,16 +5,20 @@ This alternates the large-star and small-star steps of Kiveris et al., "Connecte
 collapses the edges it happens to hold, which saves most of those passes.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.operators.joins import lookup
-from sheetledger.sources.scratch import materialize
+from sheetledger.sources.scratch import materialize, release
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
@@ -24,8 +28,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     """
     one, other = edges.columns
     links = edges.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").where("high != low")
+    superseded: list[DataFrame] = []
     while True:
         links = materialize(_collapse_chunks(links.hint("rebalance", "low"), chunk_edges))
+        release(*superseded)
+        superseded = [links]
         labels = (
             links.selectExpr("explode(array(high, low)) AS node", "low")
             .groupBy("node")
@@ -36,6 +43,16 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
         links = _small_star(_large_star(links))
 
 
+def least_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each node of a graph that fits in one task, numbered from 0, the least node it is connected to."""
+    root = np.arange(n_nodes)
+    while not np.array_equal(root[one], root[other]):
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.expr("min(low) AS least"))
 
@@ -58,12 +75,7 @@ def _collapse_chunks(links: DataFrame, chunk_edges: int) -> DataFrame:
     def collapse(chunk: pa.Table) -> pa.RecordBatch:
         ends = pa.chunked_array(chunk["high"].chunks + chunk["low"].chunks)
         nodes = ends.unique().sort()
-        high, low = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while not np.array_equal(root[high], root[low]):
-            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
+        root = least_reachable(len(nodes), *pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
         members = np.flatnonzero(root != np.arange(len(nodes)))
         return pa.record_batch({"high": nodes.take(members), "low": nodes.take(root[members])})
 

@@ -10,7 +10,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +19,21 @@ from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import SharedPath
 
 _made_in_scope: ContextVar[list["ScratchFolder"] | None] = ContextVar("scratch_folders", default=None)
+_folders: WeakKeyDictionary[DataFrame, "ScratchFolder"] = WeakKeyDictionary()
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may fall back to a temporary folder."""
-    if named := spark.conf.get("spark.checkpoint.dir", None):
+    if named := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return named
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="sheetledger-"))
-    return context.getCheckpointDir()
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="sheetledger-")
 
 
 class ScratchFolder(SharedPath):
@@ -63,9 +67,17 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, in the same session unless one is given."""
     spark = spark or rows.sparkSession
-    folder = str(ScratchFolder(spark, "table"))
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(spark, "table")
+    rows.write.mode("append").parquet(str(folder))
+    table = spark.read.schema(rows.schema).parquet(str(folder))
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete scratch tables, as returned by ``materialize``, that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).release()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sheetledger.session import start_session
+from sheetledger.session import changed_settings, start_session
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
-from tests.settings import LARGE_INPUT_PLANS, changed_settings
+from tests.settings import LARGE_INPUT_PLANS
 
 
 @pytest.fixture(scope="session")

@@ -7,8 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sheetledger.functions import amounts, cells, dates, text
+from sheetledger.session import changed_settings
 from tests.builders import table
-from tests.settings import changed_settings
 
 
 @pytest.fixture

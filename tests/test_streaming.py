@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sheetledger.reports.exports import RATE_SHEET
+from sheetledger.session import changed_settings
 from sheetledger.sources.filesystem import SharedPath
 from sheetledger.sources.store import ConcurrentLoadError
 from sheetledger.streaming.batch_table import BatchTable
@@ -21,7 +22,6 @@ from sheetledger.streaming.latest_rates import LatestRates
 from sheetledger.streaming.project_totals import ProjectTotals
 from tests.builders import EXPENSES, TRAVEL, arrow_table, cell_rows, rate_sheet, sample_mod, table, write_files
 from tests.comparison import assert_rows
-from tests.settings import changed_settings
 from tests.stores import Crash, new_store
 
 
