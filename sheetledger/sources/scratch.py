@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import SharedPath
 
-_made_in_scope: ContextVar[list["ScratchFolder"] | None] = ContextVar("scratch_folders", default=None)
+_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, "ScratchFolder"] = WeakKeyDictionary()
 
 
@@ -43,24 +43,39 @@ class ScratchFolder(SharedPath):
         super().__init__(spark, SharedPath(spark, scratch_root(spark)) / f"sheetledger-{label}-{uuid.uuid4().hex}")
         self.make_folder()
         self._client.deleteOnExit(self._path)
-        if (made := _made_in_scope.get()) is not None:
-            made.append(self)
+        if scope := _scope.get():
+            scope.folders.append(self)
 
     def release(self) -> None:
         self._client.delete(self._path, True)
         self._client.cancelDeleteOnExit(self._path)
 
 
+class ScratchScope:
+    """The scratch folders made so far inside a ``scratch_scope``."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self.outer = outer
+        self.folders: list[ScratchFolder] = []
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that was materialized in this scope live on in the scope around it."""
+        self.folders.remove(_folders[table])
+        if self.outer:
+            self.outer.folders.append(_folders[table])
+        return table
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release the scratch folders made inside the block when it ends, so that a stream does not pile them up."""
-    made: list[ScratchFolder] = []
-    token = _made_in_scope.set(made)
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Release the scratch folders made inside the block when it ends, so that a long job does not pile them up."""
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _made_in_scope.reset(token)
-        for folder in made:
+        _scope.reset(token)
+        for folder in scope.folders:
             folder.release()
 
 
