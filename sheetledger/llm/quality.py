@@ -111,7 +111,8 @@ def _token_streams(words: Words, rows: np.ndarray) -> Iterator[tuple[np.ndarray,
     yield ~hash_strings(shapes)[words.ids], (1, 2, 4)
 
     own = chain(rows, spelled)
-    phrases = chain(chain(np.roll(own, 2), np.roll(own, 1)), own)
+    earlier = np.pad(own, (2, 0))
+    phrases = chain(chain(earlier[:-2], earlier[1:-1]), own)
     order = np.argsort(phrases, kind="stable")
     echo = np.ones(len(own), np.uint64)
     echo[order[run_starts(phrases[order])]] = 2
