@@ -50,7 +50,7 @@ CHARACTER_CLASSES = (
         re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}"),
         20,
         3.75,
-        re.compile(r"(?=.*[A-Za-z]\d+[A-Za-z])|(?:.*?[a-z][A-Z]){4}"),
+        re.compile(r"(?=.*[A-Za-z]\d+[A-Za-z])|(?:.*?[a-z][A-Z]{2}){3}"),
     ),
     CharacterClass("entropy_base32", re.compile(r"[A-Z2-7]{16,}"), 16, 3.25, re.compile(r"(?:.*?[A-Z]\d){2}")),
     CharacterClass("entropy_hex", re.compile(r"[0-9A-Fa-f]{16,}"), 16, 2.8, re.compile(r"(?:.*?[A-Fa-f]\d){2}")),
