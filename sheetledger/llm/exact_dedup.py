@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetledger.llm.tables import checkpoint, document_key, keep_one_each, whole_text
+from sheetledger.llm.tables import checkpoint, document_key, keep_one_each, keyed_texts
 from sheetledger.operators.joins import lookup
 
 BASE = 0x1F3D5B79A2C4E681
@@ -97,7 +97,7 @@ def drop_exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
 
 
 def _encoded(docs: DataFrame) -> DataFrame:
-    return docs.select(document_key(), whole_text().cast("binary").alias("data"))
+    return keyed_texts(docs).selectExpr("key", "binary(text) AS data")
 
 
 def _chunks(encoded: DataFrame, chunk_bytes: int) -> DataFrame:

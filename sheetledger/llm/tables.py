@@ -24,6 +24,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("variant")).alias("key")
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``key`` and the whole ``text``, to be exploded. Without the generator, Spark hashes the text anew for each part."""
+    return docs.select(F.inline(F.array(F.struct(document_key(), whole_text()))))
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """``key`` and ``row``, in which the caller's columns are safe from any name that an operator uses."""
     return docs.select(document_key(), F.struct("*").alias("row"))
