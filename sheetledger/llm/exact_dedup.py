@@ -52,7 +52,7 @@ def text_classes(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int =
     prints = checkpoint(fingerprints(docs, chunk_bytes, modulus))
     shared = prints.groupBy("fingerprint").count().where("count > 1")
     suspects = lookup(prints, shared, "fingerprint", "left_semi")
-    chunks = _chunks(lookup(_encoded(docs), suspects, "key"), chunk_bytes)
+    chunks = _chunks(lookup(_encoded(docs), suspects.hint("shuffle_hash"), "key"), chunk_bytes)
     place = ["fingerprint", "offset"]
     disputed = checkpoint(chunks.groupBy(*place).agg(F.expr("min(chunk) < max(chunk) AS differs")).where("differs"))
     if disputed.isEmpty():
