@@ -61,18 +61,39 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows of ``docs`` without a leak, unchanged."""
-    return lookup(keyed_rows(docs), _leaks(docs, benchmark, rule).select("key"), "key", "left_anti").select("row.*")
+    """The rows of ``docs`` without a leak, unchanged. The first index filters them where they lie, with no shuffle."""
+    indexes = _indexes(benchmark, rule)
+    if (first := next(indexes, None)) is None:
+        return docs
+    if others := [checkpoint(_search(docs, index, benchmark)).select("key") for index in indexes]:
+        docs = lookup(keyed_rows(docs), reduce(DataFrame.union, others), "key", "left_anti").select("row.*")
+
+    def is_clean(texts: pa.Array) -> pa.Array:
+        return pa.array(~np.isin(np.arange(len(texts)), _spans(texts, *first.value)[:, 0]))
+
+    return docs.where(map_texts(F.col("text"), is_clean, "boolean"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    passes = (checkpoint(_search(docs, index, benchmark)) for index in _indexes(benchmark, rule))
+    return reduce(DataFrame.union, passes, docs.sparkSession.createDataFrame([], _leak_schema(docs, benchmark)).limit(0))
+
+
+def _leak_schema(docs: DataFrame, benchmark: DataFrame) -> str:
+    types = dict(benchmark.dtypes + docs.select(document_key()).dtypes)
+    return f"key {types['key']}, item_id {types['item_id']}, start long, end long, edits long"
+
+
+def _indexes(benchmark: DataFrame, rule: LeakRule) -> Iterator[PerWorker]:
+    """Each index, with the item of each of its passages. Only one at a time is in memory here."""
     cut = map_texts(F.col("text"), lambda items: _passages(items, rule), "array<string>")
     passages = checkpoint(benchmark.select("item_id", F.explode(cut).alias("passage")))
     n_indexes = 1 + (passages.agg(F.sum(F.length("passage"))).first()[0] or 0) // rule.index_length
-    index_no = F.pmod(F.xxhash64("item_id"), n_indexes)
-    texts = docs.select(document_key(), whole_text())
-    passes = (checkpoint(_search(texts, passages.where(index_no == number), rule)) for number in range(n_indexes))
-    return reduce(DataFrame.union, passes)
+    for number in range(n_indexes):
+        if table := passages.where(F.pmod(F.xxhash64("item_id"), n_indexes) == number).toArrow():
+            symbols = [np.frombuffer(passage.encode("utf-32-le"), "<u4") for passage in table["passage"].to_pylist()]
+            items = table["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+            yield PerWorker(benchmark.sparkSession, (PassageIndex(symbols, rule.q, rule.edit_rate), items))
 
 
 def _passages(items: pa.Array, rule: LeakRule) -> pa.Array:
@@ -87,28 +108,19 @@ def _passages(items: pa.Array, rule: LeakRule) -> pa.Array:
     return pa.array([cut(item) for item in items.to_pylist()], pa.list_(pa.string()))
 
 
-def _search(texts: DataFrame, passages: DataFrame, rule: LeakRule) -> DataFrame:
-    types = dict(texts.dtypes + passages.dtypes)
-    schema = f"key {types['key']}, item_id {types['item_id']}, start long, end long, edits long"
-    table = passages.toArrow()
-    if not len(table):
-        return texts.sparkSession.createDataFrame([], schema)
-    symbols = [np.frombuffer(passage.encode("utf-32-le"), "<u4") for passage in table["passage"].to_pylist()]
-    owners = table["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    shared = PerWorker(texts.sparkSession, (PassageIndex(symbols, rule.q, rule.edit_rate), owners))
-
+def _search(docs: DataFrame, shared: PerWorker, benchmark: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, items = shared.value
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                row, item, start, end, edits = _spans(batch["text"][rows], index, items.indices.to_numpy()).T
+                row, item, start, end, edits = _spans(batch["text"][rows], index, items).T
                 keys, item_ids = batch["key"][rows].take(row), items.dictionary.take(item)
                 yield pa.record_batch({"key": keys, "item_id": item_ids, "start": start, "end": end, "edits": edits})
 
-    return texts.mapInArrow(search, schema)
+    return docs.select(document_key(), whole_text()).mapInArrow(search, _leak_schema(docs, benchmark))
 
 
-def _spans(texts: pa.Array, index: PassageIndex, items: np.ndarray) -> np.ndarray:
+def _spans(texts: pa.Array, index: PassageIndex, items: pa.DictionaryArray) -> np.ndarray:
     """Rows of text, item, start, end and edits. The texts are searched as one, with gaps no budget can bridge."""
     characters = Characters.of(texts)
     symbols = characters.translated(folded)
@@ -122,7 +134,7 @@ def _spans(texts: pa.Array, index: PassageIndex, items: np.ndarray) -> np.ndarra
         for place in (start, end - 1)
     )
     merged: list[list[int]] = []
-    for span in sorted(np.column_stack([row, items[passage], start, last + 1, edits]).tolist()):
+    for span in sorted(np.column_stack([row, items.indices.to_numpy()[passage], start, last + 1, edits]).tolist()):
         if merged and merged[-1][:2] == span[:2] and span[2] < merged[-1][3]:
             merged[-1][3:] = max(merged[-1][3], span[3]), min(merged[-1][4], span[4])
         else:
