@@ -1,13 +1,15 @@
 """Round trips through the sinks, run over the store in a folder of tables."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetledger.schemas import MONEY, with_doubles
 from sheetledger.sources.database import Database, embedded_database
-from sheetledger.sources.scratch import materialize
+from sheetledger.sources.filesystem import Location
+from sheetledger.sources.scratch import materialize, scratch_root
 from sheetledger.sources.store import read_tables
 
 logger = logging.getLogger(__name__)
@@ -21,10 +23,15 @@ CREATE TABLE staff_rates (
 """
 
 
-def latest_dates_via(database: Database, rates: DataFrame, table: str) -> DataFrame:
-    """Append the rate history to a database table, and give each name's latest date from what is read back."""
-    if n_refused := database.append(rates, table).count():
-        logger.warning("%s refused %d rows", table, n_refused)
+def latest_dates_via(database: Database, rates: DataFrame, table: str, refusals: Location) -> DataFrame:
+    """Append the rate history to a database table, and give each name's latest date from what is read back.
+
+    The rows that the database refuses are added, with their reasons, to the Parquet table ``refusals``.
+    """
+    refused = database.append(rates, table)
+    if n_refused := refused.count():
+        refused.write.mode("append").parquet(str(refusals))
+        logger.warning("%s refused %d rows, which are saved in %s", table, n_refused, refusals)
     stored = database.read(
         table, f"staff_id bigint, name string, rate {MONEY}, effective_date date", split_by="staff_id"
     )
@@ -37,9 +44,10 @@ def latest_dates_via(database: Database, rates: DataFrame, table: str) -> DataFr
     )
 
 
-def database_latest_dates(spark: SparkSession, folder: str) -> DataFrame:
+def database_latest_dates(spark: SparkSession, folder: str, refusals: Location | None = None) -> DataFrame:
     """Each person's latest effective date, after a round trip of the rate history through an embedded database."""
     (rates,) = read_tables(spark, folder, "staff_rates")
+    refusals = refusals or f"{scratch_root(spark)}/refused-rates-{uuid.uuid4().hex}"
     with embedded_database(spark) as database:
         database.execute(DERBY_STAFF_RATES)
-        return materialize(with_doubles(latest_dates_via(database, rates, "staff_rates")))
+        return materialize(with_doubles(latest_dates_via(database, rates, "staff_rates", refusals)))
