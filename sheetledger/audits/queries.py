@@ -100,7 +100,7 @@ def ingest_realigned_mods(spark: SparkSession, folder: str) -> DataFrame:
     """A trial load of all waiting mods with shifted sheets moved back; ``realigned`` marks the workbooks moved."""
     cells = read_cells(spark, folder)
     offsets = materialize(templates.sheet_offsets(cells, templates.learn_landmarks(cells, MOD_LAYOUT.sheets)))
-    outcomes = load_mods(templates.realign(cells, offsets), Store(spark, folder).fork())
+    outcomes = load_mods(templates.realign(cells, offsets), Store(spark, folder).fork()).drop("file_id", "event_id")
     moved = offsets.selectExpr("workbook_id", "true AS realigned").distinct()
     return outcomes.join(moved, "workbook_id", "left").fillna(False, "realigned")
 

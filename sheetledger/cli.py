@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.catalog import catalog
-from sheetledger.plans.archive import archive_uploads
+from sheetledger.plans.archive import archive_uploads, restore_workbooks
+from sheetledger.plans.clean_copy import write_clean_copy
 from sheetledger.plans.database_transfer import export_to_database, import_from_database
-from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files
+from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files, load_with_receipts
+from sheetledger.plans.recovery import CORRECTIONS, recover_costs, recovery_report
 from sheetledger.reports.exports import REPORTS
 from sheetledger.schemas import TABLES
 from sheetledger.session import start_session
-from sheetledger.sources.csv_export import read_csv
+from sheetledger.sources.csv_export import export_csv, read_csv
 from sheetledger.sources.database import Database
 from sheetledger.sources.store import ConcurrentLoadError, Store
 from sheetledger.sources.workbooks import Uploads, scan_workbooks
@@ -25,6 +27,10 @@ ARGUMENT_HELP = {
     "new_store": "empty folder for the new store",
     "url": "JDBC URL of the database",
     "reports": "folder for the CSV exports",
+    "receipts": "folder for the receipts as CSV",
+    "workbooks": "empty folder for the workbook files",
+    "corrections": "CSV file with the columns company, company_id",
+    "refusals": "folder in which to save the rows that the database refuses, with their reasons",
     "cells": "new folder for the table of cells",
     "companies": "CSV file with the columns company_id, name, abrv, class_id",
     "classes": "CSV file with the columns class_id, abrv",
@@ -64,6 +70,13 @@ def load_rates(spark: SparkSession, inbox: str, store: str) -> None:
     _print_outcomes("files", load_rate_files(spark, inbox, store))
 
 
+def receive(spark: SparkSession, inbox: str, store: str, receipts: str) -> None:
+    """Load a mixed folder in the order of arrival, and write each upload's outcome and new ids."""
+    outcomes = load_with_receipts(spark, inbox, store)
+    _print_outcomes("receipts", outcomes)
+    print(export_csv(outcomes, receipts, outcomes.columns))
+
+
 def watch_mods(spark: SparkSession, inbox: str, store: str, state: str, every: str | None = None) -> None:
     """Load the modifications that have landed in a folder since the last time."""
     ModInbox(spark, state, inbox, store).start(every).awaitTermination()
@@ -92,6 +105,22 @@ def archive(spark: SparkSession, inbox: str, store: str) -> None:
     archive_uploads(Uploads.from_folder(spark, inbox), store)
 
 
+def restore(spark: SparkSession, store: str, workbooks: str) -> None:
+    """Get every loaded workbook back from the archive, byte for byte."""
+    _print_outcomes("files", restore_workbooks(spark, store, workbooks))
+
+
+def recover(spark: SparkSession, corrections: str, store: str) -> None:
+    """Move quarantined costs into the budget under corrected company names."""
+    recover_costs(read_csv(spark, corrections, CORRECTIONS), store)
+    _print_outcomes("costs of unknown companies", recovery_report(Store(spark, store)))
+
+
+def deduplicate(spark: SparkSession, store: str, new_store: str) -> None:
+    """Write a copy of a store in which double entries are merged."""
+    _print_outcomes("rows", write_clean_copy(spark, store, new_store).withColumnRenamed("action", "status"))
+
+
 def compact(spark: SparkSession, store: str, new_store: str) -> None:
     """Rewrite a store with few, evenly sized files."""
     Store(spark, store).compact_into(new_store)
@@ -102,10 +131,12 @@ def import_database(spark: SparkSession, url: str, new_store: str) -> None:
     import_from_database(Database(spark, url), new_store)
 
 
-def export_database(spark: SparkSession, store: str, url: str) -> None:
+def export_database(spark: SparkSession, store: str, url: str, refusals: str | None = None) -> None:
     """Append the store to the tables of a relational budget database."""
     for table, refused in export_to_database(Store(spark, store), Database(spark, url)).items():
         print(f"{table}: {refused.count()} rows refused")
+        if refusals:
+            refused.write.mode("append").parquet(f"{refusals}/{table}")
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
@@ -129,11 +160,15 @@ COMMANDS = (
     load,
     load_mods,
     load_rates,
+    receive,
     watch_mods,
     watch_rates,
     export,
     scan,
     archive,
+    restore,
+    recover,
+    deduplicate,
     compact,
     import_database,
     export_database,

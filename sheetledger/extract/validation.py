@@ -13,6 +13,8 @@ from sheetledger.operators.sheets import read_regions
 from sheetledger.session import concurrently
 from sheetledger.sources.scratch import materialize
 
+BLOCK_SIZE = 256
+
 
 @dataclass(frozen=True)
 class ExtractedMods:
@@ -43,7 +45,8 @@ class ExtractedMods:
 
         The faults are ``bad_header``, ``missing_marker`` (the labor sheet lacks an end marker) and ``bad_number``
         (an item number, labor rate or hours cell is neither blank nor a number). ``last_row`` and ``last_col`` tell
-        how far the workbook's lines and staff columns reach.
+        how far the workbook's lines and staff columns reach, and ``row_blocks`` and ``col_blocks`` which runs of
+        ``BLOCK_SIZE`` positions they use, always including the first.
         """
         findings = [
             self.labor.bad_hours.selectExpr("workbook_id", "row_no", "col_no", "true AS bad_number"),
@@ -59,6 +62,8 @@ class ExtractedMods:
                 F.expr("bool_or(bad_number) AS bad_number"),
                 F.expr("max(row_no) AS last_row"),
                 F.expr("max(col_no) AS last_col"),
+                F.expr(f"collect_set(row_no div {BLOCK_SIZE}) AS row_blocks"),
+                F.expr(f"collect_set(col_no div {BLOCK_SIZE}) AS col_blocks"),
             )
         )
         status = """CASE WHEN status != 'ok' THEN status
@@ -69,5 +74,12 @@ class ExtractedMods:
             self.headers.join(self.labor.markers, "workbook_id", "left")
             .join(contents, "workbook_id", "left")
             .withColumn("status", F.expr(status))
-            .selectExpr(*self.headers.columns, "coalesce(last_row, 0) AS last_row", "coalesce(last_col, 0) AS last_col")
+            .selectExpr(
+                *self.headers.columns,
+                *(f"coalesce({last}, 0) AS {last}" for last in ("last_row", "last_col")),
+                *(
+                    f"sort_array(array_union(array(0L), coalesce({blocks}, array()))) AS {blocks}"
+                    for blocks in ("row_blocks", "col_blocks")
+                ),
+            )
         )

@@ -39,9 +39,6 @@ def scan_in_order(
         *(f"sum(_sum_{column}) OVER (PARTITION BY {key}) AS _total_{column}" for column in sums),
         *(f"lag(_last_{column}) OVER ({slices}) AS _carried_{column}" for column in lags),
     ).where("_n_slices > 1")
-    if len(sliced.inputFiles()) == 1:
-        # One file is one slice. Saying that nothing is carried spares a small input the stages above.
-        carries = carries.where("false")
 
     # Only a slice's first and last key can reach into another slice: two rows per shuffle partition at most.
     joined = sliced.selectExpr("*", f"struct({key}, _slice) AS _part").join(F.broadcast(carries), "_part", "left")

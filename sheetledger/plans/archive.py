@@ -1,14 +1,15 @@
-"""Keep the source bytes of workbooks, whether or not they would load."""
+"""Keep the source bytes of workbooks, whether or not they would load, and get them back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.extract.mods import mod_headers
 from sheetledger.extract.rates import rate_headers
 from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
+from sheetledger.operators.joins import lookup
 from sheetledger.plans.intake import archive_rows, locate_in_archive
 from sheetledger.schemas import MOD_FILE, RATE_SHEET_FILE
-from sheetledger.sources.filesystem import Location
-from sheetledger.sources.scratch import materialize
+from sheetledger.sources.files import write_files
+from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.store import Store
 from sheetledger.sources.workbooks import Uploads
 
@@ -31,11 +32,29 @@ def archive_uploads(
         table.where("status = 'ok'").selectExpr("workbook_id", f"{file_type_id} AS file_type_id", "stored_file_name")
         for file_type_id, table in headers.items()
     )
-    register = materialize(locate_in_archive(mods.union(rate_sheets), uploads.files, load))
-    load.stage(archived_workbooks=archive_rows(register, uploads.files))
+    load.stage(archived_workbooks=archive_rows(locate_in_archive(mods.union(rate_sheets), uploads.files), store))
     load.commit()
 
 
+def restore_workbooks(spark: SparkSession, store: Store | Location, folder: Location) -> DataFrame:
+    """Write every registered workbook that the archive holds to an empty ``folder``, as ``<file_id> <file_name>``.
+
+    Returns ``stored_files`` with a ``status``, ``restored`` or ``not_archived``, and the ``name``, ``n_bytes`` and
+    ``sha256`` of the file as it was read back.
+    """
+    store = Store.open(spark, store)
+    if SharedPath(spark, folder).names():
+        raise FileExistsError(f"{folder} is not empty")
+    registered = store.read("stored_files")
+    archived = store.read("archived_workbooks").selectExpr("location AS path", "source_path", "content")
+    name = r"""concat_ws(' ', file_id, left(regexp_replace(file_name, r'[^\p{L}\p{N}_-]', '_'), 50))
+               || IF(lower(source_path) LIKE '%.xlsm', '.xlsm', '.xlsx') AS name"""
+    written = write_files(lookup(registered, archived, "path").selectExpr(name, "content"), folder)
+    receipts = written.selectExpr("bigint(regexp_extract(name, '^(-?[0-9]+)')) AS file_id", "*")
+    status = "IF(name IS NULL, 'not_archived', 'restored') AS status"
+    return registered.join(receipts, "file_id", "left").selectExpr(*registered.columns, status, *written.columns)
+
+
 def archive_checksums(store: Store) -> DataFrame:
     """The archive's register, with the size and SHA-256 of the bytes as they are stored now."""
     return store.read("archived_workbooks").selectExpr(

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
+from sheetledger.operators.joins import lookup
 from sheetledger.plans.mod_load import load_mods
 from sheetledger.plans.rate_load import load_rate_sheets
 from sheetledger.plans.reconcile import table_growth
@@ -13,34 +14,76 @@ from sheetledger.reports.exports import REPORTS
 from sheetledger.schemas import STORE_TABLES
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
+from sheetledger.sources.scratch import materialize, scratch_scope
 from sheetledger.sources.store import Store
-from sheetledger.sources.workbooks import Uploads
+from sheetledger.sources.workbooks import UNREADABLE, Uploads
 
+UNRECOGNISED = "unrecognised"
 
-def load_mod_uploads(uploads: Uploads, store: Store | Location, layout: ModLayout = MOD_LAYOUT) -> DataFrame:
+
+def load_mod_uploads(
+    uploads: Uploads, store: Store | Location, layout: ModLayout = MOD_LAYOUT, replay: bool = False
+) -> DataFrame:
     """Load and archive the mods among ``uploads``. Other files are ``unreadable_file`` or ``not_a_mod``."""
     strays = uploads.without_sheets([layout.header.sheet], "not_a_mod")
-    return load_mods(uploads.cells, store, layout, uploads.files, strays)
+    return load_mods(uploads.cells, store, layout, uploads.files, strays, replay)
 
 
-def load_rate_uploads(uploads: Uploads, store: Store | Location, layout: RateLayout = RATE_LAYOUT) -> DataFrame:
+def load_rate_uploads(
+    uploads: Uploads, store: Store | Location, layout: RateLayout = RATE_LAYOUT, replay: bool = False
+) -> DataFrame:
     """Load and archive the rate sheets among ``uploads``. Others are ``unreadable_file`` or ``not_a_rate_sheet``."""
     strays = uploads.without_sheets([layout.header.sheet], "not_a_rate_sheet")
-    return load_rate_sheets(uploads.cells, store, layout, uploads.files, strays)
+    return load_rate_sheets(uploads.cells, store, layout, uploads.files, strays, replay)
 
 
 def load_mod_files(
     spark: SparkSession, inbox: Location, store: Store | Location, layout: ModLayout = MOD_LAYOUT
 ) -> DataFrame:
     """Load a folder of mod workbooks into the store and return one outcome per file."""
-    return load_mod_uploads(Uploads.from_folder(spark, inbox), store, layout)
+    with scratch_scope() as scope:
+        return scope.keep(load_mod_uploads(Uploads.from_folder(spark, inbox), store, layout))
 
 
 def load_rate_files(
     spark: SparkSession, inbox: Location, store: Store | Location, layout: RateLayout = RATE_LAYOUT
 ) -> DataFrame:
     """Load a folder of rate-sheet workbooks into the store and return one outcome per file."""
-    return load_rate_uploads(Uploads.from_folder(spark, inbox), store, layout)
+    with scratch_scope() as scope:
+        return scope.keep(load_rate_uploads(Uploads.from_folder(spark, inbox), store, layout))
+
+
+def load_with_receipts(
+    spark: SparkSession,
+    inbox: Location,
+    store: Store | Location,
+    mod_layout: ModLayout = MOD_LAYOUT,
+    rate_layout: RateLayout = RATE_LAYOUT,
+) -> DataFrame:
+    """Load a mixed folder in the order of arrival, reading no name as an upload number, and tell each sender the result.
+
+    There is a receipt for each ``path`` and ``kind`` (``mod``, ``rate_sheet``, or ``other`` for a file that is neither),
+    with its ``status``, its new ``file_id`` and ``event_id``, and in ``n_stored`` the costs or rates stored under them.
+    """
+    store = Store.open(spark, store)
+    with scratch_scope() as scope:
+        uploads = Uploads.from_folder(spark, inbox, numbered=False)
+        strays = uploads.without_sheets([mod_layout.header.sheet, rate_layout.header.sheet], UNRECOGNISED)
+        sheets = load_rate_sheets(uploads.cells, store, rate_layout, uploads.files)
+        mods = load_mods(uploads.cells, store, mod_layout, uploads.files, strays)
+
+        def counted(outcomes: DataFrame, kind: str, table: str, link: str) -> DataFrame:
+            counts = lookup(store.read_added(table), outcomes.select(link), link, "semi").groupBy(link).count()
+            return lookup(outcomes, counts, link, "left").selectExpr("*", f"{kind} AS kind")
+
+        kind = f"IF(status IN ('{UNREADABLE}', '{UNRECOGNISED}'), 'other', 'mod')"
+        receipts = (
+            counted(mods, kind, "budget_costs", "event_id")
+            .unionByName(counted(sheets, "'rate_sheet'", "staff_rates", "file_id"), allowMissingColumns=True)
+            .join(uploads.files, "workbook_id")
+            .selectExpr("path", "kind", "status", "file_id", "event_id", "coalesce(count, 0) AS n_stored")
+        )
+        return scope.keep(materialize(receipts))
 
 
 @dataclass(frozen=True)
@@ -65,19 +108,20 @@ def load_inbox(
     """Load a mixed folder of rate sheets and mods into one store, and export both reports from it.
 
     Each file is decoded once. A workbook with both kinds of sheet goes through both loads; one with neither is
-    quarantined as ``unrecognised_file``.
+    quarantined as ``unrecognised``.
     """
     store = Store.open(spark, store)
     before = {table: store.read(table) for table in STORE_TABLES}
-    uploads = Uploads.from_folder(spark, inbox)
-    strays = uploads.without_sheets([mod_layout.header.sheet, rate_layout.header.sheet], "unrecognised_file")
-    rate_outcomes = load_rate_sheets(uploads.cells, store, rate_layout, uploads.files)
-    # Mods change neither report, so the exports need not wait for them.
-    mod_outcomes, *paths = concurrently(
-        spark,
-        partial(load_mods, uploads.cells, store, mod_layout, uploads.files, strays),
-        *(partial(report.export, store, report_folder) for report in REPORTS),
-    )
+    with scratch_scope() as scope:
+        uploads = Uploads.from_folder(spark, inbox)
+        strays = uploads.without_sheets([mod_layout.header.sheet, rate_layout.header.sheet], UNRECOGNISED)
+        rate_outcomes = scope.keep(load_rate_sheets(uploads.cells, store, rate_layout, uploads.files))
+        # Mods change neither report, so the exports need not wait for them.
+        mod_outcomes, *paths = concurrently(
+            spark,
+            lambda: scope.keep(load_mods(uploads.cells, store, mod_layout, uploads.files, strays)),
+            *(partial(report.export, store, report_folder) for report in REPORTS),
+        )
 
     versions = {table: (rows, store.read(table)) for table, rows in before.items()}
     for report in REPORTS:

@@ -1,9 +1,12 @@
 """What the mod load and the rate load have in common: ids, the file register, the archive and the quarantine.
 
-Both loads first reach a verdict per workbook: a table of ``workbook_id``, ``status``, ``stored_file_name`` and
-``first_id``. Only workbooks with status ``loaded`` add rows to the store.
+Both loads first reach a verdict per workbook: a table of ``workbook_id``, ``digest``, ``status``, ``is_repeat``,
+``stored_file_name`` and ``first_id``. A repeat is an upload that an earlier run has loaded with the same id and
+content. It adds no row to any table, which is what makes reruns and replayed stream batches harmless.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,72 +14,64 @@ from sheetledger.functions.text import file_stem
 from sheetledger.operators.joins import lookup
 from sheetledger.operators.ordered import scan_in_order
 from sheetledger.schemas import TABLES, empty_table
-from sheetledger.sources.store import Load, Store
+from sheetledger.sources.files import with_contents
+from sheetledger.sources.scratch import materialize
+from sheetledger.sources.store import Store
 
 LOADED = "loaded"
-# The verdict on an upload that an earlier run has loaded. It adds nothing and is reported as it was then, which is
-# what makes reruns and replayed stream batches harmless. The same content under another id is a duplicate.
-LOADED_BEFORE = "loaded_before"
+ADDS_ROWS = f"status = '{LOADED}' AND NOT is_repeat"
+UPLOAD_KEY = ["workbook_id", "digest"]
 
 
-def earlier_loads(store: Store, log_table: str, files: DataFrame | None) -> DataFrame:
-    """The log of loaded uploads, without those whose file has since been edited: these are no longer the same."""
-    log = store.read(log_table)
+def identify_uploads(cells: DataFrame, files: DataFrame | None, log: DataFrame) -> DataFrame:
+    """Per workbook: a ``digest`` of its bytes or cells, its ``turn`` in line, and whether it ``is_repeat`` in ``log``."""
     if files is None:
-        return log
-    archived = store.read("archived_workbooks").select("workbook_id", "sha256")
-    known = files.select("workbook_id", "sha256").join(archived, "workbook_id", "semi")
-    return log.join(known.join(archived, ["workbook_id", "sha256"], "anti"), "workbook_id", "anti")
+        digest = F.expr("hex(bit_xor(DISTINCT xxhash64(sheet, row_no, col_no, value))) AS digest")
+        uploads = cells.groupBy("workbook_id").agg(digest).withColumn("turn", F.col("workbook_id"))
+    else:
+        uploads = files.selectExpr("workbook_id", "sha256 AS digest", "turn")
+    marked = uploads.join(log.selectExpr(*UPLOAD_KEY, "true AS is_repeat"), UPLOAD_KEY, "left")
+    return materialize(marked.fillna(False, "is_repeat"))
 
 
 def reserve_ids(workbooks: DataFrame, first_free_id: int) -> DataFrame:
-    """Add ``first_id``: each workbook with status ``ok`` gets ``n_ids`` consecutive unused ids, in upload order.
+    """Add ``first_id``: each workbook with status ``ok`` gets ``n_ids`` consecutive unused ids, by its ``turn``.
 
     A row's id is then worked out from its place in the workbook. So only the table of workbooks is ever sorted, and
     a retried task or a restarted load gives every row the same id again.
     """
     first_id = f"IF(status = 'ok', {first_free_id}L + running_n_ids - n_ids, NULL) AS first_id"
-    numbered = scan_in_order(workbooks, ["status"], ["workbook_id"], sums=["n_ids"])
-    return numbered.selectExpr(*workbooks.columns, first_id)
+    numbered = scan_in_order(workbooks, ["status"], ["turn"], sums=["n_ids"])
+    return numbered.selectExpr(*workbooks.columns, first_id).drop("turn")
 
 
-def locate_in_archive(entries: DataFrame, files: DataFrame, load: Load) -> DataFrame:
+def locate_in_archive(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Complete ``entries`` (``workbook_id``, ``file_type_id``, ``stored_file_name``) to rows of the archive's register.
 
-    ``location`` reads ``<folder>#<workbook_id>``: the Parquet folder and the row in it that hold the file's bytes.
-    ``is_new`` is false if the archive has this upload already, and ``location`` then points to that copy.
+    ``location`` names a row of the archive and no folder, so it holds wherever the store is moved or compacted to.
     """
-    key = ["workbook_id", "file_type_id", "sha256"]
-    folder = load.store.load_folder("archived_workbooks", load.number).absolute()
-    return (
-        entries.join(files.selectExpr("workbook_id", "path AS source_path", "sha256"), "workbook_id")
-        .join(load.store.read("archived_workbooks").select(*key, "location"), key, "left")
-        .withColumns(
-            {
-                "file_name": file_stem("stored_file_name"),
-                "is_new": F.isnull("location"),
-                "location": F.coalesce("location", F.concat(F.lit(f"{folder}#"), "workbook_id")),
-            }
-        )
-    )
+    location = F.expr("concat_ws('/', 'archived_workbooks', file_type_id, workbook_id, sha256)")
+    known = entries.join(files.selectExpr("workbook_id", "path AS source_path", "sha256"), "workbook_id")
+    return known.withColumns({"file_name": file_stem("stored_file_name"), "location": location})
 
 
-def archive_rows(register: DataFrame, files: DataFrame) -> DataFrame:
-    """The new rows of ``locate_in_archive`` with their bytes."""
-    return files.select("workbook_id", "content").join(register.where("is_new"), "workbook_id")
+def archive_rows(register: DataFrame, store: Store) -> DataFrame:
+    """The rows of ``locate_in_archive`` that the archive lacks. Their bytes are read last, so they are not shuffled."""
+    new = register.join(store.read("archived_workbooks"), "location", "anti")
+    return with_contents(new.withColumn("path", F.col("source_path")))
 
 
-def file_tables(accepted: DataFrame, file_type_id: int, files: DataFrame | None, load: Load) -> dict[str, DataFrame]:
+def file_tables(accepted: DataFrame, file_type_id: int, files: DataFrame | None, store: Store) -> dict[str, DataFrame]:
     """The ``stored_files`` rows of the loaded workbooks and, if their bytes are at hand, their archive rows."""
     entries = accepted.selectExpr(
         "workbook_id", "first_id AS file_id", f"{file_type_id} AS file_type_id", "stored_file_name"
     )
     if files is None:
         return {"stored_files": entries.withColumns({"file_name": file_stem("stored_file_name"), "path": F.lit(None)})}
-    register = locate_in_archive(entries, files, load)
+    register = locate_in_archive(entries, files)
     return {
         "stored_files": register.withColumnRenamed("location", "path"),
-        "archived_workbooks": archive_rows(register, files),
+        "archived_workbooks": archive_rows(register, store),
     }
 
 
@@ -93,7 +88,7 @@ def quarantine_rows(
     A workbook is judged anew on every run, since the master list may have been put right in between, but it is not
     quarantined twice for the same reason.
     """
-    refused = verdicts.where(f"status NOT IN ('{LOADED}', '{LOADED_BEFORE}')").selectExpr(
+    refused = verdicts.where(f"status != '{LOADED}' AND NOT is_repeat").selectExpr(
         "workbook_id", "status AS reason", f"{file_type_id} AS file_type_id"
     )
     if strays is not None:
@@ -109,7 +104,14 @@ def quarantine_rows(
     return lookup(rows.drop("source_path"), files.selectExpr("workbook_id", "path AS source_path"), "workbook_id")
 
 
-def reported(verdicts: DataFrame, strays: DataFrame | None) -> DataFrame:
-    """The verdicts as the caller gets them, with a row for each stray file."""
-    rows = verdicts.replace(LOADED_BEFORE, LOADED, "status")
-    return rows if strays is None else rows.unionByName(strays, allowMissingColumns=True)
+def outcomes(
+    verdicts: DataFrame, strays: DataFrame | None, log: DataFrame, figures: Sequence[str], replay: bool
+) -> DataFrame:
+    """The verdicts and a row for each stray file, joined to the ``log``, so that only stored rows are ever reported.
+
+    In a ``replay``, a repeat is the very upload that was loaded and is reported as it was then.
+    """
+    if replay:
+        verdicts = verdicts.withColumn("status", F.expr(f"IF(is_repeat, '{LOADED}', status)"))
+    rows = verdicts if strays is None else verdicts.unionByName(strays, allowMissingColumns=True)
+    return rows.join(log.withColumn("status", F.lit(LOADED)), [*UPLOAD_KEY, "status"], "left").fillna(0, list(figures))

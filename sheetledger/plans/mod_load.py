@@ -4,29 +4,34 @@ A load only appends. Every mod adds its own event, items, deliverables and costs
 if absent, so their first version stays.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.extract.companies import resolve_companies
 from sheetledger.extract.mods import LINE_KEY
-from sheetledger.extract.validation import ExtractedMods
+from sheetledger.extract.validation import BLOCK_SIZE, ExtractedMods
 from sheetledger.functions.amounts import stable_sum
 from sheetledger.layout import MOD_LAYOUT, ModLayout
 from sheetledger.operators.joins import first_per_key, lookup
 from sheetledger.plans import intake
-from sheetledger.plans.intake import LOADED, LOADED_BEFORE
-from sheetledger.schemas import MOD_FILE, MOD_KEY, MONEY, TABLES, TASK_KEY, empty_table
+from sheetledger.plans.intake import ADDS_ROWS, LOADED
+from sheetledger.schemas import MOD_FILE, MOD_KEY, TABLES, TASK_KEY, empty_table
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
-from sheetledger.sources.scratch import materialize
-from sheetledger.sources.store import Store
+from sheetledger.sources.scratch import materialize, scratch_scope
+from sheetledger.sources.store import Load, Store
 
 SUBTASK_KEY = ["task_id", "sub_no"]
+FIGURES = ["n_items", "n_deliverables", "stored_cost", "rejected_cost"]
 
 # A mod's ids form a grid with one line per sheet row. In each line the work, travel and expense item of that row
 # take the first three places, and a labor cost takes the place of its company's leftmost staff column after them.
+# Empty blocks of rows and columns are left out, so the grid grows with a mod's lines and not with their positions.
 ITEM_PLACE = "CASE item_type WHEN 'work' THEN 0 WHEN 'travel' THEN 1 ELSE 2 END"
 N_ITEM_PLACES = 3
+GRID = ["first_id", "ids_per_row", "row_blocks", "col_blocks"]
 
 
 def load_mods(
@@ -35,81 +40,134 @@ def load_mods(
     layout: ModLayout = MOD_LAYOUT,
     files: DataFrame | None = None,
     strays: DataFrame | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Validate, price and store all mods in ``cells``, and return each workbook's outcome.
 
-    The outcome has ``status``, ``file_name``, ``n_items``, ``n_deliverables``, ``stored_cost`` and
-    ``rejected_cost``. What is refused goes to the table ``quarantine``. If ``files`` holds the workbooks' bytes, the
-    loaded ones are archived. ``strays`` (``workbook_id``, ``status``) are other files to quarantine and report.
+    The outcome has ``status``, ``file_name``, ``n_items``, ``n_deliverables``, ``stored_cost``, ``rejected_cost``, and
+    a loaded mod's new ``file_id`` and ``event_id``. What is refused goes to the table ``quarantine``. If ``files`` says
+    where the workbooks are, the loaded ones are archived. ``strays`` (``workbook_id``, ``status``) are other files to
+    quarantine and report. A mod that an earlier run has loaded is a ``duplicate_mod``, unless this is a ``replay``
+    of that run.
     """
     store = Store.open(cells.sparkSession, store)
-    load = store.begin_load()
-    mods, first_free_id = concurrently(store.spark, lambda: ExtractedMods.from_cells(cells, layout), load.first_free_id)
-
-    sized = mods.checked().selectExpr("*", f"{N_ITEM_PLACES}L + last_col AS ids_per_row")
-    numbered = intake.reserve_ids(sized.selectExpr("*", "(last_row + 1L) * ids_per_row AS n_ids"), first_free_id)
-    loaded_before = intake.earlier_loads(store, "loaded_mods", files)
-    verdicts = materialize(judge_mods(numbered, store.read("budget_events"), loaded_before))
-
-    accepted = verdicts.where(f"status = '{LOADED}'")
-    tables, lines = {}, empty_table(store.spark, TABLES["mod_lines"])
-    if not accepted.isEmpty():
-        accepted = materialize(_with_task_ids(accepted, store.read("project_tasks")))
-        subtasks = materialize(_merge_subtasks(mods.subtasks, accepted, store.read("project_subtasks")))
-        load.stage(mod_lines=_place_lines(mods, accepted, subtasks, store.read("companies")))
+    with scratch_scope() as scope:
+        load = store.begin_load()
+        batch = _Batch.admit(cells, load, layout, files)
+        load.stage(mod_lines=_place_lines(batch, store.read("companies")), **batch.registers(files, store))
         lines = load.read_staged("mod_lines")
-        tables = intake.file_tables(accepted, MOD_FILE, files, load) | _budget_tables(accepted, subtasks, lines)
-    tables["quarantine"] = intake.quarantine_rows(verdicts, _refused_lines(lines), MOD_FILE, store, files, strays)
-    load.stage(**tables)
-    load.commit()
-    return _outcomes(verdicts, strays, store.read("loaded_mods"))
+        refused = intake.quarantine_rows(batch.verdicts, _refused_lines(lines), MOD_FILE, store, files, strays)
+        load.stage(quarantine=refused, **_budget_tables(batch.accepted, lines))
+        load.commit()
+        log = store.read("loaded_mods").drop("file_name")
+        outcomes = intake.outcomes(batch.verdicts, strays, log, FIGURES, replay).selectExpr(
+            "workbook_id", "status", "stored_file_name AS file_name", *FIGURES, "file_id", "event_id"
+        )
+        return scope.keep(materialize(outcomes))
+
 
+def register_mods(cells: DataFrame, store: Store, layout: ModLayout = MOD_LAYOUT) -> Store:
+    """A fork of ``store`` with only the files, events, tasks and subtasks of ``load_mods``. No hours are priced."""
+    fork = store.fork()
+    with scratch_scope():
+        load = fork.begin_load()
+        batch = _Batch.admit(cells, load, layout, None)
+        unpriced = _tally(batch.accepted, empty_table(fork.spark, TABLES["mod_lines"]))
+        load.stage(loaded_mods=unpriced, **batch.registers(None, fork))
+        load.commit()
+    return fork
 
-def judge_mods(checked: DataFrame, events: DataFrame, loaded_before: DataFrame | None = None) -> DataFrame:
+
+def judge_mods(checked: DataFrame, events: DataFrame, turn: str = "workbook_id") -> DataFrame:
     """Turn the status ``ok`` of checked mods into ``loaded`` or ``duplicate_mod``.
 
-    Of sound mods with the same project, task and mod number, a stored event wins and then the lowest
-    ``workbook_id``. A faulty workbook does not block a sound later one.
+    Of sound mods with the same project, task and mod number, a stored event wins and then the lowest ``turn``. A
+    faulty workbook does not block a sound later one.
     """
-    claims = checked.where("status = 'ok'").select(*MOD_KEY, "workbook_id").union(events.selectExpr(*MOD_KEY, "NULL"))
+    claims = checked.where("status = 'ok'").select(*MOD_KEY, turn)
+    stored = events.join(claims.select(*MOD_KEY).distinct(), MOD_KEY, "semi").selectExpr(*MOD_KEY, "NULL")
     winners = (
-        claims.groupBy(*MOD_KEY)
-        .agg(F.expr("min(workbook_id) AS workbook_id"), F.expr("count(workbook_id) = count(*) AS wins"))
+        claims.union(stored)
+        .groupBy(*MOD_KEY)
+        .agg(F.expr(f"min({turn}) AS {turn}"), F.expr(f"count({turn}) = count(*) AS wins"))
         .where("wins")
-        .select("workbook_id", "wins")
-    )
-    verdicts = checked.join(winners, "workbook_id", "left").withColumn(
-        "status", F.expr(f"CASE WHEN wins THEN '{LOADED}' WHEN status = 'ok' THEN 'duplicate_mod' ELSE status END")
     )
-    if loaded_before is not None:
-        earlier = loaded_before.selectExpr("workbook_id", "file_name AS stored_file_name", "true AS is_rerun")
-        verdicts = verdicts.join(earlier, ["workbook_id", "stored_file_name"], "left").withColumn(
-            "status", F.expr(f"IF(is_rerun, '{LOADED_BEFORE}', status)")
+    status = F.expr(f"CASE WHEN wins THEN '{LOADED}' WHEN status = 'ok' THEN 'duplicate_mod' ELSE status END")
+    judged = lookup(checked, winners.select(turn, "wins"), turn, "left").withColumn("status", status)
+    return judged.select(*checked.columns)
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Mods that are judged and have their place in the task hierarchy, but are not priced yet."""
+
+    mods: ExtractedMods
+    verdicts: DataFrame
+    accepted: DataFrame
+    subtasks: DataFrame
+
+    @classmethod
+    def admit(cls, cells: DataFrame, load: Load, layout: ModLayout, files: DataFrame | None) -> "_Batch":
+        def extract_and_check() -> tuple[ExtractedMods, DataFrame]:
+            extracted = ExtractedMods.from_cells(cells, layout)
+            return extracted, materialize(extracted.checked())
+
+        store = load.store
+        (mods, checked), uploads, first_free_id = concurrently(
+            store.spark,
+            extract_and_check,
+            lambda: intake.identify_uploads(cells, files, store.read("loaded_mods")),
+            load.first_free_id,
+        )
+        sized = (
+            checked.join(uploads, "workbook_id")
+            .selectExpr("*", f"{N_ITEM_PLACES} + {_grid_place('last_col', 'col_blocks')} AS ids_per_row")
+            .selectExpr("*", f"({_grid_place('last_row', 'row_blocks')} + 1) * ids_per_row AS n_ids")
         )
-    return verdicts.select(*checked.columns)
+        numbered = materialize(intake.reserve_ids(sized, first_free_id))
+        verdicts = materialize(judge_mods(numbered, store.read("budget_events"), "first_id"))
+        accepted = materialize(_with_task_ids(verdicts.where(ADDS_ROWS), store.read("project_tasks")))
+        subtasks = materialize(_merge_subtasks(mods.subtasks, accepted, store.read("project_subtasks")))
+        return cls(mods, verdicts, accepted, subtasks)
+
+    def registers(self, files: DataFrame | None, store: Store) -> dict[str, DataFrame]:
+        """The rows to add that need no prices, by table. Staging picks each table's columns from them by name."""
+        mods, new_tasks = self.accepted, self.accepted.where("task_id = first_id")
+        return intake.file_tables(mods, MOD_FILE, files, store) | {
+            "budget_events": mods.selectExpr("*", "first_id AS event_id", "first_id AS file_id", "'mod' AS event_type"),
+            "project_tasks": new_tasks.selectExpr("*", "proj_no AS project_no", "true AS active"),
+            "project_subtasks": self.subtasks.where("is_new").selectExpr("*", "true AS active"),
+        }
+
+
+def _grid_place(position: str, blocks: str) -> str:
+    return f"((array_position({blocks}, {position} div {BLOCK_SIZE}) - 1) * {BLOCK_SIZE} + {position} % {BLOCK_SIZE})"
 
 
 def _with_task_ids(accepted: DataFrame, stored_tasks: DataFrame) -> DataFrame:
     """Add ``task_id``. New ids lie above all stored ones, so the lowest is the stored task or else the first mod's."""
-    candidates = accepted.select(*TASK_KEY, "first_id").union(stored_tasks.select("project_no", "task_no", "task_id"))
+    wanted = accepted.select(*TASK_KEY).distinct()
+    stored = stored_tasks.selectExpr("project_no AS proj_no", "task_no", "task_id").join(wanted, TASK_KEY, "semi")
+    candidates = accepted.select(*TASK_KEY, "first_id").union(stored)
     return lookup(accepted, candidates.groupBy(*TASK_KEY).agg(F.expr("min(first_id) AS task_id")), TASK_KEY)
 
 
 def _merge_subtasks(declared: DataFrame, accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per subtask of the accepted mods' tasks: the stored one, or else the first that a mod declares."""
-    mods = accepted.select("workbook_id", "task_id", "first_id")
+    mods = accepted.select("workbook_id", "task_id", *GRID)
     new = lookup(declared.where("sub_no IS NOT NULL"), mods, "workbook_id").selectExpr(
-        *SUBTASK_KEY, "first_id + row_no AS sub_id", "name", "true AS is_new"
+        *SUBTASK_KEY, f"first_id + {_grid_place('row_no', 'row_blocks')} AS sub_id", "name", "true AS is_new"
     )
     old = lookup(stored, mods.select("task_id").distinct(), "task_id", "semi")
     return first_per_key(new.union(old.selectExpr(*SUBTASK_KEY, "sub_id", "NULL", "false")), SUBTASK_KEY, ["sub_id"])
 
 
-def _place_lines(mods: ExtractedMods, accepted: DataFrame, subtasks: DataFrame, companies: DataFrame) -> DataFrame:
+def _place_lines(batch: _Batch, companies: DataFrame) -> DataFrame:
     """Every item and cost of the accepted mods, with the ids it is stored under or the reason it is refused.
 
     A travel or expense line is an item and a cost in one row. A work item has one row, and one more per company.
     """
+    mods, accepted = batch.mods, batch.accepted
     work = mods.labor.work_items.selectExpr(
         "workbook_id",
         "'work' AS item_type",
@@ -125,34 +183,31 @@ def _place_lines(mods: ExtractedMods, accepted: DataFrame, subtasks: DataFrame,
         .unionByName(work, allowMissingColumns=True)
         .unionByName(labor, allowMissingColumns=True)
     )
-    lines = lookup(lines, accepted.select("workbook_id", "task_id", "first_id", "ids_per_row"), "workbook_id")
-    lines = lookup(lines, subtasks.select(*SUBTASK_KEY, "sub_id"), SUBTASK_KEY, "left")
-    reason = f"""CASE WHEN sub_id IS NULL THEN 'unknown_subtask'
-                      WHEN company IS NULL THEN NULL
-                      WHEN try_cast(cost AS {MONEY}) IS NULL THEN 'bad_amount'
-                      ELSE company_fault END"""
+    lines = lookup(lines, accepted.select("workbook_id", "task_id", *GRID), "workbook_id")
+    lines = lookup(lines, batch.subtasks.select(*SUBTASK_KEY, "sub_id"), SUBTASK_KEY, "left")
+    reason = """CASE WHEN sub_id IS NULL THEN 'unknown_subtask'
+                     WHEN company IS NULL THEN NULL
+                     WHEN cost IS NULL THEN 'bad_amount'
+                     ELSE company_fault END"""
+    row, column = _grid_place("row_no", "row_blocks"), _grid_place("col_no", "col_blocks")
     return (
         resolve_companies(lines, companies)
-        .selectExpr("*", f"{reason} AS reason", "first_id + row_no * ids_per_row AS row_id")
+        .selectExpr("*", f"{reason} AS reason", f"first_id + {row} * ids_per_row AS row_id")
         .selectExpr(
             "*",
             "col_no IS NULL AS is_item",
             "first_id AS event_id",
             f"IF(sub_id IS NULL, NULL, row_id + {ITEM_PLACE}) AS item_id",
             f"""IF(company IS NULL OR reason IS NOT NULL, NULL,
-                   row_id + coalesce({N_ITEM_PLACES - 1}L + col_no, {ITEM_PLACE})) AS cost_id""",
+                   row_id + coalesce({N_ITEM_PLACES - 1} + {column}, {ITEM_PLACE})) AS cost_id""",
         )
     )
 
 
-def _budget_tables(accepted: DataFrame, subtasks: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """The rows to add, by table. Staging picks each table's columns from them by name."""
+def _budget_tables(accepted: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """The rows that the priced lines add, by table."""
     items = lines.where("is_item AND item_id IS NOT NULL").selectExpr("*", "true AS active")
-    new_tasks = accepted.where("task_id = first_id")
     return {
-        "budget_events": accepted.selectExpr("*", "first_id AS event_id", "first_id AS file_id", "'mod' AS event_type"),
-        "project_tasks": new_tasks.selectExpr("*", "proj_no AS project_no", "true AS active"),
-        "project_subtasks": subtasks.where("is_new").selectExpr("*", "true AS active"),
         "project_items": items,
         "deliverables": items.where("deliv_name IS NOT NULL").selectExpr(
             "item_id AS deliv_id", "deliv_name AS name", "active", "item_id", "false AS complete", "item_type"
@@ -166,7 +221,7 @@ def _refused_lines(lines: DataFrame) -> DataFrame:
     """A line without a subtask is refused as a whole, with all its costs added up; other refusals are per company."""
     return (
         lines.where("reason IS NOT NULL")
-        .groupBy(*LINE_KEY, "reason", F.expr("IF(sub_id IS NULL, NULL, company) AS company"))
+        .groupBy(*LINE_KEY, "event_id", "item_id", "reason", F.expr("IF(sub_id IS NULL, NULL, company) AS company"))
         .agg(F.expr("max(name) AS name"), stable_sum("cost").alias("cost"))
     )
 
@@ -178,10 +233,7 @@ def _tally(accepted: DataFrame, lines: DataFrame) -> DataFrame:
         stable_sum("IF(reason IS NULL, cost, 0)").alias("stored_cost"),
         stable_sum("IF(reason IS NULL, 0, cost)").alias("rejected_cost"),
     )
-    names = accepted.selectExpr("workbook_id", "stored_file_name AS file_name")
+    names = accepted.selectExpr(
+        *intake.UPLOAD_KEY, "stored_file_name AS file_name", "first_id AS file_id", "first_id AS event_id"
+    )
     return names.join(totals, "workbook_id", "left").fillna(0)
-
-
-def _outcomes(verdicts: DataFrame, strays: DataFrame | None, tallies: DataFrame) -> DataFrame:
-    outcomes = intake.reported(verdicts, strays).selectExpr("workbook_id", "status", "stored_file_name AS file_name")
-    return outcomes.join(tallies.withColumn("status", F.lit(LOADED)), outcomes.columns, "left").fillna(0)

@@ -6,24 +6,28 @@ from what the load wrote. New rows are named by workbook and sheet row rather th
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetledger.audits.spelling import company_mentions, company_name_suggestions
 from sheetledger.extract.mods import LINE_KEY
 from sheetledger.operators.joins import first_per_key, lookup
 from sheetledger.plans import trial
+from sheetledger.plans.clean_copy import write_clean_copy
 from sheetledger.plans.mod_load import load_mods
 from sheetledger.plans.rate_load import load_rate_sheets
+from sheetledger.plans.recovery import recover_costs, recovery_report
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.schemas import ITEM_KEY, MOD_KEY
+from sheetledger.sources.scratch import ScratchFolder
 from sheetledger.sources.store import Store, read_cells
 
 
 def ingest_mods(spark: SparkSession, folder: str) -> DataFrame:
     """Load all waiting mods and report each workbook's outcome."""
-    return load_mods(read_cells(spark, folder), Store(spark, folder).fork())
+    return load_mods(read_cells(spark, folder), Store(spark, folder).fork()).drop("file_id", "event_id")
 
 
 def ingest_rate_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Load all waiting rate sheets and report each workbook's outcome."""
-    return load_rate_sheets(read_cells(spark, folder), Store(spark, folder).fork())
+    return load_rate_sheets(read_cells(spark, folder), Store(spark, folder).fork()).drop("file_id")
 
 
 def refresh_rate_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +39,7 @@ def refresh_rate_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 def mod_events(spark: SparkSession, folder: str) -> DataFrame:
     """The budget event and the file row that each accepted mod adds."""
-    store = trial.store_with_mods(spark, folder)
+    store = trial.store_with_events(spark, folder)
     return (
         store.read_added("budget_events")
         .join(store.read_added("stored_files"), "file_id")
@@ -46,12 +50,12 @@ def mod_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Every task after the load, and whether the load added it. Of a task entered twice, the first counts."""
-    return _tasks(trial.store_with_mods(spark, folder), Store(spark, folder)).drop("task_id")
+    return _tasks(trial.store_with_events(spark, folder), Store(spark, folder)).drop("task_id")
 
 
 def merge_subtasks(spark: SparkSession, folder: str) -> DataFrame:
     """Every subtask after the load, under its task, and whether the load added it."""
-    store, before = trial.store_with_mods(spark, folder), Store(spark, folder)
+    store, before = trial.store_with_events(spark, folder), Store(spark, folder)
     subtasks = first_per_key(_old_and_new("project_subtasks", store, before), ["task_id", "sub_no"], ["sub_id"])
     tasks = _tasks(store, before).select("task_id", "project_no", "task_no")
     return lookup(subtasks, tasks, "task_id").select("project_no", "task_no", "sub_no", "name", "active", "is_new")
@@ -88,6 +92,19 @@ def mod_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return trial.store_with_mods(spark, folder).read_added("quarantine").select(*LINE_KEY, "company", "reason", "cost")
 
 
+def replay_rejected_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the mods, then recover the costs of misspelt companies under the names suggested for them."""
+    store = trial.store_with_mods(spark, folder).fork()
+    suggestions = company_name_suggestions(company_mentions(read_cells(spark, folder)), store.read("companies"))
+    recover_costs(suggestions.selectExpr("company", "suggested_company_id AS company_id"), store)
+    return recovery_report(store)
+
+
+def deduplicate_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a copy of the store without double entries merges or moves to another parent."""
+    return write_clean_copy(spark, folder, ScratchFolder(spark, "store"))
+
+
 def _old_and_new(table: str, store: Store, before: Store) -> DataFrame:
     old = before.read(table).selectExpr("*", "false AS is_new")
     return old.union(store.read_added(table).selectExpr("*", "true"))

@@ -9,11 +9,11 @@ from sheetledger.functions.text import file_stem
 from sheetledger.layout import RATE_LAYOUT, RateLayout
 from sheetledger.operators.joins import lookup
 from sheetledger.plans import intake
-from sheetledger.plans.intake import LOADED, LOADED_BEFORE
+from sheetledger.plans.intake import ADDS_ROWS, LOADED
 from sheetledger.schemas import RATE_SHEET_FILE
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
-from sheetledger.sources.scratch import materialize
+from sheetledger.sources.scratch import materialize, scratch_scope
 from sheetledger.sources.store import Store
 
 SHEET_KEY = ["company_id", "effect_date"]
@@ -26,44 +26,50 @@ def load_rate_sheets(
     layout: RateLayout = RATE_LAYOUT,
     files: DataFrame | None = None,
     strays: DataFrame | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Append the rates of all acceptable rate sheets in ``cells``, and return each workbook's outcome.
 
-    The outcome has ``status``, ``company_id``, ``effect_date``, ``file_name``, ``n_stored``, ``rate_sum`` and
-    ``n_rejected``. Old and future dates load like any other. What is refused goes to the table ``quarantine``. If
-    ``files`` holds the workbooks' bytes, the loaded ones are archived. ``strays`` (``workbook_id``, ``status``) are
-    other files to quarantine and report.
+    The outcome has ``status``, ``company_id``, ``effect_date``, ``file_name``, ``n_stored``, ``rate_sum``,
+    ``n_rejected``, and a loaded sheet's new ``file_id``. Old and future dates load like any other. What is refused goes
+    to the table ``quarantine``. If ``files`` says where the workbooks are, the loaded ones are archived. ``strays``
+    (``workbook_id``, ``status``) are other files to quarantine and report. A sheet whose rates an earlier run has
+    stored is a ``duplicate_rate_sheet``, unless this is a ``replay`` of that run.
     """
     store = Store.open(cells.sparkSession, store)
-    load = store.begin_load()
-    headers, lines, first_free_id = concurrently(
-        store.spark,
-        lambda: materialize(rate_headers(cells, store.read("companies"), layout)),
-        lambda: materialize(staff_rate_lines(cells, layout)),
-        load.first_free_id,
-    )
-    named = headers.withColumn("file_name", file_stem("stored_file_name"))
-    sheets = intake.reserve_ids(_with_tallies(named, lines), first_free_id)
-    loaded_before = intake.earlier_loads(store, "loaded_rate_sheets", files)
-    verdicts = materialize(_judge_sheets(sheets, store.read("staff_rates"), loaded_before))
+    with scratch_scope() as scope:
+        load = store.begin_load()
+        own_cells = cells.where(F.col("sheet").isin(layout.header.sheet, layout.staff.sheet))
+        headers, lines, uploads, first_free_id = concurrently(
+            store.spark,
+            lambda: materialize(rate_headers(cells, store.read("companies"), layout)),
+            lambda: materialize(staff_rate_lines(cells, layout)),
+            lambda: intake.identify_uploads(own_cells, files, store.read("loaded_rate_sheets")),
+            load.first_free_id,
+        )
+        named = headers.join(uploads, "workbook_id").withColumn("file_name", file_stem("stored_file_name"))
+        sheets = materialize(intake.reserve_ids(_with_tallies(named, lines), first_free_id))
+        verdicts = materialize(_judge_sheets(sheets, store.read("staff_rates")))
 
-    accepted = verdicts.where(f"status = '{LOADED}'")
-    stamped = lookup(lines, accepted.select("workbook_id", "company", *SHEET_KEY, "first_id"), "workbook_id")
-    refused = stamped.where("rate IS NULL").selectExpr(
-        "workbook_id", "row_no", "company", "name", "'bad_amount' AS reason"
-    )
-    load.stage(
-        **intake.file_tables(accepted, RATE_SHEET_FILE, files, load),
-        staff_rates=stamped.where("rate IS NOT NULL").selectExpr(
-            "*", "first_id + row_no AS staff_id", "effect_date AS effective_date", "first_id AS file_id"
-        ),
-        quarantine=intake.quarantine_rows(verdicts, refused, RATE_SHEET_FILE, store, files, strays),
-        loaded_rate_sheets=accepted,
-    )
-    load.commit()
-
-    figures = (f"IF(status = '{LOADED}', {figure}, 0) AS {figure}" for figure in FIGURES)
-    return intake.reported(verdicts, strays).selectExpr("workbook_id", "status", *SHEET_KEY, "file_name", *figures)
+        accepted = verdicts.where(ADDS_ROWS).withColumn("file_id", F.col("first_id"))
+        stamped = lookup(lines, accepted.select("workbook_id", "company", *SHEET_KEY, "file_id"), "workbook_id")
+        refused = stamped.where("rate IS NULL").selectExpr(
+            "workbook_id", "row_no", "company", "name", "'bad_amount' AS reason"
+        )
+        load.stage(
+            **intake.file_tables(accepted, RATE_SHEET_FILE, files, store),
+            staff_rates=stamped.where("rate IS NOT NULL").selectExpr(
+                "*", "file_id + row_no AS staff_id", "effect_date AS effective_date"
+            ),
+            quarantine=intake.quarantine_rows(verdicts, refused, RATE_SHEET_FILE, store, files, strays),
+            loaded_rate_sheets=accepted,
+        )
+        load.commit()
+        log = store.read("loaded_rate_sheets").drop(*SHEET_KEY, "file_name")
+        outcomes = intake.outcomes(verdicts.drop(*FIGURES), strays, log, FIGURES, replay)
+        return scope.keep(
+            materialize(outcomes.select("workbook_id", "status", *SHEET_KEY, "file_name", *FIGURES, "file_id"))
+        )
 
 
 def _with_tallies(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -76,26 +82,22 @@ def _with_tallies(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return headers.join(tallies, "workbook_id", "left").fillna(dict.fromkeys(FIGURES, 0) | {"n_ids": 1})
 
 
-def _judge_sheets(sheets: DataFrame, history: DataFrame, loaded_before: DataFrame) -> DataFrame:
+def _judge_sheets(sheets: DataFrame, history: DataFrame) -> DataFrame:
     """Turn the status ``ok`` into ``loaded`` or ``duplicate_rate_sheet``.
 
     A company and date are taken by stored rates, or else by the first sheet that has a rate. A sheet without any
     rate takes nothing, so it does not block its corrected version.
     """
-    claims = sheets.where("n_stored > 0").select(*SHEET_KEY, "workbook_id")
+    sound = sheets.where("status = 'ok'")
+    stored = history.selectExpr("company_id", "effective_date AS effect_date", "NULL AS first_id")
     holders = (
-        claims.union(history.selectExpr("company_id", "effective_date", "NULL"))
+        sound.where("n_stored > 0")
+        .select(*SHEET_KEY, "first_id")
+        .union(lookup(stored, sound.select(*SHEET_KEY).distinct(), SHEET_KEY, "semi"))
         .groupBy(*SHEET_KEY)
-        .agg(F.expr("min(workbook_id) AS first_with_rates"), F.expr("count(workbook_id) < count(*) AS is_stored"))
+        .agg(F.expr("min(first_id) AS first_with_rates"), F.expr("count(first_id) < count(*) AS is_stored"))
     )
-    earlier = loaded_before.selectExpr("workbook_id", *SHEET_KEY, "true AS is_rerun")
     status = f"""CASE WHEN status != 'ok' THEN status
-                      WHEN is_rerun THEN '{LOADED_BEFORE}'
-                      WHEN is_stored OR first_with_rates < workbook_id THEN 'duplicate_rate_sheet'
+                      WHEN is_stored OR first_with_rates < first_id THEN 'duplicate_rate_sheet'
                       ELSE '{LOADED}' END"""
-    return (
-        lookup(sheets, holders, SHEET_KEY, "left")
-        .join(earlier, ["workbook_id", *SHEET_KEY], "left")
-        .withColumn("status", F.expr(status))
-        .select(*sheets.columns)
-    )
+    return lookup(sheets, holders, SHEET_KEY, "left").withColumn("status", F.expr(status)).select(*sheets.columns)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from sheetledger.plans.mod_load import load_mods
+from sheetledger.plans.mod_load import load_mods, register_mods
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.store import Store, read_cells
 
@@ -12,3 +12,8 @@ def store_with_mods(spark: SparkSession, folder: Location) -> Store:
     store = Store(spark, folder).fork()
     load_mods(read_cells(spark, folder), store)
     return store
+
+
+def store_with_events(spark: SparkSession, folder: Location) -> Store:
+    """Like ``store_with_mods``, but without the items and costs, and so without the work of pricing them."""
+    return register_mods(read_cells(spark, folder), Store(spark, folder))

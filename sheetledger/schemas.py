@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 MONEY = "decimal(18,6)"
+# Wide enough for any hours times any rate, added up over any number of staff columns.
+COST = "decimal(34,6)"
 
 RATE_SHEET_FILE = 1
 MOD_FILE = 2
@@ -39,7 +41,7 @@ STORE_TABLES = {
         "file_id bigint, event_type string"
     ),
     "budget_costs": (
-        f"cost_id bigint, item_type string, item_id bigint, company_id bigint, cost {MONEY}, event_id bigint"
+        f"cost_id bigint, item_type string, item_id bigint, company_id bigint, cost {COST}, event_id bigint"
     ),
 }
 
@@ -51,7 +53,10 @@ TRAIL_TABLES = {
     ),
     "quarantine": (
         "workbook_id bigint, file_type_id int, source_path string, item_type string, row_no int, company string, "
-        "name string, reason string, cost double"
+        "name string, reason string, cost double, event_id bigint, item_id bigint"
+    ),
+    "recovered_costs": (
+        "workbook_id bigint, item_type string, row_no int, company string, cost double, item_id bigint, cost_id bigint"
     ),
     "mod_lines": (
         "workbook_id bigint, item_type string, row_no int, is_item boolean, item_no string, name string, "
@@ -60,12 +65,14 @@ TRAIL_TABLES = {
     ),
     "loaded_mods": (
         "workbook_id bigint, file_name string, n_items bigint, n_deliverables bigint, stored_cost double, "
-        "rejected_cost double"
+        "rejected_cost double, file_id bigint, event_id bigint, digest string"
     ),
     "loaded_rate_sheets": (
         "workbook_id bigint, company_id bigint, effect_date date, file_name string, n_stored bigint, "
-        "rate_sum double, n_rejected bigint"
+        "rate_sum double, n_rejected bigint, file_id bigint, digest string"
     ),
+    "merge_log": "table_name string, item_type string, row_id bigint, action string, target_id bigint",
+    "merged_rows": "table_name string, row_id bigint, row_json string",
 }
 
 TABLES = WORKBOOK_TABLES | STORE_TABLES | TRAIL_TABLES

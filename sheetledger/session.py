@@ -28,12 +28,6 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Parquet packs cells so tightly that, judged by file size alone, far too large a table would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
-    # Most workbooks are a few kilobytes. At Spark's default of 4 MB a task would read only 32 of them.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
-    # Half-assembled lines wait indefinitely for their other cells, so stream state must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

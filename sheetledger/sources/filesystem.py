@@ -1,7 +1,6 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
 import json
-import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -10,23 +9,11 @@ from functools import cached_property
 from os import PathLike
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
-
-logger = logging.getLogger(__name__)
+from pyspark.sql import SparkSession
 
 Location = str | PathLike
 
 
-def input_files(table: DataFrame) -> DataFrame:
-    """``DataFrame.inputFiles`` as a table of ``uri``, instead of a list that Python fetches name by name."""
-    spark, jvm = table.sparkSession, table.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
-    spread = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(uris)).rdd()
-    dataset = spark._jsparkSession.createDataset(spread, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(dataset.toDF(), spark).toDF("uri")
-
-
 class SharedPath:
     """A file or folder, handled through the Hadoop file system client of a Spark session."""
 
@@ -71,19 +58,13 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._client.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._client.getContentSummary(self._path).getLength()
-
-    def warn_if_names_get_lost(self) -> None:
-        """Under a locale without UTF-8, Java leaves local files with accents in their names out of any listing."""
-        encoding = self.spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-        if self._client.getUri().getScheme() == "file" and encoding != "UTF-8":
-            logger.warning("Files in %s with non-ASCII names are skipped. Start Spark with LC_ALL=C.UTF-8.", self)
-
     def make_folder(self) -> None:
         self._client.mkdirs(self._path)
 
+    def delete(self) -> None:
+        """Remove this file or folder. This is only for what the running job has made itself."""
+        self._client.delete(self._path, True)
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename this path. The target must not exist yet."""
         if target.exists():
@@ -105,21 +86,11 @@ class SharedPath:
             self.move_to(self.parent / "_superseded" / version)
         draft.move_to(self)
 
-    def read_text(self) -> str:
-        with closing(self._client.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
     def read_json(self) -> Any:
-        """The value in this file, or None if it is empty because its writer was stopped."""
-        return json.loads(self.read_text() or "null")
+        with closing(self._client.open(self._path)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
 
     def create_json(self, value: Any) -> None:
-        """Write a new file, or raise ``FileExistsError`` if someone else has."""
-        try:
-            stream = self._client.create(self._path, False)
-        except Py4JJavaError as error:
-            if self.exists():
-                raise FileExistsError(str(self)) from error
-            raise
-        with closing(stream):
+        """Write a new file."""
+        with closing(self._client.create(self._path, False)) as stream:
             stream.write(json.dumps(value).encode())

@@ -47,7 +47,7 @@ class ScratchFolder(SharedPath):
             scope.folders.append(self)
 
     def release(self) -> None:
-        self._client.delete(self._path, True)
+        self.delete()
         self._client.cancelDeleteOnExit(self._path)
 
 

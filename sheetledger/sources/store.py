@@ -5,7 +5,7 @@
     <table>.parquet             rows that were put there by hand or by other tools; never written by a load
     <table>/load=<number>/      rows added by one load
     _staging/<name>/<table>/    rows of a load that is not published yet
-    _loads/<number>             written once all tables of a load are staged; names the staging folder
+    _loads/<number>/record      written once all tables of a load are staged; names the staging folder
 
 A load stages all of its tables, records that it has, and then moves them into place one by one. If it stops before
 the record, the store is untouched. If it stops after, the next load first moves the remaining tables. Tables move
@@ -13,12 +13,15 @@ parents first, so a reader never meets a link that leads nowhere.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetledger.schemas import STORE_TABLES, TABLES, TRAIL_TABLES, conform, empty_table
+from sheetledger.operators.joins import lookup
+from sheetledger.schemas import ITEM_KEY, STORE_TABLES, TABLES, TRAIL_TABLES, conform, empty_table
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.scratch import ScratchFolder
@@ -74,7 +77,7 @@ class Store:
         """
         fork = Store.create(self.spark, location or ScratchFolder(self.spark, "store"))
         source = Store(self.spark, self.path.absolute())
-        origin = {table: source._folders(table) for table in STORE_TABLES | TRAIL_TABLES}
+        origin = {table: source._given_folders(table) + source._load_folders(table) for table in TABLES}
         (fork.path / "_origin").create_json(origin)
         return fork
 
@@ -93,12 +96,19 @@ class Store:
                 _write_tables(self.spark, {table: rows}, {table: draft})
 
     def read(self, table: str) -> DataFrame:
-        """The rows that ``table`` has now. Later loads do not change the returned DataFrame."""
-        return self._read(table, self._folders(table))
+        """The rows that ``table`` has now. Later loads do not change the returned DataFrame.
+
+        No file is ever rewritten, so a cost leaves the quarantine by being noted in ``recovered_costs``.
+        """
+        rows = self._read(table, self._given_folders(table) + self._added_folder(table))
+        if table != "quarantine":
+            return rows
+        waiting = lookup(rows, self.read("recovered_costs"), [*ITEM_KEY, "company"], "anti")
+        return waiting.select(*rows.columns)
 
     def read_added(self, table: str) -> DataFrame:
         """Only the rows that loads have added at this location."""
-        return self._read(table, self._load_folders(table))
+        return self._read(table, self._added_folder(table))
 
     def begin_load(self) -> "Load":
         """Start the next load, after finishing one that was stopped half way."""
@@ -129,9 +139,12 @@ class Store:
         return self.path / table / f"load={number}"
 
     def _last_load(self) -> tuple[int, dict | None]:
-        log = self.path / "_loads"
-        number = max((int(name) for name in log.names() if name.isdigit()), default=0)
-        return number, (log / str(number)).read_json() if number else None
+        """Loads are numbered without gaps, so the last is found by bisection and the log is never listed."""
+        log, beyond = self.path / "_loads", 1
+        while (log / str(beyond)).exists():
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda number: not (log / str(number)).exists())
+        return number, (log / str(number) / "record").read_json() if number else None
 
     @cached_property
     def _origin(self) -> dict[str, list[str]]:
@@ -141,14 +154,17 @@ class Store:
     def _load_folders(self, table: str) -> list[str]:
         return [f"{self.path}/{table}/{name}" for name in (self.path / table).names() if name.startswith("load=")]
 
-    def _folders(self, table: str) -> list[str]:
+    def _added_folder(self, table: str) -> list[str]:
+        return [f"{self.path}/{table}"] if (self.path / table).exists() else []
+
+    def _given_folders(self, table: str) -> list[str]:
         given = self.path / f"{table}.parquet"
-        return self._origin.get(table, []) + ([str(given)] if given.exists() else []) + self._load_folders(table)
+        return self._origin.get(table, []) + ([str(given)] if given.exists() else [])
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, TABLES[table])
-        return self.spark.read.schema(TABLES[table]).parquet(*folders)
+        return self.spark.read.schema(TABLES[table]).parquet(*folders, recursiveFileLookup=True)
 
 
 class Load:
@@ -184,12 +200,18 @@ class Load:
         return self.store.spark.read.schema(TABLES[table]).parquet(str(self._staging / table))
 
     def commit(self) -> None:
-        """Publish everything staged."""
+        """Publish everything staged.
+
+        The record is complete before its folder takes the load's number. No file system renames a folder over one
+        that holds a file, so of two loads that try at once, exactly one then finds its own record there.
+        """
         record = {"staging": self._staging.name, "first_free_id": self._id_floor}
-        try:
-            (self.store.path / "_loads" / str(self.number)).create_json(record)
-        except FileExistsError as error:
-            raise ConcurrentLoadError(f"load {self.number} of {self.store.path} was made by another job") from error
+        draft, entry = self._staging / f"_{self._staging.name}", self.store.path / "_loads" / str(self.number)
+        (draft / "record").create_json(record)
+        with suppress(FileExistsError):
+            draft.move_to(entry)
+        if (entry / "record").read_json() != record:
+            raise ConcurrentLoadError(f"load {self.number} of {self.store.path} was made by another job")
         self.store.finish_stopped_load()
 
 

@@ -1,11 +1,12 @@
 """Scan a folder of Excel workbooks into a table of cells.
 
-A file named ``<number>__<anything>.xlsx`` has that upload number as its ``workbook_id``; where two workbooks compete,
-the lower number wins. Any other file gets an id from its path and bytes, at or above 2^62. As everywhere in
-Spark, files and folders whose names start with ``_`` or ``.`` are hidden, which lets a sender upload under such a
-name and rename the file when it is complete.
+Every file in the folder counts, whatever its name, except that a sender can upload to ``<name>.part`` and rename the
+file when it is complete. A file named ``<number>__<anything>`` has that upload number as its ``workbook_id``. Any
+other file gets an id from its path, at or above 2^62. Where two workbooks compete, numbered files come first, by their
+number, and then the others by the second in which they were last modified, and then by path.
 """
 
+import hashlib
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,100 +19,93 @@ from pyspark.sql import functions as F
 
 from sheetledger.functions.cells import is_filled
 from sheetledger.schemas import TABLES
-from sheetledger.session import concurrently
 from sheetledger.sources import xlsx
-from sheetledger.sources.filesystem import Location, SharedPath, input_files
+from sheetledger.sources.files import FileClient, list_files, spread
+from sheetledger.sources.filesystem import Location
 from sheetledger.sources.scratch import ScratchFolder, materialize
 
-FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xXmM]", "recursiveFileLookup": "true"}
-SCAN_SCHEMA = f"{TABLES['sheet_cells']}, status string"
 UNREADABLE = "unreadable_file"
+FIRST_UNNUMBERED = 1 << 62
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def file_contents(binary_files: DataFrame) -> DataFrame:
-    """``path`` and ``content`` from a batch or stream read with Spark's ``binaryFile`` source."""
-    return binary_files.select(_readable_path("_metadata.file_path"), "content")
+def identify_files(listing: DataFrame, numbered: bool = True) -> DataFrame:
+    """``workbook_id``, ``path`` and ``turn``, which orders competing workbooks, for the files of ``list_files``.
 
-
-def read_workbook_folder(spark: SparkSession, folder: Location) -> DataFrame:
-    """Every ``.xlsx`` and ``.xlsm`` file at any depth below ``folder``, as ``pack_files`` returns them."""
-    SharedPath(spark, folder).warn_if_names_get_lost()
-    files = spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(str(folder))
-    return pack_files(file_contents(files), input_files(files))
-
-
-def pack_files(contents: DataFrame, listing: DataFrame) -> DataFrame:
-    """Pack the listed files (``uri``) into a scratch table of ``workbook_id``, ``path``, ``sha256`` and ``content``.
-
-    Each small file is then read once, and the bytes that get archived are sure to be those that were decoded. Spark's
-    file sources skip empty files silently, so a listed file that ``contents`` lacks is added as empty. If several
-    files claim one upload number, the first by path keeps it and the others count as unnumbered.
+    If several files claim one upload number, the first by path keeps it and the others count as unnumbered. Unless
+    ``numbered``, no name is read as a number.
     """
-    upload_number = r"try_cast(regexp_extract(path, r'/(-?[0-9]+)__[^/]*\z') AS bigint)"
-    unnumbered = "shiftleft(1L, 62) + shiftrightunsigned(xxhash64(path, sha256), 2)"
-    paths = listing.select(_readable_path("uri"))
-    empty = paths.join(contents.select("path"), "path", "anti").withColumn("content", F.lit(b""))
-    hashed = empty.union(contents).selectExpr("path", "sha2(content, 256) AS sha256", "content")
-    contested = (
-        paths.groupBy(F.expr(f"{upload_number} AS workbook_id"))
-        .agg(F.expr("min(path) AS first_path"), F.expr("count(*) AS n_files"))
-        .where("workbook_id IS NOT NULL AND n_files > 1")
-    )
-    packed, all_distinct = concurrently(
-        listing.sparkSession,
-        lambda: materialize(hashed.selectExpr(f"coalesce({upload_number}, {unnumbered}) AS workbook_id", "*")),
-        contested.isEmpty,
-    )
-    if all_distinct:
-        return packed
-    return packed.join(materialize(contested), "workbook_id", "left").selectExpr(
-        f"IF(path != first_path, {unnumbered}, workbook_id) AS workbook_id", *hashed.columns
+    claim = r"try_cast(regexp_extract(path, r'/(-?[0-9]+)__[^/]*\z') AS bigint)" if numbered else "bigint(NULL)"
+    is_first = "path = min(path) OVER (PARTITION BY coalesce(string(claim), path))"
+    return (
+        listing.selectExpr("path", "modified_ns", f"{claim} AS claim")
+        .selectExpr("path", "modified_ns", f"IF({is_first}, claim, NULL) AS number")
+        .selectExpr(
+            f"coalesce(number, {FIRST_UNNUMBERED}L + shiftrightunsigned(xxhash64(path), 2)) AS workbook_id",
+            "path",
+            "(number IS NULL AS unnumbered, coalesce(number, modified_ns - pmod(modified_ns, 1000000000)) AS at, path)"
+            " AS turn",
+        )
     )
 
 
-def _readable_path(uri: str) -> Column:
-    """One spelling of a file's URI, without percent escapes."""
-    return F.expr(f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^/]*):///', '$1:/') AS path")
-
-
 def decode_workbooks(files: DataFrame, batch_cells: int = 100_000) -> DataFrame:
-    """One row per non-blank cell of every file, with status ``ok``; ``files`` has ``workbook_id`` and ``content``.
+    """One row per non-blank cell of every file, with status ``ok``.
 
-    A file that cannot be decoded in full gives a single row with status ``unreadable_file`` and never fails the job.
-    A task holds about ``batch_cells`` cells at a time, however large a workbook is.
+    ``files`` has ``workbook_id``, and the ``content`` or else the ``path`` to read it from. A file that cannot be
+    decoded in full gives a single row with status ``unreadable_file`` and never fails the job. A task holds about
+    ``batch_cells`` cells at a time, however large a workbook is.
     """
+    return _without_checksums(_decode(files, batch_cells))
+
+
+def _decode(files: DataFrame, batch_cells: int = 100_000) -> DataFrame:
+    """``decode_workbooks``, and for each file a row with the status ``checksum`` and its SHA-256 as the value."""
     types = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string()]
     names = ["workbook_id", "sheet", "row_no", "col_no", "value"]
 
-    def all_or_nothing(workbook_id: int, content: bytes | None) -> Iterable[tuple]:
-        cells = xlsx.read_cells(content or b"")
+    def all_or_nothing(workbook_id: int, content: bytes) -> Iterable[tuple]:
+        checksum = (workbook_id, None, None, None, hashlib.sha256(content).hexdigest())
+        cells = xlsx.read_cells(content)
         try:
             head = list(islice(cells, batch_cells))
             deque(cells, maxlen=0)
         except MemoryError:
             raise
         except Exception:
-            return [(workbook_id, None, None, None, None)]
+            return [checksum, (workbook_id, None, None, None, None)]
         # A workbook too large to hold has now been checked to its end, and is read a second time to be passed on.
-        return ((workbook_id, *cell) for cell in (head if len(head) < batch_cells else xlsx.read_cells(content)))
+        cells = head if len(head) < batch_cells else xlsx.read_cells(content)
+        return chain([checksum], ((workbook_id, *cell) for cell in cells))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = FileClient()
+
+        def fetch(source: str | bytes | None) -> bytes:
+            try:
+                return client.read(source) if isinstance(source, str) else source or b""
+            except (FileNotFoundError, PermissionError):
+                return b""
+
         rows = chain.from_iterable(
-            all_or_nothing(workbook_id.as_py(), content.as_py())
+            all_or_nothing(workbook_id.as_py(), fetch(source.as_py()))
             for batch in batches
-            for workbook_id, content in zip(*batch.columns)
+            for workbook_id, source in zip(*batch.columns)
         )
         while chunk := list(islice(rows, batch_cells)):
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*chunk), types)], names)
 
+    if "content" in files.columns:
+        sources = files.select("workbook_id", "content")
+    else:
+        sources = spread(files.select("workbook_id", "path"))
+    status = f"CASE WHEN sheet IS NOT NULL THEN 'ok' WHEN value IS NULL THEN '{UNREADABLE}' ELSE 'checksum' END"
     return (
-        files.select("workbook_id", "content")
-        .mapInArrow(decode, TABLES["sheet_cells"])
+        sources.mapInArrow(decode, TABLES["sheet_cells"])
         .where(F.col("sheet").isNull() | is_filled())
-        .selectExpr("*", f"IF(sheet IS NULL, '{UNREADABLE}', 'ok') AS status")
+        .withColumn("status", F.expr(status))
     )
 
 
@@ -122,24 +116,30 @@ def write_cells(scan: DataFrame, table: Location) -> DataFrame:
     other cells. Partitioning by sheet would do less and make a folder for every tab name that a sender invents.
     """
     scan.sortWithinPartitions("sheet", "col_no", "row_no", "workbook_id").write.parquet(str(table))
-    return scan.sparkSession.read.schema(SCAN_SCHEMA).parquet(str(table))
+    return scan.sparkSession.read.schema(scan.schema).parquet(str(table))
 
 
 @dataclass(frozen=True)
 class Uploads:
-    """Workbook files, as ``pack_files`` returns them, together with their decoded cells."""
+    """Workbook files, as ``identify_files`` returns them and with their ``sha256``, and their decoded cells.
+
+    The bytes stay where they are. Only the files that get archived are read a second time.
+    """
 
     files: DataFrame
     scan: DataFrame
 
     @classmethod
-    def decode(cls, files: DataFrame) -> "Uploads":
-        """Decode packed files once, into scratch space."""
-        return cls(files, write_cells(decode_workbooks(files), ScratchFolder(files.sparkSession, "scan") / "cells"))
+    def from_listing(cls, listing: DataFrame, numbered: bool = True) -> "Uploads":
+        """Decode the listed files once, into scratch space."""
+        files = materialize(identify_files(listing, numbered))
+        decoded = write_cells(_decode(files), ScratchFolder(files.sparkSession, "scan") / "cells")
+        checksums = decoded.where("status = 'checksum'").selectExpr("workbook_id", "value AS sha256")
+        return cls(materialize(files.join(checksums, "workbook_id")), _without_checksums(decoded))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: Location) -> "Uploads":
-        return cls.decode(read_workbook_folder(spark, folder))
+    def from_folder(cls, spark: SparkSession, folder: Location, numbered: bool = True) -> "Uploads":
+        return cls.from_listing(list_files(spark, folder), numbered)
 
     @property
     def cells(self) -> DataFrame:
@@ -165,9 +165,13 @@ def scan_workbooks(
 
     With ``sheets``, only the cells of those sheets are kept.
     """
-    scan = decode_workbooks(read_workbook_folder(spark, folder))
+    scan = decode_workbooks(identify_files(list_files(spark, folder)))
     return write_cells(scan if sheets is None else scan.where(_unreadable_or_on(sheets)), cell_table)
 
 
+def _without_checksums(decoded: DataFrame) -> DataFrame:
+    return decoded.where("status != 'checksum'")
+
+
 def _unreadable_or_on(sheets: Sequence[str]) -> Column:
     return F.col("sheet").isNull() | F.col("sheet").isin(*sheets)

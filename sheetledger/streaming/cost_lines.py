@@ -1,37 +1,60 @@
 """Assemble travel and expense lines from single cells that come out of order, late or twice."""
 
+import json
+from collections.abc import Iterator
 from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sheetledger.extract.mods import LINE_FIELDS, LINE_KEY, parse_cost_lines
 from sheetledger.layout import MOD_LAYOUT, ModLayout
-from sheetledger.operators.sheets import block_cells, pivot_cells
+from sheetledger.operators.sheets import block_cells
 from sheetledger.streaming.batch_table import BatchTable
 from sheetledger.streaming.job import StreamJob
 
 LINE_SCHEMA = (
     "workbook_id bigint, item_type string, row_no int, item_no string, company string, name string, cost double"
 )
+ROWS_PER_STATE = 63
 
 
 class CostLines(StreamJob):
-    """Half-assembled lines wait in the stream's state, keyed by sheet row, and complete ones go to ``table``.
+    """Half-assembled lines wait in the stream's state, and complete ones go to ``table``.
 
-    Repeated cells are dropped first. The cell that completes a line is then the last that ever updates it, so each
-    line is written exactly once.
+    There is one state for every ``ROWS_PER_STATE`` rows of a sheet. Once a line is written, its texts leave the state
+    and a single bit remains, which makes later copies of its cells count for nothing.
     """
 
-    output_mode = "update"
-
     @cached_property
     def table(self) -> BatchTable:
         return BatchTable(self.path / "cost_lines", LINE_SCHEMA)
 
     def start(self, cells: DataFrame, every: str | None = None, layout: ModLayout = MOD_LAYOUT) -> StreamingQuery:
-        fields = block_cells(cells, layout.cost_blocks, "item_type").dropDuplicates([*LINE_KEY, "field"])
-        texts = pivot_cells(fields, LINE_KEY, {field: f"field = '{field}'" for field in LINE_FIELDS})
+        def assemble(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            done, saved = state.getOption or (0, "[]")
+            waiting, complete = dict(json.loads(saved)), []
+            for batch in batches:
+                for row_no, field, value in zip(batch["row_no"].tolist(), batch["field"], batch["value"]):
+                    mark = 1 << row_no % ROWS_PER_STATE
+                    if not done & mark:
+                        waiting.setdefault(row_no, {})[field] = value
+                        if len(waiting[row_no]) == len(LINE_FIELDS):
+                            done |= mark
+                            complete.append((*key[:2], row_no, *map(waiting.pop(row_no).get, LINE_FIELDS)))
+            state.update((done, json.dumps(list(waiting.items()))))
+            if complete:
+                yield pd.DataFrame(complete, columns=[*LINE_KEY, *LINE_FIELDS])
+
+        lines = "workbook_id bigint, item_type string, row_no int" + "".join(f", {name} string" for name in LINE_FIELDS)
+        texts = (
+            block_cells(cells, layout.cost_blocks, "item_type")
+            .selectExpr("*", f"row_no div {ROWS_PER_STATE} AS stretch")
+            .groupBy("workbook_id", "item_type", "stretch")
+            .applyInPandasWithState(assemble, lines, "done bigint, waiting string", "append", GroupStateTimeout.NoTimeout)
+        )
         return self._start(parse_cost_lines(texts), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

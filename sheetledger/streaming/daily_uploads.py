@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetledger.functions.dates import utc_day
-from sheetledger.operators.joins import first_per_key, lookup
+from sheetledger.operators.joins import first_per_key
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.scratch import materialize
-from sheetledger.streaming.batch_table import BatchTable
-from sheetledger.streaming.job import StreamJob
+from sheetledger.streaming.batch_table import KeyedTable
+from sheetledger.streaming.job import N_BUCKETS, StreamJob
 
 FIGURES = ["n_files", "n_bytes", "n_empty", "n_resent"]
 
@@ -22,11 +22,12 @@ class DailyUploads(StreamJob):
     remembered by SHA-256. Should a lower id turn up later, the former original's day is corrected.
     """
 
-    def __init__(self, spark: SparkSession, location: Location):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: Location, n_buckets: int = N_BUCKETS):
+        super().__init__(spark, location, n_buckets)
         figures = ", ".join(f"{figure} bigint" for figure in FIGURES)
-        self.days = BatchTable(self.path / "days", f"upload_day date, {figures}", _add_up)
-        self._originals = BatchTable(self.path / "originals", "digest binary, workbook_id bigint, upload_day date")
+        originals = "digest binary, workbook_id bigint, upload_day date"
+        self.days = KeyedTable(self.path / "days", f"upload_day date, {figures}", ["upload_day"], n_buckets=1)
+        self._originals = KeyedTable(self.path / "originals", originals, ["digest"], n_buckets)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         measured = files.withColumn("upload_day", utc_day("received_at")).selectExpr(
@@ -36,12 +37,11 @@ class DailyUploads(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         files = self._detach(batch)
-        firsts = first_per_key(files.where("size > 0").drop("size"), ["digest"], ["workbook_id"])
-        known = self._originals.read(before=batch_id).toDF("digest", "former_id", "former_day")
+        known = self._originals.read(batch_id, self._originals.buckets_of(files))
         originals = materialize(
-            first_per_key(lookup(firsts, known, "digest", "left"), ["digest"], ["former_id"]).where(
-                "former_id IS NULL OR workbook_id < former_id"
-            )
+            _originals(files.where("size > 0").drop("size"))
+            .join(known.toDF("digest", "former_id", "former_day"), "digest", "left")
+            .where("former_id IS NULL OR workbook_id < former_id")
         )
         changes = (
             files.selectExpr("upload_day", "1", "size", "int(size = 0)", "int(size > 0)")
@@ -50,9 +50,15 @@ class DailyUploads(StreamJob):
             .toDF("upload_day", *FIGURES)
         )
         concurrently(
-            self.spark, lambda: self.days.write(batch_id, changes), lambda: self._originals.write(batch_id, originals)
+            self.spark,
+            lambda: self.days.upsert(batch_id, changes, _add_up),
+            lambda: self._originals.upsert(batch_id, originals, _originals),
         )
 
 
+def _originals(files: DataFrame) -> DataFrame:
+    return first_per_key(files, ["digest"], ["workbook_id"])
+
+
 def _add_up(changes: DataFrame) -> DataFrame:
     return changes.groupBy("upload_day").agg(*(F.sum(figure).alias(figure) for figure in FIGURES))

@@ -1,10 +1,10 @@
 """Load workbooks continuously as they land in a folder, each exactly once across restarts.
 
-The loads recognise an upload that they have loaded before, so a batch that is replayed after a failure at any point
-adds no row twice and reports the same outcomes.
+Spark's file source would pass over some names, so the stream's own source only sets the beat, and each batch lists the
+inbox in tasks. It saves which files are new before it loads them. The loads recognise an upload that they have loaded
+before, so a batch that is replayed after a failure at any point adds no row twice and reports the same outcomes.
 """
 
-import json
 from abc import abstractmethod
 from contextlib import suppress
 
@@ -15,18 +15,23 @@ from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
 from sheetledger.plans.inbox import load_mod_uploads, load_rate_uploads
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.schemas import TABLES
+from sheetledger.sources.files import LISTING_SCHEMA, list_files
 from sheetledger.sources.filesystem import Location, SharedPath
+from sheetledger.sources.scratch import materialize
 from sheetledger.sources.store import ConcurrentLoadError, Store
-from sheetledger.sources.workbooks import FOLDER_OPTIONS, Uploads, file_contents, pack_files
-from sheetledger.streaming.batch_table import BatchTable
-from sheetledger.streaming.job import StreamJob, file_stream
+from sheetledger.sources.workbooks import Uploads
+from sheetledger.streaming.batch_table import BatchTable, KeyedTable
+from sheetledger.streaming.job import StreamJob
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MAX_ATTEMPTS = 10
 
 
 class InboxStream(StreamJob):
-    """Loads each batch of arriving files into ``store``, and saves every file's outcome and path in ``outcomes``."""
+    """Loads each batch of arriving files into ``store``, and saves every file's outcome and path in ``outcomes``.
+
+    A file that is overwritten arrives anew. Only the files still in the inbox are remembered, so clearing out those
+    that have their outcome keeps batches cheap.
+    """
 
     outcome_schema: str
 
@@ -35,44 +40,33 @@ class InboxStream(StreamJob):
         self.inbox = SharedPath(spark, inbox)
         self.store = Store.open(spark, store)
         self.outcomes = BatchTable(self.path / "outcomes", f"{self.outcome_schema}, status string, path string")
+        self._seen = KeyedTable(self.path / "seen", f"{LISTING_SCHEMA}, arrived_in bigint", ["path"], n_buckets=1)
 
     @abstractmethod
-    def load(self, uploads: Uploads) -> DataFrame:
-        """Load one batch and return an outcome per file."""
+    def load(self, uploads: Uploads, replay: bool) -> DataFrame:
+        """Load one batch and return an outcome per file. In a ``replay``, an earlier attempt may have loaded it."""
 
-    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        self.inbox.warn_if_names_get_lost()
-        reader = file_stream(self.spark, BINARY_FILE_SCHEMA, files_per_batch).options(**FOLDER_OPTIONS)
-        return self._start(file_contents(reader.format("binaryFile").load(str(self.inbox))), every)
+    def start(self, every: str | None = None) -> StreamingQuery:
+        return self._start(self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = pack_files(self._detach(batch), self._listing(batch_id))
-        outcomes = self._load_in_turn(Uploads.decode(files))
-        self.outcomes.write(batch_id, outcomes.join(files.select("workbook_id", "path"), "workbook_id"))
-
-    def _load_in_turn(self, uploads: Uploads) -> DataFrame:
+        is_new, replay = f"arrived_in = {batch_id}", self._seen.has_batch(batch_id)
+        if not replay:
+            listing = list_files(self.spark, self.inbox)
+            present = materialize(listing.join(self._seen.read(), listing.columns, "left").fillna(batch_id))
+            if present.where(is_new).isEmpty():
+                return
+            self._seen.replace(batch_id, [0], present)
+        uploads = Uploads.from_listing(self._seen.read().where(is_new))
+        files = uploads.files.selectExpr("workbook_id", "path", "sha256 AS digest")
+        self.outcomes.write(batch_id, self._load_in_turn(uploads, replay).join(files, "workbook_id"))
+
+    def _load_in_turn(self, uploads: Uploads, replay: bool) -> DataFrame:
         """Several inboxes may feed one store. One that is overtaken has published nothing, and starts over."""
         for _ in range(MAX_ATTEMPTS - 1):
             with suppress(ConcurrentLoadError):
-                return self.load(uploads)
-        return self.load(uploads)
-
-    def _listing(self, batch_id: int) -> DataFrame:
-        """The files of a batch as the stream's progress lists them. An empty file has no row in the batch itself.
-
-        The file source numbers its listings by itself, and after a stop one batch may cover several of them.
-        """
-        first, last = self._last_listing(batch_id - 1) + 1, self._last_listing(batch_id)
-        log = self.progress / "sources" / "0"
-        names = (f"{number}{suffix}" for number in range(first, last + 1) for suffix in ("", ".compact"))
-        entries = [str(log / name) for name in names if (log / name).exists()]
-        listed = self.spark.read.schema("path string, batchId bigint").json(entries)
-        return listed.where(f"batchId >= {first}").selectExpr("path AS uri").distinct()
-
-    def _last_listing(self, batch_id: int) -> int:
-        if batch_id < 0:
-            return -1
-        return json.loads((self.progress / "offsets" / str(batch_id)).read_text().splitlines()[-1])["logOffset"]
+                return self.load(uploads, replay)
+        return self.load(uploads, replay)
 
 
 class ModInbox(InboxStream):
@@ -91,8 +85,8 @@ class ModInbox(InboxStream):
         super().__init__(spark, location, inbox, store)
         self.layout = layout
 
-    def load(self, uploads: Uploads) -> DataFrame:
-        return load_mod_uploads(uploads, self.store, self.layout)
+    def load(self, uploads: Uploads, replay: bool) -> DataFrame:
+        return load_mod_uploads(uploads, self.store, self.layout, replay)
 
 
 class RateInbox(InboxStream):
@@ -113,7 +107,9 @@ class RateInbox(InboxStream):
         self.report_folder = report_folder
         self.layout = layout
 
-    def load(self, uploads: Uploads) -> DataFrame:
-        outcomes = load_rate_uploads(uploads, self.store, self.layout)
-        RATE_SHEET.export(self.store, self.report_folder)
+    def load(self, uploads: Uploads, replay: bool) -> DataFrame:
+        outcomes = load_rate_uploads(uploads, self.store, self.layout, replay)
+        exported = (SharedPath(self.spark, self.report_folder) / RATE_SHEET.name).exists()
+        if not (exported and outcomes.where("n_stored > 0").isEmpty()):
+            RATE_SHEET.export(self.store, self.report_folder)
         return outcomes

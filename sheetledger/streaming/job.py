@@ -3,35 +3,36 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from sheetledger.schemas import TABLES
+from sheetledger.session import changed_settings
 from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.scratch import materialize, scratch_scope
 
-
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark ignores a file whose time stamp is a week older than the newest, as that of a copy may be.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Half-assembled lines wait indefinitely for their other cells, so stream state must not live on the heap.
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+N_BUCKETS = 16
 
 
 def table_stream(spark: SparkSession, folder: Location, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``table`` as they arrive in ``folder`` as Parquet files."""
-    return file_stream(spark, TABLES[table], files_per_batch).parquet(str(folder))
+    # By default Spark ignores a file whose time stamp is a week older than the newest, as that of a copy may be.
+    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
 class StreamJob(ABC):
     """A stream that keeps its progress and its tables in one folder. Started again there, it carries on.
 
     Each job's ``start`` takes ``every``, an interval such as ``"5 minutes"``. Without it the job works off what has
-    arrived and stops.
+    arrived and stops. A job that keeps rows by key cuts them into ``n_buckets``, as given when it first ran.
     """
 
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, location: Location):
+    def __init__(self, spark: SparkSession, location: Location, n_buckets: int = N_BUCKETS):
         self.spark = spark
+        self.n_buckets = n_buckets
         self.path = SharedPath(spark, location)
         self.progress = self.path / "progress"
 
@@ -44,13 +45,15 @@ class StreamJob(ABC):
             with scratch_scope():
                 self.process(batch, batch_id)
 
-        return (
-            stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(process_and_tidy)
-            .option("checkpointLocation", str(self.progress))
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
-        )
+        session = stream.sparkSession
+        chosen = session.conf.get(STATE_STORE)
+        with changed_settings(session, {STATE_STORE: STATE_ON_DISK if "HDFSBacked" in chosen else chosen}):
+            return (
+                stream.writeStream.foreachBatch(process_and_tidy)
+                .option("checkpointLocation", str(self.progress))
+                .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+                .start()
+            )
 
     def _detach(self, batch: DataFrame) -> DataFrame:
         """Read a batch once, and go on in the job's own session: the stream's may have adaptive execution off."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetledger.reports.current_rates import latest_rates
 from sheetledger.schemas import TABLES
-from sheetledger.streaming.batch_table import BatchTable
+from sheetledger.streaming.batch_table import KeyedTable
 from sheetledger.streaming.job import StreamJob
 
 
@@ -18,11 +18,11 @@ class LatestRates(StreamJob):
     """
 
     @cached_property
-    def table(self) -> BatchTable:
-        return BatchTable(self.path / "latest_rates", TABLES["staff_rates"], merge=latest_rates)
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.path / "latest_rates", TABLES["staff_rates"], ["name"], self.n_buckets)
 
     def start(self, rates: DataFrame, every: str | None = None) -> StreamingQuery:
         return self._start(rates, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch_id, self._detach(batch))
+        self.table.upsert(batch_id, self._detach(batch), latest_rates)

@@ -8,8 +8,8 @@ from sheetledger.operators.joins import lookup
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.scratch import materialize
-from sheetledger.streaming.batch_table import BatchTable
-from sheetledger.streaming.job import StreamJob
+from sheetledger.streaming.batch_table import KeyedTable
+from sheetledger.streaming.job import N_BUCKETS, StreamJob
 
 AMOUNTS = "item_type string, n_costs bigint, cost decimal(38,6)"
 
@@ -18,14 +18,15 @@ class ProjectTotals(StreamJob):
     """``totals`` per project and item type. A cost counts from the batch in which both it and its event are there.
 
     A join of the two streams would have to keep every cost for ever, and all costs of one event in one partition.
-    Here costs are summed per event first, and only the sums that came before their event are kept.
+    Here costs are summed per event first, and such a sum is kept only until its event comes.
     """
 
-    def __init__(self, spark: SparkSession, location: Location):
-        super().__init__(spark, location)
-        self.totals = BatchTable(self.path / "totals", f"proj_no string, {AMOUNTS}, last_start_date date", _add_up)
-        self._events = BatchTable(self.path / "events", "event_id bigint, proj_no string, start_date date")
-        self._early_costs = BatchTable(self.path / "early_costs", f"event_id bigint, {AMOUNTS}")
+    def __init__(self, spark: SparkSession, location: Location, n_buckets: int = N_BUCKETS):
+        super().__init__(spark, location, n_buckets)
+        totals, events = f"proj_no string, {AMOUNTS}, last_start_date date", "proj_no string, start_date date"
+        self.totals = KeyedTable(self.path / "totals", totals, ["proj_no"], n_buckets)
+        self.waiting = KeyedTable(self.path / "waiting", f"event_id bigint, {AMOUNTS}", ["event_id"], n_buckets)
+        self._events = KeyedTable(self.path / "events", f"event_id bigint, {events}", ["event_id"], n_buckets)
 
     def start(self, costs: DataFrame, events: DataFrame, every: str | None = None) -> StreamingQuery:
         countable = costs.where("cost IS NOT NULL AND event_id IS NOT NULL").select("event_id", "item_type", "cost")
@@ -40,16 +41,20 @@ class ProjectTotals(StreamJob):
         )
         costs = arrivals.where("n_costs > 0").select("event_id", "item_type", "n_costs", "cost")
         new_events = arrivals.where("n_costs = 0").select("event_id", "proj_no", "start_date")
-        all_events = self._events.read(before=batch_id).union(new_events).selectExpr("*", "true AS has_event")
-        placed = materialize(lookup(costs, all_events, "event_id", "left"))
-        # An event arrives only once, so it releases the costs that waited for it only once.
-        released = lookup(self._early_costs.read(before=batch_id), new_events, "event_id")
-        counted = placed.where("has_event").drop("has_event").unionByName(released)
+        touched = self.waiting.buckets_of(arrivals)
+        events = self._events.read(batch_id, self._events.buckets_of(arrivals)).union(new_events)
+        open_costs = (
+            costs.union(self.waiting.read(batch_id, touched))
+            .groupBy("event_id", "item_type")
+            .agg(F.expr("sum(n_costs) AS n_costs"), F.expr("sum(cost) AS cost"))
+        )
+        placed = materialize(lookup(open_costs, events.selectExpr("*", "true AS has_event"), "event_id", "left"))
+        counted = placed.where("has_event").withColumnRenamed("start_date", "last_start_date")
         concurrently(
             self.spark,
-            lambda: self.totals.write(batch_id, counted.withColumnRenamed("start_date", "last_start_date")),
-            lambda: self._early_costs.write(batch_id, placed.where("has_event IS NULL")),
-            lambda: self._events.write(batch_id, new_events),
+            lambda: self.totals.upsert(batch_id, counted, _add_up),
+            lambda: self.waiting.replace(batch_id, touched, placed.where("has_event IS NULL")),
+            lambda: self._events.upsert(batch_id, new_events, lambda rows: rows),
         )
 
 

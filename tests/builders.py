@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetledger.schemas import MONEY, STORE_TABLES, TABLES, WORKBOOK_TABLES, column_types
+from sheetledger.schemas import COST, MONEY, STORE_TABLES, TABLES, WORKBOOK_TABLES, column_types
 
 SETUP, LABOR = "Task Order Setup", "Labor Hours and Deliverables"
 TRAVEL, EXPENSES, RATES = "Travel", "Expenses", "Rates"
@@ -30,6 +30,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     MONEY: pa.decimal128(18, 6),
+    COST: pa.decimal128(34, 6),
 }
 
 CLASSES = [(1, "Prime"), (2, "Small"), (3, "Other")]
@@ -125,7 +126,7 @@ def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     rows, columns = list(rows), {}
     for index, (name, kind) in enumerate(column_types(TABLES.get(schema, schema)).items()):
         values = [row[index] for row in rows]
-        if kind == MONEY:
+        if kind in (MONEY, COST):
             values = [None if value is None else Decimal(str(value)) for value in values]
         columns[name] = pa.array(values, ARROW_TYPES[kind])
     return pa.table(columns)

@@ -1,19 +1,22 @@
 """From folders of real files to the store, the archive and the reports, through the library and the command line."""
 
 import hashlib
+import os
 from pathlib import Path
 
 import pytest
 
 from sheetledger.cli import main
-from sheetledger.plans.archive import archive_checksums
-from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files
+from sheetledger.plans.archive import archive_checksums, archive_uploads, restore_workbooks
+from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files, load_with_receipts
 from sheetledger.reports.exports import COMPANY_LIST, RATE_SHEET
 from sheetledger.sources.store import Store
+from sheetledger.sources.workbooks import Uploads
 from tests.builders import rate_sheet, sample_mod, write_files
 from tests.comparison import assert_rows
 from tests.stores import contents, new_store
 
+LOST_FILE = (1, 2, "MOD1_015-7", "/old/share/mod.xlsx")
 FILES = {
     "1__rates.xlsx": sample_mod(),
     "2__mod.xlsm": rate_sheet("Alder", "10/01/19", ("p1", "Senior", 100)),
@@ -38,12 +41,56 @@ def test_mod_files(spark, inbox, tmp_path):
     outcomes = load_mod_files(spark, inbox, store.path)
     assert statuses(outcomes) == ["loaded", "not_a_mod", "loaded", "duplicate_mod", "not_a_mod", "unreadable_file"]
     assert_rows(
-        outcomes.where("workbook_id IN (1, 6)"),
+        outcomes.where("workbook_id IN (1, 6)").drop("file_id", "event_id"),
         [(1, "loaded", "MOD2_015-7", 8, 6, 2952.25, 440), (6, "unreadable_file", None, 0, 0, 0, 0)],
     )
-    folder, workbook_id = store.read("stored_files").where("file_name = 'MOD2_015-7'").first().path.split("#")
-    archived = spark.read.parquet(folder).where(f"workbook_id = {workbook_id}").first()
-    assert archived.content == Path(inbox, "1__rates.xlsx").read_bytes()
+
+
+def test_ordinary_names_load_in_order_of_arrival_and_come_back_after_compaction(spark, tmp_path):
+    def rates(rate: int):
+        return rate_sheet("Alder", "10/01/19", ("p1", "Senior", rate))
+
+    files = {
+        "z/_final.xlsx": sample_mod() | rates(100),
+        "1__resent.xlsx": sample_mod(),
+        ".draft.xlsx": rates(110),
+        "_new/Mod 3: final.xlsm": sample_mod("TO 7 Mod 3: More"),
+        "copie révisée": b"",
+    }
+    inbox, store = write_files(tmp_path / "inbox", files), new_store(spark, tmp_path / "old", stored_files=[LOST_FILE])
+    for second, name in enumerate(files):
+        os.utime(Path(inbox, name), (second, second))
+    receipts = load_with_receipts(spark, inbox, store.path)
+    assert_rows(
+        [(Path(row.path).name, row.kind, row.status, row.n_stored) for row in receipts.collect()],
+        [
+            ("_final.xlsx", "mod", "loaded", 7),
+            ("_final.xlsx", "rate_sheet", "loaded", 1),
+            ("1__resent.xlsx", "mod", "duplicate_mod", 0),
+            (".draft.xlsx", "rate_sheet", "duplicate_rate_sheet", 0),
+            ("Mod 3: final.xlsm", "mod", "loaded", 7),
+            ("copie révisée", "other", "unreadable_file", 0),
+        ],
+    )
+    ids = ["file_id", "event_id"]
+    assert_rows(receipts.select(*ids).dropna(), store.read("budget_events").select(*ids).collect())
+
+    sent = {row.file_id: Path(row.path.removeprefix("file:")).read_bytes() for row in receipts.collect() if row.file_id}
+    store.compact_into(tmp_path / "new")
+    for gone in ("old", "inbox"):
+        (tmp_path / gone).rename(tmp_path / f"{gone}-elsewhere")
+    lost, *restored = restore_workbooks(spark, tmp_path / "new", tmp_path / "back").orderBy("file_id").collect()
+    assert tuple(lost) == (*LOST_FILE, "not_archived", None, None, None)
+    assert {row.file_id: (tmp_path / "back" / row.name).read_bytes() for row in restored} == sent
+
+
+def test_a_file_that_changes_during_its_load_is_not_archived_under_the_old_checksum(spark, tmp_path):
+    store = new_store(spark, tmp_path / "store")
+    uploads = Uploads.from_folder(spark, write_files(tmp_path / "inbox", {"a.xlsx": sample_mod()}))
+    write_files(tmp_path / "inbox", {"a.xlsx": sample_mod("TO 7 Mod 3: More")})
+    with pytest.raises(Exception, match="was changed while the job ran"):
+        archive_uploads(uploads, store)
+    assert store.read("archived_workbooks").isEmpty()
 
 
 def test_the_archive_keeps_each_identifiable_file_once(spark, inbox, tmp_path):
@@ -82,7 +129,7 @@ def test_one_command_loads_a_mixed_inbox_and_a_rerun_changes_nothing(spark, inbo
     refused_files = store.read("quarantine").where("row_no IS NULL").collect()
     assert {Path(row.source_path).name: row.reason for row in refused_files} == {
         "4__again.xlsx": "duplicate_mod",
-        "5__notes.xlsx": "unrecognised_file",
+        "5__notes.xlsx": "unrecognised",
         "6__empty.xlsx": "unreadable_file",
     }
     assert store.read("stored_files").select("file_id").distinct().count() == 4

@@ -5,13 +5,15 @@ import pytest
 from sheetledger.audits.integrity import store_integrity
 from sheetledger.plans.mod_load import load_mods
 from sheetledger.plans.reconcile import table_growth
+from sheetledger.plans.recovery import CORRECTIONS, recover_costs, recovery_report
 from sheetledger.schemas import ITEM_KEY
 from sheetledger.sources.store import GENERATED_IDS
-from tests.builders import cells, sample_mod
+from tests.builders import LABOR, TRAVEL, cell_rows, cells, sample_mod, table
 from tests.comparison import assert_rows
 from tests.stores import Crash, CrashingStore, contents, new_store
 
-SAMPLE_OUTCOME = (1, "loaded", "MOD2_015-7", 8, 6, 2952.25, 440.0)
+SAMPLE_OUTCOME = (1, "loaded", "MOD2_015-7", 8, 6, 2952.25, 440.0, 1, 1)
+REPEAT_OUTCOME = ("duplicate_mod", "MOD2_015-7", 0, 0, 0, 0, None, None)
 
 
 @pytest.fixture(scope="module")
@@ -70,23 +72,34 @@ def test_refused_lines_are_quarantined_with_their_money(loaded):
 
 def test_a_rerun_changes_nothing_and_a_copy_is_a_duplicate(spark, loaded):
     store, batch = loaded.fork(), cells(spark, {1: sample_mod(), 2: sample_mod()})
-    outcomes = [SAMPLE_OUTCOME, (2, "duplicate_mod", "MOD2_015-7", 0, 0, 0, 0)]
+    outcomes = [(1, *REPEAT_OUTCOME), (2, *REPEAT_OUTCOME)]
     assert_rows(load_mods(batch, store), outcomes)
     after_first_run = contents(store)
     assert [table for table, rows in contents(loaded).items() if rows != after_first_run[table]] == ["quarantine"]
-    assert_rows(load_mods(batch, store), outcomes)
+    assert_rows(store.read_added("quarantine").select("workbook_id"), [(2,)])
+    assert_rows(load_mods(batch, store, replay=True), [SAMPLE_OUTCOME, outcomes[1]])
     assert contents(store) == after_first_run
 
 
+@pytest.mark.parametrize(("hours", "status"), [("ten", "bad_number"), (11, "duplicate_mod")])
+def test_a_mod_edited_after_its_load_is_judged_anew(spark, loaded, hours, status):
+    store = loaded.fork()
+    outcomes = load_mods(cells(spark, {1: sample_mod(labor={"F11": hours})}), store, replay=True)
+    assert_rows(outcomes, [(1, status, *REPEAT_OUTCOME[1:])])
+    assert_rows(store.read_added("quarantine").select("workbook_id", "reason"), [(1, status)])
+
+
 def test_a_later_mod_adds_items_but_keeps_the_first_task_and_subtasks(spark, loaded):
     store = loaded.fork()
     later = sample_mod("Task Order 7 Mod 3: Renamed", setup={"C7": "Renamed", "B9": 9, "C9": "Extras"})
-    assert_rows(load_mods(cells(spark, {2: later}), store), [(2, "loaded", "MOD3_015-7", 9, 7, 2992.25, 400)])
+    outcomes = load_mods(cells(spark, {2: later}), store)
+    new_ids = store.read_added("budget_events").select("file_id", "event_id").first()
+    assert_rows(outcomes, [(2, "loaded", "MOD3_015-7", 9, 7, 2992.25, 400, *new_ids)])
     assert_rows(store.read("project_tasks").select("name"), [("Soil Study",)])
     subtasks = store.read("project_subtasks").select("sub_no", "name")
     assert_rows(subtasks, [(1, "Field work"), (2, "Reporting"), (9, "Extras")])
-    for table, (key, *_) in GENERATED_IDS.items():
-        assert store.read(table).groupBy(key).count().where("count > 1").collect() == []
+    for name, (key, *_) in GENERATED_IDS.items():
+        assert store.read(name).groupBy(key).count().where("count > 1").collect() == []
 
 
 def test_a_restarted_load_leaves_exactly_the_rows_of_a_clean_one(spark, loaded, tmp_path):
@@ -94,7 +107,7 @@ def test_a_restarted_load_leaves_exactly_the_rows_of_a_clean_one(spark, loaded,
     with pytest.raises(Crash):
         load_mods(batch, CrashingStore(store, n_tables=4))
     assert (store.read("project_items").count(), store.read("budget_costs").count()) == (8, 0)
-    assert_rows(load_mods(batch, store.path), [SAMPLE_OUTCOME])
+    assert_rows(load_mods(batch, store.path), [(1, *REPEAT_OUTCOME)])
     assert contents(store) == contents(loaded)
 
 
@@ -110,9 +123,41 @@ def test_who_wins_among_mods_with_the_same_numbers(spark, tmp_path):
         1: sample_mod("TO 7 Mod 1: stored already"),
         2: sample_mod("TO 07 Mod 1: another task"),
         3: sample_mod("TO 7 Mod 2: faulty", labor={"C19": None}),
-        4: sample_mod("TO 7 Mod 2: too dear to store", labor={"F9": 9e8, "F11": 9e8}),
+        4: sample_mod("TO 7 Mod 2: very dear", labor={"F9": 9e8, "F11": 9e8}),
         5: sample_mod("TO 7 Mod 2: too late"),
     }
     statuses = ["duplicate_mod", "loaded", "missing_marker", "loaded", "duplicate_mod"]
     assert_rows(load_mods(cells(spark, batch), store).select("workbook_id", "status"), enumerate(statuses, 1))
-    assert_rows(store.read("quarantine").where("reason = 'bad_amount'").select("workbook_id", "cost"), [(4, 8.1e17)])
+    assert store.read("quarantine").where("reason = 'bad_amount'").isEmpty()
+    assert_rows(store.read("budget_costs").where("cost >= 1e12").select("cost"), [(8.1e17,)])
+
+
+def test_cells_at_the_far_end_of_the_sheet_do_not_use_up_the_ids(spark, tmp_path):
+    store, far = new_store(spark, tmp_path), 2**31 - 2
+    rows = cell_rows({n: sample_mod(f"TO 7 Mod {n}: wide", labor={"K8": None, "L11": None}) for n in (1, 2, 3)})
+    for n in (1, 2, 3):
+        rows += [(n, LABOR, row_no, far, value) for row_no, value in {7: "Cedar", 9: "2", 11: "3"}.items()]
+        rows += [(n, LABOR, 8, far + 1, "-")]
+        rows += [(n, TRAVEL, far, col_no, value) for col_no, value in {1: "1", 2: "Cedar", 4: "Far", 21: "4"}.items()]
+    outcomes = load_mods(table(spark, "sheet_cells", rows), store)
+    assert_rows(outcomes.select("status", "stored_cost"), [("loaded", 2962.25)] * 3)
+    cost_ids = [row.cost_id for row in store.read("budget_costs").collect()]
+    assert len(set(cost_ids)) == 27 and max(cost_ids) < 10**6
+
+
+def test_corrected_company_names_move_costs_out_of_the_quarantine(spark, loaded):
+    store = loaded.fork()
+    recover_costs(table(spark, CORRECTIONS, [("Ghost", 1), ("Ghost", 3), ("ghost", 3)]), store)
+    assert_rows(recovery_report(store).select("status", "company_id"), [("still_rejected", None)] * 2)
+    with pytest.raises(Crash):
+        recover_costs(table(spark, CORRECTIONS, [("Ghost", 1)]), CrashingStore(store, n_tables=1))
+    recover_costs(table(spark, CORRECTIONS, [("Ghost", 1)]), store)
+    assert_rows(
+        recovery_report(store),
+        [
+            (1, "work", 12, "Ghost", 100, "recovered", 1, "015", "7", "2", "1.2"),
+            (1, "travel", 24, "Ghost", 300, "recovered", 1, "015", "7", "2", "2.1"),
+        ],
+    )
+    assert_rows(store.read("quarantine").select("reason", "cost"), [("unknown_subtask", 40)])
+    assert_rows(store.read("budget_costs").selectExpr("count(DISTINCT cost_id)", "sum(cost)"), [(9, 3352.25)])

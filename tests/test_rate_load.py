@@ -33,7 +33,7 @@ def first_load(spark, tmp_path_factory):
 def test_outcomes_and_quarantine(first_load):
     store, outcomes = first_load
     assert_rows(
-        outcomes.where("workbook_id IN (1, 2, 3, 4, 7, 10)").drop("effect_date"),
+        outcomes.where("workbook_id IN (1, 2, 3, 4, 7, 10)").drop("effect_date", "file_id"),
         [
             (1, "loaded", 1, "ALD-191001", 4, 310.5, 0),
             (2, "loaded", 1, "ALD-200101", 0, 0, 1),
@@ -69,10 +69,21 @@ def test_a_rerun_after_a_stop_leaves_the_store_of_one_clean_load(spark, first_lo
     store = new_store(spark, tmp_path)
     with pytest.raises(Crash):
         load_rate_sheets(cells(spark, SHEETS), CrashingStore(store, n_tables=1))
-    assert_rows(load_rate_sheets(cells(spark, SHEETS), store), outcomes.collect())
+    assert_rows(load_rate_sheets(cells(spark, SHEETS), store, replay=True), outcomes.collect())
+    again = load_rate_sheets(cells(spark, SHEETS), store).where("workbook_id IN (1, 10)")
+    assert_rows(again.select("status", "n_stored"), [("duplicate_rate_sheet", 0), ("loaded", 0)])
     assert contents(store) == contents(clean)
 
 
+def test_a_sheet_without_rates_can_be_corrected_under_its_own_id(spark, tmp_path):
+    store = new_store(spark, tmp_path)
+    load_rate_sheets(cells(spark, {1: rate_sheet("Alder", "01/01/20", ("p1", "Lead", "TBD"))}), store)
+    corrected = cells(spark, {1: rate_sheet("Alder", "01/01/20", ("p1", "Lead", 100), ("p2", "Staff", 50))})
+    (outcome,) = load_rate_sheets(corrected, store).collect()
+    assert (outcome.status, outcome.n_stored, outcome.rate_sum) == ("loaded", 2, 150)
+    assert_rows(store.read("staff_rates").select("file_id", "rate"), [(outcome.file_id, 100), (outcome.file_id, 50)])
+
+
 def test_a_refused_sheet_loads_once_the_master_list_is_put_right(spark, tmp_path):
     store = new_store(spark, tmp_path)
     sheet = cells(spark, {1: rate_sheet("Ghost", "01/01/20", ("p4", "Staff", 50), ("p4", "Staff", 55))})

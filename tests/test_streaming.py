@@ -1,7 +1,6 @@
 """Every delivery is worked off by a new job object, so every batch after the first is also a restart."""
 
 import os
-import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -10,10 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sheetledger.reports.exports import RATE_SHEET
-from sheetledger.session import changed_settings
 from sheetledger.sources.filesystem import SharedPath
 from sheetledger.sources.store import ConcurrentLoadError
-from sheetledger.streaming.batch_table import BatchTable
+from sheetledger.streaming.batch_table import KeyedTable
 from sheetledger.streaming.cost_lines import CostLines
 from sheetledger.streaming.daily_uploads import DailyUploads
 from sheetledger.streaming.inbox import ModInbox, RateInbox
@@ -83,6 +81,7 @@ def test_project_totals_hide_costs_until_their_event_is_there(spark, tmp_path, d
     run_and_crash(ProjectTotals(spark, tmp_path), *arrivals([(2, 300)], [(2, date(2020, 1, 1)), (3, date(2024, 1, 1))]))
     job = run(ProjectTotals(spark, tmp_path), *arrivals([(1, -0.5)], []))
     assert_rows(job.totals.read(), [("015", "work", 5, 340.5, date(2020, 1, 1))])
+    assert_rows(job.waiting.read(), [(9, "work", 1, 7)])
 
 
 def test_a_cost_line_is_written_once_when_its_last_cell_arrives(spark, tmp_path, deliver):
@@ -99,6 +98,9 @@ def test_a_cost_line_is_written_once_when_its_last_cell_arrives(spark, tmp_path,
         job.table.read(),
         [(1, "travel", 23, "1.1", "Alder", "Visit", 850.25), (1, "expense", 19, None, "Birch", "Tape", None)],
     )
+    state = spark.read.format("statestore").load(str(job.progress)).selectExpr("to_json(value)").collect()
+    assert [text in str(state) for text in ("Visit", "Tape", "850.25", "Alder")] == [False, False, False, True]
+    assert not list(tmp_path.glob("progress/state/**/*.delta"))
 
 
 def test_daily_uploads(spark, tmp_path, deliver):
@@ -150,6 +152,9 @@ def test_rate_files_keep_the_export_current_across_a_replay(spark, tmp_path):
     run(RateInbox(spark, tmp_path, inbox, store, reports))
     assert_rows(RATE_SHEET.read(spark, reports).select("staff_name", "rate"), [("p1", 100), ("p2", 70)])
     assert store.read("staff_rates").count() == 3
+    exported = sorted(reports.rglob("*"))
+    run(RateInbox(spark, tmp_path, write_files(Path(inbox), {"_again: é.xlsx": late}), store, reports))
+    assert sorted(reports.rglob("*")) == exported and store.read("quarantine").count() == 2
 
 
 class Receipts(ModInbox):
@@ -157,7 +162,7 @@ class Receipts(ModInbox):
 
     outcome_schema = "workbook_id bigint"
 
-    def load(self, uploads):
+    def load(self, uploads, replay):
         return uploads.without_sheets(["No such sheet"], "readable")
 
 
@@ -169,12 +174,15 @@ def test_a_file_counts_however_old_its_time_stamp_is(spark, tmp_path):
     assert_rows(run(job).outcomes.read().drop("path"), [(1, "readable"), (2, "readable")])
 
 
-def test_a_stop_between_noting_files_and_planning_their_batch_loses_nothing(spark, tmp_path):
+def test_a_stop_between_noting_files_and_loading_them_loses_nothing(spark, tmp_path):
+    class Stopping(Receipts):
+        def load(self, uploads, replay):
+            raise Crash("made up for the test")
+
     inbox, store = tmp_path / "inbox", new_store(spark, tmp_path / "store")
-    run(Receipts(spark, tmp_path / "complete", write_files(inbox, {"1__a.xlsx": b""}), store))
-    shutil.copytree(tmp_path / "complete/progress/sources", tmp_path / "stopped/progress/sources")
-    for arrival in ({"2__b.xlsx": sample_mod()}, {"3__c.xlsx": b""}):
-        job = run(Receipts(spark, tmp_path / "stopped", write_files(inbox, arrival), store))
+    run_and_crash(Stopping(spark, tmp_path / "job", write_files(inbox, {"1__a.xlsx": b""}), store))
+    for arrival in ({"2__b.xlsx": sample_mod()}, {}, {"3__c.xlsx": b""}):
+        job = run(Receipts(spark, tmp_path / "job", write_files(inbox, arrival), store))
     assert_rows(job.outcomes.read().drop("path"), [(1, "unreadable_file"), (2, "readable"), (3, "unreadable_file")])
 
 
@@ -182,11 +190,11 @@ def test_an_inbox_tries_again_when_another_job_got_to_the_store_first(spark, tmp
     class Overtaken(Receipts):
         attempts = 0
 
-        def load(self, uploads):
+        def load(self, uploads, replay):
             self.attempts += 1
             if self.attempts == 1:
                 raise ConcurrentLoadError
-            return super().load(uploads)
+            return super().load(uploads, replay)
 
     inbox = write_files(tmp_path / "inbox", {"1__a.xlsx": sample_mod()})
     job = Overtaken(spark, tmp_path, inbox, new_store(spark, tmp_path / "store"))
@@ -196,27 +204,22 @@ def test_an_inbox_tries_again_when_another_job_got_to_the_store_first(spark, tmp
     assert_rows(job.outcomes.read().drop("path"), [(1, "readable")])
 
 
-def test_every_file_belongs_to_one_batch_also_after_the_progress_was_compacted(spark, tmp_path):
-    inbox = write_files(
-        tmp_path / "in box", {"1__a+b 100%.xlsx": b"", "2__é+ %20.xlsx": sample_mod(), "3__c.xlsx": b""}
-    )
-    job = Receipts(spark, tmp_path, inbox, new_store(spark, tmp_path / "store"))
-    with changed_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
-        job.start(files_per_batch=1).awaitTermination()
-    assert sorted((Path(row.path).name, row.status) for row in job.outcomes.read().collect()) == [
-        ("1__a+b 100%.xlsx", "unreadable_file"),
-        ("2__é+ %20.xlsx", "readable"),
-        ("3__c.xlsx", "unreadable_file"),
-    ]
+def test_every_file_gets_an_outcome_whatever_its_name(spark, tmp_path):
+    names = ["1__a+b 100%.xlsx", "2__é+ %20.xlsx", "_final.xlsx", ".draft.xlsx", "Mod 2: final.xlsx"]
+    inbox = write_files(tmp_path / "in box", dict.fromkeys(names, sample_mod()))
+    outcomes = run(Receipts(spark, tmp_path, inbox, new_store(spark, tmp_path / "store"))).outcomes.read()
+    assert_rows([(Path(row.path).name, row.status) for row in outcomes.collect()], [(n, "readable") for n in names])
 
 
-def test_a_batch_table_ignores_replays_and_bounds_what_a_reader_merges(spark, tmp_path):
+def test_a_keyed_table_ignores_replays_and_stays_small_over_many_batches(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").sum("n").toDF("key", "n")
 
-    totals = BatchTable(SharedPath(spark, tmp_path), "key int, n bigint", add_up, small_bytes=0, snapshot_every=2)
-    for batch_id in [0, 1, 1, 2, 2, 3, 4, 5]:
-        totals.write(batch_id, table(spark, "key int, n bigint", [(1, 10**batch_id)]))
-    assert_rows(totals.read(), [(1, 111_111)])
-    assert_rows(totals.read(before=5), [(1, 11_111)])
-    assert {Path(file).parent.name for file in totals.read().inputFiles()} == {"snapshot=4", "batch=5"}
+    totals = KeyedTable(SharedPath(spark, tmp_path), "key int, n bigint", ["key"], n_buckets=4)
+    for batch_id in sorted([*range(50), 1, 49]):
+        totals.upsert(batch_id, spark.sql(f"SELECT {batch_id % 5} AS key, 1 AS n"), add_up)
+    assert len(list(tmp_path.glob("batch=49/bucket=*"))) == 1 and len(list(tmp_path.iterdir())) <= 4 + 1
+    restarted = KeyedTable(SharedPath(spark, tmp_path), "key int, n bigint", ["key"], n_buckets=7)
+    assert_rows(restarted.read(before=49), [(0, 10), (1, 10), (2, 10), (3, 10), (4, 9)])
+    restarted.upsert(50, table(spark, "key int, n bigint", [(key, 1) for key in range(5)]), add_up)
+    assert_rows(restarted.read(), [(key, 11) for key in range(5)])

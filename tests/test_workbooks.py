@@ -63,14 +63,14 @@ def test_each_unreadable_file_gives_one_row(spark, tmp_path):
     good_row = '<row r="1"><c r="A1"><v>7</v></c></row>'
     files = {
         "1__empty.xlsx": b"",
-        "deep/2__empty.xlsm": b"",
+        "_deep/.er/2__empty.xlsm": b"",
         "3__cut.xlsx": xlsx_bytes(sample_mod())[:900],
-        "4__text.xlsx": b"item,cost\n",
+        "4__text.txt": b"item,cost\n",
         "5__second sheet.xlsx": xlsx_package({"Good": good_row, "Bad": "<row>"}),
         "6__lost string.xlsx": xlsx_package({"Bad": '<row r="1"><c r="A1" t="s"><v>4</v></c></row>'}),
         "7__good.xlsx": xlsx_package({"Good": good_row}),
     }
-    ignored = {"8__notes.txt": b"x", "9__empty.txt": b"", "_10__uploading.xlsx": b"", ".sync/11__a.xlsx": b""}
+    ignored = {"8__uploading.xlsx.part": b"x", ".7__good.xlsx.crc": b""}
     scan = scan_workbooks(spark, write_files(tmp_path / "inbox", files | ignored), tmp_path / "cells")
     unreadable = [(n, None, None, None, None, "unreadable_file") for n in range(1, 7)]
     assert_rows(scan, [*unreadable, (7, "Good", 1, 1, "7", "ok")])
@@ -87,7 +87,7 @@ def test_a_workbook_larger_than_a_batch_is_still_all_or_nothing(spark):
 
 def test_every_file_gets_its_own_id(spark, tmp_path):
     inbox = write_files(
-        tmp_path, dict.fromkeys(["5__a.xlsx", "5__b.xlsx", "plain.xlsx", "sub/plain.xlsx"], sample_mod())
+        tmp_path, dict.fromkeys(["5__a.xlsx", "5__b.xlsx", "_a: b.xlsx", "sub/.a.xlsx"], sample_mod())
     )
     ids = [row.workbook_id for row in Uploads.from_folder(spark, inbox).files.orderBy("path").collect()]
     assert ids[0] == 5
