@@ -1,8 +1,8 @@
 """Explain a value as a sum of effects, one per categorical factor, by weighted least squares.
 
 A factor such as the company has as many values as the data is large, so the effects are never gathered into a vector.
-They stay columns of the data and are fitted by backfitting: each factor in turn takes over the mean residual of its
-groups.
+They are the rows of a table, and the normal equations are solved on it by conjugate gradients, preconditioned by the
+weights and in the form of Chronopoulos and Gear (1989), which needs one sum over that table per step.
 """
 
 from collections.abc import Sequence
@@ -11,28 +11,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.operators.joins import lookup
-from sheetledger.sources.scratch import materialize
+from sheetledger.sources.scratch import materialize, release, scratch_scope
 
-# Overshooting each step a little (successive over-relaxation) saves about a third of the sweeps.
-RELAXATION = 1.2
-MEAN_RESIDUAL = "sum(weight * residual) / sum(weight)"
+# For each unknown effect: its weight, its estimate, the weighted sum of its cells' residuals, the search direction,
+# and what a step in that direction takes from the sum.
+_STATE = ["weight", "effect", "excess", "direction", "response"]
 
 
-def fit_effects(cells: DataFrame, factors: Sequence[str], tolerance: float, max_sweeps: int = 1000) -> DataFrame:
+def fit_effects(cells: DataFrame, factors: Sequence[str], tolerance: float, max_steps: int = 1000) -> DataFrame:
     """Add ``<factor>_effect`` for each factor, and the ``residual`` of ``value`` after all of them.
 
     ``cells`` has one row per combination of the factors (never null), with a ``weight`` and a mean ``value``. The
     fit ends when every value of every factor has a mean residual within ``tolerance`` of zero. Whatever the factors
-    could share among themselves, such as the overall mean, stays mostly with those listed first.
+    could share among themselves, such as the overall mean, stays with the first. A step reads the cells once and joins
+    them to the effects once per factor.
     """
-    fit = materialize(cells.selectExpr("*", "value AS residual", *(f"0D AS {factor}_effect" for factor in factors)))
-    for sweep in range(max_sweeps):
-        for factor in factors:
-            fit = _absorb(fit, factor, RELAXATION if sweep else 1.0)
-        fit = materialize(fit)
-        if _worst_mean_residual(fit, factors) <= tolerance:
-            return fit
-    raise RuntimeError(f"the effects of {', '.join(factors)} did not settle within {max_sweeps} sweeps")
+    unknowns = [f"_{factor}" for factor in factors]
+    with scratch_scope() as scope:
+        fixed = materialize(cells.selectExpr("*", *(f"'{factor}=' || {factor} AS _{factor}" for factor in factors)))
+        state = _respond(_first_guess(fixed, unknowns), fixed, unknowns)
+        length = progress = None
+        for _ in range(max_steps):
+            worst, gain, curvature = state.selectExpr(
+                "max(abs(excess / weight))", "sum(excess * excess / weight)", "sum(reply * excess / weight)"
+            ).first()
+            if (worst or 0) <= tolerance:
+                effects = [f"{factor}_effect" for factor in factors]
+                fit = _joined(fixed, state.select("unknown", "effect"), unknowns, effects)
+                residual = f"value - ({' + '.join(effects)}) AS residual"
+                return scope.keep(materialize(fit.selectExpr(*cells.columns, residual, *effects)))
+            turn = gain / progress if progress else 0.0
+            length, progress = gain / (curvature - (turn * gain / length if turn else 0)), gain
+            moved = state.selectExpr(
+                "unknown",
+                "weight",
+                "effect",
+                "excess",
+                f"excess / weight + {turn}D * direction AS direction",
+                f"reply + {turn}D * response AS response",
+            ).withColumns(
+                {"effect": F.expr(f"effect + {length}D * direction"), "excess": F.expr(f"excess - {length}D * response")}
+            )
+            superseded, state = state, _respond(moved, fixed, unknowns)
+            release(superseded)
+    raise RuntimeError(f"the effects of {', '.join(factors)} did not settle within {max_steps} steps")
 
 
 def effect_table(fit: DataFrame, factor: str) -> DataFrame:
@@ -40,12 +62,30 @@ def effect_table(fit: DataFrame, factor: str) -> DataFrame:
     return fit.groupBy(factor).agg(F.expr(f"max({factor}_effect) AS {factor}_effect"), F.expr("sum(weight) AS weight"))
 
 
-def _absorb(fit: DataFrame, factor: str, relaxation: float) -> DataFrame:
-    steps = fit.groupBy(factor).agg(F.expr(f"{relaxation}D * {MEAN_RESIDUAL} AS step"))
-    moved = {f"{factor}_effect": F.expr(f"{factor}_effect + step"), "residual": F.expr("residual - step")}
-    return lookup(fit, steps, factor, "left").withColumns(moved).drop("step")
+def _joined(cells: DataFrame, amounts: DataFrame, unknowns: Sequence[str], names: Sequence[str]) -> DataFrame:
+    for unknown, name in zip(unknowns, names):
+        cells = lookup(cells, amounts.toDF(unknown, name), unknown)
+    return cells
 
 
-def _worst_mean_residual(fit: DataFrame, factors: Sequence[str]) -> float:
-    means = fit.groupingSets([[factor] for factor in factors], *factors).agg(F.expr(f"{MEAN_RESIDUAL} AS mean"))
-    return means.selectExpr("max(abs(mean))").first()[0] or 0.0
+def _first_guess(cells: DataFrame, unknowns: Sequence[str]) -> DataFrame:
+    """The first factor takes its mean values, and the others nothing."""
+    first = unknowns[0]
+    means = cells.groupBy(first).agg(F.expr("sum(weight * value) / sum(weight) AS mean"))
+    shares = lookup(cells, means, first).selectExpr("*", f"explode(array({', '.join(unknowns)})) AS unknown")
+    guess = shares.groupBy("unknown").agg(
+        F.expr("double(sum(weight)) AS weight"),
+        F.expr(f"max(IF(unknown = {first}, mean, 0)) AS effect"),
+        F.expr("sum(weight * (value - mean)) AS excess"),
+    )
+    return materialize(guess.selectExpr("*", "0D AS direction", "0D AS response"))
+
+
+def _respond(state: DataFrame, cells: DataFrame, unknowns: Sequence[str]) -> DataFrame:
+    """``state`` with ``reply``: what each ``excess`` would lose if every effect took over its mean residual at once."""
+    steps = [f"{unknown}_step" for unknown in unknowns]
+    replies = _joined(cells, state.selectExpr("unknown", "excess / weight"), unknowns, steps).selectExpr(
+        f"explode(array({', '.join(unknowns)})) AS unknown", f"weight * ({' + '.join(steps)}) AS reply"
+    )
+    both = state.unionByName(replies, allowMissingColumns=True)
+    return materialize(both.groupBy("unknown").agg(*(F.sum(column).alias(column) for column in [*_STATE, "reply"])))
