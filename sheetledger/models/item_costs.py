@@ -1,5 +1,6 @@
 """Estimate what an item usually costs from its type and wording."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.feature import HashingTF
@@ -12,6 +13,8 @@ from sheetledger.reports.budgets import sum_costs
 from sheetledger.schemas import ITEM_KEY
 from sheetledger.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The item type, and each word of the name together with the type. Capitals also unite letters such as µ and μ.
 TERMS = r"""array_prepend(
     transform(regexp_extract_all(upper(name), r'[\p{L}\p{M}\p{N}]+', 0), word -> item_type || ' ' || word),
@@ -19,13 +22,23 @@ TERMS = r"""array_prepend(
 
 
 def estimate_item_costs(
-    costs: DataFrame, events: DataFrame, items: DataFrame, cutoff: date, n_features: int = 2**16, ridge: float = 1.0
+    costs: DataFrame,
+    events: DataFrame,
+    items: DataFrame,
+    cutoff: date,
+    n_features: int = 2**16,
+    ridge: float = 1.0,
+    max_iterations: int = 200,
+    max_excess: float = 1.0,
 ) -> DataFrame:
     """The cost of each item of the mods starting from ``cutoff`` on, beside an estimate learned from earlier mods.
 
     Every word multiplies the cost by its own factor: a ridge regression of the log cost on hashed words, so the
     model has ``n_features`` weights however large the vocabulary grows. ``ridge`` is how many items' worth of
     evidence pulls each word toward no effect. The estimate is null only if there is nothing to learn from.
+
+    A fit that has not converged after ``max_iterations`` is used as it is, with a warning. Since many words could
+    multiply to anything, an estimate goes at most a factor ``max_excess`` beyond the cheapest or dearest known wording.
     """
     sums = sum_costs(costs, "event_id", *ITEM_KEY).where("cost > 0")
     sums = lookup(sums, events.select("event_id", "start_date").dropna(), "event_id")
@@ -49,16 +62,16 @@ def estimate_item_costs(
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
         return hashing.transform(rows.withColumn("terms", F.expr(TERMS)))
 
-    regression = LinearRegression(
-        weightCol="weight", regParam=ridge / n_known, standardization=False, solver="l-bfgs", maxIter=50, tol=1e-4
-    )
-    return (
-        regression.fit(featurize(wordings))
-        .transform(featurize(later))
-        .selectExpr(
-            "event_id",
-            *ITEM_KEY,
-            "cost",
-            f"exp(least(greatest(prediction, {cheapest}D), {dearest}D)) AS estimated_cost",
-        )
-    )
+    model = LinearRegression(
+        weightCol="weight",
+        regParam=ridge / n_known,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=max_iterations,
+        tol=1e-4,
+    ).fit(featurize(wordings))
+    if model.summary.totalIterations >= max_iterations:
+        logger.warning("The item cost model did not converge in %d iterations.", max_iterations)
+    bounded = f"least(greatest(prediction, {cheapest}D - ln({max_excess})), {dearest}D + ln({max_excess}))"
+    estimates = model.transform(featurize(later))
+    return estimates.selectExpr("event_id", *ITEM_KEY, "cost", f"exp({bounded}) AS estimated_cost")

@@ -16,9 +16,11 @@ def rate_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
     return rates.rate_benchmarks(*read_tables(spark, folder, "staff_rates"))
 
 
-def predict_rates(spark: SparkSession, folder: str, cutoff: date = FORECAST_START) -> DataFrame:
+def predict_rates(
+    spark: SparkSession, folder: str, cutoff: date = FORECAST_START, horizon: int = rates.TREND_HORIZON
+) -> DataFrame:
     """Later rates beside what the earlier years predict, as a yardstick for newly proposed rates."""
-    return with_doubles(rates.predict_rates(*read_tables(spark, folder, "staff_rates"), cutoff))
+    return with_doubles(rates.predict_rates(*read_tables(spark, folder, "staff_rates"), cutoff, horizon))
 
 
 def harmonize_levels(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from sheetledger.operators.effects import effect_table, fit_effects
 from sheetledger.operators.joins import lookup
 
 RATE_FACTORS = ["level", "company_id", "rate_year"]
+TREND_HORIZON = 10
 
 
 def usable_rates(rates: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ class RateForecast:
     last_year: int
 
     @classmethod
-    def learn(cls, rates: DataFrame, horizon: int = 10) -> "RateForecast | None":
+    def learn(cls, rates: DataFrame, horizon: int = TREND_HORIZON) -> "RateForecast | None":
         """Fit to ``usable_rates``, or return None if there are none.
 
         The line goes through the years within ``horizon`` of the median year, which leaves out mistyped centuries,
@@ -92,10 +93,13 @@ class RateForecast:
         return known.selectExpr(*rows.columns, f"least(greatest(exp({log_rate}), 1e-6D), 1e12D) AS predicted_rate")
 
 
-def predict_rates(rates: DataFrame, cutoff: date) -> DataFrame:
-    """Each rate dated from ``cutoff`` on, beside the rate predicted from earlier ones; null if there are none."""
+def predict_rates(rates: DataFrame, cutoff: date, horizon: int = TREND_HORIZON) -> DataFrame:
+    """Each rate dated from ``cutoff`` on, beside the rate predicted from earlier ones; null if there are none.
+
+    All earlier rates shape the company and level effects. See ``RateForecast.learn`` for the trend's ``horizon``.
+    """
     usable = usable_rates(rates)
     later = usable.where(f"effective_date >= DATE'{cutoff}'")
-    forecast = RateForecast.learn(usable.where(f"effective_date < DATE'{cutoff}'"))
+    forecast = RateForecast.learn(usable.where(f"effective_date < DATE'{cutoff}'"), horizon)
     predicted = forecast.predict(later) if forecast else later.selectExpr("*", "double(NULL) AS predicted_rate")
     return predicted.select("staff_id", "rate", "predicted_rate")
