@@ -21,8 +21,7 @@ def labor_total_check(labor: LaborSheets, tolerance: float = 0.001) -> DataFrame
 
     ``dropped_by_load`` marks the costly case: a stated total of zero keeps the row's hours out of the budget.
     """
-    stated = labor.numbered_rows.where("stated_total IS NOT NULL")
-    stated = lookup(stated, labor.markers.where("stop_col IS NOT NULL"), "workbook_id", "semi")
+    stated = labor.numbered_rows.where("stated_total IS NOT NULL AND stop_col IS NOT NULL")
     sums = labor.hours_with().groupBy(*ROW_KEY).agg(stable_sum("hours").alias("summed_hours"))
     return (
         stated.join(sums, ROW_KEY, "left")

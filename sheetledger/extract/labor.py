@@ -11,6 +11,7 @@ from sheetledger.functions.cells import is_number, item_label, number, subtask_n
 from sheetledger.layout import MOD_LAYOUT, HoursMatrix, ModLayout
 from sheetledger.operators.joins import lookup
 from sheetledger.operators.sheets import filled_cells, read_region
+from sheetledger.sources.scratch import materialize
 
 ROW_KEY = ["workbook_id", "row_no"]
 COLUMN_KEY = ["workbook_id", "col_no"]
@@ -51,7 +52,7 @@ class LaborSheets:
     def from_cells(cls, cells: DataFrame, layout: ModLayout = MOD_LAYOUT) -> "LaborSheets":
         matrix = layout.labor
         axes = read_region(cells, matrix.work), read_region(cells, matrix.staff)
-        return cls(cells, matrix, end_markers(cells, matrix), *axes)
+        return cls(cells, matrix, materialize(end_markers(cells, matrix)), *axes)
 
     def only(self, workbooks: DataFrame) -> "LaborSheets":
         """The sheets of the given workbooks. All tables hang on the markers, so it is enough to narrow those."""
@@ -69,7 +70,7 @@ class LaborSheets:
 
     @cached_property
     def numbered_rows(self) -> DataFrame:
-        """The rows above the footer that have an item number, with the ``stated_total`` of their hours."""
+        """The rows above the footer that have an item number, with their ``stated_total`` and ``stop_col``."""
         return (
             lookup(self.work_texts.where("number IS NOT NULL"), self.markers, "workbook_id")
             .where(f"row_no < stop_row - {self.matrix.footer_rows}")
@@ -80,6 +81,7 @@ class LaborSheets:
                 "work_name",
                 "deliv_name",
                 number("total").alias("stated_total"),
+                "stop_col",
             )
         )
 
@@ -91,7 +93,7 @@ class LaborSheets:
     @property
     def work_items(self) -> DataFrame:
         """The live work items. A stated total of zero switches a row off; a blank total does not."""
-        return self.numbered_rows.where("stated_total IS DISTINCT FROM 0").drop("stated_total")
+        return self.numbered_rows.where("stated_total IS DISTINCT FROM 0").drop("stated_total", "stop_col")
 
     @property
     def hour_cells(self) -> DataFrame:
