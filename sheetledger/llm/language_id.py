@@ -38,10 +38,11 @@ class LanguageModel:
     projection: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        outputs = np.maximum(spectra(texts) @ self.projection, 0).astype(float) + 1e-9
+        rows = spectra(texts)
+        outputs = (rows @ self.projection / np.sqrt(rows.sum(axis=1, keepdims=True))).astype(float)
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         language = np.where(known, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED)
-        score = np.where(language != UNDETERMINED, outputs.max(axis=1) / outputs.sum(axis=1), 0.0)
+        score = np.where(language != UNDETERMINED, outputs.max(axis=1).clip(0, 1), 0.0)
         return struct_array(lang_pred=pa.array(language, pa.string()), score=score.round(4))
 
 
@@ -114,16 +115,16 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which replace any columns of those names.
 
-    ``score`` is the best language's share of the positive regression outputs, and a tie goes to the first language in
-    alphabetical order. A null text or one without a letter is ``und`` with score 0. Every row is judged by its whole
-    text alone, so null ids and repeated rows stay as they are.
+    ``score`` is the best language's regression output, from 0 to 1; it is near 0 for a text like none of the landmarks.
+    A tie goes to the first language in alphabetical order. A null text or one without a letter is ``und`` with score 0.
+    Every row is judged by its whole text alone, so null ids and repeated rows stay as they are.
     """
     others = F.struct("*").dropFields("lang_pred", "score").alias("row")
     return docs.select(others, _prediction(docs, model).alias("prediction")).select("row.*", "prediction.*")
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Iterable[str] | None = None, min_score: float = 0.0
+    docs: DataFrame, model: LanguageModel, languages: Iterable[str] | None = None, min_score: float = 0.1
 ) -> DataFrame:
     """The rows that are in one of ``languages`` (by default, any learned) with ``min_score``. ``und`` always goes."""
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})

@@ -42,13 +42,18 @@ def test_held_out_documents_are_classified(spark, sample_folder):
     assert (found.lang_pred == found.lang)[found.held_out].mean() >= 0.98
 
 
+def test_a_text_in_an_unknown_script_is_rejected(spark, model):
+    docs = documents(spark, [(1, "καλημέρα σας φίλοι μου πώς είστε σήμερα"), (2, prose(77, 6))])
+    assert [row.doc_id for row in keep_languages(docs, model).collect()] == [2]
+
+
 def test_odd_rows(spark, model):
     rows = ODD_ROWS + [(20, "123 ?! ½"), (21, prose(0, 30, "de"))]
     docs = documents(spark, rows)
     found = identify_languages(docs, model).select("doc_id", "lang_pred", "score").collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     assert [(row.doc_id, row.score) for row in found if row.lang_pred == "und"] == [(n, 0) for n in (5, 6, 7, None, 20)]
-    assert keep_languages(docs, model).count() == len(rows) - 5
+    assert keep_languages(docs, model, min_score=0).count() == len(rows) - 5
     assert keep_languages(docs, model, ["de"], min_score=0.8).collect() == docs.where("doc_id = 21").collect()
 
 
