@@ -76,7 +76,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     passes = (checkpoint(_search(docs, index, benchmark)) for index in _indexes(benchmark, rule))
-    return reduce(DataFrame.union, passes, docs.sparkSession.createDataFrame([], _leak_schema(docs, benchmark)).limit(0))
+    none = docs.sparkSession.createDataFrame([], _leak_schema(docs, benchmark)).limit(0)
+    return reduce(DataFrame.union, passes, none)
 
 
 def _leak_schema(docs: DataFrame, benchmark: DataFrame) -> str:

@@ -152,7 +152,8 @@ def _document_scores(row: pa.Table, joined: pa.Table, order: int, alpha: float,
         totals = np.concatenate([np.zeros(0, np.int64), *map(_unpack, parts)])
         own = np.diff(run_starts(grams, documents[places]), append=len(grams))
         counts = np.zeros(len(documents), np.int64)
-        counts[places] = totals.repeat(np.diff(run_starts(grams), append=len(grams))) - block["counted"] * own.repeat(own)
+        uses = np.diff(run_starts(grams), append=len(grams))
+        counts[places] = totals.repeat(uses) - block["counted"] * own.repeat(own)
         return ends, counts
 
     _, counts = counts_elsewhere(1)

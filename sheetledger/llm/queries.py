@@ -1,4 +1,4 @@
-"""Each operator with its production settings, over the tables ``documents``, ``labels`` and ``benchmark`` in a folder."""
+"""Each operator with its production settings, over a folder's tables ``documents``, ``labels`` and ``benchmark``."""
 
 import os
 from pathlib import Path

@@ -25,7 +25,7 @@ def document_key() -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``key`` and the whole ``text``, to be exploded. Without the generator, Spark hashes the text anew for each part."""
+    """``key`` and the whole ``text``, to be exploded. Without the generator, Spark hashes the text once per part."""
     return docs.select(F.inline(F.array(F.struct(document_key(), whole_text()))))
 
 
