@@ -17,7 +17,7 @@ from sheetledger.sources.scratch import release, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in ``lang``, and drop texts that are in none: the null ones and those without a letter."""
+    """Learn the languages in ``lang``, and drop the texts that are null, have no letter or resemble none of them."""
     return keep_languages(docs, corpus_languages(docs))
 
 
