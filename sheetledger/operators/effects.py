@@ -49,9 +49,9 @@ def fit_effects(cells: DataFrame, factors: Sequence[str], tolerance: float, max_
                 "excess",
                 f"excess / weight + {turn}D * direction AS direction",
                 f"reply + {turn}D * response AS response",
-            ).withColumns(
-                {"effect": F.expr(f"effect + {length}D * direction"), "excess": F.expr(f"excess - {length}D * response")}
             )
+            moved = moved.withColumn("effect", F.expr(f"effect + {length}D * direction"))
+            moved = moved.withColumn("excess", F.expr(f"excess - {length}D * response"))
             superseded, state = state, _respond(moved, fixed, unknowns)
             release(superseded)
     raise RuntimeError(f"the effects of {', '.join(factors)} did not settle within {max_steps} steps")

@@ -60,9 +60,9 @@ def load_with_receipts(
     mod_layout: ModLayout = MOD_LAYOUT,
     rate_layout: RateLayout = RATE_LAYOUT,
 ) -> DataFrame:
-    """Load a mixed folder in the order of arrival, reading no name as an upload number, and tell each sender the result.
+    """Load a mixed folder in the order of arrival, reading no name as an upload number, and return receipts.
 
-    There is a receipt for each ``path`` and ``kind`` (``mod``, ``rate_sheet``, or ``other`` for a file that is neither),
+    There is one for each ``path`` and ``kind`` (``mod``, ``rate_sheet``, or ``other`` for a file that is neither),
     with its ``status``, its new ``file_id`` and ``event_id``, and in ``n_stored`` the costs or rates stored under them.
     """
     store = Store.open(spark, store)

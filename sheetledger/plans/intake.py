@@ -24,7 +24,7 @@ UPLOAD_KEY = ["workbook_id", "digest"]
 
 
 def identify_uploads(cells: DataFrame, files: DataFrame | None, log: DataFrame) -> DataFrame:
-    """Per workbook: a ``digest`` of its bytes or cells, its ``turn`` in line, and whether it ``is_repeat`` in ``log``."""
+    """Per workbook: a ``digest`` of its bytes or cells, its ``turn``, and whether it ``is_repeat`` in ``log``."""
     if files is None:
         digest = F.expr("hex(bit_xor(DISTINCT xxhash64(sheet, row_no, col_no, value))) AS digest")
         uploads = cells.groupBy("workbook_id").agg(digest).withColumn("turn", F.col("workbook_id"))

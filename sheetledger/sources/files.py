@@ -106,7 +106,7 @@ def with_contents(files: DataFrame) -> DataFrame:
 
 
 def write_files(files: DataFrame, folder: Location) -> DataFrame:
-    """Write each ``content`` under its ``name`` in ``folder``; give ``name``, ``n_bytes`` and ``sha256`` as read back."""
+    """Write each ``content`` as its ``name`` in ``folder``; give ``name``, ``n_bytes`` and ``sha256`` as read back."""
     root = str(SharedPath(files.sparkSession, folder).absolute())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from sheetledger.streaming.job import StreamJob
 LINE_SCHEMA = (
     "workbook_id bigint, item_type string, row_no int, item_no string, company string, name string, cost double"
 )
+STATE_SCHEMA = "done bigint, waiting string"
 ROWS_PER_STATE = 63
 
 
@@ -53,7 +54,7 @@ class CostLines(StreamJob):
             block_cells(cells, layout.cost_blocks, "item_type")
             .selectExpr("*", f"row_no div {ROWS_PER_STATE} AS stretch")
             .groupBy("workbook_id", "item_type", "stretch")
-            .applyInPandasWithState(assemble, lines, "done bigint, waiting string", "append", GroupStateTimeout.NoTimeout)
+            .applyInPandasWithState(assemble, lines, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         )
         return self._start(parse_cost_lines(texts), every)
 

@@ -17,7 +17,9 @@ MOD = sample_mod(
     labor={"F8": "Ann", "G8": "Bo", "H8": "Cy", "F10": 2},
     travel={"B24": "Aldr "},
 )
-STAFF = rate_sheet("Alder", "01/01/20", ("a", "Lead", 100.0000001), ("b", "Lead", 90), ("c", "lead", 5), ("d", "L", "?"))
+PEOPLE = [("a", "Lead", 100.0000001), ("b", "Lead", 90), ("c", "lead", 5), ("d", "Lead", "TBD")]
+STAFF = rate_sheet("Alder", "01/01/20", *PEOPLE)
+HOURS = {"Alder": {"Ann": 10, "Bo": 4}, "Birch": {"Cy": 5.5, "p5": 6}, "Ghost": {"p4": 2}}
 HEADER = {"C1": "TO 8 Mod 1: Survey", "C2": "Project 015", "C3": "01/01/20 to 01/02/20", "A9": "1.1"}
 
 TABLES = {
@@ -174,7 +176,7 @@ EXPECTED = {
     "labor_total_check": [(1, 10, "1.0", 0, 2, True), (1, 15, "2.9", 1, 0, False)],
     "staff_monthly_hours": [
         (company, staff, month, 1, hours / 2)
-        for company, people in {"Alder": {"Ann": 10, "Bo": 4}, "Birch": {"Cy": 5.5, "p5": 6}, "Ghost": {"p4": 2}}.items()
+        for company, people in HOURS.items()
         for staff, hours in people.items()
         for month in (Y20, FEBRUARY)
     ],
