@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits. No Python runs on executors.
 
 Similar lines are found as in Li et al., "Pass-Join" (2011): cut into one segment more than the edits allowed, a line
-keeps some segment intact, at a place that the difference in length narrows down. Candidates are verified with the
-diagonal-band form of Myers's bit-vector algorithm (Hyyrö, 2003).
+keeps some segment intact, close to its old place. Candidates are verified with the diagonal-band form of Myers's
+bit-vector algorithm (Hyyrö, 2003). Lines travel as 128-bit digests; only those with a candidate are fetched as text.
 """
 
 from collections.abc import Callable
@@ -11,9 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetledger.llm.tables import checkpoint, document_key
-from sheetledger.operators.joins import lookup, tiled_join
-from sheetledger.sources.scratch import release
+from sheetledger.llm.tables import checkpoint, document_key, keyed_texts
+from sheetledger.operators.joins import lookup
+
+DIGEST = ["line_hash", "line_check"]
+
+# The lines that share a segment are paired in tiles of about this many lines a side.
+TILE_LINES = 256
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -27,32 +31,28 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     A null text stays null and, like an empty one, has no lines. Rows with the same id and text are one document, and
     each gets its result.
     """
-    lines = _distinct_lines(docs)
-    links = _links(lines, max_edits, min_length)
-    variants = links.groupBy("digest").agg(F.expr("min(struct(earlier, distance)) AS link"), F.count("*").alias("n"))
-    fates = lines.where("copies > 1").select(_digest("line"), "first").join(variants, "digest", "full")
-    is_copy = F.col("place") != F.col("first")
-    source = F.when(is_copy, F.col("first")).otherwise(F.col("link.earlier"))
-    removal = F.struct(
-        "place.line_no",
-        source["key"]["doc_id"].alias("source_doc_id"),
-        source["line_no"].alias("source_line_no"),
-        F.when(is_copy, 0).otherwise(F.col("link.distance")).alias("distance"),
-        F.when(is_copy, 0).otherwise(F.col("n")).alias("n_links"),
+    occurrences = _occurrences(docs, max_edits, min_length)
+    lines = _recurring_lines(occurrences)
+    copies = (
+        lookup(occurrences, lines.where("copies > 1").hint("shuffle_hash"), DIGEST)
+        .where("place != first")
+        .selectExpr("place", "struct(first AS source, 0 AS distance) AS link", "0L AS n_links")
     )
-    removals = checkpoint(
-        lookup(_occurrences(docs).select("place", _digest("line")), fates, "digest")
-        .where(source.isNotNull())
-        .groupBy("place.key")
-        .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
+    variants = (
+        _links(docs, lines, max_edits)
+        .groupBy(F.expr("later.first AS place"))
+        .agg(F.expr("min(struct(earlier.first AS source, distance)) AS link"), F.expr("count(*) AS n_links"))
     )
-    release(lines)
-    return _without_lines(lookup(docs.select(document_key(), "text"), removals, "key", "left"))
+    removal = """struct(place.line_no, link.source.key.doc_id AS source_doc_id, link.source.line_no AS source_line_no,
+                        link.distance, n_links)"""
+    removals = copies.union(variants).groupBy("place.key").agg(F.expr(f"sort_array(collect_set({removal})) AS removed"))
+    return _without_lines(lookup(docs.select(document_key(), "text"), removals.hint("shuffle_hash"), "key", "left"))
 
 
 def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
     """Every pair of different lines that ``dedup_lines`` takes as similar: ``line``, ``earlier_line``, ``distance``."""
-    return _links(_distinct_lines(docs), max_edits, min_length).select("line", "earlier_line", "distance")
+    links = _links(docs, _recurring_lines(_occurrences(docs, max_edits, min_length)), max_edits)
+    return links.selectExpr("later.line", "earlier.line AS earlier_line", "distance")
 
 
 def banded_distance(one: Column, other: Column, max_edits: int) -> Column:
@@ -110,49 +110,73 @@ def _characters(line: Column) -> Column:
 
 
 def _split_lines() -> Column:
-    return F.when(F.col("text") != "", F.split("text", r"\n")).otherwise(F.array())
-
+    return F.split("text", "\n")
 
-def _digest(line: str) -> Column:
-    return F.unhex(F.sha2(line, 224)).alias("digest")
 
-
-def _occurrences(docs: DataFrame) -> DataFrame:
-    return (
-        docs.select(document_key(), "text")
+def _occurrences(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """The ``place``, digest and ``segments`` of every line that is not blank."""
+    return checkpoint(
+        keyed_texts(docs)
         .select("key", F.posexplode(_split_lines()).alias("line_no", "line"))
-        .where(F.btrim("line", F.lit(" \t\r")) != "")
-        .selectExpr("struct(isnull(key.doc_id) AS nameless, key, line_no) AS place", "line")
+        .where(F.col("line").rlike(r"\S"))
+        .withColumn("length", F.length("line"))
+        .select(
+            F.expr("struct(isnull(key.doc_id) AS nameless, key, line_no) AS place"),
+            *(F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)),
+            _segment_keys(max_edits, min_length).alias("segments"),
+        )
     )
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    lines = _occurrences(docs).groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    return checkpoint(lines.withColumns({"line_id": F.monotonically_increasing_id(), "length": F.length("line")}))
+def _segment_keys(max_edits: int, min_length: int) -> Column:
+    """The index keys of a ``line`` of some ``length``, of which any two similar lines share one.
 
-
-def _segment_key(segment: int, shorter_by: int, shift: int, max_edits: int) -> Column:
-    """The index key of what would be a segment of a line that is ``shorter_by`` characters, moved by ``shift``."""
-    length = f"(length - {shorter_by})"
-    start, end = (f"int({cut}L * {length} div {max_edits + 1})" for cut in (segment, segment + 1))
-    return F.expr(f"xxhash64({length}, {segment}, substring(line, {start} + {shift + 1}, {end} - {start}))")
-
-
-def _indexed(max_edits: int) -> Column:
-    keys = [_segment_key(segment, 0, 0, max_edits) for segment in range(max_edits + 1)]
-    return F.explode(F.array(keys)).alias("segment")
-
-
-def _probed(max_edits: int) -> Column:
-    """Some intact segment has no more edits before it than segments before it, and likewise after it."""
-    keys = [
-        _segment_key(segment, shorter_by, shift, max_edits)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment
-    ]
-    return F.explode(F.array(keys)).alias("segment")
+    Lengths fall into classes that cut their segments alike, and a line near the bottom of its class also joins the
+    class below. Some intact segment has no more edits before it than segments before it, and likewise after it. So a
+    segment is measured from the nearer end of the line, and is indexed at each shift that those edits could cause.
+    """
+    shifts = [min(segment, max_edits - segment) for segment in range(max_edits + 1)]
+    if min_length < len(shifts) + sum(shifts):
+        raise ValueError(f"lines of {min_length} characters are too short to be cut for {max_edits} edits")
+    line, length = F.col("line"), F.col("length")
+
+    def keys(shortest: Column) -> Column:
+        size, found = F.floor((shortest - sum(shifts)) / len(shifts)).cast("int"), []
+        for segment, n_shifts in enumerate(shifts):
+            from_end = n_shifts * size + sum(shifts[:n_shifts])
+            start = from_end if segment == n_shifts else length - from_end - size - n_shifts
+            for shift in range(n_shifts + 1):
+                # Cutting bytes takes constant time, and for ASCII it is the same as cutting characters.
+                as_bytes, as_text = (F.substring(form, start + shift + 1, size) for form in (line.cast("binary"), line))
+                part = F.when(F.octet_length(line) == length, as_bytes).otherwise(as_text.cast("binary"))
+                found.append(F.xxhash64(shortest, F.lit(segment), part))
+        return F.array(found)
+
+    classes = (F.greatest(n - n % max(4 * max_edits, 1), F.lit(min_length)) for n in (length, length - max_edits))
+    return F.when(length >= min_length, F.flatten(F.transform(F.array_distinct(F.array(*classes)), keys)))
+
+
+def _recurring_lines(occurrences: DataFrame) -> DataFrame:
+    """The distinct lines that have ``copies`` or share ``buckets`` with other lines, and their ``first`` place.
+
+    A bucket is a segment key, with the number of tiles that its lines are cut into along each side.
+    """
+    n_tasks = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = occurrences.select(F.explode("segments").alias("segment"), *DIGEST)
+    index = (
+        probes.groupBy("segment")
+        .agg(F.expr("min(line_hash) < max(line_hash) AS is_shared"), F.expr("count(*) AS n"))
+        .where("is_shared")
+        .selectExpr("segment", f"least(ceil(n / {TILE_LINES}), ceil(sqrt({n_tasks}))) AS n_tiles")
+    )
+    hits = lookup(probes, index.hint("shuffle_hash"), "segment").selectExpr(*DIGEST, "(segment, n_tiles) AS bucket")
+    return checkpoint(
+        occurrences.drop("segments")
+        .unionByName(hits, allowMissingColumns=True)
+        .groupBy(*DIGEST)
+        .agg(F.expr("min(place) AS first"), F.expr("count(place) AS copies"), F.expr("collect_set(bucket) AS buckets"))
+        .where("copies > 1 OR size(buckets) > 0")
+    )
 
 
 def _pair_parity(line: Column) -> Column:
@@ -168,43 +192,58 @@ def _pair_parity(line: Column) -> Column:
     return _let(F.split(line, ""), parity)
 
 
-def _links(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each line with each ``earlier`` line within ``max_edits``.
+def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``first``, ``buckets`` and the ``line``. Grouping, unlike a join, folds repeated rows before the shuffle."""
+    wanted = lines.selectExpr("first.key", "(first, buckets) AS wanted")
+    by_document = (
+        docs.select(document_key(), "text")
+        .unionByName(wanted, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.first("text", ignorenulls=True).alias("text"), F.collect_list("wanted").alias("wanted"))
+        .where("size(wanted) > 0")
+    )
+
+    def fetch(own_lines: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("line", own_lines[line["first"]["line_no"]]))
+
+    return by_document.select(F.inline(_let(_split_lines(), fetch)))
+
+
+def _links(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The ``later`` and ``earlier`` line, each with its ``first`` place, and the ``distance`` of every similar pair.
 
-    Most lines share no segment with another. A first probe, against one row per segment, sets those aside. The others
-    are paired in tiles, and a pair whose parities differ too much is dropped inside the join.
+    A pair is made only in the least bucket that its lines share, and only if their lengths and parities are close.
     """
-    lines = lines.where(F.col("length") >= max(min_length, max_edits + 1))
-    owners = lines.select("line_id", _indexed(max_edits)).groupBy("segment")
-    owners = owners.agg(F.min("line_id").alias("least"), F.max("line_id").alias("greatest"))
-    involved = (
-        lookup(lines.select("line_id", _probed(max_edits)), owners, "segment")
-        .where("line_id != least OR line_id != greatest")
-        .selectExpr("explode(array(line_id, least)) AS line_id")
-    )
-    near = lines.join(checkpoint(involved.distinct()), "line_id", "left_semi")
-    near = checkpoint(near.withColumn("parity", _pair_parity(F.col("line"))))
+    line = F.col("line")
+    facts = {"line_id": F.monotonically_increasing_id(), "length": F.length(line), "parity": _pair_parity(line)}
+    near = checkpoint(_with_text(docs, lines.where("size(buckets) > 0")).withColumns(facts))
+
+    def tiled(side: str, own_axis: str, other_axis: str) -> DataFrame:
+        return near.select("*", F.inline("buckets")).selectExpr(
+            "segment",
+            f"pmod(xxhash64(line_id), n_tiles) AS {own_axis}",
+            f"explode(sequence(0L, n_tiles - 1)) AS {other_axis}",
+            *(f"{fact} AS {side}_{fact}" for fact in facts),
+            f"buckets.segment AS {side}_segments",
+        )
 
-    probes = near.select(_probed(max_edits), "line_id", "length", "parity")
-    index = near.select(_indexed(max_edits), *(F.col(name).alias(f"other_{name}") for name in probes.columns[1:]))
     candidates = (
-        tiled_join(probes, index, ["segment"])
-        .where("length > other_length OR line_id > other_line_id")
-        .where(f"bit_count(parity ^ other_parity) <= {4 * max_edits}")
-        .select("line_id", "other_line_id")
-        .distinct()
+        tiled("one", "down", "across")
+        .join(tiled("other", "across", "down").hint("merge"), ["segment", "down", "across"])
+        .where(f"one_line_id < other_line_id AND abs(one_length - other_length) <= {max_edits}")
+        .where(f"bit_count(one_parity ^ other_parity) <= {4 * max_edits}")
+        .where("segment = array_min(array_intersect(one_segments, other_segments))")
     )
-    sides = near.selectExpr("line_id", "struct(first, line) AS one")
-    verified = checkpoint(
-        lookup(lookup(candidates, sides, "line_id"), sides.toDF("other_line_id", "other"), "other_line_id").select(
-            F.expr("greatest(one, other).line AS line"),
-            F.expr("least(one, other).line AS earlier_line"),
-            F.expr("least(one, other).first AS earlier"),
-            banded_distance(F.col("one.line"), F.col("other.line"), max_edits).alias("distance"),
-        )
+    for side in ("one", "other"):
+        texts = near.selectExpr(f"line_id AS {side}_line_id", f"(first, line) AS {side}")
+        candidates = lookup(candidates, texts, f"{side}_line_id")
+    # A filter on a plain column would compute the distance a second time.
+    distance = F.array(banded_distance(F.col("one.line"), F.col("other.line"), max_edits))
+    return candidates.select(
+        F.greatest("one", "other").alias("later"),
+        F.least("one", "other").alias("earlier"),
+        F.explode(F.array_remove(distance, max_edits + 1)).alias("distance"),
     )
-    release(near)
-    return verified.where(F.col("distance") <= max_edits).select("*", _digest("line"))
 
 
 def _without_lines(docs: DataFrame) -> DataFrame:
