@@ -28,11 +28,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     """
     one, other = edges.columns
     links = edges.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").where("high != low")
-    superseded: list[DataFrame] = []
+    table = links = materialize(links)
     while True:
-        links = materialize(_collapse_chunks(links.hint("rebalance", "low"), chunk_edges))
-        release(*superseded)
-        superseded = [links]
+        # The fewer chunks, the more each one collapses, so there are no more tasks than the edges fill.
+        chunks = links.hint("rebalance", "low").coalesce(1 + table.count() // chunk_edges)
+        links = materialize(_collapse_chunks(chunks, chunk_edges))
+        release(table)
+        table = links
         labels = (
             links.selectExpr("explode(array(high, low)) AS node", "low")
             .groupBy("node")
