@@ -35,12 +35,12 @@ def identify_uploads(cells: DataFrame, files: DataFrame | None, log: DataFrame)
 
 
 def reserve_ids(workbooks: DataFrame, first_free_id: int) -> DataFrame:
-    """Add ``first_id``: each workbook with status ``ok`` gets ``n_ids`` consecutive unused ids, by its ``turn``.
+    """Add ``first_id``: each workbook with status ``loaded`` gets ``n_ids`` consecutive unused ids, by its ``turn``.
 
     A row's id is then worked out from its place in the workbook. So only the table of workbooks is ever sorted, and
     a retried task or a restarted load gives every row the same id again.
     """
-    first_id = f"IF(status = 'ok', {first_free_id}L + running_n_ids - n_ids, NULL) AS first_id"
+    first_id = f"IF(status = '{LOADED}', {first_free_id}L + running_n_ids - n_ids, NULL) AS first_id"
     numbered = scan_in_order(workbooks, ["status"], ["turn"], sums=["n_ids"])
     return numbered.selectExpr(*workbooks.columns, first_id).drop("turn")
 

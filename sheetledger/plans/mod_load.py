@@ -53,8 +53,13 @@ def load_mods(
     store = Store.open(cells.sparkSession, store)
     with scratch_scope() as scope:
         load = store.begin_load()
-        batch = _Batch.admit(cells, load, layout, files)
-        load.stage(mod_lines=_place_lines(batch, store.read("companies")), **batch.registers(files, store))
+        mods = ExtractedMods.from_cells(cells, layout)
+        batch, priced = concurrently(
+            store.spark,
+            lambda: _Batch.admit(mods, load, files),
+            lambda: materialize(_priced_lines(mods, store.read("companies"))),
+        )
+        load.stage(mod_lines=_place_lines(priced, batch), **batch.registers(files, store))
         lines = load.read_staged("mod_lines")
         refused = intake.quarantine_rows(batch.verdicts, _refused_lines(lines), MOD_FILE, store, files, strays)
         load.stage(quarantine=refused, **_budget_tables(batch.accepted, lines))
@@ -71,7 +76,7 @@ def register_mods(cells: DataFrame, store: Store, layout: ModLayout = MOD_LAYOUT
     fork = store.fork()
     with scratch_scope():
         load = fork.begin_load()
-        batch = _Batch.admit(cells, load, layout, None)
+        batch = _Batch.admit(ExtractedMods.from_cells(cells, layout), load, None)
         unpriced = _tally(batch.accepted, empty_table(fork.spark, TABLES["mod_lines"]))
         load.stage(loaded_mods=unpriced, **batch.registers(None, fork))
         load.commit()
@@ -93,30 +98,25 @@ def judge_mods(checked: DataFrame, events: DataFrame, turn: str = "workbook_id")
         .where("wins")
     )
     status = F.expr(f"CASE WHEN wins THEN '{LOADED}' WHEN status = 'ok' THEN 'duplicate_mod' ELSE status END")
-    judged = lookup(checked, winners.select(turn, "wins"), turn, "left").withColumn("status", status)
+    judged = checked.join(winners.select(turn, "wins"), turn, "left").withColumn("status", status)
     return judged.select(*checked.columns)
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """Mods that are judged and have their place in the task hierarchy, but are not priced yet."""
+    """Mods that are judged and have their place in the task hierarchy. This needs no prices."""
 
-    mods: ExtractedMods
     verdicts: DataFrame
     accepted: DataFrame
     subtasks: DataFrame
 
     @classmethod
-    def admit(cls, cells: DataFrame, load: Load, layout: ModLayout, files: DataFrame | None) -> "_Batch":
-        def extract_and_check() -> tuple[ExtractedMods, DataFrame]:
-            extracted = ExtractedMods.from_cells(cells, layout)
-            return extracted, materialize(extracted.checked())
-
+    def admit(cls, mods: ExtractedMods, load: Load, files: DataFrame | None) -> "_Batch":
         store = load.store
-        (mods, checked), uploads, first_free_id = concurrently(
+        checked, uploads, first_free_id = concurrently(
             store.spark,
-            extract_and_check,
-            lambda: intake.identify_uploads(cells, files, store.read("loaded_mods")),
+            lambda: materialize(mods.checked()),
+            lambda: intake.identify_uploads(mods.labor.cells, files, store.read("loaded_mods")),
             load.first_free_id,
         )
         sized = (
@@ -124,11 +124,11 @@ class _Batch:
             .selectExpr("*", f"{N_ITEM_PLACES} + {_grid_place('last_col', 'col_blocks')} AS ids_per_row")
             .selectExpr("*", f"({_grid_place('last_row', 'row_blocks')} + 1) * ids_per_row AS n_ids")
         )
-        numbered = materialize(intake.reserve_ids(sized, first_free_id))
-        verdicts = materialize(judge_mods(numbered, store.read("budget_events"), "first_id"))
+        judged = judge_mods(sized, store.read("budget_events"), "turn")
+        verdicts = materialize(intake.reserve_ids(judged, first_free_id))
         accepted = materialize(_with_task_ids(verdicts.where(ADDS_ROWS), store.read("project_tasks")))
         subtasks = materialize(_merge_subtasks(mods.subtasks, accepted, store.read("project_subtasks")))
-        return cls(mods, verdicts, accepted, subtasks)
+        return cls(verdicts, accepted, subtasks)
 
     def registers(self, files: DataFrame | None, store: Store) -> dict[str, DataFrame]:
         """The rows to add that need no prices, by table. Staging picks each table's columns from them by name."""
@@ -162,12 +162,11 @@ def _merge_subtasks(declared: DataFrame, accepted: DataFrame, stored: DataFrame)
     return first_per_key(new.union(old.selectExpr(*SUBTASK_KEY, "sub_id", "NULL", "false")), SUBTASK_KEY, ["sub_id"])
 
 
-def _place_lines(batch: _Batch, companies: DataFrame) -> DataFrame:
-    """Every item and cost of the accepted mods, with the ids it is stored under or the reason it is refused.
+def _priced_lines(mods: ExtractedMods, companies: DataFrame) -> DataFrame:
+    """Every item and cost of the mods, with its company looked up.
 
     A travel or expense line is an item and a cost in one row. A work item has one row, and one more per company.
     """
-    mods, accepted = batch.mods, batch.accepted
     work = mods.labor.work_items.selectExpr(
         "workbook_id",
         "'work' AS item_type",
@@ -177,30 +176,31 @@ def _place_lines(batch: _Batch, companies: DataFrame) -> DataFrame:
         "work_name AS name",
         "deliv_name",
     )
-    labor = mods.labor.only(accepted).company_costs.drop("work_no").selectExpr("*", "'work' AS item_type")
+    labor = mods.labor.company_costs.drop("work_no").selectExpr("*", "'work' AS item_type")
     lines = (
         mods.cost_lines.selectExpr("*", "name AS deliv_name")
         .unionByName(work, allowMissingColumns=True)
         .unionByName(labor, allowMissingColumns=True)
     )
-    lines = lookup(lines, accepted.select("workbook_id", "task_id", *GRID), "workbook_id")
+    return resolve_companies(lines, companies)
+
+
+def _place_lines(priced: DataFrame, batch: _Batch) -> DataFrame:
+    """The lines of the accepted mods, with the ids they are stored under or the reason they are refused."""
+    lines = lookup(priced, batch.accepted.select("workbook_id", "task_id", *GRID), "workbook_id")
     lines = lookup(lines, batch.subtasks.select(*SUBTASK_KEY, "sub_id"), SUBTASK_KEY, "left")
     reason = """CASE WHEN sub_id IS NULL THEN 'unknown_subtask'
                      WHEN company IS NULL THEN NULL
                      WHEN cost IS NULL THEN 'bad_amount'
                      ELSE company_fault END"""
     row, column = _grid_place("row_no", "row_blocks"), _grid_place("col_no", "col_blocks")
-    return (
-        resolve_companies(lines, companies)
-        .selectExpr("*", f"{reason} AS reason", f"first_id + {row} * ids_per_row AS row_id")
-        .selectExpr(
-            "*",
-            "col_no IS NULL AS is_item",
-            "first_id AS event_id",
-            f"IF(sub_id IS NULL, NULL, row_id + {ITEM_PLACE}) AS item_id",
-            f"""IF(company IS NULL OR reason IS NOT NULL, NULL,
-                   row_id + coalesce({N_ITEM_PLACES - 1} + {column}, {ITEM_PLACE})) AS cost_id""",
-        )
+    return lines.selectExpr("*", f"{reason} AS reason", f"first_id + {row} * ids_per_row AS row_id").selectExpr(
+        "*",
+        "col_no IS NULL AS is_item",
+        "first_id AS event_id",
+        f"IF(sub_id IS NULL, NULL, row_id + {ITEM_PLACE}) AS item_id",
+        f"""IF(company IS NULL OR reason IS NOT NULL, NULL,
+               row_id + coalesce({N_ITEM_PLACES - 1} + {column}, {ITEM_PLACE})) AS cost_id""",
     )
 
 

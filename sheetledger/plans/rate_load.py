@@ -48,8 +48,8 @@ def load_rate_sheets(
             load.first_free_id,
         )
         named = headers.join(uploads, "workbook_id").withColumn("file_name", file_stem("stored_file_name"))
-        sheets = materialize(intake.reserve_ids(_with_tallies(named, lines), first_free_id))
-        verdicts = materialize(_judge_sheets(sheets, store.read("staff_rates")))
+        judged = _judge_sheets(materialize(_with_tallies(named, lines)), store.read("staff_rates"))
+        verdicts = materialize(intake.reserve_ids(judged, first_free_id))
 
         accepted = verdicts.where(ADDS_ROWS).withColumn("file_id", F.col("first_id"))
         stamped = lookup(lines, accepted.select("workbook_id", "company", *SHEET_KEY, "file_id"), "workbook_id")
@@ -89,15 +89,15 @@ def _judge_sheets(sheets: DataFrame, history: DataFrame) -> DataFrame:
     rate takes nothing, so it does not block its corrected version.
     """
     sound = sheets.where("status = 'ok'")
-    stored = history.selectExpr("company_id", "effective_date AS effect_date", "NULL AS first_id")
+    stored = history.selectExpr("company_id", "effective_date AS effect_date", "NULL AS turn")
     holders = (
         sound.where("n_stored > 0")
-        .select(*SHEET_KEY, "first_id")
+        .select(*SHEET_KEY, "turn")
         .union(lookup(stored, sound.select(*SHEET_KEY).distinct(), SHEET_KEY, "semi"))
         .groupBy(*SHEET_KEY)
-        .agg(F.expr("min(first_id) AS first_with_rates"), F.expr("count(first_id) < count(*) AS is_stored"))
+        .agg(F.expr("min(turn) AS first_with_rates"), F.expr("count(turn) < count(*) AS is_stored"))
     )
     status = f"""CASE WHEN status != 'ok' THEN status
-                      WHEN is_stored OR first_with_rates < first_id THEN 'duplicate_rate_sheet'
+                      WHEN is_stored OR first_with_rates < turn THEN 'duplicate_rate_sheet'
                       ELSE '{LOADED}' END"""
     return lookup(sheets, holders, SHEET_KEY, "left").withColumn("status", F.expr(status)).select(*sheets.columns)
