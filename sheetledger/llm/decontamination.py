@@ -88,10 +88,15 @@ def _leak_schema(docs: DataFrame, benchmark: DataFrame) -> str:
 def _indexes(benchmark: DataFrame, rule: LeakRule) -> Iterator[PerWorker]:
     """Each index, with the item of each of its passages. Only one at a time is in memory here."""
     cut = map_texts(F.col("text"), lambda items: _passages(items, rule), "array<string>")
-    passages = checkpoint(benchmark.select("item_id", F.explode(cut).alias("passage")))
+    # An item's passages share an index, so that their spans can be merged, unless it is as long as a book.
+    passages = checkpoint(
+        benchmark.select("item_id", F.xxhash64("text").alias("variant"), cut.alias("cut"))
+        .select("item_id", "variant", F.posexplode("cut").alias("number", "passage"))
+        .selectExpr("item_id", "passage", "xxhash64(item_id, variant, number div 4096) AS lot")
+    )
     n_indexes = 1 + (passages.agg(F.sum(F.length("passage"))).first()[0] or 0) // rule.index_length
     for number in range(n_indexes):
-        if table := passages.where(F.pmod(F.xxhash64("item_id"), n_indexes) == number).toArrow():
+        if table := passages.where(F.pmod("lot", n_indexes) == number).toArrow():
             symbols = [np.frombuffer(passage.encode("utf-32-le"), "<u4") for passage in table["passage"].to_pylist()]
             items = table["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
             yield PerWorker(benchmark.sparkSession, (PassageIndex(symbols, rule.q, rule.edit_rate), items))

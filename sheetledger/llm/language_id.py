@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sheetledger.llm.tables import labelled_sample
 from sheetledger.llm.texts import Characters, PerWorker, folded, map_texts, struct_array
+from sheetledger.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 MAX_GRAM = 4
@@ -74,6 +75,7 @@ def unit_spectra(texts: pa.Array) -> np.ndarray:
     return rows
 
 
+@scratch_scope()
 def fit_languages(
     docs: DataFrame,
     labels: DataFrame,

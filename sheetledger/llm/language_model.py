@@ -27,14 +27,14 @@ PARTITION_GRAMS = 1 << 20
 
 def backoff_scores(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = 3,
     alpha: float = 0.4,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_unseen``, ``log10_score`` and ``perplexity``.
 
-    The counts are those of the whole ``reference`` corpus or, without one, of all other rows of ``docs``: a text never
+    The counts are those of the whole ``training`` corpus or, without one, of all other rows of ``docs``: a text never
     vouches for itself, but its copies and repeated rows do. Tokens are lower-cased words without punctuation at their
     ends, and n-grams are told apart by 64-bit hashes.
 
@@ -42,9 +42,9 @@ def backoff_scores(
     longer one that is unseen. An unseen word counts as ``alpha`` occurrences. A null, empty or blank text has no
     tokens, the score 0 and a null perplexity. A task holds one block, or one document if that is longer.
     """
-    blocks = _token_blocks(docs, block_bytes).selectExpr("*", "true AS scored", f"{reference is None} AS counted")
-    if reference is not None:
-        anonymous = reference.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text")
+    blocks = _token_blocks(docs, block_bytes).selectExpr("*", "true AS scored", f"{training is None} AS counted")
+    if training is not None:
+        anonymous = training.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text")
         blocks = blocks.union(_token_blocks(anonymous, block_bytes).selectExpr("*", "false", "true"))
     blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
     n_tokens, n_counted = blocks.selectExpr("nvl(sum(n_tokens), 0)", "nvl(sum(IF(counted, n_tokens, 0)), 0)").first()

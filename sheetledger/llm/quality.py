@@ -18,6 +18,7 @@ from sheetledger.llm.arrays import GOLDEN, chain, run_starts, sorted_distinct
 from sheetledger.llm.logistic import fit_logistic, sigmoid
 from sheetledger.llm.tables import labelled_sample
 from sheetledger.llm.texts import PerWorker, Words, hash_strings, map_texts
+from sheetledger.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +46,7 @@ class QualityModel:
         return products / np.maximum(lengths, 1e-12) + self.bias
 
 
+@scratch_scope()
 def fit_quality(
     docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_bytes: int = 48 << 20, cost: float = 1.0
 ) -> QualityModel:
@@ -89,8 +91,8 @@ def ngram_indicators(texts: pa.Array) -> pa.ListArray:
         grams, order = tokens, 1
         while order <= max(orders):
             if order in orders:
-                whole = rows[: len(grams)] == rows[order - 1 :]
-                found.append((rows[order - 1 :] << FEATURE_BITS | grams * GOLDEN >> 64 - FEATURE_BITS)[whole])
+                cells = (rows[order - 1 :] << FEATURE_BITS) | (grams * GOLDEN >> 64 - FEATURE_BITS)
+                found.append(sorted_distinct(cells[rows[: len(grams)] == rows[order - 1 :]]))
             grams, order = chain(grams[:-order], grams[order:]), 2 * order
     cells = sorted_distinct(np.concatenate(found)).astype(np.int64)
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << FEATURE_BITS)

@@ -16,6 +16,7 @@ from sheetledger.llm.lexicon import FuzzyLexicon, plain_letter
 from sheetledger.llm.logistic import fit_logistic, sigmoid
 from sheetledger.llm.tables import checkpoint, labelled_sample
 from sheetledger.llm.texts import Characters, PerWorker, map_texts, struct_array
+from sheetledger.sources.scratch import scratch_scope
 
 # Common English insults.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "moron", "scumbag", "stupid")
@@ -105,6 +106,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(others, _assessment(docs, model).alias("found")).select("row.*", "found.score", "found.hits")
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,

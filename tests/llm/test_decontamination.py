@@ -47,7 +47,9 @@ def test_copies_edits_and_excerpts_leak(spark, rule):
         prose(99, 300, "de") + " short item",
     ]
     items = benchmark(spark, [*enumerate(ITEMS), (4, "short item"), (5, None), (6, ""), (3, ITEMS[3])])
-    leaks = find_leaks(documents(spark, enumerate(texts)).coalesce(1), items, rule).collect()
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    leaks = find_leaks(docs, items, rule).collect()
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items, rule).collect()) == [4, 5, 6]
     assert sorted({(leak.doc_id, leak.item_id) for leak in leaks}) == [(0, 3), (1, 1), (2, 2), (3, 3)]
     assert [tuple(leak) for leak in leaks if leak.doc_id == 0] == [(0, 3, 2, 2 + len(ITEMS[3]), 0)]
 

@@ -23,10 +23,10 @@ def ngram_counts(texts, order):
     )
 
 
-def expected_scores(rows, order, reference=None):
-    counts = ngram_counts([text for _, text in (rows if reference is None else reference)], order)
+def expected_scores(rows, order, training=None):
+    counts = ngram_counts([text for _, text in (rows if training is None else training)], order)
     for doc_id, text in rows:
-        own, words = ngram_counts([text] if reference is None else [], order), tokens(text)
+        own, words = ngram_counts([text] if training is None else [], order), tokens(text)
 
         def score(gram):
             if seen := counts[gram] - own[gram]:
@@ -56,11 +56,11 @@ def test_odd_rows_in_many_blocks(spark):
     assert_scores(backoff_scores(documents(spark, rows), order=2, block_bytes=40), expected_scores(rows, 2))
 
 
-@pytest.mark.parametrize("n_reference", [0, 30])
-def test_scores_against_a_reference_corpus(spark, n_reference):
-    rows, reference = [(n, prose(n)) for n in range(25, 35)], [(n, prose(n, 90)) for n in range(n_reference)]
-    found = backoff_scores(documents(spark, rows), documents(spark, reference), order=4, block_bytes=2000)
-    assert_scores(found, expected_scores(rows, 4, reference))
+@pytest.mark.parametrize("n_training", [0, 30])
+def test_scores_against_a_training_corpus(spark, n_training):
+    rows, training = [(n, prose(n)) for n in range(25, 35)], [(n, prose(n, 90)) for n in range(n_training)]
+    found = backoff_scores(documents(spark, rows), documents(spark, training), order=4, block_bytes=2000)
+    assert_scores(found, expected_scores(rows, 4, training))
 
 
 def test_no_documents(spark):
