@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 MONEY = "decimal(18,6)"
-# Wide enough for any hours times any rate, added up over any number of staff columns.
-COST = "decimal(34,6)"
+# Wide enough for any hours times any rate, added up over millions of staff columns. Not every database goes wider.
+COST = "decimal(31,6)"
 
 RATE_SHEET_FILE = 1
 MOD_FILE = 2

@@ -30,7 +30,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     MONEY: pa.decimal128(18, 6),
-    COST: pa.decimal128(34, 6),
+    COST: pa.decimal128(31, 6),
 }
 
 CLASSES = [(1, "Prime"), (2, "Small"), (3, "Other")]

@@ -20,7 +20,7 @@ MOD = sample_mod(
 PEOPLE = [("a", "Lead", 100.0000001), ("b", "Lead", 90), ("c", "lead", 5), ("d", "Lead", "TBD")]
 STAFF = rate_sheet("Alder", "01/01/20", *PEOPLE)
 HOURS = {"Alder": {"Ann": 10, "Bo": 4}, "Birch": {"Cy": 5.5, "p5": 6}, "Ghost": {"p4": 2}}
-HEADER = {"C1": "TO 8 Mod 1: Survey", "C2": "Project 015", "C3": "01/01/20 to 01/02/20", "A9": "1.1"}
+HEADER = {"C1": "TO 8 Mod 1: Drilling", "C2": "Project 015", "C3": "01/01/20 to 01/02/20", "A9": "1.1"}
 
 TABLES = {
     "companies": COMPANIES,
