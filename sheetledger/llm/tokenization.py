@@ -1,5 +1,6 @@
 """Turn documents into pieces of token ids, with a public tokenizer in the format of the ``tokenizers`` library."""
 
+import re
 from collections.abc import Iterator
 from os import PathLike
 from pathlib import Path
@@ -16,21 +17,30 @@ from sheetledger.llm.texts import PerWorker, Words, text_slices
 
 _IDS = pa.list_(pa.uint32())
 _SLICE_BYTES = 4 << 20
-_WORDS_AT_ONCE = 64
-_SPACING_PROBE = " It's  one\ttest,\nof 12 spaced (words).\r\n"
+
+# Latin and Cyrillic letters, none of which changes with its neighbours when text is normalised.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿА-я]+)([.,]?)")
+_PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(ord("я") + 1))))
+_PROBE = f" It's  one\ttest,\nof 12 spaced (words).\r\n{_PLAIN_LETTERS}."
 
 
 class WordEncoder:
     """Encodes each distinct word once, and remembers up to about ``cache_bytes`` of them.
 
-    This gives the ids of the whole text for a tokenizer that drops white space and never looks across it.
+    This gives the ids of the whole text for a tokenizer that drops white space, never looks across it, and splits
+    runs of letters from punctuation. Most of such a tokenizer's time goes into normalising and splitting, so a word of
+    plain letters is spelled as those steps spell each letter and is handed straight to the model.
     """
 
-    def __init__(self, tokenizer: Tokenizer, cache_bytes: int = 64 << 20):
+    def __init__(self, tokenizer: Tokenizer, cache_bytes: int = 32 << 20):
         self.tokenizer, self.cache_bytes = tokenizer, cache_bytes
         self.words, self.ids = pa.array([], pa.string()), pa.array([], _IDS)
-        if self(pa.array([_SPACING_PROBE])) != TextEncoder(tokenizer)(pa.array([_SPACING_PROBE])):
-            raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _PLAIN_LETTERS}
+        self.endings = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
+        if self(pa.array([_PROBE])) != TextEncoder(tokenizer)(pa.array([_PROBE])):
+            raise ValueError("this tokenizer encodes white space or context, so it cannot be applied word by word")
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)
@@ -48,13 +58,15 @@ class WordEncoder:
         return pa.ListArray.from_arrays(running.offsets.take(offsets_of(words.per_text)), running.values)
 
     def _encode(self, words: list[str]) -> pa.ListArray:
-        ids, counts = [], [np.zeros(0, int)]
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[first : first + _WORDS_AT_ONCE]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)).astype(np.int32), pa.array(ids, pa.uint32()))
+        ids, offsets, tokenize = [], [0], self.tokenizer.model.tokenize
+        for word in words:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                ids += [token.id for token in tokenize(plain[1].translate(self.spelling))]
+                ids += self.endings[plain[2]]
+            else:
+                ids += self.tokenizer.encode(word, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.uint32))
 
 
 class TextEncoder:
