@@ -7,6 +7,7 @@ Coordinate Descent Method for Large-scale Linear SVM" (2008). Scoring is one pas
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,9 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
-    def margins(self, indicators: pa.ListArray) -> np.ndarray:
-        """The margin of each text, whose scaled indicators are first brought to unit length."""
-        present, rows = indicators.flatten().to_numpy(), indicators.value_parent_indices().to_numpy()
-        values = self.ratios[present]
-        lengths = np.sqrt(np.bincount(rows, values**2, len(indicators)))
-        products = np.bincount(rows, values * self.weights[present], len(indicators))
-        return products / np.maximum(lengths, 1e-12) + self.bias
+    def margin(self, present: np.ndarray) -> float:
+        """The margin of a text with these n-grams."""
+        return float(_scaled(present, self.ratios) @ self.weights.take(present)) + self.bias
 
 
 @scratch_scope()
@@ -58,12 +55,12 @@ def fit_quality(
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
     indicators = map_texts(F.col("text"), ngram_indicators, "array<int>").alias("indicators")
     table = sample.select("draw", (F.col("label") == 1).alias("good"), indicators).toArrow().sort_by("draw")
-    features, good = table["indicators"].combine_chunks(), table["good"].to_numpy()
+    features, good = _each_text(table["indicators"]), table["good"].to_numpy()
     fold = np.argsort(np.argsort(good, kind="stable")) % FOLDS
     unseen = np.zeros(len(good))
     for part in range(FOLDS):
-        machine = _fit_machine(features.filter(fold != part), good[fold != part], cost)
-        unseen[fold == part] = machine.margins(features.filter(fold == part))
+        machine = _fit_machine(list(compress(features, fold != part)), good[fold != part], cost)
+        unseen[fold == part] = [machine.margin(present) for present in compress(features, fold == part)]
     slope, shift = fit_logistic(np.column_stack([unseen, np.ones(len(good))]), good, np.array([3.0, 0.0]), 0.1)
     machine = _fit_machine(features, good, cost)
     return QualityModel(machine.ratios, (slope * machine.weights).astype(np.float32), slope * machine.bias + shift)
@@ -78,7 +75,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = PerWorker(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(shared.value.margins(ngram_indicators(texts))))
+        return pa.array(sigmoid(np.fromiter(map(shared.value.margin, _each_text(ngram_indicators(texts))), float)))
 
     return docs.withColumn("score", map_texts(F.col("text"), score, "double"))
 
@@ -122,20 +119,28 @@ def _token_streams(words: Words, rows: np.ndarray) -> Iterator[tuple[np.ndarray,
     yield echo, (1, 2, 4, 8, 16, 32, 64, 128)
 
 
-def log_count_ratios(features: pa.ListArray, good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
+def log_count_ratios(features: Sequence[np.ndarray], good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """For each n-gram, the log of its share among the good texts over its share among the others."""
-    shares = []
-    for label in (True, False):
-        counts = smoothing + np.bincount(features.filter(good == label).flatten(), minlength=1 << FEATURE_BITS)
-        shares.append(counts / counts.sum())
-    return np.log(shares[0] / shares[1]).astype(np.float32)
+    among_good, among_others = np.full((2, 1 << FEATURE_BITS), smoothing)
+    for present, is_good in zip(features, good):
+        (among_good if is_good else among_others)[present] += 1
+    return np.log(among_good / among_good.sum() / (among_others / among_others.sum())).astype(np.float32)
 
 
-def _fit_machine(features: pa.ListArray, good: np.ndarray, cost: float) -> QualityModel:
+def _each_text(indicators: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [present.values.to_numpy() for present in indicators]
+
+
+def _scaled(present: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """A text's indicators times their ratios, at unit length so that short and long texts compare."""
+    values = ratios.take(present)
+    return values / max(np.linalg.norm(values), 1e-12)
+
+
+def _fit_machine(features: Sequence[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
     ratios = log_count_ratios(features, good)
-    columns = [row.values.to_numpy() for row in features]
-    values = [ratios[present] / max(np.linalg.norm(ratios[present]), 1e-12) for present in columns]
-    weights, bias = dual_coordinate_descent(columns, values, np.where(good, 1.0, -1.0), len(ratios), cost)
+    values = [_scaled(present, ratios) for present in features]
+    weights, bias = dual_coordinate_descent(features, values, np.where(good, 1.0, -1.0), len(ratios), cost)
     return QualityModel(ratios, weights, bias)
 
 

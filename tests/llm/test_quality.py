@@ -37,7 +37,7 @@ def test_coordinate_descent_minimises_the_hinge_loss():
 
 
 def test_ratios_favour_the_class_that_has_the_ngram():
-    ratios = log_count_ratios(pa.array([[0, 1], [0, 1], [1, 2], [1, 2]]), np.array([True, True, False, False]))
+    ratios = log_count_ratios(np.array([[0, 1], [0, 1], [1, 2], [1, 2]]), np.array([True, True, False, False]))
     assert ratios[:3] == pytest.approx([np.log(3), 0, -np.log(3)])
 
 
