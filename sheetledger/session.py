@@ -28,6 +28,8 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Parquet packs cells so tightly that, judged by file size alone, far too large a table would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # For the same reason, a few megabytes of cells are already worth several tasks.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
 }
 
 

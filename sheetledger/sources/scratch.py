@@ -83,7 +83,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into a scratch table and return that table, in the same session unless one is given."""
     spark = spark or rows.sparkSession
     folder = ScratchFolder(spark, "table")
-    rows.write.mode("append").parquet(str(folder))
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(folder))
     table = spark.read.schema(rows.schema).parquet(str(folder))
     _folders[table] = folder
     return table

@@ -144,7 +144,9 @@ class Store:
         while (log / str(beyond)).exists():
             beyond *= 2
         number = bisect_left(range(1, beyond), True, key=lambda number: not (log / str(number)).exists())
-        return number, (log / str(number) / "record").read_json() if number else None
+        # In older stores a load's entry is the record itself, not a folder.
+        records = (path for path in (log / str(number) / "record", log / str(number)) if path.exists())
+        return number, next(records).read_json() if number else None
 
     @cached_property
     def _origin(self) -> dict[str, list[str]]:
