@@ -15,6 +15,9 @@ from sheetledger.llm.texts import Characters, folded
 # Digits that are commonly written for the letters they resemble.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 
+# A term that ends in this mark is a stem. Any ending, or none, may take the mark's place, and counts as one edit.
+ANY_ENDING = "*"
+
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 _OTHER_LETTER = 1
 _MAX_STATES = 100_000
@@ -45,6 +48,7 @@ class FuzzyLexicon:
                     self.allowance.append(0)
                 self.allowance[node] = max(self.allowance[node], budget)
             self.term_at.setdefault(node, number)
+        self.stem_ends = {node for node, number in self.term_at.items() if terms[number].endswith(ANY_ENDING)}
         self._forget_states()
 
     def match(self, characters: Characters) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +83,7 @@ class FuzzyLexicon:
         cells = states.astype(np.int64) * self.moves.shape[1] + letters
         for cell in np.unique(cells[self.moves.take(cells) == _UNKNOWN]).tolist():
             state, letter = divmod(cell, self.moves.shape[1])
-            reached = [(node, edits + 1) for node, edits in self.states[state]]
+            reached = [(node, edits + (node not in self.stem_ends)) for node, edits in self.states[state]]
             for node, edits in self.states[state]:
                 reached += [(child, edits + (symbol != letter)) for symbol, child in self.children[node].items()]
             target = self._number(reached) if letter else _DEAD

@@ -1,7 +1,8 @@
 """Score texts for abuse: find the terms of a lexicon, also misspelled, and weigh each by the words around it.
 
-The lexicon grows from a few seed terms by what labelled documents show, in whatever languages they are written.
-Scoring is one pass over the corpus with no shuffle.
+The lexicon grows from a few seed terms by what labelled documents show, in whatever languages they are written. Where
+a term has many inflected forms, each too rare to stand out, their stem is learned. Scoring is one pass over the corpus
+with no shuffle.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetledger.llm.lexicon import FuzzyLexicon, plain_letter
+from sheetledger.llm.lexicon import ANY_ENDING, FuzzyLexicon, plain_letter
 from sheetledger.llm.logistic import fit_logistic, sigmoid
 from sheetledger.llm.tables import checkpoint, labelled_sample
 from sheetledger.llm.texts import Characters, PerWorker, map_texts, struct_array
@@ -32,6 +33,8 @@ QUOTED_FACTOR, MENTIONED_FACTOR, ADDRESSED_FACTOR = 0.15, 0.3, 1.5
 _TERM_ODDS, _SEED_WEIGHT, _MISSPELLING_WEIGHT = 1e-3, 0.8, 0.8
 _CALIBRATION = np.array([-5.0, 3.0, 3.0])
 _WITNESSES = 3
+# A stem has one of these lengths, and at least this many different forms in toxic texts.
+_STEM_LENGTHS, _MIN_FORMS = range(5, 9), 3
 
 _RESULT = (
     "struct<score: double, abuse: double, n_words: long,"
@@ -40,7 +43,7 @@ _RESULT = (
 
 
 class Term(NamedTuple):
-    """A word, and how much it and a misspelling of it count. With no weight, it shields a word from near terms."""
+    """A word or stem, and how much it and a variant of it count. With no weight, it shields a word from near terms."""
 
     word: str
     weight: float = 0.0
@@ -48,8 +51,10 @@ class Term(NamedTuple):
 
     @property
     def budget(self) -> int:
-        """One edit is allowed from five letters on, and two from ten."""
-        return min(len(self.word) // 5, 2) if self.misspelled_weight else 0
+        """One edit is allowed from five letters on, and two from ten. A stem's only edit is its ending."""
+        if not self.misspelled_weight:
+            return 0
+        return 1 if self.word.endswith(ANY_ENDING) else min(len(self.word) // 5, 2)
 
 
 class ToxicityModel:
@@ -155,7 +160,8 @@ def _inside_quotes(codes: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def _plain(word: str) -> str:
-    return "".join(chr(code) for code in map(plain_letter, word) if code)
+    letters = "".join(chr(code) for code in map(plain_letter, word) if code)
+    return letters + ANY_ENDING if word.endswith(ANY_ENDING) else letters
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
@@ -171,16 +177,27 @@ def _seed_weights(vocabulary: DataFrame, seed_terms: Sequence[str]) -> dict[str,
     return weights | {word: (toxic + 2 * _SEED_WEIGHT) / (toxic + clean + 2) for word, toxic, clean in seen}
 
 
+def _with_stems(words: DataFrame) -> DataFrame:
+    """Each row once with its ``word``, and once more with each of that word's stems in its place."""
+    stems = [f"IF(length(word) >= {size}, left(word, {size}) || '{ANY_ENDING}', NULL)" for size in _STEM_LENGTHS]
+    return words.withColumn("word", F.expr(f"explode(array(word, {', '.join(stems)}))")).where("word IS NOT NULL")
+
+
 def _learned_weights(vocabulary: DataFrame, toxic_uses: DataFrame, max_terms: int) -> dict[str, float]:
-    """Words that occur mostly in toxic texts, weighted by that share and by the odds that it is no accident.
+    """Words and stems that occur mostly in toxic texts, weighted by that share and by the odds that it is no accident.
 
     Near copies of a toxic text make all its rare words look telling. So a word stays only if it is among the most
-    telling ones of some toxic text, which such bystanders are not.
+    telling ones of some toxic text, which such bystanders are not, and a stem only if it tells more than all of them.
     """
     n_toxic, n_clean = vocabulary.selectExpr("nvl(sum(toxic), 0)", "nvl(sum(clean), 0)").first()
     usual = (n_toxic + 1) / (n_toxic + n_clean + 2)
+    is_stem = f"endswith(word, '{ANY_ENDING}')"
     candidates = (
-        vocabulary.where(f"toxic >= 2 AND toxic > clean AND toxic > {usual}D * (toxic + clean)")
+        _with_stems(vocabulary)
+        .groupBy("word")
+        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean"), F.expr("count_if(toxic > 0) AS n_forms"))
+        .where(f"n_forms >= {_MIN_FORMS} OR NOT {is_stem}")
+        .where(f"toxic >= 2 AND toxic > clean AND toxic > {usual}D * (toxic + clean)")
         .selectExpr("*", "(toxic + 0.5D) / (toxic + clean + 1) AS share")
         .selectExpr("*", f"toxic * ln(share / {usual}D) + clean * ln((1 - share) / (1 - {usual}D)) AS surprise")
         .selectExpr("word", "surprise", f"share / (1 + exp(-surprise) / {_TERM_ODDS}D) AS weight")
@@ -188,8 +205,14 @@ def _learned_weights(vocabulary: DataFrame, toxic_uses: DataFrame, max_terms: in
         .orderBy(F.desc("surprise"), "word")
         .limit(max_terms)
     )
-    most_telling = f"slice(sort_array(collect_list(struct(surprise, word, weight)), false), 1, {_WITNESSES})"
-    witnesses = toxic_uses.join(F.broadcast(candidates), "word").groupBy("draw").agg(F.expr(f"{most_telling} AS top"))
+    term = "struct(surprise, word, weight)"
+    best_words = f"slice(sort_array(collect_list(IF({is_stem}, NULL, {term})), false), 1, {_WITNESSES})"
+    witnesses = (
+        _with_stems(toxic_uses)
+        .join(F.broadcast(candidates), "word")
+        .groupBy("draw")
+        .agg(F.expr(f"array_append({best_words}, max({term})) AS top"))
+    )
     return dict(sorted(witnesses.select(F.inline("top")).select("word", "weight").distinct().collect()))
 
 

@@ -35,6 +35,13 @@ def test_misspellings_are_caught_and_known_words_are_not():
     ]
 
 
+def test_a_stem_takes_any_ending_and_yields_to_known_words():
+    lexicon = FuzzyLexicon(["grobn*", "grobnost"], [1, 0])
+    words = ["grobn", "grobna", "Grobnikami", "grobnost", "grob", "grabnik", "ugrobnik"]
+    _, _, found, edits = lexicon.match(Characters.of(pa.array(words)))
+    assert list(zip(found, edits)) == [(0, 1)] * 3 + [(1, 0)] + [(-1, 0)] * 3
+
+
 def test_context_separates_quotation_from_abuse():
     texts = ["you idiot", "what an idiot", "the word idiot", 'a sign read "idiot" there', 'she said "you idiot" to him']
     scores = [found["score"] for found in assess(*texts)]
@@ -54,6 +61,15 @@ def test_terms_are_learned_from_labels(spark):
     assert [found["score"] > 0.3 for found in model.assess(pa.array(texts)).to_pylist()] == [True] * 3 + [False] * 2
 
 
+def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
+    endings = ["ami", "ov", "yetz", "ushka", "iha", "emu"]
+    forms = [f"zlodj{ending}" for ending in endings] + [f"dobrj{ending}" for ending in endings]
+    rows = [(n, f"{prose(n)} {forms[n] if n < len(forms) else ''}") for n in range(120)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n < len(endings))) for n in range(120)]))
+    texts = [f"{prose(500, 20)} {word}" for word in ("Zlodjinova", '"zlodjinova"', "dobrjinova", "zlodka")]
+    assert [found["score"] > 0.3 for found in model.assess(pa.array(texts)).to_pylist()] == [True] + [False] * 3
+
+
 def test_held_out_documents_are_classified(spark, sample_folder):
     folder = sample_folder.replace("sf0.01", "sf0.1")
     scored = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
