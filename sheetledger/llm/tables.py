@@ -35,10 +35,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key`` in ``keys``. Among repeats, a hash of the other columns decides."""
-    others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    one_each = keyed_rows(docs).groupBy("key").agg(F.min_by("row", others).alias("row"))
-    return one_each.join(keys, "key", "left_semi").select("row.*")
+    """One row of ``docs`` for each ``key`` in ``keys``. Among repeats, a hash of the other columns decides.
+
+    One grouping both folds the repeats and meets the keys, so the texts are shuffled once.
+    """
+    rows = keyed_rows(docs).withColumn("rank", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
+    return (
+        rows.unionByName(keys.selectExpr("key", "true AS wanted"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.min_by("row", "rank").alias("row"), F.max("wanted").alias("wanted"))
+        .where("wanted AND row IS NOT NULL")
+        .select("row.*")
+    )
 
 
 def labelled_sample(
