@@ -199,7 +199,10 @@ def test_an_inbox_tries_again_when_another_job_got_to_the_store_first(spark, tmp
     inbox = write_files(tmp_path / "inbox", {"1__a.xlsx": sample_mod()})
     job = Overtaken(spark, tmp_path, inbox, new_store(spark, tmp_path / "store"))
     query = job.start(every="1 second")
-    query.processAllAvailable()
+    # An inbox's beat never runs out, so wait for its first batch and not for all that is available.
+    for _ in range(120):
+        if query.lastProgress or query.awaitTermination(1):
+            break
     query.stop()
     assert_rows(job.outcomes.read().drop("path"), [(1, "readable")])
 
