@@ -24,9 +24,9 @@ from sheetledger.operators.joins import lookup
 class LeakRule:
     """What counts as a leak. All lengths are in letters and digits.
 
-    An item is cut into equal passages of one to two times ``passage_length``, with another across each cut; a shorter
-    item is one passage. A passage leaks if it occurs with at most ``edit_rate`` edits per character, or fewer where a
-    short one would keep no ``q``-gram. Items below ``min_length`` would match by chance and never leak.
+    An item leaks if an excerpt of ``passage_length`` or more, from any offset, occurs with at most ``edit_rate`` edits
+    per character, or fewer where a short one would keep no ``q``-gram. Where the item or the text is shorter than that,
+    the whole item must occur within its budget. Items below ``min_length`` would match by chance and never leak.
 
     One index holds about ``index_length`` characters of passages, which bounds what is broadcast. A larger benchmark
     takes one pass over the corpus for each index.
@@ -42,7 +42,7 @@ class LeakRule:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The leaked spans: ``doc_id``, ``item_id``, ``start``, ``end`` (code points, exclusive) and ``edits``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Overlapping passages of one item make one span, which has the edits of
+    ``benchmark`` has ``item_id`` and ``text``. Overlapping excerpts of one item make one span, which has the edits of
     the closest. Null and empty texts and items match nothing. A repeated row has its spans once.
     """
     return _leaks(docs, benchmark, rule).select("key.doc_id", "item_id", "start", "end", "edits")
@@ -99,17 +99,19 @@ def _indexes(benchmark: DataFrame, rule: LeakRule) -> Iterator[PerWorker]:
         if table := passages.where(F.pmod("lot", n_indexes) == number).toArrow():
             symbols = [np.frombuffer(passage.encode("utf-32-le"), "<u4") for passage in table["passage"].to_pylist()]
             items = table["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-            yield PerWorker(benchmark.sparkSession, (PassageIndex(symbols, rule.q, rule.edit_rate), items))
+            index = PassageIndex(symbols, rule.q, rule.edit_rate, rule.passage_length)
+            yield PerWorker(benchmark.sparkSession, (index, items))
 
 
 def _passages(items: pa.Array, rule: LeakRule) -> pa.Array:
+    """Each item in passages that overlap so far that any excerpt of up to twice ``passage_length`` lies within one."""
+    step = 2 * rule.passage_length
+
     def cut(item: str) -> list[str]:
         plain = "".join(chr(code) for code in map(folded, item) if code)
         if len(plain) < max(rule.min_length, rule.q):
             return []
-        n_halves = 2 * max(len(plain) // rule.passage_length, 1)
-        cuts = [len(plain) * half // n_halves for half in range(n_halves + 1)]
-        return [plain[start:end] for start, end in zip(cuts, cuts[2:])]
+        return [plain[start : start + 2 * step] for start in range(0, max(len(plain) - step, 1), step)]
 
     return pa.array([cut(item) for item in items.to_pylist()], pa.list_(pa.string()))
 
@@ -132,9 +134,17 @@ def _spans(texts: pa.Array, index: PassageIndex, items: pa.DictionaryArray) -> n
     symbols = characters.translated(folded)
     origins = np.flatnonzero(symbols != 0)
     firsts, gap = np.searchsorted(origins, characters.starts), int(index.budgets.max()) + 1
-    passage, start, end, edits = index.occurrences(np.insert(symbols[origins], np.repeat(firsts, gap), 0)).T
+    joined, sizes = np.insert(symbols[origins], np.repeat(firsts, gap), 0), np.diff(firsts)
+
+    def rows_of(matches: np.ndarray) -> np.ndarray:
+        return np.searchsorted(offsets_of(sizes + gap), (matches[:, 1] + matches[:, 2]) // 2, "right") - 1
+
+    found, is_short = index.occurrences(joined), sizes < index.min_length
+    if (in_short := is_short[rows_of(found)]).any():
+        whole = index.occurrences(joined, whole=True)
+        found = np.concatenate([found[~in_short], whole[is_short[rows_of(whole)]]])
 
-    row = np.searchsorted(offsets_of(np.diff(firsts) + gap), (start + end) // 2, "right") - 1
+    row, (passage, start, end, edits) = rows_of(found), found.T
     start, last = (
         origins[np.clip(place - gap * (row + 1), firsts[row], firsts[row + 1] - 1)] - characters.starts[row]
         for place in (start, end - 1)

@@ -1,6 +1,6 @@
-"""Find passages in a text within an edit budget, by q-gram counts in diagonal bands and banded alignment.
+"""Find excerpts of passages in a text within an edit budget, by q-gram counts in diagonal bands and local alignment.
 
-A passage of m symbols that occurs with k edits shares at least m + 1 - q(k + 1) q-grams with the text, and they lie
+An excerpt of m symbols that occurs with k edits shares at least m + 1 - q(k + 1) q-grams with the text, and they lie
 on k + 1 neighbouring diagonals. The bands overlap by half, so one of them holds the whole alignment. See Rasmussen,
 Stoye and Myers, "Efficient q-gram Filters for Finding All Epsilon-matches over a Given Length" (2006).
 """
@@ -9,25 +9,35 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from sheetledger.llm.arrays import offsets_of, ranges, run_starts, sorted_distinct
+from sheetledger.llm.arrays import offsets_of, ranges, run_starts, slices, sorted_distinct
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _STRETCH = 1 << 17
 _MAX_HITS = 1 << 21
-_ALIGNED_AT_ONCE = 8192
+_ROWS_AT_ONCE = 4096
+_SHORT_GRAM = 4
+_EDIT_PENALTY = 4
 
 
 class PassageIndex:
     """The q-grams of ``passages``: arrays of at least ``q`` non-zero symbols each.
 
-    A passage may have ``edit_rate`` times its length in edits, but never so many that the lemma's bound vanishes.
+    An excerpt is ``min_length`` or more symbols from any offset of a passage. A shorter passage must occur whole, as
+    must every passage if no length is given. An excerpt may have ``edit_rate`` times its length in edits, but never so
+    many that the lemma's bound vanishes. One of twice ``min_length`` has a half that is as close for its length, so
+    the bands need only be wide enough for shorter ones.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], q: int, edit_rate: float):
-        self.q = q
+    def __init__(self, passages: Sequence[np.ndarray], q: int, edit_rate: float, min_length: int | None = None):
+        self.q, self.edit_rate = q, edit_rate
         self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = np.minimum((edit_rate * self.lengths + 1e-9).astype(int), self.lengths // q - 1)
-        self.needed = self.lengths + 1 - q * (self.budgets + 1)
+        sizes = np.arange(self.lengths.max() + 1)
+        self.min_length = min_length = min_length or int(sizes[-1])
+        self.shortest, longest = np.minimum(self.lengths, min_length), np.minimum(self.lengths, 2 * min_length - 1)
+        self.budget_by_length = np.minimum((edit_rate * sizes + 1e-9).astype(int), sizes // q - 1)
+        shared = sizes + 1 - q * (self.budget_by_length + 1)
+        shared[min_length:] = np.minimum.accumulate(shared[min_length:])
+        self.budgets, self.needed = self.budget_by_length[longest], shared[longest]
         self.half_band_bits = int(self.budgets.max()).bit_length()
         self.reach = int(self.lengths.max()) + (2 << self.half_band_bits)
         self.symbols, self.starts = np.concatenate(passages), offsets_of(self.lengths)[:-1]
@@ -41,15 +51,17 @@ class PassageIndex:
         self.bucket_starts = offsets_of(np.bincount(buckets, minlength=1 << self.bucket_bits)).astype(np.int32)
         self.occupied = np.diff(self.bucket_starts) > 0
 
-    def occurrences(self, text: np.ndarray) -> np.ndarray:
-        """Rows of passage, start, end and edits: the best alignment of each band that has one within the budget."""
+    def occurrences(self, text: np.ndarray, whole: bool = False) -> np.ndarray:
+        """Rows of passage, start, end and edits, which may overlap, for excerpts or only for ``whole`` passages."""
         bands = sorted_distinct(np.concatenate([np.zeros(0, np.int64), *self._dense_bands(text)]))
         half_bands = 1 << 32 - self.half_band_bits
         passages, diagonals = bands // half_bands, (bands % half_bands << self.half_band_bits) - self.reach
-        aligned = [
-            self._align(text, passages[first : first + _ALIGNED_AT_ONCE], diagonals[first : first + _ALIGNED_AT_ONCE])
-            for first in range(0, len(bands), _ALIGNED_AT_ONCE)
-        ]
+        hopeful = np.zeros(len(bands), bool)
+        for part in slices(self.lengths[passages], _ROWS_AT_ONCE):
+            hopeful[part] = self._has_dense_window(text, passages[part], diagonals[part])
+        passages, diagonals = passages[hopeful], diagonals[hopeful]
+        parts = slices(self.lengths[passages], _ROWS_AT_ONCE)
+        aligned = [self._align(text, passages[part], diagonals[part], whole) for part in parts]
         return np.concatenate([np.zeros((0, 4), np.int64), *aligned])
 
     def _buckets(self, symbols: np.ndarray) -> np.ndarray:
@@ -82,25 +94,65 @@ class PassageIndex:
             yield halves[with_next >= needed]
             yield halves[counts >= needed] - 1
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align each whole passage with any part of the text inside its band, all bands a row at a time.
+    def _compare(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows of the bands, end to end: passage, depth in it, place in the text, and which lanes are equal."""
+        sizes = self.lengths[passages] + 1
+        owners, depths = np.repeat(passages, sizes), ranges(np.zeros_like(sizes), sizes)
+        places = np.repeat(diagonals, sizes) + depths
+        seen = text.take(places - 1 + np.arange(2 << self.half_band_bits)[:, None], mode="clip")
+        return owners, depths, places, (seen == self.symbols[self.starts[owners] + depths - 1]) & (depths > 0)
 
-        A cell is its edits times the band's width plus the lane in which its alignment began. A band is given up as
-        soon as a whole row is over the budget.
+    def _has_dense_window(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Whether some excerpt in each band meets the lemma for shorter grams too, as a mere shared phrase does not."""
+        owners, depths, _, equal = self._compare(text, passages, diagonals)
+        for _ in range(_SHORT_GRAM - 1):
+            equal[:, 1:] = equal[:, 1:] & equal[:, :-1]
+        # Rows without a gram, less those that edits explain. The leap at a band's top keeps windows inside their band.
+        excess = np.cumsum(~equal.any(axis=0) - _SHORT_GRAM * (self.edit_rate - self.reach * (depths == 0)))
+        latest_starts = np.arange(len(owners)) - self.shortest[owners]
+        dense = excess - np.maximum.accumulate(excess).take(latest_starts, mode="clip") < _SHORT_GRAM
+        return np.logical_or.reduceat(dense & (depths >= self.shortest[owners]), np.flatnonzero(depths == 0))
+
+    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, whole: bool) -> np.ndarray:
+        """Align any part of each passage with any part of the text inside its band, all bands an edit at a time.
+
+        An alignment is left out if a closer one with the same start or end scores as high, so that a match is not
+        padded with its surroundings until its budget is spent.
         """
-        width = 2 << self.half_band_bits
-        lanes = np.arange(width, dtype=np.int32)
-        cells, found, row = np.tile(lanes, (len(passages), 1)), [], 0
-        while len(passages):
-            seen = text.take(diagonals[:, None] + (row + lanes), mode="clip")
-            below = cells + np.int32(width) * (seen != self.symbols[self.starts[passages] + row, None])
-            np.minimum(below[:, :-1], cells[:, 1:] + width, out=below[:, :-1])
-            cells = np.minimum.accumulate(below - width * lanes, axis=1) + width * lanes
-            row += 1
-            edits, began = np.divmod(cells.min(axis=1), width)
-            within, complete = edits <= self.budgets[passages], self.lengths[passages] == row
-            if (within & complete).any():
-                ends = diagonals + row + cells.argmin(axis=1)
-                found.append(np.column_stack([passages, diagonals + began, ends, edits])[within & complete])
-            passages, diagonals, cells = (column[within & ~complete] for column in (passages, diagonals, cells))
-        return np.concatenate([np.zeros((0, 4), np.int64), *found])
+        owners, depths, places, equal = self._compare(text, passages, diagonals)
+        shortest = (self.lengths if whole else self.shortest)[owners]
+        width, rows, found = len(equal), np.arange(len(owners)), []
+        best_from, best_to = np.full((2, len(rows)), -np.inf)
+        for edits, cells in zip(range(self.budgets[passages].max() + 1), _earliest_starts(equal, rows[depths == 0])):
+            starts, lanes = np.divmod(cells.min(axis=0), width)
+            ends = np.flatnonzero((rows - starts >= shortest) & (self.budget_by_length[rows - starts] >= edits))
+            starts, lanes = starts[ends], lanes[ends]
+            scores = (ends - starts - _EDIT_PENALTY * edits).astype(float)
+            better = (scores > best_from[starts]) & (scores > best_to[ends])
+            np.maximum.at(best_from, starts, scores)
+            np.maximum.at(best_to, ends, scores)
+            kept = better & (scores == best_from[starts])
+            starts, lanes, ends = starts[kept], lanes[kept], ends[kept]
+            span = places[starts] + lanes, places[ends] + cells[:, ends].argmin(axis=0)
+            found.append(np.column_stack([owners[ends], *span, np.full(len(ends), edits)]))
+        return np.concatenate(found)
+
+
+def _earliest_starts(equal: np.ndarray, tops: np.ndarray) -> Iterator[np.ndarray]:
+    """For no edit, then one and so on: where the longest alignment that ends in each lane and row begins.
+
+    A cell is that row times the number of lanes, plus that lane. ``equal`` symbols cost nothing, so a run of them
+    along a lane inherits the cell before it. No alignment reaches back over ``tops``, the first rows of the bands.
+    """
+    width, n_rows = equal.shape
+    lanes = np.arange(width, dtype=np.int32)[:, None]
+    before_run = np.maximum.accumulate(~equal * np.arange(n_rows, dtype=np.int32), axis=1)
+    cells, sources = before_run * width + lanes, before_run + lanes.astype(np.intp) * n_rows
+    while True:
+        yield cells
+        edited = cells.copy()
+        np.minimum(edited[:, 1:], cells[:, :-1], out=edited[:, 1:])
+        np.minimum(edited[:-1, 1:], cells[1:, :-1], out=edited[:-1, 1:])
+        np.minimum(edited[1:], cells[:-1], out=edited[1:])
+        edited[:, tops] = cells[:, tops]
+        cells = edited.take(sources)

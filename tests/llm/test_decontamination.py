@@ -35,6 +35,58 @@ def test_filter_loses_no_match_within_the_budget(monkeypatch, seed):
     assert all(edit_distance(passages[owner], padded[start:end]) <= edits for owner, start, end, edits in found)
 
 
+def closest_excerpt(passage, text, min_length, edit_rate):
+    """The fewest edits of any excerpt within its budget, from a full table for each offset."""
+    within = []
+    for start in range(len(passage) - min_length + 1):
+        row = [0] * (len(text) + 1)
+        for length, letter in enumerate(passage[start:], 1):
+            above, row = row, [length]
+            for column, facing in enumerate(text):
+                row.append(min(above[column] + (letter != facing), above[column + 1] + 1, row[column] + 1))
+            if length >= min_length and min(row) <= edit_rate * length:
+                within.append(min(row))
+    return min(within, default=None)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_edited_excerpts_at_every_offset_match_brute_force(seed):
+    chance = random.Random(seed)
+    passage = "".join(chance.choices("abéz", k=60))
+    index = qgram_index.PassageIndex([symbols(passage)], q=4, edit_rate=0.125, min_length=20)
+    for start in range(45):
+        # The corrupted excerpts are made up for the test.
+        excerpt = edited(passage[start : start + chance.randint(16, 48)], chance.randint(0, 9), chance)
+        text = f"-----{excerpt}-----"
+        found = index.occurrences(symbols(text))
+        assert min(found[:, 3], default=None) == closest_excerpt(passage, text, 20, 0.125)
+
+
+@pytest.mark.parametrize("length", [159, 700])
+def test_verbatim_excerpts_leak_at_every_offset(spark, length):
+    item = "".join(random.Random(length).choices("abcdefghijklmnop", k=length))
+    starts, items = range(length - 79), benchmark(spark, [(0, item)])
+    too_short = [(-1, f"zzzz {item[start : start + 71]} zzzz") for start in starts]
+    docs = documents(spark, [(start, f"zzzz {item[start : start + 80]} zzzz") for start in starts] + too_short)
+    covering = find_leaks(docs, items).selectExpr("doc_id", "start <= 5 AND end >= 85 AS covers", "edits")
+    assert bag(covering) == Counter((start, True, 0) for start in starts)
+    assert bag(drop_contaminated(docs, items), "doc_id", "text") == Counter(too_short)
+
+
+def test_a_text_shorter_than_an_excerpt_leaks_only_a_whole_item(spark):
+    item = "".join(random.Random(0).choices("abcdefghijklmnop", k=200))
+    found = find_leaks(documents(spark, [(0, item[:40] + item[44:82])]), benchmark(spark, [(0, item), (1, item[:82])]))
+    assert bag(found) == {(0, 1, 0, 78, 4): 1}
+
+
+def test_a_longer_excerpt_has_a_larger_budget(spark):
+    item = "".join(random.Random(0).choices("abcdefghijklmnop", k=700))
+    # Made up for the test: 120 letters with 12 or 13 wrong ones in the middle, which are too many for any 80 of them.
+    rows = [(n, item[at : at + 54] + "z" * n + item[at + 54 + n : at + 120]) for at in range(581) for n in (12, 13)]
+    found = contamination(documents(spark, rows), benchmark(spark, [(0, item)]))
+    assert bag(found, "doc_id", "contaminated") == {(12, True): 581, (13, False): 581}
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(index_length=800)], ids=["one index", "several indexes"])
 def test_copies_edits_and_excerpts_leak(spark, rule):
     texts = [
