@@ -7,6 +7,7 @@ bit-vector algorithm (Hyyrö, 2003). Lines travel as 128-bit digests; only those
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +21,20 @@ DIGEST = ["line_hash", "line_check"]
 TILE_LINES = 256
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, length_per_edit: int = 10) -> DataFrame:
     """For each row: ``doc_id``, the ``text`` that is left, ``n_lines``, ``n_removed`` and the ``removed`` lines.
 
     Lines end at line feeds and are ordered by id (null last), then ``line_no`` from 0. A line goes if an earlier one
-    is equal to it, or if both have ``min_length`` characters and are within ``max_edits``. So no two lines that stay
-    are that close, except that blank lines always stay. A removed copy names the first line equal to it; a removed
-    variant names the earliest similar line, their ``distance``, and in ``n_links`` how many earlier ones are similar.
+    is equal to it or within the budget of the shorter of the two: ``max_edits`` from ``min_length`` characters, and
+    below that one edit per ``length_per_edit`` characters, up to ``max_edits``. So no two lines that stay are that
+    close, except that blank lines always stay. A removed copy names the first line equal to it; a removed variant
+    names the earliest similar line, their ``distance``, and in ``n_links`` how many earlier ones are similar.
 
     A null text stays null and, like an empty one, has no lines. Rows with the same id and text are one document, and
     each gets its result.
     """
-    occurrences = _occurrences(docs, max_edits, min_length)
+    budgets = _budgets(max_edits, min_length, length_per_edit)
+    occurrences = _occurrences(docs, budgets)
     lines = _recurring_lines(occurrences)
     copies = (
         lookup(occurrences, lines.where("copies > 1").hint("shuffle_hash"), DIGEST)
@@ -39,7 +42,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
         .selectExpr("place", "struct(first AS source, 0 AS distance) AS link", "0L AS n_links")
     )
     variants = (
-        _links(docs, lines, max_edits)
+        _links(docs, lines, budgets)
         .groupBy(F.expr("later.first AS place"))
         .agg(F.expr("min(struct(earlier.first AS source, distance)) AS link"), F.expr("count(*) AS n_links"))
     )
@@ -49,9 +52,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     return _without_lines(lookup(docs.select(document_key(), "text"), removals.hint("shuffle_hash"), "key", "left"))
 
 
-def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, length_per_edit: int = 10) -> DataFrame:
     """Every pair of different lines that ``dedup_lines`` takes as similar: ``line``, ``earlier_line``, ``distance``."""
-    links = _links(docs, _recurring_lines(_occurrences(docs, max_edits, min_length)), max_edits)
+    budgets = _budgets(max_edits, min_length, length_per_edit)
+    links = _links(docs, _recurring_lines(_occurrences(docs, budgets)), budgets)
     return links.selectExpr("later.line", "earlier.line AS earlier_line", "distance")
 
 
@@ -113,7 +117,15 @@ def _split_lines() -> Column:
     return F.split("text", "\n")
 
 
-def _occurrences(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _budgets(max_edits: int, min_length: int, length_per_edit: int) -> dict[int, int]:
+    """Each number of edits, in rising order, with the length from which a line may have it."""
+    scaled = {edits: edits * length_per_edit for edits in range(1, max_edits + 1)}
+    budgets = {edits: length for edits, length in scaled.items() if length < min_length}
+    budgets.setdefault(max_edits, min_length)
+    return budgets
+
+
+def _occurrences(docs: DataFrame, budgets: dict[int, int]) -> DataFrame:
     """The ``place``, digest and ``segments`` of every line that is not blank."""
     return checkpoint(
         keyed_texts(docs)
@@ -123,11 +135,20 @@ def _occurrences(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         .select(
             F.expr("struct(isnull(key.doc_id) AS nameless, key, line_no) AS place"),
             *(F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)),
-            _segment_keys(max_edits, min_length).alias("segments"),
+            _index_keys(budgets).alias("segments"),
         )
     )
 
 
+def _index_keys(budgets: dict[int, int]) -> Column:
+    """A line's segment keys for its own budget, and for that of any shorter line that may be similar to it."""
+    parts = []
+    for (edits, shortest), next_shortest in zip_longest(budgets.items(), list(budgets.values())[1:]):
+        keys = _segment_keys(edits, shortest)
+        parts.append(keys if next_shortest is None else F.when(F.col("length") < next_shortest + edits, keys))
+    return F.flatten(F.array_compact(F.array(parts)))
+
+
 def _segment_keys(max_edits: int, min_length: int) -> Column:
     """The index keys of a ``line`` of some ``length``, of which any two similar lines share one.
 
@@ -209,12 +230,14 @@ def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return by_document.select(F.inline(_let(_split_lines(), fetch)))
 
 
-def _links(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+def _links(docs: DataFrame, lines: DataFrame, budgets: dict[int, int]) -> DataFrame:
     """The ``later`` and ``earlier`` line, each with its ``first`` place, and the ``distance`` of every similar pair.
 
     A pair is made only in the least bucket that its lines share, and only if their lengths and parities are close.
     """
-    line = F.col("line")
+    line, max_edits = F.col("line"), max(budgets)
+    shorter = F.least("one_length", "other_length")
+    budget = F.coalesce(*(F.when(shorter >= length, edits) for edits, length in reversed(budgets.items())))
     facts = {"line_id": F.monotonically_increasing_id(), "length": F.length(line), "parity": _pair_parity(line)}
     near = checkpoint(_with_text(docs, lines.where("size(buckets) > 0")).withColumns(facts))
 
@@ -230,8 +253,9 @@ def _links(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     candidates = (
         tiled("one", "down", "across")
         .join(tiled("other", "across", "down").hint("merge"), ["segment", "down", "across"])
-        .where(f"one_line_id < other_line_id AND abs(one_length - other_length) <= {max_edits}")
-        .where(f"bit_count(one_parity ^ other_parity) <= {4 * max_edits}")
+        .withColumn("budget", budget)
+        .where("one_line_id < other_line_id AND abs(one_length - other_length) <= budget")
+        .where("bit_count(one_parity ^ other_parity) <= 4 * budget")
         .where("segment = array_min(array_intersect(one_segments, other_segments))")
     )
     for side in ("one", "other"):
@@ -242,7 +266,7 @@ def _links(docs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     return candidates.select(
         F.greatest("one", "other").alias("later"),
         F.least("one", "other").alias("earlier"),
-        F.explode(F.array_remove(distance, max_edits + 1)).alias("distance"),
+        F.explode(F.filter(distance, lambda edits: edits <= F.col("budget"))).alias("distance"),
     )
 
 

@@ -34,6 +34,14 @@ def test_join_finds_every_similar_pair(spark, max_edits):
     assert bag(found) == Counter(pair for pair in pairs if pair[2] <= max_edits)
 
 
+def test_budget_scales_with_the_shorter_line(spark):
+    lines = list(dict.fromkeys(related_lines(200) + [prose(1)[:length] for length in range(8, 24)]))
+    pairs = [(later, earlier, edit_distance(earlier, later)) for earlier, later in combinations(lines, 2)]
+    expected = Counter(pair for pair in pairs if pair[2] <= min(len(pair[0]) // 10, len(pair[1]) // 10, 2))
+    assert {10, 19, 20} <= {min(len(later), len(earlier)) for later, earlier, _ in expected}
+    assert bag(similar_lines(documents(spark, enumerate(lines)))) == expected
+
+
 def test_texts_match_brute_force_without_python_on_executors(spark, large_input_plans, monkeypatch):
     lines, plans, checkpoint = related_lines(240), [], line_dedup.checkpoint
     monkeypatch.setattr(line_dedup, "checkpoint", lambda rows: plans.append(rows) or checkpoint(rows))
