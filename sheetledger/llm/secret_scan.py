@@ -42,26 +42,29 @@ KNOWN_SHAPES = (
     KnownShape("hex", re.compile(r"[0-9a-f]{16,}"), 16),
 )
 
-# The widest class is first, and a string is reported under the first that finds it. Each threshold lets about 95% of
+_MIXED = re.compile(r"(?=.*[A-Za-z]\d+[A-Za-z])|(?=.*[a-z])(?=.*[A-Z])")
+
+# The widest window is first, and a string is reported under the first that finds it. Each threshold lets about 95% of
 # random windows through. Long words reach such entropy too, so a window must also mix letters with digits or cases.
 CHARACTER_CLASSES = (
-    CharacterClass(
-        "entropy_base64",
-        re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}"),
-        20,
-        3.75,
-        re.compile(r"(?=.*[A-Za-z]\d+[A-Za-z])|(?:.*?[a-z][A-Z]{2}){3}"),
-    ),
+    CharacterClass("entropy_base64", re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}"), 20, 3.75, _MIXED),
     CharacterClass("entropy_base32", re.compile(r"[A-Z2-7]{16,}"), 16, 3.25, re.compile(r"(?:.*?[A-Z]\d){2}")),
     CharacterClass("entropy_hex", re.compile(r"[0-9A-Fa-f]{16,}"), 16, 2.8, re.compile(r"(?:.*?[A-Fa-f]\d){2}")),
+    CharacterClass("entropy_base64", re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}"), 16, 3.45, _MIXED),
 )
 
-# Random-looking strings that are public by nature: UUIDs, placeholders, written-out alphabets and integrity hashes.
+# Between its separators, a name has one case, or is camel-case words with a vowel each and one acronym at most.
+_WORDS = r"(?:(?=[AEIOUY]|[A-Z]?[a-z]*?[aeiouy])[A-Z]?[a-z]++)*+"
+_NAME_PART = rf"(?:[A-Z]?[a-z]++|[A-Z]++|{_WORDS}(?:[A-Z]{{1,5}}(?![a-z]))?{_WORDS})\d*+"
+
+# Random-looking strings that are public by nature: UUIDs, placeholders, written-out alphabets, integrity hashes, and
+# names or paths made of words.
 ALLOWED = (
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"(?i)example|placeholder|changeme",
     r"(?i)abcdefghij|0123456789",
     r"^sha(1|256|384|512)-",
+    rf"^(?>{_NAME_PART}[+/_-])*+{_NAME_PART}=*$",
 )
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")

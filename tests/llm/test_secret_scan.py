@@ -68,6 +68,23 @@ def test_nearly_all_random_tokens_are_found():
     assert sum(bool(found_in(token)) for token in tokens) >= 490
 
 
+@pytest.mark.parametrize(
+    ("digits", "length", "share"),
+    [("", 16, 0.9), ("", 20, 0.95), ("", 32, 0.99), (string.digits, 16, 0.93), (string.digits, 19, 0.95)],
+)
+def test_short_tokens_and_those_without_digits_are_found(digits, length, share):
+    chance = random.Random(length)
+    tokens = ["".join(chance.choices(string.ascii_letters + digits, k=length)) for _ in range(1000)]
+    assert sum(("entropy_base64", token) in found_in(token) for token in tokens) >= share * len(tokens)
+
+
+@pytest.mark.parametrize(
+    "name", ["ThisIsAQuickBrownFox", "getHTTPResponseBodyAsJson", "SPDX-License-Identifier", "org/Apache/Spark4/README"]
+)
+def test_names_are_suppressed_by_the_allow_list(name):
+    assert found_in(name) == [] and found_in(name, allow_list=[]) == [("entropy_base64", name)]
+
+
 def test_sample_matches_the_plain_patterns(spark, sample_folder):
     texts = dict(queries.read_table(spark, sample_folder, "documents").select("doc_id", "text").collect())
     found = queries.secret_spans(spark, sample_folder).collect()
