@@ -125,15 +125,19 @@ class LaborSheets:
     def company_costs(self) -> DataFrame:
         """The cost of each work item per company, with the leftmost ``col_no`` in which the company has hours.
 
-        Zero hours give a cost of 0; blank hours or rates give no row.
+        Zero hours give a cost of 0; blank hours or rates give no row. ``hours_hash`` changes with any of the hours.
         """
         return (
             self.hours_with("company", "rate")
             .groupBy(*ROW_KEY, "company")
-            .agg(stable_sum("hours * rate").alias("cost"), F.expr("min(col_no) AS col_no"))
+            .agg(
+                stable_sum("hours * rate").alias("cost"),
+                F.expr("min(col_no) AS col_no"),
+                F.expr("bit_xor(xxhash64(row_no, col_no, hours)) AS hours_hash"),
+            )
             .where("company IS NOT NULL AND cost IS NOT NULL")
             .join(self.work_items, ROW_KEY)
-            .select(*ROW_KEY, "company", "col_no", "sub_no", "work_no", "cost")
+            .select(*ROW_KEY, "company", "col_no", "sub_no", "work_no", "cost", "hours_hash")
         )
 
     @property

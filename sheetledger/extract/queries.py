@@ -44,7 +44,7 @@ def staff_costs(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The price of each work item per company, before any company or subtask is checked."""
-    return LaborSheets.from_cells(read_cells(spark, folder)).company_costs.drop("col_no", "sub_no")
+    return LaborSheets.from_cells(read_cells(spark, folder)).company_costs.drop("col_no", "sub_no", "hours_hash")
 
 
 def labor_summary(spark: SparkSession, folder: str) -> DataFrame:

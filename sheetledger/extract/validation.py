@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sheetledger.extract.labor import LaborSheets, end_markers
 from sheetledger.extract.mods import parse_cost_lines, parse_headers, parse_subtasks
+from sheetledger.functions.cells import row_hash
 from sheetledger.layout import MOD_LAYOUT, ModLayout
 from sheetledger.operators.sheets import read_regions
 from sheetledger.session import concurrently
@@ -46,20 +47,26 @@ class ExtractedMods:
         The faults are ``bad_header``, ``missing_marker`` (the labor sheet lacks an end marker) and ``bad_number``
         (an item number, labor rate or hours cell is neither blank nor a number). ``last_row`` and ``last_col`` tell
         how far the workbook's lines and staff columns reach, and ``row_blocks`` and ``col_blocks`` which runs of
-        ``BLOCK_SIZE`` positions they use, always including the first.
+        ``BLOCK_SIZE`` positions they use, always including the first. ``records_hash`` changes with the header, the
+        status and any subtask, staff column, work item or line.
         """
+
+        def findings_in(records: DataFrame, row: str, column: str, is_bad: str) -> DataFrame:
+            return records.selectExpr("workbook_id", row, column, is_bad, row_hash(*records.columns))
+
         findings = [
-            self.labor.bad_hours.selectExpr("workbook_id", "row_no", "col_no", "true AS bad_number"),
-            self.labor.staff_columns.selectExpr("workbook_id", "0", "col_no", "bad_rate"),
-            self.labor.work_items.selectExpr("workbook_id", "row_no", "0", "sub_no IS NULL"),
-            self.cost_lines.selectExpr("workbook_id", "row_no", "0", "sub_no IS NULL"),
-            self.subtasks.selectExpr("workbook_id", "row_no", "0", "false"),
+            self.labor.bad_hours.selectExpr("workbook_id", "row_no", "col_no", "true AS bad_number", "0L AS hash"),
+            findings_in(self.labor.staff_columns, "0", "col_no", "bad_rate"),
+            findings_in(self.labor.work_items, "row_no", "0", "sub_no IS NULL"),
+            findings_in(self.cost_lines, "row_no", "0", "sub_no IS NULL"),
+            findings_in(self.subtasks, "row_no", "0", "false"),
         ]
         contents = (
             reduce(DataFrame.union, findings)
             .groupBy("workbook_id")
             .agg(
                 F.expr("bool_or(bad_number) AS bad_number"),
+                F.expr("bit_xor(hash) AS hash"),
                 F.expr("max(row_no) AS last_row"),
                 F.expr("max(col_no) AS last_col"),
                 F.expr(f"collect_set(row_no div {BLOCK_SIZE}) AS row_blocks"),
@@ -76,6 +83,7 @@ class ExtractedMods:
             .withColumn("status", F.expr(status))
             .selectExpr(
                 *self.headers.columns,
+                f"{row_hash(*self.headers.columns, 'hash')} AS records_hash",
                 *(f"coalesce({last}, 0) AS {last}" for last in ("last_row", "last_col")),
                 *(
                     f"sort_array(array_union(array(0L), coalesce({blocks}, array()))) AS {blocks}"

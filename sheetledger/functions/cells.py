@@ -55,3 +55,8 @@ def item_label(column: str) -> Column:
                get(filter({attempts}, attempt -> double(attempt) = {value}), 0))"""
     )
     return F.when(is_number(column), label)
+
+
+def row_hash(*columns: str) -> str:
+    """SQL for a 64-bit hash of a record. Spark's own passes over nulls, and so cannot tell which field is blank."""
+    return f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in columns)})"

@@ -1,6 +1,12 @@
 """Keep the source bytes of workbooks, whether or not they would load, and get them back."""
 
+import hashlib
+from collections.abc import Iterable
+from urllib.parse import unquote_to_bytes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetledger.extract.mods import mod_headers
 from sheetledger.extract.rates import rate_headers
@@ -8,8 +14,9 @@ from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
 from sheetledger.operators.joins import lookup
 from sheetledger.plans.intake import archive_rows, locate_in_archive
 from sheetledger.schemas import MOD_FILE, RATE_SHEET_FILE
-from sheetledger.sources.files import write_files
+from sheetledger.sources.files import FileClient, address, escaped, parquet_values
 from sheetledger.sources.filesystem import Location, SharedPath
+from sheetledger.sources.scratch import materialize, scratch_scope
 from sheetledger.sources.store import Store
 from sheetledger.sources.workbooks import Uploads
 
@@ -32,27 +39,55 @@ def archive_uploads(
         table.where("status = 'ok'").selectExpr("workbook_id", f"{file_type_id} AS file_type_id", "stored_file_name")
         for file_type_id, table in headers.items()
     )
-    load.stage(archived_workbooks=archive_rows(locate_in_archive(mods.union(rate_sheets), uploads.files), store))
+    with scratch_scope():
+        register = materialize(locate_in_archive(mods.union(rate_sheets), uploads.files))
+        load.stage(archived_workbooks=archive_rows(register, store))
     load.commit()
 
 
-def restore_workbooks(spark: SparkSession, store: Store | Location, folder: Location) -> DataFrame:
-    """Write every registered workbook that the archive holds to an empty ``folder``, as ``<file_id> <file_name>``.
+def restore_workbooks(
+    spark: SparkSession, store: Store | Location, folder: Location, file_ids: Iterable[int] | None = None
+) -> DataFrame:
+    """Write the registered workbooks, or those with ``file_ids``, to an empty ``folder`` as ``<file_id> <file_name>``.
+
+    Returns their rows of ``stored_files`` with a ``status``, ``restored`` or ``not_archived``, and the ``name``,
+    ``n_bytes`` and ``sha256`` of the file as it was read back.
 
-    Returns ``stored_files`` with a ``status``, ``restored`` or ``not_archived``, and the ``name``, ``n_bytes`` and
-    ``sha256`` of the file as it was read back.
+    The register is joined only to the places of the archive's rows. Each task then copies its workbooks straight from
+    one stretch of an archive file, so the bytes are never shuffled, and only their row groups are read.
     """
     store = Store.open(spark, store)
     if SharedPath(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    registered = store.read("stored_files")
-    archived = store.read("archived_workbooks").selectExpr("location AS path", "source_path", "content")
+    root, registered = address(spark, folder), store.read("stored_files")
+    if file_ids is not None:
+        registered = registered.where(F.col("file_id").isin(list(file_ids)))
+
+    def copy_out(wanted: pa.Table) -> pa.Table:
+        client, wanted = FileClient(), wanted.sort_by("row_index")
+        source, sizes, checksums = escaped(unquote_to_bytes(wanted["file"][0].as_py())), [], []
+        contents = parquet_values(client, source, "content", wanted["row_index"].to_pylist())
+        for name, content in zip(wanted["name"].to_pylist(), contents, strict=True):
+            client.write(f"{root}/{name}", content)
+            written = client.read(f"{root}/{name}")
+            sizes.append(len(written))
+            checksums.append(hashlib.sha256(written).hexdigest())
+        return pa.table({"file_id": wanted["file_id"], "name": wanted["name"], "n_bytes": sizes, "sha256": checksums})
+
+    places = store.read_with_places("archived_workbooks").selectExpr(
+        "location AS path", "source_path", "file", "split", "row_index"
+    )
     name = r"""concat_ws(' ', file_id, left(regexp_replace(file_name, r'[^\p{L}\p{N}_-]', '_'), 50))
                || IF(lower(source_path) LIKE '%.xlsm', '.xlsm', '.xlsx') AS name"""
-    written = write_files(lookup(registered, archived, "path").selectExpr(name, "content"), folder)
-    receipts = written.selectExpr("bigint(regexp_extract(name, '^(-?[0-9]+)')) AS file_id", "*")
+    receipts = materialize(
+        lookup(registered, places, "path")
+        .selectExpr("file_id", name, "file", "split", "row_index")
+        .repartition(spark.sparkContext.defaultParallelism, "file", "split")
+        .groupBy("file", "split")
+        .applyInArrow(copy_out, "file_id bigint, name string, n_bytes bigint, sha256 string")
+    )
     status = "IF(name IS NULL, 'not_archived', 'restored') AS status"
-    return registered.join(receipts, "file_id", "left").selectExpr(*registered.columns, status, *written.columns)
+    return registered.join(receipts, "file_id", "left").selectExpr(*registered.columns, status, *receipts.columns[1:])
 
 
 def archive_checksums(store: Store) -> DataFrame:

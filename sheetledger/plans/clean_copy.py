@@ -46,7 +46,7 @@ def write_clean_copy(spark: SparkSession, store: Store | Location, location: Loc
         changes.append(items.selectExpr("'project_items'", "item_type", "item_id", "'moved'", "sub_id"))
         for table, parts in {"merge_log": changes, "merged_rows": removed}.items():
             clean[table] = reduce(DataFrame.union, parts).toDF(*given[table].columns)
-        return Store.create(spark, location, **clean).read("merge_log")
+        return Store.create(spark, location, source.n_buckets, **clean).read("merge_log")
 
 
 def _merges(rows: DataFrame, key: Sequence[str]) -> DataFrame:

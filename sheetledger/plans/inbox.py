@@ -1,4 +1,4 @@
-"""Load folders of workbook files. A file's sheets decide what it is; its name never does."""
+"""Load folders and lists of workbook files. A file's sheets decide what it is; its name never does."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -16,10 +16,13 @@ from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.scratch import materialize, scratch_scope
 from sheetledger.sources.store import Store
-from sheetledger.sources.workbooks import UNREADABLE, Uploads
+from sheetledger.sources.workbooks import MISSING, UNREADABLE, Paths, Uploads
 
 UNRECOGNISED = "unrecognised"
 
+# In a mixed load, the files that are neither kind of workbook are reported with the mods.
+_MOD_OR_OTHER = f"IF(status IN ('{MISSING}', '{UNREADABLE}', '{UNRECOGNISED}'), 'other', 'mod')"
+
 
 def load_mod_uploads(
     uploads: Uploads, store: Store | Location, layout: ModLayout = MOD_LAYOUT, replay: bool = False
@@ -53,6 +56,38 @@ def load_rate_files(
         return scope.keep(load_rate_uploads(Uploads.from_folder(spark, inbox), store, layout))
 
 
+def load_workbooks(
+    spark: SparkSession,
+    paths: Paths,
+    store: Store | Location,
+    mod_layout: ModLayout = MOD_LAYOUT,
+    rate_layout: RateLayout = RATE_LAYOUT,
+) -> DataFrame:
+    """Load one workbook or a list of them by path, with the result of loading them strictly one after another.
+
+    So a line whose subtask only a later mod declares is refused, and cutting the list into several calls changes
+    nothing but the new ids. The files are still decoded and priced all at once. See ``Uploads.from_paths``.
+
+    There is one outcome for each ``path`` and ``kind`` (``mod``, ``rate_sheet``, or ``other`` for a file that is
+    missing, unreadable or neither), with its ``status``, a mod's ``n_items``, ``stored_cost`` and ``rejected_cost``,
+    a rate sheet's ``n_rates``, and the new ``file_id`` and ``event_id``.
+    """
+    store = Store.open(spark, store)
+    with scratch_scope() as scope:
+        uploads = Uploads.from_paths(spark, paths)
+        strays = uploads.without_sheets([mod_layout.header.sheet, rate_layout.header.sheet], UNRECOGNISED)
+        sheets = load_rate_sheets(uploads.cells, store, rate_layout, uploads.files)
+        mods = load_mods(uploads.cells, store, mod_layout, uploads.files, strays, one_by_one=True)
+        figures = ["n_items", "stored_cost", "rejected_cost", "n_rates"]
+        outcomes = (
+            sheets.selectExpr("*", "'rate_sheet' AS kind", "n_stored AS n_rates")
+            .unionByName(mods.selectExpr("*", f"{_MOD_OR_OTHER} AS kind"), allowMissingColumns=True)
+            .join(uploads.files, "workbook_id")
+            .select("path", "kind", "status", *figures, "file_id", "event_id")
+        )
+        return scope.keep(materialize(outcomes.fillna(0, figures)))
+
+
 def load_with_receipts(
     spark: SparkSession,
     inbox: Location,
@@ -73,12 +108,12 @@ def load_with_receipts(
         mods = load_mods(uploads.cells, store, mod_layout, uploads.files, strays)
 
         def counted(outcomes: DataFrame, kind: str, table: str, link: str) -> DataFrame:
-            counts = lookup(store.read_added(table), outcomes.select(link), link, "semi").groupBy(link).count()
+            new_ids = outcomes.select(link)
+            counts = lookup(store.read_added(table, near=new_ids), new_ids, link, "semi").groupBy(link).count()
             return lookup(outcomes, counts, link, "left").selectExpr("*", f"{kind} AS kind")
 
-        kind = f"IF(status IN ('{UNREADABLE}', '{UNRECOGNISED}'), 'other', 'mod')"
         receipts = (
-            counted(mods, kind, "budget_costs", "event_id")
+            counted(mods, _MOD_OR_OTHER, "budget_costs", "event_id")
             .unionByName(counted(sheets, "'rate_sheet'", "staff_rates", "file_id"), allowMissingColumns=True)
             .join(uploads.files, "workbook_id")
             .selectExpr("path", "kind", "status", "file_id", "event_id", "coalesce(count, 0) AS n_stored")
@@ -104,16 +139,17 @@ def load_inbox(
     report_folder: Location,
     mod_layout: ModLayout = MOD_LAYOUT,
     rate_layout: RateLayout = RATE_LAYOUT,
+    ignore: str | None = None,
 ) -> InboxResult:
     """Load a mixed folder of rate sheets and mods into one store, and export both reports from it.
 
     Each file is decoded once. A workbook with both kinds of sheet goes through both loads; one with neither is
-    quarantined as ``unrecognised``.
+    quarantined as ``unrecognised``. Files whose names match the pattern ``ignore`` are left out.
     """
     store = Store.open(spark, store)
     before = {table: store.read(table) for table in STORE_TABLES}
     with scratch_scope() as scope:
-        uploads = Uploads.from_folder(spark, inbox)
+        uploads = Uploads.from_folder(spark, inbox, ignore=ignore)
         strays = uploads.without_sheets([mod_layout.header.sheet, rate_layout.header.sheet], UNRECOGNISED)
         rate_outcomes = scope.keep(load_rate_sheets(uploads.cells, store, rate_layout, uploads.files))
         # Mods change neither report, so the exports need not wait for them.

@@ -3,6 +3,9 @@
 Both loads first reach a verdict per workbook: a table of ``workbook_id``, ``digest``, ``status``, ``is_repeat``,
 ``stored_file_name`` and ``first_id``. A repeat is an upload that an earlier run has loaded with the same id and
 content. It adds no row to any table, which is what makes reruns and replayed stream batches harmless.
+
+The digest of a file is that of its bytes. The digest of decoded cells covers what the load reads from them, and is
+folded into the aggregations that read it, which have already removed the cells that came twice.
 """
 
 from collections.abc import Sequence
@@ -14,8 +17,8 @@ from sheetledger.functions.text import file_stem
 from sheetledger.operators.joins import lookup
 from sheetledger.operators.ordered import scan_in_order
 from sheetledger.schemas import TABLES, empty_table
+from sheetledger.sources.buckets import clustering_of
 from sheetledger.sources.files import with_contents
-from sheetledger.sources.scratch import materialize
 from sheetledger.sources.store import Store
 
 LOADED = "loaded"
@@ -23,15 +26,21 @@ ADDS_ROWS = f"status = '{LOADED}' AND NOT is_repeat"
 UPLOAD_KEY = ["workbook_id", "digest"]
 
 
-def identify_uploads(cells: DataFrame, files: DataFrame | None, log: DataFrame) -> DataFrame:
-    """Per workbook: a ``digest`` of its bytes or cells, its ``turn``, and whether it ``is_repeat`` in ``log``."""
+def with_turns(workbooks: DataFrame, files: DataFrame | None) -> DataFrame:
+    """Add ``turn``, which orders competing workbooks: that of their files, or else their id."""
     if files is None:
-        digest = F.expr("hex(bit_xor(DISTINCT xxhash64(sheet, row_no, col_no, value))) AS digest")
-        uploads = cells.groupBy("workbook_id").agg(digest).withColumn("turn", F.col("workbook_id"))
-    else:
-        uploads = files.selectExpr("workbook_id", "sha256 AS digest", "turn")
-    marked = uploads.join(log.selectExpr(*UPLOAD_KEY, "true AS is_repeat"), UPLOAD_KEY, "left")
-    return materialize(marked.fillna(False, "is_repeat"))
+        return workbooks.withColumn("turn", F.col("workbook_id"))
+    return workbooks.join(files.select("workbook_id", "turn"), "workbook_id")
+
+
+def file_digests(files: DataFrame) -> DataFrame:
+    return files.selectExpr("workbook_id", "sha256 AS digest")
+
+
+def mark_repeats(workbooks: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``is_repeat``: whether ``log`` has a workbook with the same id and digest."""
+    marked = workbooks.join(log.selectExpr(*UPLOAD_KEY, "true AS is_repeat"), UPLOAD_KEY, "left")
+    return marked.fillna(False, "is_repeat")
 
 
 def reserve_ids(workbooks: DataFrame, first_free_id: int) -> DataFrame:
@@ -57,8 +66,9 @@ def locate_in_archive(entries: DataFrame, files: DataFrame) -> DataFrame:
 
 def archive_rows(register: DataFrame, store: Store) -> DataFrame:
     """The rows of ``locate_in_archive`` that the archive lacks. Their bytes are read last, so they are not shuffled."""
-    new = register.join(store.read("archived_workbooks"), "location", "anti")
-    return with_contents(new.withColumn("path", F.col("source_path")))
+    new = register.join(store.read("archived_workbooks", near=register.select("workbook_id")), "location", "anti")
+    dealt = clustering_of("archived_workbooks").deal(new, store.n_buckets)
+    return with_contents(dealt.withColumn("path", F.col("source_path")))
 
 
 def file_tables(accepted: DataFrame, file_type_id: int, files: DataFrame | None, store: Store) -> dict[str, DataFrame]:
@@ -93,7 +103,8 @@ def quarantine_rows(
     )
     if strays is not None:
         refused = refused.union(strays.selectExpr("workbook_id", "status", "NULL"))
-    known = store.read("quarantine").where("row_no IS NULL").select(*refused.columns)
+    earlier = store.lookup("quarantine", refused.select("workbook_id"))
+    known = earlier.where("row_no IS NULL").select(*refused.columns)
     rows = (
         empty_table(store.spark, TABLES["quarantine"])
         .unionByName(refused.exceptAll(known), allowMissingColumns=True)

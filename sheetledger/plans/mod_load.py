@@ -4,7 +4,7 @@ A load only appends. Every mod adds its own event, items, deliverables and costs
 if absent, so their first version stays.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ def load_mods(
     files: DataFrame | None = None,
     strays: DataFrame | None = None,
     replay: bool = False,
+    one_by_one: bool = False,
 ) -> DataFrame:
     """Validate, price and store all mods in ``cells``, and return each workbook's outcome.
 
@@ -49,36 +50,75 @@ def load_mods(
     where the workbooks are, the loaded ones are archived. ``strays`` (``workbook_id``, ``status``) are other files to
     quarantine and report. A mod that an earlier run has loaded is a ``duplicate_mod``, unless this is a ``replay``
     of that run.
+
+    A line may belong to a subtask that any loaded mod of the batch declares. If ``one_by_one``, a later mod's do not
+    count, which gives the result of loading each mod by itself in turn, still in one job.
     """
     store = Store.open(cells.sparkSession, store)
     with scratch_scope() as scope:
         load = store.begin_load()
+        mods, _ = concurrently(store.spark, lambda: PricedMods.of(cells, store, layout, files), load.first_free_id)
+        staged = stage_mods(load, mods, strays, replay, one_by_one)
+        outcomes, _ = concurrently(store.spark, lambda: materialize(staged), load.next_id)
+        load.commit()
+        return scope.keep(outcomes)
+
+
+@dataclass(frozen=True)
+class PricedMods:
+    """Mods as they were sent: ``checked``, with the ``subtasks`` they declare and the items and costs in ``lines``."""
+
+    checked: DataFrame
+    subtasks: DataFrame
+    lines: DataFrame
+    files: DataFrame | None
+
+    @classmethod
+    def of(cls, cells: DataFrame, store: Store, layout: ModLayout, files: DataFrame | None) -> "PricedMods":
         mods = ExtractedMods.from_cells(cells, layout)
-        batch, priced = concurrently(
+        checked, lines = concurrently(
             store.spark,
-            lambda: _Batch.admit(mods, load, files),
+            lambda: materialize(intake.with_turns(mods.checked(), files)),
             lambda: materialize(_priced_lines(mods, store.read("companies"))),
         )
-        load.stage(mod_lines=_place_lines(priced, batch), **batch.registers(files, store))
-        lines = load.read_staged("mod_lines")
-        refused = intake.quarantine_rows(batch.verdicts, _refused_lines(lines), MOD_FILE, store, files, strays)
-        load.stage(quarantine=refused, **_budget_tables(batch.accepted, lines))
-        load.commit()
-        log = store.read("loaded_mods").drop("file_name")
-        outcomes = intake.outcomes(batch.verdicts, strays, log, FIGURES, replay).selectExpr(
-            "workbook_id", "status", "stored_file_name AS file_name", *FIGURES, "file_id", "event_id"
-        )
-        return scope.keep(materialize(outcomes))
+        return cls(checked, mods.subtasks, lines, files)
+
+    def with_digests(self, checked: DataFrame) -> DataFrame:
+        if self.files is not None:
+            return checked.join(intake.file_digests(self.files), "workbook_id")
+        hours = self.lines.groupBy("workbook_id").agg(F.expr("bit_xor(hours_hash) AS hours_hash"))
+        digest = F.expr("hex(xxhash64(records_hash, hours_hash))")
+        return checked.join(hours, "workbook_id", "left").withColumn("digest", digest).drop("hours_hash")
+
+    def only(self, workbooks: DataFrame) -> "PricedMods":
+        return replace(self, checked=self.checked.join(workbooks, "workbook_id", "semi"))
+
+
+def stage_mods(
+    load: Load, mods: PricedMods, strays: DataFrame | None = None, replay: bool = False, one_by_one: bool = False
+) -> DataFrame:
+    """Stage all that ``load_mods`` adds. The outcomes that are returned must be read before the load commits."""
+    store = load.store
+    batch = _Batch.admit(mods, load)
+    load.stage(mod_lines=_place_lines(mods.lines, batch, one_by_one), **batch.registers(mods.files, store))
+    lines = load.read_staged("mod_lines")
+    refused = intake.quarantine_rows(batch.verdicts, _refused_lines(lines), MOD_FILE, store, mods.files, strays)
+    load.stage(quarantine=refused, **_budget_tables(batch.accepted, lines))
+    log = batch.earlier_loads.union(load.read_staged("loaded_mods")).drop("file_name")
+    return intake.outcomes(batch.verdicts, strays, log, FIGURES, replay).selectExpr(
+        "workbook_id", "status", "stored_file_name AS file_name", *FIGURES, "file_id", "event_id"
+    )
 
 
 def register_mods(cells: DataFrame, store: Store, layout: ModLayout = MOD_LAYOUT) -> Store:
     """A fork of ``store`` with only the files, events, tasks and subtasks of ``load_mods``. No hours are priced."""
     fork = store.fork()
     with scratch_scope():
-        load = fork.begin_load()
-        batch = _Batch.admit(ExtractedMods.from_cells(cells, layout), load, None)
-        unpriced = _tally(batch.accepted, empty_table(fork.spark, TABLES["mod_lines"]))
-        load.stage(loaded_mods=unpriced, **batch.registers(None, fork))
+        load, mods = fork.begin_load(), ExtractedMods.from_cells(cells, layout)
+        no_lines = empty_table(fork.spark, f"{TABLES['mod_lines']}, hours_hash bigint")
+        checked = materialize(intake.with_turns(mods.checked(), None))
+        batch = _Batch.admit(PricedMods(checked, mods.subtasks, no_lines, None), load)
+        load.stage(loaded_mods=_tally(batch.accepted, no_lines), **batch.registers(None, fork))
         load.commit()
     return fork
 
@@ -104,31 +144,31 @@ def judge_mods(checked: DataFrame, events: DataFrame, turn: str = "workbook_id")
 
 @dataclass(frozen=True)
 class _Batch:
-    """Mods that are judged and have their place in the task hierarchy. This needs no prices."""
+    """Mods that are judged and have their place in the task hierarchy. The store is read only near their keys."""
 
     verdicts: DataFrame
     accepted: DataFrame
     subtasks: DataFrame
+    earlier_loads: DataFrame
 
     @classmethod
-    def admit(cls, mods: ExtractedMods, load: Load, files: DataFrame | None) -> "_Batch":
-        store = load.store
-        checked, uploads, first_free_id = concurrently(
-            store.spark,
-            lambda: materialize(mods.checked()),
-            lambda: intake.identify_uploads(mods.labor.cells, files, store.read("loaded_mods")),
-            load.first_free_id,
-        )
-        sized = (
-            checked.join(uploads, "workbook_id")
-            .selectExpr("*", f"{N_ITEM_PLACES} + {_grid_place('last_col', 'col_blocks')} AS ids_per_row")
-            .selectExpr("*", f"({_grid_place('last_row', 'row_blocks')} + 1) * ids_per_row AS n_ids")
+    def admit(cls, mods: PricedMods, load: Load) -> "_Batch":
+        sound = mods.checked.where("status = 'ok'")
+        events, tasks, log = concurrently(
+            load.store.spark,
+            lambda: load.read("budget_events", near=sound.select(*MOD_KEY)),
+            lambda: load.read("project_tasks", near=sound.selectExpr("proj_no AS project_no", "task_no")),
+            lambda: load.read("loaded_mods", near=mods.checked.select("workbook_id")),
         )
-        judged = judge_mods(sized, store.read("budget_events"), "turn")
-        verdicts = materialize(intake.reserve_ids(judged, first_free_id))
-        accepted = materialize(_with_task_ids(verdicts.where(ADDS_ROWS), store.read("project_tasks")))
-        subtasks = materialize(_merge_subtasks(mods.subtasks, accepted, store.read("project_subtasks")))
-        return cls(verdicts, accepted, subtasks)
+        sized = mods.checked.selectExpr(
+            "*", f"{N_ITEM_PLACES} + {_grid_place('last_col', 'col_blocks')} AS ids_per_row"
+        ).selectExpr("*", f"({_grid_place('last_row', 'row_blocks')} + 1) * ids_per_row AS n_ids")
+        numbered = intake.reserve_ids(judge_mods(sized, events, "turn"), load.first_free_id())
+        verdicts = materialize(intake.mark_repeats(mods.with_digests(numbered), log))
+        accepted = materialize(_with_task_ids(verdicts.where(ADDS_ROWS), tasks))
+        stored_tasks = accepted.where(f"task_id < {load.first_free_id()}L").select("task_id")
+        stored_subtasks = load.read("project_subtasks", near=stored_tasks)
+        return cls(verdicts, accepted, materialize(_merge_subtasks(mods.subtasks, accepted, stored_subtasks)), log)
 
     def registers(self, files: DataFrame | None, store: Store) -> dict[str, DataFrame]:
         """The rows to add that need no prices, by table. Staging picks each table's columns from them by name."""
@@ -185,10 +225,13 @@ def _priced_lines(mods: ExtractedMods, companies: DataFrame) -> DataFrame:
     return resolve_companies(lines, companies)
 
 
-def _place_lines(priced: DataFrame, batch: _Batch) -> DataFrame:
+def _place_lines(priced: DataFrame, batch: _Batch, one_by_one: bool) -> DataFrame:
     """The lines of the accepted mods, with the ids they are stored under or the reason they are refused."""
-    lines = lookup(priced, batch.accepted.select("workbook_id", "task_id", *GRID), "workbook_id")
+    lines = lookup(priced, batch.accepted.select("workbook_id", "task_id", "n_ids", *GRID), "workbook_id")
     lines = lookup(lines, batch.subtasks.select(*SUBTASK_KEY, "sub_id"), SUBTASK_KEY, "left")
+    if one_by_one:
+        # Ids are reserved in turn, so a subtask with an id beyond the mod's own comes from a later mod.
+        lines = lines.withColumn("sub_id", F.expr("IF(sub_id < first_id + n_ids, sub_id, NULL)"))
     reason = """CASE WHEN sub_id IS NULL THEN 'unknown_subtask'
                      WHEN company IS NULL THEN NULL
                      WHEN cost IS NULL THEN 'bad_amount'

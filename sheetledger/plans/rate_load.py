@@ -1,10 +1,13 @@
 """Load rate sheets into the effective-dated staff rate history."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.extract.rates import rate_headers, staff_rate_lines
 from sheetledger.functions.amounts import stable_sum
+from sheetledger.functions.cells import row_hash
 from sheetledger.functions.text import file_stem
 from sheetledger.layout import RATE_LAYOUT, RateLayout
 from sheetledger.operators.joins import lookup
@@ -13,8 +16,8 @@ from sheetledger.plans.intake import ADDS_ROWS, LOADED
 from sheetledger.schemas import RATE_SHEET_FILE
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
-from sheetledger.sources.scratch import materialize, scratch_scope
-from sheetledger.sources.store import Store
+from sheetledger.sources.scratch import materialize, materialize_all, scratch_scope
+from sheetledger.sources.store import Load, Store
 
 SHEET_KEY = ["company_id", "effect_date"]
 FIGURES = ["n_stored", "rate_sum", "n_rejected"]
@@ -39,37 +42,71 @@ def load_rate_sheets(
     store = Store.open(cells.sparkSession, store)
     with scratch_scope() as scope:
         load = store.begin_load()
-        own_cells = cells.where(F.col("sheet").isin(layout.header.sheet, layout.staff.sheet))
-        headers, lines, uploads, first_free_id = concurrently(
-            store.spark,
-            lambda: materialize(rate_headers(cells, store.read("companies"), layout)),
-            lambda: materialize(staff_rate_lines(cells, layout)),
-            lambda: intake.identify_uploads(own_cells, files, store.read("loaded_rate_sheets")),
-            load.first_free_id,
-        )
-        named = headers.join(uploads, "workbook_id").withColumn("file_name", file_stem("stored_file_name"))
-        judged = _judge_sheets(materialize(_with_tallies(named, lines)), store.read("staff_rates"))
-        verdicts = materialize(intake.reserve_ids(judged, first_free_id))
-
-        accepted = verdicts.where(ADDS_ROWS).withColumn("file_id", F.col("first_id"))
-        stamped = lookup(lines, accepted.select("workbook_id", "company", *SHEET_KEY, "file_id"), "workbook_id")
-        refused = stamped.where("rate IS NULL").selectExpr(
-            "workbook_id", "row_no", "company", "name", "'bad_amount' AS reason"
-        )
-        load.stage(
-            **intake.file_tables(accepted, RATE_SHEET_FILE, files, store),
-            staff_rates=stamped.where("rate IS NOT NULL").selectExpr(
-                "*", "file_id + row_no AS staff_id", "effect_date AS effective_date"
-            ),
-            quarantine=intake.quarantine_rows(verdicts, refused, RATE_SHEET_FILE, store, files, strays),
-            loaded_rate_sheets=accepted,
-        )
+        sheets, _ = concurrently(store.spark, lambda: RateSheets.of(cells, store, layout, files), load.first_free_id)
+        staged = stage_rate_sheets(load, sheets, strays, replay)
+        outcomes, _ = concurrently(store.spark, lambda: materialize(staged), load.next_id)
         load.commit()
-        log = store.read("loaded_rate_sheets").drop(*SHEET_KEY, "file_name")
-        outcomes = intake.outcomes(verdicts.drop(*FIGURES), strays, log, FIGURES, replay)
-        return scope.keep(
-            materialize(outcomes.select("workbook_id", "status", *SHEET_KEY, "file_name", *FIGURES, "file_id"))
+        return scope.keep(outcomes)
+
+
+@dataclass(frozen=True)
+class RateSheets:
+    """Rate sheets as they were sent: ``checked`` against the master list and tallied, and their staff ``lines``."""
+
+    checked: DataFrame
+    lines: DataFrame
+    files: DataFrame | None
+
+    @classmethod
+    def of(cls, cells: DataFrame, store: Store, layout: RateLayout, files: DataFrame | None) -> "RateSheets":
+        headers, lines = materialize_all(
+            rate_headers(cells, store.read("companies"), layout), staff_rate_lines(cells, layout)
         )
+        sheets = _with_tallies(headers, lines).withColumn("file_name", file_stem("stored_file_name"))
+        if files is None:
+            sheets = sheets.withColumn("digest", F.expr(f"hex({row_hash('company', 'effect_date', 'lines_hash')})"))
+        else:
+            sheets = sheets.join(intake.file_digests(files), "workbook_id")
+        return cls(materialize(intake.with_turns(sheets, files)), lines, files)
+
+    def only(self, workbooks: DataFrame) -> "RateSheets":
+        return replace(self, checked=self.checked.join(workbooks, "workbook_id", "semi"))
+
+
+def stage_rate_sheets(
+    load: Load, sheets: RateSheets, strays: DataFrame | None = None, replay: bool = False
+) -> DataFrame:
+    """Stage all that ``load_rate_sheets`` adds, and return the outcomes. Only the senders' own rates are read."""
+    store, checked = load.store, sheets.checked
+    history, log = concurrently(
+        store.spark,
+        lambda: load.read("staff_rates", near=stored_sheet_keys(checked.where("status = 'ok'"))),
+        lambda: load.read("loaded_rate_sheets", near=checked.select("workbook_id")),
+    )
+    numbered = intake.reserve_ids(_judge_sheets(checked, history), load.first_free_id())
+    verdicts = materialize(intake.mark_repeats(numbered, log))
+
+    accepted = verdicts.where(ADDS_ROWS).withColumn("file_id", F.col("first_id"))
+    stamped = lookup(sheets.lines, accepted.select("workbook_id", "company", *SHEET_KEY, "file_id"), "workbook_id")
+    refused = stamped.where("rate IS NULL").selectExpr(
+        "workbook_id", "row_no", "company", "name", "'bad_amount' AS reason"
+    )
+    load.stage(
+        **intake.file_tables(accepted, RATE_SHEET_FILE, sheets.files, store),
+        staff_rates=stamped.where("rate IS NOT NULL").selectExpr(
+            "*", "file_id + row_no AS staff_id", "effect_date AS effective_date"
+        ),
+        quarantine=intake.quarantine_rows(verdicts, refused, RATE_SHEET_FILE, store, sheets.files, strays),
+        loaded_rate_sheets=accepted,
+    )
+    log = log.union(accepted.select(*log.columns)).drop(*SHEET_KEY, "file_name")
+    outcomes = intake.outcomes(verdicts.drop(*FIGURES), strays, log, FIGURES, replay)
+    return outcomes.select("workbook_id", "status", *SHEET_KEY, "file_name", *FIGURES, "file_id")
+
+
+def stored_sheet_keys(sheets: DataFrame, *more: str) -> DataFrame:
+    """The company and date of ``sheets``, named as in the rate history."""
+    return sheets.selectExpr("company_id", "effect_date AS effective_date", *more)
 
 
 def _with_tallies(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -78,6 +115,7 @@ def _with_tallies(headers: DataFrame, lines: DataFrame) -> DataFrame:
         stable_sum("rate").alias("rate_sum"),
         F.expr("count_if(rate IS NULL) AS n_rejected"),
         F.expr("max(row_no) + 1L AS n_ids"),
+        F.expr(f"bit_xor({row_hash(*lines.columns)}) AS lines_hash"),
     )
     return headers.join(tallies, "workbook_id", "left").fillna(dict.fromkeys(FIGURES, 0) | {"n_ids": 1})
 

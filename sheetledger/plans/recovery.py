@@ -48,4 +48,6 @@ def recovery_report(store: Store) -> DataFrame:
 
 
 def _unknown_companies(store: Store) -> DataFrame:
-    return store.read("quarantine").where("reason = 'unknown_company' AND item_type IS NOT NULL")
+    """The costs that wait for a company. Those of a mod that has been replaced no longer do."""
+    refused = store.read("quarantine").where("reason = 'unknown_company' AND item_type IS NOT NULL")
+    return lookup(refused, store.read("replaced_budget_events").select("event_id"), "event_id", "anti")

@@ -1,5 +1,7 @@
 """Declared schemas of every table that the jobs read or write. No schema is ever inferred."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 MONEY = "decimal(18,6)"
@@ -45,8 +47,27 @@ STORE_TABLES = {
     ),
 }
 
+
+class RemovalLog(NamedTuple):
+    """The ``table`` that tells, by their ``key``, which rows have left another."""
+
+    table: str
+    key: list[str]
+
+
+# What a corrected workbook takes out of the store. Here a table stands before every table that it points to.
+HISTORIES = {
+    "budget_costs": RemovalLog("replaced_budget_costs", ["cost_id"]),
+    "budget_events": RemovalLog("replaced_budget_events", ["event_id"]),
+    "deliverables": RemovalLog("replaced_deliverables", ["deliv_id"]),
+    "project_items": RemovalLog("replaced_project_items", ITEM_KEY),
+    "staff_rates": RemovalLog("replaced_staff_rates", ["staff_id"]),
+}
+HISTORY_TABLES = {log.table: f"{STORE_TABLES[table]}, replaced_by bigint" for table, log in HISTORIES.items()}
+REMOVAL_LOGS = HISTORIES | {"quarantine": RemovalLog("recovered_costs", [*ITEM_KEY, "company"])}
+
 # The audit trail that the loads keep beside the store's tables.
-TRAIL_TABLES = {
+TRAIL_TABLES = HISTORY_TABLES | {
     "archived_workbooks": (
         "workbook_id bigint, file_type_id int, stored_file_name string, file_name string, source_path string, "
         "location string, sha256 string, content binary"
@@ -71,11 +92,16 @@ TRAIL_TABLES = {
         "workbook_id bigint, company_id bigint, effect_date date, file_name string, n_stored bigint, "
         "rate_sum double, n_rejected bigint, file_id bigint, digest string"
     ),
+    "replacements": (
+        "workbook_id bigint, kind string, n_removed bigint, n_added bigint, old_amount double, new_amount double, "
+        "n_items_removed bigint, subject string, digest string"
+    ),
     "merge_log": "table_name string, item_type string, row_id bigint, action string, target_id bigint",
     "merged_rows": "table_name string, row_id bigint, row_json string",
 }
 
-TABLES = WORKBOOK_TABLES | STORE_TABLES | TRAIL_TABLES
+# A load publishes its tables in this order, so old rows leave before those that replace them come.
+TABLES = WORKBOOK_TABLES | HISTORY_TABLES | STORE_TABLES | TRAIL_TABLES
 
 
 def column_types(schema: str) -> dict[str, str]:

@@ -1,88 +1,190 @@
 """List, read and write whole files in tasks, whatever they are called.
 
-Spark's own file sources skip empty files and names that start with ``_`` or ``.``, fail on a colon, and without a
-UTF-8 locale miss names with accents. So these functions use Arrow's file systems: local or mounted folders, HDFS and
-the common object stores. A path is the folder's address followed by plain names; nothing in it is escaped.
+Spark's own file sources skip empty files and names that start with ``_`` or ``.``, read wildcards and commas as
+patterns, fail on a colon, and lose names that are not UTF-8. So local and mounted folders are reached through the
+operating system, and HDFS and the common object stores through Arrow's file systems.
+
+A path is a folder's address followed by plain names. Only a byte that is no part of a UTF-8 character is escaped, as in
+``r%E9vis%E9.xlsx``, and so is a ``%`` that could be mistaken for such an escape.
 """
 
+import errno
 import hashlib
+import mmap
+import os
 import posixpath
 import re
 import sys
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.sources.filesystem import Location, SharedPath
-from sheetledger.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LISTING_SCHEMA = "path string, modified_ns bigint, size bigint"
+# The errors which say that nothing is at a path, and those which say that what is there cannot be read as a file.
+ABSENT = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG, errno.ELOOP)
+FORBIDDEN = (errno.EACCES, errno.EPERM, errno.EISDIR)
+
+_LOCAL = "file:"
+_ESCAPE_CODE = "25|[89A-F][0-9A-F]"
+
+
+def escaped(raw: bytes) -> str:
+    text = re.sub(f"%(?={_ESCAPE_CODE})", "%25", raw.decode(errors="surrogateescape"))
+    return re.sub("[\udc80-\udcff]", lambda byte: f"%{ord(byte[0]) - 0xDC00:X}", text)
+
+
+def unescaped(path: str) -> bytes:
+    return re.sub(f"%({_ESCAPE_CODE})".encode(), lambda escape: bytes.fromhex(escape[1].decode()), path.encode())
+
+
+def addresses(spark: SparkSession, *locations: Location | bytes) -> list[str]:
+    """The paths of files or folders. Without a scheme they lie on Spark's default file system, as its tables do."""
+    origin, home = _split(escaped(str(SharedPath(spark, ".").absolute()).encode()))
+
+    def resolve(given: str) -> str:
+        if re.match(r"file:/|[a-z][a-z0-9]*://", given):
+            return re.sub("^file:/+", "file:/", given)
+        # Java garbles the name of its working folder unless it runs in a UTF-8 locale.
+        return origin + posixpath.join(escaped(os.getcwdb()) if origin == _LOCAL else home or "/", given)
+
+    paths = (_split(resolve(escaped(os.fsencode(location)))) for location in locations)
+    return [origin + posixpath.normpath(inner or "/").rstrip("/") for origin, inner in paths]
+
+
+def address(spark: SparkSession, location: Location | bytes) -> str:
+    return addresses(spark, location)[0]
+
 
-# Uploads that are not finished yet, and the checksums that Hadoop puts beside local files.
-_NOT_LISTED = re.compile(r"(\.part|/\.[^/]*\.crc)\Z")
-_ENTRY = pa.schema({"path": pa.string(), "modified_ns": pa.int64(), "size": pa.int64(), "is_folder": pa.bool_()})
+def _split(path: str) -> tuple[str, str]:
+    return re.fullmatch(r"(file:|[^/]+//[^/]*)(.*)", path, re.DOTALL).groups()
+
+
+class FileEntry(NamedTuple):
+    """A sender can set ``modified_ns``. ``arrived_ns`` is the file system's own time, where it keeps one."""
+
+    path: str
+    modified_ns: int
+    size: int
+    arrived_ns: int
 
 
 class FileClient:
     """Reaches files by their path, with one connection for each file system."""
 
     def __init__(self) -> None:
-        self._systems: dict[str, tuple[fs.FileSystem, str]] = {"file:": (fs.LocalFileSystem(), "")}
+        self._systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def open(self, path: str) -> BinaryIO:
+        if path.startswith(_LOCAL):
+            return open(_local(path), "rb")
+        system, inner = self._remote(path)
+        return system.open_input_file(inner)
 
     def read(self, path: str) -> bytes:
-        system, inner = self._locate(path)
-        with system.open_input_stream(inner, compression=None) as stream:
-            return stream.read()
+        with self.open(path) as file:
+            return file.read()
+
+    def map(self, path: str) -> pa.Buffer:
+        """A file's bytes as pages that all processes of a machine share. A remote file has to be read instead."""
+        with self.open(path) as file:
+            is_local = path.startswith(_LOCAL)
+            return pa.py_buffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ) if is_local else file.read())
 
     def write(self, path: str, content: bytes) -> None:
-        system, inner = self._locate(path)
-        system.create_dir(posixpath.dirname(inner))
-        with system.open_output_stream(inner, compression=None) as stream:
-            stream.write(content)
-
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple]:
-        system, inner = self._locate(folder)
-        for found in system.get_file_info(fs.FileSelector(inner, allow_not_found=True, recursive=recursive)):
-            is_folder = found.type == fs.FileType.Directory
-            if is_folder or found.is_file and not _NOT_LISTED.search(found.path):
-                yield folder + found.path[len(inner) :], found.mtime_ns or 0, found.size, is_folder
-
-    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
-        origin, rest = re.fullmatch(r"(file:|[^/]+//[^/]*)(.*)", path, re.DOTALL).groups()
+        if path.startswith(_LOCAL):
+            os.makedirs(os.path.dirname(_local(path)), exist_ok=True)
+            file = open(_local(path), "wb")
+        else:
+            system, inner = self._remote(path)
+            system.create_dir(posixpath.dirname(inner))
+            file = system.open_output_stream(inner, compression=None)
+        with file:
+            file.write(content)
+
+    def walk(self, path: str, wanted: Callable[[str], bool] = lambda path: True) -> Iterator[FileEntry]:
+        """The file at ``path``, or the files at any depth below it, one at a time and in no order.
+
+        A file or folder that is not ``wanted`` is passed over on its path alone, and so is one that vanishes meanwhile.
+        Links to files count, but links to folders are not followed, since they could lead in circles.
+        """
+        if not path.startswith(_LOCAL):
+            system, inner = self._remote(path)
+            yield from self._walk_remote(path, system.get_file_info(inner), wanted)
+        elif os.path.isdir(_local(path)):
+            yield from _walk_local(path, wanted)
+        elif os.path.isfile(_local(path)) and wanted(path):
+            yield _local_entry(path, os.stat(_local(path)))
+
+    def exists(self, path: str) -> bool:
+        if path.startswith(_LOCAL):
+            return os.path.exists(_local(path))
+        system, inner = self._remote(path)
+        return system.get_file_info(inner).type != fs.FileType.NotFound
+
+    def _walk_remote(self, path: str, found: fs.FileInfo, wanted: Callable[[str], bool]) -> Iterator[FileEntry]:
+        """Arrow answers with all names of one folder at a time."""
+        if found.is_file and wanted(path):
+            yield FileEntry(path, found.mtime_ns or 0, found.size, found.mtime_ns or 0)
+        elif found.type == fs.FileType.Directory:
+            system, inner = self._remote(path)
+            for child in system.get_file_info(fs.FileSelector(inner, allow_not_found=True)):
+                if wanted(below := f"{path}/{escaped(child.base_name.encode())}"):
+                    yield from self._walk_remote(below, child, wanted)
+
+    def _remote(self, path: str) -> tuple[fs.FileSystem, str]:
+        origin, inner = _split(path)
         if origin not in self._systems:
             self._systems[origin] = fs.FileSystem.from_uri(origin.replace("s3a://", "s3://"))
         system, root = self._systems[origin]
-        return system, root.rstrip("/") + rest
+        return system, root.rstrip("/") + unescaped(inner).decode()
+
 
+def _local(path: str) -> bytes:
+    return unescaped(path.removeprefix(_LOCAL))
 
-def list_files(spark: SparkSession, folder: Location) -> DataFrame:
-    """``path``, ``modified_ns`` and ``size`` of the files at any depth below ``folder``, except those named ``*.part``.
 
-    One task lists the folder itself, and its subfolders are dealt out to others.
-    """
-    root = SharedPath(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(f"there is no folder {folder}")
+def _local_entry(path: str, status: os.stat_result) -> FileEntry:
+    return FileEntry(path, status.st_mtime_ns, status.st_size, status.st_ctime_ns)
 
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client = FileClient()
-            for batch in batches:
-                is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-                yield batch.filter(~is_folder).cast(_ENTRY)
-                for path in batch["path"].filter(is_folder).to_pylist():
-                    yield pa.RecordBatch.from_struct_array(pa.array(client.entries(path, recursive), pa.struct(_ENTRY)))
 
-        return entries.mapInArrow(expand, f"{LISTING_SCHEMA}, is_folder boolean")
+def _walk_local(folder: str, wanted: Callable[[str], bool]) -> Iterator[FileEntry]:
+    with suppress(FileNotFoundError), os.scandir(_local(folder)) as children:
+        for child in children:
+            if not wanted(path := f"{folder}/{escaped(child.name)}"):
+                continue
+            try:
+                if child.is_dir(follow_symlinks=False):
+                    yield from _walk_local(path, wanted)
+                elif child.is_file():
+                    yield _local_entry(path, child.stat())
+            except OSError as error:
+                if error.errno not in ABSENT:
+                    raise
 
-    top = spark.sql("SELECT ? AS path, 0L AS modified_ns, 0L AS size, true AS is_folder", [str(root.absolute())])
-    children = spread(open_folders(top, recursive=False))
-    return open_folders(children, recursive=True).where("NOT is_folder").drop("is_folder")
+
+def parquet_values(client: FileClient, path: str, column: str, rows: Iterable[int]) -> Iterator:
+    """The values of a column at rising row numbers, a few in memory at a time. Other row groups are not read."""
+    wanted, group_end = deque(rows), 0
+    with client.open(path) as file:
+        table = pq.ParquetFile(file, buffer_size=1 << 20)
+        for group in range(table.num_row_groups):
+            first, group_end = group_end, group_end + table.metadata.row_group(group).num_rows
+            batches = table.iter_batches(16, [group], [column], use_threads=False)
+            while wanted and wanted[0] < group_end:
+                values = next(batches)[column]
+                while wanted and wanted[0] < first + len(values):
+                    yield values[wanted.popleft() - first].as_py()
+                first += len(values)
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -102,19 +204,4 @@ def with_contents(files: DataFrame) -> DataFrame:
             yield row.append_column("content", pa.array([content], pa.binary()))
 
     columns = ", ".join(f"{name} {kind}" for name, kind in files.dtypes)
-    return spread(files).mapInArrow(read, f"{columns}, content binary")
-
-
-def write_files(files: DataFrame, folder: Location) -> DataFrame:
-    """Write each ``content`` as its ``name`` in ``folder``; give ``name``, ``n_bytes`` and ``sha256`` as read back."""
-    root = str(SharedPath(files.sparkSession, folder).absolute())
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = FileClient()
-        for name, content in (row for batch in batches for row in zip(*batch.columns)):
-            client.write(f"{root}/{name}", content.as_py() or b"")
-            written = client.read(f"{root}/{name}")
-            receipt = {"name": [name], "n_bytes": [len(written)], "sha256": [hashlib.sha256(written).hexdigest()]}
-            yield pa.record_batch(receipt)
-
-    return materialize(files.select("name", "content").mapInArrow(write, "name string, n_bytes bigint, sha256 string"))
+    return files.mapInArrow(read, f"{columns}, content binary")

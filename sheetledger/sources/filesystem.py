@@ -9,6 +9,7 @@ from functools import cached_property
 from os import PathLike
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 Location = str | PathLike
@@ -28,11 +29,18 @@ class SharedPath:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self._text}/{name}")
+        child = SharedPath(self.spark, f"{self._text}/{name}")
+        # Looking these up again would take more calls to the JVM than most operations on a path.
+        child._new_path, child._client = self._new_path, self._client
+        return child
+
+    @cached_property
+    def _new_path(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return self._new_path(self._text)
 
     @cached_property
     def _client(self) -> Any:
@@ -58,6 +66,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._client.listStatus(self._path))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a ``pattern`` with wildcards."""
+        return bool(self._client.globStatus((self / pattern)._path))
+
     def make_folder(self) -> None:
         self._client.mkdirs(self._path)
 
@@ -73,6 +85,19 @@ class SharedPath:
         if not self._client.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def merge_into(self, target: "SharedPath") -> None:
+        """Move to ``target`` all that it lacks of this path. A merge that was stopped can simply be repeated."""
+        try:
+            if not target.exists():
+                self.move_to(target)
+            elif self._client.isDirectory(self._path):
+                for name in self.names():
+                    (self / name).merge_into(target / name)
+        except (OSError, Py4JJavaError):
+            # Another job may have been making the same merge.
+            if self.exists() or not target.exists():
+                raise
+
     @contextmanager
     def replacement(self) -> Iterator["SharedPath"]:
         """A new path to write to, which takes this path's place if the block succeeds.

@@ -2,30 +2,48 @@
 
 ::
 
-    <table>.parquet             rows that were put there by hand or by other tools; never written by a load
-    <table>/load=<number>/      rows added by one load
+    <table>.parquet             the rows that the store began with, or that other tools put there
+    <table>/bucket=<n>/         the rows that loads have added, each with its load's number in ``load_no``
     _staging/<name>/<table>/    rows of a load that is not published yet
-    _loads/<number>/record      written once all tables of a load are staged; names the staging folder
+    _loads/<number>/record      written once all tables of a load are staged; names their folder and the next id
+    _settings                   the number of buckets and, for a fork, where it comes from
 
 A load stages all of its tables, records that it has, and then moves them into place one by one. If it stops before
-the record, the store is untouched. If it stops after, the next load first moves the remaining tables. Tables move
+the record, the store is untouched. If it stops after, the next load first moves the remaining files. Tables move
 parents first, so a reader never meets a link that leads nowhere.
+
+No file is ever rewritten. A load removes a row by adding it to a log of removed rows, until the store is compacted.
 """
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
+from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetledger.operators.joins import lookup
-from sheetledger.schemas import ITEM_KEY, STORE_TABLES, TABLES, TRAIL_TABLES, conform, empty_table
+from sheetledger.schemas import (
+    HISTORIES,
+    REMOVAL_LOGS,
+    STORE_TABLES,
+    TABLES,
+    TRAIL_TABLES,
+    column_types,
+    conform,
+    empty_table,
+)
 from sheetledger.session import concurrently
+from sheetledger.sources.buckets import Selection, clustering_of
 from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.scratch import ScratchFolder
 
+# A store without settings has this many buckets, so the number must never change.
+DEFAULT_BUCKETS = 8
+
 # Columns that hold ids given out by the loads. Links are included: if a new row took the id of a deleted one, it
 # would adopt the rows that still point there.
 GENERATED_IDS = {
@@ -38,6 +56,7 @@ GENERATED_IDS = {
     "budget_events": ["event_id", "file_id"],
     "budget_costs": ["cost_id", "item_id", "event_id"],
 }
+_ID_COLUMNS = GENERATED_IDS | {log.table: GENERATED_IDS[table] for table, log in HISTORIES.items()}
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -51,7 +70,7 @@ class Store:
         self.spark = spark
         self.path = SharedPath(spark, location)
         names = {name.removesuffix(".parquet") for name in self.path.names() if not name.startswith(("_", "."))}
-        holds_other_things = names and names.isdisjoint(TABLES) and not self._origin
+        holds_other_things = names and names.isdisjoint(TABLES) and not self._settings
         if holds_other_things or not self.path.exists():
             raise FileNotFoundError(f"there is no store at {location}")
 
@@ -61,82 +80,115 @@ class Store:
         return store if isinstance(store, Store) else cls(spark, store)
 
     @classmethod
-    def create(cls, spark: SparkSession, location: Location, **tables: DataFrame) -> "Store":
-        """Start a store from the given tables, usually ``companies`` and ``company_classes``."""
-        path = SharedPath(spark, location)
-        if path.names():
-            raise FileExistsError(f"{location} is not empty")
-        path.make_folder()
-        _write_tables(spark, tables, {table: path / f"{table}.parquet" for table in tables})
+    def create(
+        cls, spark: SparkSession, location: Location, n_buckets: int = DEFAULT_BUCKETS, **tables: DataFrame
+    ) -> "Store":
+        """Start a store from the given tables, usually ``companies`` and ``company_classes``.
+
+        Choose ``n_buckets`` so that a bucket of the rate history will hold about a gigabyte.
+        """
+        path = _new_store_folder(spark, location)
+
+        def write(table: str) -> None:
+            clustering_of(table).write(conform(tables[table], TABLES[table]), path / f"{table}.parquet", n_buckets)
+
+        (path / "_settings").create_json({"n_buckets": n_buckets})
+        concurrently(spark, *(partial(write, table) for table in tables))
         return cls(spark, location)
 
     def fork(self, location: Location | None = None) -> "Store":
         """A private copy for trial loads, by default in scratch space.
 
-        No rows are copied: the fork lists the files that this store has now and keeps its own additions.
+        No rows are copied: the fork reads this store up to its last complete load, and keeps its own additions.
+        """
+        number, record = self._last_load()
+        origin = [str(self.path.absolute()), number - bool(record and self._unpublished(record))]
+        path = _new_store_folder(self.spark, location or ScratchFolder(self.spark, "store"))
+        settings = {"n_buckets": self.n_buckets, "origins": [*self._origins, origin]}
+        (path / "_settings").create_json(settings | {"next_id": (record or self._settings).get("next_id")})
+        return Store(self.spark, path)
+
+    def compact_into(self, location: Location, n_buckets: int | None = None) -> "Store":
+        """Rewrite the store at a new location, without the removed rows and in few, evenly sized and sorted files.
+
+        Worth doing after many small loads, to lay out tables that other tools wrote, or to change ``n_buckets``.
         """
-        fork = Store.create(self.spark, location or ScratchFolder(self.spark, "store"))
-        source = Store(self.spark, self.path.absolute())
-        origin = {table: source._given_folders(table) + source._load_folders(table) for table in TABLES}
-        (fork.path / "_origin").create_json(origin)
-        return fork
-
-    def compact_into(self, location: Location) -> "Store":
-        """Rewrite the store at a new location with few, evenly sized files. Worth doing after many small loads."""
         self.finish_stopped_load()
-        tables = {table: self.read(table).hint("rebalance") for table in STORE_TABLES | TRAIL_TABLES}
-        return Store.create(self.spark, location, **tables)
+        filled = [table for table in STORE_TABLES | TRAIL_TABLES if self._parts(table)]
+        tables = {table: self.read(table).hint("rebalance") for table in filled}
+        return Store.create(self.spark, location, n_buckets or self.n_buckets, **tables)
 
     def replace_master_lists(self, companies: DataFrame, company_classes: DataFrame) -> None:
         """Put corrected master lists in the place of the present ones. No other table changes."""
-        if self._origin:
+        if self._origins:
             raise ValueError("a fork reads the master lists of its origin")
         for table, rows in {"company_classes": company_classes, "companies": companies}.items():
             with (self.path / f"{table}.parquet").replacement() as draft:
-                _write_tables(self.spark, {table: rows}, {table: draft})
+                conform(rows, TABLES[table]).write.parquet(str(draft))
 
-    def read(self, table: str) -> DataFrame:
+    @property
+    def n_buckets(self) -> int:
+        return self._settings.get("n_buckets", DEFAULT_BUCKETS)
+
+    def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
         """The rows that ``table`` has now. Later loads do not change the returned DataFrame.
 
-        No file is ever rewritten, so a cost leaves the quarantine by being noted in ``recovered_costs``.
+        ``near`` holds keys, as some of the table's columns, that the rows will be joined to. Rows with other keys are
+        then left out, as far as that saves reading or shuffling them.
         """
-        rows = self._read(table, self._given_folders(table) + self._added_folder(table))
-        if table != "quarantine":
-            return rows
-        waiting = lookup(rows, self.read("recovered_costs"), [*ITEM_KEY, "company"], "anti")
-        return waiting.select(*rows.columns)
-
-    def read_added(self, table: str) -> DataFrame:
-        """Only the rows that loads have added at this location."""
-        return self._read(table, self._added_folder(table))
+        rows = self._scan(table, self._parts(table), near)
+        if table in REMOVAL_LOGS and (removals := self._added_parts(REMOVAL_LOGS[table].table)):
+            return _without(rows, table, self._scan(REMOVAL_LOGS[table].table, removals))
+        return rows
+
+    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
+        """Exactly the rows of ``table`` that agree with a row of ``keys`` in all of its columns."""
+        rows = self.read(table, near=keys)
+        return lookup(rows, keys.distinct(), keys.columns, "semi").select(*rows.columns)
+
+    def read_added(self, table: str, near: DataFrame | None = None) -> DataFrame:
+        """Only the rows that loads have added at this location, also those that were removed since."""
+        return self._scan(table, _existing([_Part(self.path / table)]), near)
+
+    def read_with_places(self, table: str) -> DataFrame:
+        """Every row ever stored in ``table``, with the URI of its ``file``, its ``split`` and its ``row_index`` there."""
+        if not (parts := self._parts(table)):
+            return empty_table(self.spark, f"{TABLES[table]}, file string, split bigint, row_index bigint")
+        places = ["_metadata.file_path AS file", "_metadata.file_block_start AS split", "_metadata.row_index"]
+        return self._scan(table, parts, extras=places)
+
+    def first_free_id(self, record: Mapping) -> int:
+        """The lowest id above all generated ids and links that the store has or has had.
+
+        The last load has put it in its ``record``, so no file of any load is opened. Only other tools may have gone
+        beyond it in their tables, which the Parquet statistics tell. Older records only say where their load began.
+        """
+        logged = record.get("next_id")
+        parts = {table: self._given_parts(table) if logged else self._parts(table) for table in _ID_COLUMNS}
+        tables = {table: self._scan(table, parts[table]) for table in parts if parts[table]}
+        return _above_all_ids(tables, logged or record.get("first_free_id", 1))
 
     def begin_load(self) -> "Load":
         """Start the next load, after finishing one that was stopped half way."""
         self.finish_stopped_load()
         number, record = self._last_load()
-        return Load(self, number + 1, record["first_free_id"] if record else 1)
+        return Load(self, number + 1, record or self._settings)
 
     def finish_stopped_load(self) -> None:
         """Publish whatever the last committed load still has in staging. Does nothing after a complete load."""
-        number, record = self._last_load()
-        if record:
-            staging = self.path / "_staging" / record["staging"]
-            waiting = staging.names()
-            for table in TABLES:
-                if table in waiting:
-                    self.publish_table(staging / table, self.load_folder(table, number))
+        if record := self._last_load()[1]:
+            for staged in self._unpublished(record):
+                self.publish_table(staged, self.path / staged.name)
 
     def publish_table(self, staged: SharedPath, target: SharedPath) -> None:
-        """Move one staged table into place."""
-        if not target.exists():
-            staged.move_to(target)
-            return
-        # Object stores move a folder file by file, so an earlier attempt may have got part of the way.
-        for name in set(staged.names()) - set(target.names()):
-            (staged / name).move_to(target / name)
+        """Move the files of one staged table into the table's buckets."""
+        staged.merge_into(target)
 
-    def load_folder(self, table: str, number: int) -> SharedPath:
-        return self.path / table / f"load={number}"
+    def _unpublished(self, record: Mapping) -> list[SharedPath]:
+        staging = self.path / "_staging" / record["staging"]
+        left = staging.names()
+        folders = (staging / table for table in TABLES if table in left)
+        return [folder for folder in folders if folder.holds("{*,*/*}.parquet")]
 
     def _last_load(self) -> tuple[int, dict | None]:
         """Loads are numbered without gaps, so the last is found by bisection and the log is never listed."""
@@ -149,57 +201,117 @@ class Store:
         return number, next(records).read_json() if number else None
 
     @cached_property
-    def _origin(self) -> dict[str, list[str]]:
-        origin = self.path / "_origin"
-        return origin.read_json() if origin.exists() else {}
-
-    def _load_folders(self, table: str) -> list[str]:
-        return [f"{self.path}/{table}/{name}" for name in (self.path / table).names() if name.startswith("load=")]
-
-    def _added_folder(self, table: str) -> list[str]:
-        return [f"{self.path}/{table}"] if (self.path / table).exists() else []
-
-    def _given_folders(self, table: str) -> list[str]:
-        given = self.path / f"{table}.parquet"
-        return self._origin.get(table, []) + ([str(given)] if given.exists() else [])
-
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _settings(self) -> dict:
+        settings = self.path / "_settings"
+        return settings.read_json() if settings.exists() else {}
+
+    @property
+    def _origins(self) -> list[list]:
+        """The stores that this one was forked from, each with the number of its last load at the time."""
+        return self._settings.get("origins", [])
+
+    def _parts(self, table: str) -> list["_Part"]:
+        return self._given_parts(table) + self._added_parts(table)
+
+    def _given_parts(self, table: str) -> list["_Part"]:
+        homes = [SharedPath(self.spark, origin) for origin, _ in self._origins] + [self.path]
+        return _existing([_Part(home / f"{table}.parquet") for home in homes])
+
+    def _added_parts(self, table: str) -> list["_Part"]:
+        inherited = [_Part(SharedPath(self.spark, origin) / table, last) for origin, last in self._origins if last]
+        return _existing([*inherited, _Part(self.path / table)])
+
+    def _scan(
+        self, table: str, parts: Sequence["_Part"], near: DataFrame | None = None, extras: Sequence[str] = ()
+    ) -> DataFrame:
+        types, selection = column_types(TABLES[table]), None
+        if not parts:
             return empty_table(self.spark, TABLES[table])
-        return self.spark.read.schema(TABLES[table]).parquet(*folders, recursiveFileLookup=True)
+        if near is not None:
+            keys = conform(near, ", ".join(f"{column} {types[column]}" for column in near.columns))
+            selection = clustering_of(table).select(keys, self.n_buckets)
+        scans = (scan for part in parts for scan in part.scans(TABLES[table], selection))
+        rows = reduce(DataFrame.union, (scan.selectExpr(*types, *extras) for scan in scans))
+        return rows if selection is None else rows.where(selection.condition)
+
+
+@dataclass(frozen=True)
+class _Part:
+    """A file or folder with rows of a table. If it belongs to another store, only those up to ``last_load`` count."""
+
+    path: SharedPath
+    last_load: int | None = None
+
+    def scans(self, schema: str, selection: Selection | None) -> Iterator[DataFrame]:
+        for rows in self._selected(f"{schema}, load_no bigint", None if selection is None else selection.buckets):
+            yield rows if self.last_load is None else rows.where(f"load_no <= {self.last_load} OR load_no IS NULL")
+
+    def _selected(self, schema: str, buckets: Sequence[int] | None) -> Iterator[DataFrame]:
+        """Only the wanted buckets are even listed. Files outside of buckets, as older stores have, are always read."""
+        spark = self.path.spark
+        if buckets is None or not self.path.holds("bucket=*"):
+            yield spark.read.schema(schema).parquet(str(self.path), recursiveFileLookup=True)
+            return
+        names, wanted = self.path.names(), {f"bucket={bucket}" for bucket in buckets}
+        yield empty_table(spark, schema)
+        if folders := [str(self.path / name) for name in names if name in wanted]:
+            reader = spark.read.schema(f"{schema}, bucket int").option("basePath", str(self.path))
+            yield reader.parquet(*folders).where(f"bucket IN ({', '.join(map(str, buckets))})")
+        if others := [str(self.path / name) for name in names if not name.startswith(("bucket=", "_", "."))]:
+            yield spark.read.schema(schema).parquet(*others, recursiveFileLookup=True)
 
 
 class Load:
-    """Rows for several tables that enter the store together or not at all."""
+    """Changes to several tables that enter the store together or not at all."""
 
-    def __init__(self, store: Store, number: int, id_floor: int):
+    def __init__(self, store: Store, number: int, last_record: Mapping):
         self.store = store
         self.number = number
-        self._id_floor = id_floor
+        self._last_record = last_record
+        self._first_free_id: int | None = None
+        self._next_id: int | None = None
+        self._staged: set[str] = set()
         self._staging = store.path / "_staging" / uuid.uuid4().hex
 
     def first_free_id(self) -> int:
-        """The lowest id above all generated ids and links in the store.
+        """The first id that this load may give out."""
+        self._first_free_id = self._first_free_id or self.store.first_free_id(self._last_record)
+        return self._first_free_id
 
-        Only ids from where the previous load started can matter. That filter reaches the Parquet statistics, so
-        the files of all older loads are skipped unread.
-        """
-        recent_ids = [
-            self.store.read(table)
-            .where(" OR ".join(f"{column} >= {self._id_floor}L" for column in columns))
-            .selectExpr(f"greatest(0, {', '.join(columns)}) AS id")
-            for table, columns in GENERATED_IDS.items()
-        ]
-        self._id_floor = reduce(DataFrame.union, recent_ids).selectExpr("max(id) + 1").first()[0] or self._id_floor
-        return self._id_floor
+    def next_id(self) -> int:
+        """The first id that the load after this one may give out, going by what is staged so far."""
+        if self._next_id is None:
+            staged = {table: self.read_staged(table) for table in _ID_COLUMNS if table in self._staged}
+            self._next_id = _above_all_ids(staged, self.first_free_id())
+        return self._next_id
 
     def stage(self, **tables: DataFrame) -> None:
-        """Write the rows that this load adds to each of ``tables``, not yet visible to readers."""
-        _write_tables(self.store.spark, tables, {table: self._staging / table for table in tables})
+        """Write the rows that this load adds to each of ``tables``, not yet visible to readers.
+
+        Rows with a workbook's bytes are not shuffled here. They should come as ``Clustering.deal`` leaves them.
+        """
+
+        def write(table: str) -> None:
+            rows = conform(tables[table], TABLES[table]).withColumn("load_no", F.lit(self.number).cast("bigint"))
+            clustering, folder = clustering_of(table), self._staging / table
+            target = folder if clustering.bucket_by else folder / "bucket=0"
+            clustering.write(rows, target, self.store.n_buckets, is_dealt="content" in rows.columns)
+
+        concurrently(self.store.spark, *(partial(write, table) for table in tables))
+        self._staged, self._next_id = self._staged | set(tables), None
+
+    def remove(self, **tables: DataFrame) -> None:
+        """Stage the removal of stored rows, which move to their table's history with their ``replaced_by``."""
+        self.stage(**{REMOVAL_LOGS[table].table: rows for table, rows in tables.items()})
+
+    def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
+        """``Store.read`` without the rows that this load removes. The DataFrame is valid until ``commit``."""
+        rows, log = self.store.read(table, near), REMOVAL_LOGS.get(table)
+        return _without(rows, table, self.read_staged(log.table)) if log and log.table in self._staged else rows
 
     def read_staged(self, table: str) -> DataFrame:
         """Rows staged earlier in this load. The DataFrame is valid until ``commit`` moves them."""
-        return self.store.spark.read.schema(TABLES[table]).parquet(str(self._staging / table))
+        return self.store.spark.read.schema(TABLES[table]).parquet(str(self._staging / table), recursiveFileLookup=True)
 
     def commit(self) -> None:
         """Publish everything staged.
@@ -207,21 +319,43 @@ class Load:
         The record is complete before its folder takes the load's number. No file system renames a folder over one
         that holds a file, so of two loads that try at once, exactly one then finds its own record there.
         """
-        record = {"staging": self._staging.name, "first_free_id": self._id_floor}
+        record = {"staging": self._staging.name, "next_id": self.next_id()}
         draft, entry = self._staging / f"_{self._staging.name}", self.store.path / "_loads" / str(self.number)
         (draft / "record").create_json(record)
         with suppress(FileExistsError):
             draft.move_to(entry)
-        if (entry / "record").read_json() != record:
+        is_first = (entry / "record").read_json() == record
+        if is_first:
+            self.store.finish_stopped_load()
+        self._staging.delete()
+        if not is_first:
             raise ConcurrentLoadError(f"load {self.number} of {self.store.path} was made by another job")
-        self.store.finish_stopped_load()
 
 
-def _write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folders: Mapping[str, SharedPath]) -> None:
-    def write(table: str) -> None:
-        conform(tables[table], TABLES[table]).write.parquet(str(folders[table]))
+def _above_all_ids(tables: Mapping[str, DataFrame], floor: int) -> int:
+    ids = [
+        rows.where(" OR ".join(f"{column} >= {floor}L" for column in _ID_COLUMNS[table])).selectExpr(
+            f"greatest(0, {', '.join(_ID_COLUMNS[table])}) AS id"
+        )
+        for table, rows in tables.items()
+    ]
+    return ids and reduce(DataFrame.union, ids).selectExpr("max(id) + 1").first()[0] or floor
+
+
+def _new_store_folder(spark: SparkSession, location: Location) -> SharedPath:
+    path = SharedPath(spark, location)
+    if path.names():
+        raise FileExistsError(f"{location} is not empty")
+    return path
+
+
+def _existing(parts: Sequence[_Part]) -> list[_Part]:
+    return [part for part in parts if part.path.exists()]
+
 
-    concurrently(spark, *(partial(write, table) for table in tables))
+def _without(rows: DataFrame, table: str, removed: DataFrame) -> DataFrame:
+    key = REMOVAL_LOGS[table].key
+    return lookup(rows, removed.select(*key), key, "anti").select(*rows.columns)
 
 
 def read_tables(spark: SparkSession, folder: Location, *tables: str) -> list[DataFrame]:

@@ -1,9 +1,8 @@
-"""Scan a folder of Excel workbooks into a table of cells.
+"""Scan a folder of Excel workbooks, or some that are named by path, into a table of cells.
 
-Every file in the folder counts, whatever its name, except that a sender can upload to ``<name>.part`` and rename the
-file when it is complete. A file named ``<number>__<anything>`` has that upload number as its ``workbook_id``. Any
-other file gets an id from its path, at or above 2^62. Where two workbooks compete, numbered files come first, by their
-number, and then the others by the second in which they were last modified, and then by path.
+Every file in a folder counts, whatever its name. A file named ``<number>__<anything>`` has that upload number as its
+``workbook_id``. Any other file gets an id from its path, at or above 2^62. Where two workbooks compete, numbered files
+come first, by their number, and then the others by the second in which they were last modified, and then by path.
 """
 
 import hashlib
@@ -11,6 +10,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice
+from os import PathLike
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 from sheetledger.functions.cells import is_filled
 from sheetledger.schemas import TABLES
 from sheetledger.sources import xlsx
-from sheetledger.sources.files import FileClient, list_files, spread
+from sheetledger.sources.files import ABSENT, FORBIDDEN, FileClient, addresses, spread
 from sheetledger.sources.filesystem import Location
+from sheetledger.sources.inbox import list_files
 from sheetledger.sources.scratch import ScratchFolder, materialize
 
 UNREADABLE = "unreadable_file"
+MISSING = "missing_file"
 FIRST_UNNUMBERED = 1 << 62
 
+Paths = Location | bytes | Iterable[Location | bytes] | DataFrame
+
+_ID_FROM_PATH = f"{FIRST_UNNUMBERED}L + shiftrightunsigned(xxhash64(path), 2)"
+
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -43,7 +49,7 @@ def identify_files(listing: DataFrame, numbered: bool = True) -> DataFrame:
         listing.selectExpr("path", "modified_ns", f"{claim} AS claim")
         .selectExpr("path", "modified_ns", f"IF({is_first}, claim, NULL) AS number")
         .selectExpr(
-            f"coalesce(number, {FIRST_UNNUMBERED}L + shiftrightunsigned(xxhash64(path), 2)) AS workbook_id",
+            f"coalesce(number, {_ID_FROM_PATH}) AS workbook_id",
             "path",
             "(number IS NULL AS unnumbered, coalesce(number, modified_ns - pmod(modified_ns, 1000000000)) AS at, path)"
             " AS turn",
@@ -62,11 +68,14 @@ def decode_workbooks(files: DataFrame, batch_cells: int = 100_000) -> DataFrame:
 
 
 def _decode(files: DataFrame, batch_cells: int = 100_000) -> DataFrame:
-    """``decode_workbooks``, and for each file a row with the status ``checksum`` and its SHA-256 as the value."""
+    """``decode_workbooks``, and for each file that exists a row with the status ``checksum`` and its SHA-256."""
     types = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string()]
     names = ["workbook_id", "sheet", "row_no", "col_no", "value"]
 
-    def all_or_nothing(workbook_id: int, content: bytes) -> Iterable[tuple]:
+    def all_or_nothing(workbook_id: int, content: bytes | None) -> Iterable[tuple]:
+        nothing = (workbook_id, None, None, None, None)
+        if content is None:
+            return [nothing]
         checksum = (workbook_id, None, None, None, hashlib.sha256(content).hexdigest())
         cells = xlsx.read_cells(content)
         try:
@@ -75,7 +84,7 @@ def _decode(files: DataFrame, batch_cells: int = 100_000) -> DataFrame:
         except MemoryError:
             raise
         except Exception:
-            return [checksum, (workbook_id, None, None, None, None)]
+            return [checksum, nothing]
         # A workbook too large to hold has now been checked to its end, and is read a second time to be passed on.
         cells = head if len(head) < batch_cells else xlsx.read_cells(content)
         return chain([checksum], ((workbook_id, *cell) for cell in cells))
@@ -83,11 +92,13 @@ def _decode(files: DataFrame, batch_cells: int = 100_000) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = FileClient()
 
-        def fetch(source: str | bytes | None) -> bytes:
+        def fetch(source: str | bytes | None) -> bytes | None:
             try:
                 return client.read(source) if isinstance(source, str) else source or b""
-            except (FileNotFoundError, PermissionError):
-                return b""
+            except OSError as error:
+                if error.errno not in ABSENT + FORBIDDEN:
+                    raise
+                return None if error.errno in ABSENT else b""
 
         rows = chain.from_iterable(
             all_or_nothing(workbook_id.as_py(), fetch(source.as_py()))
@@ -123,49 +134,72 @@ def write_cells(scan: DataFrame, table: Location) -> DataFrame:
 class Uploads:
     """Workbook files, as ``identify_files`` returns them and with their ``sha256``, and their decoded cells.
 
-    The bytes stay where they are. Only the files that get archived are read a second time.
+    The bytes stay where they are. Only the files that get archived are read a second time. A file that is not there
+    has no ``sha256``.
     """
 
     files: DataFrame
     scan: DataFrame
 
     @classmethod
-    def from_listing(cls, listing: DataFrame, numbered: bool = True) -> "Uploads":
-        """Decode the listed files once, into scratch space."""
-        files = materialize(identify_files(listing, numbered))
+    def from_files(cls, files: DataFrame) -> "Uploads":
+        """Decode identified files once, into scratch space."""
+        files = materialize(files)
         decoded = write_cells(_decode(files), ScratchFolder(files.sparkSession, "scan") / "cells")
         checksums = decoded.where("status = 'checksum'").selectExpr("workbook_id", "value AS sha256")
-        return cls(materialize(files.join(checksums, "workbook_id")), _without_checksums(decoded))
+        return cls(materialize(files.join(checksums, "workbook_id", "left")), _without_checksums(decoded))
+
+    @classmethod
+    def from_folder(
+        cls, spark: SparkSession, folder: Location, numbered: bool = True, ignore: str | None = None
+    ) -> "Uploads":
+        """All files below ``folder``, or that one file, except those whose names match the pattern ``ignore``."""
+        return cls.from_files(identify_files(list_files(spark, folder, ignore), numbered))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: Location, numbered: bool = True) -> "Uploads":
-        return cls.from_listing(list_files(spark, folder), numbered)
+    def from_paths(cls, spark: SparkSession, paths: Paths) -> "Uploads":
+        """Exactly the named files, in the given order. Nothing is listed, and no name is read as a pattern or number.
+
+        A list too long for one machine can be a table of ``path``, as ``files.address`` writes it, and ``position``.
+        A path that is named twice keeps its first place.
+        """
+        if not isinstance(paths, DataFrame):
+            named = addresses(spark, *([paths] if isinstance(paths, str | bytes | PathLike) else paths))
+            columns = {"path": pa.array(named, pa.string()), "position": pa.array(range(len(named)), pa.int64())}
+            paths = spark.createDataFrame(pa.table(columns))
+        first = paths.groupBy("path").agg(F.expr("min(position) AS position"))
+        return cls.from_files(first.selectExpr(f"{_ID_FROM_PATH} AS workbook_id", "path", "(position, path) AS turn"))
 
     @property
     def cells(self) -> DataFrame:
         return self.scan.where("sheet IS NOT NULL").drop("status")
 
     def without_sheets(self, sheets: Sequence[str], status: str) -> DataFrame:
-        """``workbook_id`` and ``status`` of the files with no cell on any of ``sheets``, unreadable ones included."""
+        """``workbook_id`` and ``status`` of the files with no cell on any of ``sheets``, also the bad and missing."""
         evidence = self.scan.where(_unreadable_or_on(sheets))
+        reason = f"CASE WHEN missing THEN '{MISSING}' WHEN wanted IS NULL THEN '{status}' ELSE '{UNREADABLE}' END"
         return (
-            evidence.selectExpr("workbook_id", "sheet IS NOT NULL AS wanted")
-            .union(self.files.selectExpr("workbook_id", "NULL"))
+            evidence.selectExpr("workbook_id", "sheet IS NOT NULL AS wanted", "false AS missing")
+            .union(self.files.selectExpr("workbook_id", "NULL", "sha256 IS NULL"))
             .groupBy("workbook_id")
-            .agg(F.expr("max(wanted) AS wanted"))
+            .agg(F.expr("max(wanted) AS wanted"), F.expr("max(missing) AS missing"))
             .where("wanted IS NOT TRUE")
-            .selectExpr("workbook_id", f"IF(wanted IS NULL, '{status}', '{UNREADABLE}') AS status")
+            .selectExpr("workbook_id", f"{reason} AS status")
         )
 
 
 def scan_workbooks(
-    spark: SparkSession, folder: Location, cell_table: Location, sheets: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: Location,
+    cell_table: Location,
+    sheets: Sequence[str] | None = None,
+    ignore: str | None = None,
 ) -> DataFrame:
-    """Decode a folder of workbooks into a table of cells, so that later jobs need not open the files again.
+    """Decode a folder of workbooks, or one, into a table of cells, so that later jobs need not open the files again.
 
-    With ``sheets``, only the cells of those sheets are kept.
+    With ``sheets``, only the cells of those sheets are kept. Names that match the pattern ``ignore`` are left out.
     """
-    scan = decode_workbooks(identify_files(list_files(spark, folder)))
+    scan = decode_workbooks(identify_files(list_files(spark, folder, ignore)))
     return write_cells(scan if sheets is None else scan.where(_unreadable_or_on(sheets)), cell_table)
 
 

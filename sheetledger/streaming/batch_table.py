@@ -1,109 +1,52 @@
-"""Parquet tables that a stream updates exactly once per micro-batch."""
+"""Parquet tables to which a stream appends exactly once per micro-batch."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sheetledger.schemas import conform, empty_table
 from sheetledger.sources.filesystem import SharedPath
 
 
 class BatchTable:
-    """An append-only table with one folder per micro-batch, named by its id, so that a replayed batch adds nothing."""
+    """An append-only table with one folder per micro-batch, named by its id, so that a replayed batch adds nothing.
 
-    def __init__(self, path: SharedPath, schema: str):
+    A batch writes only what it changes. ``merge`` turns the changes of all batches into the table's present rows.
+    """
+
+    def __init__(self, path: SharedPath, schema: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self._path = path
         self._schema = schema
+        self._merge = merge
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         # Even a replayed batch is computed in full, because only that advances the state of the stream behind it.
-        draft, target = self._path / f"_draft-{uuid.uuid4().hex}", self._path / f"batch={batch_id}"
-        conform(rows, self._schema).write.parquet(str(draft))
-        if target.exists():
+        draft = self._draft(rows)
+        if self._folder(batch_id).exists():
             draft.delete()
         else:
-            draft.move_to(target)
-
-    def read(self) -> DataFrame:
-        return _read([self._path] if self._path.exists() else [], self._path, self._schema)
-
-
-class KeyedTable:
-    """A table in ``n_buckets`` by the hash of its ``keys``. A batch reads and rewrites only the buckets it touches.
-
-    A batch's folder holds the buckets that it wrote, and a note of which batch last wrote each of the others. So a
-    reader opens one folder per bucket at most, however many batches there were. A bucket is deleted once neither the
-    last batch nor its replay can need it, but only by the object that wrote it: what earlier runs left stays.
-    """
-
-    def __init__(self, path: SharedPath, schema: str, keys: Sequence[str], n_buckets: int):
-        self._path = path
-        self._schema = schema
-        self._keys = keys
-        self._n_buckets = len(self._writers(None)) or n_buckets
-        self._written: dict[int, set[int]] = {}
+            draft.move_to(self._folder(batch_id))
 
-    def has_batch(self, batch_id: int) -> bool:
-        return (self._path / f"batch={batch_id}").exists()
+    def complete(self, batch_id: int, rows: DataFrame, key: str) -> None:
+        """``write`` for a source whose replay may bring further rows: add those whose ``key`` the batch still lacks."""
+        draft = self._draft(rows.join(self.changes(batch_id), key, "anti"))
+        draft.move_to(self._folder(batch_id) / f"attempt={uuid.uuid4().hex}")
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+    def read(self) -> DataFrame:
+        return self._merge(self.changes())
 
-    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
-        """The table now, or as it was before a batch. A batch that reads the latter sees the same when replayed."""
-        folders = [
-            self._path / f"batch={writer}" / f"bucket={bucket}"
-            for bucket, writer in enumerate(self._writers(before))
-            if writer is not None and (buckets is None or bucket in buckets)
-        ]
-        return _read(folders, self._path, self._schema)
+    def changes(self, batch_id: int | None = None) -> DataFrame:
+        """What one batch has written, or all have."""
+        folder = self._path if batch_id is None else self._folder(batch_id)
+        if not folder.exists():
+            return empty_table(folder.spark, self._schema)
+        return folder.spark.read.schema(self._schema).parquet(str(folder), recursiveFileLookup=True)
 
-    def upsert(self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Let ``merge`` reduce ``changes`` and the present rows of their buckets to the new rows of those buckets."""
-        changes = conform(changes, self._schema)
-        touched = self.buckets_of(changes)
-        self.replace(batch_id, touched, merge(changes.union(self.read(batch_id, touched))))
+    def _folder(self, batch_id: int) -> SharedPath:
+        return self._path / f"batch={batch_id}"
 
-    def replace(self, batch_id: int, buckets: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``buckets``, unless an earlier attempt at this batch has."""
-        if not buckets or self.has_batch(batch_id):
-            return
+    def _draft(self, rows: DataFrame) -> SharedPath:
         draft = self._path / f"_draft-{uuid.uuid4().hex}"
-        bucketed = conform(rows, self._schema).select("*", self._bucket()).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(str(draft))
-        filled = {int(name.removeprefix("bucket=")) for name in draft.names() if name.startswith("bucket=")}
-        earlier = self._writers(batch_id) or [None] * self._n_buckets
-        writers = [batch_id if n in filled else None if n in buckets else writer for n, writer in enumerate(earlier)]
-        (draft / "_writers").create_json(writers)
-        draft.move_to(self._path / f"batch={batch_id}")
-        self._expire(needed=earlier, last=self._last_batch(batch_id))
-        self._written[batch_id] = filled
-
-    def _expire(self, needed: Sequence[int | None], last: int | None) -> None:
-        for batch_id, buckets in list(self._written.items()):
-            folder = self._path / f"batch={batch_id}"
-            for bucket in [bucket for bucket in buckets if needed[bucket] != batch_id]:
-                (folder / f"bucket={bucket}").delete()
-                buckets.remove(bucket)
-            if not buckets and batch_id != last:
-                folder.delete()
-                del self._written[batch_id]
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._keys), self._n_buckets).alias("bucket")
-
-    def _last_batch(self, before: int | None) -> int | None:
-        written = (int(name.removeprefix("batch=")) for name in self._path.names() if name.startswith("batch="))
-        return max((batch_id for batch_id in written if before is None or batch_id < before), default=None)
-
-    def _writers(self, before: int | None) -> list[int | None]:
-        last = self._last_batch(before)
-        return [] if last is None else (self._path / f"batch={last}" / "_writers").read_json()
-
-
-def _read(folders: Sequence[SharedPath], table: SharedPath, schema: str) -> DataFrame:
-    if not folders:
-        return empty_table(table.spark, schema)
-    return table.spark.read.schema(schema).parquet(*map(str, folders), recursiveFileLookup=True)
+        conform(rows, self._schema).write.parquet(str(draft))
+        return draft

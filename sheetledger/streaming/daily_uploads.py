@@ -1,63 +1,65 @@
 """Watch the workbook inbox: files, bytes, empty uploads and byte-identical resends per UTC day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import cached_property
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sheetledger.functions.dates import utc_day
-from sheetledger.operators.joins import first_per_key
-from sheetledger.session import concurrently
-from sheetledger.sources.filesystem import Location
-from sheetledger.sources.scratch import materialize
-from sheetledger.streaming.batch_table import KeyedTable
-from sheetledger.streaming.job import N_BUCKETS, StreamJob
+from sheetledger.streaming.batch_table import BatchTable
+from sheetledger.streaming.job import StreamJob, combine_in_tasks
 
 FIGURES = ["n_files", "n_bytes", "n_empty", "n_resent"]
+DAYS = "upload_day date, " + ", ".join(f"{figure} bigint" for figure in FIGURES)
+STATE_SCHEMA = "workbook_id bigint, upload_day date"
 
 
 class DailyUploads(StreamJob):
     """``days`` holds the figures. A file counts on the day it was received, however late it reaches the stream.
 
-    Every non-empty file is a resend except the original: the lowest ``workbook_id`` with its bytes. Originals are
-    remembered by SHA-256. Should a lower id turn up later, the former original's day is corrected.
+    Every non-empty file is a resend except the original: the lowest ``workbook_id`` with its bytes. The stream's state
+    remembers originals by SHA-256. Should a lower id turn up later, the former original's day is corrected. A batch
+    appends what it adds to each day.
     """
 
-    def __init__(self, spark: SparkSession, location: Location, n_buckets: int = N_BUCKETS):
-        super().__init__(spark, location, n_buckets)
-        figures = ", ".join(f"{figure} bigint" for figure in FIGURES)
-        originals = "digest binary, workbook_id bigint, upload_day date"
-        self.days = KeyedTable(self.path / "days", f"upload_day date, {figures}", ["upload_day"], n_buckets=1)
-        self._originals = KeyedTable(self.path / "originals", originals, ["digest"], n_buckets)
+    @cached_property
+    def days(self) -> BatchTable:
+        return BatchTable(self.path / "days", DAYS, merge=_add_up)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        measured = files.withColumn("upload_day", utc_day("received_at")).selectExpr(
-            "workbook_id", "upload_day", "coalesce(length(content), 0) AS size", "unhex(sha2(content, 256)) AS digest"
-        )
-        return self._start(measured, every)
+        def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            former = original = state.getOption
+            changes = []
+            for batch in batches:
+                for _, size, day, workbook_id, n_files in batch.to_numpy().tolist():
+                    changes.append((day, n_files, n_files * size, 0 if size else n_files, n_files if size else 0))
+                    if size and (original is None or workbook_id < original[0]):
+                        original = workbook_id, day
+            if original != former:
+                state.update(original)
+                changes += [(copy[1], 0, 0, 0, step) for copy, step in ((original, -1), (former, 1)) if copy]
+            yield pd.DataFrame(changes, columns=["upload_day", *FIGURES])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = self._detach(batch)
-        known = self._originals.read(batch_id, self._originals.buckets_of(files))
-        originals = materialize(
-            _originals(files.where("size > 0").drop("size"))
-            .join(known.toDF("digest", "former_id", "former_day"), "digest", "left")
-            .where("former_id IS NULL OR workbook_id < former_id")
+        measured = files.withColumn("upload_day", utc_day("received_at")).selectExpr(
+            "sha2(content, 256) AS digest",
+            "coalesce(length(content), 0) AS size",
+            "upload_day",
+            "workbook_id",
+            "1L AS n_files",
         )
         changes = (
-            files.selectExpr("upload_day", "1", "size", "int(size = 0)", "int(size > 0)")
-            .union(originals.selectExpr("upload_day", "0", "0", "0", "-1"))
-            .union(originals.where("former_id IS NOT NULL").selectExpr("former_day", "0", "0", "0", "1"))
-            .toDF("upload_day", *FIGURES)
-        )
-        concurrently(
-            self.spark,
-            lambda: self.days.upsert(batch_id, changes, _add_up),
-            lambda: self._originals.upsert(batch_id, originals, _originals),
+            combine_in_tasks(measured, workbook_id="min", n_files="sum")
+            .groupBy("digest")
+            .applyInPandasWithState(count, DAYS, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         )
+        return self._start(changes, every)
 
-
-def _originals(files: DataFrame) -> DataFrame:
-    return first_per_key(files, ["digest"], ["workbook_id"])
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.days.write(batch_id, _add_up(self._detach(batch)))
 
 
 def _add_up(changes: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Load workbooks continuously as they land in a folder, each exactly once across restarts.
 
-Spark's file source would pass over some names, so the stream's own source only sets the beat, and each batch lists the
-inbox in tasks. It saves which files are new before it loads them. The loads recognise an upload that they have loaded
-before, so a batch that is replayed after a failure at any point adds no row twice and reports the same outcomes.
+The files come from the data source ``inbox``. The loads recognise an upload that they have loaded before, so a batch
+that is replayed after a failure at any point adds no row twice and reports the same outcomes.
 """
 
 from abc import abstractmethod
@@ -15,12 +14,11 @@ from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
 from sheetledger.plans.inbox import load_mod_uploads, load_rate_uploads
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.schemas import TABLES
-from sheetledger.sources.files import LISTING_SCHEMA, list_files
 from sheetledger.sources.filesystem import Location, SharedPath
-from sheetledger.sources.scratch import materialize
+from sheetledger.sources.inbox import watch_files
 from sheetledger.sources.store import ConcurrentLoadError, Store
-from sheetledger.sources.workbooks import Uploads
-from sheetledger.streaming.batch_table import BatchTable, KeyedTable
+from sheetledger.sources.workbooks import Uploads, identify_files
+from sheetledger.streaming.batch_table import BatchTable
 from sheetledger.streaming.job import StreamJob
 
 MAX_ATTEMPTS = 10
@@ -29,37 +27,35 @@ MAX_ATTEMPTS = 10
 class InboxStream(StreamJob):
     """Loads each batch of arriving files into ``store``, and saves every file's outcome and path in ``outcomes``.
 
-    A file that is overwritten arrives anew. Only the files still in the inbox are remembered, so clearing out those
-    that have their outcome keeps batches cheap.
+    A file that is overwritten arrives anew. Each look at the inbox goes through all its names, so clearing out the
+    files that have their outcome keeps that cheap.
     """
 
     outcome_schema: str
 
     def __init__(self, spark: SparkSession, location: Location, inbox: Location, store: Store | Location):
         super().__init__(spark, location)
-        self.inbox = SharedPath(spark, inbox)
+        self.inbox = inbox
         self.store = Store.open(spark, store)
         self.outcomes = BatchTable(self.path / "outcomes", f"{self.outcome_schema}, status string, path string")
-        self._seen = KeyedTable(self.path / "seen", f"{LISTING_SCHEMA}, arrived_in bigint", ["path"], n_buckets=1)
 
     @abstractmethod
     def load(self, uploads: Uploads, replay: bool) -> DataFrame:
         """Load one batch and return an outcome per file. In a ``replay``, an earlier attempt may have loaded it."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        return self._start(self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1), every)
+    def start(self, every: str | None = None, ignore: str | None = None) -> StreamingQuery:
+        """Files whose names match the pattern ``ignore`` are left out, so senders can upload under such a name."""
+        return self._start(watch_files(self.spark, self.inbox, ignore), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_new, replay = f"arrived_in = {batch_id}", self._seen.has_batch(batch_id)
-        if not replay:
-            listing = list_files(self.spark, self.inbox)
-            present = materialize(listing.join(self._seen.read(), listing.columns, "left").fillna(batch_id))
-            if present.where(is_new).isEmpty():
-                return
-            self._seen.replace(batch_id, [0], present)
-        uploads = Uploads.from_listing(self._seen.read().where(is_new))
+        arrivals, begun = self._detach(batch), self.path / "begun" / str(batch_id)
+        if arrivals.isEmpty():
+            return
+        replay = begun.exists()
+        begun.make_folder()
+        uploads = Uploads.from_files(identify_files(arrivals))
         files = uploads.files.selectExpr("workbook_id", "path", "sha256 AS digest")
-        self.outcomes.write(batch_id, self._load_in_turn(uploads, replay).join(files, "workbook_id"))
+        self.outcomes.complete(batch_id, self._load_in_turn(uploads, replay).join(files, "workbook_id"), key="path")
 
     def _load_in_turn(self, uploads: Uploads, replay: bool) -> DataFrame:
         """Several inboxes may feed one store. One that is overtaken has published nothing, and starts over."""

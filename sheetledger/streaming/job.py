@@ -1,7 +1,9 @@
 """The frame shared by all stream jobs, and stream readers with declared schemas."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +13,8 @@ from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.scratch import materialize, scratch_scope
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# Half-assembled lines wait indefinitely for their other cells, so stream state must not live on the heap.
+# No row is ever too late, so stream state never expires and must not live on the heap.
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-N_BUCKETS = 16
 
 
 def table_stream(spark: SparkSession, folder: Location, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,16 +24,33 @@ def table_stream(spark: SparkSession, folder: Location, table: str, files_per_ba
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
+def combine_in_tasks(rows: DataFrame, **functions: str) -> DataFrame:
+    """Reduce the rows that agree in all other columns by a ``sum``, ``min`` or ``max`` of these, within each task.
+
+    A stream cannot aggregate before it updates state. This takes the place of that, so that a hot key reaches its
+    state as one row for each Arrow batch.
+    """
+    columns, keys = rows.columns, [column for column in rows.columns if column not in functions]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            combined = pa.table(batch).group_by(keys, use_threads=False).aggregate(list(functions.items()))
+            yield from combined.rename_columns([*keys, *functions]).select(columns).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema)
+
+
 class StreamJob(ABC):
     """A stream that keeps its progress and its tables in one folder. Started again there, it carries on.
 
     Each job's ``start`` takes ``every``, an interval such as ``"5 minutes"``. Without it the job works off what has
-    arrived and stops. A job that keeps rows by key cuts them into ``n_buckets``, as given when it first ran.
+    arrived and stops. What it must remember of each key is in Spark's state store, in ``n_partitions`` as given when it
+    first ran; by default there is one for each core.
     """
 
-    def __init__(self, spark: SparkSession, location: Location, n_buckets: int = N_BUCKETS):
+    def __init__(self, spark: SparkSession, location: Location, n_partitions: int | None = None):
         self.spark = spark
-        self.n_buckets = n_buckets
+        self.n_partitions = n_partitions or spark.sparkContext.defaultParallelism
         self.path = SharedPath(spark, location)
         self.progress = self.path / "progress"
 
@@ -40,16 +58,23 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch. After a failure this is called again with the same batch."""
 
-    def _start(self, stream: DataFrame, every: str | None) -> StreamingQuery:
+    def _start(self, stream: DataFrame, every: str | None, output_mode: str = "append") -> StreamingQuery:
         def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 self.process(batch, batch_id)
 
         session = stream.sparkSession
         chosen = session.conf.get(STATE_STORE)
-        with changed_settings(session, {STATE_STORE: STATE_ON_DISK if "HDFSBacked" in chosen else chosen}):
+        settings = {
+            STATE_STORE: STATE_ON_DISK if "HDFSBacked" in chosen else chosen,
+            "spark.sql.shuffle.partitions": str(self.n_partitions),
+            # Otherwise a run over a Python source stops after the batch that it replays, and leaves newer arrivals.
+            "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+        }
+        with changed_settings(session, settings):
             return (
                 stream.writeStream.foreachBatch(process_and_tidy)
+                .outputMode(output_mode)
                 .option("checkpointLocation", str(self.progress))
                 .trigger(**({"processingTime": every} if every else {"availableNow": True}))
                 .start()

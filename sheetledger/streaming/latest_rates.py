@@ -3,26 +3,35 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetledger.operators.joins import lookup
 from sheetledger.reports.current_rates import latest_rates
 from sheetledger.schemas import TABLES
-from sheetledger.streaming.batch_table import KeyedTable
+from sheetledger.streaming.batch_table import BatchTable
 from sheetledger.streaming.job import StreamJob
 
+KEY = ["name", "effective_date"]
+
 
 class LatestRates(StreamJob):
     """A newer date displaces all of a name's rows, an equal date joins them, and an older one changes nothing.
 
-    The rows live in a table and not in per-key stream state, where all ties of a name would have to fit in one value.
+    The stream's state holds one date for each name, from an aggregation that reduces a frequent name on the map side.
+    A batch appends only its rows on those dates to ``table``, which hides the displaced rows when it is read.
     """
 
     @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.path / "latest_rates", TABLES["staff_rates"], ["name"], self.n_buckets)
+    def table(self) -> BatchTable:
+        return BatchTable(self.path / "latest_rates", TABLES["staff_rates"], merge=latest_rates)
 
     def start(self, rates: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self._start(rates, every)
+        rows = rates.dropna(subset=KEY)
+        dates = rows.groupBy("name").agg(F.expr("max(effective_date) AS effective_date"))
+        both = dates.withColumn("is_state", F.lit(True)).unionByName(rows, allowMissingColumns=True)
+        return self._start(both, every, output_mode="update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, self._detach(batch), latest_rates)
+        both = self._detach(batch)
+        self.table.write(batch_id, lookup(both.where("is_state IS NULL"), both.where("is_state"), KEY, "semi"))

@@ -1,61 +1,71 @@
 """Running budget totals per project while costs and their events arrive separately."""
 
-from pyspark.sql import DataFrame, SparkSession
+import decimal
+from collections.abc import Iterator
+from functools import cached_property
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sheetledger.operators.joins import lookup
-from sheetledger.session import concurrently
-from sheetledger.sources.filesystem import Location
-from sheetledger.sources.scratch import materialize
-from sheetledger.streaming.batch_table import KeyedTable
-from sheetledger.streaming.job import N_BUCKETS, StreamJob
+from sheetledger.schemas import column_types, conform
+from sheetledger.streaming.batch_table import BatchTable
+from sheetledger.streaming.job import StreamJob, combine_in_tasks
 
 AMOUNTS = "item_type string, n_costs bigint, cost decimal(38,6)"
+TOTALS = f"proj_no string, {AMOUNTS}, last_start_date date"
+STATE_SCHEMA = f"has_event boolean, proj_no string, start_date date, waiting array<struct<{AMOUNTS}>>"
 
 
 class ProjectTotals(StreamJob):
     """``totals`` per project and item type. A cost counts from the batch in which both it and its event are there.
 
     A join of the two streams would have to keep every cost for ever, and all costs of one event in one partition.
-    Here costs are summed per event first, and such a sum is kept only until its event comes.
+    Here costs are summed before they are shuffled, and the state of an event holds such sums only until it comes.
+    A batch appends what it adds to the totals.
     """
 
-    def __init__(self, spark: SparkSession, location: Location, n_buckets: int = N_BUCKETS):
-        super().__init__(spark, location, n_buckets)
-        totals, events = f"proj_no string, {AMOUNTS}, last_start_date date", "proj_no string, start_date date"
-        self.totals = KeyedTable(self.path / "totals", totals, ["proj_no"], n_buckets)
-        self.waiting = KeyedTable(self.path / "waiting", f"event_id bigint, {AMOUNTS}", ["event_id"], n_buckets)
-        self._events = KeyedTable(self.path / "events", f"event_id bigint, {events}", ["event_id"], n_buckets)
+    @cached_property
+    def totals(self) -> BatchTable:
+        return BatchTable(self.path / "totals", TOTALS, merge=_add_up)
+
+    def waiting(self) -> DataFrame:
+        """The sums of the costs whose event has not come, read from the stream's state."""
+        state = self.spark.read.format("statestore").load(str(self.progress))
+        return state.selectExpr("key.event_id", "inline(value.groupState.waiting)")
 
     def start(self, costs: DataFrame, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        countable = costs.where("cost IS NOT NULL AND event_id IS NOT NULL").select("event_id", "item_type", "cost")
-        both = countable.unionByName(events.select("event_id", "proj_no", "start_date"), allowMissingColumns=True)
-        return self._start(both, every)
+        columns = list(column_types(TOTALS))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = self._detach(
-            batch.groupBy("event_id", "item_type", "proj_no", "start_date").agg(
-                F.expr("count(cost) AS n_costs"), F.expr("sum(cost) AS cost")
-            )
-        )
-        costs = arrivals.where("n_costs > 0").select("event_id", "item_type", "n_costs", "cost")
-        new_events = arrivals.where("n_costs = 0").select("event_id", "proj_no", "start_date")
-        touched = self.waiting.buckets_of(arrivals)
-        events = self._events.read(batch_id, self._events.buckets_of(arrivals)).union(new_events)
-        open_costs = (
-            costs.union(self.waiting.read(batch_id, touched))
-            .groupBy("event_id", "item_type")
-            .agg(F.expr("sum(n_costs) AS n_costs"), F.expr("sum(cost) AS cost"))
-        )
-        placed = materialize(lookup(open_costs, events.selectExpr("*", "true AS has_event"), "event_id", "left"))
-        counted = placed.where("has_event").withColumnRenamed("start_date", "last_start_date")
-        concurrently(
-            self.spark,
-            lambda: self.totals.upsert(batch_id, counted, _add_up),
-            lambda: self.waiting.replace(batch_id, touched, placed.where("has_event IS NULL")),
-            lambda: self._events.upsert(batch_id, new_events, lambda rows: rows),
+        def release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            has_event, proj_no, start_date, saved = state.getOption or (False, None, None, [])
+            sums = {item_type: (n_costs, cost) for item_type, n_costs, cost in saved}
+            for batch in batches:
+                for _, item_type, n_costs, cost, *event in batch.to_numpy().tolist():
+                    if n_costs:
+                        n_before, before = sums.get(item_type, (0, 0))
+                        sums[item_type] = n_before + n_costs, decimal.Context(prec=38).add(before, cost)
+                    elif not has_event:
+                        has_event, (proj_no, start_date) = True, event
+            amounts = [(item_type, *figures) for item_type, figures in sums.items()]
+            state.update((has_event, proj_no, start_date, [] if has_event else amounts))
+            if has_event and amounts:
+                yield pd.DataFrame([(proj_no, *amount, start_date) for amount in amounts], columns=columns)
+
+        countable = costs.where("cost IS NOT NULL AND event_id IS NOT NULL").withColumn("n_costs", F.lit(1))
+        sums = combine_in_tasks(conform(countable, f"event_id bigint, {AMOUNTS}"), n_costs="sum", cost="sum")
+        arrivals = events.selectExpr("event_id", "0L AS n_costs", "proj_no", "start_date")
+        counted = (
+            sums.unionByName(arrivals, allowMissingColumns=True)
+            .groupBy("event_id")
+            .applyInPandasWithState(release, TOTALS, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         )
+        return self._start(counted, every)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.totals.write(batch_id, _add_up(self._detach(batch)))
 
 
 def _add_up(amounts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Build workbooks and tables for the tests. All companies, people and figures are made up."""
 
 import io
+import os
 import re
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
@@ -44,6 +45,19 @@ COMPANIES = [
     (6, "Elm", "EL2", 2),
 ]
 
+# File names that some tool hides, reads as a pattern or cannot decode. The last two are Latin-1.
+AWKWARD_NAMES = [
+    "budget 2nd.part",
+    ".x.crc",
+    "_SUCCESS",
+    "Mod 2: a,b {c,d} [e]?.xlsx",
+    "two\nlines\\",
+    "révisé.xlsx",
+    "r%E9vis%E9.xlsx",
+    os.fsdecode(b"r\xe9vis\xe9.xlsx"),
+    os.fsdecode(b"\xe9t\xe9/no extension"),
+]
+
 
 def grid(columns: str, rows: Mapping[int, Iterable]) -> dict[str, object]:
     """Cells from rows of values under the given column letters. None leaves a cell out."""

@@ -1,5 +1,7 @@
 """Compare a Spark result with a SQL definition run by DuckDB, or with rows written out by hand."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from decimal import Decimal
@@ -41,6 +43,13 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert actual[len(expected) :] == expected[len(actual) :]
 
 
+def plan_of(*tables: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        for rows in tables:
+            rows.explain("formatted")
+    return plan.getvalue()
+
+
 def _is_amount(value: object) -> bool:
     return isinstance(value, (float, Decimal))
 

@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from sheetledger.session import changed_settings, start_session
 from tests.awkward_tables import awkward_tables
@@ -46,3 +46,11 @@ def large_input_plans(spark: SparkSession) -> Iterator[None]:
     """Plan small inputs as large ones are planned: nothing is broadcast and shuffles keep several partitions."""
     with changed_settings(spark, LARGE_INPUT_PLANS):
         yield
+
+
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Everything that is written during the test: scratch tables, staged tables and exports."""
+    tables, original = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: tables.append(rows) or original(writer, rows))
+    return tables

@@ -4,16 +4,19 @@ import hashlib
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from sheetledger.cli import main
 from sheetledger.plans.archive import archive_checksums, archive_uploads, restore_workbooks
 from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files, load_with_receipts
 from sheetledger.reports.exports import COMPANY_LIST, RATE_SHEET
+from sheetledger.sources.files import FileClient, parquet_values
 from sheetledger.sources.store import Store
 from sheetledger.sources.workbooks import Uploads
-from tests.builders import rate_sheet, sample_mod, write_files
-from tests.comparison import assert_rows
+from tests.builders import rate_sheet, sample_mod, table, write_files
+from tests.comparison import assert_rows, plan_of
 from tests.stores import contents, new_store
 
 LOST_FILE = (1, 2, "MOD1_015-7", "/old/share/mod.xlsx")
@@ -84,6 +87,25 @@ def test_ordinary_names_load_in_order_of_arrival_and_come_back_after_compaction(
     assert {row.file_id: (tmp_path / "back" / row.name).read_bytes() for row in restored} == sent
 
 
+def test_restoring_never_takes_the_bytes_through_a_shuffle(spark, tmp_path, large_input_plans, written):
+    archived = [(n, 2, None, None, "a.xlsx", f"place {n}", None, bytes([n]) * n) for n in range(40)]
+    registered = [(n, 2, None, f"place {n % 30}") for n in range(35)]
+    tables = {"archived_workbooks": archived, "stored_files": registered}
+    store = Store.create(spark, tmp_path / "a 100% store", **{name: table(spark, name, tables[name]) for name in tables})
+    written.clear()
+    restore_workbooks(spark, store, tmp_path / "all")
+    assert "Exchange" in plan_of(*written) and "content" not in plan_of(*written)
+    files = {file.name: file.read_bytes() for file in (tmp_path / "all").iterdir()}
+    assert files == {f"{n}.xlsx": archived[n % 30][-1] for n in range(35)}
+    assert_rows(restore_workbooks(spark, store, tmp_path / "one", file_ids=[33]).select("name", "n_bytes"), [("33.xlsx", 3)])
+
+
+def test_values_are_fetched_by_their_row_number(tmp_path):
+    pq.write_table(pa.table({"n": range(200)}), tmp_path / "numbers", row_group_size=50)
+    rows = [0, 0, 15, 16, 49, 150, 199]
+    assert list(parquet_values(FileClient(), f"file:{tmp_path}/numbers", "n", rows)) == rows
+
+
 def test_a_file_that_changes_during_its_load_is_not_archived_under_the_old_checksum(spark, tmp_path):
     store = new_store(spark, tmp_path / "store")
     uploads = Uploads.from_folder(spark, write_files(tmp_path / "inbox", {"a.xlsx": sample_mod()}))

@@ -3,13 +3,14 @@ from datetime import date
 import pytest
 
 from sheetledger.audits.integrity import store_integrity
-from sheetledger.plans.mod_load import load_mods
+from sheetledger.layout import MOD_LAYOUT
+from sheetledger.plans.mod_load import PricedMods, load_mods
 from sheetledger.plans.reconcile import table_growth
 from sheetledger.plans.recovery import CORRECTIONS, recover_costs, recovery_report
 from sheetledger.schemas import ITEM_KEY
 from sheetledger.sources.store import GENERATED_IDS
 from tests.builders import LABOR, TRAVEL, cell_rows, cells, sample_mod, table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.stores import Crash, CrashingStore, contents, new_store
 
 SAMPLE_OUTCOME = (1, "loaded", "MOD2_015-7", 8, 6, 2952.25, 440.0, 1, 1)
@@ -89,6 +90,27 @@ def test_a_mod_edited_after_its_load_is_judged_anew(spark, loaded, hours, status
     assert_rows(store.read_added("quarantine").select("workbook_id", "reason"), [(1, status)])
 
 
+def test_the_digest_notices_any_edit_without_a_shuffle_of_its_own(spark, loaded, written):
+    edits = [
+        {"setup": {"C3": "Period 10/01/19 to 09/30/21"}},
+        {"setup": {"C7": "Renamed"}},
+        {"labor": {"F8": "p7"}},
+        {"labor": {"C11": None, "D11": "Sampling"}},
+        {"labor": {"C11": "Sampling", "D11": None}},
+        # The same cost from other hours.
+        {"labor": {"F11": 13.22, "G11": 0}},
+        {"travel": {"U23": 850.26}},
+        {"expenses": {"D20": "Copying"}},
+        {},
+    ]
+    digests = []
+    for edit in edits:
+        mods = PricedMods.of(cells(spark, {1: sample_mod(**edit)}), loaded, MOD_LAYOUT, None)
+        digests.append(mods.with_digests(mods.checked).first().digest)
+    assert len(set(digests)) == len(edits) and digests[-1] == loaded.read("loaded_mods").first().digest
+    assert "(distinct " not in plan_of(*written[-4:], mods.with_digests(mods.checked))
+
+
 def test_a_later_mod_adds_items_but_keeps_the_first_task_and_subtasks(spark, loaded):
     store = loaded.fork()
     later = sample_mod("Task Order 7 Mod 3: Renamed", setup={"C7": "Renamed", "B9": 9, "C9": "Extras"})

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.sources.filesystem import SharedPath
 from sheetledger.sources.store import ConcurrentLoadError
-from sheetledger.streaming.batch_table import KeyedTable
+from sheetledger.streaming.batch_table import BatchTable
 from sheetledger.streaming.cost_lines import CostLines
 from sheetledger.streaming.daily_uploads import DailyUploads
 from sheetledger.streaming.inbox import ModInbox, RateInbox
@@ -67,6 +67,17 @@ def test_latest_rates(spark, tmp_path, deliver):
     assert_rows(job.table.read(), [rate(2, "b", 2021), rate(4, "a", 2068), rate(5, "b", 2021)])
 
 
+def test_a_batch_of_rates_writes_only_what_it_changes(spark, tmp_path, deliver):
+    def rate(staff_id: int, year: int) -> tuple:
+        return staff_id, f"p{staff_id % 2000}", "Lead", 80.5, 1, date(year, 1, 1), None
+
+    run(LatestRates(spark, tmp_path, n_partitions=2), deliver("staff_rates", [rate(n, 2020) for n in range(2000)]))
+    later = [rate(n, 2021 if n % 2 else 2019) for n in range(2000, 2100)]
+    job = run(LatestRates(spark, tmp_path, n_partitions=7), deliver("staff_rates", later))
+    assert_rows(job.table.changes(batch_id=1), later[1::2])
+    assert_rows(job.table.read().groupBy("effective_date").count(), [(date(2020, 1, 1), 1950), (date(2021, 1, 1), 50)])
+
+
 def test_project_totals_hide_costs_until_their_event_is_there(spark, tmp_path, deliver):
     def arrivals(costs: list[tuple], events: list[tuple]) -> tuple:
         return (
@@ -81,7 +92,7 @@ def test_project_totals_hide_costs_until_their_event_is_there(spark, tmp_path, d
     run_and_crash(ProjectTotals(spark, tmp_path), *arrivals([(2, 300)], [(2, date(2020, 1, 1)), (3, date(2024, 1, 1))]))
     job = run(ProjectTotals(spark, tmp_path), *arrivals([(1, -0.5)], []))
     assert_rows(job.totals.read(), [("015", "work", 5, 340.5, date(2020, 1, 1))])
-    assert_rows(job.waiting.read(), [(9, "work", 1, 7)])
+    assert_rows(job.waiting(), [(9, "work", 1, 7)])
 
 
 def test_a_cost_line_is_written_once_when_its_last_cell_arrives(spark, tmp_path, deliver):
@@ -199,30 +210,31 @@ def test_an_inbox_tries_again_when_another_job_got_to_the_store_first(spark, tmp
     inbox = write_files(tmp_path / "inbox", {"1__a.xlsx": sample_mod()})
     job = Overtaken(spark, tmp_path, inbox, new_store(spark, tmp_path / "store"))
     query = job.start(every="1 second")
-    # An inbox's beat never runs out, so wait for its first batch and not for all that is available.
-    for _ in range(120):
-        if query.lastProgress or query.awaitTermination(1):
-            break
+    query.processAllAvailable()
     query.stop()
     assert_rows(job.outcomes.read().drop("path"), [(1, "readable")])
 
 
 def test_every_file_gets_an_outcome_whatever_its_name(spark, tmp_path):
-    names = ["1__a+b 100%.xlsx", "2__é+ %20.xlsx", "_final.xlsx", ".draft.xlsx", "Mod 2: final.xlsx"]
+    names = ["1__a+b 100%.xlsx", "2__é+ %20.xlsx", "_final.xlsx", ".draft.xlsx", "Mod 2: final.xlsx", "a.part"]
     inbox = write_files(tmp_path / "in box", dict.fromkeys(names, sample_mod()))
     outcomes = run(Receipts(spark, tmp_path, inbox, new_store(spark, tmp_path / "store"))).outcomes.read()
     assert_rows([(Path(row.path).name, row.status) for row in outcomes.collect()], [(n, "readable") for n in names])
 
 
-def test_a_keyed_table_ignores_replays_and_stays_small_over_many_batches(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").sum("n").toDF("key", "n")
-
-    totals = KeyedTable(SharedPath(spark, tmp_path), "key int, n bigint", ["key"], n_buckets=4)
-    for batch_id in sorted([*range(50), 1, 49]):
-        totals.upsert(batch_id, spark.sql(f"SELECT {batch_id % 5} AS key, 1 AS n"), add_up)
-    assert len(list(tmp_path.glob("batch=49/bucket=*"))) == 1 and len(list(tmp_path.iterdir())) <= 4 + 1
-    restarted = KeyedTable(SharedPath(spark, tmp_path), "key int, n bigint", ["key"], n_buckets=7)
-    assert_rows(restarted.read(before=49), [(0, 10), (1, 10), (2, 10), (3, 10), (4, 9)])
-    restarted.upsert(50, table(spark, "key int, n bigint", [(key, 1) for key in range(5)]), add_up)
-    assert_rows(restarted.read(), [(key, 11) for key in range(5)])
+def test_a_file_arrives_again_only_if_it_is_overwritten(spark, tmp_path):
+    inbox = Path(write_files(tmp_path / "inbox", {f"{n}__a.xlsx": b"" for n in range(1, 9)}))
+    job = run(Receipts(spark, tmp_path, inbox, new_store(spark, tmp_path / "store")))
+    (inbox / "1__a.xlsx").chmod(0o600)
+    write_files(inbox, {"2__a.xlsx": sample_mod(), os.fsdecode(b"9__\xe9.xlsx"): sample_mod()})
+    assert_rows(run(job).outcomes.changes(batch_id=1).drop("path"), [(2, "readable"), (9, "readable")])
+    assert "arrived_ns" in (tmp_path / "progress/offsets/1").read_text()
+
+
+def test_a_table_ignores_replays_but_takes_the_further_rows_of_one(spark, tmp_path):
+    schema = "key int, n bigint"
+    totals = BatchTable(SharedPath(spark, tmp_path), schema, merge=lambda rows: rows.groupBy("key").sum("n"))
+    for batch_id in (0, 1, 1, 2, 2):
+        totals.write(batch_id, table(spark, schema, [(batch_id % 2, 1)]))
+    totals.complete(2, table(spark, schema, [(0, 1), (5, 1)]), key="key")
+    assert_rows(totals.read(), [(0, 2), (1, 1), (5, 1)])

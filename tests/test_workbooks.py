@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from sheetledger.functions.cells import BLANK_TEXTS
 from sheetledger.sources import xlsx
+from sheetledger.sources.inbox import UNFINISHED
 from sheetledger.sources.workbooks import Uploads, decode_workbooks, scan_workbooks
 from tests.awkward_tables import awkward_workbooks
 from tests.builders import cell_rows, sample_mod, table, write_files, xlsx_bytes, xlsx_package
@@ -70,11 +71,13 @@ def test_each_unreadable_file_gives_one_row(spark, tmp_path):
         "6__lost string.xlsx": xlsx_package({"Bad": '<row r="1"><c r="A1" t="s"><v>4</v></c></row>'}),
         "7__good.xlsx": xlsx_package({"Good": good_row}),
     }
-    ignored = {"8__uploading.xlsx.part": b"x", ".7__good.xlsx.crc": b""}
-    scan = scan_workbooks(spark, write_files(tmp_path / "inbox", files | ignored), tmp_path / "cells")
+    unfinished = {"8__uploading.xlsx.part": b"x", ".7__good.xlsx.crc": b""}
+    inbox = write_files(tmp_path / "inbox", files | unfinished)
     unreadable = [(n, None, None, None, None, "unreadable_file") for n in range(1, 7)]
+    scan = scan_workbooks(spark, inbox, tmp_path / "cells", ignore=UNFINISHED)
     assert_rows(scan, [*unreadable, (7, "Good", 1, 1, "7", "ok")])
-    assert_rows(scan_workbooks(spark, tmp_path / "inbox", tmp_path / "fewer", sheets=["Rates"]), unreadable)
+    assert_rows(scan_workbooks(spark, inbox, tmp_path / "fewer", sheets=["Rates"], ignore=UNFINISHED), unreadable)
+    assert scan_workbooks(spark, inbox, tmp_path / "all").count() == len(files | unfinished)
 
 
 def test_a_workbook_larger_than_a_batch_is_still_all_or_nothing(spark):
