@@ -10,8 +10,9 @@ from sheetledger.catalog import catalog
 from sheetledger.plans.archive import archive_uploads, restore_workbooks
 from sheetledger.plans.clean_copy import write_clean_copy
 from sheetledger.plans.database_transfer import export_to_database, import_from_database
-from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files, load_with_receipts
+from sheetledger.plans.inbox import load_inbox, load_mod_files, load_rate_files, load_with_receipts, load_workbooks
 from sheetledger.plans.recovery import CORRECTIONS, recover_costs, recovery_report
+from sheetledger.plans.replacement import replace_files
 from sheetledger.reports.exports import REPORTS
 from sheetledger.schemas import TABLES
 from sheetledger.session import start_session
@@ -22,7 +23,10 @@ from sheetledger.sources.workbooks import Uploads, scan_workbooks
 from sheetledger.streaming.inbox import ModInbox, RateInbox
 
 ARGUMENT_HELP = {
-    "inbox": "folder of .xlsx and .xlsm files",
+    "inbox": "folder of .xlsx and .xlsm files, or one such file",
+    "files": "workbook files, in the order in which to load them",
+    "ignore": r"regular expression for the file names to leave out, such as '.*\.part'",
+    "buckets": "number of buckets for the tables that loads look up by key; by default as before",
     "store": "folder of the budget store",
     "new_store": "empty folder for the new store",
     "url": "JDBC URL of the database",
@@ -52,9 +56,9 @@ def masters(spark: SparkSession, store: str, companies: str, classes: str) -> No
     Store(spark, store).replace_master_lists(**_master_lists(spark, companies, classes))
 
 
-def load(spark: SparkSession, inbox: str, store: str, reports: str) -> None:
+def load(spark: SparkSession, inbox: str, store: str, reports: str, ignore: str | None = None) -> None:
     """Load a mixed folder of rate sheets and modifications, and export both reports."""
-    result = load_inbox(spark, inbox, store, reports)
+    result = load_inbox(spark, inbox, store, reports, ignore=ignore)
     _print_outcomes("rate sheets", result.rate_outcomes)
     _print_outcomes("modifications and other files", result.mod_outcomes)
     print(result.rate_sheet_path, result.company_list_path, sep="\n")
@@ -70,6 +74,16 @@ def load_rates(spark: SparkSession, inbox: str, store: str) -> None:
     _print_outcomes("files", load_rate_files(spark, inbox, store))
 
 
+def load_files(spark: SparkSession, store: str, files: list[str]) -> None:
+    """Load the named workbooks as if one after another."""
+    _print_outcomes("workbooks", load_workbooks(spark, files, store))
+
+
+def replace(spark: SparkSession, inbox: str, store: str) -> None:
+    """Replace stored modifications and rate sheets with corrected workbooks."""
+    _print_outcomes("corrections", replace_files(spark, inbox, store).withColumnRenamed("kind", "status"))
+
+
 def receive(spark: SparkSession, inbox: str, store: str, receipts: str) -> None:
     """Load a mixed folder in the order of arrival, and write each upload's outcome and new ids."""
     outcomes = load_with_receipts(spark, inbox, store)
@@ -77,16 +91,24 @@ def receive(spark: SparkSession, inbox: str, store: str, receipts: str) -> None:
     print(export_csv(outcomes, receipts, outcomes.columns))
 
 
-def watch_mods(spark: SparkSession, inbox: str, store: str, state: str, every: str | None = None) -> None:
+def watch_mods(
+    spark: SparkSession, inbox: str, store: str, state: str, every: str | None = None, ignore: str | None = None
+) -> None:
     """Load the modifications that have landed in a folder since the last time."""
-    ModInbox(spark, state, inbox, store).start(every).awaitTermination()
+    ModInbox(spark, state, inbox, store).start(every, ignore).awaitTermination()
 
 
 def watch_rates(
-    spark: SparkSession, inbox: str, store: str, state: str, reports: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    store: str,
+    state: str,
+    reports: str,
+    every: str | None = None,
+    ignore: str | None = None,
 ) -> None:
     """Load the rate sheets that have landed in a folder since the last time, and export the rate report."""
-    RateInbox(spark, state, inbox, store, reports).start(every).awaitTermination()
+    RateInbox(spark, state, inbox, store, reports).start(every, ignore).awaitTermination()
 
 
 def export(spark: SparkSession, store: str, reports: str) -> None:
@@ -121,9 +143,9 @@ def deduplicate(spark: SparkSession, store: str, new_store: str) -> None:
     _print_outcomes("rows", write_clean_copy(spark, store, new_store).withColumnRenamed("action", "status"))
 
 
-def compact(spark: SparkSession, store: str, new_store: str) -> None:
-    """Rewrite a store with few, evenly sized files."""
-    Store(spark, store).compact_into(new_store)
+def compact(spark: SparkSession, store: str, new_store: str, buckets: str | None = None) -> None:
+    """Rewrite a store without its removed rows, in few, evenly sized files that are laid out by key."""
+    Store(spark, store).compact_into(new_store, int(buckets) if buckets else None)
 
 
 def import_database(spark: SparkSession, url: str, new_store: str) -> None:
@@ -160,6 +182,8 @@ COMMANDS = (
     load,
     load_mods,
     load_rates,
+    load_files,
+    replace,
     receive,
     watch_mods,
     watch_rates,
@@ -201,7 +225,8 @@ def _parser() -> argparse.ArgumentParser:
                 subparser.add_argument(name, choices=catalog(), metavar=name, help=ARGUMENT_HELP[name])
             elif name != "spark":
                 flag = name if parameter.default is parameter.empty else f"--{name}"
-                subparser.add_argument(flag, help=ARGUMENT_HELP[name])
+                count = "+" if parameter.annotation == list[str] else None
+                subparser.add_argument(flag, nargs=count, help=ARGUMENT_HELP[name])
     return parser
 
 

@@ -14,6 +14,7 @@ from sheetledger.plans.clean_copy import write_clean_copy
 from sheetledger.plans.mod_load import load_mods
 from sheetledger.plans.rate_load import load_rate_sheets
 from sheetledger.plans.recovery import recover_costs, recovery_report
+from sheetledger.plans.replacement import replace_workbooks
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.schemas import ITEM_KEY, MOD_KEY
 from sheetledger.sources.scratch import ScratchFolder
@@ -100,6 +101,11 @@ def replay_rejected_costs(spark: SparkSession, folder: str) -> DataFrame:
     return recovery_report(store)
 
 
+def replace_resent_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace stored mods and rate sheets with their waiting corrections, and report what each removed and added."""
+    return replace_workbooks(read_cells(spark, folder), Store(spark, folder).fork().path)
+
+
 def deduplicate_store(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that a copy of the store without double entries merges or moves to another parent."""
     return write_clean_copy(spark, folder, ScratchFolder(spark, "store"))
