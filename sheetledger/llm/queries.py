@@ -1,4 +1,4 @@
-"""Each operator with its production settings, over a folder's tables ``documents``, ``labels`` and ``benchmark``."""
+"""Operators with their production settings, over a folder's ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
 import os
 from pathlib import Path
@@ -18,10 +18,12 @@ from sheetledger.llm.simhash import near_duplicates
 from sheetledger.llm.tables import whole_text
 from sheetledger.llm.tokenization import token_pieces
 from sheetledger.llm.toxicity import fit_toxicity, score_toxicity
+from sheetledger.llm.url_filter import ALLOW, BLOCK, RuleList, judge_urls, unwanted_domains
 
 DECISION_THRESHOLD = 0.3
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 2
 TOKENIZER_FILE, SEQUENCE_LENGTH, END_ID = "word_bpe_49k.json", 2048, 0
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,6 +116,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(read_table(spark, folder, "documents"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed: by ``URL_RULES``, or else by a list of the crawl's own unwanted domains."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    rules = RuleList.build(spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string"))
+    judged = judge_urls(pages, rules, RuleList.build(unwanted_domains(pages)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def _fold(remainder: int, of: int) -> Column:
     """``held_out``, by a checksum of the id. It is null for a null id, which is never learned from either."""
     return (F.crc32(F.col("doc_id").cast("string")) % of == remainder).alias("held_out")
