@@ -19,10 +19,9 @@ from sheetledger.operators.ordered import scan_in_order
 from sheetledger.schemas import TABLES, empty_table
 from sheetledger.sources.buckets import clustering_of
 from sheetledger.sources.files import with_contents
-from sheetledger.sources.store import Store
+from sheetledger.sources.store import Load, Store
 
 LOADED = "loaded"
-ADDS_ROWS = f"status = '{LOADED}' AND NOT is_repeat"
 UPLOAD_KEY = ["workbook_id", "digest"]
 
 
@@ -39,7 +38,7 @@ def file_digests(files: DataFrame) -> DataFrame:
 
 def mark_repeats(workbooks: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``is_repeat``: whether ``log`` has a workbook with the same id and digest."""
-    marked = workbooks.join(log.selectExpr(*UPLOAD_KEY, "true AS is_repeat"), UPLOAD_KEY, "left")
+    marked = workbooks.join(log.selectExpr(*UPLOAD_KEY, "true AS is_repeat").distinct(), UPLOAD_KEY, "left")
     return marked.fillna(False, "is_repeat")
 
 
@@ -54,6 +53,11 @@ def reserve_ids(workbooks: DataFrame, first_free_id: int) -> DataFrame:
     return numbered.selectExpr(*workbooks.columns, first_id).drop("turn")
 
 
+def log_reserved_ids(accepted: DataFrame, load: Load) -> None:
+    """Tell ``load`` where the ids of ``reserve_ids`` end, which saves it from searching all that it has staged."""
+    load.next_id = accepted.selectExpr("max(first_id + n_ids)").first()[0] or load.first_free_id()
+
+
 def locate_in_archive(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Complete ``entries`` (``workbook_id``, ``file_type_id``, ``stored_file_name``) to rows of the archive's register.
 

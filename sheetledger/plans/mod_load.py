@@ -4,7 +4,9 @@ A load only appends. Every mod adds its own event, items, deliverables and costs
 if absent, so their first version stays.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from sheetledger.extract.mods import LINE_KEY
 from sheetledger.extract.validation import BLOCK_SIZE, ExtractedMods
 from sheetledger.functions.amounts import stable_sum
 from sheetledger.layout import MOD_LAYOUT, ModLayout
-from sheetledger.operators.joins import first_per_key, lookup
+from sheetledger.operators.joins import first_per_key, last_per_key, lookup
 from sheetledger.plans import intake
-from sheetledger.plans.intake import ADDS_ROWS, LOADED
+from sheetledger.plans.intake import LOADED
 from sheetledger.schemas import MOD_FILE, MOD_KEY, TABLES, TASK_KEY, empty_table
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
@@ -57,55 +59,64 @@ def load_mods(
     store = Store.open(cells.sparkSession, store)
     with scratch_scope() as scope:
         load = store.begin_load()
-        mods, _ = concurrently(store.spark, lambda: PricedMods.of(cells, store, layout, files), load.first_free_id)
-        staged = stage_mods(load, mods, strays, replay, one_by_one)
-        outcomes, _ = concurrently(store.spark, lambda: materialize(staged), load.next_id)
+        mods, _ = concurrently(store.spark, lambda: SentMods.of(cells, store, layout, files), load.first_free_id)
+        outcomes = materialize(stage_mods(load, mods, strays, replay, one_by_one))
         load.commit()
         return scope.keep(outcomes)
 
 
 @dataclass(frozen=True)
-class PricedMods:
-    """Mods as they were sent: ``checked``, with the ``subtasks`` they declare and the items and costs in ``lines``."""
+class SentMods:
+    """Mods as they were sent: ``checked``, with the ``subtasks`` they declare and their items and costs.
+
+    These ``lines`` are priced when they are first asked for, so that a load can judge the mods in the meantime.
+    """
 
     checked: DataFrame
     subtasks: DataFrame
-    lines: DataFrame
+    lines: Callable[[], DataFrame]
     files: DataFrame | None
 
     @classmethod
-    def of(cls, cells: DataFrame, store: Store, layout: ModLayout, files: DataFrame | None) -> "PricedMods":
+    def of(cls, cells: DataFrame, store: Store, layout: ModLayout, files: DataFrame | None) -> "SentMods":
         mods = ExtractedMods.from_cells(cells, layout)
-        checked, lines = concurrently(
-            store.spark,
-            lambda: materialize(intake.with_turns(mods.checked(), files)),
-            lambda: materialize(_priced_lines(mods, store.read("companies"))),
-        )
-        return cls(checked, mods.subtasks, lines, files)
+        lines = cache(lambda: materialize(_priced_lines(mods, store.read("companies"))))
+        return cls(materialize(intake.with_turns(mods.checked(), files)), mods.subtasks, lines, files)
 
     def with_digests(self, checked: DataFrame) -> DataFrame:
         if self.files is not None:
             return checked.join(intake.file_digests(self.files), "workbook_id")
-        hours = self.lines.groupBy("workbook_id").agg(F.expr("bit_xor(hours_hash) AS hours_hash"))
+        hours = self.lines().groupBy("workbook_id").agg(F.expr("bit_xor(hours_hash) AS hours_hash"))
         digest = F.expr("hex(xxhash64(records_hash, hours_hash))")
         return checked.join(hours, "workbook_id", "left").withColumn("digest", digest).drop("hours_hash")
 
-    def only(self, workbooks: DataFrame) -> "PricedMods":
+    def only(self, workbooks: DataFrame) -> "SentMods":
         return replace(self, checked=self.checked.join(workbooks, "workbook_id", "semi"))
 
 
 def stage_mods(
-    load: Load, mods: PricedMods, strays: DataFrame | None = None, replay: bool = False, one_by_one: bool = False
+    load: Load, mods: SentMods, strays: DataFrame | None = None, replay: bool = False, one_by_one: bool = False
 ) -> DataFrame:
     """Stage all that ``load_mods`` adds. The outcomes that are returned must be read before the load commits."""
     store = load.store
-    batch = _Batch.admit(mods, load)
-    load.stage(mod_lines=_place_lines(mods.lines, batch, one_by_one), **batch.registers(mods.files, store))
+    batch, priced, log = concurrently(
+        store.spark,
+        lambda: _Batch.admit(mods, load),
+        mods.lines,
+        lambda: load.read("loaded_mods", near=mods.checked.select("workbook_id")),
+    )
+    verdicts, *_ = concurrently(
+        store.spark,
+        lambda: materialize(intake.mark_repeats(mods.with_digests(batch.judged), log)),
+        lambda: load.stage(mod_lines=_place_lines(priced, batch, one_by_one), **batch.registers(mods.files, store)),
+        lambda: intake.log_reserved_ids(batch.accepted, load),
+    )
     lines = load.read_staged("mod_lines")
-    refused = intake.quarantine_rows(batch.verdicts, _refused_lines(lines), MOD_FILE, store, mods.files, strays)
-    load.stage(quarantine=refused, **_budget_tables(batch.accepted, lines))
-    log = batch.earlier_loads.union(load.read_staged("loaded_mods")).drop("file_name")
-    return intake.outcomes(batch.verdicts, strays, log, FIGURES, replay).selectExpr(
+    refused = intake.quarantine_rows(verdicts, _refused_lines(lines), MOD_FILE, store, mods.files, strays)
+    load.stage(quarantine=refused, **_budget_tables(verdicts.where(f"status = '{LOADED}'"), lines))
+    # A mod whose event was deleted by hand loads again, and is then in the log twice.
+    log = last_per_key(log.union(load.read_staged("loaded_mods")), intake.UPLOAD_KEY, ["event_id"]).drop("file_name")
+    return intake.outcomes(verdicts, strays, log, FIGURES, replay).selectExpr(
         "workbook_id", "status", "stored_file_name AS file_name", *FIGURES, "file_id", "event_id"
     )
 
@@ -114,11 +125,11 @@ def register_mods(cells: DataFrame, store: Store, layout: ModLayout = MOD_LAYOUT
     """A fork of ``store`` with only the files, events, tasks and subtasks of ``load_mods``. No hours are priced."""
     fork = store.fork()
     with scratch_scope():
-        load, mods = fork.begin_load(), ExtractedMods.from_cells(cells, layout)
-        no_lines = empty_table(fork.spark, f"{TABLES['mod_lines']}, hours_hash bigint")
-        checked = materialize(intake.with_turns(mods.checked(), None))
-        batch = _Batch.admit(PricedMods(checked, mods.subtasks, no_lines, None), load)
-        load.stage(loaded_mods=_tally(batch.accepted, no_lines), **batch.registers(None, fork))
+        load = fork.begin_load()
+        batch = _Batch.admit(SentMods.of(cells, fork, layout, None), load)
+        no_lines = empty_table(fork.spark, TABLES["mod_lines"])
+        unpriced = _tally(batch.accepted.withColumn("digest", F.lit(None)), no_lines)
+        load.stage(loaded_mods=unpriced, **batch.registers(None, fork))
         load.commit()
     return fork
 
@@ -146,29 +157,26 @@ def judge_mods(checked: DataFrame, events: DataFrame, turn: str = "workbook_id")
 class _Batch:
     """Mods that are judged and have their place in the task hierarchy. The store is read only near their keys."""
 
-    verdicts: DataFrame
+    judged: DataFrame
     accepted: DataFrame
     subtasks: DataFrame
-    earlier_loads: DataFrame
 
     @classmethod
-    def admit(cls, mods: PricedMods, load: Load) -> "_Batch":
+    def admit(cls, mods: SentMods, load: Load) -> "_Batch":
         sound = mods.checked.where("status = 'ok'")
-        events, tasks, log = concurrently(
+        events, tasks = concurrently(
             load.store.spark,
             lambda: load.read("budget_events", near=sound.select(*MOD_KEY)),
             lambda: load.read("project_tasks", near=sound.selectExpr("proj_no AS project_no", "task_no")),
-            lambda: load.read("loaded_mods", near=mods.checked.select("workbook_id")),
         )
         sized = mods.checked.selectExpr(
             "*", f"{N_ITEM_PLACES} + {_grid_place('last_col', 'col_blocks')} AS ids_per_row"
         ).selectExpr("*", f"({_grid_place('last_row', 'row_blocks')} + 1) * ids_per_row AS n_ids")
-        numbered = intake.reserve_ids(judge_mods(sized, events, "turn"), load.first_free_id())
-        verdicts = materialize(intake.mark_repeats(mods.with_digests(numbered), log))
-        accepted = materialize(_with_task_ids(verdicts.where(ADDS_ROWS), tasks))
+        judged = materialize(intake.reserve_ids(judge_mods(sized, events, "turn"), load.first_free_id()))
+        accepted = materialize(_with_task_ids(judged.where(f"status = '{LOADED}'"), tasks))
         stored_tasks = accepted.where(f"task_id < {load.first_free_id()}L").select("task_id")
         stored_subtasks = load.read("project_subtasks", near=stored_tasks)
-        return cls(verdicts, accepted, materialize(_merge_subtasks(mods.subtasks, accepted, stored_subtasks)), log)
+        return cls(judged, accepted, materialize(_merge_subtasks(mods.subtasks, accepted, stored_subtasks)))
 
     def registers(self, files: DataFrame | None, store: Store) -> dict[str, DataFrame]:
         """The rows to add that need no prices, by table. Staging picks each table's columns from them by name."""

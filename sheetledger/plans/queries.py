@@ -4,6 +4,8 @@ Each query runs the real load into a fork of the folder's store, which stays unt
 from what the load wrote. New rows are named by workbook and sheet row rather than by their ids.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.audits.spelling import company_mentions, company_name_suggestions
@@ -14,9 +16,9 @@ from sheetledger.plans.clean_copy import write_clean_copy
 from sheetledger.plans.mod_load import load_mods
 from sheetledger.plans.rate_load import load_rate_sheets
 from sheetledger.plans.recovery import recover_costs, recovery_report
-from sheetledger.plans.replacement import replace_workbooks
+from sheetledger.plans.replacement import find_stored_versions, replace_workbooks
 from sheetledger.reports.exports import RATE_SHEET
-from sheetledger.schemas import ITEM_KEY, MOD_KEY
+from sheetledger.schemas import HISTORIES, ITEM_KEY, MOD_KEY
 from sheetledger.sources.scratch import ScratchFolder
 from sheetledger.sources.store import Store, read_cells
 
@@ -101,11 +103,28 @@ def replay_rejected_costs(spark: SparkSession, folder: str) -> DataFrame:
     return recovery_report(store)
 
 
+def stored_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each waiting workbook that repeats a stored mod or rate sheet, the files that this was loaded from."""
+    return find_stored_versions(read_cells(spark, folder), Store(spark, folder))
+
+
 def replace_resent_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Replace stored mods and rate sheets with their waiting corrections, and report what each removed and added."""
     return replace_workbooks(read_cells(spark, folder), Store(spark, folder).fork().path)
 
 
+def replacement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that the waiting corrections take out of the store, with the workbook that replaced it."""
+    store, removed = Store(spark, folder).fork(), []
+    replace_workbooks(read_cells(spark, folder), store)
+    for table, history in HISTORIES.items():
+        rows = store.read_added(history.table)
+        item_type = "item_type" if "item_type" in rows.columns else "NULL"
+        row_id = f"{history.key[-1]} AS row_id"
+        removed.append(rows.selectExpr(f"'{table}' AS table_name", item_type, row_id, "replaced_by"))
+    return reduce(DataFrame.union, removed)
+
+
 def deduplicate_store(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that a copy of the store without double entries merges or moves to another parent."""
     return write_clean_copy(spark, folder, ScratchFolder(spark, "store"))

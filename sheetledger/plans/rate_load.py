@@ -12,7 +12,7 @@ from sheetledger.functions.text import file_stem
 from sheetledger.layout import RATE_LAYOUT, RateLayout
 from sheetledger.operators.joins import lookup
 from sheetledger.plans import intake
-from sheetledger.plans.intake import ADDS_ROWS, LOADED
+from sheetledger.plans.intake import LOADED
 from sheetledger.schemas import RATE_SHEET_FILE
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
@@ -43,8 +43,7 @@ def load_rate_sheets(
     with scratch_scope() as scope:
         load = store.begin_load()
         sheets, _ = concurrently(store.spark, lambda: RateSheets.of(cells, store, layout, files), load.first_free_id)
-        staged = stage_rate_sheets(load, sheets, strays, replay)
-        outcomes, _ = concurrently(store.spark, lambda: materialize(staged), load.next_id)
+        outcomes = stage_rate_sheets(load, sheets, strays, replay)
         load.commit()
         return scope.keep(outcomes)
 
@@ -86,22 +85,28 @@ def stage_rate_sheets(
     numbered = intake.reserve_ids(_judge_sheets(checked, history), load.first_free_id())
     verdicts = materialize(intake.mark_repeats(numbered, log))
 
-    accepted = verdicts.where(ADDS_ROWS).withColumn("file_id", F.col("first_id"))
+    accepted = verdicts.where(f"status = '{LOADED}' AND NOT is_repeat").withColumn("file_id", F.col("first_id"))
     stamped = lookup(sheets.lines, accepted.select("workbook_id", "company", *SHEET_KEY, "file_id"), "workbook_id")
     refused = stamped.where("rate IS NULL").selectExpr(
         "workbook_id", "row_no", "company", "name", "'bad_amount' AS reason"
     )
-    load.stage(
-        **intake.file_tables(accepted, RATE_SHEET_FILE, sheets.files, store),
-        staff_rates=stamped.where("rate IS NOT NULL").selectExpr(
-            "*", "file_id + row_no AS staff_id", "effect_date AS effective_date"
-        ),
-        quarantine=intake.quarantine_rows(verdicts, refused, RATE_SHEET_FILE, store, sheets.files, strays),
-        loaded_rate_sheets=accepted,
-    )
-    log = log.union(accepted.select(*log.columns)).drop(*SHEET_KEY, "file_name")
-    outcomes = intake.outcomes(verdicts.drop(*FIGURES), strays, log, FIGURES, replay)
-    return outcomes.select("workbook_id", "status", *SHEET_KEY, "file_name", *FIGURES, "file_id")
+
+    def stage() -> None:
+        load.stage(
+            **intake.file_tables(accepted, RATE_SHEET_FILE, sheets.files, store),
+            staff_rates=stamped.where("rate IS NOT NULL").selectExpr(
+                "*", "file_id + row_no AS staff_id", "effect_date AS effective_date"
+            ),
+            quarantine=intake.quarantine_rows(verdicts, refused, RATE_SHEET_FILE, store, sheets.files, strays),
+            loaded_rate_sheets=accepted,
+        )
+
+    def report() -> DataFrame:
+        whole_log = log.union(accepted.select(*log.columns)).drop(*SHEET_KEY, "file_name")
+        outcomes = intake.outcomes(verdicts.drop(*FIGURES), strays, whole_log, FIGURES, replay)
+        return materialize(outcomes.select("workbook_id", "status", *SHEET_KEY, "file_name", *FIGURES, "file_id"))
+
+    return concurrently(store.spark, report, stage, lambda: intake.log_reserved_ids(accepted, load))[0]
 
 
 def stored_sheet_keys(sheets: DataFrame, *more: str) -> DataFrame:

@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetledger.extract.mods import mod_headers
+from sheetledger.extract.rates import rate_headers
 from sheetledger.functions.amounts import stable_sum
 from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
 from sheetledger.operators.joins import last_per_key, lookup
 from sheetledger.plans.intake import UPLOAD_KEY, mark_repeats
-from sheetledger.plans.mod_load import PricedMods, stage_mods
+from sheetledger.plans.mod_load import SentMods, stage_mods
 from sheetledger.plans.rate_load import RateSheets, stage_rate_sheets, stored_sheet_keys
 from sheetledger.schemas import ITEM_KEY, MOD_KEY
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
-from sheetledger.sources.scratch import materialize, scratch_scope
+from sheetledger.sources.scratch import materialize, materialize_all, scratch_scope
 from sheetledger.sources.store import Load, Store
 from sheetledger.sources.workbooks import FIRST_UNNUMBERED, Uploads
 
@@ -65,6 +66,30 @@ def replace_files(spark: SparkSession, inbox: Location, store: Store | Location)
         return scope.keep(materialize(report.join(uploads.files.select("workbook_id", "path"), "workbook_id")))
 
 
+def find_stored_versions(
+    cells: DataFrame, store: Store, mod_layout: ModLayout = MOD_LAYOUT, rate_layout: RateLayout = RATE_LAYOUT
+) -> DataFrame:
+    """For each workbook whose subject is stored already, the files it was loaded from, to compare before replacing.
+
+    A row has ``workbook_id``, ``kind``, the stored ``file_id`` with its ``file_name`` and ``path``, and in ``n_rows``
+    that file's events or rates on the subject. Only headers are read, and the store only near their keys.
+    """
+    mods, sheets = materialize_all(
+        mod_headers(cells, mod_layout).select("workbook_id", *MOD_KEY),
+        stored_sheet_keys(rate_headers(cells, store.read("companies"), rate_layout), "workbook_id"),
+    )
+
+    def versions(headers: DataFrame, kind: str, table: str, key: Sequence[str]) -> DataFrame:
+        files = store.lookup(table, headers.select(*key)).groupBy(*key, "file_id").count()
+        return lookup(headers, files, key).selectExpr("workbook_id", f"'{kind}' AS kind", "file_id", "count AS n_rows")
+
+    found = versions(mods, "mod", "budget_events", MOD_KEY).union(
+        versions(sheets, "rate_sheet", "staff_rates", RATE_KEY)
+    )
+    named = lookup(found, store.read("stored_files"), "file_id", "left")
+    return named.select("workbook_id", "kind", "file_id", "file_name", "path", "n_rows")
+
+
 @dataclass(frozen=True)
 class _Corrections:
     """The ``latest`` correction of each subject, and whether it ``is_repeat`` of what the store has loaded."""
@@ -128,7 +153,7 @@ def _replace_mods(cells: DataFrame, store: Store, layout: ModLayout, files: Data
     stored = materialize(store.lookup("budget_events", headers.select(*MOD_KEY)))
     resent = lookup(headers, stored.select(*MOD_KEY).distinct(), MOD_KEY, "semi").select("workbook_id")
     own_cells = materialize(lookup(cells, resent, "workbook_id", "semi"))
-    mods, _ = concurrently(store.spark, lambda: PricedMods.of(own_cells, store, layout, files), load.first_free_id)
+    mods, _ = concurrently(store.spark, lambda: SentMods.of(own_cells, store, layout, files), load.first_free_id)
     sound = mods.with_digests(mods.checked.where("status = 'ok'"))
     corrections = _Corrections.among(sound, "mod", MOD_KEY, load, "loaded_mods", files is not None)
     if corrections.due.isEmpty():

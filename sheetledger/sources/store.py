@@ -37,7 +37,7 @@ from sheetledger.schemas import (
     empty_table,
 )
 from sheetledger.session import concurrently
-from sheetledger.sources.buckets import Selection, clustering_of
+from sheetledger.sources.buckets import CLUSTERINGS, Selection, clustering_of
 from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.scratch import ScratchFolder
 
@@ -114,8 +114,8 @@ class Store:
         Worth doing after many small loads, to lay out tables that other tools wrote, or to change ``n_buckets``.
         """
         self.finish_stopped_load()
-        filled = [table for table in STORE_TABLES | TRAIL_TABLES if self._parts(table)]
-        tables = {table: self.read(table).hint("rebalance") for table in filled}
+        tables = {table: self.read(table) for table in STORE_TABLES | TRAIL_TABLES if self._parts(table)}
+        tables |= {table: rows.hint("rebalance") for table, rows in tables.items() if table not in CLUSTERINGS}
         return Store.create(self.spark, location, n_buckets or self.n_buckets, **tables)
 
     def replace_master_lists(self, companies: DataFrame, company_classes: DataFrame) -> None:
@@ -136,10 +136,14 @@ class Store:
         ``near`` holds keys, as some of the table's columns, that the rows will be joined to. Rows with other keys are
         then left out, as far as that saves reading or shuffling them.
         """
-        rows = self._scan(table, self._parts(table), near)
-        if table in REMOVAL_LOGS and (removals := self._added_parts(REMOVAL_LOGS[table].table)):
-            return _without(rows, table, self._scan(REMOVAL_LOGS[table].table, removals))
-        return rows
+        parts, log = self._parts(table), REMOVAL_LOGS.get(table)
+        selection = self._select(table, near) if parts else None
+        rows = self._scan(table, parts, selection)
+        if not (log and (removals := self._added_parts(log.table))):
+            return rows
+        removed = self._scan(log.table, removals)
+        has_keys = selection is not None and set(near.columns) <= set(removed.columns)
+        return _without(rows, table, removed.where(selection.condition) if has_keys else removed)
 
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
         """Exactly the rows of ``table`` that agree with a row of ``keys`` in all of its columns."""
@@ -148,10 +152,10 @@ class Store:
 
     def read_added(self, table: str, near: DataFrame | None = None) -> DataFrame:
         """Only the rows that loads have added at this location, also those that were removed since."""
-        return self._scan(table, _existing([_Part(self.path / table)]), near)
+        return self._scan(table, _existing([_Part(self.path / table)]), self._select(table, near))
 
     def read_with_places(self, table: str) -> DataFrame:
-        """Every row ever stored in ``table``, with the URI of its ``file``, its ``split`` and its ``row_index`` there."""
+        """Every row in the files of ``table``, with its ``file``'s URI and its ``split`` and ``row_index`` there."""
         if not (parts := self._parts(table)):
             return empty_table(self.spark, f"{TABLES[table]}, file string, split bigint, row_index bigint")
         places = ["_metadata.file_path AS file", "_metadata.file_block_start AS split", "_metadata.row_index"]
@@ -221,17 +225,20 @@ class Store:
         inherited = [_Part(SharedPath(self.spark, origin) / table, last) for origin, last in self._origins if last]
         return _existing([*inherited, _Part(self.path / table)])
 
+    def _select(self, table: str, keys: DataFrame | None) -> Selection | None:
+        if keys is None:
+            return None
+        types = column_types(TABLES[table])
+        typed = conform(keys, ", ".join(f"{column} {types[column]}" for column in keys.columns))
+        return clustering_of(table).select(typed, self.n_buckets)
+
     def _scan(
-        self, table: str, parts: Sequence["_Part"], near: DataFrame | None = None, extras: Sequence[str] = ()
+        self, table: str, parts: Sequence["_Part"], selection: Selection | None = None, extras: Sequence[str] = ()
     ) -> DataFrame:
-        types, selection = column_types(TABLES[table]), None
         if not parts:
             return empty_table(self.spark, TABLES[table])
-        if near is not None:
-            keys = conform(near, ", ".join(f"{column} {types[column]}" for column in near.columns))
-            selection = clustering_of(table).select(keys, self.n_buckets)
         scans = (scan for part in parts for scan in part.scans(TABLES[table], selection))
-        rows = reduce(DataFrame.union, (scan.selectExpr(*types, *extras) for scan in scans))
+        rows = reduce(DataFrame.union, (scan.selectExpr(*column_types(TABLES[table]), *extras) for scan in scans))
         return rows if selection is None else rows.where(selection.condition)
 
 
@@ -262,14 +269,17 @@ class _Part:
 
 
 class Load:
-    """Changes to several tables that enter the store together or not at all."""
+    """Changes to several tables that enter the store together or not at all.
+
+    ``next_id`` is the first id that the load after this one may give out. Unless it is set, the staged rows tell it.
+    """
 
     def __init__(self, store: Store, number: int, last_record: Mapping):
         self.store = store
         self.number = number
+        self.next_id: int | None = None
         self._last_record = last_record
         self._first_free_id: int | None = None
-        self._next_id: int | None = None
         self._staged: set[str] = set()
         self._staging = store.path / "_staging" / uuid.uuid4().hex
 
@@ -278,13 +288,6 @@ class Load:
         self._first_free_id = self._first_free_id or self.store.first_free_id(self._last_record)
         return self._first_free_id
 
-    def next_id(self) -> int:
-        """The first id that the load after this one may give out, going by what is staged so far."""
-        if self._next_id is None:
-            staged = {table: self.read_staged(table) for table in _ID_COLUMNS if table in self._staged}
-            self._next_id = _above_all_ids(staged, self.first_free_id())
-        return self._next_id
-
     def stage(self, **tables: DataFrame) -> None:
         """Write the rows that this load adds to each of ``tables``, not yet visible to readers.
 
@@ -298,7 +301,7 @@ class Load:
             clustering.write(rows, target, self.store.n_buckets, is_dealt="content" in rows.columns)
 
         concurrently(self.store.spark, *(partial(write, table) for table in tables))
-        self._staged, self._next_id = self._staged | set(tables), None
+        self._staged |= set(tables)
 
     def remove(self, **tables: DataFrame) -> None:
         """Stage the removal of stored rows, which move to their table's history with their ``replaced_by``."""
@@ -319,7 +322,10 @@ class Load:
         The record is complete before its folder takes the load's number. No file system renames a folder over one
         that holds a file, so of two loads that try at once, exactly one then finds its own record there.
         """
-        record = {"staging": self._staging.name, "next_id": self.next_id()}
+        if self.next_id is None:
+            staged = {table: self.read_staged(table) for table in _ID_COLUMNS if table in self._staged}
+            self.next_id = _above_all_ids(staged, self.first_free_id())
+        record = {"staging": self._staging.name, "next_id": self.next_id}
         draft, entry = self._staging / f"_{self._staging.name}", self.store.path / "_loads" / str(self.number)
         (draft / "record").create_json(record)
         with suppress(FileExistsError):

@@ -84,7 +84,8 @@ def test_mods_read_and_shuffle_only_their_own_task_and_refusals(spark, large, la
     by_task = dict.fromkeys(["budget_events", "project_tasks", "project_subtasks", "quarantine"], (1, 1))
     assert extent(scans) == by_task | {"loaded_mods": (2, 1)}
     assert_rows(outcomes, [(5, "duplicate_mod", 0), (900, "loaded", 9)])
-    assert store.read_added("project_tasks").isEmpty() and store.read("quarantine").where("workbook_id = 5").count() == 1
+    assert store.read_added("project_tasks").isEmpty()
+    assert store.read("quarantine").where("workbook_id = 5").count() == 1
 
 
 def test_within_a_bucket_other_keys_are_skipped_unread(spark, tmp_path):

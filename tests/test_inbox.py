@@ -90,14 +90,15 @@ def test_ordinary_names_load_in_order_of_arrival_and_come_back_after_compaction(
 def test_restoring_never_takes_the_bytes_through_a_shuffle(spark, tmp_path, large_input_plans, written):
     archived = [(n, 2, None, None, "a.xlsx", f"place {n}", None, bytes([n]) * n) for n in range(40)]
     registered = [(n, 2, None, f"place {n % 30}") for n in range(35)]
-    tables = {"archived_workbooks": archived, "stored_files": registered}
-    store = Store.create(spark, tmp_path / "a 100% store", **{name: table(spark, name, tables[name]) for name in tables})
+    rows = {"archived_workbooks": archived, "stored_files": registered}
+    store = Store.create(spark, tmp_path / "a 100% store", **{name: table(spark, name, rows[name]) for name in rows})
     written.clear()
     restore_workbooks(spark, store, tmp_path / "all")
     assert "Exchange" in plan_of(*written) and "content" not in plan_of(*written)
     files = {file.name: file.read_bytes() for file in (tmp_path / "all").iterdir()}
     assert files == {f"{n}.xlsx": archived[n % 30][-1] for n in range(35)}
-    assert_rows(restore_workbooks(spark, store, tmp_path / "one", file_ids=[33]).select("name", "n_bytes"), [("33.xlsx", 3)])
+    one = restore_workbooks(spark, store, tmp_path / "one", file_ids=[33])
+    assert_rows(one.select("name", "n_bytes"), [("33.xlsx", 3)])
 
 
 def test_values_are_fetched_by_their_row_number(tmp_path):

@@ -4,7 +4,7 @@ import pytest
 
 from sheetledger.audits.integrity import store_integrity
 from sheetledger.layout import MOD_LAYOUT
-from sheetledger.plans.mod_load import PricedMods, load_mods
+from sheetledger.plans.mod_load import SentMods, load_mods
 from sheetledger.plans.reconcile import table_growth
 from sheetledger.plans.recovery import CORRECTIONS, recover_costs, recovery_report
 from sheetledger.schemas import ITEM_KEY
@@ -105,7 +105,7 @@ def test_the_digest_notices_any_edit_without_a_shuffle_of_its_own(spark, loaded,
     ]
     digests = []
     for edit in edits:
-        mods = PricedMods.of(cells(spark, {1: sample_mod(**edit)}), loaded, MOD_LAYOUT, None)
+        mods = SentMods.of(cells(spark, {1: sample_mod(**edit)}), loaded, MOD_LAYOUT, None)
         digests.append(mods.with_digests(mods.checked).first().digest)
     assert len(set(digests)) == len(edits) and digests[-1] == loaded.read("loaded_mods").first().digest
     assert "(distinct " not in plan_of(*written[-4:], mods.with_digests(mods.checked))

@@ -48,7 +48,8 @@ def test_a_list_loads_in_its_order_and_a_rerun_adds_nothing(spark, share, tmp_pa
     store = new_store(spark, tmp_path)
     assert_rows(load(spark, share, LIST, store.path), OUTCOMES)
     after_first_run = contents(store)
-    assert [after_first_run[name].total() for name in ("stored_files", "archived_workbooks", "quarantine")] == [4, 4, 13]
+    sizes = [after_first_run[name].total() for name in ("stored_files", "archived_workbooks", "quarantine")]
+    assert sizes == [4, 4, 13]
     main(["load-files", str(tmp_path), *(str(share / name) for name in LIST)])
     assert contents(store) == after_first_run
 

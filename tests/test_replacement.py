@@ -15,7 +15,7 @@ from tests.stores import Crash, CrashingStore, contents, new_store
 DAY = date(2020, 1, 1)
 # Mod 2 was loaded twice. Item 2 also has a cost of mod 1, item 3 one of mod 3, and item 4 was lost.
 STORED = {
-    "budget_events": [(n, "015", "7", DAY, DAY, mod, None, "mod") for n, mod in [(1, "1"), (2, "2"), (3, "3"), (4, "2")]],
+    "budget_events": [(n, "015", "7", DAY, DAY, mod, None, "mod") for n, mod in enumerate("1232", 1)],
     "project_items": [(n, "work", "1.1", "Old", True, None) for n in (1, 2, 3, 5)] + [(1, "travel", *[None] * 4)],
     "deliverables": [(10 + n, "Old", True, n, False, "work") for n in (1, 2, 4, 5)],
     "budget_costs": [
