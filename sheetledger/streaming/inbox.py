@@ -45,7 +45,11 @@ class InboxStream(StreamJob):
 
     def start(self, every: str | None = None, ignore: str | None = None) -> StreamingQuery:
         """Files whose names match the pattern ``ignore`` are left out, so senders can upload under such a name."""
-        return self._start(watch_files(self.spark, self.inbox, ignore), every)
+        # Without this, a run over a Python source ends after a replayed batch and leaves newer arrivals waiting. Spark
+        # reads the setting only after the stream has started, so the stream gets a session of its own.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
+        return self._start(watch_files(session, self.inbox, ignore), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals, begun = self._detach(batch), self.path / "begun" / str(batch_id)

@@ -68,8 +68,6 @@ class StreamJob(ABC):
         settings = {
             STATE_STORE: STATE_ON_DISK if "HDFSBacked" in chosen else chosen,
             "spark.sql.shuffle.partitions": str(self.n_partitions),
-            # Otherwise a run over a Python source stops after the batch that it replays, and leaves newer arrivals.
-            "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
         }
         with changed_settings(session, settings):
             return (
