@@ -1,5 +1,6 @@
 """Segment companies by how their budgets divide into labor, travel and expenses."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,9 @@ from sheetledger.reports.budgets import COST_CATEGORIES, costs_by_category
 from sheetledger.session import concurrently
 from sheetledger.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
+MAX_STEPS = 200
 SHARES = [f"{category}_share" for category in COST_CATEGORIES]
 
 
@@ -36,7 +40,9 @@ def _centres(shares: DataFrame, n_segments: int, n_starts: int) -> list[tuple[fl
     if len(mixes) <= n_segments or n_segments == 1:
         return [tuple(mix) for mix in mixes[:n_segments]]
     points = shares.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    starts = (KMeans(k=n_segments, seed=seed, initSteps=3, maxIter=200, tol=1e-4) for seed in range(n_starts))
+    starts = (KMeans(k=n_segments, seed=seed, initSteps=3, maxIter=MAX_STEPS, tol=1e-4) for seed in range(n_starts))
     models = concurrently(shares.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_STEPS:
+        logger.warning("the segments had not settled after %d steps of k-means", MAX_STEPS)
     return [tuple(centre.tolist()) for centre in best.clusterCenters()]
