@@ -4,10 +4,12 @@ Only letters and digits are compared, regardless of case. Items are cut into ove
 the executors, so the corpus is searched where it lies.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +27,9 @@ class LeakRule:
     """What counts as a leak. All lengths are in letters and digits.
 
     An item leaks if an excerpt of ``passage_length`` or more, from any offset, occurs with at most ``edit_rate`` edits
-    per character, or fewer where a short one would keep no ``q``-gram. Where the item or the text is shorter than that,
-    the whole item must occur within its budget. Items below ``min_length`` would match by chance and never leak.
+    per character, or fewer where a short one would keep no ``q``-gram. This holds for texts of any length. A shorter
+    item must occur whole within its budget. One below ``min_length`` would then match by chance, so it must occur
+    exactly, and neither begin nor end inside a word.
 
     One index holds about ``index_length`` characters of passages, which bounds what is broadcast. A larger benchmark
     takes one pass over the corpus for each index.
@@ -49,7 +52,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """For each row, repeats and null ids included: ``doc_id``, ``contaminated``, ``n_items`` and ``leaks``."""
+    """For each row, repeats and null ids included: ``doc_id``, ``contaminated``, ``n_items`` and ``leaks``.
+
+    A very long text is searched whole by one task, which needs some tens of bytes for each of its characters.
+    """
     spans = F.expr("sort_array(collect_list(struct(start, end, item_id, edits))) AS leaks")
     found = _leaks(docs, benchmark, rule).groupBy("key").agg(spans)
     return lookup(docs.select(document_key()), found, "key", "left").selectExpr(
@@ -69,7 +75,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
         docs = lookup(keyed_rows(docs), reduce(DataFrame.union, others), "key", "left_anti").select("row.*")
 
     def is_clean(texts: pa.Array) -> pa.Array:
-        return pa.array(~np.isin(np.arange(len(texts)), _spans(texts, *first.value)[:, 0]))
+        return pa.array(~np.isin(np.arange(len(texts)), first.value.spans(texts)[:, 0]))
 
     return docs.where(map_texts(F.col("text"), is_clean, "boolean"))
 
@@ -86,7 +92,7 @@ def _leak_schema(docs: DataFrame, benchmark: DataFrame) -> str:
 
 
 def _indexes(benchmark: DataFrame, rule: LeakRule) -> Iterator[PerWorker]:
-    """Each index, with the item of each of its passages. Only one at a time is in memory here."""
+    """Each ``_ItemIndex``. Only one at a time is in memory here."""
     cut = map_texts(F.col("text"), lambda items: _passages(items, rule), "array<string>")
     # An item's passages share an index, so that their spans can be merged, unless it is as long as a book.
     passages = checkpoint(
@@ -97,10 +103,7 @@ def _indexes(benchmark: DataFrame, rule: LeakRule) -> Iterator[PerWorker]:
     n_indexes = 1 + (passages.agg(F.sum(F.length("passage"))).first()[0] or 0) // rule.index_length
     for number in range(n_indexes):
         if table := passages.where(F.pmod("lot", n_indexes) == number).toArrow():
-            symbols = [np.frombuffer(passage.encode("utf-32-le"), "<u4") for passage in table["passage"].to_pylist()]
-            items = table["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-            index = PassageIndex(symbols, rule.q, rule.edit_rate, rule.passage_length)
-            yield PerWorker(benchmark.sparkSession, (index, items))
+            yield PerWorker(benchmark.sparkSession, _ItemIndex(table, rule))
 
 
 def _passages(items: pa.Array, rule: LeakRule) -> pa.Array:
@@ -109,50 +112,77 @@ def _passages(items: pa.Array, rule: LeakRule) -> pa.Array:
 
     def cut(item: str) -> list[str]:
         plain = "".join(chr(code) for code in map(folded, item) if code)
-        if len(plain) < max(rule.min_length, rule.q):
-            return []
-        return [plain[start : start + 2 * step] for start in range(0, max(len(plain) - step, 1), step)]
+        return [plain[start : start + 2 * step] for start in range(0, max(len(plain) - step, 1), step) if plain]
 
     return pa.array([cut(item) for item in items.to_pylist()], pa.list_(pa.string()))
 
 
 def _search(docs: DataFrame, shared: PerWorker, benchmark: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, items = shared.value
+        index = shared.value
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                row, item, start, end, edits = _spans(batch["text"][rows], index, items).T
-                keys, item_ids = batch["key"][rows].take(row), items.dictionary.take(item)
+                row, item, start, end, edits = index.spans(batch["text"][rows]).T
+                keys, item_ids = batch["key"][rows].take(row), index.item_ids.take(item)
                 yield pa.record_batch({"key": keys, "item_id": item_ids, "start": start, "end": end, "edits": edits})
 
     return docs.select(document_key(), whole_text()).mapInArrow(search, _leak_schema(docs, benchmark))
 
 
-def _spans(texts: pa.Array, index: PassageIndex, items: pa.DictionaryArray) -> np.ndarray:
-    """Rows of text, item, start, end and edits. The texts are searched as one, with gaps no budget can bridge."""
-    characters = Characters.of(texts)
-    symbols = characters.translated(folded)
-    origins = np.flatnonzero(symbols != 0)
-    firsts, gap = np.searchsorted(origins, characters.starts), int(index.budgets.max()) + 1
-    joined, sizes = np.insert(symbols[origins], np.repeat(firsts, gap), 0), np.diff(firsts)
-
-    def rows_of(matches: np.ndarray) -> np.ndarray:
-        return np.searchsorted(offsets_of(sizes + gap), (matches[:, 1] + matches[:, 2]) // 2, "right") - 1
-
-    found, is_short = index.occurrences(joined), sizes < index.min_length
-    if (in_short := is_short[rows_of(found)]).any():
-        whole = index.occurrences(joined, whole=True)
-        found = np.concatenate([found[~in_short], whole[is_short[rows_of(whole)]]])
-
-    row, (passage, start, end, edits) = rows_of(found), found.T
-    start, last = (
-        origins[np.clip(place - gap * (row + 1), firsts[row], firsts[row + 1] - 1)] - characters.starts[row]
-        for place in (start, end - 1)
-    )
-    merged: list[list[int]] = []
-    for span in sorted(np.column_stack([row, items.indices.to_numpy()[passage], start, last + 1, edits]).tolist()):
-        if merged and merged[-1][:2] == span[:2] and span[2] < merged[-1][3]:
-            merged[-1][3:] = max(merged[-1][3], span[3]), min(merged[-1][4], span[4])
-        else:
-            merged.append(span)
-    return np.array(merged, np.int64).reshape(-1, 5)
+class _ItemIndex:
+    """Some of a benchmark: its passages in a q-gram index, and its short items in an automaton for exact matches."""
+
+    def __init__(self, table: pa.Table, rule: LeakRule):
+        items = table["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self.item_ids, self.short_items = items.dictionary, ahocorasick.Automaton()
+        passages, owners = [], []
+        for item, passage in zip(items.indices.to_pylist(), table["passage"].to_pylist()):
+            if len(passage) < max(rule.min_length, rule.q):
+                self.short_items.add_word(passage, self.short_items.get(passage, frozenset()) | {(item, len(passage))})
+            else:
+                passages.append(np.frombuffer(passage.encode("utf-32-le"), "<u4"))
+                owners.append(item)
+        self.passages = PassageIndex(passages, rule.q, rule.edit_rate, rule.passage_length) if passages else None
+        self.owners = np.array(owners)
+
+    def spans(self, texts: pa.Array) -> np.ndarray:
+        """Rows of text, item, start, end and edits."""
+        characters = Characters.of(texts)
+        symbols = characters.translated(folded, "<u4")
+        origins = np.flatnonzero(symbols != 0)
+        found = self._excerpts(characters, symbols, origins).tolist() if self.passages else []
+        if len(self.short_items):
+            found += self._whole_items(characters, symbols, origins)
+        merged: list[list[int]] = []
+        for span in sorted(found):
+            if merged and merged[-1][:2] == span[:2] and span[2] < merged[-1][3]:
+                merged[-1][3:] = max(merged[-1][3], span[3]), min(merged[-1][4], span[4])
+            else:
+                merged.append(span)
+        return np.array(merged, np.int64).reshape(-1, 5)
+
+    def _excerpts(self, characters: Characters, symbols: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """The texts are searched as one, with gaps that no budget can bridge."""
+        firsts, gap = np.searchsorted(origins, characters.starts), int(self.passages.budgets.max()) + 1
+        joined, sizes = np.insert(symbols[origins], np.repeat(firsts, gap), 0), np.diff(firsts)
+        passage, start, end, edits = self.passages.occurrences(joined).T
+        row = np.searchsorted(offsets_of(sizes + gap), (start + end) // 2, "right") - 1
+        start, last = (
+            origins[np.clip(place - gap * (row + 1), firsts[row], firsts[row + 1] - 1)] - characters.starts[row]
+            for place in (start, end - 1)
+        )
+        return np.column_stack([row, self.owners[passage], start, last + 1, edits])
+
+    def _whole_items(self, characters: Characters, symbols: np.ndarray, origins: np.ndarray) -> Iterator[list[int]]:
+        def is_boundary(after: int) -> bool:
+            """Chinese and Japanese put no spaces between words, so any wide character may begin or end one."""
+            pair = symbols[after : after + 2]
+            return any(not code or unicodedata.east_asian_width(chr(code)) == "W" for code in pair)
+
+        self.short_items.make_automaton()
+        for at, items in self.short_items.iter(symbols[origins].tobytes().decode("utf-32-le")):
+            for item, length in items:
+                first, last = origins[at - length + 1], origins[at]
+                row, last_row = characters.rows_at([first, last])
+                if row == last_row and is_boundary(first - 1) and is_boundary(last):
+                    yield [row, item, first - characters.starts[row], last + 1 - characters.starts[row], 0]

@@ -51,8 +51,8 @@ class PassageIndex:
         self.bucket_starts = offsets_of(np.bincount(buckets, minlength=1 << self.bucket_bits)).astype(np.int32)
         self.occupied = np.diff(self.bucket_starts) > 0
 
-    def occurrences(self, text: np.ndarray, whole: bool = False) -> np.ndarray:
-        """Rows of passage, start, end and edits, which may overlap, for excerpts or only for ``whole`` passages."""
+    def occurrences(self, text: np.ndarray) -> np.ndarray:
+        """Rows of passage, start, end and edits, which may overlap."""
         bands = sorted_distinct(np.concatenate([np.zeros(0, np.int64), *self._dense_bands(text)]))
         half_bands = 1 << 32 - self.half_band_bits
         passages, diagonals = bands // half_bands, (bands % half_bands << self.half_band_bits) - self.reach
@@ -61,7 +61,7 @@ class PassageIndex:
             hopeful[part] = self._has_dense_window(text, passages[part], diagonals[part])
         passages, diagonals = passages[hopeful], diagonals[hopeful]
         parts = slices(self.lengths[passages], _ROWS_AT_ONCE)
-        aligned = [self._align(text, passages[part], diagonals[part], whole) for part in parts]
+        aligned = [self._align(text, passages[part], diagonals[part]) for part in parts]
         return np.concatenate([np.zeros((0, 4), np.int64), *aligned])
 
     def _buckets(self, symbols: np.ndarray) -> np.ndarray:
@@ -113,14 +113,14 @@ class PassageIndex:
         dense = excess - np.maximum.accumulate(excess).take(latest_starts, mode="clip") < _SHORT_GRAM
         return np.logical_or.reduceat(dense & (depths >= self.shortest[owners]), np.flatnonzero(depths == 0))
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, whole: bool) -> np.ndarray:
+    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Align any part of each passage with any part of the text inside its band, all bands an edit at a time.
 
         An alignment is left out if a closer one with the same start or end scores as high, so that a match is not
         padded with its surroundings until its budget is spent.
         """
         owners, depths, places, equal = self._compare(text, passages, diagonals)
-        shortest = (self.lengths if whole else self.shortest)[owners]
+        shortest = self.shortest[owners]
         width, rows, found = len(equal), np.arange(len(owners)), []
         best_from, best_to = np.full((2, len(rows)), -np.inf)
         for edits, cells in zip(range(self.budgets[passages].max() + 1), _earliest_starts(equal, rows[depths == 0])):

@@ -73,10 +73,31 @@ def test_verbatim_excerpts_leak_at_every_offset(spark, length):
     assert bag(drop_contaminated(docs, items), "doc_id", "text") == Counter(too_short)
 
 
-def test_a_text_shorter_than_an_excerpt_leaks_only_a_whole_item(spark):
-    item = "".join(random.Random(0).choices("abcdefghijklmnop", k=200))
-    found = find_leaks(documents(spark, [(0, item[:40] + item[44:82])]), benchmark(spark, [(0, item), (1, item[:82])]))
-    assert bag(found) == {(0, 1, 0, 78, 4): 1}
+def test_one_rule_holds_for_texts_and_items_of_every_length(spark):
+    chance = random.Random(0)
+    items = ["".join(chance.choices("abcdefghijklmnop", k=length)) for length in (5, 19, 20, 45, 79, 80, 95, 200)]
+    # The corrupted excerpts are made up for the test.
+    cases = [
+        (number, edited(item[start:][: chance.choice([5, 40, 72, 79, 90, 200])], chance.choice([0, 0, 2, 9]), chance))
+        for number, item in enumerate(items)
+        for start in [0] * 8 + [1, 3, 7, 12]
+    ] + [(7, items[7][50:129]), (7, items[7][50:121])]
+
+    def leaks(item, text):
+        return item == text if len(item) < 20 else closest_excerpt(item, text, min(len(item), 80), 0.1) is not None
+
+    found = contamination(documents(spark, enumerate(text for _, text in cases)), benchmark(spark, enumerate(items)))
+    expected = [(doc_id, leaks(items[number], text)) for doc_id, (number, text) in enumerate(cases)]
+    assert bag(found, "doc_id", "contaminated") == Counter(expected)
+    assert [is_leak for _, is_leak in expected[-2:]] == [True, False]
+
+
+def test_short_items_leak_exactly_and_as_whole_words(spark):
+    items = benchmark(spark, [(0, "Who wrote Moby Dick?"), (1, "白鲸是谁写的"), (2, "who wrote moby-dick"), (3, "?!")])
+    texts = ["Q: WHO wrote\nMoby Dick", "who wrote Moby Dickens", "请问白鲸是谁写的呢", "who wrote", "Moby Dick", "?!"]
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    assert bag(find_leaks(docs, items)) == Counter([(0, 0, 3, 22, 0), (0, 2, 3, 22, 0), (2, 1, 2, 8, 0)])
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [1, 3, 4, 5]
 
 
 def test_a_longer_excerpt_has_a_larger_budget(spark):
@@ -94,9 +115,9 @@ def test_copies_edits_and_excerpts_leak(spark, rule):
         ITEMS[1].replace("ß", "ẞ").upper().replace(" ", ",\n  "),
         prose(2) + edited(ITEMS[2], 20, random.Random(1)),
         LONG_TEXT + ITEMS[3][100:330],
-        ITEMS[0][:70],
-        ITEMS[0][70:],
-        prose(99, 300, "de") + " short item",
+        ITEMS[0][:80],
+        ITEMS[0][80:],
+        prose(99, 300, "de") + " short items",
     ]
     items = benchmark(spark, [*enumerate(ITEMS), (4, "short item"), (5, None), (6, ""), (3, ITEMS[3])])
     docs = documents(spark, enumerate(texts)).coalesce(1)
