@@ -2,23 +2,26 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return some of those rows unchanged. Nulls in any column, repeated rows and further columns are allowed, and
-no documents give no rows.
+no documents give no rows. Texts of any length are read whole, each by one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.llm.decontamination import drop_contaminated
 from sheetledger.llm.exact_dedup import drop_exact_duplicates
-from sheetledger.llm.language_id import keep_languages
-from sheetledger.llm.queries import MAX_DIFFERING_BITS, SHINGLE_WORDS, corpus_languages, packing_plan, read_table
+from sheetledger.llm.language_id import fit_languages, keep_languages
+from sheetledger.llm.queries import MAX_DIFFERING_BITS, SHINGLE_WORDS, packing_plan, read_table
 from sheetledger.llm.simhash import drop_near_duplicates
 from sheetledger.llm.tables import checkpoint
 from sheetledger.sources.scratch import release, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in ``lang``, and drop the texts that are null, have no letter or resemble none of them."""
-    return keep_languages(docs, corpus_languages(docs))
+    """Learn the languages in ``lang``, and drop the texts that are null, have no letter or resemble none of them.
+
+    Where no row has a ``lang``, as in a raw crawl, every text with a letter stays.
+    """
+    return keep_languages(docs, fit_languages(docs, docs.selectExpr("doc_id", "lang AS label")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

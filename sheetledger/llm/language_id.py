@@ -3,9 +3,13 @@
 The kernel of two texts is the number of distinct character n-grams of all lengths up to ``MAX_GRAM`` that they share
 (a blended spectrum of presence bits), scaled so that a text has 1 with itself. One ridge regression per language
 against the rest is solved in the span of a few landmark texts, which is Nyström's approximation.
+
+A long text has nearly every n-gram somewhere. So it is cut into windows, which cover all of it, and stands for the mean
+of their spectra, weighted by their letters.
 """
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.llm.tables import labelled_sample
-from sheetledger.llm.texts import Characters, PerWorker, folded, map_texts, struct_array
+from sheetledger.llm.texts import Characters, PerWorker, folded, map_texts, struct_array, text_slices
 from sheetledger.sources.scratch import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_GRAM = 4
 GRAM_BITS = 16
+WINDOW = 4096
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _STRETCH = 1 << 16
@@ -39,8 +46,7 @@ class LanguageModel:
     projection: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        rows = spectra(texts)
-        outputs = (rows @ self.projection / np.sqrt(rows.sum(axis=1, keepdims=True))).astype(float)
+        outputs = _over_windows(texts, lambda rows: rows @ self.projection, len(self.languages)).astype(float)
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         language = np.where(known, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED)
         score = np.where(language != UNDETERMINED, outputs.max(axis=1).clip(0, 1), 0.0)
@@ -69,10 +75,33 @@ def spectra(texts: pa.Array) -> np.ndarray:
 
 
 def unit_spectra(texts: pa.Array) -> np.ndarray:
-    """``spectra`` scaled so that the product of two rows is their texts' kernel."""
-    rows = spectra(texts)
-    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
-    return rows
+    """``spectra`` scaled, and averaged over each text's windows, so that the product of two rows is their kernel."""
+    return _over_windows(texts, lambda rows: rows, 1 << GRAM_BITS)
+
+
+def _over_windows(texts: pa.Array, linear_map: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
+    """``linear_map`` of each text's ``unit_spectra``, worked out for a bounded number of windows at a time."""
+    windows, owners, weights = [], [], []
+    for row, text in enumerate(texts.to_pylist()):
+        n_windows = 1 + len(text) // WINDOW
+        cuts = [len(text) * number // n_windows for number in range(n_windows + 1)]
+        own = [text[start:end] for start, end in zip(cuts, cuts[1:])]
+        windows += own
+        owners += [row] * n_windows
+        weights += [1.0] if n_windows == 1 else _letter_shares(own)
+    windows, means = pa.array(windows, pa.string()), np.zeros((len(texts), width), np.float32)
+    for part in text_slices(windows, row_bytes=_ROW_BYTES):
+        rows = spectra(windows[part])
+        scales = np.array(weights[part], np.float32) / np.sqrt(rows.sum(axis=1))
+        for owner, scale, mapped in zip(owners[part], scales, linear_map(rows)):
+            means[owner] += scale * mapped
+    return means
+
+
+def _letter_shares(windows: list[str]) -> list[float]:
+    characters = Characters.of(pa.array(windows))
+    n_letters = np.add.reduceat(characters.translated(str.isalpha, np.int32), characters.starts[:-1])
+    return (n_letters / max(n_letters.sum(), 1)).tolist()
 
 
 @scratch_scope()
@@ -119,7 +148,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the best language's regression output, from 0 to 1; it is near 0 for a text like none of the landmarks.
     A tie goes to the first language in alphabetical order. A null text or one without a letter is ``und`` with score 0.
-    Every row is judged by its whole text alone, so null ids and repeated rows stay as they are.
+    Every row is judged by its whole text alone, however long, so null ids and repeated rows stay as they are.
     """
     others = F.struct("*").dropFields("lang_pred", "score").alias("row")
     return docs.select(others, _prediction(docs, model).alias("prediction")).select("row.*", "prediction.*")
@@ -128,8 +157,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Iterable[str] | None = None, min_score: float = 0.1
 ) -> DataFrame:
-    """The rows that are in one of ``languages`` (by default, any learned) with ``min_score``. ``und`` always goes."""
+    """The rows that are in one of ``languages`` (by default, any learned) with ``min_score``.
+
+    A text without a letter always goes. If no language is named and the model has learned none, it has no ground to
+    reject any other text, so these all stay and a warning is logged.
+    """
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
+    if languages is None and not wanted:
+        logger.warning("no language was learned, so only the texts without a letter are dropped")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     prediction = _prediction(docs, model)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sheetledger.llm.decontamination import contamination
 from sheetledger.llm.exact_dedup import exact_duplicates
-from sheetledger.llm.language_id import LanguageModel, fit_languages, identify_languages
+from sheetledger.llm.language_id import fit_languages, identify_languages
 from sheetledger.llm.language_model import backoff_scores
 from sheetledger.llm.line_dedup import dedup_lines
 from sheetledger.llm.packing import pack_pieces
@@ -62,15 +62,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"), carry=[digest])
 
 
-def corpus_languages(docs: DataFrame) -> LanguageModel:
-    """A language identifier learned from the column ``lang``, with a fifth of the documents held out."""
-    return fit_languages(docs, docs.where(~_fold(0, of=5)).selectExpr("doc_id", "lang AS label"))
-
-
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's most likely language."""
-    docs = read_table(spark, folder, "documents")
-    return identify_languages(docs, corpus_languages(docs)).select("doc_id", _fold(0, of=5), "lang_pred", "score")
+    """Each document's most likely language, learned from ``lang`` with a fifth of the documents held out."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(0, of=5)
+    model = fit_languages(docs, docs.where(~held_out).selectExpr("doc_id", "lang AS label"))
+    return identify_languages(docs, model).select("doc_id", held_out, "lang_pred", "score")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

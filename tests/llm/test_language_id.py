@@ -1,9 +1,20 @@
+import base64
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from sheetledger.llm import queries
-from sheetledger.llm.language_id import MAX_GRAM, fit_languages, identify_languages, keep_languages, spectra
+from sheetledger.llm.language_id import (
+    GRAM_BITS,
+    MAX_GRAM,
+    LanguageModel,
+    fit_languages,
+    identify_languages,
+    keep_languages,
+    spectra,
+)
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, SYLLABLES, documents, labels, prose
 
 
@@ -35,6 +46,19 @@ def test_rare_languages_are_learned_too(model):
     assert model.languages == ["de", "en", "ru"] and found.field("lang_pred").to_pylist() == wanted
 
 
+@pytest.mark.parametrize("lang", ["en", "de"])
+def test_a_very_long_text_is_judged_by_most_of_its_letters(model, lang):
+    text, noise = prose(5, 300_000, lang), base64.b64encode(random.Random(0).randbytes(75_000)).decode()
+    texts = [text[:3000], text + noise, prose(6, 2000, "ru") + text, "0 1 " * 100_000 + text[:20_000]]
+    short, *long = model.predict(pa.array(texts)).to_pylist()
+    assert all(found["lang_pred"] == lang and found["score"] > 0.85 * short["score"] for found in long)
+
+
+def test_a_tie_goes_to_the_first_language():
+    undecided = LanguageModel(["de", "en"], np.ones((1 << GRAM_BITS, 2), np.float32))
+    assert undecided.predict(pa.array(["words"])).field("lang_pred").to_pylist() == ["de"]
+
+
 def test_held_out_documents_are_classified(spark, sample_folder):
     docs = queries.read_table(spark, sample_folder, "documents")
     found = queries.language_predictions(spark, sample_folder).join(docs.select("doc_id", "lang"), "doc_id").toPandas()

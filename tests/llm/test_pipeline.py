@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 SCHEMA = "doc_id long, text string, lang string"
 ITEM = prose(0, 40, "de")
@@ -31,6 +31,14 @@ def test_each_stage_drops_what_it_is_for(spark, tmp_path):
         "simhash_near_dedup": Counter([21]),
         "decontamination": Counter([22]),
     }
+    first_pieces = corpus_pipeline.pack_sequences(spark, docs, folder).where("piece = 0")
+    assert bag(first_pieces, "doc_id") == bag(docs, "doc_id")
+
+
+def test_a_crawl_without_language_labels_keeps_its_texts(spark, caplog):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [(*row, None) for row in ODD_ROWS], SCHEMA), "")
+    assert bag(kept, "doc_id", "text") == Counter(row for row in ODD_ROWS if (row[1] or "").strip())
+    assert "no language was learned" in caplog.text
 
 
 @pytest.mark.parametrize("n_documents", [0, 4])
