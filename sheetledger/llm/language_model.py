@@ -32,15 +32,15 @@ def backoff_scores(
     alpha: float = 0.4,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens``, ``n_unseen``, ``log10_score`` and ``perplexity``.
+    """For each row: ``doc_id``, ``n_tokens``, ``n_unseen``, ``log10_score``, ``log10_per_token``, ``perplexity``.
 
     The counts are those of the whole ``training`` corpus or, without one, of all other rows of ``docs``: a text never
     vouches for itself, but its copies and repeated rows do. Tokens are lower-cased words without punctuation at their
-    ends, and n-grams are told apart by 64-bit hashes.
+    ends; a word of punctuation alone stays as it is. N-grams are told apart by 64-bit hashes.
 
     A token scores the count of its longest seen n-gram over that of the n-gram's context, times ``alpha`` for each
     longer one that is unseen. An unseen word counts as ``alpha`` occurrences. A null, empty or blank text has no
-    tokens, the score 0 and a null perplexity. A task holds one block, or one document if that is longer.
+    tokens, the score 0 and nulls after it. A task holds one block, or one document if that is longer.
     """
     blocks = _token_blocks(docs, block_bytes).selectExpr("*", "true AS scored", f"{training is None} AS counted")
     if training is not None:
@@ -64,7 +64,8 @@ def backoff_scores(
         .groupBy("block")
         .cogroup(counts.groupBy("block"))
         .applyInArrow(sum_per_document, scores)
-        .withColumn("perplexity", F.expr("power(10, try_divide(-log10_score, n_tokens))"))
+        .withColumn("log10_per_token", F.expr("try_divide(log10_score, n_tokens)"))
+        .withColumn("perplexity", F.expr("power(10, -log10_per_token)"))
     )
 
 
@@ -75,7 +76,8 @@ def _token_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         for batch in batches:
             for rows in text_slices(batch["text"], block_bytes):
                 words = Words.of(batch["text"][rows])
-                plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation).dictionary_encode()
+                trimmed = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
+                plain = pc.if_else(pc.equal(trimmed, ""), words.vocabulary, trimmed).dictionary_encode()
                 block = {
                     "doc_ids": pa.ListArray.from_arrays([0, len(words.per_text)], batch["doc_id"][rows]),
                     "n_tokens": [len(words.ids)],

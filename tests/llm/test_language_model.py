@@ -10,7 +10,8 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
 def tokens(text):
-    return [word.decode().lower().strip(string.punctuation) for word in (text or "").encode().split()]
+    words = [word.decode().lower() for word in (text or "").encode().split()]
+    return [word.strip(string.punctuation) or word for word in words]
 
 
 def ngram_counts(texts, order):
@@ -63,5 +64,11 @@ def test_scores_against_a_training_corpus(spark, n_training):
     assert_scores(found, expected_scores(rows, 4, training))
 
 
+def test_symbol_junk_scores_worse_than_prose(spark):
+    texts = ["!!! ??? ### ...", "--- *** $$$ %%%", "the cat sat on the mat", "the dog sat on the rug"]
+    *junk, cat, dog = backoff_scores(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert all(row.n_unseen == 4 and row.perplexity > max(cat.perplexity, dog.perplexity) for row in junk)
+
+
 def test_no_documents(spark):
     assert backoff_scores(documents(spark, [])).collect() == []
