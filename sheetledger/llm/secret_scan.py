@@ -58,17 +58,17 @@ _WORDS = r"(?:(?=[AEIOUY]|[A-Z]?[a-z]*?[aeiouy])[A-Z]?[a-z]++)*+"
 _NAME_PART = rf"(?:[A-Z]?[a-z]++|[A-Z]++|{_WORDS}(?:[A-Z]{{1,5}}(?![a-z]))?{_WORDS})\d*+"
 
 # Random-looking strings that are public by nature: UUIDs, placeholders, written-out alphabets, integrity hashes, and
-# names or paths made of words.
+# names or paths made of words. Each vouches only for the characters that it matches.
 ALLOWED = (
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
-    r"(?i)example|placeholder|changeme",
-    r"(?i)abcdefghij|0123456789",
-    r"^sha(1|256|384|512)-",
+    r"(?i)(?<![a-z0-9])[a-z0-9]*?(example|placeholder|changeme|abcdefghij|0123456789)[a-z0-9]*",
+    r"^sha(1|256|384|512)-.*",
     rf"^(?>{_NAME_PART}[+/_-])*+{_NAME_PART}=*$",
 )
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS_SQL = "array<struct<kind: string, start: long, end: long>>"
 
 
 def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -76,32 +76,34 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
     Positions are code points, the end exclusive. Spans are ordered by start, then as their kinds are listed here.
     Known shapes may overlap each other and are always reported. An entropy span is added unless an earlier span covers
-    it or one of the patterns in ``allowed`` is found in its candidate string. A null or empty text has no spans. Every
-    row is scanned on its own, so null ids and repeated rows stay as they are.
+    it. What a pattern in ``allowed`` matches is cut out of a candidate first, and the rest is scanned. A null or empty
+    text has no spans. Every row is scanned whole and on its own, so null ids and repeated rows stay as they are.
     """
     allow_list = [re.compile(pattern) for pattern in allowed]
 
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([find_secrets(text, allow_list) for text in texts.to_pylist()], _SPANS)
 
-    returns = "array<struct<kind: string, start: long, end: long>>"
-    return docs.withColumn("secrets", map_texts(F.col("text"), scan, returns))
+    return docs.withColumn("secrets", map_texts(F.col("text"), scan, _SPANS_SQL))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``scan_secrets``, with each stretch of ``text`` that the spans cover replaced by ``mask``. Null stays null."""
-    redacted = F.aggregate(
-        "secrets",
-        F.expr("named_struct('text', '', 'upto', 0L)"),
-        lambda done, span: F.struct(
-            F.when(span.start < done.upto, done.text)
-            .otherwise(F.concat(done.text, F.substring("text", done.upto + 1, span.start - done.upto), F.lit(mask)))
-            .alias("text"),
-            F.greatest(done.upto, span.end).alias("upto"),
-        ),
-        lambda done: F.concat(done.text, F.substr("text", done.upto + 1)),
-    )
-    return scan_secrets(docs, allowed).withColumn("text", redacted)
+    allow_list = [re.compile(pattern) for pattern in allowed]
+
+    def redacted(text: str) -> tuple[str, list]:
+        spans, kept, done = find_secrets(text, allow_list), [], 0
+        for _, start, end in spans:
+            kept += [text[done:start]] * (start >= done)
+            done = max(done, end)
+        return mask.join([*kept, text[done:]]), spans
+
+    def redact(texts: pa.Array) -> pa.Array:
+        return pa.array(map(redacted, texts.to_pylist()), pa.struct({"text": pa.string(), "spans": _SPANS}))
+
+    found = map_texts(F.col("text"), redact, f"struct<text: string, spans: {_SPANS_SQL}>")
+    parts = {"text": F.expr("nvl2(text, secrets.text, NULL)"), "secrets": F.col("secrets.spans")}
+    return docs.withColumn("secrets", found).withColumns(parts)
 
 
 def find_secrets(text: str, allow_list: list[re.Pattern]) -> list[tuple[str, int, int]]:
@@ -121,11 +123,25 @@ def find_secrets(text: str, allow_list: list[re.Pattern]) -> list[tuple[str, int
     return sorted(spans, key=lambda span: span[1])
 
 
+def _candidates(text: str, allow_list: list[re.Pattern]) -> Iterator[re.Match]:
+    """The long strings of token characters that are no plain word, without what the allow-list explains."""
+    pending = [(0, len(text))]
+    while pending:
+        for candidate in _CANDIDATE.finditer(text, *pending.pop()):
+            if candidate[0].isalpha() and candidate[0][1:].islower():
+                continue
+            matches = (found for pattern in allow_list for found in pattern.finditer(candidate[0]))
+            if not (allowed := sorted(found.span() for found in matches if found[0])):
+                yield candidate
+                continue
+            first, done = candidate.start(), 0
+            for start, end in [*allowed, (len(candidate[0]), 0)]:
+                pending.append((first + done, first + start))
+                done = max(done, end)
+
+
 def _random_runs(text: str, allow_list: list[re.Pattern]) -> Iterator[tuple[str, int, int]]:
-    for candidate in _CANDIDATE.finditer(text):
-        plain_word = candidate[0].isalpha() and candidate[0][1:].islower()
-        if plain_word or any(pattern.search(candidate[0]) for pattern in allow_list):
-            continue
+    for candidate in _candidates(text, allow_list):
         for rule in CHARACTER_CLASSES:
             for run in rule.run.finditer(text, *candidate.span()):
                 windows = enumerate(window_entropies(run[0], rule.window), run.start())

@@ -62,6 +62,14 @@ def test_allow_list_suppresses_only_entropy_spans():
     assert found_in("password=EXAMPLEEXAMPLE") == [("assign", "password=EXAMPLEEXAMPLE")]
 
 
+@pytest.mark.parametrize("public", ["123e4567-e89b-42d3-a456-426614174000", "examples", "0123456789/changeme"])
+def test_an_allowed_string_does_not_hide_a_token_beside_it(public):
+    address = f"https://made.up/internalServices/webHooks/{public}"
+    assert found_in(address) == []
+    assert found_in(f"{address}/{RANDOM_TOKEN}") == [("entropy_base64", f"/{RANDOM_TOKEN}")]
+    assert found_in(f"{RANDOM_TOKEN}/{public}") == [("entropy_base64", f"{RANDOM_TOKEN}/")]
+
+
 def test_nearly_all_random_tokens_are_found():
     chance = random.Random(1)
     tokens = ["".join(chance.choices(string.ascii_letters + string.digits, k=32)) for _ in range(500)]
