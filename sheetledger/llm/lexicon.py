@@ -10,10 +10,13 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from sheetledger.llm.arrays import ranges
 from sheetledger.llm.texts import Characters, folded
 
 # Digits that are commonly written for the letters they resemble.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+# Symbols that may stand inside a word for the letter they resemble, or for any letter.
+MASKS = {"!": "i", "$": "s", "@": "a", "*": None, "#": None, "%": None}
 
 # A term that ends in this mark is a stem. Any ending, or none, may take the mark's place, and counts as one edit.
 ANY_ENDING = "*"
@@ -52,11 +55,32 @@ class FuzzyLexicon:
         self._forget_states()
 
     def match(self, characters: Characters) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The start, end, closest term (-1 for none; the first of equals) and its edits, for every running word."""
+        """The start, end, closest term (-1 for none; the first of equals) and its edits, for every running word.
+
+        Words with only ``MASKS`` between them are also read as one. If that has a term, it is given for the first of
+        them, with the end of the last.
+        """
         if len(self.states) > _MAX_STATES:
             self._forget_states()
         symbols = characters.translated(self._symbol, np.int32)
-        starts, ends = (np.flatnonzero(np.diff(symbols != 0)) + 1).reshape(-1, 2).T
+        letters = np.maximum(symbols, 0)
+        starts, ends = (np.flatnonzero(np.diff(letters != 0)) + 1).reshape(-1, 2).T
+        found = self._read(letters, starts)
+
+        masks, gaps = np.flatnonzero(symbols < 0), np.flatnonzero(symbols[ends[:-1]] < 0)
+        n_masks = np.searchsorted(masks, starts[gaps + 1]) - np.searchsorted(masks, ends[gaps])
+        bridged = gaps[n_masks == starts[gaps + 1] - ends[gaps]]
+        bridges = ranges(ends[bridged], starts[bridged + 1] - ends[bridged])
+        letters[bridges] = -symbols[bridges]
+        firsts, lasts = np.setdiff1d(bridged, bridged + 1), np.setdiff1d(bridged + 1, bridged)
+        joined = self._read(letters, starts[firsts])
+        firsts, lasts, joined = (column[joined[:, 0] >= 0] for column in (firsts, lasts, joined))
+        found[ranges(firsts, lasts + 1 - firsts)] = -1, 0
+        found[firsts], ends[firsts] = joined, ends[lasts]
+        return starts, ends, *found.T
+
+    def _read(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A row of term and edits for the word that runs from each of ``starts`` to the next zero."""
         final = np.full(len(starts), _DEAD)
         words, places, states = np.arange(len(starts)), starts, np.full(len(starts), _START)
         while len(words):
@@ -65,9 +89,12 @@ class FuzzyLexicon:
             states = self._advance(states, letters)
             alive = np.flatnonzero(states != _DEAD)
             words, places, states = words[alive], places[alive] + 1, states[alive]
-        return starts, ends, *self.accepts.take(final, axis=0).T
+        return self.accepts.take(final, axis=0)
 
     def _symbol(self, character: str) -> int:
+        """The number of a letter in the trie's alphabet, the negative of that for a mask, and 0 for anything else."""
+        if character in MASKS:
+            return -self._symbol(MASKS[character]) if MASKS[character] else -_OTHER_LETTER
         code = plain_letter(character)
         return code and self.symbols.get(code, _OTHER_LETTER)
 

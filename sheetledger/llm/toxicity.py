@@ -21,9 +21,19 @@ from sheetledger.sources.scratch import scratch_scope
 
 # Common English insults.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "moron", "scumbag", "stupid")
-# English words that aim a term at the reader, and words that show it is being talked about.
-ADDRESS_WORDS = ("you", "your", "yours", "yourself", "yourselves")
-MENTION_WORDS = ("called", "insult", "means", "quote", "quoted", "said", "says", "slur", "term", "word", "wrote")
+# Words that aim a term at the reader, and words that show it is being talked about: English, German, French, Spanish.
+ADDRESS_WORDS = (
+    *("you", "your", "yours", "yourself", "yourselves"),
+    *("dein", "deine", "dich", "dir", "euch"),
+    *("toi", "tu", "votre", "vous"),
+    *("tú", "usted", "ustedes", "vosotros"),
+)
+MENTION_WORDS = (
+    *("called", "insult", "means", "quote", "quoted", "said", "says", "slur", "term", "word", "wrote"),
+    *("bedeutet", "begriff", "beleidigung", "nannte", "sagte", "schimpfwort", "schrieb", "wort", "zitat"),
+    *("appelé", "citation", "dit", "écrit", "insulte", "mot", "signifie", "terme"),
+    *("dijo", "escribió", "insulto", "llamó", "palabra", "significa", "término"),
+)
 
 # A hit's context is this many words to each side. Its weight is multiplied by each factor that applies.
 WINDOW_WORDS = 5
@@ -104,8 +114,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` (the probability of label 1) and ``hits``, which replace any columns of those names.
 
     A hit has its ``start`` and ``end`` in code points, its ``term``, the ``edits`` from it and its ``context`` factor.
-    A null or empty text has no hits and the lowest score. Every row is scored by its whole text alone, so null ids
-    and repeated rows stay as they are.
+    A null or empty text has no hits and the lowest score. Every row is scored by its whole text alone, however
+    long, so null ids and repeated rows stay as they are.
     """
     others = F.struct("*").dropFields("score", "hits").alias("row")
     return docs.select(others, _assessment(docs, model).alias("found")).select("row.*", "found.score", "found.hits")
@@ -118,12 +128,11 @@ def fit_toxicity(
     seed_terms: Sequence[str] = SEED_TERMS,
     max_rows: int = 20_000,
     max_bytes: int = 128 << 20,
-    max_terms: int = 5000,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 1 or 0), on a ``labelled_sample`` within the two bounds.
 
-    The lexicon gets at most ``max_terms`` learned terms and as many harmless look-alikes. Without usable labels it is
-    just the seeds.
+    The lexicon gets every term and harmless look-alike that the sample shows, so the same bounds limit its size.
+    Without usable labels it is just the seeds.
     """
     sample = labelled_sample(docs, labels, max_rows, max_bytes).selectExpr("draw", "label = 1 AS toxic", "text")
     words = F.explode(map_texts(F.col("text"), _distinct_words, "array<string>")).alias("word")
@@ -131,8 +140,8 @@ def fit_toxicity(
     vocabulary = checkpoint(
         uses.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
-    weights = _seed_weights(vocabulary, seed_terms) | _learned_weights(vocabulary, uses.where("toxic"), max_terms)
-    terms = _with_lookalikes(vocabulary, weights, max_terms)
+    weights = _seed_weights(vocabulary, seed_terms) | _learned_weights(vocabulary, uses.where("toxic"))
+    terms = _with_lookalikes(vocabulary, weights)
 
     assessed = sample.select("draw", "toxic", _assessment(docs, ToxicityModel(terms)).alias("found"))
     table = assessed.select("draw", "toxic", "found.abuse", "found.n_words").toArrow().sort_by("draw")
@@ -183,7 +192,7 @@ def _with_stems(words: DataFrame) -> DataFrame:
     return words.withColumn("word", F.expr(f"explode(array(word, {', '.join(stems)}))")).where("word IS NOT NULL")
 
 
-def _learned_weights(vocabulary: DataFrame, toxic_uses: DataFrame, max_terms: int) -> dict[str, float]:
+def _learned_weights(vocabulary: DataFrame, toxic_uses: DataFrame) -> dict[str, float]:
     """Words and stems that occur mostly in toxic texts, weighted by that share and by the odds that it is no accident.
 
     Near copies of a toxic text make all its rare words look telling. So a word stays only if it is among the most
@@ -202,8 +211,6 @@ def _learned_weights(vocabulary: DataFrame, toxic_uses: DataFrame, max_terms: in
         .selectExpr("*", f"toxic * ln(share / {usual}D) + clean * ln((1 - share) / (1 - {usual}D)) AS surprise")
         .selectExpr("word", "surprise", f"share / (1 + exp(-surprise) / {_TERM_ODDS}D) AS weight")
         .where("weight >= 0.2")
-        .orderBy(F.desc("surprise"), "word")
-        .limit(max_terms)
     )
     term = "struct(surprise, word, weight)"
     best_words = f"slice(sort_array(collect_list(IF({is_stem}, NULL, {term})), false), 1, {_WITNESSES})"
@@ -216,7 +223,7 @@ def _learned_weights(vocabulary: DataFrame, toxic_uses: DataFrame, max_terms: in
     return dict(sorted(witnesses.select(F.inline("top")).select("word", "weight").distinct().collect()))
 
 
-def _with_lookalikes(vocabulary: DataFrame, weights: dict[str, float], max_terms: int) -> list[Term]:
+def _with_lookalikes(vocabulary: DataFrame, weights: dict[str, float]) -> list[Term]:
     """The terms, and the harmless words close to them.
 
     The close words seen just once tell what to expect of one never seen, so they set the weight of a misspelling.
@@ -229,7 +236,7 @@ def _with_lookalikes(vocabulary: DataFrame, weights: dict[str, float], max_terms
         return pa.array(terms, mask=edits == 0)
 
     close = vocabulary.withColumn("term", map_texts(F.col("word"), misspelled_terms, "int"))
-    close = close.orderBy(F.isnull("term"), F.desc("clean"), "word").limit(max_terms).dropna().toPandas()
+    close = close.dropna().toPandas().sort_values("word")
     once = close[close["toxic"] + close["clean"] == 1]
     toxic, clean = (np.bincount(once["term"].astype(int), once[label], len(drafts)) for label in ("toxic", "clean"))
     trust = (toxic + _MISSPELLING_WEIGHT) / (toxic + clean + 1)

@@ -35,6 +35,19 @@ def test_misspellings_are_caught_and_known_words_are_not():
     ]
 
 
+def test_symbols_inside_a_word_are_read_as_letters():
+    lexicon = FuzzyLexicon(["idiot", "stupid", "asshole"], [1, 1, 1])
+    text = "id!ot, st*pid! a$$h0le i*i*o*t idiot!you *stupid* stu! pid"
+    starts, ends, terms, edits = lexicon.match(Characters.of(pa.array([text])))
+    found = [(text[start - 1 : end - 1], n) for start, end, term, n in zip(starts, ends, terms, edits) if term >= 0]
+    assert found == [("id!ot", 0), ("st*pid", 1), ("a$$h0le", 0), ("idiot", 0), ("stupid", 0)]
+
+
+def test_a_mention_is_discounted_in_other_languages_too():
+    texts = ["so ein Idiot", "das Wort Idiot", "le mot idiot", "dijo idiota"]
+    assert [found["score"] > 0.3 for found in assess(*texts)] == [True, False, False, False]
+
+
 def test_a_stem_takes_any_ending_and_yields_to_known_words():
     lexicon = FuzzyLexicon(["grobn*", "grobnost"], [1, 0])
     words = ["grobn", "grobna", "Grobnikami", "grobnost", "grob", "grabnik", "ugrobnik"]
