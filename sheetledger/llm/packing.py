@@ -55,12 +55,17 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, max_open: int = 4096, lane_pieces: int = 16_384) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, max_open: int = 256, lane_pieces: int = 16_384, run_pieces: int = 1024
+) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, which replace any columns of those names.
 
     Each ``length`` must be from 1 to ``capacity``. Pieces are dealt into lanes of about ``lane_pieces``, also if rows
-    repeat, and each lane streams through its own ``BestFit``, the longest first. Every piece is placed once, and the
-    pieces of a sequence follow each other without a gap. Sequence ids are unique but not consecutive.
+    repeat, and each lane streams through its own ``BestFit``. They come in runs of about ``run_pieces``, each with its
+    longest first, so that the short ones fill most bins before these have to close.
+
+    Every piece is placed once, and the pieces of a sequence follow each other without a gap. Sequence ids are unique
+    but not consecutive. Lanes, runs and ties go by a piece's place in the input, so the layout depends on its splits.
     """
     row = F.struct("*").dropFields("sequence_id", "offset").alias("row")
     rows = checkpoint(pieces.select(row, F.monotonically_increasing_id().alias("arrival")))
@@ -68,6 +73,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_open: int = 4096, lane_pie
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} pieces have no length from 1 to {capacity}")
     n_lanes = 1 + n_pieces // lane_pieces
+    run = F.pmod(F.hash("arrival"), 1 + n_pieces // n_lanes // run_pieces)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = packer = None
@@ -85,7 +91,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_open: int = 4096, lane_pie
     return (
         rows.withColumn("lane", F.pmod(F.xxhash64("arrival"), n_lanes))
         .repartition("lane")
-        .sortWithinPartitions("lane", F.desc("row.length"), "arrival")
+        .sortWithinPartitions("lane", run, F.desc("row.length"), "arrival")
         .mapInArrow(pack, schema)
         .select("row.*", "sequence_id", "offset")
     )

@@ -78,6 +78,13 @@ def test_sample_is_packed_tightly(spark, sample_folder):
     assert max(lengths) <= 2048 and len(lengths) <= 1.01 * sum(lengths) / 2048
 
 
+def test_the_bound_on_open_bins_binds_and_costs_little(spark, sample_folder):
+    pieces = queries.packed_sequences(spark, sample_folder.replace("sf0.01", "sf0.1")).select("length")
+    bounded, unbounded = (pack_pieces(pieces, 2048, **bound).collect() for bound in ({}, {"max_open": 10**6}))
+    assert Counter(bounded) != Counter(unbounded)
+    assert len(sequence_lengths(bounded)) <= 1.005 * sum(piece.length for piece in bounded) / 2048
+
+
 def test_odd_rows_come_back_from_their_sequences(spark):
     pieces = token_pieces(documents(spark, ODD_ROWS), tokenizer_file(), 100, 0, by_word=True)
     clashing = pieces.selectExpr("*", "'extra' AS lane", "'extra' AS arrival", "'extra' AS offset", "'extra' AS row")
