@@ -97,8 +97,12 @@ class _TiledSearch:
         scale = self.scale
 
         def dealt(side: DataFrame, axis: str, n_own: int, other_axis: str, n_other: int) -> DataFrame:
-            tile = f"int(pmod(xxhash64(serial), {n_own})) AS {axis}", f"explode(sequence(0, {n_other - 1})) {other_axis}"
-            return side.selectExpr(*(f"{column} AS {column}" for column in side.columns), *tile)
+            # New names for the columns let Spark tell the two sides apart, which come from one table.
+            return side.selectExpr(
+                *(f"{column} AS {column}" for column in side.columns),
+                f"int(pmod(xxhash64(serial), {n_own})) AS {axis}",
+                f"explode(sequence(0, {n_other - 1})) AS {other_axis}",
+            )
 
         def search(block: pa.Table, lane: pa.Table) -> pa.Table:
             return _search_tile(block, lane.sort_by("vec_id"), scale, k, same_label)

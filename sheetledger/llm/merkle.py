@@ -124,7 +124,7 @@ class Manifest:
         """
         asked = requests.select(F.struct("*").dropFields("leaf", "subroot", "proof").alias("row"), "route")
         if self.height == 0:
-            reached = lookup(asked, self._at_root(), "route", "left")
+            reached = self._at_root(asked.withColumn("digest", F.when(F.col("route") == "", self._root)))
         else:
             asked = asked.withColumn("route", F.expr(_PARENT))
             # Steps repeat so much that they are far larger than their files, by which Spark would choose a broadcast.
@@ -134,10 +134,9 @@ class Manifest:
         return reached.selectExpr("row.*", *(f"IF(digest IS NULL, NULL, {found[name]}) AS {name}" for name in found))
 
     def verify(self, claims: DataFrame) -> DataFrame:
-        """``prove``, with the ``root``, the ``folded_root`` of each ``claimed`` leaf, and whether it is ``verified``."""
-        root = F.lit(self.root).cast("string")
+        """``prove``, with the ``root``, each ``claimed`` leaf's ``folded_root``, and whether it is ``verified``."""
         folded = self.prove(claims).withColumns(
-            {"root": root, "folded_root": folded_root(F.col("claimed"), F.col("proof"))}
+            {"root": self._root, "folded_root": folded_root(F.col("claimed"), F.col("proof"))}
         )
         return folded.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
@@ -152,12 +151,14 @@ class Manifest:
         placed = lookup(lookup(claims, by_leaf, "claimed", "left"), by_id, "doc_id", "left")
         return self.verify(checkpoint(placed.selectExpr("doc_id", "claimed", "coalesce(own_route, route) AS route")))
 
-    def _at_root(self) -> DataFrame:
-        """Where every descent begins: the ``route`` so far, the ``digest`` reached and the ``steps`` taken."""
-        return self.entries.sparkSession.sql(
-            f"SELECT '' AS route, string(:root) AS digest, string(:root) AS subroot, {_NO_STEPS} AS steps",
-            {"root": self.root},
-        )
+    @property
+    def _root(self) -> Column:
+        return F.lit(self.root).cast("string")
+
+    @staticmethod
+    def _at_root(rows: DataFrame) -> DataFrame:
+        """Begin a descent at the ``digest`` of ``rows``, with no ``route`` behind it and no ``steps`` taken."""
+        return rows.withColumns({"route": F.lit(""), "subroot": F.col("digest"), "steps": F.expr(_NO_STEPS)})
 
     def _descend(self, goals: DataFrame) -> DataFrame:
         """Every node on the way to a ``route`` of ``goals``, with its ``children`` and the ``steps`` down to it."""
@@ -168,12 +169,15 @@ class Manifest:
             .selectExpr("depth", "left(route, depth) AS route", "substr(route, depth + 1, 1) AS digit")
             .distinct()
         )
-        frontier, visited = self._at_root(), []
-        for depth in range(self.height):
+
+        def level(table: DataFrame, depth: int) -> DataFrame:
             strategy = "broadcast" if self.arity ** (depth + 1) <= _MAX_BROADCAST_CHILDREN else "merge"
-            records, digits = (table.where(f"depth = {depth}").drop("depth") for table in (self.nodes, turns))
-            visited.append(checkpoint(lookup(frontier, records.hint(strategy), "digest")))
-            frontier = self._step_down(visited[-1].join(digits.hint(strategy), "route"), "digit")
+            return table.where(f"depth = {depth}").drop("depth").hint(strategy)
+
+        visited = [checkpoint(self._at_root(self.nodes.where("depth = 0").drop("depth")))]
+        for depth in range(1, self.height):
+            frontier = self._step_down(visited[-1].join(level(turns, depth - 1), "route"), "digit")
+            visited.append(checkpoint(lookup(frontier, level(self.nodes, depth), "digest")))
         return reduce(DataFrame.unionByName, visited)
 
     def _step_down(self, nodes: DataFrame, digit: str, *kept: str) -> DataFrame:
@@ -193,8 +197,9 @@ def _with_routes(leaves: DataFrame, arity: int) -> tuple[DataFrame, int]:
     numbered = checkpoint(leaves.selectExpr("*", "monotonically_increasing_id() AS _serial", "1 AS _row"))
     ranked = scan_in_order(numbered, ["_group"], ["doc_id", "leaf", "_serial"], sums=["_row"])
     groups = numbered.select("_group", "_row").distinct().withColumn("_all", F.lit(0))
+    ranked_groups = scan_in_order(groups, ["_all"], ["_group"], sums=["_row"])
     width = f"IF(total__row = 1, 0, length(conv(total__row - 1, 10, {arity})))"
     digits = f"lpad(conv(running__row - 1, 10, {arity}), {width}, '0')"
-    starts = checkpoint(scan_in_order(groups, ["_all"], ["_group"], ["_row"]).selectExpr("_group", f"{digits} AS _start"))
+    starts = checkpoint(ranked_groups.selectExpr("_group", f"{digits} AS _start"))
     routed = lookup(ranked, starts, "_group").select(*leaves.columns, F.expr(f"concat(_start, {digits}) AS route"))
     return routed.drop("_group"), starts.selectExpr("max(length(_start))").first()[0] or 0
