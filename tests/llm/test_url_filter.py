@@ -102,9 +102,10 @@ def test_the_list_decides_where_no_rule_does_and_sees_through_users_and_ports(sp
 
 
 def test_only_whole_words_of_a_host_make_it_unwanted(spark):
-    hosts = ["m.Casino-win.example", "www.casino-win.example:1", "ads.top10poker.example", "roads.example", "bethel.org"]
+    hosts = ["m.Casino-win.example", "www.casino-win.example:1", "ads.top10poker.example", "roads.org", "bethel.org"]
     urls = [*ODD_URLS, "http://example.org/casino", *(f"http://{host}/" for host in hosts)]
-    assert bag(unwanted_domains(pages(spark, urls)), "rule") == Counter([("casino-win.example",), ("top10poker.example",)])
+    found = unwanted_domains(pages(spark, urls)).collect()
+    assert sorted(row.rule for row in found) == ["casino-win.example", "top10poker.example"]
 
 
 def test_empty_tables_and_empty_lists(spark):
