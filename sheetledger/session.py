@@ -57,6 +57,18 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def activated(spark: SparkSession) -> Iterator[None]:
+    """Make ``spark`` this thread's active session for a block. Some calls consult that one instead of their own."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run ``actions`` at the same time and return their results in order.
 

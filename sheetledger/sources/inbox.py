@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+from sheetledger.session import activated
 from sheetledger.sources.files import FileClient, FileEntry, address
 from sheetledger.sources.filesystem import Location
 
@@ -56,7 +57,8 @@ def _prepare(spark: SparkSession, folder: Location, ignore: str | None, options:
     root = address(spark, folder)
     if not FileClient().exists(root):
         raise FileNotFoundError(f"there is no folder or file {folder}")
-    spark.dataSource.register(InboxSource)
+    with activated(spark):
+        spark.dataSource.register(InboxSource)
     shares = min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_SHARES)
     return {"path": root, "ignore": ignore or "", "shares": shares, **options}
 

@@ -52,6 +52,7 @@ def test_a_single_file_is_its_own_listing_and_a_missing_folder_is_an_error(spark
     monkeypatch.chdir(tmp_path)
     assert address(spark, "./a*.xlsx") == address(spark, f"file://{tmp_path}/a*.xlsx") == f"file:{tmp_path}/a*.xlsx"
     assert list(map(tuple, list_files(spark, "a*.xlsx").collect())) == [(f"file:{tmp_path}/a*.xlsx", 5, 3)]
+    assert list_files(spark.newSession(), tmp_path).count() == 2
     with pytest.raises(FileNotFoundError):
         list_files(spark, tmp_path / "mistyped")
 
