@@ -60,19 +60,19 @@ def load_mods(
     with scratch_scope() as scope:
         load = store.begin_load()
         mods, _ = concurrently(store.spark, lambda: SentMods.of(cells, store, layout, files), load.first_free_id)
-        outcomes = materialize(stage_mods(load, mods, strays, replay, one_by_one))
+        outcomes = stage_mods(load, mods, strays, replay, one_by_one)
         load.commit()
         return scope.keep(outcomes)
 
 
 @dataclass(frozen=True)
 class SentMods:
-    """Mods as they were sent: ``checked``, with the ``subtasks`` they declare and their items and costs.
+    """Mods as they were sent: ``checked``, with the ``subtasks`` they declare and their priced ``lines``.
 
-    These ``lines`` are priced when they are first asked for, so that a load can judge the mods in the meantime.
+    Checking and pricing each run when they are first asked for, so that a load can do both at the same time.
     """
 
-    checked: DataFrame
+    checked: Callable[[], DataFrame]
     subtasks: DataFrame
     lines: Callable[[], DataFrame]
     files: DataFrame | None
@@ -81,7 +81,7 @@ class SentMods:
     def of(cls, cells: DataFrame, store: Store, layout: ModLayout, files: DataFrame | None) -> "SentMods":
         mods = ExtractedMods.from_cells(cells, layout)
         lines = cache(lambda: materialize(_priced_lines(mods, store.read("companies"))))
-        return cls(materialize(intake.with_turns(mods.checked(), files)), mods.subtasks, lines, files)
+        return cls(cache(lambda: materialize(intake.with_turns(mods.checked(), files))), mods.subtasks, lines, files)
 
     def with_digests(self, checked: DataFrame) -> DataFrame:
         if self.files is not None:
@@ -91,34 +91,44 @@ class SentMods:
         return checked.join(hours, "workbook_id", "left").withColumn("digest", digest).drop("hours_hash")
 
     def only(self, workbooks: DataFrame) -> "SentMods":
-        return replace(self, checked=self.checked.join(workbooks, "workbook_id", "semi"))
+        return replace(self, checked=lambda: self.checked().join(workbooks, "workbook_id", "semi"))
 
 
 def stage_mods(
     load: Load, mods: SentMods, strays: DataFrame | None = None, replay: bool = False, one_by_one: bool = False
 ) -> DataFrame:
-    """Stage all that ``load_mods`` adds. The outcomes that are returned must be read before the load commits."""
-    store = load.store
-    batch, priced, log = concurrently(
-        store.spark,
-        lambda: _Batch.admit(mods, load),
-        mods.lines,
-        lambda: load.read("loaded_mods", near=mods.checked.select("workbook_id")),
-    )
-    verdicts, *_ = concurrently(
+    """Stage all that ``load_mods`` adds, and return the outcomes."""
+    batch, priced = concurrently(load.store.spark, lambda: _Batch.admit(mods, load), mods.lines)
+    store, accepted = load.store, batch.accepted
+
+    def stage_budget() -> DataFrame:
+        verdicts, _ = concurrently(
+            store.spark,
+            lambda: materialize(intake.mark_repeats(mods.with_digests(batch.judged), batch.earlier_loads)),
+            lambda: load.stage(mod_lines=_place_lines(priced, batch, one_by_one)),
+        )
+        lines = load.read_staged("mod_lines")
+        tables = _budget_tables(verdicts.where(f"status = '{LOADED}'"), lines)
+
+        def stage_quarantine() -> None:
+            refused = intake.quarantine_rows(verdicts, _refused_lines(lines), MOD_FILE, store, mods.files, strays)
+            load.stage(quarantine=refused)
+
+        def report() -> DataFrame:
+            # A mod whose event was deleted by hand loads again, and is then in the log twice.
+            log = last_per_key(batch.earlier_loads.unionByName(tables["loaded_mods"]), intake.UPLOAD_KEY, ["event_id"])
+            columns = ["workbook_id", "status", "stored_file_name AS file_name", *FIGURES, "file_id", "event_id"]
+            outcomes = intake.outcomes(verdicts, strays, log.drop("file_name"), FIGURES, replay)
+            return materialize(outcomes.selectExpr(*columns))
+
+        return concurrently(store.spark, report, stage_quarantine, lambda: load.stage(**tables))[0]
+
+    return concurrently(
         store.spark,
-        lambda: materialize(intake.mark_repeats(mods.with_digests(batch.judged), log)),
-        lambda: load.stage(mod_lines=_place_lines(priced, batch, one_by_one), **batch.registers(mods.files, store)),
-        lambda: intake.log_reserved_ids(batch.accepted, load),
-    )
-    lines = load.read_staged("mod_lines")
-    refused = intake.quarantine_rows(verdicts, _refused_lines(lines), MOD_FILE, store, mods.files, strays)
-    load.stage(quarantine=refused, **_budget_tables(verdicts.where(f"status = '{LOADED}'"), lines))
-    # A mod whose event was deleted by hand loads again, and is then in the log twice.
-    log = last_per_key(log.union(load.read_staged("loaded_mods")), intake.UPLOAD_KEY, ["event_id"]).drop("file_name")
-    return intake.outcomes(verdicts, strays, log, FIGURES, replay).selectExpr(
-        "workbook_id", "status", "stored_file_name AS file_name", *FIGURES, "file_id", "event_id"
-    )
+        stage_budget,
+        lambda: load.stage(**batch.registers(mods.files, store)),
+        lambda: intake.log_reserved_ids(accepted, load),
+    )[0]
 
 
 def register_mods(cells: DataFrame, store: Store, layout: ModLayout = MOD_LAYOUT) -> Store:
@@ -160,23 +170,26 @@ class _Batch:
     judged: DataFrame
     accepted: DataFrame
     subtasks: DataFrame
+    earlier_loads: DataFrame
 
     @classmethod
     def admit(cls, mods: SentMods, load: Load) -> "_Batch":
-        sound = mods.checked.where("status = 'ok'")
-        events, tasks = concurrently(
+        checked = mods.checked()
+        sound = checked.where("status = 'ok'")
+        events, tasks, log = concurrently(
             load.store.spark,
             lambda: load.read("budget_events", near=sound.select(*MOD_KEY)),
             lambda: load.read("project_tasks", near=sound.selectExpr("proj_no AS project_no", "task_no")),
+            lambda: load.read("loaded_mods", near=checked.select("workbook_id")),
         )
-        sized = mods.checked.selectExpr(
+        sized = checked.selectExpr(
             "*", f"{N_ITEM_PLACES} + {_grid_place('last_col', 'col_blocks')} AS ids_per_row"
         ).selectExpr("*", f"({_grid_place('last_row', 'row_blocks')} + 1) * ids_per_row AS n_ids")
         judged = materialize(intake.reserve_ids(judge_mods(sized, events, "turn"), load.first_free_id()))
         accepted = materialize(_with_task_ids(judged.where(f"status = '{LOADED}'"), tasks))
         stored_tasks = accepted.where(f"task_id < {load.first_free_id()}L").select("task_id")
         stored_subtasks = load.read("project_subtasks", near=stored_tasks)
-        return cls(judged, accepted, materialize(_merge_subtasks(mods.subtasks, accepted, stored_subtasks)))
+        return cls(judged, accepted, materialize(_merge_subtasks(mods.subtasks, accepted, stored_subtasks)), log)
 
     def registers(self, files: DataFrame | None, store: Store) -> dict[str, DataFrame]:
         """The rows to add that need no prices, by table. Staging picks each table's columns from them by name."""

@@ -154,7 +154,8 @@ def _replace_mods(cells: DataFrame, store: Store, layout: ModLayout, files: Data
     resent = lookup(headers, stored.select(*MOD_KEY).distinct(), MOD_KEY, "semi").select("workbook_id")
     own_cells = materialize(lookup(cells, resent, "workbook_id", "semi"))
     mods, _ = concurrently(store.spark, lambda: SentMods.of(own_cells, store, layout, files), load.first_free_id)
-    sound = mods.with_digests(mods.checked.where("status = 'ok'"))
+    checked, _ = concurrently(store.spark, mods.checked, mods.lines)
+    sound = mods.with_digests(checked.where("status = 'ok'"))
     corrections = _Corrections.among(sound, "mod", MOD_KEY, load, "loaded_mods", files is not None)
     if corrections.due.isEmpty():
         return corrections.names

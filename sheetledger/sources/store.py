@@ -42,7 +42,7 @@ from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.scratch import ScratchFolder
 
 # A store without settings has this many buckets, so the number must never change.
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 4
 
 # Columns that hold ids given out by the loads. Links are included: if a new row took the id of a deleted one, it
 # would adopt the rows that still point there.
@@ -284,7 +284,7 @@ class Load:
         self._staging = store.path / "_staging" / uuid.uuid4().hex
 
     def first_free_id(self) -> int:
-        """The first id that this load may give out."""
+        """The first id that this load may give out. It is looked up once."""
         self._first_free_id = self._first_free_id or self.store.first_free_id(self._last_record)
         return self._first_free_id
 

@@ -106,9 +106,9 @@ def test_the_digest_notices_any_edit_without_a_shuffle_of_its_own(spark, loaded,
     digests = []
     for edit in edits:
         mods = SentMods.of(cells(spark, {1: sample_mod(**edit)}), loaded, MOD_LAYOUT, None)
-        digests.append(mods.with_digests(mods.checked).first().digest)
+        digests.append(mods.with_digests(mods.checked()).first().digest)
     assert len(set(digests)) == len(edits) and digests[-1] == loaded.read("loaded_mods").first().digest
-    assert "(distinct " not in plan_of(*written[-4:], mods.with_digests(mods.checked))
+    assert "(distinct " not in plan_of(*written[-4:], mods.with_digests(mods.checked()))
 
 
 def test_a_later_mod_adds_items_but_keeps_the_first_task_and_subtasks(spark, loaded):
