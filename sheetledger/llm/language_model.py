@@ -1,14 +1,14 @@
 """Score documents with a stupid-backoff n-gram model (Brants et al., "Large Language Models in Machine Translation").
 
-The model is a set of count tables, one for each range of n-gram hashes. Exploded n-grams are grouped into them and
-joined to them, and the tokens' scores are summed per document. N-grams are exploded once per block of documents, so
-the most frequent word costs a row per block and no key is hot. The ranges are worked off one after another, and only
-one range's shuffle is on disk at a time.
+The model is never in one place. For each order, the exploded n-grams are shuffled by their hash; each hash partition
+is summed into its part of the count table and joined back to the n-grams; the joined counts return to their documents
+and are summed there. A row for every n-gram would be ten times the corpus, so rows hold packed columns of n-grams,
+already counted within a block of documents. The most frequent word thus costs one entry per block. For counts that can
+be saved, queried and used again, see ``count_tables``.
 """
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,37 +18,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetledger.llm.arrays import chain, ranges, run_starts
+from sheetledger.llm.arrays import chain, offsets_of, ranges, run_starts
 from sheetledger.llm.tables import checkpoint, whole_text
 from sheetledger.llm.texts import Words, hash_strings, text_slices
-from sheetledger.sources.scratch import release
 
 BLOCK_BYTES = 4 << 20
-HASH_RANGES = 3
-
-_GRAMS_PER_ROW = 4096
-
-
-@dataclass(frozen=True)
-class NgramCounts:
-    """The n-grams of a corpus of ``n_tokens``, up to ``order``: a table of ``gram`` and ``count`` per range of hashes."""
-
-    tables: list[DataFrame]
-    order: int
-    n_tokens: int
-
-    @classmethod
-    def of(cls, corpus: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> "NgramCounts":
-        """Count every ``text`` of ``corpus`` once, to score any number of other tables with the result."""
-        blocks = _token_blocks(corpus.select(F.lit(0).alias("doc_id"), "text"), block_bytes)
-        counts = _count(blocks, order, min_count=1)
-        release(blocks)
-        return counts
-
-    def score(self, docs: DataFrame, alpha: float = 0.4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """``backoff_scores`` of ``docs`` under these counts."""
-        blocks = _token_blocks(docs, block_bytes)
-        return _document_scores(blocks, _join_counts(blocks, self), self, alpha, leave_out=False)
+PARTITION_GRAMS = 1 << 20
 
 
 def backoff_scores(
@@ -68,17 +43,34 @@ def backoff_scores(
     longer one that is unseen. An unseen word counts as ``alpha`` occurrences. A null, empty or blank text has no
     tokens, the score 0 and nulls after it. A task holds one block, or one document if that is longer.
     """
+    blocks = token_blocks(docs, block_bytes).selectExpr("*", "true AS scored", f"{training is None} AS counted")
     if training is not None:
-        return NgramCounts.of(training, order, block_bytes).score(docs, alpha, block_bytes)
-    blocks = _token_blocks(docs, block_bytes)
-    # An n-gram that occurs once occurs in no other row, so it is unseen with or without its count.
-    counts = _count(blocks, order, min_count=2)
-    joined = _join_counts(blocks, counts)
-    release(*counts.tables)
-    return _document_scores(blocks, joined, counts, alpha, leave_out=True)
+        anonymous = training.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "text")
+        blocks = blocks.union(token_blocks(anonymous, block_bytes).selectExpr("*", "false", "true"))
+    blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
+    n_tokens, n_counted = blocks.selectExpr("nvl(sum(n_tokens), 0)", "nvl(sum(IF(counted, n_tokens, 0)), 0)").first()
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = max(4 * n_tasks, n_tokens // PARTITION_GRAMS)
+    counts = reduce(
+        DataFrame.union,
+        (checkpoint(_join_counts(_exploded_ngrams(blocks, n, n_parts))) for n in range(order, 0, -1)),
+    )
 
+    def sum_per_document(block: pa.Table, joined: pa.Table) -> pa.Table:
+        return _document_scores(block, joined.sort_by("part"), order, alpha, n_counted)
 
-def _token_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    scores = f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, n_unseen long, log10_score double"
+    return (
+        blocks.where("scored")
+        .groupBy("block")
+        .cogroup(counts.groupBy("block"))
+        .applyInArrow(sum_per_document, scores)
+        .withColumn("log10_per_token", F.expr("try_divide(log10_score, n_tokens)"))
+        .withColumn("perplexity", F.expr("power(10, -log10_per_token)"))
+    )
+
+
+def token_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Runs of whole documents, each token an index into the hashes of the block's distinct words."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,140 +82,103 @@ def _token_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 block = {
                     "doc_ids": pa.ListArray.from_arrays([0, len(words.per_text)], batch["doc_id"][rows]),
                     "n_tokens": [len(words.ids)],
-                    "lengths": [_pack(words.per_text)],
+                    "lengths": [pack(words.per_text)],
                     "vocabulary": [hash_strings(plain.dictionary).tobytes()],
-                    "tokens": [_pack(plain.indices.to_numpy()[words.ids])],
+                    "tokens": [pack(plain.indices.to_numpy()[words.ids])],
                 }
                 yield pa.record_batch(block)
 
     id_type = dict(docs.dtypes)["doc_id"]
     schema = f"doc_ids array<{id_type}>, n_tokens long, lengths binary, vocabulary binary, tokens binary"
-    blocks = docs.select("doc_id", whole_text()).mapInArrow(tokenize, schema)
-    return checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return docs.select("doc_id", whole_text()).mapInArrow(tokenize, schema)
 
 
-def _ngrams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each order and token of a block, whether an n-gram ends there; and the hashes of those that do."""
-    tokens = np.frombuffer(block["vocabulary"], np.uint64)[_unpack(block["tokens"])]
-    grams = [tokens]
-    for _ in range(order - 1):
-        grams.append(chain(np.roll(grams[-1], 1), tokens))
-    ends = ranges(0, _unpack(block["lengths"])) >= np.arange(order)[:, None]
-    return ends, np.stack(grams)[ends]
+def _ngrams(block: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in a block at which an n-gram ends, and the hashes of those n-grams."""
+    grams = tokens = np.frombuffer(block["vocabulary"], np.uint64)[unpack(block["tokens"])]
+    for _ in range(n - 1):
+        grams = chain(np.roll(grams, 1), tokens)
+    ends = np.flatnonzero(ranges(0, unpack(block["lengths"])) >= n - 1)
+    return ends, grams[ends]
 
 
-def _exploded_ngrams(blocks: DataFrame, order: int, part: int, n_parts: int) -> DataFrame:
-    """Each ``block``'s distinct n-grams in one range of hashes: ``gram``, its rank there (``slot``) and its ``count``."""
-    lowest, highest = np.uint64((part << 64) // n_parts), np.uint64((part + 1 << 64) // n_parts - 1)
+def _exploded_ngrams(blocks: DataFrame, n: int, n_parts: int) -> DataFrame:
+    """For each block and range of hashes (``part``), the distinct ``grams`` in ascending order and their ``counts``."""
 
-    def distinct_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            grams = _ngrams(block, order)[1]
-            grams.sort()
-            grams = grams[: grams.searchsorted(highest, "right")]
-            firsts = run_starts(grams)
-            n_lower = firsts.searchsorted(grams.searchsorted(lowest))
-            firsts = firsts[n_lower:]
-            starts = np.arange(0, len(firsts), _GRAMS_PER_ROW)
-            offsets = np.append(starts, len(firsts)).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(starts), block["block"]),
-                    "first_slot": starts + n_lower,
-                    "grams": pa.ListArray.from_arrays(offsets, grams[firsts].view(np.int64)),
-                    "counts": pa.ListArray.from_arrays(offsets, np.diff(firsts, append=len(grams))),
-                }
-            )
-
-    return (
-        blocks.select("block", "vocabulary", "tokens", "lengths")
-        .mapInArrow(distinct_ngrams, "block long, first_slot long, grams array<long>, counts array<long>")
-        .select("block", "first_slot", "counts", F.posexplode("grams").alias("at", "gram"))
-        .selectExpr("block", "gram", "first_slot + at AS slot", "counts[at] AS count")
-    )
-
-
-def _count(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
-    def count_table(part: int) -> DataFrame:
-        totals = _exploded_ngrams(blocks, order, part, HASH_RANGES).groupBy("gram").agg(F.sum("count").alias("count"))
-        return checkpoint(totals.where(F.col("count") >= min_count))
-
-    n_tokens = blocks.selectExpr("nvl(sum(n_tokens), 0)").first()[0]
-    return NgramCounts([count_table(part) for part in range(HASH_RANGES)], order, n_tokens)
-
-
-def _join_counts(blocks: DataFrame, counts: NgramCounts) -> DataFrame:
-    """``block``, ``slot`` and the corpus's ``count`` of each n-gram that has one."""
-
-    def joined(part: int, table: DataFrame) -> DataFrame:
-        wanted = _exploded_ngrams(blocks, counts.order, part, len(counts.tables)).drop("count")
-        return checkpoint(wanted.join(table, "gram").drop("gram"))
-
-    return reduce(DataFrame.union, (joined(part, table) for part, table in enumerate(counts.tables)))
-
-
-def _document_scores(
-    blocks: DataFrame, joined: DataFrame, counts: NgramCounts, alpha: float, leave_out: bool
-) -> DataFrame:
-    order, n_counted = counts.order, counts.n_tokens
-
-    def back_off(block: pa.Table, found: pa.Table) -> pa.Table:
-        return _longest_seen(block.to_pylist()[0], found, order, n_counted, leave_out)
-
-    sums = (
-        blocks.drop("doc_ids")
-        .groupBy("block")
-        .cogroup(joined.groupBy("block"))
-        .applyInArrow(back_off, "block long, row int, count long, context long, n_backoffs int")
-        .groupBy("block", "row")
-        .agg(
-            F.expr("count(*) AS n_tokens"),
-            F.expr("count_if(count = 0) AS n_unseen"),
-            F.expr(f"sum(log10(greatest(count, 1) / context) + n_backoffs * log10({alpha})) AS log10_score"),
-        )
-    )
-    return (
-        blocks.select("block", F.posexplode("doc_ids").alias("row", "doc_id"))
-        .join(sums, ["block", "row"], "left")
-        .selectExpr("doc_id", *(f"nvl({name}, 0) AS {name}" for name in ("n_tokens", "n_unseen", "log10_score")))
-        .withColumn("log10_per_token", F.expr("try_divide(log10_score, n_tokens)"))
-        .withColumn("perplexity", F.expr("power(10, -log10_per_token)"))
-    )
-
-
-def _longest_seen(block: dict, found: pa.Table, order: int, n_counted: int, leave_out: bool) -> pa.Table:
-    """For each token: its ``row``, the ``count`` of its longest seen n-gram and of the ``context``, and ``n_backoffs``."""
-    lengths = _unpack(block["lengths"])
-    rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    ends, grams = _ngrams(block, order)
-    ascending = np.argsort(grams, kind="stable")
-    places, grams = np.flatnonzero(ends)[ascending], grams[ascending]
-    uses = np.diff(run_starts(grams), append=len(grams))
-    totals = np.zeros(len(uses), np.int64)
-    totals[found["slot"].to_numpy()] = found["count"].to_numpy()
-    totals = totals.repeat(uses)
-    if leave_out:
-        own = np.diff(run_starts(grams, np.tile(rows, order)[places]), append=len(grams))
-        totals = np.maximum(totals - own.repeat(own), 0)
-    by_order = np.zeros(ends.shape, np.int64)
-    by_order.ravel()[places] = totals
-
-    count, context = by_order[0].copy(), np.maximum(n_counted - leave_out * lengths, 1)[rows]
-    for shorter, longer in zip(by_order, by_order[1:]):
-        seen = np.flatnonzero(longer)
-        count[seen], context[seen] = longer[seen], shorter[seen - 1]
-    n_backoffs = (ends & (by_order == 0)).sum(axis=0, dtype=np.int32)
-    owner = np.full(len(rows), block["block"])
-    return pa.table({"block": owner, "row": rows, "count": count, "context": context, "n_backoffs": n_backoffs})
-
-
-def _pack(numbers: np.ndarray) -> bytes:
+            grams, counts = np.unique(_ngrams(block, n)[1], return_counts=True)
+            parts = ((grams >> 32) * n_parts >> 32).astype(np.int64)
+            firsts = run_starts(parts)
+            if len(firsts):
+                yield pa.record_batch(
+                    {
+                        "part": parts[firsts],
+                        "block": np.full(len(firsts), block["block"]),
+                        "grams": [some.tobytes() for some in np.split(grams, firsts[1:])],
+                        "counts": [pack(some) for some in np.split(counts * block["counted"], firsts[1:])],
+                        "wanted": np.full(len(firsts), block["scored"]),
+                    }
+                )
+
+    schema = "part long, block long, grams binary, counts binary, wanted boolean"
+    return blocks.drop("doc_ids").mapInArrow(explode, schema).withColumn("n", F.lit(n))
+
+
+def _join_counts(exploded: DataFrame) -> DataFrame:
+    """Sum each hash partition into its count table, and merge-join that to the n-grams that the blocks want."""
+
+    def count_and_join(partition: pa.Table) -> pa.Table:
+        by_block = [np.frombuffer(grams, np.uint64) for grams in partition["grams"].to_pylist()]
+        grams = np.concatenate(by_block)
+        merged = np.argsort(grams, kind="stable")
+        firsts = run_starts(grams[merged])
+        counts = np.concatenate([unpack(counts) for counts in partition["counts"].to_pylist()])
+        count_table = np.add.reduceat(counts[merged], firsts)
+        counts[merged] = np.repeat(count_table, np.diff(firsts, append=len(grams)))
+        answers = [pack(some) for some in np.split(counts, offsets_of([len(some) for some in by_block])[1:-1])]
+        return partition.select(["block", "n", "part"]).append_column("counts", [answers]).filter(partition["wanted"])
+
+    return exploded.groupBy("part").applyInArrow(count_and_join, "block long, n int, part long, counts binary")
+
+
+def _document_scores(row: pa.Table, joined: pa.Table, order: int, alpha: float, n_counted: int) -> pa.Table:
+    block = row.drop_columns("doc_ids").to_pylist()[0]
+    lengths = unpack(block["lengths"])
+    documents = np.repeat(np.arange(len(lengths)), lengths)
+
+    def counts_elsewhere(n: int) -> tuple[np.ndarray, np.ndarray]:
+        ends, grams = _ngrams(block, n)
+        ascending = np.argsort(grams, kind="stable")
+        places, grams = ends[ascending], grams[ascending]
+        parts = joined.filter(pc.field("n") == n)["counts"].to_pylist()
+        totals = np.concatenate([np.zeros(0, np.int64), *map(unpack, parts)])
+        own = np.diff(run_starts(grams, documents[places]), append=len(grams))
+        counts = np.zeros(len(documents), np.int64)
+        uses = np.diff(run_starts(grams), append=len(grams))
+        counts[places] = totals.repeat(uses) - block["counted"] * own.repeat(own)
+        return ends, counts
+
+    _, counts = counts_elsewhere(1)
+    n_unseen = np.bincount(documents[counts == 0], minlength=len(lengths))
+    scores = np.where(counts > 0, counts, alpha) / np.maximum(n_counted - block["counted"] * lengths, 1)[documents]
+    for n in range(2, order + 1):
+        contexts, (ends, counts) = counts, counts_elsewhere(n)
+        seen = np.flatnonzero(counts)
+        scores[ends] *= alpha
+        scores[seen] = counts[seen] / contexts[seen - 1]
+    sums = np.bincount(documents, np.log10(scores), len(lengths)).astype(float)
+    doc_ids = pc.list_flatten(row["doc_ids"])
+    return pa.table({"doc_id": doc_ids, "n_tokens": lengths, "n_unseen": n_unseen, "log10_score": sums})
+
+
+def pack(numbers: np.ndarray) -> bytes:
     """Natural numbers, compressed after grouping their bytes by significance."""
     width = np.min_scalar_type(numbers.max(initial=0)).itemsize
     planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
     return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel().astype(np.int64)

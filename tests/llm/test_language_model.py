@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from sheetledger.llm import queries
-from sheetledger.llm.language_model import NgramCounts, backoff_scores
+from sheetledger.llm.count_tables import NgramCounts, leave_one_out_scores
+from sheetledger.llm.language_model import backoff_scores
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
@@ -64,22 +65,22 @@ def test_scores_against_a_training_corpus(spark, n_training):
     assert_scores(found, expected_scores(rows, 4, training))
 
 
-def test_count_tables_hold_every_ngram_once_and_serve_several_corpora(spark):
-    training = [(n, prose(n % 12, 90)) for n in range(20)]
-    counts = NgramCounts.of(documents(spark, training), block_bytes=2000)
-    expected = ngram_counts([text for _, text in training], 3)
+def test_saved_count_tables_hold_every_ngram_and_score_another_corpus(spark, tmp_path):
+    training, rows = [(n, prose(n % 12, 90)) for n in range(20)], [(1, prose(3)), (2, None), (3, prose(40))]
+    NgramCounts.of(documents(spark, training), block_bytes=2000).write(tmp_path / "model")
+    counts, expected = NgramCounts.read(spark, tmp_path / "model"), ngram_counts([text for _, text in training], 3)
     assert counts.n_tokens == expected.pop(())
     assert sorted(row["count"] for table in counts.tables for row in table.collect()) == sorted(expected.values())
-    for rows in ([(1, prose(3)), (2, None)], [(3, prose(40))]):
-        assert_scores(counts.score(documents(spark, rows)), expected_scores(rows, 3, training))
+    assert_scores(counts.score(documents(spark, rows)), expected_scores(rows, 3, training))
 
 
-def test_spark_counts_joins_and_sums(spark, large_input_plans, written):
-    scores = backoff_scores(documents(spark, [(n, prose(n % 3)) for n in range(6)]))
+def test_count_tables_are_grouped_joined_and_summed_by_spark(spark, large_input_plans, written):
+    scores = leave_one_out_scores(documents(spark, ODD_ROWS), block_bytes=400)
     _, counting, *_, joining, summing = (str(rows._jdf.queryExecution().optimizedPlan()) for rows in [*written, scores])
     assert "Generate" in counting and "Aggregate [gram" in counting
     assert "Generate" in joining and "Join Inner, (gram" in joining
     assert "Aggregate [block" in summing
+    assert_scores(scores, expected_scores(ODD_ROWS, 3))
 
 
 def test_symbol_junk_scores_worse_than_prose(spark):
