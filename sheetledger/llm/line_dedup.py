@@ -3,13 +3,16 @@
 Similar lines are found as in Li et al., "Pass-Join" (2011): cut into one segment more than the edits allowed, a line
 keeps some segment intact, close to its old place. Candidates are verified with the diagonal-band form of Myers's
 bit-vector algorithm (Hyyrö, 2003). Lines travel as 128-bit digests; only those with a candidate are fetched as text.
+
+Lines from one template all share a segment. Such a crowd is indexed again by what remains of its lines without the
+text that they all have, so it costs time in proportion to its lines and not to their pairs.
 """
 
 from collections.abc import Callable
 from functools import reduce
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetledger.llm.tables import checkpoint, document_key, keyed_texts
@@ -20,6 +23,14 @@ DIGEST = ["line_hash", "line_check"]
 # The lines that share a segment are paired in tiles of about this many lines a side.
 TILE_LINES = 256
 
+# Beyond this many lines, cutting a bucket's lines again is cheaper than pairing them.
+CROWD_LINES = 1024
+
+# A template with several fields keeps its crowd together for a cut or two, before the fields tell the lines apart.
+_PATIENT_CUTS = 3
+
+Entry = Callable[[Column, Column, Column], Column]
+
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, length_per_edit: int = 10) -> DataFrame:
     """For each row: ``doc_id``, the ``text`` that is left, ``n_lines``, ``n_removed`` and the ``removed`` lines.
@@ -31,13 +42,13 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, lengt
     names the earliest similar line, their ``distance``, and in ``n_links`` how many earlier ones are similar.
 
     A null text stays null and, like an empty one, has no lines. Rows with the same id and text are one document, and
-    each gets its result.
+    each gets its result. A very long text is split by one task, which holds a few copies of it.
     """
     budgets = _budgets(max_edits, min_length, length_per_edit)
     occurrences = _occurrences(docs, budgets)
     lines = _recurring_lines(occurrences)
     copies = (
-        lookup(occurrences, lines.where("copies > 1").hint("shuffle_hash"), DIGEST)
+        lookup(occurrences, lines.where("copies > 1").hint("merge"), DIGEST)
         .where("place != first")
         .selectExpr("place", "struct(first AS source, 0 AS distance) AS link", "0L AS n_links")
     )
@@ -49,7 +60,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, lengt
     removal = """struct(place.line_no, link.source.key.doc_id AS source_doc_id, link.source.line_no AS source_line_no,
                         link.distance, n_links)"""
     removals = copies.union(variants).groupBy("place.key").agg(F.expr(f"sort_array(collect_set({removal})) AS removed"))
-    return _without_lines(lookup(docs.select(document_key(), "text"), removals.hint("shuffle_hash"), "key", "left"))
+    return _without_lines(lookup(docs.select(document_key(), "text"), removals.hint("merge"), "key", "left"))
 
 
 def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, length_per_edit: int = 10) -> DataFrame:
@@ -140,24 +151,40 @@ def _occurrences(docs: DataFrame, budgets: dict[int, int]) -> DataFrame:
     )
 
 
-def _index_keys(budgets: dict[int, int]) -> Column:
+def _bare_key(key: Column, start: Column, size: Column) -> Column:
+    return key
+
+
+def _placed_key(key: Column, start: Column, size: Column) -> Column:
+    return F.struct(key.alias("segment"), start.alias("start"), size.alias("size"))
+
+
+def _index_keys(budgets: dict[int, int], entry: Entry = _bare_key) -> Column:
     """A line's segment keys for its own budget, and for that of any shorter line that may be similar to it."""
     parts = []
     for (edits, shortest), next_shortest in zip_longest(budgets.items(), list(budgets.values())[1:]):
-        keys = _segment_keys(edits, shortest)
+        keys = _segment_keys(edits, shortest, entry)
         parts.append(keys if next_shortest is None else F.when(F.col("length") < next_shortest + edits, keys))
     return F.flatten(F.array_compact(F.array(parts)))
 
 
-def _segment_keys(max_edits: int, min_length: int) -> Column:
+def _shifts(max_edits: int) -> list[int]:
+    return [min(segment, max_edits - segment) for segment in range(max_edits + 1)]
+
+
+def _shortest_cut(max_edits: int) -> int:
+    return max_edits + 1 + sum(_shifts(max_edits))
+
+
+def _segment_keys(max_edits: int, min_length: int, entry: Entry) -> Column:
     """The index keys of a ``line`` of some ``length``, of which any two similar lines share one.
 
     Lengths fall into classes that cut their segments alike, and a line near the bottom of its class also joins the
     class below. Some intact segment has no more edits before it than segments before it, and likewise after it. So a
     segment is measured from the nearer end of the line, and is indexed at each shift that those edits could cause.
     """
-    shifts = [min(segment, max_edits - segment) for segment in range(max_edits + 1)]
-    if min_length < len(shifts) + sum(shifts):
+    shifts = _shifts(max_edits)
+    if min_length < _shortest_cut(max_edits):
         raise ValueError(f"lines of {min_length} characters are too short to be cut for {max_edits} edits")
     line, length = F.col("line"), F.col("length")
 
@@ -170,7 +197,7 @@ def _segment_keys(max_edits: int, min_length: int) -> Column:
                 # Cutting bytes takes constant time, and for ASCII it is the same as cutting characters.
                 as_bytes, as_text = (F.substring(form, start + shift + 1, size) for form in (line.cast("binary"), line))
                 part = F.when(F.octet_length(line) == length, as_bytes).otherwise(as_text.cast("binary"))
-                found.append(F.xxhash64(shortest, F.lit(segment), part))
+                found.append(entry(F.xxhash64(shortest, F.lit(segment), part), start + shift, size))
         return F.array(found)
 
     classes = (F.greatest(n - n % max(4 * max_edits, 1), F.lit(min_length)) for n in (length, length - max_edits))
@@ -182,15 +209,14 @@ def _recurring_lines(occurrences: DataFrame) -> DataFrame:
 
     A bucket is a segment key, with the number of tiles that its lines are cut into along each side.
     """
-    n_tasks = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = occurrences.select(F.explode("segments").alias("segment"), *DIGEST)
     index = (
         probes.groupBy("segment")
         .agg(F.expr("min(line_hash) < max(line_hash) AS is_shared"), F.expr("count(*) AS n"))
         .where("is_shared")
-        .selectExpr("segment", f"least(ceil(n / {TILE_LINES}), ceil(sqrt({n_tasks}))) AS n_tiles")
+        .select("segment", _n_tiles(occurrences.sparkSession))
     )
-    hits = lookup(probes, index.hint("shuffle_hash"), "segment").selectExpr(*DIGEST, "(segment, n_tiles) AS bucket")
+    hits = lookup(probes, index.hint("merge"), "segment").selectExpr(*DIGEST, "(segment, n_tiles) AS bucket")
     return checkpoint(
         occurrences.drop("segments")
         .unionByName(hits, allowMissingColumns=True)
@@ -200,6 +226,96 @@ def _recurring_lines(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def _n_tiles(spark: SparkSession) -> Column:
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return F.expr(f"least(ceil(n / {TILE_LINES}), ceil(sqrt({n_tasks}))) AS n_tiles")
+
+
+def _split_crowds(near: DataFrame, budgets: dict[int, int]) -> DataFrame:
+    """``near`` with its crowded ``buckets`` replaced by smaller ones, of which any two similar lines still share one.
+
+    Lines that align on an intact segment are as close without it, so their rests share a segment in turn. A crowd of
+    truly similar lines would only be multiplied by that, so it stays as it is where a cut leaves no fewer pairs.
+    """
+    members, n_tiles = near.select("line_id", F.inline("buckets")), _n_tiles(near.sparkSession)
+    crowds = checkpoint(members.groupBy("segment").agg(F.expr("count(*) AS n")).where(f"n > {CROWD_LINES}"))
+    settled, n_cuts = [lookup(members, crowds, "segment", "left_anti")], 0
+    entries = near.select("line_id", "line", F.inline(_index_keys(budgets, _placed_key)))
+    while not crowds.isEmpty():
+        n_cuts += 1
+        crowded = checkpoint(lookup(entries, crowds, "segment"))
+        rests = checkpoint(_cut_again(crowded, max(budgets)))
+        entries = rests.select("line_id", "line", F.inline("keys"))
+        parts = checkpoint(_judged_parts(rests, patient=n_cuts <= _PATIENT_CUTS))
+        uncut = parts.where("futile").selectExpr("crowd AS segment").distinct()
+        is_crowd = F.expr(f"divisible AND n > {CROWD_LINES}")
+        small = parts.where("NOT futile").where(~is_crowd).select("segment", n_tiles)
+        settled.append(lookup(crowded, uncut, "segment", "left_semi").select("line_id", "segment", n_tiles))
+        settled.append(lookup(entries.select("line_id", "segment"), small, "segment"))
+        crowds = parts.where("NOT futile").where(is_crowd).select("segment", "n")
+    if not n_cuts:
+        return near
+    buckets = F.expr("collect_set((segment, n_tiles)) AS buckets")
+    regrouped = reduce(DataFrame.unionByName, settled).groupBy("line_id").agg(buckets)
+    return checkpoint(near.drop("buckets").join(regrouped.hint("merge"), "line_id"))
+
+
+def _cut_again(crowded: DataFrame, max_edits: int) -> DataFrame:
+    """The rest of each ``line`` in a ``crowd`` of ``n_crowd``, and its ``keys``.
+
+    The shared segment goes, and so does whatever the whole crowd has at either end of the text before and after it.
+    Rests too short to be cut, and those that may be similar to them, share a key of size 0.
+    """
+    sides = {"before": F.expr("substr(line, 1, start)"), "after": F.expr("substr(line, start + size + 1)")}
+    common = crowded.groupBy("segment").agg(*(_common_ends(side).alias(name) for name, side in sides.items()))
+    rest = F.concat(*(_without_ends(side, F.col(name)) for name, side in sides.items()))
+
+    def entry(key: Column, start: Column, size: Column) -> Column:
+        return _placed_key(F.xxhash64("crowd", key), start, size)
+
+    shortest, nothing = _shortest_cut(max_edits), F.lit(0)
+    too_short = F.when(F.col("length") < shortest + max_edits, F.array(entry(nothing, nothing, nothing)))
+    keys = F.flatten(F.array_compact(F.array(_segment_keys(max_edits, shortest, entry), too_short)))
+    return (
+        lookup(crowded, common, "segment")
+        .select("line_id", F.expr("segment AS crowd"), F.expr("n AS n_crowd"), rest.alias("line"))
+        .distinct()
+        .withColumn("length", F.length("line"))
+        .withColumn("keys", keys)
+    )
+
+
+def _common_ends(text: Column) -> Column:
+    """An aggregate: how many characters all texts share at their ``head``, and beyond that at their ``tail``."""
+
+    def common_prefix(form: Column) -> Column:
+        same = F.zip_with(_characters(F.min(form)), _characters(F.max(form)), lambda one, other: one.eqNullSafe(other))
+        return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+    head = common_prefix(text)
+    tail = F.least(common_prefix(F.reverse(text)), F.min(F.length(text)) - head)
+    return F.struct(head.alias("head"), tail.alias("tail"))
+
+
+def _without_ends(text: Column, ends: Column) -> Column:
+    return F.substring(text, ends["head"] + 1, F.length(text) - ends["head"] - ends["tail"])
+
+
+def _judged_parts(rests: DataFrame, patient: bool) -> DataFrame:
+    """Each new ``segment`` that ``n`` > 1 rests share, and whether cutting its ``crowd`` was ``futile``.
+
+    If ``patient``, a part that holds nearly the whole crowd and is still ``divisible`` is not held against the cut.
+    """
+    parts = (
+        rests.select("crowd", "n_crowd", F.inline("keys"))
+        .groupBy("crowd", "n_crowd", "segment")
+        .agg(F.expr("count(*) AS n"), F.expr("min(size) > 0 AS divisible"))
+        .where("n > 1")
+    )
+    share_of_pairs = f"IF({patient} AND divisible AND n >= 0.9 * n_crowd, 0, power(n / n_crowd, 2))"
+    return lookup(parts, parts.groupBy("crowd").agg(F.expr(f"sum({share_of_pairs}) >= 1 AS futile")), "crowd")
+
+
 def _pair_parity(line: Column) -> Column:
     """64 bits, of which each pair of neighbouring characters flips one. An edit changes four of them at most."""
 
@@ -240,6 +356,7 @@ def _links(docs: DataFrame, lines: DataFrame, budgets: dict[int, int]) -> DataFr
     budget = F.coalesce(*(F.when(shorter >= length, edits) for edits, length in reversed(budgets.items())))
     facts = {"line_id": F.monotonically_increasing_id(), "length": F.length(line), "parity": _pair_parity(line)}
     near = checkpoint(_with_text(docs, lines.where("size(buckets) > 0")).withColumns(facts))
+    near = _split_crowds(near, budgets)
 
     def tiled(side: str, own_axis: str, other_axis: str) -> DataFrame:
         return near.select("*", F.inline("buckets")).selectExpr(

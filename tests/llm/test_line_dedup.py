@@ -60,6 +60,34 @@ def test_texts_match_brute_force_without_python_on_executors(spark, large_input_
     assert not any(word in shown for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
+def templated_lines(n, template, field_length, alphabet="abcdefghijklmnopqrstuvwxyzé😀"):
+    chance = random.Random(template)
+    return [template.format(*("".join(chance.choices(alphabet, k=field_length)) for _ in range(3))) for _ in range(n)]
+
+
+def test_splitting_crowds_loses_no_link(spark, monkeypatch, written):
+    monkeypatch.setattr(line_dedup, "CROWD_LINES", 25)
+    chance = random.Random(0)
+    lines = templated_lines(50, "Posted in the forum by {}", 6, "ab😀") + templated_lines(40, "{} wrote this to {}", 4)
+    lines += templated_lines(40, "aaaaaaaaaaaaaaaaaaaa{}", 3, "abcd") + related_lines(60)
+    lines = list(dict.fromkeys(lines + [edited(line, chance.randint(1, 3), chance) for line in lines[::2]]))
+    pairs = [(later, earlier, edit_distance(earlier, later)) for earlier, later in combinations(lines, 2)]
+    expected = Counter(pair for pair in pairs if pair[2] <= min(len(pair[0]) // 10, len(pair[1]) // 10, 2))
+    assert bag(similar_lines(documents(spark, enumerate(lines)))) == expected
+    assert sum("keys" in table.columns for table in written) > 1
+
+
+def test_templated_lines_are_not_paired(spark, written):
+    lines = templated_lines(1500, "All rights are reserved by the {}", 24)
+    lines += templated_lines(1500, "{} has answered the question that was put to everybody by {}", 12)
+    twin = lines[0][:-3] + "??" + lines[0][-1]
+    assert bag(similar_lines(documents(spark, enumerate([*lines, twin])))) == {(twin, lines[0], 2): 1}
+    sizes = written[-1].select(F.explode("buckets.segment")).groupBy("col").count()
+    assert sizes.selectExpr("sum(count * count)").first()[0] < len(lines)
+    shown = "".join(table._jdf.queryExecution().executedPlan().toString() for table in written)
+    assert not any(word in shown for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+
+
 def test_odd_rows(spark):
     last_line = LONG_TEXT.rpartition("\n")[2]
     rows = ODD_ROWS + [(20, f"own\n\n{last_line}\n{last_line}!\n\nown\n")]
