@@ -1,25 +1,32 @@
 """Find benchmark text in a corpus, also where it was reformatted or lightly edited.
 
 Only letters and digits are compared, regardless of case. Items are cut into overlapping passages, whose index goes to
-the executors, so the corpus is searched where it lies.
+the executors, so the corpus is searched where it lies, in one pass however large the benchmark is.
 """
 
+import pickle
 import unicodedata
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.llm.arrays import offsets_of
 from sheetledger.llm.qgram_index import PassageIndex
-from sheetledger.llm.tables import checkpoint, document_key, keyed_rows, whole_text
+from sheetledger.llm.tables import checkpoint, document_key, whole_text
 from sheetledger.llm.texts import Characters, PerWorker, folded, map_texts, text_slices
 from sheetledger.operators.joins import lookup
+from sheetledger.sources.files import FileClient, address
+from sheetledger.sources.scratch import ScratchFolder
+
+# A task searches this much text with one stored index before it reads the next.
+HELD_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -32,7 +39,7 @@ class LeakRule:
     exactly, and neither begin nor end inside a word.
 
     One index holds about ``index_length`` characters of passages, which bounds what is broadcast. A larger benchmark
-    takes one pass over the corpus for each index.
+    has several, which tasks build side by side in the shared checkpoint folder and read from there one at a time.
     """
 
     edit_rate: float = 0.1
@@ -67,23 +74,32 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows of ``docs`` without a leak, unchanged. The first index filters them where they lie, with no shuffle."""
-    indexes = _indexes(benchmark, rule)
-    if (first := next(indexes, None)) is None:
-        return docs
-    if others := [checkpoint(_search(docs, index, benchmark)).select("key") for index in indexes]:
-        docs = lookup(keyed_rows(docs), reduce(DataFrame.union, others), "key", "left_anti").select("row.*")
+    """The rows of ``docs`` without a leak, unchanged. They are filtered where they lie, with no shuffle."""
+    shared = _indexes(benchmark, rule)
 
-    def is_clean(texts: pa.Array) -> pa.Array:
-        return pa.array(~np.isin(np.arange(len(texts)), first.value.spans(texts)[:, 0]))
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for held in shared.value.portions(texts[rows] for texts in batches for rows in text_slices(texts)):
+            verdicts = [np.ones(len(texts), bool) for texts in held]
+            for index in shared.value:
+                for texts, clean in zip(held, verdicts):
+                    clean[index.spans(texts)[:, 0]] = False
+            yield from map(pa.array, verdicts)
 
-    return docs.where(map_texts(F.col("text"), is_clean, "boolean"))
+    return docs.where(F.arrow_udf(is_clean, "boolean")(whole_text()))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    passes = (checkpoint(_search(docs, index, benchmark)) for index in _indexes(benchmark, rule))
-    none = docs.sparkSession.createDataFrame([], _leak_schema(docs, benchmark)).limit(0)
-    return reduce(DataFrame.union, passes, none)
+    shared = _indexes(benchmark, rule)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in shared.value.portions(batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            for index in shared.value:
+                for batch in held:
+                    row, item, *span = index.spans(batch["text"]).T
+                    columns = [batch["key"].take(row), index.item_ids.take(item), *span]
+                    yield pa.record_batch(columns, names=["key", "item_id", "start", "end", "edits"])
+
+    return checkpoint(docs.select(document_key(), whole_text()).mapInArrow(search, _leak_schema(docs, benchmark)))
 
 
 def _leak_schema(docs: DataFrame, benchmark: DataFrame) -> str:
@@ -91,8 +107,9 @@ def _leak_schema(docs: DataFrame, benchmark: DataFrame) -> str:
     return f"key {types['key']}, item_id {types['item_id']}, start long, end long, edits long"
 
 
-def _indexes(benchmark: DataFrame, rule: LeakRule) -> Iterator[PerWorker]:
-    """Each ``_ItemIndex``. Only one at a time is in memory here."""
+def _indexes(benchmark: DataFrame, rule: LeakRule) -> PerWorker:
+    """The benchmark's ``_Indexes``. Each attempt of a task writes its own file, and only successful ones are named."""
+    spark = benchmark.sparkSession
     cut = map_texts(F.col("text"), lambda items: _passages(items, rule), "array<string>")
     # An item's passages share an index, so that their spans can be merged, unless it is as long as a book.
     passages = checkpoint(
@@ -101,9 +118,18 @@ def _indexes(benchmark: DataFrame, rule: LeakRule) -> Iterator[PerWorker]:
         .selectExpr("item_id", "passage", "xxhash64(item_id, variant, number div 4096) AS lot")
     )
     n_indexes = 1 + (passages.agg(F.sum(F.length("passage"))).first()[0] or 0) // rule.index_length
-    for number in range(n_indexes):
-        if table := passages.where(F.pmod("lot", n_indexes) == number).toArrow():
-            yield PerWorker(benchmark.sparkSession, _ItemIndex(table, rule))
+    if n_indexes == 1:
+        table = passages.toArrow()
+        return PerWorker(spark, _Indexes([_ItemIndex(table, rule)] if table else [], files=[]))
+    folder = address(spark, ScratchFolder(spark, "benchmark"))
+
+    def build(table: pa.Table) -> pa.Table:
+        file = f"{folder}/index-{uuid.uuid4().hex}"
+        FileClient().write(file, cloudpickle.dumps(_ItemIndex(table, rule)))
+        return pa.table({"file": [file]})
+
+    built = passages.withColumn("lot", F.pmod("lot", n_indexes)).groupBy("lot").applyInArrow(build, "file string")
+    return PerWorker(spark, _Indexes([], files=[row.file for row in built.collect()]))
 
 
 def _passages(items: pa.Array, rule: LeakRule) -> pa.Array:
@@ -117,16 +143,30 @@ def _passages(items: pa.Array, rule: LeakRule) -> pa.Array:
     return pa.array([cut(item) for item in items.to_pylist()], pa.list_(pa.string()))
 
 
-def _search(docs: DataFrame, shared: PerWorker, benchmark: DataFrame) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                row, item, start, end, edits = index.spans(batch["text"][rows]).T
-                keys, item_ids = batch["key"][rows].take(row), index.item_ids.take(item)
-                yield pa.record_batch({"key": keys, "item_id": item_ids, "start": start, "end": end, "edits": edits})
-
-    return docs.select(document_key(), whole_text()).mapInArrow(search, _leak_schema(docs, benchmark))
+@dataclass(frozen=True)
+class _Indexes:
+    """A benchmark's indexes, ``in_memory`` or in ``files`` that are read one after another."""
+
+    in_memory: list["_ItemIndex"]
+    files: list[str]
+
+    def __iter__(self) -> Iterator["_ItemIndex"]:
+        yield from self.in_memory
+        client = FileClient()
+        for file in self.files:
+            yield pickle.loads(client.read(file))
+
+    def portions(self, slices: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[list]:
+        """Runs of ``slices`` that are worth a turn through the indexes."""
+        held, n_bytes = [], 0
+        for texts in slices:
+            held.append(texts)
+            n_bytes += texts.nbytes
+            if n_bytes >= HELD_BYTES or not self.files:
+                yield held
+                held, n_bytes = [], 0
+        if held:
+            yield held
 
 
 class _ItemIndex:

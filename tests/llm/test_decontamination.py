@@ -147,3 +147,13 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, enumerate(ITEMS))).collect() == []
     assert drop_contaminated(documents(spark, enumerate(ITEMS)), benchmark(spark, [])).count() == len(ITEMS)
+
+
+def test_many_indexes_take_one_pass_over_the_corpus(spark, written):
+    docs = documents(spark, enumerate([*ITEMS, prose(99, 300, "de"), None]))
+    items, rule = benchmark(spark, list(enumerate(ITEMS))), LeakRule(index_length=100)
+    assert bag(find_leaks(docs, items, rule), "doc_id", "item_id") == {(n, n): 1 for n in range(len(ITEMS))}
+    assert sum("key" in table.columns for table in written) == 1
+    clean = drop_contaminated(docs, items, rule)
+    assert bag(clean, "doc_id") == {(len(ITEMS),): 1, (len(ITEMS) + 1,): 1}
+    assert "Exchange" not in clean._jdf.queryExecution().executedPlan().toString()
