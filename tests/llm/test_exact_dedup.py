@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import duckdb
@@ -19,6 +20,17 @@ def defined_result(table: pa.Table) -> Counter:
     return Counter(duckdb.connect().register("documents", table).sql(sql_definition("exact_copies")).fetchall())
 
 
+def plain_result(rows: list[tuple]) -> Counter:
+    expected = Counter()
+    for text in {text or "" for _, text in rows}:
+        ids = [doc_id for doc_id, other in rows if (other or "") == text]
+        keeper, *others = sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id), reverse=True)
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected[keeper, keeper, len(ids), True, digest] += 1
+        expected.update((doc_id, keeper, len(ids), False, digest) for doc_id in others)
+    return expected
+
+
 def test_sample_matches_its_sql(spark, sample_folder):
     expected = defined_result(pq.read_table(f"{sample_folder}/documents.parquet"))
     assert bag(queries.exact_copies(spark, sample_folder)) == expected
@@ -36,7 +48,7 @@ def test_chunks_combine_to_the_polynomial_of_the_whole_text(spark, chunk_bytes):
 def test_odd_rows(spark, large_input_plans, modulus):
     rows = ROWS + [(20 + n, "ab"[n % 2] + "c" * 2000 + "de"[n % 3 % 2]) for n in range(12)]
     found = exact_duplicates(documents(spark, rows), [F.expr(DIGEST)], chunk_bytes=1000, modulus=modulus)
-    assert bag(found) == defined_result(pa.table(list(zip(*rows)), ["doc_id", "text"]))
+    assert bag(found) == defined_result(pa.table(list(zip(*rows)), ["doc_id", "text"])) == plain_result(rows)
 
 
 def test_one_row_of_each_text_stays(spark):

@@ -86,3 +86,22 @@ def test_nothing_to_learn_from(spark):
     model = fit_languages(nothing, labels(spark, [], "string"))
     assert identify_languages(nothing, model).collect() == []
     assert model.predict(pa.array(["words"])).to_pylist() == [{"lang_pred": "und", "score": 0}]
+
+
+def test_predictions_match_ridge_regression_on_sets_of_ngrams(spark):
+    def kernel(texts, others):
+        def grams(text):
+            return {f" {text} "[at : at + n] for at in range(len(text) + 1) for n in range(1, MAX_GRAM + 1)}
+
+        sets, against = ([grams(text.replace("ß", "s")) for text in side] for side in (texts, others))
+        return np.array([[len(one & other) / (len(one) * len(other)) ** 0.5 for other in against] for one in sets])
+
+    languages = sorted(SYLLABLES) * 5
+    taught = [prose(n, 25, lang) for n, lang in enumerate(languages)]
+    asked = [prose(50 + n, 3 + 2 * n, lang) for n, lang in enumerate(languages)]
+    duals = np.linalg.solve(kernel(taught, taught) + 0.05 * np.eye(15), np.tile(np.eye(3), (5, 1)))
+    outputs = kernel(asked, taught) @ duals
+    fitted = fit_languages(documents(spark, enumerate(taught)), labels(spark, enumerate(languages), "string"))
+    found = identify_languages(documents(spark, enumerate(asked)), fitted).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == [languages[best] for best in outputs.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(outputs.max(axis=1).clip(0, 1), abs=0.02)

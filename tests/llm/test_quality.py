@@ -1,9 +1,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from sheetledger.llm import queries
 from sheetledger.llm.quality import (
+    SHAPE_RULES,
     dual_coordinate_descent,
     fit_quality,
     log_count_ratios,
@@ -69,3 +71,26 @@ def test_nothing_to_learn_from(spark):
     model = fit_quality(nothing, labels(spark, []))
     assert score_quality(nothing, model).collect() == []
     assert score_quality(documents(spark, [(1, "some words")]), model).first().score == 0.5
+
+
+def test_indicators_match_sets_of_ngrams_up_to_a_hash_collision():
+    def ngrams(text):
+        words, shapes, echoes, phrases = text.lower().split(), text.split(), [], set()
+        for pattern, mark in SHAPE_RULES:
+            shapes = [regex.sub(pattern, mark, shape) for shape in shapes]
+        for at, word in enumerate(words):
+            phrase = tuple(words[max(at - 2, 0) : at + 1])
+            echoes.append("stutter" if at and word == words[at - 1] else "again" if phrase in phrases else "new")
+            phrases.add(phrase)
+        streams = [(words, (1, 2)), (shapes, (1, 2, 4)), (echoes, (1, 2, 4, 8, 16, 32, 64, 128))]
+        return {
+            (stream, *tokens[at : at + n])
+            for stream, (tokens, orders) in enumerate(streams)
+            for n in orders
+            for at in range(len(tokens) - n + 1)
+        }
+
+    texts = ["", "Buy NOW, buy now 4 $5!", "so so so", "a b c " * 50, prose(1), prose(1).title(), prose(2, 30, "ru")]
+    found = [set(present) for present in ngram_indicators(pa.array(texts)).to_pylist()]
+    expected = [len(ngrams(one) & ngrams(other)) for one in texts for other in texts]
+    assert [len(one & other) for one in found for other in found] == pytest.approx(expected, abs=1)

@@ -8,7 +8,14 @@ from collections import Counter
 import pytest
 
 from sheetledger.llm import queries
-from sheetledger.llm.secret_scan import ALLOWED, find_secrets, redact_secrets, scan_secrets, window_entropies
+from sheetledger.llm.secret_scan import (
+    ALLOWED,
+    CHARACTER_CLASSES,
+    find_secrets,
+    redact_secrets,
+    scan_secrets,
+    window_entropies,
+)
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents
 
 # Every credential in this file is made up for the tests.
@@ -111,3 +118,26 @@ def test_odd_rows_and_redaction(spark):
     assert [(row.doc_id, row.text, row.secrets) for row in clean] == [(*row, []) for row in ODD_ROWS]
     assert last.text == f"{LONG_TEXT} 😀 # and #." and last.secrets[0].start == len(LONG_TEXT) + 3
     assert scan_secrets(documents(spark, [])).collect() == []
+
+
+def test_added_spans_match_counting_every_window_anew():
+    def is_random(window, rule):
+        bits = -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
+        return bits >= rule.min_bits and rule.mixed.match(window)
+
+    def all_spans(text):
+        spans = known_spans(text)
+        for rule in CHARACTER_CLASSES:
+            for run in rule.run.finditer(text):
+                windows = (run[0][at : at + rule.window] for at in range(len(run[0]) - rule.window + 1))
+                is_new = set(range(*run.span())) - {at for _, start, end in spans for at in range(start, end)}
+                if is_new and any(is_random(window, rule) for window in windows):
+                    spans.append((rule.kind, *run.span()))
+        return sorted(spans, key=lambda span: span[1])
+
+    chance = random.Random(0)
+    alphabets = [string.ascii_letters + string.digits + "+/", string.hexdigits, string.ascii_lowercase, "aB3"]
+    tokens = ["".join(chance.choices(chance.choice(alphabets), k=chance.randint(8, 40))) for _ in range(900)]
+    texts = ["".join(token + chance.choice(" ./\n") for token in tokens[at : at + 3]) for at in range(0, 900, 3)]
+    assert [find_secrets(text, []) for text in texts] == [all_spans(text) for text in texts]
+    assert sum(len(all_spans(text)) - len(known_spans(text)) for text in texts) > 100
