@@ -2,7 +2,8 @@
 
 The rows are partitioned into folders ``bucket=<n>`` by a hash of the key, and sorted by the key in every file. A lookup
 turns the batch's keys into plain filters. With these Spark opens only the keys' buckets, and Parquet skips the row
-groups and pages in them that hold other keys.
+groups and pages in them that hold other keys. A batch with too many keys for that is described by their range and by a
+Bloom filter, so that what it shuffles of the table still grows with the batch alone.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetledger.operators.key_filter import thinned
 from sheetledger.sources.filesystem import SharedPath
 
 # Up to this many values of a key column are listed in a filter. More are described by their range.
 MAX_LISTED_VALUES = 256
 # With this many keys for each bucket, all but 2% of the buckets are wanted anyway.
 KEYS_PER_BUCKET = 4
+# A table with fewer bytes on disk is shuffled sooner than a Bloom filter is built for it.
+MIN_NARROWED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,20 @@ class Clustering:
         return Selection(sorted({key.bucket for key in wanted}) if tells_bucket else None, reduce(and_, conditions))
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, n_bytes: int) -> DataFrame:
+    """At least the ``rows`` with one of any number of ``keys``. The table's files have ``n_bytes`` in all.
+
+    The keys' range goes down to the files. Ids rise from load to load, so for these it rules out most of a table.
+    """
+    if n_bytes < MIN_NARROWED_BYTES:
+        return rows
+    keys = keys.dropna()
+    ends = (F.struct(F.min(column), F.max(column)) for column in keys.columns)
+    n_keys, *ranges = keys.agg(F.count("*"), *ends).first()
+    in_range = reduce(and_, (F.col(column).between(*bounds) for column, bounds in zip(keys.columns, ranges)))
+    return thinned(rows.where(in_range), keys, n_keys)
+
+
 _BY_WORKBOOK = Clustering(("workbook_id",))
 
 # The other tables are reached by ids, which rise from load to load, so the statistics of their files are enough.

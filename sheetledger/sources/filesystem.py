@@ -70,6 +70,10 @@ class SharedPath:
         """Whether anything below this folder matches a ``pattern`` with wildcards."""
         return bool(self._client.globStatus((self / pattern)._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._client.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._client.mkdirs(self._path)
 

@@ -37,7 +37,7 @@ from sheetledger.schemas import (
     empty_table,
 )
 from sheetledger.session import concurrently
-from sheetledger.sources.buckets import CLUSTERINGS, Selection, clustering_of
+from sheetledger.sources.buckets import CLUSTERINGS, Selection, clustering_of, narrowed
 from sheetledger.sources.filesystem import Location, SharedPath
 from sheetledger.sources.scratch import ScratchFolder
 
@@ -138,12 +138,18 @@ class Store:
         """
         parts, log = self._parts(table), REMOVAL_LOGS.get(table)
         selection = self._select(table, near) if parts else None
-        rows = self._scan(table, parts, selection)
+
+        def wanted(rows: DataFrame, sources: Sequence[_Part]) -> DataFrame:
+            if near is None or not set(near.columns) <= set(rows.columns):
+                return rows
+            if selection is not None:
+                return rows.where(selection.condition)
+            return narrowed(rows, _typed_keys(table, near), sum(part.path.size() for part in sources))
+
+        rows = wanted(self._scan(table, parts, selection), parts)
         if not (log and (removals := self._added_parts(log.table))):
             return rows
-        removed = self._scan(log.table, removals)
-        has_keys = selection is not None and set(near.columns) <= set(removed.columns)
-        return _without(rows, table, removed.where(selection.condition) if has_keys else removed)
+        return _without(rows, table, wanted(self._scan(log.table, removals), removals))
 
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
         """Exactly the rows of ``table`` that agree with a row of ``keys`` in all of its columns."""
@@ -226,11 +232,7 @@ class Store:
         return _existing([*inherited, _Part(self.path / table)])
 
     def _select(self, table: str, keys: DataFrame | None) -> Selection | None:
-        if keys is None:
-            return None
-        types = column_types(TABLES[table])
-        typed = conform(keys, ", ".join(f"{column} {types[column]}" for column in keys.columns))
-        return clustering_of(table).select(typed, self.n_buckets)
+        return None if keys is None else clustering_of(table).select(_typed_keys(table, keys), self.n_buckets)
 
     def _scan(
         self, table: str, parts: Sequence["_Part"], selection: Selection | None = None, extras: Sequence[str] = ()
@@ -355,6 +357,11 @@ def _new_store_folder(spark: SparkSession, location: Location) -> SharedPath:
     return path
 
 
+def _typed_keys(table: str, keys: DataFrame) -> DataFrame:
+    types = column_types(TABLES[table])
+    return conform(keys, ", ".join(f"{column} {types[column]}" for column in keys.columns))
+
+
 def _existing(parts: Sequence[_Part]) -> list[_Part]:
     return [part for part in parts if part.path.exists()]
 
