@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sheetledger.llm.tables import checkpoint, document_key, keep_one_each, keyed_texts
 from sheetledger.operators.joins import lookup
+from sheetledger.operators.key_filter import thinned
 
 BASE = 0x1F3D5B79A2C4E681
 MODULUS = (1 << 61) - 1
@@ -47,12 +48,14 @@ def text_classes(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int =
 
     The chunks at one offset under one fingerprint stream through a running least and greatest value, first within
     each task, so a group of any size sends on two chunks per task. Where those differ, the group is told apart by
-    which variant of that chunk each member has.
+    which variant of that chunk each member has. Texts with a fingerprint of their own are left behind at the scan, as
+    far as a filter of bounded size can tell them.
     """
     prints = checkpoint(fingerprints(docs, chunk_bytes, modulus))
     shared = prints.groupBy("fingerprint").count().where("count > 1")
-    suspects = lookup(prints, shared, "fingerprint", "left_semi")
-    chunks = _chunks(lookup(_encoded(docs), suspects.hint("shuffle_hash"), "key"), chunk_bytes)
+    suspects = checkpoint(lookup(prints, shared, "fingerprint", "left_semi"))
+    texts = thinned(_encoded(docs), suspects.select("key"), suspects.count())
+    chunks = _chunks(lookup(texts, suspects, "key"), chunk_bytes)
     place = ["fingerprint", "offset"]
     disputed = checkpoint(chunks.groupBy(*place).agg(F.expr("min(chunk) < max(chunk) AS differs")).where("differs"))
     if disputed.isEmpty():

@@ -51,6 +51,15 @@ def test_odd_rows(spark, large_input_plans, modulus):
     assert bag(found) == defined_result(pa.table(list(zip(*rows)), ["doc_id", "text"])) == plain_result(rows)
 
 
+def test_texts_are_filtered_before_they_are_shuffled_for_comparison(spark, large_input_plans, written):
+    exact_duplicates(documents(spark, ROWS))
+    (comparison,) = [table for table in written if "differs" in table.columns]
+    plan = comparison._jdf.queryExecution().executedPlan().toString()
+    above_texts = plan.partition("SortMergeJoin")[2].partition("Generate inline")[0]
+    assert above_texts.rindex("Exchange hashpartitioning") < above_texts.index("BroadcastHashJoin")
+    assert "ShuffledHashJoin" not in plan
+
+
 def test_one_row_of_each_text_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs)
