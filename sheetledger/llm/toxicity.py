@@ -1,8 +1,8 @@
 """Score texts for abuse: find the terms of a lexicon, also misspelled, and weigh each by the words around it.
 
 The lexicon grows from a few seed terms by what labelled documents show, in whatever languages they are written. Where
-a term has many inflected forms, each too rare to stand out, their stem is learned. Scoring is one pass over the corpus
-with no shuffle.
+a term has many inflected forms, each too rare to stand out, their stem is learned. So are the words that show a term
+to be merely mentioned. Scoring is one pass over the corpus with no shuffle.
 """
 
 from collections.abc import Iterable, Sequence
@@ -45,6 +45,8 @@ _CALIBRATION = np.array([-5.0, 3.0, 3.0])
 _WITNESSES = 3
 # A stem has one of these lengths, and at least this many different forms in toxic texts.
 _STEM_LENGTHS, _MIN_FORMS = range(5, 9), 3
+# A word marks a mention only if it stands beside a hit in this many clean texts, and these are this share of all such.
+_MIN_MENTIONS, _MENTION_SHARE = 5, 0.9
 
 _RESULT = (
     "struct<score: double, abuse: double, n_words: long,"
@@ -68,10 +70,16 @@ class Term(NamedTuple):
 
 
 class ToxicityModel:
-    """A lexicon, and the logistic weights that turn the hits of a text into a probability."""
-
-    def __init__(self, terms: Iterable[Term], calibration: np.ndarray = _CALIBRATION):
-        self.terms, self.calibration = [*terms, *map(Term, ADDRESS_WORDS + MENTION_WORDS)], calibration
+    """A lexicon, the logistic weights that turn the hits of a text into a probability, and the marks of a mention."""
+
+    def __init__(
+        self,
+        terms: Iterable[Term],
+        calibration: np.ndarray = _CALIBRATION,
+        mention_words: Sequence[str] = MENTION_WORDS,
+    ):
+        self.calibration, self.mention_words = calibration, tuple(mention_words)
+        self.terms = [*terms, *map(Term, ADDRESS_WORDS + self.mention_words)]
         self.words = np.array([_plain(term.word) for term in self.terms], object)
         self.lexicon = FuzzyLexicon(self.words, [term.budget for term in self.terms])
         self.weights = np.array([(term.weight, term.misspelled_weight) for term in self.terms])
@@ -90,7 +98,7 @@ class ToxicityModel:
             after = np.minimum(hits + WINDOW_WORDS + 1, first_words[rows + 1])
             return np.searchsorted(cues, lowest) < np.searchsorted(cues, after)
 
-        quoted, mentioned = _inside_quotes(characters.codes, starts[hits]), has_nearby(MENTION_WORDS)
+        quoted, mentioned = _inside_quotes(characters.codes, starts[hits]), has_nearby(self.mention_words)
         addressed = has_nearby(ADDRESS_WORDS) & ~quoted
         context = QUOTED_FACTOR**quoted * MENTIONED_FACTOR**mentioned * ADDRESSED_FACTOR**addressed
         weights = self.weights[terms[hits], np.minimum(edits[hits], 1)] * context
@@ -109,6 +117,20 @@ class ToxicityModel:
             hits=pa.ListArray.from_arrays(np.searchsorted(hits, first_words).astype(np.int32), found),
         )
 
+    def neighbours(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the distinct words that lie in the window of a hit and are no part of one."""
+        characters = Characters.of(texts)
+        starts, ends, terms, _ = self.lexicon.match(characters)
+        first_words = np.searchsorted(starts, characters.starts)
+        is_hit = (terms >= 0) & (self.weights[terms, 0] > 0)
+        is_free = starts >= np.maximum.accumulate(np.where(is_hit, ends, 0))
+        found: list[set[str]] = [set() for _ in range(len(texts))]
+        for hit, row in zip(np.flatnonzero(is_hit), characters.rows_at(starts[is_hit])):
+            for at in range(*np.clip([hit - WINDOW_WORDS, hit + WINDOW_WORDS + 1], *first_words[row : row + 2])):
+                if is_free[at]:
+                    found[row].add(_plain(characters.codes[starts[at] : ends[at]].tobytes().decode("utf-32-le")))
+        return pa.array(list(map(sorted, found)), pa.list_(pa.string()))
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` (the probability of label 1) and ``hits``, which replace any columns of those names.
@@ -131,8 +153,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 1 or 0), on a ``labelled_sample`` within the two bounds.
 
-    The lexicon gets every term and harmless look-alike that the sample shows, so the same bounds limit its size.
-    Without usable labels it is just the seeds.
+    The lexicon gets every term, harmless look-alike and mark of a mention that the sample shows, so the same bounds
+    limit its size. Without usable labels it is just the seeds.
     """
     sample = labelled_sample(docs, labels, max_rows, max_bytes).selectExpr("draw", "label = 1 AS toxic", "text")
     words = F.explode(map_texts(F.col("text"), _distinct_words, "array<string>")).alias("word")
@@ -142,11 +164,13 @@ def fit_toxicity(
     )
     weights = _seed_weights(vocabulary, seed_terms) | _learned_weights(vocabulary, uses.where("toxic"))
     terms = _with_lookalikes(vocabulary, weights)
+    draft = ToxicityModel(terms, mention_words=sorted({*MENTION_WORDS, *_learned_mentions(sample, terms)}))
 
-    assessed = sample.select("draw", "toxic", _assessment(docs, ToxicityModel(terms)).alias("found"))
+    assessed = sample.select("draw", "toxic", _assessment(docs, draft).alias("found"))
     table = assessed.select("draw", "toxic", "found.abuse", "found.n_words").toArrow().sort_by("draw")
     evidence = _evidence(table["abuse"].to_numpy(), table["n_words"].to_numpy())
-    return ToxicityModel(terms, fit_logistic(evidence, table["toxic"].to_numpy(), _CALIBRATION, 1.0))
+    calibration = fit_logistic(evidence, table["toxic"].to_numpy(), _CALIBRATION, 1.0)
+    return ToxicityModel(terms, calibration, draft.mention_words)
 
 
 def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -223,6 +247,24 @@ def _learned_weights(vocabulary: DataFrame, toxic_uses: DataFrame) -> dict[str,
     return dict(sorted(witnesses.select(F.inline("top")).select("word", "weight").distinct().collect()))
 
 
+def _learned_mentions(sample: DataFrame, terms: Sequence[Term]) -> list[str]:
+    """The words beside which a hit is nearly always harmless, and more often so than chance would have it."""
+    shared = PerWorker(sample.sparkSession, ToxicityModel(terms))
+    words = map_texts(F.col("text"), lambda texts: shared.value.neighbours(texts), "array<string>")
+    with_hits = checkpoint(sample.select("toxic", words.alias("words"))).where("size(words) > 0")
+    usual = with_hits.selectExpr("(count_if(NOT toxic) + 1) / (count(*) + 2)").first()[0]
+    surprise = F.expr(f"clean * ln(share / {usual}D) + toxic * ln((1 - share) / (1 - {usual}D))")
+    marks = (
+        with_hits.select("toxic", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+        .selectExpr("*", "(clean + 0.5D) / (toxic + clean + 1) AS share")
+        .where(f"clean >= {_MIN_MENTIONS} AND share >= {max(_MENTION_SHARE, usual)}D")
+        .where(F.exp(-surprise) < _TERM_ODDS)
+    )
+    return [mark.word for mark in marks.collect()]
+
+
 def _with_lookalikes(vocabulary: DataFrame, weights: dict[str, float]) -> list[Term]:
     """The terms, and the harmless words close to them.
 

@@ -1,6 +1,9 @@
+import math
 import random
+import re
 
 import pyarrow as pa
+import pytest
 
 from sheetledger.llm import queries
 from sheetledger.llm.lexicon import FuzzyLexicon
@@ -83,6 +86,39 @@ def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
     assert [found["score"] > 0.3 for found in model.assess(pa.array(texts)).to_pylist()] == [True] + [False] * 3
 
 
+def test_the_marks_of_a_mention_are_learned_from_labels(spark):
+    phrases = ["ty grobnik", "ty grobnik", "grobnik", "slovo grobnik", "slovo", "", "", "", "", ""]
+    rows = [(n, f"{prose(n, 30)} {phrases[n % 10]} {prose(n + 1000, 30)}") for n in range(300)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 10 < 3)) for n in range(300)]))
+    assert set(model.mention_words) - set(ToxicityModel([]).mention_words) == {"slovo"}
+    texts = [f"{prose(500)} {phrase}" for phrase in ("grobnik", "Slovo grobnik", "idiot", "slovo idiot")]
+    assert [found["score"] > 0.3 for found in model.assess(pa.array(texts)).to_pylist()] == [True, False] * 2
+
+
+def test_scores_equal_a_word_by_word_reading(spark):
+    terms = [Term("idiot", 1, 0.8), Term("moron", 0.6, 0.3), Term("nincompoop", 0.9, 0.5), Term("idiom")]
+
+    def score(text):
+        words, abuse = list(re.finditer("[a-z]+", text.lower())), 0
+        for at, word in enumerate(words):
+            distances = [(edit_distance(word[0], term.word), number) for number, term in enumerate(terms)]
+            if not (close := [pair for pair in distances if pair[0] <= terms[pair[1]].budget]):
+                continue
+            edits, number = min(close)
+            near = {other[0] for other in words[max(at - 5, 0) : at + 6]}
+            before, after = text[: word.start()].split("\n")[-1], text[word.start() :].split("\n")[0]
+            quoted = before.count('"') % 2 and '"' in after
+            context = (0.15 if quoted else 1.5 if "you" in near else 1) * (0.3 if "said" in near else 1)
+            abuse += context * (terms[number].misspelled_weight if edits else terms[number].weight)
+        return 1 / (1 + math.exp(5 - 3 * math.log1p(abuse) - 3 * math.log1p(100 * abuse / max(len(words), 50))))
+
+    chance = random.Random(4)
+    pool = ["Idiot", "idiiot", "idiom", "MORON", "moon", "ninkompup", "nincmpop", "you", "said", '"', '"', "\n"]
+    texts = [" ".join(chance.choices(pool + ["plain", "text,"] * 25, k=chance.randrange(90))) for _ in range(200)]
+    scored = score_toxicity(documents(spark, enumerate(texts)), ToxicityModel(terms)).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx(list(map(score, texts)))
+
+
 def test_held_out_documents_are_classified(spark, sample_folder):
     folder = sample_folder.replace("sf0.01", "sf0.1")
     scored = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
