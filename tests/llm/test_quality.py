@@ -1,10 +1,17 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+import xxhash
 
 from sheetledger.llm import queries
+from sheetledger.llm.logistic import fit_logistic
 from sheetledger.llm.quality import (
+    FEATURE_BITS,
+    FOLDS,
     SHAPE_RULES,
     dual_coordinate_descent,
     fit_quality,
@@ -73,24 +80,64 @@ def test_nothing_to_learn_from(spark):
     assert score_quality(documents(spark, [(1, "some words")]), model).first().score == 0.5
 
 
-def test_indicators_match_sets_of_ngrams_up_to_a_hash_collision():
-    def ngrams(text):
-        words, shapes, echoes, phrases = text.lower().split(), text.split(), [], set()
-        for pattern, mark in SHAPE_RULES:
-            shapes = [regex.sub(pattern, mark, shape) for shape in shapes]
-        for at, word in enumerate(words):
-            phrase = tuple(words[max(at - 2, 0) : at + 1])
-            echoes.append("stutter" if at and word == words[at - 1] else "again" if phrase in phrases else "new")
-            phrases.add(phrase)
-        streams = [(words, (1, 2)), (shapes, (1, 2, 4)), (echoes, (1, 2, 4, 8, 16, 32, 64, 128))]
-        return {
-            (stream, *tokens[at : at + n])
-            for stream, (tokens, orders) in enumerate(streams)
-            for n in orders
-            for at in range(len(tokens) - n + 1)
-        }
+def ngrams(text):
+    words, shapes, echoes, phrases = text.lower().split(), text.split(), [], set()
+    for pattern, mark in SHAPE_RULES:
+        shapes = [regex.sub(pattern, mark, shape) for shape in shapes]
+    for at, word in enumerate(words):
+        phrase = tuple(words[max(at - 2, 0) : at + 1])
+        echoes.append("stutter" if at and word == words[at - 1] else "again" if phrase in phrases else "new")
+        phrases.add(phrase)
+    streams = [(words, (1, 2)), (shapes, (1, 2, 4)), (echoes, (1, 2, 4, 8, 16, 32, 64, 128))]
+    return {
+        (stream, *tokens[at : at + n])
+        for stream, (tokens, orders) in enumerate(streams)
+        for n in orders
+        for at in range(len(tokens) - n + 1)
+    }
 
+
+def test_indicators_match_sets_of_ngrams_up_to_a_hash_collision():
     texts = ["", "Buy NOW, buy now 4 $5!", "so so so", "a b c " * 50, prose(1), prose(1).title(), prose(2, 30, "ru")]
     found = [set(present) for present in ngram_indicators(pa.array(texts)).to_pylist()]
     expected = [len(ngrams(one) & ngrams(other)) for one in texts for other in texts]
     assert [len(one & other) for one in found for other in found] == pytest.approx(expected, abs=1)
+
+
+def plain_machine(examples):
+    """The margin of a text under a machine fitted to pairs of text and sign, with sets and dictionaries alone."""
+    good, bad = (Counter(gram for text, own in examples if own == sign for gram in ngrams(text)) for sign in (1, -1))
+    balance = (bad.total() + 2**FEATURE_BITS) / (good.total() + 2**FEATURE_BITS)
+
+    def vector(text):
+        ratios = {gram: math.log(balance * (good[gram] + 1) / (bad[gram] + 1)) for gram in ngrams(text)}
+        length = math.hypot(*ratios.values())
+        return {gram: ratio / length for gram, ratio in ratios.items()} | {"bias": 1}
+
+    def margin(row):
+        return sum(weights[gram] * value for gram, value in row.items())
+
+    weights, duals, rows = Counter(), Counter(), [(vector(text), sign) for text, sign in examples]
+    for number, (row, sign) in [*enumerate(rows)] * 60:
+        change = min(max(duals[number] + (1 - sign * margin(row)) / 2, 0), 1) - duals[number]
+        duals[number] += change
+        weights.update({gram: change * sign * value for gram, value in row.items()})
+    return lambda text: margin(vector(text))
+
+
+def test_scores_are_those_of_a_plain_machine_within_the_solvers_tolerance(spark):
+    def junk(seed):
+        return f"{prose(seed, 3).upper()} $9!! " * 6
+
+    rows = [(n, prose(n, 25) if n % 2 else junk(n)) for n in range(36)]
+    drawn = sorted(rows, key=lambda row: xxhash.xxh64_intdigest(row[0].to_bytes(8, "little"), 42))
+    examples = [(text, 2 * (n % 2) - 1) for n, text in sorted(drawn, key=lambda row: row[0] % 2)]
+    machines = [plain_machine([pair for at, pair in enumerate(examples) if at % FOLDS != n]) for n in range(FOLDS)]
+    unseen = np.array([(machines[at % FOLDS](text), 1) for at, (text, _) in enumerate(examples)])
+    slope, shift = fit_logistic(unseen, np.array([sign > 0 for _, sign in examples]), np.array([3.0, 0.0]), 0.1)
+    margin, texts = plain_machine(examples), ["", prose(90), junk(91), f"{prose(92, 30)} {junk(93)[:30]}", "word"]
+    expected = [1 / (1 + math.exp(-slope * margin(text) - shift)) for text in texts]
+
+    model = fit_quality(documents(spark, rows), labels(spark, [(n, n % 2) for n, _ in rows]))
+    scored = score_quality(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx(expected, abs=0.03)
