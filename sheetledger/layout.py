@@ -58,9 +58,13 @@ class ModLayout:
     travel: Block
     expenses: Block
 
+    @property
+    def regions(self) -> list[Region]:
+        return [self.header, self.subtasks, self.labor.work, self.labor.staff, self.travel, self.expenses]
+
     @property
     def sheets(self) -> set[str]:
-        return {part.sheet for part in (self.header, self.subtasks, self.labor.work, self.travel, self.expenses)}
+        return {region.sheet for region in self.regions}
 
     @property
     def cost_blocks(self) -> dict[str, Block]:
@@ -76,9 +80,13 @@ class RateLayout:
     staff: Block
     levels: Block
 
+    @property
+    def regions(self) -> list[Region]:
+        return [self.header, self.staff, self.levels]
+
     @property
     def sheets(self) -> set[str]:
-        return {part.sheet for part in (self.header, self.staff, self.levels)}
+        return {region.sheet for region in self.regions}
 
 
 MOD_LAYOUT = ModLayout(

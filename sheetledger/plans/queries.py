@@ -9,13 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetledger.audits.spelling import company_mentions, company_name_suggestions
+from sheetledger.extract.drift import Repairs, learn_captions
 from sheetledger.extract.mods import LINE_KEY
+from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
 from sheetledger.operators.joins import first_per_key, lookup
 from sheetledger.plans import trial
 from sheetledger.plans.clean_copy import write_clean_copy
 from sheetledger.plans.mod_load import load_mods
 from sheetledger.plans.rate_load import load_rate_sheets
 from sheetledger.plans.recovery import recover_costs, recovery_report
+from sheetledger.plans.repaired_load import load_repaired
 from sheetledger.plans.replacement import find_stored_versions, replace_workbooks
 from sheetledger.reports.exports import RATE_SHEET
 from sheetledger.schemas import HISTORIES, ITEM_KEY, MOD_KEY
@@ -33,6 +36,22 @@ def ingest_rate_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return load_rate_sheets(read_cells(spark, folder), Store(spark, folder).fork()).drop("file_id")
 
 
+def drifted_sheet_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each sheet of the rearranged workbooks: how far it has moved, and what was put into it or lost."""
+    captions = learn_captions(read_cells(spark, folder), MOD_LAYOUT.regions + RATE_LAYOUT.regions)
+    return Repairs.find(read_cells(spark, folder, "drifted_cells"), captions).sheets.drop("anchors")
+
+
+def ingest_drifted_mods(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the rearranged mods back into their template, load them and report each workbook's outcome."""
+    return _ingest_drifted(spark, folder, MOD_LAYOUT)
+
+
+def ingest_drifted_rate_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the rearranged rate sheets back into their template, load them and report each workbook's outcome."""
+    return _ingest_drifted(spark, folder, RATE_LAYOUT)
+
+
 def refresh_rate_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Load the waiting rate sheets, then publish the current rate report from the updated store."""
     store = Store(spark, folder).fork()
@@ -150,3 +169,10 @@ def _added_costs(store: Store) -> DataFrame:
     costs = costs.join(store.read_added("project_items").select(*ITEM_KEY, "item_no"), ITEM_KEY)
     costs = lookup(costs, store.read_added("budget_events"), "event_id")
     return costs.select(*LINE_KEY, "company_id", *MOD_KEY, "item_no", "cost")
+
+
+def _ingest_drifted(spark: SparkSession, folder: str, layout: ModLayout | RateLayout) -> DataFrame:
+    """The captions are learned from the ordinary waiting workbooks, most of which follow the template."""
+    captions = learn_captions(read_cells(spark, folder), layout.regions)
+    outcomes = load_repaired(read_cells(spark, folder, "drifted_cells"), Store(spark, folder).fork(), layout, captions)
+    return outcomes.drop("file_id", "event_id")

@@ -23,6 +23,7 @@ ITEM_KEY = ["item_type", "item_id"]
 WORKBOOK_TABLES = {
     "workbook_files": "workbook_id bigint, file_name string, received_at timestamp, content binary",
     "sheet_cells": "workbook_id bigint, sheet string, row_no int, col_no int, value string",
+    "drifted_cells": "workbook_id bigint, sheet string, row_no int, col_no int, value string",
 }
 
 # The budget store. A table stands after every table that it points to.

@@ -377,9 +377,9 @@ def read_tables(spark: SparkSession, folder: Location, *tables: str) -> list[Dat
     return [store.read(table) for table in tables]
 
 
-def read_cells(spark: SparkSession, folder: Location) -> DataFrame:
-    """The decoded workbooks that wait in ``folder`` as the table ``sheet_cells``."""
-    return spark.read.schema(TABLES["sheet_cells"]).parquet(f"{folder}/sheet_cells.parquet")
+def read_cells(spark: SparkSession, folder: Location, table: str = "sheet_cells") -> DataFrame:
+    """The decoded workbooks that wait in ``folder`` as ``table``."""
+    return spark.read.schema(TABLES[table]).parquet(f"{folder}/{table}.parquet")
 
 
 def read_workbook_files(spark: SparkSession, folder: Location) -> DataFrame:
