@@ -2,10 +2,11 @@
 
 A moved sheet is usually refused, but an inserted column is worse: the cost is then looked for in an empty column, and
 the lines are lost without a word. Both show in the captions. The rows in which these stand tell how far the sheet has
-moved, and each caption ties one column of the sheet to its column in the template.
+moved, and each caption ties one column of the sheet to its column in the template. A list of costs that has lost its
+captions can still be placed by the width of its lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -24,6 +25,7 @@ SHEET_KEY = ["workbook_id", "sheet"]
 # A single caption proves nothing, since any cell may happen to hold that word.
 MIN_CAPTIONS = 2
 
+_WORDING = r"lower(btrim(value, ' :.\t\r\n\u00a0')) AS wording"
 _PLACEMENT = [*SHEET_KEY, "row_offset"]
 _N_CAPTIONS = "count(DISTINCT home_row, home_col) AS n_captions"
 
@@ -57,18 +59,22 @@ class Repairs:
     """How the sheets of some workbooks depart from their template, and the cells of captions ``pasted`` again.
 
     ``sheets`` has a row for each filled sheet of the template. It lies ``row_offset`` rows too low and begins
-    ``col_offset`` columns too far right; both are null without enough captions. ``anchors`` pairs the ``col_no`` of
-    each captioned column with its ``home_col``. A sheet ``is_clear`` unless it has too few captions, a stray one above
-    them, columns out of order, or a lost caption just where columns were put in. Beyond the outermost captions nothing
-    tells of a change, so columns there are taken to have moved with those captions.
+    ``col_offset`` columns too far right; both are null if it cannot be placed. ``anchors`` pairs the ``col_no`` of
+    each recognised column with its ``home_col``. A placed sheet ``is_clear`` unless it has a stray caption above the
+    others, columns out of order, or a lost caption just where columns were put in. Beyond the outermost captions
+    nothing tells of a change, so columns there are taken to have moved with those captions.
     """
 
     sheets: DataFrame
     pasted: DataFrame
 
     @classmethod
-    def find(cls, cells: DataFrame, captions: DataFrame) -> "Repairs":
-        """The topmost set of captions heads the data. Any set further down has been pasted there."""
+    def find(cls, cells: DataFrame, captions: DataFrame, cost_lists: Iterable[Block] = ()) -> "Repairs":
+        """The topmost set of captions heads the data. Any set further down has been pasted there.
+
+        Captions match whatever their case and the spaces, colons and dots around them. Where a sheet of one of
+        ``cost_lists`` has no set, its first numbered line is taken for the first of the list.
+        """
         readings = _read_captions(cells, captions)
         placements = materialize(readings.groupBy(*_PLACEMENT).agg(F.expr(_N_CAPTIONS)))
         sets = placements.where(F.col("n_captions") >= MIN_CAPTIONS)
@@ -86,7 +92,11 @@ class Repairs:
         )
         sheets = lookup(cells.where(is_filled()).select(*SHEET_KEY).distinct(), template, "sheet")
         topmost = placements.groupBy(*SHEET_KEY).agg(F.expr("min(row_offset) AS topmost"))
-        for facts in (heads, anchors, topmost, pasted.groupBy(*SHEET_KEY).agg(F.expr("count(*) AS n_pasted"))):
+        placed = heads.join(anchors, SHEET_KEY).join(topmost, SHEET_KEY)
+        for block in cost_lists:
+            bare = _place_by_width(cells, block).join(heads, SHEET_KEY, "anti")
+            placed = placed.unionByName(bare.selectExpr("*", "0L AS n_captions", "row_offset AS topmost"))
+        for facts in (placed, pasted.groupBy(*SHEET_KEY).agg(F.expr("count(*) AS n_pasted"))):
             sheets = sheets.join(facts, SHEET_KEY, "left")
         is_doubtful = "exists(gaps, gap -> gap.is_reversed OR gap.growth != 0 AND gap.hides_column)"
         described = sheets.withColumn("gaps", F.expr(_GAPS)).selectExpr(
@@ -136,10 +146,37 @@ def _labels(region: Region) -> Column:
     return (F.col("sheet") == region.sheet) & place
 
 
+def _place_by_width(cells: DataFrame, block: Block) -> DataFrame:
+    """``row_offset`` and ``anchors`` of the sheets on which most numbered lines span just the columns of ``block``.
+
+    An inserted column widens the lines, and nothing tells where it is, so such a sheet is left out.
+    """
+    first, last = min(block.columns.values()), max(block.columns.values())
+    ends = (f"(start + {home - first} AS col_no, {home} AS home_col)" for home in (first, last))
+    return (
+        cells.where((F.col("sheet") == block.sheet) & is_filled())
+        .groupBy(*SHEET_KEY, "row_no")
+        .agg(
+            F.expr(f"IF(max(col_no) - min(col_no) = {last - first}, min(col_no), NULL) AS start"),
+            (F.min(F.when(is_number("value"), F.col("col_no"))) == F.min("col_no")).alias("is_numbered"),
+        )
+        .where("is_numbered")
+        .groupBy(*SHEET_KEY)
+        .agg(
+            F.expr(f"min(row_no) - {block.first_row} AS row_offset"),
+            F.expr("min(start) AS start"),
+            F.expr("min(start) = max(start) AND 2 * count(start) > count(*) AS fits"),
+        )
+        .where("fits")
+        .selectExpr(*_PLACEMENT, f"array({', '.join(ends)}) AS anchors")
+    )
+
+
 def _read_captions(cells: DataFrame, captions: DataFrame) -> DataFrame:
     """Each cell that holds a caption's text, once. Of two captions with one text, it is the one with more company."""
+    texts = cells.where(is_filled()).selectExpr(*CELL_KEY, _WORDING)
     sightings = materialize(
-        lookup(cells.where(is_filled()), captions, ["sheet", "value"]).selectExpr(
+        lookup(texts, captions.selectExpr("*", _WORDING), ["sheet", "wording"]).selectExpr(
             *CELL_KEY, "home_row", "home_col", "row_no - home_row AS row_offset"
         )
     )

@@ -39,7 +39,8 @@ def ingest_rate_sheets(spark: SparkSession, folder: str) -> DataFrame:
 def drifted_sheet_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """For each sheet of the rearranged workbooks: how far it has moved, and what was put into it or lost."""
     captions = learn_captions(read_cells(spark, folder), MOD_LAYOUT.regions + RATE_LAYOUT.regions)
-    return Repairs.find(read_cells(spark, folder, "drifted_cells"), captions).sheets.drop("anchors")
+    repairs = Repairs.find(read_cells(spark, folder, "drifted_cells"), captions, MOD_LAYOUT.cost_blocks.values())
+    return repairs.sheets.drop("anchors")
 
 
 def ingest_drifted_mods(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,10 +25,11 @@ def load_repaired(
     Returns the outcomes of the ordinary load, and whether each workbook was ``repaired``. No amount is stored on a
     guess between two columns: a workbook with a sheet that is not clear is quarantined as ``unclear_layout``.
     """
-    load = load_mods if isinstance(layout, ModLayout) else load_rate_sheets
+    are_mods = isinstance(layout, ModLayout)
+    load = load_mods if are_mods else load_rate_sheets
     cells = cells.where(F.col("sheet").isin(*layout.sheets))
     with scratch_scope() as scope:
-        repairs = Repairs.find(cells, captions)
+        repairs = Repairs.find(cells, captions, layout.cost_blocks.values() if are_mods else ())
         workbooks = materialize(
             repairs.sheets.groupBy("workbook_id").agg(
                 F.bool_or(F.col("sheet") == layout.header.sheet).alias("has_header"),

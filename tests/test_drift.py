@@ -66,7 +66,7 @@ def test_any_rearrangement_is_undone_cell_for_cell(spark, large_input_plans, cap
 
 def test_a_sheet_is_clear_only_if_its_captions_leave_no_doubt(spark, captions):
     sheets = {
-        1: {"B20": "Item", "C20": "Firm", "E20": "What", "H20": "Cost"},
+        1: {"B20": "ITEM", "C20": "Firm", "E20": " What\u00a0", "H20": "Cost:"},
         2: {"A18": "Item", "B18": "Company", "H18": "Cost"},
         3: {"A18": "Company", "B18": "Item", "D18": "What", "G18": "Cost"},
         4: {"A18": "Item", "A19": 1.1},
@@ -80,9 +80,19 @@ def test_a_sheet_is_clear_only_if_its_captions_leave_no_doubt(spark, captions):
     )
 
 
+def test_a_list_without_captions_is_placed_only_if_its_lines_are_as_wide_as_the_templates(spark, captions):
+    line = {"A1": "Other costs", "C9": 1.1, "D9": "Alder", "F9": "Boat", "H9": 20, "I9": 40}
+    sheets = {1: line, 2: line | {"J9": 80}, 3: line | {"D10": 1.2, "J10": 5}}
+    cells = table(spark, "sheet_cells", cell_rows({n: {"Expenses": sheet} for n, sheet in sheets.items()}))
+    repairs = Repairs.find(cells, captions, [MOD_LAYOUT.expenses])
+    assert_rows(repairs.sheets.where("is_clear").select("workbook_id", "row_offset", "col_offset"), [(1, -10, 2)])
+    moved = {"A19": 1.1, "B19": "Alder", "D19": "Boat", "F19": 20, "G19": 40}
+    assert_rows(repairs.apply(cells).where("workbook_id = 1"), cell_rows({1: {"Expenses": moved}}))
+
+
 def test_a_rearranged_mod_stores_the_same_rows_as_its_original(spark, tmp_path, captions):
     original = captioned(1, sample_mod())
-    unclear = [row for row in captioned(2, sample_mod("TO 7 Mod 3: Bare")) if row[1:3] != ("Travel", 22)]
+    unclear = cell_rows({2: sample_mod("TO 7 Mod 3: No captions")})
     plain, repaired = (new_store(spark, tmp_path / name) for name in ("plain", "repaired"))
     load_mods(table(spark, "sheet_cells", original), plain)
     drifted = table(spark, "sheet_cells", rearranged(original, random.Random(3)) + unclear)
