@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.operators.joins import lookup, tiled_join
+from sheetledger.operators.partitions import spread
 
 # The very selective signatures grow in number with the length, so they serve texts up to these two limits.
 SHORT_TEXT = 128
@@ -26,9 +27,10 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataF
     many variants and are matched on pieces instead.
     """
     short = next(n for n in count() if n == SHORT_TEXT or comb(n + max_edits, max_edits) > VARIANTS_PER_TEXT)
+    # Spark takes the variants to be as small as their texts and would broadcast them, though each text has hundreds.
     by_variant = lookup(
         _deletion_variants(probes.where(f"length(text) <= {short + max_edits}"), max_edits, "probe"),
-        _deletion_variants(targets.where(f"length(text) <= {short}"), max_edits, "target"),
+        _deletion_variants(targets.where(f"length(text) <= {short}"), max_edits, "target").hint("merge"),
         "signature",
     )
     by_piece = _pairs_sharing_a_piece(probes, targets, [], max_edits, longer_than=short)
@@ -58,7 +60,9 @@ def one_edit_links(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _deletion_variants(texts: DataFrame, max_edits: int, name: str) -> DataFrame:
-    variants = texts.selectExpr("text", "text AS variant", "1 AS position")
+    lengths = texts.groupBy(F.length("text")).count().collect()
+    n_variants = sum(n_texts * comb(length + 1, max_edits) for length, n_texts in lengths)
+    variants = spread(texts, n_variants, "text").selectExpr("text", "text AS variant", "1 AS position")
     for _ in range(max_edits):
         # Deleting from left to right gives each choice of positions once. The position past the end deletes nothing.
         variants = variants.selectExpr(

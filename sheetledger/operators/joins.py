@@ -33,7 +33,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
 
     Such a key is small going in and huge coming out, so adaptive execution does not notice it. Its matches are cut
     into a grid of tiles, each side is copied along the other's axis, and the tiles are dealt out over the cluster.
-    Both sides are read more than once, so they should be cheap to compute or materialized.
+    Both sides are read more than once, so they should be cheap to compute or materialized. Neither is broadcast,
+    because Spark's estimate of a side's size does not see that its rows were multiplied.
     """
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = left.selectExpr(*keys, "1 AS is_left").union(right.selectExpr(*keys, "0 AS is_left"))
@@ -48,7 +49,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         )
     )
     if grids.isEmpty():
-        return lookup(left, right, keys)
+        return lookup(left, right.hint("merge"), keys)
     grids = materialize(grids)
 
     def tiles(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
@@ -61,7 +62,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     tile = [*keys, "_down", "_across"]
     left_tiles = tiles(left, "_down", "_across").repartition(tasks, *tile)
     right_tiles = tiles(right, "_across", "_down").repartition(tasks, *tile)
-    return left_tiles.join(right_tiles, tile).drop("_down", "_across")
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_down", "_across")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
