@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sheetledger.audits.spelling import company_name_suggestions
+from sheetledger.audits.spelling import company_name_suggestions, recoverable_costs
 from sheetledger.operators import partitions
 from tests.builders import table
 from tests.comparison import assert_rows, plan_of
@@ -32,3 +32,11 @@ def test_name_suggestions_do_not_broadcast_the_variants_of_names(spark, written)
     found = company_name_suggestions(mentions, companies)
     assert joins_on("signature", *written, found) == {"SortMergeJoin"}
     assert_rows(found.select("suggested_company_id", "distance"), [(1, 1), (2, 1)])
+
+
+def test_recoverable_costs_do_not_broadcast_the_variants_of_names(spark, written):
+    schema = "workbook_id bigint, item_type string, reason string, company string, cost double"
+    quarantine = table(spark, schema, [(1, "work", "unknown_company", "Aldar", 5.0)])
+    found = recoverable_costs(quarantine, table(spark, "companies", [(1, "Alder", None, None)]))
+    assert joins_on("signature", *written, found) == {"SortMergeJoin"}
+    assert_rows(found, [("Aldar", 1, 1, 5.0, 1, "Alder", 1)])
