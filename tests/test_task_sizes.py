@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sheetledger.audits.spelling import company_name_suggestions, recoverable_costs
 from sheetledger.operators import partitions
-from tests.builders import table
+from sheetledger.plans.queries import replay_rejected_costs
+from tests.builders import cell_rows, sample_mod, table, write_tables
 from tests.comparison import assert_rows, plan_of
 
 
@@ -40,3 +41,10 @@ def test_recoverable_costs_do_not_broadcast_the_variants_of_names(spark, written
     found = recoverable_costs(quarantine, table(spark, "companies", [(1, "Alder", None, None)]))
     assert joins_on("signature", *written, found) == {"SortMergeJoin"}
     assert_rows(found, [("Aldar", 1, 1, 5.0, 1, "Alder", 1)])
+
+
+def test_a_replay_of_costs_does_not_broadcast_the_variants_of_names(spark, tmp_path, written):
+    folder = write_tables(tmp_path, sheet_cells=cell_rows({1: sample_mod()}), companies=[(7, "Ghosts", None, None)])
+    report = replay_rejected_costs(spark, folder)
+    assert joins_on("signature", *written) == {"SortMergeJoin"}
+    assert_rows(report.where("status = 'recovered'").select("company_id", "cost"), [(7, 100), (7, 300)])
