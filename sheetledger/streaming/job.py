@@ -4,7 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetledger.schemas import TABLES
@@ -15,6 +16,8 @@ from sheetledger.sources.scratch import materialize, scratch_scope
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # No row is ever too late, so stream state never expires and must not live on the heap.
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Saved progress is looked up by the number of its state, so this must not change between the runs of a job.
+N_STATES = 8192
 
 
 def table_stream(spark: SparkSession, folder: Location, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,6 +43,14 @@ def combine_in_tasks(rows: DataFrame, **functions: str) -> DataFrame:
     return rows.mapInArrow(combine, rows.schema)
 
 
+def shared_state(*places: str) -> Column:
+    """Which of ``N_STATES`` states holds the keys that agree in the SQL expressions ``places``.
+
+    Handing a state to Python costs far more than handling a row, so keys with only a few rows each should share one.
+    """
+    return F.expr(f"pmod(xxhash64({', '.join(places)}), {N_STATES})")
+
+
 class StreamJob(ABC):
     """A stream that keeps its progress and its tables in one folder. Started again there, it carries on.
 

@@ -1,6 +1,7 @@
 """Running budget totals per project while costs and their events arrive separately."""
 
 import decimal
+import json
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -12,11 +13,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sheetledger.schemas import column_types, conform
 from sheetledger.streaming.batch_table import BatchTable
-from sheetledger.streaming.job import StreamJob, combine_in_tasks
+from sheetledger.streaming.job import StreamJob, combine_in_tasks, shared_state
 
 AMOUNTS = "item_type string, n_costs bigint, cost decimal(38,6)"
 TOTALS = f"proj_no string, {AMOUNTS}, last_start_date date"
-STATE_SCHEMA = f"has_event boolean, proj_no string, start_date date, waiting array<struct<{AMOUNTS}>>"
+SUMS = f"event_id bigint, {AMOUNTS}"
+STATE_SCHEMA = f"events string, waiting array<struct<{SUMS}>>"
+
+# This says where an event is found in saved progress, so it must not change between the runs of a job.
+EVENTS_PER_RUN = 256
 
 
 class ProjectTotals(StreamJob):
@@ -24,7 +29,7 @@ class ProjectTotals(StreamJob):
 
     A join of the two streams would have to keep every cost for ever, and all costs of one event in one partition.
     Here costs are summed before they are shuffled, and the state of an event holds such sums only until it comes.
-    A batch appends what it adds to the totals.
+    Many events share a state. A batch appends what it adds to the totals.
     """
 
     @cached_property
@@ -34,35 +39,44 @@ class ProjectTotals(StreamJob):
     def waiting(self) -> DataFrame:
         """The sums of the costs whose event has not come, read from the stream's state."""
         state = self.spark.read.format("statestore").load(str(self.progress))
-        return state.selectExpr("key.event_id", "inline(value.groupState.waiting)")
+        return state.selectExpr("inline(value.groupState.waiting)")
 
     def start(self, costs: DataFrame, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        columns = list(column_types(TOTALS))
+        released = f"{AMOUNTS}, proj_no string, start_day int"
+        columns, exact = list(column_types(released)), decimal.Context(prec=38)
 
         def release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            has_event, proj_no, start_date, saved = state.getOption or (False, None, None, [])
-            sums = {item_type: (n_costs, cost) for item_type, n_costs, cost in saved}
+            saved_events, saved_sums = state.getOption or ("[]", [])
+            arrived = dict(json.loads(saved_events))
+            sums = {(event_id, item_type): (n_costs, cost) for event_id, item_type, n_costs, cost in saved_sums}
             for batch in batches:
-                for _, item_type, n_costs, cost, *event in batch.to_numpy().tolist():
+                for event_id, item_type, n_costs, cost, proj_no, day, _ in batch.to_numpy().tolist():
                     if n_costs:
-                        n_before, before = sums.get(item_type, (0, 0))
-                        sums[item_type] = n_before + n_costs, decimal.Context(prec=38).add(before, cost)
-                    elif not has_event:
-                        has_event, (proj_no, start_date) = True, event
-            amounts = [(item_type, *figures) for item_type, figures in sums.items()]
-            state.update((has_event, proj_no, start_date, [] if has_event else amounts))
-            if has_event and amounts:
-                yield pd.DataFrame([(proj_no, *amount, start_date) for amount in amounts], columns=columns)
-
-        countable = costs.where("cost IS NOT NULL AND event_id IS NOT NULL").withColumn("n_costs", F.lit(1))
-        sums = combine_in_tasks(conform(countable, f"event_id bigint, {AMOUNTS}"), n_costs="sum", cost="sum")
-        arrivals = events.selectExpr("event_id", "0L AS n_costs", "proj_no", "start_date")
-        counted = (
+                        n_before, before = sums.get((event_id, item_type), (0, 0))
+                        sums[event_id, item_type] = n_before + n_costs, exact.add(before, cost)
+                    else:
+                        arrived.setdefault(event_id, (proj_no, None if pd.isna(day) else int(day)))
+            waiting, counted = [], []
+            for (event_id, item_type), figures in sums.items():
+                if event_id in arrived:
+                    counted.append((item_type, *figures, *arrived[event_id]))
+                else:
+                    waiting.append((event_id, item_type, *figures))
+            state.update((json.dumps(list(arrived.items())), waiting))
+            if counted:
+                yield pd.DataFrame(counted, columns=columns, dtype=object)
+
+        countable = costs.where("cost IS NOT NULL").withColumn("n_costs", F.lit(1))
+        sums = combine_in_tasks(conform(countable, SUMS), n_costs="sum", cost="sum")
+        arrivals = events.selectExpr("event_id", "0L AS n_costs", "proj_no", "unix_date(start_date) AS start_day")
+        amounts = (
             sums.unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("event_id")
-            .applyInPandasWithState(release, TOTALS, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+            .where("event_id IS NOT NULL")
+            .withColumn("state_no", shared_state(f"event_id div {EVENTS_PER_RUN}"))
+            .groupBy("state_no")
+            .applyInPandasWithState(release, released, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         )
-        return self._start(counted, every)
+        return self._start(amounts.withColumn("last_start_date", F.date_from_unix_date("start_day")), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.write(batch_id, _add_up(self._detach(batch)))

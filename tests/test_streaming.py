@@ -95,6 +95,18 @@ def test_project_totals_hide_costs_until_their_event_is_there(spark, tmp_path, d
     assert_rows(job.waiting(), [(9, "work", 1, 7)])
 
 
+def test_many_events_share_a_state_and_a_repeated_one_counts_once(spark, tmp_path, deliver):
+    arrived, missing = [*range(100), 2**62], 2**62 + 1
+    days = {7: date(1969, 12, 31)}
+    for _ in range(2):
+        costs = deliver("budget_costs", [(n, "work", 0, None, 2, n) for n in [*arrived, missing, None]])
+        events = deliver("budget_events", [(n, "015", "7", days.get(n), None, "1", None, "mod") for n in arrived] * 2)
+        job = run(ProjectTotals(spark, tmp_path, n_partitions=2), costs, events)
+    assert_rows(job.totals.read(), [("015", "work", 202, 404, days[7])])
+    assert_rows(job.waiting(), [(missing, "work", 2, 4)])
+    assert spark.read.format("statestore").load(str(job.progress)).count() == 2
+
+
 def test_a_cost_line_is_written_once_when_its_last_cell_arrives(spark, tmp_path, deliver):
     def arrivals(travel: dict, expenses: dict):
         return deliver("sheet_cells", cell_rows({1: {TRAVEL: travel, EXPENSES: expenses}}))
