@@ -13,20 +13,26 @@ from sheetledger.extract.mods import LINE_FIELDS, LINE_KEY, parse_cost_lines
 from sheetledger.layout import MOD_LAYOUT, ModLayout
 from sheetledger.operators.sheets import block_cells
 from sheetledger.streaming.batch_table import BatchTable
-from sheetledger.streaming.job import StreamJob
+from sheetledger.streaming.job import StreamJob, shared_state
 
 LINE_SCHEMA = (
     "workbook_id bigint, item_type string, row_no int, item_no string, company string, name string, cost double"
 )
-STATE_SCHEMA = "done bigint, waiting string"
-ROWS_PER_STATE = 63
+STATE_SCHEMA = "done string, waiting string"
+
+# These say where a line is found in saved progress, so they must not change between the runs of a job.
+ROWS_PER_STRETCH = 64
+WORKBOOKS_PER_RUN = 64
 
 
 class CostLines(StreamJob):
     """Half-assembled lines wait in the stream's state, and complete ones go to ``table``.
 
-    There is one state for every ``ROWS_PER_STATE`` rows of a sheet. Once a line is written, its texts leave the state
-    and a single bit remains, which makes later copies of its cells count for nothing.
+    Once a line is written, its texts leave the state and a single bit remains, which makes later copies of its cells
+    count for nothing.
+
+    Many sheets share a state, and an enormous sheet is spread over many by stretches of rows. Workbooks with
+    neighbouring numbers stay together, so that a batch of recent uploads touches few states.
     """
 
     @cached_property
@@ -35,25 +41,31 @@ class CostLines(StreamJob):
 
     def start(self, cells: DataFrame, every: str | None = None, layout: ModLayout = MOD_LAYOUT) -> StreamingQuery:
         def assemble(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            done, saved = state.getOption or (0, "[]")
-            waiting, complete = dict(json.loads(saved)), []
+            saved_done, saved_waiting = map(json.loads, state.getOption or ("[]", "[]"))
+            done = {tuple(stretch): marks for stretch, marks in saved_done}
+            waiting, complete = {tuple(line): fields for line, fields in saved_waiting}, []
             for batch in batches:
-                for row_no, field, value in zip(batch["row_no"].tolist(), batch["field"], batch["value"]):
-                    mark = 1 << row_no % ROWS_PER_STATE
-                    if not done & mark:
-                        waiting.setdefault(row_no, {})[field] = value
-                        if len(waiting[row_no]) == len(LINE_FIELDS):
-                            done |= mark
-                            complete.append((*key[:2], row_no, *map(waiting.pop(row_no).get, LINE_FIELDS)))
-            state.update((done, json.dumps(list(waiting.items()))))
+                columns = (batch[name].tolist() for name in (*LINE_KEY, "field", "value"))
+                for workbook_id, item_type, row_no, field, value in zip(*columns):
+                    stretch = workbook_id, item_type, row_no // ROWS_PER_STRETCH
+                    marks, mark = done.get(stretch, 0), 1 << row_no % ROWS_PER_STRETCH
+                    if not marks & mark:
+                        line = workbook_id, item_type, row_no
+                        fields = waiting.setdefault(line, {})
+                        fields[field] = value
+                        if len(fields) == len(LINE_FIELDS):
+                            done[stretch] = marks | mark
+                            complete.append((*line, *map(waiting.pop(line).get, LINE_FIELDS)))
+            state.update((json.dumps(list(done.items())), json.dumps(list(waiting.items()))))
             if complete:
                 yield pd.DataFrame(complete, columns=[*LINE_KEY, *LINE_FIELDS])
 
         lines = "workbook_id bigint, item_type string, row_no int" + "".join(f", {name} string" for name in LINE_FIELDS)
+        state_no = shared_state(f"workbook_id div {WORKBOOKS_PER_RUN}", f"row_no div {ROWS_PER_STRETCH}")
         texts = (
             block_cells(cells, layout.cost_blocks, "item_type")
-            .selectExpr("*", f"row_no div {ROWS_PER_STATE} AS stretch")
-            .groupBy("workbook_id", "item_type", "stretch")
+            .withColumn("state_no", state_no)
+            .groupBy("state_no")
             .applyInPandasWithState(assemble, lines, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         )
         return self._start(parse_cost_lines(texts), every)

@@ -126,6 +126,20 @@ def test_a_cost_line_is_written_once_when_its_last_cell_arrives(spark, tmp_path,
     assert not list(tmp_path.glob("progress/state/**/*.delta"))
 
 
+def test_many_workbooks_share_a_state_without_mixing_their_lines(spark, tmp_path, deliver):
+    lines = [(workbook_id, row_no) for workbook_id in [*range(-3, 200), 2**62 + 1] for row_no in (23, 63, 87)]
+
+    def arrivals(*columns: int):
+        texts = [(n, TRAVEL, row_no, col_no, f"{n}/{row_no}") for n, row_no in lines for col_no in columns]
+        return deliver("sheet_cells", texts)
+
+    for columns in [(1, 2), (4, 21), (1, 2, 4, 21)]:
+        job = run(CostLines(spark, tmp_path, n_partitions=2), arrivals(*columns))
+    expected = [(n, "travel", row_no, None, f"{n}/{row_no}", f"{n}/{row_no}", None) for n, row_no in lines]
+    assert_rows(job.table.read(), expected)
+    assert spark.read.format("statestore").load(str(job.progress)).count() <= 10
+
+
 def test_daily_uploads(spark, tmp_path, deliver):
     def arrivals(*files: tuple):
         rows = [
