@@ -1,4 +1,4 @@
-"""Fixed-size summaries of sets. Both combine on the map side, so a hot group costs no more than a small one."""
+"""Fixed-size summaries of sets. All combine on the map side, so a hot group costs no more than a small one."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,8 @@ def member_hash(*columns: str) -> Column:
 def set_digest(hashes: str) -> Column:
     """Aggregate over distinct ``member_hash`` values: equal for equal sets, in whatever order their members come."""
     return F.expr(f"(bit_xor({hashes}.a) AS a, bit_xor({hashes}.b) AS b, bit_xor({hashes}.c) AS c)")
+
+
+def multiset_digest(hashes: str) -> Column:
+    """Aggregate over 64-bit hashes in any order, repeats included. They are summed in pieces that cannot overflow."""
+    return F.array(*(F.expr(f"sum(shiftright({hashes}, {shift}) & 65535)") for shift in range(0, 64, 16)))

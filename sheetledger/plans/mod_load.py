@@ -7,19 +7,23 @@ if absent, so their first version stays.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cache
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetledger import __version__
 from sheetledger.extract.companies import resolve_companies
 from sheetledger.extract.mods import LINE_KEY
 from sheetledger.extract.validation import BLOCK_SIZE, ExtractedMods
 from sheetledger.functions.amounts import stable_sum
+from sheetledger.functions.cells import row_hash
+from sheetledger.functions.sketches import multiset_digest
 from sheetledger.layout import MOD_LAYOUT, ModLayout
 from sheetledger.operators.joins import first_per_key, last_per_key, lookup
 from sheetledger.plans import intake
 from sheetledger.plans.intake import LOADED
-from sheetledger.schemas import MOD_FILE, MOD_KEY, TABLES, TASK_KEY, empty_table
+from sheetledger.schemas import CELL_KEY, MOD_FILE, MOD_KEY, TABLES, TASK_KEY, empty_table
 from sheetledger.session import concurrently
 from sheetledger.sources.filesystem import Location
 from sheetledger.sources.scratch import materialize, scratch_scope
@@ -55,16 +59,35 @@ def load_mods(
 
     A line may belong to a subtask that any loaded mod of the batch declares. If ``one_by_one``, a later mod's do not
     count, which gives the result of loading each mod by itself in turn, still in one job.
+
+    Without ``files``, each mod's check and digest are saved with the load. A rerun on the very same cells judges all
+    mods against the store again, but extracts and prices only those that the store lacks.
     """
     store = Store.open(cells.sparkSession, store)
     with scratch_scope() as scope:
         load = store.begin_load()
-        mods, _ = concurrently(store.spark, lambda: SentMods.of(cells, store, layout, files), load.first_free_id)
+        fingerprint = _fingerprint(cells, layout) if files is None else None
+        saved = load.resume_work(fingerprint) if fingerprint else None
+
+        def read_mods() -> SentMods:
+            if saved is None:
+                return SentMods.of(cells, store, layout, files)
+            return SentMods.resumed(saved, cells, store, layout)
+
+        mods, _ = concurrently(store.spark, read_mods, load.first_free_id)
         outcomes = stage_mods(load, mods, strays, replay, one_by_one)
+        if fingerprint and saved is None:
+            load.save_work(fingerprint, mods.with_digests(mods.checked()))
         load.commit()
         return scope.keep(outcomes)
 
 
+def _fingerprint(cells: DataFrame, layout: ModLayout) -> str:
+    """A text that changes with any cell and with the way in which the cells are read."""
+    hashes = cells.selectExpr(f"{row_hash(*CELL_KEY, 'value')} AS hash")
+    return sha256(repr((__version__, layout, hashes.agg(multiset_digest("hash")).first()[0])).encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class SentMods:
     """Mods as they were sent: ``checked``, with the ``subtasks`` they declare and their priced ``lines``.
@@ -83,7 +106,17 @@ class SentMods:
         lines = cache(lambda: materialize(_priced_lines(mods, store.read("companies"))))
         return cls(cache(lambda: materialize(intake.with_turns(mods.checked(), files))), mods.subtasks, lines, files)
 
+    @classmethod
+    def resumed(cls, checked: DataFrame, cells: DataFrame, store: Store, layout: ModLayout) -> "SentMods":
+        """Mods that are ``checked`` already, with their digests. Only those that would load now get their lines."""
+        events = store.read("budget_events", near=checked.where("status = 'ok'").select(*MOD_KEY))
+        due = materialize(judge_mods(checked, events, "turn").where(f"status = '{LOADED}'").select("workbook_id"))
+        due_cells = cells.limit(0) if due.isEmpty() else lookup(cells, due, "workbook_id", "semi")
+        return replace(cls.of(due_cells, store, layout, None), checked=lambda: checked)
+
     def with_digests(self, checked: DataFrame) -> DataFrame:
+        if "digest" in checked.columns:
+            return checked
         if self.files is not None:
             return checked.join(intake.file_digests(self.files), "workbook_id")
         hours = self.lines().groupBy("workbook_id").agg(F.expr("bit_xor(hours_hash) AS hours_hash"))

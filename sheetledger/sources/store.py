@@ -6,6 +6,7 @@
     <table>/bucket=<n>/         the rows that loads have added, each with its load's number in ``load_no``
     _staging/<name>/<table>/    rows of a load that is not published yet
     _loads/<number>/record      written once all tables of a load are staged; names their folder and the next id
+    _loads/<number>/saved/      what the load worked out from its input alone, for a rerun on the same input
     _settings                   the number of buckets and, for a fork, where it comes from
 
 A load stages all of its tables, records that it has, and then moves them into place one by one. If it stops before
@@ -284,6 +285,8 @@ class Load:
         self._first_free_id: int | None = None
         self._staged: set[str] = set()
         self._staging = store.path / "_staging" / uuid.uuid4().hex
+        self._draft_entry = self._staging / f"_{self._staging.name}"
+        self._saved: dict[str, str | int] = {}
 
     def first_free_id(self) -> int:
         """The first id that this load may give out. It is looked up once."""
@@ -318,6 +321,18 @@ class Load:
         """Rows staged earlier in this load. The DataFrame is valid until ``commit`` moves them."""
         return self.store.spark.read.schema(TABLES[table]).parquet(str(self._staging / table), recursiveFileLookup=True)
 
+    def save_work(self, fingerprint: str, rows: DataFrame) -> None:
+        """Keep ``rows`` with this load's record. They must depend on nothing but the input with this fingerprint."""
+        rows.write.parquet(str(self._draft_entry / "saved"))
+        self._saved = {"fingerprint": fingerprint, "saved_by": self.number}
+
+    def resume_work(self, fingerprint: str) -> DataFrame | None:
+        """The rows of ``save_work`` if the load before this one had the same input. They pass on to the next load."""
+        if self._last_record.get("fingerprint") != fingerprint:
+            return None
+        self._saved = {"fingerprint": fingerprint, "saved_by": self._last_record["saved_by"]}
+        return self.store.spark.read.parquet(str(self.store.path / "_loads" / str(self._saved["saved_by"]) / "saved"))
+
     def commit(self) -> None:
         """Publish everything staged.
 
@@ -327,8 +342,8 @@ class Load:
         if self.next_id is None:
             staged = {table: self.read_staged(table) for table in _ID_COLUMNS if table in self._staged}
             self.next_id = _above_all_ids(staged, self.first_free_id())
-        record = {"staging": self._staging.name, "next_id": self.next_id}
-        draft, entry = self._staging / f"_{self._staging.name}", self.store.path / "_loads" / str(self.number)
+        record = {"staging": self._staging.name, "next_id": self.next_id, **self._saved}
+        draft, entry = self._draft_entry, self.store.path / "_loads" / str(self.number)
         (draft / "record").create_json(record)
         with suppress(FileExistsError):
             draft.move_to(entry)
