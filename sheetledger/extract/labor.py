@@ -10,6 +10,7 @@ from sheetledger.functions.amounts import stable_sum
 from sheetledger.functions.cells import is_number, item_label, number, subtask_number
 from sheetledger.layout import MOD_LAYOUT, HoursMatrix, ModLayout
 from sheetledger.operators.joins import lookup
+from sheetledger.operators.partitions import spread
 from sheetledger.operators.sheets import filled_cells, read_region
 from sheetledger.sources.scratch import materialize
 
@@ -54,6 +55,11 @@ class LaborSheets:
         axes = read_region(cells, matrix.work), read_region(cells, matrix.staff)
         return cls(cells, matrix, materialize(end_markers(cells, matrix)), *axes)
 
+    @cached_property
+    def n_cells(self) -> int:
+        """How many cells the labor sheets have, blank and repeated ones included."""
+        return self.cells.where(F.col("sheet") == self.matrix.work.sheet).count()
+
     @cached_property
     def staff_columns(self) -> DataFrame:
         """The roster, with ``bad_rate`` true where the rate cell is neither blank nor a number."""
@@ -110,7 +116,7 @@ class LaborSheets:
         """The ``hour_cells`` under a roster column, on any row, each once and with the given facts of its column."""
         staffed = lookup(self.hour_cells, self.roster.select(*COLUMN_KEY, *roster_columns), COLUMN_KEY)
         # One shuffle by sheet row serves the removal of repeated cells and every join and sum by row after it.
-        return staffed.repartition(*ROW_KEY).distinct()
+        return spread(staffed, self.n_cells, *ROW_KEY).distinct()
 
     @property
     def staff_costs(self) -> DataFrame:

@@ -1,12 +1,15 @@
 """What the driver or one task holds must not grow with the input."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from sheetledger.audits.spelling import company_name_suggestions, recoverable_costs
+from sheetledger.extract.labor import LaborSheets
 from sheetledger.operators import partitions
 from sheetledger.plans.queries import replay_rejected_costs
-from tests.builders import cell_rows, sample_mod, table, write_tables
+from tests.builders import cell_rows, cells, sample_mod, table, write_tables
 from tests.comparison import assert_rows, plan_of
 
 
@@ -21,6 +24,11 @@ def joins_on(key: str, *tables) -> set[str]:
     return {step.split()[1] for step in steps if "Left keys" in step and f"[{key}#" in step}
 
 
+def tasks_by(key: str, rows) -> int:
+    """The most tasks over which the plan shuffles by ``key``, alone or with other columns."""
+    return max(map(int, re.findall(rf"hashpartitioning\([^()]*{key}#[^()]*, (\d+)\)", plan_of(rows))))
+
+
 def test_spread_gives_more_rows_more_tasks(spark, small_tasks):
     for n_rows, n_tasks in {80: 8, 240: 24}.items():
         rows = partitions.spread(spark.range(n_rows), n_rows, "id")
@@ -48,3 +56,12 @@ def test_a_replay_of_costs_does_not_broadcast_the_variants_of_names(spark, tmp_p
     report = replay_rejected_costs(spark, folder)
     assert joins_on("signature", *written) == {"SortMergeJoin"}
     assert_rows(report.where("status = 'recovered'").select("company_id", "cost"), [(7, 100), (7, 300)])
+
+
+def test_more_labor_sheets_are_summarised_in_more_tasks(spark, small_tasks):
+    one, three = (
+        LaborSheets.from_cells(cells(spark, dict.fromkeys(range(n), sample_mod()))).summary.drop("workbook_id")
+        for n in (1, 3)
+    )
+    assert tasks_by("row_no", three) >= 2 * tasks_by("row_no", one)
+    assert three.orderBy("row_no").collect() == [row for row in one.orderBy("row_no").collect() for _ in range(3)]
