@@ -12,6 +12,7 @@ from sheetledger.functions.cells import is_filled, is_number
 from sheetledger.functions.sketches import distinct_sketch
 from sheetledger.layout import MOD_LAYOUT, RATE_LAYOUT, ModLayout, RateLayout
 from sheetledger.operators.joins import last_per_key, lookup
+from sheetledger.operators.partitions import spread
 from sheetledger.schemas import CELL_KEY
 from sheetledger.session import concurrently
 from sheetledger.sources.scratch import materialize
@@ -28,8 +29,10 @@ def sheet_column_profile(cells: DataFrame) -> DataFrame:
         F.expr("length(value) AS size"),
         F.expr("xxhash64(value) AS text"),
     )
+    # Few cells come twice, so removing them before the shuffle would only make a task hold all the cells it reads.
     return (
-        measured.distinct()
+        spread(measured, cells.count(), *CELL_KEY)
+        .distinct()
         .groupBy("sheet", "col_no")
         .agg(
             F.expr("count(*) AS n_cells"),

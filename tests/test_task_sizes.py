@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetledger.audits.spelling import company_name_suggestions, recoverable_costs
+from sheetledger.audits.templates import sheet_column_profile
 from sheetledger.extract.labor import LaborSheets
 from sheetledger.operators import partitions
 from sheetledger.plans.queries import replay_rejected_costs
@@ -65,3 +66,11 @@ def test_more_labor_sheets_are_summarised_in_more_tasks(spark, small_tasks):
     )
     assert tasks_by("row_no", three) >= 2 * tasks_by("row_no", one)
     assert three.orderBy("row_no").collect() == [row for row in one.orderBy("row_no").collect() for _ in range(3)]
+
+
+def test_more_cells_are_profiled_in_more_tasks(spark, small_tasks):
+    for n_cells, n_tasks in {40: 8, 80: 16}.items():
+        column = [(1, "Notes", row_no, 1, "text" if row_no % 2 else "5") for row_no in range(n_cells)]
+        profile = sheet_column_profile(table(spark, "sheet_cells", column * 2))
+        assert tasks_by("row_no", profile) == n_tasks
+        assert_rows(profile, [("Notes", 1, n_cells, n_cells // 2, 4, 1, 2)])
