@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetledger.operators.partitions import spread
+from sheetledger.sources.scratch import materialize
+
 
 def spread_over_months(periods: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
     """Spread each row's ``amount`` evenly over its days and total it per key and calendar month.
@@ -12,19 +15,24 @@ def spread_over_months(periods: DataFrame, keys: Sequence[str], amount: str) ->
     Returns the keys, ``month_start``, ``n_periods`` (rows that touch the month) and ``amount``. Periods that lack a
     date or run backwards are left out. Equal periods are added up before they are cut into months.
     """
-    totals = (
+    totals = materialize(
         periods.where("start_date <= end_date")
         .groupBy(*keys, "start_date", "end_date")
         .agg(F.expr("count(*) AS n_periods"), F.expr(f"double(sum({amount})) AS whole"))
     )
     last_offset = "12 * (year(end_date) - year(start_date)) + month(end_date) - month(start_date)"
+    n_months = totals.selectExpr(f"coalesce(sum({last_offset} + 1), 0)").first()[0]
     months = totals.selectExpr("*", f"explode(sequence(0, {last_offset})) AS offset").selectExpr(
         "*", "add_months(trunc(start_date, 'month'), offset) AS month_start"
     )
     days_in_month = "datediff(least(end_date, last_day(month_start)), greatest(start_date, month_start)) + 1"
-    return months.groupBy(*keys, "month_start").agg(
-        F.expr("sum(n_periods) AS n_periods"),
-        F.expr(f"sum(whole * ({days_in_month}) / (datediff(end_date, start_date) + 1)) AS {amount}"),
+    shares = months.selectExpr(
+        *keys, "month_start", "n_periods", f"whole * ({days_in_month}) / (datediff(end_date, start_date) + 1) AS share"
+    )
+    return (
+        spread(shares, n_months, *keys, "month_start")
+        .groupBy(*keys, "month_start")
+        .agg(F.expr("sum(n_periods) AS n_periods"), F.expr(f"sum(share) AS {amount}"))
     )
 
 

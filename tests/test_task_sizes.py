@@ -1,6 +1,7 @@
 """What the driver or one task holds must not grow with the input."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from sheetledger.audits.spelling import company_name_suggestions, recoverable_co
 from sheetledger.audits.templates import sheet_column_profile
 from sheetledger.extract.labor import LaborSheets
 from sheetledger.operators import partitions
+from sheetledger.operators.periods import spread_over_months
 from sheetledger.plans.queries import replay_rejected_costs
 from tests.builders import cell_rows, cells, sample_mod, table, write_tables
 from tests.comparison import assert_rows, plan_of
@@ -74,3 +76,12 @@ def test_more_cells_are_profiled_in_more_tasks(spark, small_tasks):
         profile = sheet_column_profile(table(spark, "sheet_cells", column * 2))
         assert tasks_by("row_no", profile) == n_tasks
         assert_rows(profile, [("Notes", 1, n_cells, n_cells // 2, 4, 1, 2)])
+
+
+def test_longer_periods_are_totalled_in_more_tasks(spark, small_tasks):
+    schema = "staff int, start_date date, end_date date, hours double"
+    for n_years, n_tasks in {1: 12, 2: 24}.items():
+        periods = [(staff, date(2021, 1, 1), date(2020 + n_years, 12, 31), 365.0 * n_years) for staff in range(10)]
+        months = spread_over_months(table(spark, schema, periods), ["staff"], "hours")
+        assert tasks_by("month_start", months) == n_tasks
+        assert_rows(months.selectExpr("n_periods", "hours / day(last_day(month_start))"), [(1, 1.0)] * 120 * n_years)
