@@ -40,8 +40,9 @@ def suggest_companies(names: DataFrame, companies: DataFrame, max_edits: int = 2
         names.withColumn("probe", comparable("company")), first_per_key(listed, ["target"], ["company_id"])
     )
     matches = near_matches(asked.selectExpr("probe AS text").distinct(), listed.selectExpr("target AS text"), max_edits)
-    nearest = first_per_key(lookup(matches, listed, "target"), ["probe"], ["distance", "company_id"])
-    return lookup(asked, nearest, "probe", "left").selectExpr(
+    # Both sides of these joins grow with the number of names, so a broadcast would cost memory and save little.
+    nearest = first_per_key(lookup(matches, listed.hint("merge"), "target"), ["probe"], ["distance", "company_id"])
+    return lookup(asked, nearest.hint("merge"), "probe", "left").selectExpr(
         *names.columns, "company_id AS suggested_company_id", "name AS suggested_name", "distance"
     )
 

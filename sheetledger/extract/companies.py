@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetledger.operators.joins import lookup
+from sheetledger.operators.joins import lookup, shuffled_if_large
 
 
 def resolve_companies(rows: DataFrame, companies: DataFrame) -> DataFrame:
@@ -18,4 +18,5 @@ def resolve_companies(rows: DataFrame, companies: DataFrame) -> DataFrame:
         F.expr("IF(count(*) = 1, min(abrv), NULL) AS company_abrv"),
     )
     fault = F.expr("CASE WHEN n_listed IS NULL THEN 'unknown_company' WHEN n_listed > 1 THEN 'ambiguous_company' END")
-    return lookup(rows, by_name, "company", "left").withColumn("company_fault", fault).drop("n_listed")
+    resolved = lookup(rows, shuffled_if_large(by_name, companies.count()), "company", "left")
+    return resolved.withColumn("company_fault", fault).drop("n_listed")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sheetledger.functions.amounts import stable_sum
 from sheetledger.functions.cells import is_number, item_label, number, subtask_number
 from sheetledger.layout import MOD_LAYOUT, HoursMatrix, ModLayout
-from sheetledger.operators.joins import lookup
+from sheetledger.operators.joins import lookup, shuffled_if_large
 from sheetledger.operators.partitions import spread
 from sheetledger.operators.sheets import filled_cells, read_region
 from sheetledger.sources.scratch import materialize
@@ -60,12 +60,17 @@ class LaborSheets:
         """How many cells the labor sheets have, blank and repeated ones included."""
         return self.cells.where(F.col("sheet") == self.matrix.work.sheet).count()
 
+    @cached_property
+    def markers_to_join(self) -> DataFrame:
+        """The markers as one side of a join. They are counted once for all joins."""
+        return shuffled_if_large(self.markers)
+
     @cached_property
     def staff_columns(self) -> DataFrame:
         """The roster, with ``bad_rate`` true where the rate cell is neither blank nor a number."""
         bad_rate = is_number("rate").eqNullSafe(False)
         return (
-            lookup(self.staff_texts, self.markers, "workbook_id")
+            lookup(self.staff_texts, self.markers_to_join, "workbook_id")
             .where("col_no < stop_col")
             .select(*COLUMN_KEY, "company", "staff", number("rate").alias("rate"), bad_rate.alias("bad_rate"))
         )
@@ -74,7 +79,7 @@ class LaborSheets:
     def numbered_rows(self) -> DataFrame:
         """The rows above the footer that have an item number, with their ``stated_total`` and ``stop_col``."""
         return (
-            lookup(self.work_texts.where("number IS NOT NULL"), self.markers, "workbook_id")
+            lookup(self.work_texts.where("number IS NOT NULL"), self.markers_to_join, "workbook_id")
             .where(f"row_no < stop_row - {self.matrix.footer_rows}")
             .select(
                 *ROW_KEY,

@@ -78,7 +78,7 @@ class ExtractedMods:
                          WHEN bad_number THEN 'bad_number'
                          ELSE 'ok' END"""
         return (
-            self.headers.join(self.labor.markers, "workbook_id", "left")
+            self.headers.join(self.labor.markers_to_join, "workbook_id", "left")
             .join(contents, "workbook_id", "left")
             .withColumn("status", F.expr(status))
             .selectExpr(

@@ -1,6 +1,6 @@
 """Joins and per-key choices that do not funnel a hot key through one task.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its measured size is small and shuffles otherwise.
+Nothing here forces a broadcast. Spark broadcasts a side when it takes it to be small and shuffles otherwise.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,18 @@ from sheetledger.sources.scratch import materialize
 
 # A many-to-many join is cut into tiles of about this many rows a side.
 TILE_ROWS = 1000
+# So many short rows take about 20 MB as the hash table of a broadcast.
+BROADCAST_ROWS = 100_000
+
+
+def shuffled_if_large(side: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Make the next join of ``side`` a sort-merge join if it has more than ``BROADCAST_ROWS`` rows.
+
+    Spark judges a table by the size of its files. Ids and repeated texts take a few bytes a row there, but over a
+    hundred once broadcast. The rows are counted unless ``n_rows`` tells about how many there are.
+    """
+    n_rows = side.count() if n_rows is None else n_rows
+    return side.hint("merge") if n_rows > BROADCAST_ROWS else side
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -20,7 +20,7 @@ from sheetledger.functions.amounts import stable_sum
 from sheetledger.functions.cells import row_hash
 from sheetledger.functions.sketches import multiset_digest
 from sheetledger.layout import MOD_LAYOUT, ModLayout
-from sheetledger.operators.joins import first_per_key, last_per_key, lookup
+from sheetledger.operators.joins import first_per_key, last_per_key, lookup, shuffled_if_large
 from sheetledger.plans import intake
 from sheetledger.plans.intake import LOADED
 from sheetledger.schemas import CELL_KEY, MOD_FILE, MOD_KEY, TABLES, TASK_KEY, empty_table
@@ -177,14 +177,18 @@ def register_mods(cells: DataFrame, store: Store, layout: ModLayout = MOD_LAYOUT
     return fork
 
 
-def judge_mods(checked: DataFrame, events: DataFrame, turn: str = "workbook_id") -> DataFrame:
+def judge_mods(
+    checked: DataFrame, events: DataFrame, turn: str = "workbook_id", n_mods: int | None = None
+) -> DataFrame:
     """Turn the status ``ok`` of checked mods into ``loaded`` or ``duplicate_mod``.
 
     Of sound mods with the same project, task and mod number, a stored event wins and then the lowest ``turn``. A
-    faulty workbook does not block a sound later one.
+    faulty workbook does not block a sound later one. The mods are counted unless ``n_mods`` is given.
     """
+    n_mods = checked.count() if n_mods is None else n_mods
     claims = checked.where("status = 'ok'").select(*MOD_KEY, turn)
-    stored = events.join(claims.select(*MOD_KEY).distinct(), MOD_KEY, "semi").selectExpr(*MOD_KEY, "NULL")
+    wanted = shuffled_if_large(claims.select(*MOD_KEY).distinct(), n_mods)
+    stored = lookup(events, wanted, MOD_KEY, "semi").selectExpr(*MOD_KEY, "NULL")
     winners = (
         claims.union(stored)
         .groupBy(*MOD_KEY)
@@ -192,8 +196,8 @@ def judge_mods(checked: DataFrame, events: DataFrame, turn: str = "workbook_id")
         .where("wins")
     )
     status = F.expr(f"CASE WHEN wins THEN '{LOADED}' WHEN status = 'ok' THEN 'duplicate_mod' ELSE status END")
-    judged = checked.join(winners.select(turn, "wins"), turn, "left").withColumn("status", status)
-    return judged.select(*checked.columns)
+    judged = checked.join(shuffled_if_large(winners.select(turn, "wins"), n_mods), turn, "left")
+    return judged.withColumn("status", status).select(*checked.columns)
 
 
 @dataclass(frozen=True)
@@ -204,25 +208,28 @@ class _Batch:
     accepted: DataFrame
     subtasks: DataFrame
     earlier_loads: DataFrame
+    n_mods: int
 
     @classmethod
     def admit(cls, mods: SentMods, load: Load) -> "_Batch":
         checked = mods.checked()
         sound = checked.where("status = 'ok'")
-        events, tasks, log = concurrently(
+        events, tasks, log, n_mods = concurrently(
             load.store.spark,
             lambda: load.read("budget_events", near=sound.select(*MOD_KEY)),
             lambda: load.read("project_tasks", near=sound.selectExpr("proj_no AS project_no", "task_no")),
             lambda: load.read("loaded_mods", near=checked.select("workbook_id")),
+            checked.count,
         )
         sized = checked.selectExpr(
             "*", f"{N_ITEM_PLACES} + {_grid_place('last_col', 'col_blocks')} AS ids_per_row"
         ).selectExpr("*", f"({_grid_place('last_row', 'row_blocks')} + 1) * ids_per_row AS n_ids")
-        judged = materialize(intake.reserve_ids(judge_mods(sized, events, "turn"), load.first_free_id()))
-        accepted = materialize(_with_task_ids(judged.where(f"status = '{LOADED}'"), tasks))
+        judged = materialize(intake.reserve_ids(judge_mods(sized, events, "turn", n_mods), load.first_free_id()))
+        accepted = materialize(_with_task_ids(judged.where(f"status = '{LOADED}'"), tasks, n_mods))
         stored_tasks = accepted.where(f"task_id < {load.first_free_id()}L").select("task_id")
         stored_subtasks = load.read("project_subtasks", near=stored_tasks)
-        return cls(judged, accepted, materialize(_merge_subtasks(mods.subtasks, accepted, stored_subtasks)), log)
+        subtasks = materialize(_merge_subtasks(mods.subtasks, accepted, stored_subtasks, n_mods))
+        return cls(judged, accepted, subtasks, log, n_mods)
 
     def registers(self, files: DataFrame | None, store: Store) -> dict[str, DataFrame]:
         """The rows to add that need no prices, by table. Staging picks each table's columns from them by name."""
@@ -238,21 +245,22 @@ def _grid_place(position: str, blocks: str) -> str:
     return f"((array_position({blocks}, {position} div {BLOCK_SIZE}) - 1) * {BLOCK_SIZE} + {position} % {BLOCK_SIZE})"
 
 
-def _with_task_ids(accepted: DataFrame, stored_tasks: DataFrame) -> DataFrame:
+def _with_task_ids(accepted: DataFrame, stored_tasks: DataFrame, n_mods: int) -> DataFrame:
     """Add ``task_id``. New ids lie above all stored ones, so the lowest is the stored task or else the first mod's."""
-    wanted = accepted.select(*TASK_KEY).distinct()
-    stored = stored_tasks.selectExpr("project_no AS proj_no", "task_no", "task_id").join(wanted, TASK_KEY, "semi")
+    wanted = shuffled_if_large(accepted.select(*TASK_KEY).distinct(), n_mods)
+    stored = lookup(stored_tasks.selectExpr("project_no AS proj_no", "task_no", "task_id"), wanted, TASK_KEY, "semi")
     candidates = accepted.select(*TASK_KEY, "first_id").union(stored)
-    return lookup(accepted, candidates.groupBy(*TASK_KEY).agg(F.expr("min(first_id) AS task_id")), TASK_KEY)
+    task_ids = candidates.groupBy(*TASK_KEY).agg(F.expr("min(first_id) AS task_id"))
+    return lookup(accepted, shuffled_if_large(task_ids, n_mods), TASK_KEY)
 
 
-def _merge_subtasks(declared: DataFrame, accepted: DataFrame, stored: DataFrame) -> DataFrame:
+def _merge_subtasks(declared: DataFrame, accepted: DataFrame, stored: DataFrame, n_mods: int) -> DataFrame:
     """One row per subtask of the accepted mods' tasks: the stored one, or else the first that a mod declares."""
     mods = accepted.select("workbook_id", "task_id", *GRID)
-    new = lookup(declared.where("sub_no IS NOT NULL"), mods, "workbook_id").selectExpr(
+    new = lookup(declared.where("sub_no IS NOT NULL"), shuffled_if_large(mods, n_mods), "workbook_id").selectExpr(
         *SUBTASK_KEY, f"first_id + {_grid_place('row_no', 'row_blocks')} AS sub_id", "name", "true AS is_new"
     )
-    old = lookup(stored, mods.select("task_id").distinct(), "task_id", "semi")
+    old = lookup(stored, shuffled_if_large(mods.select("task_id").distinct(), n_mods), "task_id", "semi")
     return first_per_key(new.union(old.selectExpr(*SUBTASK_KEY, "sub_id", "NULL", "false")), SUBTASK_KEY, ["sub_id"])
 
 
@@ -281,8 +289,15 @@ def _priced_lines(mods: ExtractedMods, companies: DataFrame) -> DataFrame:
 
 def _place_lines(priced: DataFrame, batch: _Batch, one_by_one: bool) -> DataFrame:
     """The lines of the accepted mods, with the ids they are stored under or the reason they are refused."""
-    lines = lookup(priced, batch.accepted.select("workbook_id", "task_id", "n_ids", *GRID), "workbook_id")
-    lines = lookup(lines, batch.subtasks.select(*SUBTASK_KEY, "sub_id"), SUBTASK_KEY, "left")
+    mods = shuffled_if_large(batch.accepted.select("workbook_id", "task_id", "n_ids", *GRID), batch.n_mods)
+    row, column = _grid_place("row_no", "row_blocks"), _grid_place("col_no", "col_blocks")
+    # The lists of blocks grow with their mod, so they must not go into the next shuffle with each of its lines.
+    lines = (
+        lookup(priced, mods, "workbook_id")
+        .selectExpr("*", f"first_id + {row} * ids_per_row AS row_id", f"{column} AS col_place")
+        .drop("row_blocks", "col_blocks")
+    )
+    lines = lookup(lines, shuffled_if_large(batch.subtasks.select(*SUBTASK_KEY, "sub_id")), SUBTASK_KEY, "left")
     if one_by_one:
         # Ids are reserved in turn, so a subtask with an id beyond the mod's own comes from a later mod.
         lines = lines.withColumn("sub_id", F.expr("IF(sub_id < first_id + n_ids, sub_id, NULL)"))
@@ -290,14 +305,13 @@ def _place_lines(priced: DataFrame, batch: _Batch, one_by_one: bool) -> DataFram
                      WHEN company IS NULL THEN NULL
                      WHEN cost IS NULL THEN 'bad_amount'
                      ELSE company_fault END"""
-    row, column = _grid_place("row_no", "row_blocks"), _grid_place("col_no", "col_blocks")
-    return lines.selectExpr("*", f"{reason} AS reason", f"first_id + {row} * ids_per_row AS row_id").selectExpr(
+    return lines.selectExpr("*", f"{reason} AS reason").selectExpr(
         "*",
         "col_no IS NULL AS is_item",
         "first_id AS event_id",
         f"IF(sub_id IS NULL, NULL, row_id + {ITEM_PLACE}) AS item_id",
         f"""IF(company IS NULL OR reason IS NOT NULL, NULL,
-               row_id + coalesce({N_ITEM_PLACES - 1} + {column}, {ITEM_PLACE})) AS cost_id""",
+               row_id + coalesce({N_ITEM_PLACES - 1} + col_place, {ITEM_PLACE})) AS cost_id""",
     )
 
 

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from sheetledger.audits import queries as audits
 from sheetledger.audits.spelling import company_name_suggestions, recoverable_costs
 from sheetledger.audits.templates import sheet_column_profile
 from sheetledger.extract.labor import LaborSheets
-from sheetledger.operators import partitions
+from sheetledger.operators import joins, partitions
 from sheetledger.operators.periods import spread_over_months
 from sheetledger.plans.queries import replay_rejected_costs
 from tests.builders import cell_rows, cells, sample_mod, table, write_tables
@@ -21,6 +22,23 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
 
 
+@pytest.fixture
+def all_tables_large(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+
+
+@pytest.fixture
+def misspelt_folder(tmp_path):
+    return write_tables(tmp_path, sheet_cells=cell_rows({1: sample_mod()}), companies=[(7, "Ghosts", None, None)])
+
+
+def broadcast_columns(*tables) -> set[str]:
+    """The columns of all that the plans broadcast."""
+    steps = plan_of(*tables).split("\n\n")
+    broadcasts = (step for step in steps if re.match(r"\s*\(\d+\) BroadcastExchange", step))
+    return {name for step in broadcasts for name in re.findall(r"(\w+)#\d+", step)}
+
+
 def joins_on(key: str, *tables) -> set[str]:
     """The kinds of join by which the plans match ``key``."""
     steps = plan_of(*tables).split("\n\n")
@@ -61,6 +79,28 @@ def test_a_replay_of_costs_does_not_broadcast_the_variants_of_names(spark, tmp_p
     assert_rows(report.where("status = 'recovered'").select("company_id", "cost"), [(7, 100), (7, 300)])
 
 
+def test_a_side_is_shuffled_once_it_has_too_many_rows(spark):
+    rows = spark.range(10**9)
+    for n_rows, kind in {joins.BROADCAST_ROWS: "BroadcastHashJoin", joins.BROADCAST_ROWS + 1: "SortMergeJoin"}.items():
+        assert joins_on("id", rows.join(joins.shuffled_if_large(spark.range(n_rows)), "id")) == {kind}
+        assert joins_on("id", rows.join(joins.shuffled_if_large(spark.range(1), n_rows), "id")) == {kind}
+
+
+def test_recoverable_costs_broadcast_no_large_table(spark, misspelt_folder, all_tables_large, written):
+    found = audits.recoverable_costs(spark, misspelt_folder)
+    growing = {"stop_row", "stop_col", "company_id", "task_no", "wins", "task_id", "sub_id", "target", "probe"}
+    assert broadcast_columns(*written, found) & growing == set()
+    assert_rows(found.where("distance IS NOT NULL"), [("Ghost", 2, 1, 400, 7, "Ghosts", 1)])
+
+
+def test_lines_are_shuffled_without_the_grid_of_their_mod(spark, misspelt_folder, large_input_plans, written):
+    audits.recoverable_costs(spark, misspelt_folder)
+    (lines,) = (rows for rows in written if "is_item" in rows.columns)
+    shuffles = [step for step in plan_of(lines).split("\n\n") if "hashpartitioning" in step and "item_no#" in step]
+    assert shuffles
+    assert [step for step in shuffles if "row_blocks#" in step] == []
+
+
 def test_more_labor_sheets_are_summarised_in_more_tasks(spark, small_tasks):
     one, three = (
         LaborSheets.from_cells(cells(spark, dict.fromkeys(range(n), sample_mod()))).summary.drop("workbook_id")
