@@ -50,7 +50,9 @@ def suggest_companies(names: DataFrame, companies: DataFrame, max_edits: int = 2
 def company_name_suggestions(mentions: DataFrame, companies: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each mentioned text that names no master company exactly, how often it is used, and whom it may mean."""
     uses = mentions.groupBy("company").agg(F.expr("count(*) AS n_uses"))
-    unknown = uses.join(companies.selectExpr("name AS company").distinct(), "company", "anti")
+    listed = companies.selectExpr("name AS company", "true AS is_listed").distinct()
+    # Spark would move an anti join below the grouping, and repeat it for each source of mentions.
+    unknown = uses.join(listed.hint("merge"), "company", "left").where("is_listed IS NULL").drop("is_listed")
     return suggest_companies(unknown, companies, max_edits)
 
 

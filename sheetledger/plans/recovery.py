@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetledger.extract.mods import LINE_KEY
-from sheetledger.operators.joins import lookup
+from sheetledger.operators.joins import lookup, shuffled_if_large
 from sheetledger.operators.ordered import scan_in_order
 from sheetledger.schemas import ITEM_KEY, MOD_KEY
 from sheetledger.sources.filesystem import Location
@@ -24,11 +24,11 @@ def recover_costs(corrections: DataFrame, store: Store | Location) -> None:
     meant = (
         corrections.groupBy("company")
         .agg(F.expr("IF(min(company_id) = max(company_id), min(company_id), NULL) AS company_id"))
-        .join(store.read("companies"), "company_id", "semi")
+        .join(store.read("companies").hint("merge"), "company_id", "semi")
     )
     with scratch_scope():
         load = store.begin_load()
-        corrected = lookup(_unknown_companies(store), meant, "company").withColumn("n", F.lit(1))
+        corrected = lookup(_unknown_companies(store), meant.hint("merge"), "company").withColumn("n", F.lit(1))
         numbered = scan_in_order(corrected, ["reason"], [*ITEM_KEY, "company"], sums=["n"])
         costs = materialize(numbered.selectExpr("*", f"{load.first_free_id()}L + running_n - 1 AS cost_id"))
         if not costs.isEmpty():
@@ -38,9 +38,10 @@ def recover_costs(corrections: DataFrame, store: Store | Location) -> None:
 
 def recovery_report(store: Store) -> DataFrame:
     """Each cost ever refused as ``unknown_company``: ``still_rejected``, or ``recovered`` and where it is stored."""
-    recovered = store.read("recovered_costs").drop(*ITEM_KEY).join(store.read("budget_costs").drop("cost"), "cost_id")
-    recovered = lookup(recovered, store.read("budget_events"), "event_id")
-    recovered = lookup(recovered, store.read("project_items"), ITEM_KEY).selectExpr(
+    costs = shuffled_if_large(store.read("budget_costs").drop("cost"))
+    recovered = store.read("recovered_costs").drop(*ITEM_KEY).join(costs, "cost_id")
+    recovered = lookup(recovered, shuffled_if_large(store.read("budget_events")), "event_id")
+    recovered = lookup(recovered, shuffled_if_large(store.read("project_items")), ITEM_KEY).selectExpr(
         *LINE_KEY, "company", "cost", "'recovered' AS status", "company_id", *MOD_KEY, "item_no"
     )
     waiting = _unknown_companies(store).selectExpr(*LINE_KEY, "company", "cost", "'still_rejected' AS status")
@@ -50,4 +51,5 @@ def recovery_report(store: Store) -> DataFrame:
 def _unknown_companies(store: Store) -> DataFrame:
     """The costs that wait for a company. Those of a mod that has been replaced no longer do."""
     refused = store.read("quarantine").where("reason = 'unknown_company' AND item_type IS NOT NULL")
-    return lookup(refused, store.read("replaced_budget_events").select("event_id"), "event_id", "anti")
+    replaced = shuffled_if_large(store.read("replaced_budget_events").select("event_id"))
+    return lookup(refused, replaced, "event_id", "anti")

@@ -26,7 +26,7 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetledger.operators.joins import lookup
+from sheetledger.operators.joins import lookup, shuffled_if_large
 from sheetledger.schemas import (
     HISTORIES,
     REMOVAL_LOGS,
@@ -383,7 +383,7 @@ def _existing(parts: Sequence[_Part]) -> list[_Part]:
 
 def _without(rows: DataFrame, table: str, removed: DataFrame) -> DataFrame:
     key = REMOVAL_LOGS[table].key
-    return lookup(rows, removed.select(*key), key, "anti").select(*rows.columns)
+    return lookup(rows, shuffled_if_large(removed.select(*key)), key, "anti").select(*rows.columns)
 
 
 def read_tables(spark: SparkSession, folder: Location, *tables: str) -> list[DataFrame]:

@@ -101,6 +101,15 @@ def test_lines_are_shuffled_without_the_grid_of_their_mod(spark, misspelt_folder
     assert [step for step in shuffles if "row_blocks#" in step] == []
 
 
+def test_a_replay_of_costs_broadcasts_no_large_table(spark, misspelt_folder, all_tables_large, written):
+    report = replay_rejected_costs(spark, misspelt_folder)
+    assert broadcast_columns(report) == set()
+    assert broadcast_columns(*written) & {"company", "company_id"} == set()
+    recovered = report.where("status = 'recovered'").select("company_id", "cost", "event_no", "item_no")
+    assert_rows(recovered, [(7, 100, "2", "1.2"), (7, 300, "2", "2.1")])
+    assert_rows(report.where("status = 'still_rejected'").select("company").distinct(), [("Alder",), ("Birch",)])
+
+
 def test_more_labor_sheets_are_summarised_in_more_tasks(spark, small_tasks):
     one, three = (
         LaborSheets.from_cells(cells(spark, dict.fromkeys(range(n), sample_mod()))).summary.drop("workbook_id")
